@@ -1,0 +1,183 @@
+"""A network's description, and its weights as one flat vector that Spark can sum and broadcast."""
+
+from __future__ import annotations
+
+import dataclasses
+import functools
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple, get_args
+
+import numpy as np
+
+from lumaframe.kernels.imaging import standardize
+from lumaframe.kernels.layers import ACTIVATIONS, Dropout, Layer, Noise
+from lumaframe.schema import IMAGE, Shape
+
+_DIVISORS = {"none": 1, "div255": 255, "div256": 256}
+# Values of the largest feature map that one pass handles at a time, to stay in the CPU's cache.
+_VALUES_PER_PASS = 1 << 17
+
+
+class Param(NamedTuple):
+    """Where one parameter tensor lies in the flat vector."""
+
+    layer_no: int
+    name: str
+    shape: tuple[int, ...]
+    span: slice
+
+
+@dataclass(frozen=True)
+class Network:
+    """Layers from scaled pixels to class scores.
+
+    ``scaling`` is div256, div255, standardize or none. ``head`` is softmax, or falling_sigmoid
+    for independent outputs ``1 / (1 + exp(z))``, whose score is ``-z``. Images that are larger
+    than ``shape`` are cropped to their centre.
+    """
+
+    layers: tuple[Layer, ...]
+    scaling: str = "div256"
+    head: str = "softmax"
+    shape: Shape = IMAGE
+
+    @functools.cached_property
+    def shapes(self) -> list[tuple[int, ...]]:
+        """The input's shape, then every layer's output shape."""
+        shapes = [tuple(self.shape)]
+        for layer in self.layers:
+            shapes.append(layer.layout(shapes[-1])[0])
+        return shapes
+
+    @functools.cached_property
+    def params(self) -> list[Param]:
+        params, start = [], 0
+        for layer_no, (layer, incoming) in enumerate(zip(self.layers, self.shapes)):
+            for name, shape in layer.layout(incoming)[1].items():
+                params.append(Param(layer_no, name, shape, slice(start, start + math.prod(shape))))
+                start += math.prod(shape)
+        return params
+
+    @property
+    def size(self) -> int:
+        return self.params[-1].span.stop if self.params else 0
+
+    @property
+    def rows_per_pass(self) -> int:
+        largest = max(math.prod(shape) for shape in self.shapes)
+        return min(256, max(8, max(_VALUES_PER_PASS, self.size) // largest))
+
+    def spans(self, *names: str) -> list[slice]:
+        return [param.span for param in self.params if param.name in names]
+
+    def label(self, param: Param) -> str:
+        """The parameter's name in checkpoints, such as ``conv0/weights``."""
+        return f"{self.layers[param.layer_no].kind}{param.layer_no}/{param.name}"
+
+    def unpack(self, vector: np.ndarray) -> list[dict[str, np.ndarray]]:
+        """Per layer, views of its parameters in ``vector``."""
+        views = [{} for _ in self.layers]
+        for param in self.params:
+            views[param.layer_no][param.name] = vector[param.span].reshape(param.shape)
+        return views
+
+    def narrowed(self, width: float, dropout: float = 1.0, narrowest: int = 8) -> Network:
+        """The same network with its hidden widths and its dropout rates scaled."""
+
+        def narrow(layer: Layer) -> Layer:
+            if isinstance(layer, Dropout):
+                return Dropout(layer.rate * dropout)
+            if getattr(layer, "units", 0) <= self.layers[-1].units:
+                return layer
+            return dataclasses.replace(layer, units=max(narrowest, round(layer.units * width)))
+
+        return dataclasses.replace(self, layers=tuple(map(narrow, self.layers)))
+
+    def describe(self) -> dict:
+        layers = [{"kind": layer.kind, **dataclasses.asdict(layer)} for layer in self.layers]
+        return {"layers": layers, "scaling": self.scaling, "head": self.head, "shape": self.shape}
+
+    @classmethod
+    def from_description(cls, description: dict) -> Network:
+        kinds = {layer.kind: layer for layer in get_args(Layer)}
+        layers = [dict(layer) for layer in description["layers"]]
+        layers = tuple(kinds[layer.pop("kind")](**layer) for layer in layers)
+        return cls(layers, description["scaling"], description["head"], Shape(*description["shape"]))
+
+
+@dataclass(frozen=True)
+class Model:
+    """A network with weights, whose type sets the precision of all its arithmetic."""
+
+    network: Network
+    weights: np.ndarray
+    step: int = 0
+
+    def leading(self, count: int) -> Model:
+        """The first ``count`` layers as a model of their own."""
+        network = dataclasses.replace(self.network, layers=self.network.layers[:count])
+        return Model(network, self.weights[: network.size], self.step)
+
+    def activations(self, images: np.ndarray, noise: Noise = Noise()) -> list[np.ndarray]:
+        """Every layer's output."""
+        return [output for output, _ in self._forward(images, noise)]
+
+    def scores(self, images: np.ndarray, noise: Noise = Noise()) -> np.ndarray:
+        """The last layer's outputs, one row per image; a higher score is a likelier class."""
+        return self._sign * self.activations(images, noise)[-1].reshape(len(images), -1)
+
+    def losses(self, scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each example's loss, and its slope by the scores."""
+        targets = np.eye(scores.shape[1], dtype=scores.dtype)[labels]
+        if self.network.head == "softmax":
+            logs = log_softmax(scores)
+            return -(logs * targets).sum(axis=1), np.exp(logs) - targets
+        slopes = (0.5 + 0.5 * np.tanh(scores / 2) - targets) / scores.shape[1]
+        return (np.logaddexp(0, scores) - scores * targets).mean(axis=1), slopes
+
+    def add_gradient(
+        self, images: np.ndarray, labels: np.ndarray, total: np.ndarray, noise: Noise = Noise()
+    ) -> np.ndarray:
+        """Add the summed loss's gradient to ``total``; return (loss, right answers, examples)."""
+        coupled = noise.rows is not None and self.network.spans("mean")
+        rows = len(images) if coupled else self.network.rows_per_pass
+        grads, tally = self.network.unpack(total), np.zeros(3)
+        for part in (slice(start, start + rows) for start in range(0, len(images), rows)):
+            seeds = noise if noise.rows is None else noise._replace(rows=noise.rows[part])
+            tape = list(self._forward(images[part], seeds))
+            scores = self._sign * tape[-1][0].reshape(len(labels[part]), -1)
+            losses, slopes = self.losses(scores, labels[part])
+            tally += losses.sum(), (scores.argmax(axis=1) == labels[part]).sum(), len(losses)
+
+            upstream = (self._sign * slopes).reshape(tape[-1][0].shape)
+            for layer_no, (output, backward) in reversed(list(enumerate(tape))):
+                slope = ACTIVATIONS[self.network.layers[layer_no].activation][1]
+                input_gradient = backward(upstream * slope(output), grads[layer_no])
+                upstream = input_gradient() if layer_no > self.network.params[0].layer_no else None
+                if upstream is None:
+                    break
+        return tally
+
+    @property
+    def _sign(self) -> int:
+        return 1 if self.network.head == "softmax" else -1
+
+    def _forward(self, images: np.ndarray, noise: Noise) -> Iterator[tuple]:
+        network, precision = self.network, self.weights.dtype
+        top, left = ((have - want) // 2 for have, want in zip(images.shape[1:3], network.shape))
+        x = images[:, top : top + network.shape.height, left : left + network.shape.width]
+        if network.scaling == "standardize":
+            x = standardize(x, precision)[0]
+        else:
+            x = np.multiply(x, 1 / _DIVISORS[network.scaling], dtype=precision)
+        for layer_no, (layer, params) in enumerate(zip(network.layers, network.unpack(self.weights))):
+            x, backward = layer.forward(x, params, noise._replace(layer=layer_no))
+            x = ACTIVATIONS[layer.activation][0](x)
+            yield x, backward
+
+
+def log_softmax(scores: np.ndarray) -> np.ndarray:
+    shifted = scores - scores.max(axis=1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
