@@ -5,21 +5,29 @@
 which adds to the parameters' gradients and returns a function for the gradient of ``x``.
 """
 
+import functools
 import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from lumaframe.kernels.imaging import keep_mask, random_bounds, same_margins, window_taps
 
+
+def _elu(z: np.ndarray) -> np.ndarray:
+    below = np.minimum(z, 0)
+    np.exp(below, out=below)
+    below -= 1
+    return np.maximum(z, below, out=below)
+
+
 # Each activation, and its slope expressed through its output.
 ACTIVATIONS = {
     "none": (lambda z: z, lambda y: 1),
     "relu": (lambda z: np.maximum(z, 0), lambda y: y > 0),
     "relu6": (lambda z: z.clip(0, 6), lambda y: (y > 0) & (y < 6)),
-    "elu": (lambda z: np.maximum(z, np.exp(np.minimum(z, 0)) - 1), lambda y: np.minimum(y, 0) + 1),
+    "elu": (_elu, lambda y: np.minimum(y, 0) + 1),
     "falling_sigmoid": (lambda z: 0.5 - 0.5 * np.tanh(z / 2), lambda y: y * (y - 1)),
 }
 
@@ -49,27 +57,19 @@ class Conv:
         return (*sides, self.units), {"weights": filters, "bias": (self.units,)}
 
     def forward(self, x, params, noise):
-        margins = same_margins(x.shape[1:3], self.size if self.padded else 1, self.stride)
-        patches, grid = _patches(np.pad(x, margins), self.size, self.stride)
-        y = patches @ params["weights"].reshape(-1, self.units)
+        filters, shape = params["weights"], self.layout(x.shape[1:])[0]
+        reads, feeds = _wiring(x.shape[1:3], self.size, self.stride, self.padded)
+        patches = _gather(x, reads)
+        y = (patches @ filters.reshape(-1, self.units)).reshape(len(x), -1)
+        y += np.tile(params["bias"], len(reads))
 
         def backward(dy, grads):
-            flat = dy.reshape(-1, self.units)
-            grads["weights"] += (patches.T @ flat).reshape(grads["weights"].shape)
+            flat, turned = dy.reshape(-1, self.units), filters.swapaxes(2, 3).reshape(-1, x.shape[3])
+            grads["weights"] += (patches.T @ flat).reshape(filters.shape)
             grads["bias"] += np.ones(len(flat), flat.dtype) @ flat
-            return lambda: self._spread_back(dy, params["weights"], x.shape, margins)
+            return lambda: (_gather(dy, feeds) @ turned).reshape(x.shape)
 
-        y = y.reshape(len(x), -1) + np.tile(params["bias"], math.prod(grid[1:]))
-        return y.reshape(*grid, self.units), backward
-
-    def _spread_back(self, dy, filters, shape, margins):
-        """The input's gradient: the output's, spaced by the stride, under the flipped filters."""
-        reach = self.size - 1
-        spaced = np.zeros((shape[0], shape[1] + reach, shape[2] + reach, self.units), dy.dtype)
-        cells = spaced[:, reach - margins[1][0] :: self.stride, reach - margins[2][0] :: self.stride]
-        cells[:, : dy.shape[1], : dy.shape[2]] = dy
-        flipped = filters[::-1, ::-1].swapaxes(2, 3).reshape(-1, shape[3])
-        return (_patches(spaced, self.size, 1)[0] @ flipped).reshape(shape)
+        return y.reshape(len(x), *shape), backward
 
 
 @dataclass(frozen=True)
@@ -122,15 +122,17 @@ class FractionalPool:
         return (*[int(side / self.ratio) for side in shape[:2]], shape[2]), {}
 
     def forward(self, x, params, noise):
-        routes = []
+        # The last region reaches one cell past the map. A border that never wins keeps the
+        # regions' picks distinct, which the gradient's scatter relies on.
+        y, routes = np.pad(x, ((0, 0), (0, 1), (0, 1), (0, 0)), constant_values=-np.inf), []
         for axis in (1, 2):
-            side, stream = x.shape[axis], 2 * noise.layer + axis
-            bounds = random_bounds(np.array([noise.shared]), side, self.ratio, stream)[0]
-            first, last = bounds[:-1], np.minimum(bounds[1:], side - 1)
-            picks = [np.minimum(first + reach, last) for reach in range((last - first).max() + 1)]
-            x, route = _largest(x, [(slice(None),) * axis + (pick,) for pick in picks])
+            seed, stream = np.array([noise.shared]), 2 * noise.layer + axis
+            bounds = random_bounds(seed, x.shape[axis], self.ratio, stream)[0]
+            reaches = range(np.diff(bounds).max() + 1)
+            picks = [np.minimum(bounds[:-1] + reach, bounds[1:]) for reach in reaches]
+            y, route = _largest(y, [(slice(None),) * axis + (pick,) for pick in picks])
             routes.append(route)
-        return x, lambda dy, grads: lambda: routes[0](routes[1](dy))
+        return y, lambda dy, grads: lambda: routes[0](routes[1](dy))[:, :-1, :-1]
 
 
 @dataclass(frozen=True)
@@ -208,11 +210,23 @@ class BatchNorm:
 Layer = Conv | Dense | MaxPool | FractionalPool | GlobalMean | Dropout | BatchNorm
 
 
-def _patches(x: np.ndarray, size: int, stride: int) -> tuple[np.ndarray, tuple]:
-    """Every window as a row of a matrix, and the ``(images, rows, columns)`` that they form."""
-    windows = sliding_window_view(x, (size, size, x.shape[3]), axis=(1, 2, 3))
-    windows = windows[:, ::stride, ::stride, 0]
-    return windows.reshape(-1, size * size * x.shape[3]), windows.shape[:3]
+@functools.cache
+def _wiring(sides: tuple, size: int, stride: int, padded: bool) -> tuple[np.ndarray, np.ndarray]:
+    """By filter tap: the cell that each output reads, and the output that each cell feeds, or -1."""
+    cells = np.arange(math.prod(sides)).reshape(1, *sides, 1)
+    cells = np.pad(cells, same_margins(sides, size, stride) if padded else 0, constant_values=-1)
+    reads = np.column_stack([cells[tap].ravel() for tap in window_taps(cells.shape[1:3], size, stride)])
+    feeds = np.full((math.prod(sides) + 1, size * size), -1)
+    feeds[reads, np.arange(size * size)] = np.arange(len(reads))[:, None]
+    return reads, feeds[:-1]
+
+
+def _gather(maps: np.ndarray, wiring: np.ndarray) -> np.ndarray:
+    """A matrix with, per image and row of ``wiring``, the channels of its cells; -1 gives zeros."""
+    count, channels = len(maps), maps.shape[3]
+    zeros = np.zeros((count, 1, channels), maps.dtype)
+    cells = np.concatenate([maps.reshape(count, -1, channels), zeros], axis=1)
+    return cells.take(wiring, axis=1).reshape(count * len(wiring), -1)
 
 
 def _largest(x: np.ndarray, taps: list[tuple]):

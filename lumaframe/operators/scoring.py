@@ -9,7 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumaframe.batches import Batches, chunks, image_column, map_batches, to_batch, to_stack
+from lumaframe.batches import (
+    Batches,
+    chunks,
+    image_column,
+    map_batches,
+    to_batch,
+    to_nested,
+    to_stack,
+)
+from lumaframe.functions.arrays import constant
 from lumaframe.functions.scores import classes_ahead
 from lumaframe.kernels.layers import Noise
 from lumaframe.operators.reduction import KeyedVectors, collect_sum, sum_by_key
@@ -57,15 +66,19 @@ def averaged_output(model: Model, passes: int, seed: int, pixels: Column | str =
 
 def precision_at_one(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Per model's ``step``, how often no logit exceeds the label's. One pass serves all models."""
-    outputs = [
-        F.struct(F.lit(model.step).cast("bigint").alias("step"), network_output(model).alias("logits"))
-        for model in models
-    ]
-    typed = F.array(*outputs).cast("array<struct<step bigint, logits array<double>>>")
+    shared = share_model(examples.sparkSession, models, sum(m.weights.nbytes for m in models))
+
+    def run_networks(images: np.ndarray) -> pa.Array:
+        logits = np.stack([model.scores(images) for model in shared.value], axis=1, dtype=np.float64)
+        return to_nested(np.concatenate(logits), np.full(len(images), logits.shape[1]))
+
+    rows = min(model.network.rows_per_pass for model in models)
+    outputs = image_column(run_networks, "array<array<double>>", IMAGE, "pixels", rows=rows)
+    steps = constant([model.step for model in models], "array<bigint>")
     hits = F.count_if(classes_ahead("logits", "label") == 0)
     return (
-        examples.select("label", typed.alias("outputs"))
-        .select("label", F.inline("outputs"))
+        examples.select("label", F.posexplode(outputs).alias("model_no", "logits"))
+        .withColumn("step", F.get(steps, "model_no"))
         .groupBy("step")
         .agg(F.count("*").alias("examples"), hits.alias("hits"))
         .withColumn("precision_at_1", F.expr("hits / examples"))

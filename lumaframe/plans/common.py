@@ -34,7 +34,3 @@ def train_lines_by_position(spark: SparkSession, source: Source) -> DataFrame:
     """The labelled train lines, with the ``role`` holdout for the last tenth and else fit."""
     lines = labelled_lines(spark, source, "train")
     return lines.withColumn("role", role(after_leading_share(lines, LINE_KEY, Fraction(9, 10))))
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -8,12 +8,12 @@ from lumaframe.functions.scores import is_class, predicted_class, softmax
 from lumaframe.operators import scoring
 from lumaframe.operators.images import is_trainable
 from lumaframe.operators.ordering import stretch_number
-from lumaframe.plans.common import no_rows, sound_images, train_lines_by_position, trainable_records
+from lumaframe.plans.common import sound_images, train_lines_by_position, trainable_records
 from lumaframe.runtime import Output, output_folder, shuffle_width
 from lumaframe.schema import LINE_KEY
 from lumaframe.sources.inputs import Source, read_table
 from lumaframe.sources.models import latest_model
-from lumaframe.sources.tables import store_table
+from lumaframe.sources.tables import no_rows, store_table
 from lumaframe.streaming.checkpoints import evaluation_log
 from lumaframe.training.full_batch import descend
 from lumaframe.training.updates import UpdateRule

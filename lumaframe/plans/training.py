@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumaframe.functions.arrays import is_vector
 from lumaframe.functions.pixels import to_channel_last
 from lumaframe.functions.random import KeyedRandom
 from lumaframe.operators import lists, logs
@@ -19,7 +20,7 @@ from lumaframe.operators.splits import after_share_of_batch, assign_batches, exa
 from lumaframe.plans.common import labelled_lines, train_lines_by_position
 from lumaframe.plans.preprocessing import WHITENED_SCHEMA, WHITENED_TABLE, preprocess_and_whiten
 from lumaframe.runtime import Output, materialize, output_folder, spread
-from lumaframe.schema import LINE_KEY
+from lumaframe.schema import IMAGE, LINE_KEY
 from lumaframe.sources.inputs import Source, optional_table, read_table
 from lumaframe.sources.models import release_model
 from lumaframe.sources.tables import finished_table
@@ -68,7 +69,7 @@ def preprocess_train_and_predict(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    recipe: Recipe = recipes.WHITENED_CONVNET_TRIAL,
+    recipe: Recipe = recipes.CONVNET_TRIAL,
 ) -> DataFrame:
     """From lists and PNG files to predictions: whiten, train the main network, score the test list.
 
@@ -287,7 +288,8 @@ def _records(spark: SparkSession, source: Source, recipe: Recipe) -> tuple[DataF
     if whitened is None:
         records = sound_records(spread(read_table(spark, source, "image_records"), "record_id"))
     else:
-        records = spread(whitened, "record_id").withColumnRenamed("whitened", "pixels")
+        tensors = spread(whitened, "record_id").withColumnRenamed("whitened", "pixels")
+        records = tensors.where(is_vector("pixels", IMAGE.size))
         recipe = _for_tensors(recipe)
     return records.where(is_trainable() | (F.col("split") == "test")), recipe
 

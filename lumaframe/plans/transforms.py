@@ -27,11 +27,9 @@ from lumaframe.sources.inputs import Source, read_table
 
 def convert_to_grey(spark: SparkSession, source: Source) -> DataFrame:
     """Convert to grey bytes under the two weightings that the descriptor jobs use."""
-    return sound_images(spark, source).select(
-        "record_id",
-        grey("pixels", GREY_ROUNDED).alias("grey_rounded"),
-        grey("pixels", GREY_TRUNCATED).alias("grey_truncated"),
-    )
+    images = sound_images(spark, source).select("record_id", "pixels")
+    greys = grey("pixels", grey_rounded=GREY_ROUNDED, grey_truncated=GREY_TRUNCATED)
+    return with_fields(images, greys, "pixels")
 
 
 def standardize_images(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,6 +14,11 @@ def table_path(folder: str | PathLike | Location, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def scan_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 

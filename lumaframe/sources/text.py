@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lumaframe.location import Location
 from lumaframe.operators.ordering import number_rows
 from lumaframe.runtime import shuffle_width
+from lumaframe.sources.tables import no_rows
 
 # Spark numbers part files with five digits; beyond that their names would sort wrongly.
 MAX_PARTS = 99_999
@@ -38,7 +39,7 @@ def read_lists(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
         number_lines(spark.read.text(path)).select(F.lit(list_id).cast("long").alias("list_id"), "*")
         for list_id, path in paths.items()
     ]
-    none = spark.sql("SELECT 0L AS list_id, 0L AS line_no, '' AS line_text WHERE false")
+    none = no_rows(spark, "list_id bigint, line_no bigint, line_text string")
     return functools.reduce(DataFrame.unionByName, lists, none)
 
 
@@ -72,11 +73,10 @@ def read_lines(
     spark: SparkSession, folder: Location, name: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Read back what ``write_lines`` wrote; the ``by`` columns are 64-bit integers."""
-    schema = ", ".join(["value string", *[f"{column} bigint" for column in by]])
+    groups = "".join(f"{column} bigint, " for column in by)
     if by and all(child.startswith(("_", ".")) for child in (folder / name).names()):
-        columns = [f"0L AS {column}" for column in (*by, "line_no")]
-        return spark.sql(f"SELECT {', '.join(columns)}, '' AS line_text WHERE false")
-    return number_lines(spark.read.schema(schema).text(str(folder / name)), by)
+        return no_rows(spark, f"{groups}line_no bigint, line_text string")
+    return number_lines(spark.read.schema(f"{groups}value string").text(str(folder / name)), by)
 
 
 def report(folder: Location, name: str, *lines: str) -> None:

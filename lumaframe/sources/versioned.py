@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lumaframe.location import Location
 from lumaframe.operators.grouping import latest_per_key
+from lumaframe.sources.tables import no_rows
 
 _PUBLISHED = "_published"
 
@@ -50,19 +51,19 @@ class VersionedTable:
 
     def read_version(self, version: int) -> DataFrame:
         path = str(self.folder / f"version={version}")
-        return self.spark.read.schema(self.schema).parquet(path).select(*self._empty().columns)
+        return self.spark.read.schema(self.schema).parquet(path).select(self._columns)
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The table as of the published loads, or of the ``versions`` given."""
         versions = self.versions() if versions is None else versions
         if len(versions) < 2:
-            return self.read_version(versions[0]) if versions else self._empty()
+            return self.read_version(versions[0]) if versions else no_rows(self.spark, self.schema)
         paths = [str(self.folder / f"version={version}") for version in versions]
         reader = self.spark.read.schema(f"{self.schema}, version bigint")
         loads = reader.option("basePath", str(self.folder)).parquet(*paths)
         current = latest_per_key(loads, self.key, "version") if self.key else loads
-        return current.select(*self._empty().columns)
+        return current.select(self._columns)
 
-    def _empty(self) -> DataFrame:
-        row = F.lit(None).cast(f"struct<{self.schema}>").alias("row")
-        return self.spark.range(0).select(row).select("row.*")
+    @property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names

@@ -17,7 +17,7 @@ from lumaframe.schema import IMAGE, Shape
 
 _DIVISORS = {"none": 1, "div255": 255, "div256": 256}
 # Values of the largest feature map that one pass handles at a time, to stay in the CPU's cache.
-_VALUES_PER_PASS = 1 << 17
+_VALUES_PER_PASS = 1 << 18
 
 
 class Param(NamedTuple):

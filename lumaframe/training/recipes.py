@@ -26,6 +26,8 @@ class Recipe:
     ``order``: random (a fresh draw per batch), shuffled (a new order per epoch) or fixed (the
     examples' own ``batch_no``). A run lasts ``epochs`` epochs if that is set, else ``steps`` steps.
 
+    ``start``: the scheme of the starting weights, which are then multiplied by ``gain``.
+
     ``towers``: each batch is cut into this many shards, whose gradients are averaged. The result
     is that of one tower, except that every shard is normalised by its own batch moments.
 
@@ -46,6 +48,7 @@ class Recipe:
     epochs: int = 0
     order: str = "random"
     start: str = "he"
+    gain: float = 1.0
     distortions: tuple[Distortion, ...] = ()
     towers: int = 1
     replicas: int = 1
@@ -138,6 +141,8 @@ ALLCONV_ELU = Recipe(
     UpdateRule("descent", 0.1, rate_decay=0.99, decay_every=200, weight_decay=0.001),
     batch_size=100,
     steps=180_000,
+    start="orthogonal",
+    gain=1.5,
     distortions=_SHIFT_AND_FLIP,
     towers=10,
 )
@@ -148,6 +153,7 @@ ALLCONV_RELU = Recipe(
     batch_size=128,
     steps=1_000_000,
     order="shuffled",
+    start="mirrored",
     distortions=(Flip(), Brightness(63), Contrast(0.2, 1.8)),
     towers=8,
 )
@@ -174,6 +180,7 @@ FRACTIONAL_NET = Recipe(
     UpdateRule("adam", 0.00002),
     batch_size=100,
     steps=180_000,
+    start="orthogonal",
     distortions=_SHIFT_AND_FLIP,
     towers=10,
     passes=10,
@@ -236,27 +243,28 @@ WIDE_NET = Recipe(
     batch_size=50,
     epochs=100,
     order="shuffled",
-    start="xavier",
+    start="mirrored",
     towers=5,
 )
 
 # Trials keep each recipe's layers, batches and distortions, but are narrow, short and fast.
-CONVNET_TRIAL = CONVNET.trial(width=0.1, dropout=0.25, steps=40, rate=0.004)
-WHITENED_CONVNET_TRIAL = CONVNET.trial(width=0.1, dropout=0.25, steps=60, rate=0.004)
+CONVNET_TRIAL = CONVNET.trial(width=0.1, dropout=0.25, steps=30, rate=0.003)
 CONVNET_SHARDED_TRIAL = CONVNET_SHARDED.adjusted(
-    width=0.1, dropout=0.25, steps=25, rate=0.004, scale_out=True
+    width=0.05, dropout=0.25, steps=16, rate=0.004, scale_out=True
+)
+SIGMOID_NET_TRIAL = SIGMOID_NET.trial(width=0.05, steps=30, rate=0.005)
+ALLCONV_ELU_TRIAL = ALLCONV_ELU.trial(width=1 / 12, dropout=0.1, steps=50, rate=0.06)
+ALLCONV_RELU_TRIAL = ALLCONV_RELU.adjusted(
+    width=1 / 12, dropout=0.1, steps=40, rate=0.05, scale_out=True
 )
-SIGMOID_NET_TRIAL = SIGMOID_NET.trial(width=0.1, steps=60, rate=0.004)
-ALLCONV_ELU_TRIAL = ALLCONV_ELU.trial(width=0.1, dropout=0.2, steps=40)
-ALLCONV_RELU_TRIAL = ALLCONV_RELU.adjusted(width=0.125, dropout=0.2, steps=50, scale_out=True)
 ALLCONV_NESTEROV_TRIAL = ALLCONV_NESTEROV.trial(
-    width=0.125, dropout=0.2, epochs=5, steps=60, replicas=2, rate=0.02, start="he"
+    width=1 / 12, dropout=0.1, epochs=5, steps=60, replicas=2, rate=0.02, start="mirrored"
 )
-FRACTIONAL_NET_TRIAL = FRACTIONAL_NET.trial(width=0.05, steps=50, rate=0.004)
-BATCHNORM_NET_TRIAL = BATCHNORM_NET.trial(width=0.1, dropout=0.25, steps=40, rate=0.003)
-LENET_TRIAL = LENET.trial(width=0.4, epochs=4, steps=48, replicas=2, rate=0.003)
-SMALL_NET_TRIAL = SMALL_NET.trial(width=0.25, steps=40, rate=0.003)
-WIDE_NET_TRIAL = WIDE_NET.trial(width=0.02, dropout=0.25, epochs=3, steps=60, replicas=2)
+FRACTIONAL_NET_TRIAL = FRACTIONAL_NET.trial(width=0.04, steps=40, rate=0.004)
+BATCHNORM_NET_TRIAL = BATCHNORM_NET.trial(width=0.1, dropout=0.25, steps=20, rate=0.004)
+LENET_TRIAL = LENET.trial(width=0.4, epochs=3, steps=24, replicas=2, rate=0.002)
+SMALL_NET_TRIAL = SMALL_NET.trial(width=0.25, steps=30, rate=0.003)
+WIDE_NET_TRIAL = WIDE_NET.trial(width=1 / 32, dropout=0.2, epochs=3, steps=30, replicas=2, rate=0.5)
 
 
 def with_first_layer_normalized(recipe: Recipe, epsilon: float = 0.001) -> Recipe:

@@ -21,8 +21,8 @@ from lumaframe.training.network import Model
 from lumaframe.training.recipes import Recipe
 from lumaframe.training.run_folder import RunFolder
 from lumaframe.training.schedule import Schedule
+from lumaframe.training.starts import starting_weights
 from lumaframe.training.trainer import Progress, train
-from lumaframe.training.updates import starting_weights
 
 PREDICTION_TEXT = "prediction.txt"
 LOSS_SMOOTHING = 0.9
@@ -39,8 +39,8 @@ class TrainingRun:
         self.examples, self.key, self.recipe = examples, list(key), recipe
         self.schedule = Schedule(examples.where("role = 'fit'"), key, recipe)
         self.folder = RunFolder(folder)
-        fresh = recipe.rule.start(starting_weights(recipe.network, recipe.start, recipe.seed))
-        self._current = self.folder.resume(recipe.network, fresh)
+        weights = starting_weights(recipe.network, recipe.start, recipe.seed, recipe.gain)
+        self._current = self.folder.resume(recipe.network, recipe.rule.start(weights))
         self._final_predictions: DataFrame | None = None
         self._seconds_per_step = 0.0
 

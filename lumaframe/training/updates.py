@@ -1,4 +1,4 @@
-"""Starting weights, and the rules that turn a mean gradient into the next weights."""
+"""The rules that turn a mean gradient into the next weights."""
 
 import math
 from dataclasses import dataclass
@@ -90,25 +90,6 @@ class UpdateRule:
         return gradient
 
 
-def starting_weights(network: Network, start: str, seed: int) -> np.ndarray:
-    """Float32 weights by the scheme ``start``: orthogonal, he or xavier. Biases are zero."""
-    random, vector = np.random.default_rng(seed), np.zeros(network.size, np.float32)
-    for param in network.params:
-        if param.name in ("scale", "variance"):
-            vector[param.span] = 1
-        elif param.name == "weights":
-            inputs, units = math.prod(param.shape[:-1]), param.shape[-1]
-            matrix = random.standard_normal((inputs, units), np.float32)
-            if start == "orthogonal":
-                left, _, right = np.linalg.svd(matrix, full_matrices=False)
-                matrix = left @ right
-            else:
-                fan = {"he": inputs, "xavier": inputs + units * math.prod(param.shape[:-2])}[start]
-                matrix *= math.sqrt(2 / fan)
-            vector[param.span] = matrix.ravel()
-    return vector
-
-
 def _blend(running: np.ndarray, new: np.ndarray, decay: float) -> np.ndarray:
     running *= decay
     running += (1 - decay) * new
