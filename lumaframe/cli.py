@@ -38,7 +38,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
-RECIPES = {name: value for name, value in vars(recipes).items() if isinstance(value, recipes.Recipe)}
+RECIPES = {name: item for name, item in vars(recipes).items() if isinstance(item, recipes.Recipe)}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -76,7 +76,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lumaframe").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(job.__name__).config("spark.ui.enabled", "false").getOrCreate()
+    builder = SparkSession.builder.appName(job.__name__).config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = job(spark, inputs, **options)
     if output:
         result = store_table(result, Location.resolve(spark, output), "result")

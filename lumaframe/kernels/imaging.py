@@ -92,7 +92,9 @@ def same_margins(sides: tuple, size: int, stride: int) -> list[tuple[int, int]]:
     return [(0, 0), *[(total // 2, total - total // 2) for total in totals], (0, 0)]
 
 
-def pool_windows(images: np.ndarray, size: int, stride: int, padded: bool) -> tuple[np.ndarray, ...]:
+def pool_windows(
+    images: np.ndarray, size: int, stride: int, padded: bool
+) -> tuple[np.ndarray, np.ndarray]:
     """The maximum and the mean of every window. Padding counts in neither."""
     margins = same_margins(images.shape[1:3], size, stride) if padded else 0
     extended, zeroed = np.pad(images, margins, mode="edge"), np.pad(images, margins)

@@ -52,7 +52,8 @@ class Conv:
     kind = "conv"
 
     def layout(self, shape):
-        sides = [(side - (1 if self.padded else self.size)) // self.stride + 1 for side in shape[:2]]
+        reach = 1 if self.padded else self.size
+        sides = [(side - reach) // self.stride + 1 for side in shape[:2]]
         filters = (self.size, self.size, shape[2], self.units)
         return (*sides, self.units), {"weights": filters, "bias": (self.units,)}
 
@@ -64,7 +65,8 @@ class Conv:
         y += np.tile(params["bias"], len(reads))
 
         def backward(dy, grads):
-            flat, turned = dy.reshape(-1, self.units), filters.swapaxes(2, 3).reshape(-1, x.shape[3])
+            flat = dy.reshape(-1, self.units)
+            turned = filters.swapaxes(2, 3).reshape(-1, x.shape[3])
             grads["weights"] += (patches.T @ flat).reshape(filters.shape)
             grads["bias"] += np.ones(len(flat), flat.dtype) @ flat
             return lambda: (_gather(dy, feeds) @ turned).reshape(x.shape)
@@ -81,7 +83,8 @@ class Dense:
     kind = "dense"
 
     def layout(self, shape):
-        return (1, 1, self.units), {"weights": (math.prod(shape), self.units), "bias": (self.units,)}
+        matrix = (math.prod(shape), self.units)
+        return (1, 1, self.units), {"weights": matrix, "bias": (self.units,)}
 
     def forward(self, x, params, noise):
         flat = x.reshape(len(x), -1)
@@ -212,10 +215,11 @@ Layer = Conv | Dense | MaxPool | FractionalPool | GlobalMean | Dropout | BatchNo
 
 @functools.cache
 def _wiring(sides: tuple, size: int, stride: int, padded: bool) -> tuple[np.ndarray, np.ndarray]:
-    """By filter tap: the cell that each output reads, and the output that each cell feeds, or -1."""
+    """Per filter tap, the cell that each output reads and the output each cell feeds; else -1."""
     cells = np.arange(math.prod(sides)).reshape(1, *sides, 1)
     cells = np.pad(cells, same_margins(sides, size, stride) if padded else 0, constant_values=-1)
-    reads = np.column_stack([cells[tap].ravel() for tap in window_taps(cells.shape[1:3], size, stride)])
+    taps = window_taps(cells.shape[1:3], size, stride)
+    reads = np.column_stack([cells[tap].ravel() for tap in taps])
     feeds = np.full((math.prod(sides) + 1, size * size), -1)
     feeds[reads, np.arange(size * size)] = np.arange(len(reads))[:, None]
     return reads, feeds[:-1]

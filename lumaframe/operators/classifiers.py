@@ -4,10 +4,12 @@ Every ``fit_*`` takes rows with a whole-number ``label`` and a number list ``fea
 a function that adds ``prediction``, always one of the fitted labels, to any rows with ``features``.
 """
 
+import functools
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.ml.classification import (
+    ClassificationModel,
+    Classifier,
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
@@ -18,7 +20,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumaframe.batches import image_column, to_stack
 from lumaframe.functions.scores import predicted_class
 from lumaframe.operators.normalization import Scaler
 from lumaframe.runtime import cached
@@ -30,50 +31,27 @@ ROWS_PER_PARTITION = 20_000
 
 def fit_logistic(examples: DataFrame, iterations: int = 10, l2: float = 0.1) -> Predictor:
     """One-vs-rest logistic regression."""
-    return _fit(examples, _one_vs_rest(lambda _: LogisticRegression(maxIter=iterations, regParam=l2)))
+    return _fit(examples, _one_vs_rest(LogisticRegression(maxIter=iterations, regParam=l2)))
 
 
 def fit_linear_svm(examples: DataFrame, iterations: int = 10, l2: float = 0.01) -> Predictor:
     """A one-vs-rest linear support-vector machine."""
-    return _fit(examples, _one_vs_rest(lambda _: LinearSVC(maxIter=iterations, regParam=l2)))
-
-
-def fit_kernel_svm(
-    examples: DataFrame,
-    length: int,
-    gamma: float,
-    cost: float = 1.0,
-    landmarks: int = 256,
-    iterations: int = 20,
-    seed: int = 42,
-) -> Predictor:
-    """A one-vs-rest support-vector machine with a radial kernel, on standardised features.
-
-    The exact kernel needs all pairs of rows. Nyström's method (Williams and Seeger, 2001) uses the
-    kernel with a fixed number of random ``landmarks`` as the features of a linear machine instead.
-    """
-    scaler = Scaler.fit(examples, "features", length)
-    embedding = _kernel_features(examples, scaler, gamma, landmarks, seed)
-
-    def machine(rows: int) -> LinearSVC:
-        return LinearSVC(maxIter=iterations, regParam=1 / (cost * rows), standardization=False)
-
-    return _fit(examples, _one_vs_rest(machine), embedding)
+    return _fit(examples, _one_vs_rest(LinearSVC(maxIter=iterations, regParam=l2)))
 
 
 def fit_boosted_stumps(
     examples: DataFrame, length: int, stumps: int = 10, rate: float = 1.0, seed: int = 42
 ) -> Predictor:
     """Per class, gradient-boosted trees of depth 1 on standardised features."""
-    booster = GBTClassifier(maxDepth=1, maxIter=stumps, stepSize=rate, seed=seed, checkpointInterval=-1)
+    booster = GBTClassifier(maxDepth=1, maxIter=stumps, stepSize=rate, seed=seed)
     scaled = Scaler.fit(examples, "features", length).transform("features")
-    return _fit(examples, _one_vs_rest(lambda _: booster), scaled)
+    return _fit(examples, _one_vs_rest(booster), scaled)
 
 
 def fit_forest(examples: DataFrame, trees: int = 5, depth: int = 12, seed: int = 42) -> Predictor:
     """A random forest."""
 
-    def learn(indexed: DataFrame, classes: int, rows: int) -> Predictor:
+    def learn(indexed: DataFrame, classes: int) -> Predictor:
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(indexed)
         return forest.setRawPredictionCol("").setProbabilityCol("").transform
 
@@ -82,7 +60,7 @@ def fit_forest(examples: DataFrame, trees: int = 5, depth: int = 12, seed: int =
 
 def _fit(
     examples: DataFrame,
-    learn: Callable[[DataFrame, int, int], Predictor],
+    learn: Callable[[DataFrame, int], Predictor],
     features: Column | None = None,
 ) -> Predictor:
     """Fit on labels renumbered from 0, so that an absent class can never be predicted."""
@@ -96,7 +74,7 @@ def _fit(
     index = (F.array_position(labels, F.col("label").cast("int")) - 1).cast("double")
     indexed = examples.select(index.alias("label"), vector.alias("features"))
     with cached(indexed.coalesce(sum(sizes.values()) // ROWS_PER_PARTITION + 1)) as fitted_on:
-        predict_index = learn(fitted_on, len(sizes), sum(sizes.values()))
+        predict_index = learn(fitted_on, len(sizes))
 
     def predict(rows: DataFrame) -> DataFrame:
         indexes = predict_index(rows.withColumns({"_given": F.col("features"), "features": vector}))
@@ -106,43 +84,22 @@ def _fit(
     return predict
 
 
-def _one_vs_rest(estimator_for: Callable[[int], object]):
+def _one_vs_rest(estimator: Classifier) -> Callable[[DataFrame, int], Predictor]:
     """Fit the classes side by side, and score in the JVM: ``OneVsRestModel`` would call Python."""
 
-    def learn(indexed: DataFrame, classes: int, rows: int) -> Predictor:
-        models = OneVsRest(classifier=estimator_for(rows), parallelism=classes).fit(indexed).models
-
-        def predict_index(vectors: DataFrame) -> DataFrame:
-            for number, model in enumerate(models):
-                outputs = {"rawPredictionCol": f"_raw{number}", "predictionCol": "", "probabilityCol": ""}
-                known = {model.getParam(n): v for n, v in outputs.items() if model.hasParam(n)}
-                vectors = model.transform(vectors, known)
-            margins = F.array(*[vector_to_array(F.col(f"_raw{n}"))[1] for n in range(classes)])
-            scored = vectors.withColumn("_margins", margins)
-            return scored.withColumn("prediction", predicted_class("_margins"))
-
-        return predict_index
+    def learn(indexed: DataFrame, classes: int) -> Predictor:
+        models = OneVsRest(classifier=estimator, parallelism=classes).fit(indexed).models
+        return functools.partial(_most_confident, models)
 
     return learn
 
 
-def _kernel_features(
-    examples: DataFrame, scaler: Scaler, gamma: float, count: int, seed: int
-) -> Column:
-    """Features whose dot products approximate the radial kernel of the standardised rows."""
-    factors = np.divide(1, scaler.deviations, out=np.zeros_like(scaler.means), where=scaler.deviations > 0)
-    distinct = examples.select("features").distinct()
-    chosen = distinct.orderBy(F.xxhash64(F.lit(seed), "features")).limit(count).toArrow()
-    landmarks = (to_stack(chosen["features"], factors.shape) - scaler.means) * factors
-
-    def similarities(points: np.ndarray) -> np.ndarray:
-        gaps = (points**2).sum(axis=1)[:, None] - 2 * points @ landmarks.T + (landmarks**2).sum(axis=1)
-        return np.exp(-gamma * gaps)
-
-    strengths, axes = np.linalg.eigh(similarities(landmarks))
-    basis = axes[:, strengths > 1e-8] / np.sqrt(strengths[strengths > 1e-8])
-
-    def embed(values: np.ndarray) -> np.ndarray:
-        return similarities((values - scaler.means) * factors) @ basis
-
-    return image_column(embed, "array<double>", factors.shape, "features", rows=1024)
+def _most_confident(models: list[ClassificationModel], vectors: DataFrame) -> DataFrame:
+    """Add ``prediction``: the number of the binary model with the largest margin."""
+    for number, model in enumerate(models):
+        if model.hasParam("probabilityCol"):
+            model.setProbabilityCol("")
+        vectors = model.setRawPredictionCol(f"_raw{number}").setPredictionCol("").transform(vectors)
+    margins = [vector_to_array(F.col(f"_raw{number}"))[1] for number in range(len(models))]
+    scored = vectors.withColumn("_margins", F.array(*margins))
+    return scored.withColumn("prediction", predicted_class("_margins"))

@@ -61,7 +61,8 @@ class Codebook:
     ) -> Codebook:
         """Cluster the ``features`` of ``sets``, starting from distinct random descriptors."""
         with cached(_blocks(sets, length)) as blocks:
-            return cls(_random_descriptors(blocks, length, words, seed))._iterate(blocks, iterations)
+            start = cls(_random_descriptors(blocks, length, words, seed))
+            return start._iterate(blocks, iterations)
 
     def refine(self, sets: DataFrame, iterations: int = 10) -> Codebook:
         """Move these centres towards the ``features`` of ``sets``; every word keeps its number."""
@@ -93,7 +94,8 @@ class Codebook:
             fields = {"idx": found.position, "word": words.astype(np.int32), "distance": distances}
             return to_nested(to_column(fields), np.bincount(found.owner, minlength=len(column)))
 
-        return arrow_column(assign_words, "array<struct<idx int, word int, distance double>>", features)
+        returns = "array<struct<idx int, word int, distance double>>"
+        return arrow_column(assign_words, returns, features)
 
     def bags(self, features: Column | str = "features") -> Column:
         """A struct of the row's ``counts``, ``max_distances`` and ``sum_distances`` per word."""
@@ -147,7 +149,8 @@ class Codebook:
         current, partitions = self, partition_count(blocks)
         for remaining in range(iterations, -1, -1):
             members, cost, sums = current._tally(blocks, partitions)
-            moved = np.divide(sums, members[:, None], out=current.centres.copy(), where=members[:, None] > 0)
+            moved, used = current.centres.copy(), members > 0
+            moved[used] = sums[used] / members[used, None]
             if not remaining or np.array_equal(moved, current.centres):
                 return Codebook(current.centres, members.astype(np.int64), cost)
             current = Codebook(moved)
@@ -181,7 +184,8 @@ def _descriptors(column: pa.Array, length: int) -> Descriptors:
     finite = np.isfinite(values).all(axis=1)
     owner = np.repeat(np.arange(len(column)), counts)[kept[finite]]
     position = kept[finite] - (np.cumsum(counts) - counts)[owner]
-    return Descriptors(values[finite].astype(np.float64, copy=False), owner, position.astype(np.int32))
+    values = values[finite].astype(np.float64, copy=False)
+    return Descriptors(values, owner, position.astype(np.int32))
 
 
 def _blocks(sets: DataFrame, length: int) -> DataFrame:

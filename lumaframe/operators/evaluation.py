@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lumaframe.functions.arrays import is_vector
 from lumaframe.functions.scores import is_class, predicted_class, softmax
+from lumaframe.operators.grouping import lookup_join
 from lumaframe.operators.splits import assign_batches
 from lumaframe.schema import CLASSES
 
@@ -29,18 +30,15 @@ def labelled_measures(class_scores: DataFrame, records: DataFrame, **measures: C
 
     Repeated rows are removed last, when the logits have been reduced to a few numbers.
     """
-    labels = records.where(is_class("label")).select("record_id", "label")
-    scores = usable_scores(class_scores).where("pass_no = 0").join(labels, "record_id")
+    scores = _labelled_scores(class_scores, records)
     measured = [measure.alias(name) for name, measure in measures.items()]
     return scores.select(*SCORE_KEY, *measured).dropDuplicates(SCORE_KEY)
 
 
 def labelled_predictions(class_scores: DataFrame, records: DataFrame) -> DataFrame:
     """Per run and labelled record, its ``label`` and its first-pass ``prediction``."""
-    labels = records.where(is_class("label")).select("record_id", "label")
-    scores = usable_scores(class_scores).where("pass_no = 0")
-    predictions = scores.select(*SCORE_KEY, predicted_class("logits").alias("prediction"))
-    return predictions.join(labels, "record_id").distinct()
+    predicted = class_scores.withColumn("prediction", predicted_class("logits"))
+    return _labelled_scores(predicted, records).select(*SCORE_KEY, "label", "prediction").distinct()
 
 
 def average_passes(scores: DataFrame, key: Sequence[str], classes: int = CLASSES) -> DataFrame:
@@ -87,7 +85,8 @@ def batch_accuracy(
 
 def top_k_precision(ranked: DataFrame, by: Sequence[str], max_k: int) -> DataFrame:
     """Per group and ``k`` up to ``max_k``, how often fewer than ``k`` classes were ``ahead``."""
-    per_k = ", ".join(f"struct({k} AS k, count_if(ahead < {k}) AS hits)" for k in range(1, max_k + 1))
+    ks = range(1, max_k + 1)
+    per_k = ", ".join(f"struct({k} AS k, count_if(ahead < {k}) AS hits)" for k in ks)
     counts = ranked.groupBy(*by).agg(
         F.count("*").alias("examples"), F.expr(f"array({per_k})").alias("per_k")
     )
@@ -123,3 +122,10 @@ def class_report(confusion: DataFrame, by: Sequence[str], classes: int = CLASSES
         F.expr("avg(try_divide(correct, support))").alias("class_recall"),
         F.expr("avg(try_divide(2 * correct, support + predicted))").alias("f1"),
     ).drop("class")
+
+
+def _labelled_scores(class_scores: DataFrame, records: DataFrame) -> DataFrame:
+    labels = records.where(is_class("label")).select("record_id", "label")
+    # Checking the logits last spares the count of hot records from reading them.
+    joined = lookup_join(class_scores.where("pass_no = 0"), labels, "record_id", ["run_id"])
+    return usable_scores(joined)

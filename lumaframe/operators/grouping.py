@@ -5,10 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumaframe.runtime import shuffle_width
+from lumaframe.runtime import fits_broadcast, shuffle_width
 
 # Elements of a list that one aggregation buffer sums side by side.
 LANES = 16
+# A key with more rows than this is salted. Beyond the most frequent ones, a key holds under half
+# a percent of the table, and the plain join with adaptive skew handling copes with that.
+HOT_KEY_ROWS = 1_000
+MAX_HOT_KEYS = 200
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], *recency: str) -> DataFrame:
@@ -21,6 +25,39 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], *recency: str) -> DataFr
     return rows.groupBy(*key).agg(*[F.max_by(name, newest).alias(name) for name in values])
 
 
+def with_group_values(rows: DataFrame, values: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the columns of ``values``, which has at most one row per ``key``; else nulls.
+
+    Null is a key like any other. Spark then adds no null filter to either side, so it can reuse a
+    shuffle that both sides come from.
+    """
+    theirs = {name: f"_their_{name}" for name in key}
+    same_key = F.expr(" AND ".join(f"{ours} <=> {other}" for ours, other in theirs.items()))
+    return rows.join(values.withColumnsRenamed(theirs), same_key, "left").drop(*theirs.values())
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a ``table`` with unique keys, however often ``rows`` repeat a key.
+
+    If the table is too large for Spark to broadcast, the most frequent keys are counted first.
+    Their rows are salted by the hash of ``spread_by`` and meet one copy of their match per salt.
+    """
+    if fits_broadcast(table):
+        return rows.join(table, key, how)
+    tag = F.xxhash64(key)
+    frequent = rows.groupBy(tag.alias("tag")).count().where(F.col("count") > HOT_KEY_ROWS)
+    hot = [row.tag for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    if not hot:
+        return rows.join(table, key, how)
+
+    salts = F.when(tag.isin(hot), _salt_count(rows)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
 def with_group_extremes(
     rows: DataFrame,
     by: Sequence[str],
@@ -35,13 +72,13 @@ def with_group_extremes(
     """
     extremes = [(name, F.min, value) for name, value in (lowest or {}).items()]
     extremes += [(name, F.max, value) for name, value in (highest or {}).items()]
-    salts = 2 * shuffle_width(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), _salt_count(rows)))
     key, group = [*by, "_salt"], Window.partitionBy(*by)
 
-    per_salt = salted.groupBy(*key).agg(*[best(value).alias(name) for name, best, value in extremes])
+    partials = [best(value).alias(name) for name, best, value in extremes]
+    per_salt = salted.groupBy(*key).agg(*partials)
     merged = per_salt.withColumns({name: best(name).over(group) for name, best, _ in extremes})
-    return salted.join(merged, key, "left").drop("_salt")
+    return with_group_values(salted, merged, key).drop("_salt")
 
 
 def weighted_list_sums(
@@ -68,3 +105,7 @@ def weighted_list_sums(
         F.flatten(in_order["_lanes"]).alias("total"),
         *[F.min_by(name, "_piece").alias(name) for name in summaries],
     )
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return 4 * shuffle_width(rows.sparkSession)

@@ -1,14 +1,14 @@
 """Id lists, their label files and the image files that they name.
 
 A list and its label file line up by line number only, so no operator here drops a bad line
-before they are paired. The joins to the files read both sides straight from their shuffles, which
-lets adaptive execution split an id that is listed very often.
+before they are paired.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumaframe.functions.text import image_id, image_uri, parse_label
+from lumaframe.operators.grouping import lookup_join
 from lumaframe.operators.images import decode_to_shape
 from lumaframe.schema import LINE_KEY
 
@@ -37,10 +37,9 @@ def distinct_ids(manifest: DataFrame) -> DataFrame:
 
 def listed_files(lines: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
     """Add each line's ``file_bytes``, and a ``status`` of blank or missing if it has no file."""
-    store = files.select("file_name", "file_bytes")
-    status = F.when(F.isnull("image_id"), "blank").when(F.isnull("file_name"), "missing")
-    joined = lines.join(store, image_uri("image_id") == F.col("file_name"), how)
-    return joined.withColumn("status", status).drop("file_name")
+    joined = _find_files(lines, files.select("file_name", "file_bytes"), how)
+    status = F.when(F.isnull("image_id"), "blank").when(F.isnull("found"), "missing")
+    return joined.withColumn("status", status).drop("found")
 
 
 def listed_images(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -59,13 +58,11 @@ def audit_lists(manifest: DataFrame, label_lines: DataFrame, files: DataFrame) -
     """Per list, its line counts, its four kinds of faults, and whether it is ``ready``."""
     ids = listed_ids(manifest).withColumn("has_id", F.lit(True))
     labels = listed_labels(label_lines).withColumn("has_label", F.lit(True))
-    lines = ids.join(
-        files.select("file_name"), image_uri("image_id") == F.col("file_name"), "left"
-    ).join(labels, LINE_KEY, "full")
+    lines = _find_files(ids, files.select("file_name"), "left").join(labels, LINE_KEY, "full")
     faults = {
         "unpaired": "has_id IS NULL OR has_label IS NULL",
         "blank_ids": "has_id AND image_id IS NULL",
-        "missing_files": "image_id IS NOT NULL AND file_name IS NULL",
+        "missing_files": "image_id IS NOT NULL AND found IS NULL",
         "bad_labels": "has_label AND label IS NULL",
     }
     counts = lines.groupBy("list_id").agg(
@@ -74,3 +71,10 @@ def audit_lists(manifest: DataFrame, label_lines: DataFrame, files: DataFrame) -
         *[F.count_if(F.expr(fault)).alias(name) for name, fault in faults.items()],
     )
     return counts.withColumn("ready", F.greatest(*faults) == 0)
+
+
+def _find_files(lines: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """Add the columns of each line's file, and ``found``, which is null if there is none."""
+    named = lines.withColumn("file_name", image_uri("image_id"))
+    store = files.withColumn("found", F.lit(True))
+    return lookup_join(named, store, "file_name", LINE_KEY, how).drop("file_name")

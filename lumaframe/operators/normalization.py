@@ -33,7 +33,7 @@ def normalize_batches(
     """Normalise ``pixels / divisor`` within consecutive batches of ``size`` images.
 
     Every position and channel has its own mean and variance across the batch, or with
-    ``per_channel`` every channel has, and the result then shows them as ``means`` and ``variances``.
+    ``per_channel`` every channel has; the result then shows them as ``means`` and ``variances``.
     """
     key = [*order, *by]
 
@@ -97,6 +97,10 @@ class Scaler:
         count, mean, variance = fitted[0].moments
         return cls(mean.toArray(), np.sqrt(variance.toArray() * (count - 1) / count))
 
+    def apply(self, values: np.ndarray) -> np.ndarray:
+        """As ``transform``, for rows that a task already holds."""
+        return (values - self.means) / np.where(self.deviations > 0, self.deviations, np.inf)
+
     def transform(self, column: Column | str) -> Column:
         """The standardised vector. A feature that was constant in the fit becomes 0."""
         means = constant(self.means.tolist(), "array<double>")

@@ -4,18 +4,22 @@ The rows are cut into many contiguous key ranges of similar size. A window numbe
 itself, and the sizes of the earlier ranges supply its offset. A group that holds a third of the
 table therefore spreads over a third of the ranges.
 
-Throughout, ``order`` names integer columns that identify a row within its ``by`` group, and
-neither holds nulls. The input is read more than once, so materialise it first if it is costly.
+Throughout, ``order`` names non-null integer columns that identify a row within its ``by`` group.
+The input is read more than once, so materialise it first if it is costly.
 """
 
+from __future__ import annotations
+
 import itertools
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumaframe.functions.arrays import constant
+from lumaframe.operators.grouping import with_group_values
 from lumaframe.runtime import materialize, shuffle_width
 
 RANGE = "_range"
@@ -28,18 +32,43 @@ def range_count(spark: SparkSession) -> int:
     return min(RANGES_PER_PARTITION * shuffle_width(spark), MAX_RANGES)
 
 
-def sampled_ranges(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> Column:
-    """The number of each row's key range, with cuts drawn from the keys of ``rows``.
-
-    Every hash slot contributes its key with the smallest hash: a uniform sample of fixed size,
-    taken in one pass. The cuts are literals, so a retried task sees the same ranges.
-    """
-    parts = _sort_key(order, by)
-    draw = F.xxhash64(*parts)
-    picks = rows.groupBy(F.pmod(draw, range_count(rows.sparkSession))).agg(
-        F.array(*[F.min_by(part, draw) for part in parts]).alias("key")
-    )
-    return _cuts_passed(F.array(*parts), sorted(pick.key for pick in picks.collect()))
+@dataclass(frozen=True)
+class KeyRanges:
+    """Sorted ``cuts`` through the values of ``key``. As literals, they are the same in a retry."""
+
+    key: Column
+    cuts: list[list[int]]
+
+    @classmethod
+    def sample(cls, rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> KeyRanges:
+        """Cut at random keys of ``rows``.
+
+        Every hash slot contributes its key with the smallest hash: a uniform sample of fixed
+        size, taken in one pass.
+        """
+        parts = _sort_key(order, by)
+        draw = F.xxhash64(*parts)
+        picks = rows.groupBy(F.pmod(draw, range_count(rows.sparkSession) - 1)).agg(
+            F.array(*[F.min_by(part, draw) for part in parts]).alias("key")
+        )
+        return cls(F.array(*parts), sorted(pick.key for pick in picks.collect()))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``RANGE``: how many cuts are at or below the row's key.
+
+        The binary search is unrolled into one column per halving, so it runs as generated code.
+        """
+        steps, passed = [], "0"
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = f"{passed} + {1 << bit}"
+            steps.append(f"if(get(_cuts, {further} - 1) <= _key, {further}, {passed}) AS _at{bit}")
+            passed = f"_at{bit}"
+        table = constant(self.cuts, "array<array<bigint>>")
+        return (
+            rows.withColumns({"_key": self.key, "_cuts": table})
+            .selectExpr("*", *steps, f"{passed} AS {RANGE}")
+            .select(*rows.columns, RANGE)
+        )
 
 
 def number_rows(
@@ -66,10 +95,13 @@ def total_before(
     A caller that knows how its keys are distributed can pass ``ranges`` and save the sampling
     pass. It must rise with ``order`` and take a bounded number of values.
     """
-    ranged = rows.withColumn(RANGE, sampled_ranges(rows, order, by) if ranges is None else ranges)
+    if ranges is None:
+        ranged = KeyRanges.sample(rows, order, by).assign(rows)
+    else:
+        ranged = rows.withColumn(RANGE, ranges)
     earlier = (Window.unboundedPreceding, -1)
     earlier_ranges = Window.partitionBy(*by).orderBy(RANGE).rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*by, RANGE).orderBy(*order).rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(RANGE, *by).orderBy(*order).rowsBetween(*earlier)
 
     totals = ranged.groupBy(*by, RANGE).agg(F.sum(value).alias("total"))
     if by:
@@ -79,7 +111,8 @@ def total_before(
     # Only a group that crosses a cut has an offset, so there is at most one per range.
     crossing = F.broadcast(offsets.where("_offset IS NOT NULL"))
     before = F.zeroifnull("_offset") + F.zeroifnull(F.sum(value).over(earlier_rows))
-    return ranged.join(crossing, [*by, RANGE], "left").select(*rows.columns, before.alias(name))
+    with_offsets = with_group_values(ranged, crossing, [*by, RANGE])
+    return with_offsets.select(*rows.columns, before.alias(name))
 
 
 def stretch_number(
@@ -95,38 +128,47 @@ def stretch_number(
     key = F.array(*_sort_key(order, ()))
     firsts = number_rows(keys, order).where(F.col("pos").isin(positions)).select("pos", key)
     key_at = dict(firsts.collect())
-    return _cuts_passed(key, [key_at[position] for position in positions if position in key_at])
+    cuts = [constant(key_at[pos], "array<bigint>") for pos in positions if pos in key_at]
+    return sum(((cut <= key).cast("int") for cut in cuts), F.lit(0))
 
 
 def consecutive_batches(
-    rows: DataFrame, order: Sequence[str], size: int, by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[str],
+    size: int,
+    by: Sequence[str] = (),
+    positions: DataFrame | None = None,
 ) -> GroupedData:
     """Group wide rows into consecutive batches of ``size``, shuffling them only once.
 
-    The keys are numbered first, so that every range can be made to start where a batch starts.
-    The groups' rows carry ``pos`` and ``batch_no``, both counted from 0 within ``by``.
+    The keys are numbered first, unless the caller has their ``positions`` already, so that every
+    range can be made to start where a batch starts. The groups' rows carry ``pos`` and
+    ``batch_no``, both counted from 0 within ``by``.
     """
-    keys = materialize(rows.select(*by, *order))
-    rows_per_range = size * max(1, math.ceil(keys.count() / size / range_count(rows.sparkSession)))
+    keys = materialize(rows.select(*by, *order)) if positions is None else positions
+    positions = number_rows(keys, order, by) if positions is None else positions
+    stretch = size * max(1, math.ceil(keys.count() / size / range_count(rows.sparkSession)))
     key = F.array(*_sort_key(order, by))
-    firsts = number_rows(keys, order, by).where(f"pos > 0 AND pos % {rows_per_range} = 0")
-    cuts = sorted(firsts.select(key.alias("key"), "pos").collect())
+    firsts = positions.where(f"pos > 0 AND pos % {stretch} = 0").select(key.alias("key"), "pos")
+    cuts = sorted(firsts.collect())
 
     # Groups that begin inside a range start at 0; only the group at its cut has an offset.
     starts = [None] + [[cut.key[0], cut.pos] for cut in cuts]
     start = F.get(constant(starts, "array<array<bigint>>"), F.col(RANGE))
     offset = F.when(start[0] == F.xxhash64(*by), start[1]) if by else start[1]
-    place = F.row_number().over(Window.partitionBy(*by, RANGE).orderBy(*order)) - 1
+    place = F.row_number().over(Window.partitionBy(RANGE, *by).orderBy(*order)) - 1
     return (
-        rows.withColumn(RANGE, _cuts_passed(key, [cut.key for cut in cuts]))
+        KeyRanges(key, [cut.key for cut in cuts])
+        .assign(rows)
+        .repartitionById(min(len(cuts) + 1, shuffle_width(rows.sparkSession)), RANGE)
         .withColumn("pos", F.zeroifnull(offset) + place)
         .withColumn("batch_no", F.expr(f"pos DIV {size}"))
-        .groupBy(*by, RANGE, "batch_no")
+        .groupBy(RANGE, *by, "batch_no")
     )
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], by: Sequence[str], count: int) -> DataFrame:
-    """Each group's first ``count`` rows, with ``pos``. Tasks drop the others before the shuffle."""
+    """Each group's first ``count`` rows, with ``pos``. The others never reach the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     leading = rows.withColumn("pos", rank).where(F.col("pos") <= count)
     return leading.withColumn("pos", F.col("pos") - 1)
@@ -152,17 +194,6 @@ def _sort_key(order: Sequence[str], by: Sequence[str]) -> list[Column]:
     return ([F.xxhash64(*by)] if by else []) + [F.col(name).cast("bigint") for name in order]
 
 
-def _cuts_passed(key: Column, cuts: list[list[int]]) -> Column:
-    """How many of the sorted ``cuts`` are at or below ``key``, by binary search."""
-    table = constant(cuts, "array<array<bigint>>")
-    strides = [1 << bit for bit in range(len(cuts).bit_length(), -1, -1)]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(table, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-    return F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)
-
-
 def _accumulate(totals: DataFrame) -> DataFrame:
     """Offsets for an ungrouped table, which has one total per range."""
     table = totals.toArrow().sort_by(RANGE)

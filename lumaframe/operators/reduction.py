@@ -57,7 +57,7 @@ def collect_sum(
     """The sum of all vectors of ``length`` that ``terms`` yields; zeros if there are none.
 
     Pass ``partitions`` if the number is known: when it proves the partials small, they are
-    collected as they are. ``dtype`` is the precision in transit; sums are kept in double.
+    collected as they are. ``dtype`` is the precision of the partials. Terms may be overwritten.
     """
     tasks = WAVES * shuffle_width(rows.sparkSession) if partitions is None else partitions
     bytes_per_element = max(1, tasks) * np.dtype(dtype).itemsize
@@ -67,7 +67,7 @@ def collect_sum(
     def partials(batches: Batches) -> KeyedVectors:
         total = None
         for term in terms(batches):
-            total = term.astype(np.float64) if total is None else np.add(total, term, out=total)
+            total = np.asarray(term, dtype) if total is None else np.add(total, term, out=total)
         if total is not None:
             yield from ((start, total[start : start + block]) for start in range(0, length, block))
 
@@ -75,7 +75,8 @@ def collect_sum(
         return _vector_row(start, total, dtype)
 
     if direct:
-        blocks = _partial_rows(rows if partitions is not None else rows.coalesce(tasks), partials, dtype)
+        bounded = rows.coalesce(tasks) if partitions is None else rows
+        blocks = _partial_rows(bounded, partials, dtype)
     else:
         blocks = sum_by_key(rows, partials, as_row, _PARTIALS, dtype)
     result = np.zeros(length)

@@ -50,7 +50,8 @@ def epoch_orders(rows: DataFrame, key: Sequence[str], epochs: range, seed: int)
 
 def pack_batches(records: DataFrame, size: int, classes: int = CLASSES) -> DataFrame:
     """One row per consecutive batch: its ids, its joined pixel bytes and its one-hot targets."""
-    batches = consecutive_batches(records.select("record_id", "label", "pixels"), ["record_id"], size)
+    examples = records.select("record_id", "label", "pixels")
+    batches = consecutive_batches(examples, ["record_id"], size)
     members = F.sort_array(
         F.collect_list(F.struct("record_id", one_hot("label", classes).alias("target")))
     )

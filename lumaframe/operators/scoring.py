@@ -52,7 +52,7 @@ def network_output(
     return image_column(run_network, f"array<{element}>", shape, pixels, rows=rows)
 
 
-def averaged_output(model: Model, passes: int, seed: int, pixels: Column | str = "pixels") -> Column:
+def averaged_output(model: Model, passes: int, seed: int) -> Column:
     """The log of the mean class probabilities over passes with fresh pooling regions."""
     shared = _share(model)
     seeds = np.random.default_rng(seed).integers(2**63, size=passes).tolist()
@@ -61,7 +61,8 @@ def averaged_output(model: Model, passes: int, seed: int, pixels: Column | str =
         logs = [log_softmax(shared.value.scores(images, Noise(each))) for each in seeds]
         return np.logaddexp.reduce(logs, dtype=np.float64) - math.log(passes)
 
-    return image_column(run_passes, "array<double>", IMAGE, pixels, rows=model.network.rows_per_pass)
+    rows = model.network.rows_per_pass
+    return image_column(run_passes, "array<double>", IMAGE, "pixels", rows=rows)
 
 
 def precision_at_one(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -69,7 +70,7 @@ def precision_at_one(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
     shared = share_model(examples.sparkSession, models, sum(m.weights.nbytes for m in models))
 
     def run_networks(images: np.ndarray) -> pa.Array:
-        logits = np.stack([model.scores(images) for model in shared.value], axis=1, dtype=np.float64)
+        logits = np.stack([model.scores(images) for model in shared.value], axis=1, dtype=float)
         return to_nested(np.concatenate(logits), np.full(len(images), logits.shape[1]))
 
     rows = min(model.network.rows_per_pass for model in models)
@@ -86,7 +87,7 @@ def precision_at_one(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
 
 
 def activation_profile(images: DataFrame, model: Model) -> DataFrame:
-    """Per layer, the count, zero share, mean, deviation and maximum of its outputs on all images."""
+    """Per layer, the count, zero share, mean, deviation and maximum of all its outputs."""
     shared, network = _share(model), model.network
 
     def summarize(batches: Batches) -> Batches:
@@ -157,7 +158,7 @@ def gradients_by_shard(examples: DataFrame, shard: Column, model: Model) -> Data
 def full_gradient(
     examples: DataFrame, model: Model, partitions: int | None = None
 ) -> tuple[np.ndarray, float | None, float | None]:
-    """The mean gradient and mean loss over the rows marked ``is_train``, and the others' mean loss."""
+    """The mean gradient and mean loss of the ``is_train`` rows, and the other rows' mean loss."""
     shared, size = _share(model), model.network.size
 
     def sums(batches: Batches) -> Iterator[np.ndarray]:

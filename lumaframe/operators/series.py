@@ -2,13 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumaframe.batches import Batches, map_batches
 from lumaframe.functions.arrays import is_finite
-from lumaframe.operators.grouping import latest_per_key, with_group_extremes
-from lumaframe.operators.ordering import RANGE, sampled_ranges
+from lumaframe.operators.grouping import latest_per_key, with_group_extremes, with_group_values
+from lumaframe.operators.ordering import RANGE, KeyRanges
 
 SERIES_KEY = ["run_id", "tag"]
 POINT_KEY = [*SERIES_KEY, "step"]
@@ -66,15 +66,15 @@ def throughput(durations: DataFrame) -> DataFrame:
     )
 
 
-def smooth_series(points: DataFrame, decay: float, ranges: Column | None = None) -> DataFrame:
+def smooth_series(points: DataFrame, decay: float, ranges: KeyRanges | None = None) -> DataFrame:
     """Add ``smoothed``: ``s = decay * s + (1 - decay) * reading`` along each series, from 0.
 
     The recurrence is linear, so a range of steps acts on ``s`` as one factor and one addend. Those
     give the exact value with which each range starts, and the ranges then run in parallel.
     """
-    ranges = sampled_ranges(points, ["step"], SERIES_KEY) if ranges is None else ranges
-    piece = [*SERIES_KEY, RANGE]
-    ranged = points.select(*POINT_KEY, "reading", ranges.alias(RANGE)).repartition(*piece)
+    ranges = ranges or KeyRanges.sample(points, ["step"], SERIES_KEY)
+    piece = [RANGE, *SERIES_KEY]
+    ranged = ranges.assign(points.select(*POINT_KEY, "reading")).repartition(*piece)
 
     age = F.row_number().over(Window.partitionBy(*piece).orderBy(F.desc("step"))) - 1
     effects = (
@@ -94,7 +94,7 @@ def smooth_series(points: DataFrame, decay: float, ranges: Column | None = None)
 
     is_first = F.row_number().over(Window.partitionBy(*piece).orderBy("step")) == 1
     started = (
-        ranged.join(F.broadcast(carried), piece, "left")
+        with_group_values(ranged, F.broadcast(carried), piece)
         .withColumn("start", F.when(is_first, F.zeroifnull("carried")))
         .sortWithinPartitions(*piece, "step")
         .select(*POINT_KEY, "reading", "start")

@@ -22,7 +22,7 @@ BUCKET_BITS = 12
 
 @dataclass(frozen=True)
 class Sample:
-    """A random choice of rows. ``chosen`` tells a row's fate from the row alone, with no shuffle."""
+    """A random choice of rows. ``chosen`` decides from each row alone, without a shuffle."""
 
     chosen: Column
     stratum_size: Column
@@ -87,8 +87,8 @@ def exact_sample(
         last_tickets = {row.cell >> BUCKET_BITS: row.ticket for row in last_rows.collect()}
 
     def per_stratum(values: Mapping, element_type: str) -> Column:
-        table = constant([values.get(number) for number in range(classes)], f"array<{element_type}>")
-        return F.get(table, stratum)
+        table = [values.get(number) for number in range(classes)]
+        return F.get(constant(table, f"array<{element_type}>"), stratum)
 
     return Sample(
         chosen=(ticket <= per_stratum(last_tickets, "array<bigint>")).eqNullSafe(True),
@@ -107,7 +107,7 @@ def after_leading_share(rows: DataFrame, order: Sequence[str], share: Fraction)
 def assign_batches(
     rows: DataFrame, order: Sequence[str], size: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``batch_no`` and ``slot``: consecutive batches of ``size``, of which the last may be short."""
+    """Add ``batch_no`` and ``slot`` for consecutive batches of ``size``; the last may be short."""
     places = {"batch_no": F.expr(f"pos DIV {size}"), "slot": F.expr(f"int(pos % {size})")}
     return number_rows(rows, order, by).withColumns(places).drop("pos")
 

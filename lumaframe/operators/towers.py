@@ -1,6 +1,6 @@
 """Combine and summarise what the towers of a data-parallel run computed in each step."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumaframe.functions.arrays import all_finite, is_finite, occurrences
@@ -46,10 +46,9 @@ def average_across_towers(tensors: DataFrame) -> DataFrame:
 
 def histograms(tensors: DataFrame, bins: int = 10) -> DataFrame:
     """Per tensor, pooled over towers: the range of its finite values and their equal-width bins."""
-    finite = (
-        _once_each(tensors.where("array_size(vals) > 0").drop("n_examples"))
-        .withColumn("length", F.array_size("vals"))
-        .withColumn("vals", F.filter("vals", lambda value: is_finite(value)))
+    finite_values = F.when(all_finite("vals"), F.col("vals")).otherwise(F.filter("vals", is_finite))
+    finite = _once_each(tensors.where("array_size(vals) > 0").drop("n_examples")).withColumns(
+        {"length": F.array_size("vals"), "vals": finite_values}
     )
     # Adding 0.0 turns a negative zero into zero.
     ranged = with_group_extremes(
@@ -59,17 +58,18 @@ def histograms(tensors: DataFrame, bins: int = 10) -> DataFrame:
         lowest={"low": F.array_min("vals").cast("double") + 0.0},
         highest={"high": F.array_max("vals").cast("double") + 0.0},
     )
-
-    def bin_of(value: Column) -> Column:
-        place = F.try_divide(bins * (value - F.col("low")), F.col("high") - F.col("low"))
-        return F.least(F.zeroifnull(place).cast("int"), F.lit(bins - 1))
-
-    binned = ranged.where(F.isnotnull("low")).withColumn("vals", F.transform("vals", bin_of))
+    place = f"if(high = low, 0, least({bins - 1}, int({bins} * (value - low) / (high - low))))"
+    binned = (
+        ranged.where(F.isnotnull("low"))
+        .withColumn("dropped", F.expr("length - array_size(vals)"))
+        .select("*", F.posexplode_outer("vals").alias("i", "value"))
+        .withColumn("bin", F.expr(f"if(value IS NULL, -1, {place})"))
+    )
     return binned.groupBy(*POOLED_KEY).agg(
         F.min("low").alias("low"),
         F.max("high").alias("high"),
-        F.array(*[F.sum(occurrences("vals", number)) for number in range(bins)]).alias("counts"),
-        F.expr("sum(length - array_size(vals))").alias("skipped"),
+        F.expr(f"array({', '.join(f'count_if(bin = {n})' for n in range(bins))})").alias("counts"),
+        F.expr("sum(if(i > 0, 0, dropped))").alias("skipped"),
     )
 
 

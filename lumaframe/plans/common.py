@@ -27,7 +27,8 @@ def labelled_lines(spark: SparkSession, source: Source, *splits: str) -> DataFra
     manifest = read_table(spark, source, "manifest_lines")
     files = spread(read_table(spark, source, "image_files"), "file_name")
     wanted = manifest.where(manifest["split"].isin(*splits))
-    return materialize(lists.labelled_images(wanted, read_table(spark, source, "label_lines"), files))
+    labels = read_table(spark, source, "label_lines")
+    return materialize(lists.labelled_images(wanted, labels, files))
 
 
 def train_lines_by_position(spark: SparkSession, source: Source) -> DataFrame:

@@ -50,7 +50,8 @@ def cross_entropy_losses(spark: SparkSession, source: Source) -> DataFrame:
         "binary_cross_entropy": binary_cross_entropy("logits", "label"),
     }
     means = [F.avg(name).alias(name) for name in losses]
-    return _measures(spark, source, **losses).groupBy("run_id").agg(F.count("*").alias("examples"), *means)
+    runs = _measures(spark, source, **losses).groupBy("run_id")
+    return runs.agg(F.count("*").alias("examples"), *means)
 
 
 def regularized_loss(spark: SparkSession, source: Source, weight_decay: float = 0.001) -> DataFrame:
@@ -74,7 +75,7 @@ def preview_predictions(spark: SparkSession, source: Source, count: int = 20) ->
 
 
 def write_prediction_files(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Write each run's predictions as text, one digit per line in record order, and read it back."""
+    """Write each run's predictions as text, a digit per line in record order, and read it back."""
     folder = output_folder(spark, output, "prediction-files")
     scores = read_table(spark, source, "class_scores")
     predictions = materialize(evaluation.first_pass_predictions(scores))
@@ -92,5 +93,6 @@ def _labelled_predictions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _measures(spark: SparkSession, source: Source, **measures: Column) -> DataFrame:
-    scores, records = (read_table(spark, source, name) for name in ("class_scores", "image_records"))
+    scores = read_table(spark, source, "class_scores")
+    records = read_table(spark, source, "image_records")
     return evaluation.labelled_measures(scores, records, **measures)

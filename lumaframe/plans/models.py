@@ -80,7 +80,8 @@ def shard_gradients(
         ["record_id"],
         lambda count: [-(-number * count // shards) for number in range(1, shards)],
     )
-    return scoring.gradients_by_shard(sound_images(spark, source).where(is_trainable()), shard, model)
+    examples = sound_images(spark, source).where(is_trainable())
+    return scoring.gradients_by_shard(examples, shard, model)
 
 
 def descend_with_adam(
@@ -98,7 +99,8 @@ def descend_with_adam(
     model = latest_model(read_table(spark, source, "saved_models"), model_name)
     labelled = sound_images(spark, source).where(is_class("label"))
     examples = labelled.withColumn("is_train", F.col("split") == "train")
-    rule, folder = UpdateRule("adam", rate, energy_decay=0.99), output_folder(spark, output, "descent")
+    rule = UpdateRule("adam", rate, energy_decay=0.99)
+    folder = output_folder(spark, output, "descent")
     curve = descend(examples, model, rule, updates, folder) if model else []
     points = [dict(zip(_CURVE.names, point)) for point in curve]
     return spark.createDataFrame(pa.Table.from_pylist(points, _CURVE))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lumaframe.functions.arrays import is_finite
 from lumaframe.operators import logs, series
-from lumaframe.operators.ordering import sampled_ranges
+from lumaframe.operators.ordering import KeyRanges
 from lumaframe.runtime import Output, output_folder
 from lumaframe.sources.inputs import Source, read_table
 from lumaframe.sources.tables import store_table
@@ -35,13 +35,14 @@ def smooth_losses(spark: SparkSession, source: Source, decay: float = 0.9) -> Da
     losses = read_table(spark, source, "scalar_summaries").where(F.col("tag").endswith("loss"))
     points = series.current_points(losses).where(is_finite("reading"))
     # The raw keys cut the series just as well, and need no shuffle of their own.
-    return series.smooth_series(points, decay, sampled_ranges(losses, ["step"], series.SERIES_KEY))
+    ranges = KeyRanges.sample(losses, ["step"], series.SERIES_KEY)
+    return series.smooth_series(points, decay, ranges)
 
 
 def write_training_logs(
     spark: SparkSession, source: Source, output: Output = None, every: int = 100
 ) -> DataFrame:
-    """Write each run's accuracy and loss at every hundredth step as a text log, and read it back."""
+    """Write each run's accuracy and loss at every hundredth step as a log, and read it back."""
     folder = output_folder(spark, output, "training-logs")
     summaries = read_table(spark, source, "scalar_summaries")
     logged = summaries.where(f"tag IN ('test_accuracy', 'total_loss') AND step % {every} = 0")

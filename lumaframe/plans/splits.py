@@ -20,7 +20,11 @@ def split_stratified(spark: SparkSession, source: Source, seed: int = 42) -> Dat
     keys = _trainable_keys(spark, source)
     holdout = exact_sample(keys, KeyedRandom(seed, ["record_id"]), stratify_by="label")
     return keys.withColumns(
-        {"class_size": holdout.stratum_size, "class_quota": holdout.quota, "role": role(holdout.chosen)}
+        {
+            "class_size": holdout.stratum_size,
+            "class_quota": holdout.quota,
+            "role": role(holdout.chosen),
+        }
     )
 
 
@@ -72,7 +76,8 @@ def shuffle_epochs(
     spark: SparkSession, source: Source, epochs: int = 100, size: int = 50, seed: int = 42
 ) -> DataFrame:
     """Put all records in a new random order for every epoch, cut into batches of ``size``."""
-    ordered = sampling.epoch_orders(_trainable_keys(spark, source), ["record_id"], range(epochs), seed)
+    keys = _trainable_keys(spark, source)
+    ordered = sampling.epoch_orders(keys, ["record_id"], range(epochs), seed)
     return ordered.selectExpr("epoch", "record_id", "label", "pos", f"pos DIV {size} AS batch_no")
 
 

@@ -49,7 +49,8 @@ def stream_labelled_examples(
         read_table(spark, source, "manifest_lines"), read_table(spark, source, "label_lines")
     )
     files = stream_table(spark, source, "image_files")
-    images.start_example_feed(files, pairs, folder, None if once else poll_seconds).awaitTermination()
+    query = images.start_example_feed(files, pairs, folder, None if once else poll_seconds)
+    query.awaitTermination()
     return images.labelled_examples(spark, folder).read()
 
 

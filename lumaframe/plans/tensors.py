@@ -20,7 +20,8 @@ def merge_checkpoint_store(spark: SparkSession, source: Source, output: Output =
 def restore_latest_checkpoints(spark: SparkSession, source: Source) -> DataFrame:
     """Every run's newest finished weights for scoring: moving averages where there are any."""
     newest = checkpoints.newest_tensors(read_table(spark, source, "checkpoint_tensors"))
-    return checkpoints.scoring_weights(newest).select("run_id", "param", "step", "slot", "shape", "vals")
+    weights = checkpoints.scoring_weights(newest)
+    return weights.select("run_id", "param", "step", "slot", "shape", "vals")
 
 
 def average_checkpoint_weights(

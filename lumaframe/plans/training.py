@@ -21,7 +21,7 @@ from lumaframe.plans.common import labelled_lines, train_lines_by_position
 from lumaframe.plans.preprocessing import WHITENED_SCHEMA, WHITENED_TABLE, preprocess_and_whiten
 from lumaframe.runtime import Output, materialize, output_folder, spread
 from lumaframe.schema import IMAGE, LINE_KEY
-from lumaframe.sources.inputs import Source, optional_table, read_table
+from lumaframe.sources.inputs import Source, prepared_records, read_table
 from lumaframe.sources.models import release_model
 from lumaframe.sources.tables import finished_table
 from lumaframe.sources.text import report, write_lines
@@ -81,7 +81,9 @@ def preprocess_train_and_predict(
         tensors = preprocess_and_whiten(spark, source, folder)
     labels = lists.listed_labels(read_table(spark, source, "label_lines"))
     pixels = to_channel_last(F.col("whitened").cast("array<float>"), "array<float>")
-    lines = tensors.join(labels, LINE_KEY, "left").select(*LINE_KEY, "split", "label", pixels.alias("pixels"))
+    lines = tensors.join(labels, LINE_KEY, "left").select(
+        *LINE_KEY, "split", "label", pixels.alias("pixels")
+    )
     examples = _with_holdout(lines, LINE_KEY, recipe.seed, stratified=True)
 
     run = TrainingRun(examples, LINE_KEY, _for_tensors(recipe), folder)
@@ -129,17 +131,29 @@ def train_allconv_from_files(
     source: Source,
     output: Output = None,
     recipe: Recipe = recipes.ALLCONV_RELU_TRIAL,
-    **changes,
+    steps: int | None = None,
+    towers: int | None = None,
+    rate_decay: float | None = None,
+    average_decay: float | None = None,
+    weight_decay: float | None = None,
+    activation: str | None = None,
 ) -> DataFrame:
     """Train the all-convolutional network straight from lists and PNG files, with summaries.
 
-    ``changes`` adjust the recipe, for example ``steps``, ``towers``, ``rate_decay``,
-    ``average_decay``, ``weight_decay`` or ``activation='relu6'``. The averaged weights are released
-    to the run's ``saved_models`` table, which the checkpoint evaluators can watch.
+    The options override the recipe; ``activation`` is relu or relu6. The averaged weights are
+    released to the run's ``saved_models`` table, which the checkpoint evaluators can watch.
     """
+    recipe = recipe.adjusted(
+        steps=steps,
+        towers=towers,
+        rate_decay=rate_decay,
+        average_decay=average_decay,
+        weight_decay=weight_decay,
+        activation=activation,
+    )
     folder = output_folder(spark, output, "allconv-files")
     examples = spread(train_lines_by_position(spark, source), *LINE_KEY)
-    run = TrainingRun(examples, LINE_KEY, recipe.adjusted(**changes), folder)
+    run = TrainingRun(examples, LINE_KEY, recipe, folder)
     for progress in run.steps():
         run.log_speed(progress, every=10)
         if progress.due(100):
@@ -176,7 +190,8 @@ def train_batchnorm_net(
 ) -> DataFrame:
     """Train the batch-normalised network on random crops, and score the central crops."""
     records, recipe = _records(spark, source, recipe)
-    examples = _with_holdout(records.where(is_trainable()), RECORD_KEY, recipe.seed, stratified=True)
+    train = records.where(is_trainable())
+    examples = _with_holdout(train, RECORD_KEY, recipe.seed, stratified=True)
     run = TrainingRun(examples, RECORD_KEY, recipe, output_folder(spark, output, "batchnorm"))
     for progress in run.steps():
         if progress.due(100):
@@ -217,7 +232,8 @@ def train_epochs_with_report(
     split goes with the recipe ``ALLCONV_NESTEROV``, the all-convolutional network with momentum.
     """
     lines = labelled_lines(spark, source, "train")
-    order = ["slot"] if split_in_order else [KeyedRandom(recipe.seed, LINE_KEY).bits("holdout"), "slot"]
+    draw = KeyedRandom(recipe.seed, LINE_KEY).bits("holdout")
+    order = ["slot"] if split_in_order else [draw, "slot"]
     roles = assign_batches(lines.select(LINE_KEY), LINE_KEY, recipe.batch_size).withColumn(
         "role", role(after_share_of_batch(order, Fraction(9, 10)))
     )
@@ -241,9 +257,11 @@ def train_small_convnet(
 
     ``normalize`` adds per-channel batch normalisation after the first convolution.
     """
-    recipe = replace(recipe, steps=steps or recipe.steps)
-    records, recipe = _records(spark, source, recipes.with_first_layer_normalized(recipe) if normalize else recipe)
-    examples = _with_holdout(records.where(is_trainable()), RECORD_KEY, recipe.seed, stratified=False)
+    if normalize:
+        recipe = recipes.with_first_layer_normalized(recipe)
+    records, recipe = _records(spark, source, recipe.adjusted(steps=steps))
+    train = records.where(is_trainable())
+    examples = _with_holdout(train, RECORD_KEY, recipe.seed, stratified=False)
     run = TrainingRun(examples, RECORD_KEY, recipe, output_folder(spark, output, "small"))
     for progress in run.steps():
         run.log_losses(progress, every=50)
@@ -284,7 +302,7 @@ def train_wide_net_with_validation(
 
 def _records(spark: SparkSession, source: Source, recipe: Recipe) -> tuple[DataFrame, Recipe]:
     """The test records and trainable records, whitened if the source has them so, else raw."""
-    whitened = optional_table(spark, source, "whitened_records")
+    whitened = prepared_records(spark, source)
     if whitened is None:
         records = sound_records(spread(read_table(spark, source, "image_records"), "record_id"))
     else:

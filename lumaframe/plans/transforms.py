@@ -55,7 +55,8 @@ def augment_crop_flip(
     """Cut a random, perhaps mirrored square from train images and the central one from the rest."""
     recipe = [Crop(size, max_offset), Flip()]
     random = draw_columns(recipe, KeyedRandom(seed, ["record_id"]))
-    central = {"crop_y": (IMAGE.height - size) // 2, "crop_x": (IMAGE.width - size) // 2, "flipped": False}
+    top, left = (IMAGE.height - size) // 2, (IMAGE.width - size) // 2
+    central = {"crop_y": top, "crop_x": left, "flipped": False}
     is_train = F.col("split") == "train"
     draws = {name: F.when(is_train, draw).otherwise(central[name]) for name, draw in random.items()}
     return augment(sound_images(spark, source), recipe, draws)
@@ -86,13 +87,17 @@ def dropout_input_pixels(
 def batch_normalize_positions(spark: SparkSession, source: Source, size: int = 100) -> DataFrame:
     """Normalise every pixel position and channel across the images of its batch."""
     records = sound_records(read_table(spark, source, "image_records"))
-    return normalize_batches(records, ["record_id"], ["split"], size, per_channel=False, epsilon=1e-6)
+    return normalize_batches(
+        records, ["record_id"], ["split"], size, per_channel=False, epsilon=1e-6
+    )
 
 
 def batch_normalize_channels(spark: SparkSession, source: Source, size: int = 150) -> DataFrame:
     """Normalise every colour channel across all the pixels of its batch."""
     records = sound_records(read_table(spark, source, "image_records"))
-    return normalize_batches(records, ["record_id"], ["split"], size, per_channel=True, epsilon=1e-3)
+    return normalize_batches(
+        records, ["record_id"], ["split"], size, per_channel=True, epsilon=1e-3
+    )
 
 
 def _train_images(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,6 +12,7 @@ from lumaframe.operators.codebook import Codebook
 from lumaframe.operators.evaluation import accuracy
 from lumaframe.operators.features import surf_descriptors, with_sift
 from lumaframe.operators.images import is_trainable
+from lumaframe.operators.kernel_svm import fit_kernel_svm
 from lumaframe.operators.normalization import Scaler
 from lumaframe.operators.splits import exact_sample, role
 from lumaframe.plans.common import labelled_lines
@@ -82,7 +83,9 @@ def fit_logistic_on_words(spark: SparkSession, source: Source, output: Output =
     return _predict_test_sets(bags, classifiers.fit_logistic, output)
 
 
-def fit_linear_svm_on_words(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def fit_linear_svm_on_words(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Predict the test sets from largest word distances with a linear support-vector machine."""
     bags, _ = _word_features(spark, source, "max_distances")
     return _predict_test_sets(bags, classifiers.fit_linear_svm, output)
@@ -94,11 +97,13 @@ def fit_forest_on_words(spark: SparkSession, source: Source, output: Output = No
     return _predict_test_sets(bags, classifiers.fit_forest, output)
 
 
-def fit_kernel_svm_on_words(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def fit_kernel_svm_on_words(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Predict the test sets from standardised word counts with a radial-kernel machine."""
     bags, words = _word_features(spark, source, "counts")
     return _predict_test_sets(
-        bags, lambda train: classifiers.fit_kernel_svm(train, words, gamma=1 / words), output
+        bags, lambda train: fit_kernel_svm(train, words, gamma=1 / words), output
     )
 
 
@@ -107,7 +112,9 @@ def fit_boosted_stumps_on_words(
 ) -> DataFrame:
     """Predict the test sets from standardised word counts with boosted one-split trees."""
     bags, words = _word_features(spark, source, "counts")
-    return _predict_test_sets(bags, lambda train: classifiers.fit_boosted_stumps(train, words), output)
+    return _predict_test_sets(
+        bags, lambda train: classifiers.fit_boosted_stumps(train, words), output
+    )
 
 
 def classify_sift_words(
@@ -119,13 +126,14 @@ def classify_sift_words(
     """
     folder = output_folder(spark, output, "sift-words")
     described = with_sift(spread(labelled_lines(spark, source, "train", "test"), *LINE_KEY))
-    sets = store_table(described, folder, "sift_descriptors", ["split"]).drop("keypoints")
+    sets = store_table(described, folder, "sift_descriptors", ["split"], wide=True)
     codebook = Codebook.fit(sets.where("split = 'train'"), SIFT_LENGTH, words)
     codebook.save(spark, folder)
 
-    bags = materialize(sets.withColumn("features", codebook.bags()["max_distances"]))
+    largest = codebook.bags()["max_distances"]
+    bags = materialize(sets.drop("keypoints").withColumn("features", largest))
     predict = classifiers.fit_logistic(bags.where("split = 'train'"))
-    test = predict(bags.where("split = 'test'")).select(*LINE_KEY, "image_id", "label", "prediction")
+    test = predict(bags.where("split = 'test'")).drop("split", "features")
     predictions = store_table(test, folder, "predictions")
     error = 1 - accuracy(predictions)
     report(folder, REPORT_FILE, f"test error: {error:.4f}")
@@ -135,7 +143,7 @@ def classify_sift_words(
 def classify_surf_words(
     spark: SparkSession, source: Source, output: Output = None, words: int = 10, seed: int = 42
 ) -> DataFrame:
-    """From a list and PNG files, through dense SURF words and a kernel machine, to holdout accuracy."""
+    """From a list and PNG files, through SURF words and a kernel machine, to holdout accuracy."""
     folder = output_folder(spark, output, "surf-words")
     lines = labelled_lines(spark, source, "train")
     holdout = exact_sample(lines, KeyedRandom(seed, LINE_KEY), stratify_by="label")
@@ -150,7 +158,7 @@ def classify_surf_words(
 
     bags = materialize(sets.withColumn("features", codebook.bags()["counts"]))
     length = len(codebook.centres)
-    predict = classifiers.fit_kernel_svm(bags.where("role = 'fit'"), length, gamma=1 / words)
+    predict = fit_kernel_svm(bags.where("role = 'fit'"), length, gamma=1 / words)
     predictions = store_table(predict(bags).drop("features"), folder, "predictions")
     percent = 100 * accuracy(predictions.where("role = 'holdout'"))
     report(folder, REPORT_FILE, f"holdout accuracy: {percent:.2f}%")

@@ -87,6 +87,12 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     return scan if 2 * partition_count(scan) > wanted else scan.repartition(wanted, *key)
 
 
+def fits_broadcast(scan: DataFrame) -> bool:
+    """Whether Spark's own size check would let it broadcast this scan in a join."""
+    limit = scan.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the Python workers, once per application."""
     context = spark.sparkContext

@@ -15,14 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumaframe.batches import Batches, arrow_column, chunks, map_batches, to_stack
+from lumaframe.batches import Batches, arrow_column, map_batches, to_column, to_stack
 from lumaframe.location import Location
-from lumaframe.operators.ordering import consecutive_batches
-from lumaframe.runtime import ship_package, shuffle_width
+from lumaframe.operators.ordering import consecutive_batches, number_rows
+from lumaframe.runtime import materialize, ship_package, shuffle_width
 from lumaframe.schema import IMAGE, Shape
+from lumaframe.sources.tables import replacing
 
 RAW_ENDING = ".npy"
 WHITENED_ENDING = "_zca.npy"
+_SHARD_NAME = "X_%s_%012d.npy"
 # A version 1.0 file starts with these bytes, then two for the length of its text header.
 _MAGIC = b"\x93NUMPY\x01\x00"
 _PREAMBLE = len(_MAGIC) + 2
@@ -104,33 +106,44 @@ def array_images(
     rows = explode(F.expr("if(images > 0, sequence(0L, images - 1), null)"))
     size = f"{shape.size} * value_bytes"
     content = F.expr(f"substring(file_bytes, int(data_start + row_no * {size} + 1), {size})")
+    tensor = arrow_column(read_floats, "array<double>", "content", "channel_first")
+    # Exploding a one-element list makes Spark cut the image out before it buffers the row.
     return (
         described.where(F.isnull("problem"))
         .withColumn("row_no", rows)
         .select(*keep, "row_no", "channel_first", explode(F.array(content)).alias("content"))
-        .withColumn("tensor", arrow_column(read_floats, "array<double>", "content", "channel_first"))
+        .withColumn("tensor", tensor)
         .drop("content", "channel_first")
     )
 
 
-def write_array_files(images: DataFrame, folder: Location, dimensions: Sequence[int]) -> int:
-    """Write each ``file_name``'s ``tensor`` rows in ``row_no`` order; return how many files.
+def chosen_images(files: DataFrame, choices: DataFrame) -> DataFrame:
+    """The channel-last images of the files that ``choose_array_files`` picked."""
+    chosen = describe_array_files(files.join(choices, "file_name", "left_semi"))
+    images = array_images(chosen, ["shard", "split", "whitened"])
+    return images.select("shard", "row_no", "split", "whitened", "tensor")
+
+
+def write_whitened_twins(images: DataFrame, folder: Location, shape: Shape = IMAGE) -> int:
+    """Write a channel-first ``_zca.npy`` file per ``file_name``; return how many there are.
 
     Meant for rows that ``array_images`` cut from whole files and that were not shuffled since:
     a file's rows are then in one task already. Null tensors are left out.
     """
+    planes = (shape.channels, shape.height, shape.width)
 
     def write_files(batches: Batches) -> Batches:
         rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1]))
         written = []
         for name, group in itertools.groupby(rows, key=lambda row: row[0]):
             tensors = [tensor.values.to_numpy() for _, tensor in group if tensor.is_valid]
-            stack = np.array(tensors, np.float64).reshape(len(tensors), *dimensions)
+            stack = np.array(tensors, np.float64).reshape(len(tensors), *planes)
             (folder / quote(name, safe="")).write_bytes(_encode(stack))
             written.append(name)
         yield pa.record_batch({"file_name": pa.array(written, pa.string())})
 
-    ordered = images.sortWithinPartitions("file_name", "row_no").select("file_name", "tensor")
+    twin = F.concat(shard_name("file_name"), F.lit(WHITENED_ENDING)).alias("twin")
+    ordered = images.sortWithinPartitions("file_name", "row_no").select(twin, "tensor")
     return map_batches(ordered, write_files, "file_name string").count()
 
 
@@ -139,58 +152,46 @@ def export_records(
 ) -> None:
     """Write byte images as scaled float64 array files, in ``record_id`` order within each split.
 
-    ``shards/split=<split>`` gets ``X_<split>_<number>.npy`` files and, beside each, a ``.csv``
-    file with the position, id and label of its rows. A rerun replaces ``shards``.
+    ``shards/split=<split>`` gets the ``X_<split>_<number>.npy`` files and, in the same order, CSV
+    files with every image's position, id, label and file. A rerun replaces ``shards``.
     """
-    shards = folder / "shards"
+    spark, shards = records.sparkSession, folder / "shards"
+    keys = materialize(records.select("split", "record_id", "label"))
+    positions = materialize(number_rows(keys, ["record_id"], ["split"]))
+    name = F.format_string(_SHARD_NAME, "split", F.expr(f"pos DIV {images_per_file}"))
+    index = positions.select("split", "pos", "record_id", "label", name.alias("file_name"))
+    replacing(index.orderBy("split", "pos"), ["split"]).csv(str(shards), header=True)
 
     def write_shard(batch: pa.Table) -> pa.Table:
-        batch = batch.sort_by("pos")
         split, number = batch["split"][0].as_py(), batch["batch_no"][0].as_py()
-        stem = f"split={split}/X_{split}_{number:012d}"
-        (shards / f"{stem}.npy").write_bytes(_encode(to_stack(batch["pixels"], shape) / divisor))
-        rows = zip(*(batch[name].to_pylist() for name in ("pos", "record_id", "label")))
-        index = "".join(f"{pos},{key},{'' if y is None else y}\n" for pos, key, y in rows)
-        (shards / f"{stem}.csv").write_bytes(f"pos,record_id,label\n{index}".encode())
+        tensors = to_stack(batch.sort_by("pos")["pixels"], shape) / divisor
+        (shards / f"split={split}" / (_SHARD_NAME % (split, number))).write_bytes(_encode(tensors))
         return pa.table({"images": [len(batch)]})
 
-    spark = records.sparkSession
     ship_package(spark)
-    spark.range(0).selectExpr("'' AS split", "'' AS value").write.partitionBy("split").options(
-        partitionOverwriteMode="static"
-    ).save(str(shards), format="text", mode="overwrite")
-    narrow = records.select("split", "record_id", "label", "pixels")
-    batches = consecutive_batches(narrow, ["record_id"], images_per_file, ["split"])
+    images = records.select("split", "record_id", "pixels")
+    batches = consecutive_batches(images, ["record_id"], images_per_file, ["split"], positions)
     batches.applyInArrow(write_shard, "images bigint").count()
 
 
-def read_export(spark: SparkSession, folder: Location, shape: Shape = IMAGE) -> DataFrame:
+def read_export(spark: SparkSession, folder: Location) -> DataFrame:
     """Read back what ``export_records`` wrote: each tensor with its position, id and label."""
-    shards = folder / "shards"
-
-    def load_tensors(indexes: Batches) -> Batches:
-        for index in chunks(indexes, 1):
-            split, name = index["split"][0].as_py(), index["file_name"][0].as_py()
-            tensors = np.load(io.BytesIO((shards / f"split={split}/{name}").read_bytes()))
-            offsets = np.arange(len(tensors) + 1, dtype=np.int32) * shape.size
-            rows = pa.RecordBatch.from_struct_array(index["rows"].flatten())
-            yield (
-                rows.add_column(0, "split", pa.repeat(split, len(rows)))
-                .append_column("tensor", pa.ListArray.from_arrays(offsets, tensors.ravel()))
-                .append_column("file_name", pa.repeat(name, len(rows)))
-            )
-
-    columns = "pos bigint, record_id bigint, label int"
-    lines = "filter(split(value, '\\n'), (line, i) -> i > 0 AND line != '')"
-    indexes = spark.read.text(
-        str(shards), wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True
-    ).selectExpr(
-        "regexp_extract(_metadata.file_name, 'X_(.*)_', 1) AS split",
-        "replace(_metadata.file_name, '.csv', '.npy') AS file_name",
-        f"transform({lines}, line -> from_csv(line, '{columns}')) AS rows",
-    )
+    shards, columns = folder / "shards", "pos bigint, record_id bigint, label int"
+
+    def add_tensors(index: pa.Table) -> pa.Table:
+        file = shards / f"split={index['split'][0]}" / index["file_name"][0].as_py()
+        tensors = to_column(np.load(io.BytesIO(file.read_bytes())))
+        return index.sort_by("pos").append_column("tensor", tensors)
+
+    ship_package(spark)
     schema = f"split string, {columns}, tensor array<double>, file_name string"
-    return map_batches(indexes, load_tensors, schema)
+    reader = spark.read.schema(f"{columns}, file_name string, split string")
+    return (
+        reader.csv(str(shards), header=True, pathGlobFilter="*.csv")
+        .repartition(shuffle_width(spark), "file_name")
+        .groupBy("file_name")
+        .applyInArrow(add_tensors, schema)
+    )
 
 
 def scan_array_folder(spark: SparkSession, folder: str, images_per_shard: int = 256) -> DataFrame:

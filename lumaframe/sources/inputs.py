@@ -9,11 +9,14 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumaframe.functions.text import parse_label
 from lumaframe.location import Location
 from lumaframe.operators.images import decode_images
 from lumaframe.operators.lists import listed_files, pair_labels
+from lumaframe.operators.ordering import number_rows
 from lumaframe.runtime import materialize
-from lumaframe.sources.array_files import scan_array_folder
+from lumaframe.schema import LINE_KEY
+from lumaframe.sources import array_files
 from lumaframe.sources.tables import scan_table, table_path, watch_table
 from lumaframe.sources.text import read_lists
 
@@ -29,7 +32,7 @@ class Inputs:
     ``train_lists``, ``test_lists``: text files with one image id per line.
     ``train_labels``, ``test_labels``: for each of those lists, a file with one class per line.
     ``images``: a folder of ``<id>.png`` files.
-    ``arrays``: a folder of ``X_<split>*.npy`` files.
+    ``arrays``: a folder of ``X_<split>*.npy`` files. Trainers label them from the label files.
     ``models``: a ``saved_models`` table, such as the one in a training run's folder.
     ``whitened``: a ``whitened_records`` table, which trainers prefer to raw pixels.
     """
@@ -63,29 +66,29 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The input table ``name``, from Parquet or built from the files that stand for it."""
     inputs = Inputs.of(source)
     has_lists = bool(inputs.train_lists or inputs.test_lists)
-    first_test = len(inputs.train_lists)
     if name == "manifest_lines" and has_lists:
-        lines = read_lists(spark, dict(enumerate([*inputs.train_lists, *inputs.test_lists])))
-        split = F.when(F.col("list_id") < first_test, "train").otherwise("test").alias("split")
-        return materialize(lines.select("list_id", "line_no", split, "line_text"))
+        return _numbered_lists(spark, inputs.train_lists, inputs.test_lists)
     if name == "label_lines" and has_lists:
+        first_test = len(inputs.train_lists)
         paths = [*enumerate(inputs.train_labels), *enumerate(inputs.test_labels, first_test)]
         return materialize(read_lists(spark, dict(paths)))
     if name == "image_files" and inputs.images:
         return _as_image_files(spark.read.format("binaryFile").load(inputs.images))
     if name == "image_records" and has_lists:
         return materialize(_listed_records(spark, inputs))
+    if name == "whitened_records" and inputs.arrays and not inputs.whitened:
+        return materialize(_array_records(spark, inputs))
     if name == "tensor_files" and inputs.arrays:
-        return materialize(scan_array_folder(spark, inputs.arrays))
+        return materialize(array_files.scan_array_folder(spark, inputs.arrays))
     return scan_table(spark, inputs.path(name), name)
 
 
-def optional_table(spark: SparkSession, source: Source, name: str) -> DataFrame | None:
-    """A table that the caller named or that lies in the folder of tables; else None."""
-    inputs = Inputs.of(source)
+def prepared_records(spark: SparkSession, source: Source) -> DataFrame | None:
+    """The source's ready-made tensors as a ``whitened_records`` table, or None if it has none."""
+    inputs, name = Inputs.of(source), "whitened_records"
     in_folder = inputs.tables and Location.resolve(spark, table_path(inputs.tables, name)).exists()
-    named = name == "whitened_records" and inputs.whitened
-    return read_table(spark, inputs, name) if named or in_folder else None
+    given = inputs.whitened or inputs.arrays or in_folder
+    return read_table(spark, inputs, name) if given else None
 
 
 def stream_table(
@@ -122,3 +125,33 @@ def _listed_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
         F.when(F.isnotnull("pixels"), 3).alias("channels"),
         "pixels",
     )
+
+
+def _array_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The array files' images, whitened where possible, with the labels at their positions."""
+    files = read_table(spark, inputs, "tensor_files")
+    choices = materialize(array_files.choose_array_files(array_files.describe_array_files(files)))
+    if lost := choices.where("file_name IS NULL").first():
+        raise ValueError(f"without the unusable shard {lost.shard}, labels would not line up")
+    # A shard is named after its file's number, if that has one, and its own number in the file.
+    numbers = F.regexp_extract_all("shard", F.lit("([0-9]+)")).cast("array<bigint>")
+    images = array_files.chosen_images(files, choices).withColumns(
+        {"file_no": F.element_at(numbers, 1), "shard_no": F.element_at(numbers, -1)}
+    )
+    labels = _numbered_lists(spark, inputs.train_labels, inputs.test_labels)
+    labelled = number_rows(images, ["file_no", "shard_no", "row_no"], ["split"]).join(
+        number_rows(labels, LINE_KEY, ["split"]), ["split", "pos"], "left"
+    )
+    return labelled.select(
+        F.expr(f"shiftleft(bigint(split = 'test'), {LINE_BITS}) + pos").alias("record_id"),
+        "split",
+        parse_label("line_text").alias("label"),
+        F.col("tensor").cast("array<float>").alias("whitened"),
+    )
+
+
+def _numbered_lists(spark: SparkSession, train: Sequence[str], test: Sequence[str]) -> DataFrame:
+    """The lines of text files, with ``list_id`` counting the train files and then the test ones."""
+    lines = read_lists(spark, dict(enumerate([*train, *test])))
+    split = F.when(F.col("list_id") < len(train), "train").otherwise("test").alias("split")
+    return materialize(lines.select(*LINE_KEY, split, "line_text"))

@@ -69,7 +69,8 @@ def release_model(model: Model, folder: Location, name: str) -> None:
         }
         if _to_layer(**row) != layer:
             raise ValueError(f"a released model cannot describe {layer}")
-        layers.append(row | {key: value.astype(np.float32).ravel() for key, value in params.items()})
+        tensors = {part: values.astype(np.float32).ravel() for part, values in params.items()}
+        layers.append(row | tensors)
     _release(folder, name, model.step, model.network.scaling, layers)
 
 

@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from lumaframe.location import Location
 from lumaframe.schema import TABLE_SCHEMAS
 
+# A reader decodes up to 4096 rows of a row group at once: hundreds of megabytes of tensors.
+WIDE_ROWS_PER_GROUP = 256
+
 
 def table_path(folder: str | PathLike | Location, name: str) -> str:
     """Where a folder of tables keeps ``name``; it may be a single file or a folder of parts."""
@@ -37,20 +40,38 @@ def watch_table(
     return reader.parquet(f"{folder}{separator}{{{last}}}")
 
 
+def replacing(
+    rows: DataFrame, partition_by: Sequence[str] = (), wide: bool = False
+) -> DataFrameWriter:
+    """A writer that replaces all of an earlier output, even where the session keeps partitions.
+
+    ``wide`` is for rows that hold thousands of numbers each.
+    """
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if wide:
+        writer = writer.option("parquet.block.row.count.limit", WIDE_ROWS_PER_GROUP)
+    return writer.partitionBy(*partition_by)
+
+
 def store_table(
-    rows: DataFrame, folder: Location, name: str, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: Location,
+    name: str,
+    partition_by: Sequence[str] = (),
+    wide: bool = False,
 ) -> DataFrame:
     """Write ``rows`` as the table ``name`` in ``folder`` and return the stored rows.
 
     A rerun replaces that table and touches nothing else in the folder.
     """
     path = table_path(folder, name)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    replacing(rows, partition_by, wide).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def finished_table(spark: SparkSession, folder: Location, name: str, schema: str) -> DataFrame | None:
+def finished_table(
+    spark: SparkSession, folder: Location, name: str, schema: str
+) -> DataFrame | None:
     """The table that an earlier ``store_table`` completed, or None."""
     path = table_path(folder, name)
     if not (Location(path) / "_SUCCESS").exists():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lumaframe.location import Location
 from lumaframe.operators.ordering import number_rows
 from lumaframe.runtime import shuffle_width
-from lumaframe.sources.tables import no_rows
+from lumaframe.sources.tables import no_rows, replacing
 
 # Spark numbers part files with five digits; beyond that their names would sort wrongly.
 MAX_PARTS = 99_999
@@ -36,7 +36,7 @@ def number_lines(text: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def read_lists(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
     """The lines of several lists, by ``list_id``, each numbered from 0."""
     lists = [
-        number_lines(spark.read.text(path)).select(F.lit(list_id).cast("long").alias("list_id"), "*")
+        number_lines(spark.read.text(path)).withColumn("list_id", F.lit(list_id).cast("bigint"))
         for list_id, path in paths.items()
     ]
     none = no_rows(spark, "list_id bigint, line_no bigint, line_text string")
@@ -57,16 +57,12 @@ def write_lines(
     is written as a blank one.
     """
     parts = min(shuffle_width(rows.sparkSession), MAX_PARTS)
-    (
+    lines = (
         rows.repartitionByRange(parts, *by, *order)
         .withColumn("value", F.coalesce(line.cast("string"), F.lit("")))
         .sortWithinPartitions(*by, *order)
-        .select(*by, "value")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*by)
-        .text(str(folder / name))
     )
+    replacing(lines.select(*by, "value"), by).text(str(folder / name))
 
 
 def read_lines(

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from lumaframe.location import Location
 from lumaframe.operators.grouping import latest_per_key
-from lumaframe.sources.tables import no_rows
+from lumaframe.sources.tables import no_rows, replacing
 
 _PUBLISHED = "_published"
 
@@ -26,6 +26,7 @@ class VersionedTable:
     schema: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    wide: bool = False
 
     def versions(self) -> list[int]:
         """The published versions, in order."""
@@ -37,8 +38,7 @@ class VersionedTable:
     def stage(self, rows: DataFrame, version: int) -> DataFrame:
         """Write a load, replacing an earlier attempt at it, and return the written rows."""
         path = str(self.folder / f"version={version}")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_by).parquet(path)
+        replacing(rows, self.partition_by, self.wide).parquet(path)
         return self.read_version(version)
 
     def publish(self, version: int) -> None:

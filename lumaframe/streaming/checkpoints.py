@@ -53,7 +53,7 @@ def start_predictions(
 ) -> StreamingQuery:
     """Keep the predictions for ``lines`` in step with the newest checkpoint of the model ``name``.
 
-    ``lines`` has ``pos`` and ``pixels``, which are null where there is nothing to predict. A step is
+    ``lines`` has ``pos`` and ``pixels``, null where there is nothing to predict. A step is
     published after its text output is complete, and no older checkpoint is scored from then on.
     """
     published = _predictions_by_step(lines.sparkSession, folder)

@@ -8,9 +8,11 @@ from lumaframe.functions.pixels import standardized
 from lumaframe.functions.scores import predicted_class, softmax
 from lumaframe.functions.text import image_uri
 from lumaframe.location import Location
+from lumaframe.operators.grouping import lookup_join
 from lumaframe.operators.images import decode_to_shape
 from lumaframe.operators.scoring import network_output
 from lumaframe.runtime import cached, shuffle_width, spread
+from lumaframe.schema import LINE_KEY
 from lumaframe.sources.tables import table_path
 from lumaframe.sources.versioned import VersionedTable
 from lumaframe.streaming.triggers import start
@@ -26,9 +28,8 @@ def start_scoring(
     files: DataFrame, model: Model, folder: Location, poll_seconds: float | None = None
 ) -> StreamingQuery:
     """Decode and classify arriving files, appending each exactly once to ``scored_files``."""
-    decoded = decode_to_shape(
-        files.select("file_name", "file_bytes").repartition(shuffle_width(files.sparkSession), "file_name")
-    )
+    arriving = files.select("file_name", "file_bytes")
+    decoded = decode_to_shape(arriving.repartition(shuffle_width(files.sparkSession), "file_name"))
     scored = decoded.withColumn("logits", network_output(model)).select(
         "file_name",
         "status",
@@ -58,7 +59,7 @@ def start_example_feed(
         arrived = spread(batch.select("file_name", "file_bytes"), "file_name")
         with cached(decode_to_shape(arrived)) as decoded:
             rejected.commit(decoded.where("status != 'ok'").drop("pixels"), batch_id)
-            listed = decoded.where("status = 'ok'").join(named, "file_name")
+            listed = lookup_join(named, decoded.where("status = 'ok'"), "file_name", LINE_KEY)
             tensor = standardized("pixels")["tensor"].alias("tensor")
             examples.commit(listed.select(*pairs.columns, tensor), batch_id)
 
@@ -66,7 +67,7 @@ def start_example_feed(
 
 
 def labelled_examples(spark: SparkSession, folder: Location) -> VersionedTable:
-    return VersionedTable(spark, folder / "examples", _EXAMPLES, partition_by=["split"])
+    return VersionedTable(spark, folder / "examples", _EXAMPLES, partition_by=["split"], wide=True)
 
 
 def rejected_files(spark: SparkSession, folder: Location) -> VersionedTable:

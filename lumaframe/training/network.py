@@ -104,7 +104,8 @@ class Network:
         kinds = {layer.kind: layer for layer in get_args(Layer)}
         layers = [dict(layer) for layer in description["layers"]]
         layers = tuple(kinds[layer.pop("kind")](**layer) for layer in layers)
-        return cls(layers, description["scaling"], description["head"], Shape(*description["shape"]))
+        shape = Shape(*description["shape"])
+        return cls(layers, description["scaling"], description["head"], shape)
 
 
 @dataclass(frozen=True)
@@ -172,7 +173,8 @@ class Model:
             x = standardize(x, precision)[0]
         else:
             x = np.multiply(x, 1 / _DIVISORS[network.scaling], dtype=precision)
-        for layer_no, (layer, params) in enumerate(zip(network.layers, network.unpack(self.weights))):
+        weighted_layers = zip(network.layers, network.unpack(self.weights))
+        for layer_no, (layer, params) in enumerate(weighted_layers):
             x, backward = layer.forward(x, params, noise._replace(layer=layer_no))
             x = ACTIVATIONS[layer.activation][0](x)
             yield x, backward

@@ -66,11 +66,12 @@ class Recipe:
     def adjusted(
         self, width: float = 1.0, dropout: float = 1.0, activation: str | None = None, **changes
     ) -> Recipe:
-        """A copy with other fields, of the recipe or of its rule.
+        """A copy with other fields, of the recipe or of its rule. None leaves a field as it is.
 
         ``width`` and ``dropout`` scale the hidden layers and the dropout rates. ``activation``
         replaces that of the convolutions.
         """
+        changes = {name: value for name, value in changes.items() if value is not None}
         network = self.network.narrowed(width, dropout)
         if activation:
             layers = [
@@ -188,7 +189,9 @@ FRACTIONAL_NET = Recipe(
 
 BATCHNORM_NET = Recipe(
     _network(
-        *_stack("elu", 40, 40, MaxPool(), 80, 80, MaxPool(), 160, 160, then=[BatchNorm(True, 1e-6)]),
+        *_stack(
+            "elu", 40, 40, MaxPool(), 80, 80, MaxPool(), 160, 160, then=[BatchNorm(True, 1e-6)]
+        ),
         Dense(2000, "elu"),
         Dropout(0.5),
         shape=Shape(24, 24, 3),
@@ -264,7 +267,7 @@ FRACTIONAL_NET_TRIAL = FRACTIONAL_NET.trial(width=0.04, steps=40, rate=0.004)
 BATCHNORM_NET_TRIAL = BATCHNORM_NET.trial(width=0.1, dropout=0.25, steps=20, rate=0.004)
 LENET_TRIAL = LENET.trial(width=0.4, epochs=3, steps=24, replicas=2, rate=0.002)
 SMALL_NET_TRIAL = SMALL_NET.trial(width=0.25, steps=30, rate=0.003)
-WIDE_NET_TRIAL = WIDE_NET.trial(width=1 / 32, dropout=0.2, epochs=3, steps=30, replicas=2, rate=0.5)
+WIDE_NET_TRIAL = WIDE_NET.trial(width=1 / 32, dropout=0.2, epochs=2, steps=30, replicas=2, rate=0.5)
 
 
 def with_first_layer_normalized(recipe: Recipe, epsilon: float = 0.001) -> Recipe:

@@ -55,7 +55,8 @@ class TrainingRun:
     def steps(self) -> Iterator[Progress]:
         """Train to the end, pausing whenever the workers have combined their results."""
         notes, started = self._current.notes, time.perf_counter()
-        for progress in train(self.examples.where("role = 'fit'"), self.schedule, self._current.state):
+        fit_rows = self.examples.where("role = 'fit'")
+        for progress in train(fit_rows, self.schedule, self._current.state):
             self._seconds_per_step = (time.perf_counter() - started) / len(progress.steps)
             for loss in progress.losses:
                 smoothed = LOSS_SMOOTHING * notes.get("smoothed_loss", 0.0)
@@ -153,7 +154,7 @@ class TrainingRun:
         self.folder.add_rows(name, self.step, **dict(zip(table.column_names, table.columns)))
 
     def _score(self, examples: DataFrame) -> DataFrame:
-        passes, seed = self.recipe.passes, self.recipe.seed
-        logits = averaged_output(self.model, passes, seed) if passes > 1 else network_output(self.model)
+        model, passes, seed = self.model, self.recipe.passes, self.recipe.seed
+        logits = averaged_output(model, passes, seed) if passes > 1 else network_output(model)
         scored = examples.withColumn("logits", logits).drop("pixels")
         return scored.withColumn("prediction", predicted_class("logits"))

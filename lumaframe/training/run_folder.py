@@ -63,13 +63,15 @@ class RunFolder:
         if (checkpoint.network, checkpoint.state.slots) != (network, fresh.slots):
             raise ValueError(f"{self.location} holds a run of another network or optimiser")
         self._logged_bytes = checkpoint.notes.get("logged_bytes", 0)
-        self._log.write_bytes(self._log.read_bytes(0, self._logged_bytes) if self._logged_bytes else b"")
+        kept = self._log.read_bytes(0, self._logged_bytes) if self._logged_bytes else b""
+        self._log.write_bytes(kept)
         return checkpoint
 
     def save(self, checkpoint: Checkpoint) -> None:
         network, state, notes = checkpoint
         tensors = [(slot, param) for slot in state.slots for param in network.params]
-        about = {"network": network.describe(), "notes": notes | {"logged_bytes": self._logged_bytes}}
+        notes = notes | {"logged_bytes": self._logged_bytes}
+        about = {"network": network.describe(), "notes": notes}
         self.add_rows(
             CHECKPOINTS,
             state.step,

@@ -72,7 +72,8 @@ class Schedule:
 
     def _epoch_batches(self, epochs: range) -> DataFrame:
         if self.recipe.order == "fixed":
-            return self._keys.selectExpr("*", f"explode(sequence({epochs[0]}, {epochs[-1]})) AS epoch")
+            numbers = F.sequence(F.lit(epochs[0]), F.lit(epochs[-1]))
+            return self._keys.withColumn("epoch", F.explode(numbers))
         size = self.recipe.batch_size
         places = {"batch_no": F.expr(f"pos DIV {size}"), "slot": F.expr(f"int(pos % {size})")}
         return epoch_orders(self._keys, self.key, epochs, self.recipe.seed).withColumns(places)

@@ -60,5 +60,5 @@ def _mirrored(
     if not is_last:
         weights = np.concatenate([weights, -weights], axis=-1)
     # An odd unit has no partner. It copies a neighbour, and the next layer starts by ignoring it.
-    weights = np.pad(weights, [(0, 0)] * (weights.ndim - 1) + [(0, units - weights.shape[-1])], "edge")
+    weights = weights.take(range(units), axis=-1, mode="clip")
     return np.pad(weights, [(0, want - have) for want, have in zip(shape, weights.shape)])

@@ -29,6 +29,8 @@ from lumaframe.training.updates import State
 
 # Examples to stage at once, unless the table has more: a stage costs one pass over the table.
 STAGE_ROWS = 250_000
+# A schedule of at most this many rows, each a few numbers, is broadcast to the examples.
+BROADCAST_ROWS = 300_000
 
 
 class Diverged(FloatingPointError):
@@ -89,10 +91,11 @@ def _stage(examples: DataFrame, schedule: Schedule, first: int, end: int, tasks:
         "row_seed": per_example.bits("dropout"),
         "batch_seed": KeyedRandom(recipe.seed, ["draw"]).bits("pooling"),
     }
-    images = examples.select(*schedule.key, "label", "pixels").hint("merge")
+    scheduled = (end - first) * schedule.replicas * recipe.batch_size
     return (
         schedule.between(first, end)
-        .join(images, schedule.key)
+        .hint("broadcast" if scheduled <= BROADCAST_ROWS else "merge")
+        .join(examples.select(*schedule.key, "label", "pixels"), schedule.key)
         .repartitionById(tasks, F.expr(f"int(worker % {tasks})"))
         .sortWithinPartitions(schedule.last_meeting(), "worker", "step", "slot")
         .withColumns(draws)
@@ -125,18 +128,23 @@ def _average_replicas(
 ) -> tuple[np.ndarray, None]:
     """Every replica steps on by itself; their states are averaged by the examples they saw."""
     first, slots, size = state.step, state.slots, state.tensors.size
+    length = size + 3 * (meeting - first)
     tensors = share_model(rows.sparkSession, state.tensors, state.tensors.nbytes)
 
     def replica_states(batches: Batches) -> Iterator[np.ndarray]:
         for _, own in itertools.groupby(_minibatches(batches), key=lambda item: item[0][0]):
-            replica, tallies = State(first, slots, tensors.value.copy()), np.zeros((meeting - first, 3))
+            term = np.pad(tensors.value.ravel(), (0, length - size))
+            replica = State(first, slots, term[:size].reshape(len(slots), -1))
+            tallies = term[size:].reshape(-1, 3)
             for (_, step), minibatch in own:
                 gradient = np.zeros(recipe.network.size, np.float32)
                 tallies[step - first] = _add_gradient(minibatch, recipe, replica["raw"], gradient)
-                recipe.rule.apply(replica, gradient / len(minibatch), recipe.network)
-            yield np.append(replica.tensors * tallies[:, 2].sum(), tallies)
+                gradient /= len(minibatch)
+                recipe.rule.apply(replica, gradient, recipe.network)
+            replica.tensors *= tallies[:, 2].sum()
+            yield term
 
-    total = collect_sum(rows, replica_states, size + 3 * (meeting - first), np.float32, tasks)
+    total = collect_sum(rows, replica_states, length, np.float32, tasks)
     tensors.destroy()
     state.tensors[:] = total[:size].reshape(state.tensors.shape) / total[size + 2 :: 3].sum()
     state.step = meeting

@@ -84,7 +84,8 @@ class UpdateRule:
             return warm_up * mean / (np.sqrt(energy) + self.epsilon)
         if self.method == "adadelta":
             energy = _blend(state["gradient_energy"], gradient * gradient, self.energy_decay)
-            update = gradient * np.sqrt((state["update_energy"] + self.epsilon) / (energy + self.epsilon))
+            ratio = (state["update_energy"] + self.epsilon) / (energy + self.epsilon)
+            update = gradient * np.sqrt(ratio)
             _blend(state["update_energy"], update * update, self.energy_decay)
             return update
         return gradient

@@ -19,11 +19,15 @@ def at(seconds: float) -> datetime:
     return datetime(2025, 3, 9, 5, tzinfo=timezone.utc) + timedelta(seconds=seconds)
 
 
-def encode_png(values: np.ndarray, filters=(0, 1, 2, 3, 4), palette: np.ndarray | None = None) -> bytes:
+def encode_png(
+    values: np.ndarray, filters=(0, 1, 2, 3, 4), palette: np.ndarray | None = None
+) -> bytes:
     """A PNG of ``(height, width, samples)`` bytes whose rows cycle through ``filters``."""
 
     def chunk(kind: bytes, data: bytes) -> bytes:
-        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+        return struct.pack(">I", len(data)) + kind + data + struct.pack(
+            ">I", zlib.crc32(kind + data)
+        )
 
     height, width, samples = values.shape
     rows, data = values.reshape(height, -1).tolist(), bytearray()
@@ -88,7 +92,9 @@ def _pick(random, choices: list):
 
 def _image_files(random) -> list:
     whole = encode_png(_noise(random, 32, 32, 3))
-    files = {f"{n:03d}.png": encode_png(_noise(random, 32, 32, 3), (n % 5, 4, 3)) for n in range(20)}
+    files = {
+        f"{n:03d}.png": encode_png(_noise(random, 32, 32, 3), (n % 5, 4, 3)) for n in range(20)
+    }
     files |= {
         "grey.png": encode_png(_noise(random, 32, 32, 1)),
         "grey alpha.png": encode_png(_noise(random, 32, 32, 2)),
@@ -111,15 +117,29 @@ def _image_files(random) -> list:
 
 
 def _lists(random) -> tuple[list, list]:
-    ids = [f"{n:03d}" for n in range(20)] + ["007"] * 25 + [None, "", " \r", "  003\t\r", "3", "GREY"]
+    ids = [f"{n:03d}" for n in range(20)] + ["007"] * 25 + [
+        None,
+        "",
+        " \r",
+        "  003\t\r",
+        "3",
+        "GREY",
+    ]
     ids += ["﻿004", "005\xa0", "006\n", "001,002", "absent", "../up", "grey", "grey alpha", "rgba"]
     ids += "palette flat wide dot cut no_end last_byte damaged page empty null".split()
     texts = [str(n) for n in range(10)] * 5 + ["3.0", "\t4 \r", "5\n"]
     texts += [None, "", "10", "-1", "3.5", "3.00", "５", "cat", "7\x85"]
     manifest, labels = [], []
     for list_id, split in ((HIGHEST_ID, "train"), (2, "test"), (LOWEST_ID, "train"), (9, "test")):
-        manifest += [(list_id, 3 * n, split, ids[i]) for n, i in enumerate(random.permutation(len(ids)))]
-    for list_id, lines in ((HIGHEST_ID, len(ids) + 1), (2, len(ids) - 1), (LOWEST_ID, len(ids)), (4, 2)):
+        manifest += [
+            (list_id, 3 * n, split, ids[i]) for n, i in enumerate(random.permutation(len(ids)))
+        ]
+    for list_id, lines in (
+        (HIGHEST_ID, len(ids) + 1),
+        (2, len(ids) - 1),
+        (LOWEST_ID, len(ids)),
+        (4, 2),
+    ):
         labels += [(list_id, 3 * n, _pick(random, texts)) for n in range(lines)]
     return manifest + [(5, 0, "train", "000")], labels + [(5, 0, "1")]
 
@@ -177,7 +197,13 @@ def _descriptor_sets(random, centres: np.ndarray) -> list:
         return (centres[word] + random.integers(-9, 10, 128)).tolist()
 
     sets = [
-        (n, f"{n % 30}", "test" if n % 5 == 0 else "train", float(c), [near(10 * c + i % 3) for i in range(n % 9)])
+        (
+            n,
+            f"{n % 30}",
+            "test" if n % 5 == 0 else "train",
+            float(c),
+            [near(10 * c + i % 3) for i in range(n % 9)],
+        )
         for n, c in enumerate([1, 4, 8] * 25)
     ]
     faulty = [None, [], near(0)[:-1], near(0) + [1.0], [NAN] + near(0)[1:], [None] + near(0)[1:]]
@@ -211,7 +237,11 @@ def _saved_models(random, centres: np.ndarray) -> list:
             layer("dense", shape=[10, 10]),
         ]
 
-    elu = [layer("conv", "elu", [3, 3, 3, 2]), layer("maxpool", stride=2), layer("dense", shape=[512, 10])]
+    elu = [
+        layer("conv", "elu", [3, 3, 3, 2]),
+        layer("maxpool", stride=2),
+        layer("dense", shape=[512, 10]),
+    ]
     mlp = [layer("dense", "elu", [3072, 4]), layer("dense", shape=[4, 10])]
     words = [layer("centres") | {"shape": [100, 128], "weights": centres.ravel().tolist()}]
     return [
@@ -255,23 +285,42 @@ def _log_lines() -> list:
         *["iteration 0 test accuracy: 9.5000%", "iteration 007 training loss: -0.25\r"],
         *["  iteration 5 loss: nan\t", "iteration 5 loss: -inf", "iteration 5 test accuracy: inf%"],
         *[f"iteration {'9' * digits} loss: 1.0" for digits in (18, 19)],
-        *["iteration 5 loss: 1", "iteration 5 loss: 1e3", "iteration 5 loss: NaN", "iteration 5 loss: -nan"],
+        *[
+            "iteration 5 loss: 1",
+            "iteration 5 loss: 1e3",
+            "iteration 5 loss: NaN",
+            "iteration 5 loss: -nan",
+        ],
         *["ITERATION 5 LOSS: 1.0", "iteration  5 loss: 1.0", "iteration ５ loss: 1.0", None, ""],
         *["iteration 5 loss: 1.0 ", "iteration 5 loss: 1.0\niteration 6 loss: 2.0", "x" * 50_000],
-        *["iteration 5 test accuracy: 1.0", "iteration 5 loss: 1.0%", "iteration 5 loss: 1." + "3" * 400],
+        *[
+            "iteration 5 test accuracy: 1.0",
+            "iteration 5 loss: 1.0%",
+            "iteration 5 loss: 1." + "3" * 400,
+        ],
         *[speed(), speed("2024-02-29 23:59:59"), speed(loss="nan", rate="inf"), speed()[:-1]],
-        *[speed(time) for time in ("2025-02-29 10:00:00", "2025-13-01 10:00:00", "2025-01-01 24:00:00")],
-        *[speed(time) for time in ("2025-01-01 10:00:60", "2025-01-01 10:00:00.123", "2025-01-01T10:00:00")],
+        *[
+            speed(time)
+            for time in ("2025-02-29 10:00:00", "2025-13-01 10:00:00", "2025-01-01 24:00:00")
+        ],
+        *[
+            speed(time)
+            for time in ("2025-01-01 10:00:60", "2025-01-01 10:00:00.123", "2025-01-01T10:00:00")
+        ],
     ]
     return [(HOT_RUN if n % 3 else n, 2 * n, text) for n, text in enumerate(texts)]
 
 
 def _class_scores(random, record_ids: list) -> list:
     rare = [None, [], [1.0] * 9, [1.0] * 11, [2.0] * 10, [-0.0, 0.0] + [-1.0] * 8]
-    rare += [[first] + [0.5] * 9 for first in (None, NAN, INF, -INF, 1000.0)] + [[-1000.0] * 9 + [1000.0]]
+    rare += [[first] + [0.5] * 9 for first in (None, NAN, INF, -INF, 1000.0)] + [
+        [-1000.0] * 9 + [1000.0]
+    ]
 
     def logits() -> list | None:
-        return _pick(random, rare) if random.random() < 0.2 else random.normal(0, 2, 10).round(1).tolist()
+        return _pick(
+            random, rare
+        ) if random.random() < 0.2 else random.normal(0, 2, 10).round(1).tolist()
 
     rows = [(HOT_RUN, record_ids[0], 0, [float(n) for n in range(10)])]
     rows += [(HOT_RUN, key, 0, logits()) for key in record_ids[1:] + [999]]
@@ -282,7 +331,9 @@ def _class_scores(random, record_ids: list) -> list:
 
 def _values(random, length: int) -> list | None:
     sound = (random.normal(0, 1, length) * (random.random(length) < 0.7)).tolist()
-    rare = [None, [], sound[:-1], [None] * length] + [[v] + sound[1:] for v in (None, NAN, -INF, 3e38)]
+    rare = [None, [], sound[:-1], [None] * length] + [
+        [v] + sound[1:] for v in (None, NAN, -INF, 3e38)
+    ]
     return _pick(random, rare) if random.random() < 0.2 else sound
 
 
@@ -293,7 +344,18 @@ def _checkpoints(random) -> list:
             for param, length in (("conv/weights", 35), ("conv/biases", 3), ("weights", 16)):
                 for slot in ("raw", "averaged", "adam_m"):
                     finished = run != 3 and random.random() < 0.9
-                    rows.append((run, step, param, slot, at(clock), finished, [length], _values(random, length)))
+                    rows.append(
+                        (
+                            run,
+                            step,
+                            param,
+                            slot,
+                            at(clock),
+                            finished,
+                            [length],
+                            _values(random, length),
+                        )
+                    )
     return rows + [
         (4, 1, "conv/weights", "raw", at(0), True, [2], [1.0, NAN]),
         (HIGHEST_ID, 1, "conv/weights", "raw", at(0), True, [1], [1.0]),
@@ -302,11 +364,26 @@ def _checkpoints(random) -> list:
 
 
 def _towers(random) -> list:
-    tensors = [("conv/weights", "gradient", 37), ("total_loss", "loss", 1), ("conv", "activation", 9)]
-    tensors += [("Conv", "activation", 2), ("a/tower_12/b", "gradient", 16), ("Tower_1/c", "activation", 1)]
+    tensors = [
+        ("conv/weights", "gradient", 37),
+        ("total_loss", "loss", 1),
+        ("conv", "activation", 9),
+    ]
+    tensors += [
+        ("Conv", "activation", 2),
+        ("a/tower_12/b", "gradient", 16),
+        ("Tower_1/c", "activation", 1),
+    ]
     sizes = [100] * 6 + [7, 2**31 - 1, 0, -1, None]
     return [
-        (run, step, f"tower_{tower}/{name}" if towers > 1 else name, kind, _pick(random, sizes), _values(random, length))
+        (
+            run,
+            step,
+            f"tower_{tower}/{name}" if towers > 1 else name,
+            kind,
+            _pick(random, sizes),
+            _values(random, length),
+        )
         for run, steps, towers in ((HOT_RUN, 1, 60), (1, 25, 2), (2, 10, 1))
         for step in range(steps)
         for tower in range(towers)

@@ -1,4 +1,4 @@
-"""Slow and plain versions of what the jobs compute: one row at a time, sharing no code with them."""
+"""Slow and plain versions of what the jobs compute. They share no code with the library."""
 
 import io
 import re
@@ -48,14 +48,19 @@ def file_status(image: np.ndarray | None) -> str:
 
 def list_lines(source: str) -> list[dict]:
     """All list lines in order, each with its id, label, status and image."""
-    files = {row["file_name"]: decode_png(row["file_bytes"]) for row in read_rows(source, "image_files")}
-    labels = {(r["list_id"], r["line_no"]): r["line_text"] for r in read_rows(source, "label_lines")}
+    files = {
+        row["file_name"]: decode_png(row["file_bytes"]) for row in read_rows(source, "image_files")
+    }
+    labels = {
+        (r["list_id"], r["line_no"]): r["line_text"] for r in read_rows(source, "label_lines")
+    }
     lines = sorted(read_rows(source, "manifest_lines"), key=lambda r: (r["list_id"], r["line_no"]))
     for line in lines:
         name = (line.pop("line_text") or "").strip(" \t\r\n")
         text = (labels.get((line["list_id"], line["line_no"])) or "").strip(" \t\r\n")
         image = files.get(f"{name}.png")
-        status = "blank" if not name else file_status(image) if f"{name}.png" in files else "missing"
+        status = file_status(image) if f"{name}.png" in files else "missing"
+        status = status if name else "blank"
         label = int(text[0]) if re.fullmatch(r"[0-9](\.0)?", text) else None
         line.update(image_id=name or None, label=label, status=status, image=image)
     return lines
@@ -71,7 +76,12 @@ def sound_records(source: str) -> list[dict]:
     return [
         row | {"image": np.frombuffer(row["pixels"], np.uint8).reshape(32, 32, 3)}
         for row in sorted(read_rows(source, "image_records"), key=lambda row: row["record_id"])
-        if (row["height"], row["width"], row["channels"], len(row["pixels"] or b"")) == (32, 32, 3, 3072)
+        if (row["height"], row["width"], row["channels"], len(row["pixels"] or b"")) == (
+            32,
+            32,
+            3,
+            3072,
+        )
     ]
 
 
@@ -131,7 +141,9 @@ def logits(model: dict, image: np.ndarray) -> np.ndarray:
 
 
 def mean_loss(model: dict, records: list[dict]) -> float:
-    return float(np.mean([-np.log(softmax(logits(model, r["image"]))[r["label"]]) for r in records]))
+    return float(
+        np.mean([-np.log(softmax(logits(model, r["image"]))[r["label"]]) for r in records])
+    )
 
 
 def holdout_precision(source: str, model: dict) -> dict:
@@ -150,7 +162,11 @@ def whiten(vectors: np.ndarray) -> np.ndarray:
 
 
 def valid_descriptors(source: str, split: str) -> np.ndarray:
-    sets = [row["features"] or [] for row in read_rows(source, "descriptor_sets") if row["split"] == split]
+    sets = [
+        row["features"] or []
+        for row in read_rows(source, "descriptor_sets")
+        if row["split"] == split
+    ]
     full = np.array([d for features in sets for d in features if d and len(d) == 128], float)
     return full[np.isfinite(full).all(axis=1)]
 

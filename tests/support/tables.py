@@ -1,18 +1,33 @@
 """Write and read small tables without Spark, and compare results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lumaframe.schema import TABLE_SCHEMAS
 
 
+@contextmanager
+def sql_settings(spark: SparkSession, **settings: str) -> Iterator[None]:
+    """Change ``spark.sql`` settings for a while."""
+    before = {name: spark.conf.get(f"spark.sql.{name}") for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+
+
 def write_part(path: Path, name: str, rows: list) -> None:
     """Write tuples or dicts as one Parquet file with the declared schema of the table ``name``."""
     schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
@@ -38,14 +53,18 @@ def rows_of(result: DataFrame, *order: str) -> list[dict]:
 
 def text_lines(folder: Path) -> list[str]:
     """The lines of a text output, taking its files in name order."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return [
+        line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()
+    ]
 
 
 def same(actual, expected, tolerance: float = 1e-9) -> bool:
     if isinstance(expected, np.ndarray):
         values = np.asarray(actual, float)
         fits = values.size == expected.size
-        return fits and np.allclose(values.ravel(), expected.ravel(), 1e-9, tolerance, equal_nan=True)
+        return fits and np.allclose(
+            values.ravel(), expected.ravel(), 1e-9, tolerance, equal_nan=True
+        )
     if isinstance(expected, list) and isinstance(actual, list):
         pairs = zip(actual, expected)
         return len(actual) == len(expected) and all(same(*pair, tolerance) for pair in pairs)

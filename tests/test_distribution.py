@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lumaframe import runtime
 from lumaframe.operators import grouping, ordering, reduction
 from lumaframe.operators.series import smooth_series
-from tests.support.tables import rows_of, same
+from tests.support.tables import rows_of, same, sql_settings
 
 ROWS = 30_000
 
@@ -16,20 +16,28 @@ ROWS = 30_000
 @pytest.fixture(scope="module")
 def skewed(spark):
     """Half of the rows are in group 0. Keys are scattered over all 64-bit values."""
-    return spark.range(ROWS).selectExpr("if(id % 2 = 0, 0, id % 499) AS g", "xxhash64(id) AS k", "id")
+    return spark.range(ROWS).selectExpr(
+        "if(id % 2 = 0, 0, id % 499) AS g", "xxhash64(id) AS k", "id"
+    )
 
 
 @pytest.mark.parametrize("by", [[], ["g"]])
 def test_positions_and_totals_equal_those_of_a_plain_window(skewed, by):
     earlier = Window.partitionBy(*by).orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = ordering.number_rows(skewed, ["k"], by).withColumn("plain", F.count("*").over(earlier))
+    numbered = ordering.number_rows(skewed, ["k"], by).withColumn(
+        "plain", F.count("*").over(earlier)
+    )
     assert numbered.where("pos = plain").count() == ROWS
     summed = ordering.total_before(skewed, F.col("id"), ["k"], by, "total")
-    assert summed.withColumn("plain", F.zeroifnull(F.sum("id").over(earlier))).where("total = plain").count() == ROWS
+    assert summed.withColumn(
+        "plain", F.zeroifnull(F.sum("id").over(earlier))
+    ).where("total = plain").count() == ROWS
 
 
 def test_a_hot_group_is_cut_into_small_ranges(skewed):
-    sizes = skewed.groupBy(ordering.sampled_ranges(skewed, ["k"], ["g"])).count()
+    sizes = ordering.KeyRanges.sample(
+        skewed, ["k"], ["g"]
+    ).assign(skewed).groupBy(ordering.RANGE).count()
     assert sizes.agg(F.max("count")).first()[0] < ROWS / 8
 
 
@@ -37,7 +45,9 @@ def test_a_hot_group_is_cut_into_small_ranges(skewed):
 def test_consecutive_batches_are_whole_groups(skewed, by):
     batches = ordering.consecutive_batches(skewed, ["k"], 7, by).agg(F.sum("id").alias("ids"))
     pos = F.row_number().over(Window.partitionBy(*by).orderBy("k")) - 1
-    plain = skewed.withColumn("batch_no", F.floor(pos / 7)).groupBy(*by, "batch_no").agg(F.sum("id"))
+    plain = skewed.withColumn(
+        "batch_no", F.floor(pos / 7)
+    ).groupBy(*by, "batch_no").agg(F.sum("id"))
     assert sorted(batches.select(*by, "batch_no", "ids").collect()) == sorted(plain.collect())
 
 
@@ -48,12 +58,26 @@ def test_stretches_may_be_empty(spark):
 
 
 def test_group_extremes_reach_every_row(skewed):
-    marked = grouping.with_group_extremes(skewed, ["g"], ["id"], {"low": F.col("k")}, {"high": F.col("k")})
+    marked = grouping.with_group_extremes(
+        skewed, ["g"], ["id"], {"low": F.col("k")}, {"high": F.col("k")}
+    )
     group = Window.partitionBy("g")
     right = (F.col("low") == F.min("k").over(group)) & (F.col("high") == F.max("k").over(group))
     assert marked.withColumn("right", right).where("right").count() == ROWS
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_spreads_hot_and_null_keys_over_all_tasks(spark, skewed, how):
+    rows = skewed.withColumn("g", F.expr("if(id % 5 = 1, null, g)"))
+    table = spark.range(400).selectExpr("id AS g", "-id AS value")
+    settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.coalescePartitions.enabled": "false"}
+    with sql_settings(spark, **settings):
+        joined = grouping.lookup_join(rows, table, "g", ["id"], how)
+        assert rows_of(joined, "id") == rows_of(rows.join(table, "g", how), "id")
+        sizes = joined.groupBy(F.spark_partition_id()).count()
+        assert sizes.agg(F.max("count") / F.sum("count")).first()[0] < 0.25
+
+
 @pytest.mark.parametrize("decay", [0.0, 0.9, 0.9999])
 def test_smoothing_a_long_series_carries_across_every_cut(spark, decay):
     points = spark.range(20_000).selectExpr(
@@ -72,14 +96,18 @@ def test_large_partials_are_summed_on_the_executors(spark, monkeypatch):
     def terms(batches):
         return (batch["id"].to_numpy().sum() * np.arange(100) for batch in batches)
 
-    assert reduction.collect_sum(spark.range(0, 1000, 1, 50), terms, 100).tolist() == [499_500 * n for n in range(100)]
+    assert reduction.collect_sum(spark.range(0, 1000, 1, 50), terms, 100).tolist() == [
+        499_500 * n for n in range(100)
+    ]
 
 
 def test_a_model_that_is_too_large_to_broadcast_is_read_from_a_file(spark, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 10)
     shared = runtime.share_model(spark, np.arange(3.0), 24)
     assert isinstance(shared, runtime.StoredModel)
-    total = reduction.collect_sum(spark.range(5), lambda batches: (len(b) * shared.value for b in batches), 3)
+    total = reduction.collect_sum(
+        spark.range(5), lambda batches: (len(b) * shared.value for b in batches), 3
+    )
     assert total.tolist() == [0, 5, 10]
 
 

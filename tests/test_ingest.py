@@ -11,15 +11,21 @@ from lumaframe.plans import ingest
 from lumaframe.sources.inputs import Inputs, read_table
 from tests.support import naive
 from tests.support.awkward import encode_array, encode_png
-from tests.support.tables import assert_same_rows, read_rows, rows_of, write_tables
+from tests.support.tables import assert_same_rows, read_rows, rows_of, sql_settings, write_tables
 
 
 def test_decoded_pixels_match_a_plain_decoder(spark, source, tmp_path):
     expected = []
     for file in read_rows(source, "image_files"):
         image = naive.decode_png(file["file_bytes"])
-        found = ("corrupt", None, None, None) if image is None else ("ok", *image.shape[:2], image.tobytes())
-        expected.append(dict(zip(("status", "height", "width", "pixels"), found), file_name=file["file_name"]))
+        found = ("corrupt", None, None, None) if image is None else (
+            "ok",
+            *image.shape[:2],
+            image.tobytes(),
+        )
+        expected.append(
+            dict(zip(("status", "height", "width", "pixels"), found), file_name=file["file_name"])
+        )
     assert_same_rows(ingest.decode_image_files(spark, source, tmp_path), expected)
     assert (tmp_path / "decoded_images.parquet" / "status=corrupt").is_dir()
 
@@ -48,7 +54,9 @@ def test_download_resumes_and_stays_in_its_folder(spark, odd, tmp_path):
     original = (images / "001.png").read_bytes()
     (images / "001.png").write_bytes(original[:10])
     assert_same_rows(ingest.download_listed_images(spark, odd, tmp_path), first)
-    rewritten = [file.name for file in images.iterdir() if file.stat().st_mtime_ns != written[file.name]]
+    rewritten = [
+        file.name for file in images.iterdir() if file.stat().st_mtime_ns != written[file.name]
+    ]
     assert rewritten == ["001.png"]
     assert (images / "001.png").read_bytes() == original
 
@@ -59,8 +67,12 @@ def test_download_from_a_url(spark, tmp_path):
     (remote / "a b.png").write_bytes(b"abc")
     lines = [(0, n, "train", text) for n, text in enumerate(["a b", "gone", "folder", "a b"])]
     tables = write_tables(tmp_path / "in", manifest_lines=lines)
-    result = ingest.download_listed_images(spark, tables, tmp_path / "out", store_url=remote.as_uri())
-    found = [(row["status"], row["mentions"], row["n_bytes"]) for row in rows_of(result, "image_id")]
+    result = ingest.download_listed_images(
+        spark, tables, tmp_path / "out", store_url=remote.as_uri()
+    )
+    found = [
+        (row["status"], row["mentions"], row["n_bytes"]) for row in rows_of(result, "image_id")
+    ]
     assert found == [("copied", 2, 3), ("unreadable", 1, None), ("missing", 1, None)]
     assert (tmp_path / "out" / "images" / "a b.png").read_bytes() == b"abc"
 
@@ -69,7 +81,10 @@ def test_every_record_is_routed_once(spark, odd, tmp_path):
     ingest.validate_image_records(spark, odd, tmp_path)
     stored = read_rows(tmp_path, "checked_records")
     assert len(stored) == len(read_rows(odd, "image_records"))
-    assert {(row["route"], row["status"] == "ok") for row in stored} == {("clean", True), ("quarantine", False)}
+    assert {(row["route"], row["status"] == "ok") for row in stored} == {
+        ("clean", True),
+        ("quarantine", False),
+    }
 
 
 def test_strict_validation_fails_on_a_bad_record(spark, odd, tmp_path):
@@ -92,12 +107,16 @@ def test_tensor_files_prefer_a_usable_whitened_twin(spark, source, tmp_path):
         about = {"shard": shard, "split": shard.split("_")[1], "whitened": whitened}
         expected += [about | {"row_no": n, "tensor": image} for n, image in enumerate(array)]
     assert_same_rows(ingest.load_tensor_files(spark, source, tmp_path), expected, tolerance=0)
-    assert {row["shard"] for row in read_rows(tmp_path, "shard_report") if not row["file_name"]} == unusable
+    assert {
+        row["shard"] for row in read_rows(tmp_path, "shard_report") if not row["file_name"]
+    } == unusable
 
 
 def test_export_round_trip_and_rerun(spark, source, tmp_path):
     ingest.export_tensor_shards(spark, source, tmp_path, images_per_file=3)
-    result = rows_of(ingest.export_tensor_shards(spark, source, tmp_path, images_per_file=11), "pos")
+    result = rows_of(
+        ingest.export_tensor_shards(spark, source, tmp_path, images_per_file=11), "pos"
+    )
     for split in ("train", "test"):
         records = [r for r in naive.sound_records(source) if r["split"] == split]
         rows = [row for row in result if row["split"] == split]
@@ -109,7 +128,9 @@ def test_export_round_trip_and_rerun(spark, source, tmp_path):
 
         files = sorted((tmp_path / "shards" / f"split={split}").glob("*.npy"))
         assert np.array_equal(np.concatenate([np.load(file) for file in files]), images)
-        assert [row["file_name"] for row in rows] == [files[pos // 11].name for pos in range(len(rows))]
+        assert [row["file_name"] for row in rows] == [
+            files[pos // 11].name for pos in range(len(rows))
+        ]
 
 
 def test_descriptor_sets_are_stored_unchanged(spark, odd):
@@ -121,12 +142,16 @@ def test_descriptor_sets_are_stored_unchanged(spark, odd):
 def plain_files(tmp_path: Path) -> Inputs:
     (tmp_path / "images").mkdir()
     for name, level in (("007", 10), ("a b", 20)):
-        (tmp_path / "images" / f"{name}.png").write_bytes(encode_png(np.full((32, 32, 3), level, np.uint8)))
+        (tmp_path / "images" / f"{name}.png").write_bytes(
+            encode_png(np.full((32, 32, 3), level, np.uint8))
+        )
     texts = {"train": b"007\r\n\r\na b\r\ngone", "labels": b"1\n2\n3\n", "test": b"007\n"}
     for name, text in texts.items():
         (tmp_path / f"{name}.txt").write_bytes(text)
     train, labels, test = ([str(tmp_path / f"{name}.txt")] for name in texts)
-    return Inputs(train_lists=train, train_labels=labels, test_lists=test, images=str(tmp_path / "images"))
+    return Inputs(
+        train_lists=train, train_labels=labels, test_lists=test, images=str(tmp_path / "images")
+    )
 
 
 def test_jobs_run_on_plain_files(spark, plain_files):
@@ -145,12 +170,11 @@ def test_jobs_run_on_plain_files(spark, plain_files):
 def test_a_list_that_is_read_in_many_splits_keeps_its_order(spark, tmp_path):
     ids = [f"{n * 7919 % 10007:05d}" for n in range(5000)]
     (tmp_path / "ids.txt").write_text("\n".join(ids))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
+    with sql_settings(spark, **{"files.maxPartitionBytes": "1000"}):
         lines = read_table(spark, Inputs(train_lists=[str(tmp_path / "ids.txt")]), "manifest_lines")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert [(row["line_no"], row["line_text"]) for row in rows_of(lines, "line_no")] == list(enumerate(ids))
+    assert [(row["line_no"], row["line_text"]) for row in rows_of(lines, "line_no")] == list(
+        enumerate(ids)
+    )
 
 
 def test_large_array_files_are_read_in_shards(spark, tmp_path):
@@ -165,4 +189,6 @@ def test_large_array_files_are_read_in_shards(spark, tmp_path):
     shards = rows_of(read_table(spark, inputs, "tensor_files").dropna(), "file_name")
     assert [len(np.load(io.BytesIO(shard["file_bytes"]))) for shard in shards] == [0, 256, 256, 88]
     loaded = rows_of(ingest.load_tensor_files(spark, inputs), "shard", "row_no")
-    assert np.array_equal([row["tensor"] for row in loaded], train.transpose(0, 2, 3, 1).reshape(600, -1))
+    assert np.array_equal(
+        [row["tensor"] for row in loaded], train.transpose(0, 2, 3, 1).reshape(600, -1)
+    )

@@ -26,7 +26,9 @@ def test_newest_finished_checkpoint_is_evaluated_and_logged_once(spark, source,
 
 def test_activation_profile(spark, source):
     model, expected = naive.checkpoints(source, "allconv")[-1], []
-    outputs = [naive.layer_outputs(model, record["image"]) for record in naive.sound_records(source)]
+    outputs = [
+        naive.layer_outputs(model, record["image"]) for record in naive.sound_records(source)
+    ]
     for layer_no, values in enumerate(map(np.array, zip(*outputs))):
         figures = {"sparsity": (values == 0).mean(), "mean": values.mean()}
         figures |= {"deviation": values.std(), "largest": values.max()}
@@ -39,7 +41,9 @@ def test_shard_gradients_match_finite_differences(spark, source):
     model, records = naive.checkpoints(source, "allconv")[-1], naive.trainable_records(source)
     weighted = [number for number, layer in enumerate(model["layers"]) if layer["shape"]]
     rows = rows_of(models.shard_gradients(spark, source), "shard", "layer_no")
-    assert [(row["shard"], row["layer_no"]) for row in rows] == [(s, n) for s in range(-1, 4) for n in weighted]
+    assert [(row["shard"], row["layer_no"]) for row in rows] == [
+        (s, n) for s in range(-1, 4) for n in weighted
+    ]
 
     random = np.random.default_rng(0)
     for row in rows:
@@ -52,26 +56,39 @@ def test_shard_gradients_match_finite_differences(spark, source):
                 layer[name] = start + nudge * direction
                 losses.append(naive.mean_loss(model, own))
             layer[name] = start
-            assert direction.ravel() @ gradient == pytest.approx((losses[0] - losses[1]) / 2e-9, abs=2e-5)
+            assert direction.ravel() @ gradient == pytest.approx(
+                (losses[0] - losses[1]) / 2e-9, abs=2e-5
+            )
 
 
 def adam_curve(source: str) -> list[dict]:
     model = naive.checkpoints(source, "mlp")[-1]
     labelled = [r for r in naive.sound_records(source) if r["label"] in range(10)]
     train, test = ([r for r in labelled if r["split"] == split] for split in ("train", "test"))
-    x, targets = np.array([r["image"].ravel() for r in train]) / 256, np.eye(10)[[r["label"] for r in train]]
-    w1, b1, w2, b2 = params = [layer[name] for layer in model["layers"] for name in ("weights", "bias")]
+    x, targets = np.array(
+        [r["image"].ravel() for r in train]
+    ) / 256, np.eye(10)[[r["label"] for r in train]]
+    w1, b1, w2, b2 = params = [
+        layer[name] for layer in model["layers"] for name in ("weights", "bias")
+    ]
     m, v, curve = [0] * 4, [0] * 4, []
     for t in range(1, 22):
-        losses = {"train_loss": naive.mean_loss(model, train), "test_loss": naive.mean_loss(model, test)}
+        losses = {
+            "train_loss": naive.mean_loss(model, train),
+            "test_loss": naive.mean_loss(model, test),
+        }
         curve.append({"step": t - 1} | losses)
         z = x @ w1 + b1
         hidden = np.where(z > 0, z, np.expm1(z))
         outer = (np.apply_along_axis(naive.softmax, 1, hidden @ w2 + b2) - targets) / len(x)
         inner = outer @ w2.T * np.where(z > 0, 1, np.exp(z))
-        for i, g in enumerate((x.T @ inner, inner.sum(axis=0), hidden.T @ outer, outer.sum(axis=0))):
+        for i, g in enumerate(
+            (x.T @ inner, inner.sum(axis=0), hidden.T @ outer, outer.sum(axis=0))
+        ):
             m[i], v[i] = 0.9 * m[i] + 0.1 * g, 0.99 * v[i] + 0.01 * g * g
-            params[i] -= 0.0002 * np.sqrt(1 - 0.99**t) / (1 - 0.9**t) * m[i] / (np.sqrt(v[i]) + 1e-8)
+            params[i] -= 0.0002 * np.sqrt(1 - 0.99**t) / (1 - 0.9**t) * m[i] / (
+                np.sqrt(v[i]) + 1e-8
+            )
     return curve
 
 

@@ -15,28 +15,42 @@ from tests.support.tables import assert_same_rows, read_rows, rows_of, same, tex
 
 
 @pytest.mark.parametrize(
-    ("job", "name"), [(evaluation.write_prediction_files, "predictions"), (monitoring.write_training_logs, "logs")]
+    ("job", "name"), [
+        (evaluation.write_prediction_files, "predictions"),
+        (monitoring.write_training_logs, "logs"),
+    ]
 )
 def test_a_rerun_replaces_each_runs_text(spark, tiny, odd, tmp_path, job, name):
     (tmp_path / "notes.txt").write_text("mine")
     job(spark, tiny, tmp_path)
     rows = rows_of(job(spark, odd, tmp_path), "line_no")
     runs = {row["run_id"] for row in rows}
-    assert {path.name for path in (tmp_path / name).glob("run_id=*")} == {f"run_id={run}" for run in runs}
+    assert {path.name for path in (tmp_path / name).glob("run_id=*")} == {
+        f"run_id={run}" for run in runs
+    }
     for run in runs:
-        assert text_lines(tmp_path / name / f"run_id={run}") == [r["line_text"] for r in rows if r["run_id"] == run]
+        assert text_lines(tmp_path / name / f"run_id={run}") == [
+            r["line_text"] for r in rows if r["run_id"] == run
+        ]
     assert len(list((tmp_path / name / f"run_id={HOT_RUN}").glob("part-*"))) > 1
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
 def test_unparsed_lines_are_set_aside(spark, odd, tmp_path):
-    parsed = {(row["run_id"], row["line_no"]) for row in rows_of(monitoring.parse_training_logs(spark, odd, tmp_path))}
+    parsed = {
+        (row["run_id"], row["line_no"])
+        for row in rows_of(monitoring.parse_training_logs(spark, odd, tmp_path))
+    }
     lines = {(r["run_id"], r["line_no"]): r["line_text"] for r in read_rows(odd, "log_lines")}
     rejected = [row for row in read_rows(tmp_path, "parsed_lines") if row["route"] == "rejected"]
-    assert {(r["run_id"], r["line_no"]): r["line_text"] for r in rejected} == {k: v for k, v in lines.items() if k not in parsed}
+    assert {(r["run_id"], r["line_no"]): r["line_text"] for r in rejected} == {
+        k: v for k, v in lines.items() if k not in parsed
+    }
 
 
-def test_the_store_ignores_how_loads_are_cut_replayed_or_interrupted(spark, odd, tmp_path, monkeypatch):
+def test_the_store_ignores_how_loads_are_cut_replayed_or_interrupted(
+    spark, odd, tmp_path, monkeypatch
+):
     saved = read_table(spark, odd, "checkpoint_tensors")
     loads = [saved.where(F.pmod(F.xxhash64("saved_at", "param"), 3) == part) for part in range(3)]
     store = CheckpointStore(spark, Location.resolve(spark, tmp_path))

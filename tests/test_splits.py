@@ -39,14 +39,19 @@ def test_stratified_holdout_meets_every_quota(spark, source):
     for label in by_remainder[: wanted - sum(quotas.values())]:
         quotas[label] += 1
     for label, members in grouped(rows, "label").items():
-        assert {(row["class_size"], row["class_quota"]) for row in members} == {(sizes[label], quotas[label])}
+        assert {(row["class_size"], row["class_quota"]) for row in members} == {
+            (sizes[label], quotas[label])
+        }
         assert sum(row["role"] == "holdout" for row in members) == quotas[label]
 
 
 def test_random_holdout_has_its_exact_size(spark, source):
     rows = rows_of(splits.split_random_holdout(spark, source))
     wanted = math.ceil(len(labels_by_id(source)) / 10)
-    assert Counter(row["role"] for row in rows) == {"holdout": wanted, "fit": len(labels_by_id(source)) - wanted}
+    assert Counter(row["role"] for row in rows) == {
+        "holdout": wanted,
+        "fit": len(labels_by_id(source)) - wanted,
+    }
     assert {row["holdout_size"] for row in rows} == {wanted}
 
 
@@ -83,7 +88,9 @@ def test_minibatches_hold_distinct_records(spark, source):
 
 
 def test_epochs_are_independent_permutations(spark, odd):
-    labels, rows = labels_by_id(odd), rows_of(splits.shuffle_epochs(spark, odd), "epoch", "record_id")
+    labels, rows = labels_by_id(odd), rows_of(
+        splits.shuffle_epochs(spark, odd), "epoch", "record_id"
+    )
     assert [(r["epoch"], r["record_id"], r["label"]) for r in rows] == [
         (epoch, *record) for epoch in range(100) for record in labels.items()
     ]
@@ -111,7 +118,11 @@ def test_epochs_are_independent_permutations(spark, odd):
 def test_random_jobs_ignore_row_order_but_not_the_seed(spark, tiny, tmp_path, job):
     records = read_rows(tiny, "image_records")[::-1]
     for part in range(7):
-        write_part(tmp_path / "image_records.parquet" / f"{part}.parquet", "image_records", records[part::7])
+        write_part(
+            tmp_path / "image_records.parquet" / f"{part}.parquet",
+            "image_records",
+            records[part::7],
+        )
     expected = JOBS[job](spark, tiny)
     assert_same_rows(JOBS[job](spark, tmp_path), rows_of(expected))
     assert not JOBS[job](spark, tiny, seed=1).exceptAll(expected).isEmpty()

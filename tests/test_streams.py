@@ -23,7 +23,9 @@ from tests.support.tables import (
 STATIC = ("manifest_lines", "label_lines", "image_files", "saved_models")
 
 
-def run_in_instalments(spark, job, source: str, table: str, instalments: list[list], tmp_path: Path):
+def run_in_instalments(
+    spark, job, source: str, table: str, instalments: list[list], tmp_path: Path
+):
     """Deliver each instalment as a new file, and start the job again after each one."""
     static = {name: read_rows(source, name) for name in STATIC if name != table}
     folder = write_tables(tmp_path / "in", **static)
@@ -53,7 +55,9 @@ def expected_scores(source: str) -> list[dict]:
 
 def test_image_scoring(spark, source, tmp_path):
     parts = halves(source, "image_files")
-    result = run_in_instalments(spark, streams.stream_image_scoring, source, "image_files", parts, tmp_path)
+    result = run_in_instalments(
+        spark, streams.stream_image_scoring, source, "image_files", parts, tmp_path
+    )
     assert_same_rows(result, expected_scores(source))
 
 
@@ -68,7 +72,9 @@ def test_image_scoring_from_a_folder_of_files(spark, odd, tmp_path):
 
 def test_labelled_examples(spark, source, tmp_path):
     parts = halves(source, "image_files")
-    result = run_in_instalments(spark, streams.stream_labelled_examples, source, "image_files", parts, tmp_path)
+    result = run_in_instalments(
+        spark, streams.stream_labelled_examples, source, "image_files", parts, tmp_path
+    )
     columns = ("list_id", "line_no", "split", "image_id", "label")
     expected = [
         naive.pick(pair, *columns) | {"tensor": naive.standardize(pair["image"])}
@@ -76,19 +82,28 @@ def test_labelled_examples(spark, source, tmp_path):
     ]
     assert_same_rows(result, expected, 1e-5)
     rejected = images.rejected_files(spark, Location.resolve(spark, tmp_path / "out")).read()
-    bad = [naive.pick(row, "file_name", "status") for row in expected_scores(source) if row["status"] != "ok"]
+    bad = [
+        naive.pick(row, "file_name", "status")
+        for row in expected_scores(source)
+        if row["status"] != "ok"
+    ]
     assert_same_rows(rejected, bad)
 
 
 def newest_then_the_rest(source: str) -> list[list]:
     rows, newest = read_rows(source, "saved_models"), naive.checkpoints(source, "allconv")[-1]
-    return [[row for row in rows if (row["model_path"] == newest["model_path"]) == first] for first in (True, False)]
+    return [
+        [row for row in rows if (row["model_path"] == newest["model_path"]) == first]
+        for first in (True, False)
+    ]
 
 
 def test_evaluation_curve_includes_late_checkpoints(spark, source, tmp_path):
     job, parts = streams.stream_checkpoint_evaluation, newest_then_the_rest(source)
     result = run_in_instalments(spark, job, source, "saved_models", [*parts, parts[0]], tmp_path)
-    expected = [naive.holdout_precision(source, model) for model in naive.checkpoints(source, "allconv")]
+    expected = [
+        naive.holdout_precision(source, model) for model in naive.checkpoints(source, "allconv")
+    ]
     assert_same_rows(result, expected)
 
 
@@ -98,8 +113,13 @@ def test_predictions_come_from_the_newest_checkpoint(spark, odd, tmp_path, direc
     result = run_in_instalments(spark, job, odd, "saved_models", parts, tmp_path)
     model, expected = naive.checkpoints(odd, "allconv")[-1], []
     for pos, line in enumerate(line for line in naive.list_lines(odd) if line["split"] == "test"):
-        prediction = int(naive.logits(model, line["image"]).argmax()) if line["status"] == "ok" else None
-        expected.append(naive.pick(line, "list_id", "line_no") | {"pos": pos, "step": model["step"], "prediction": prediction})
+        prediction = int(
+            naive.logits(model, line["image"]).argmax()
+        ) if line["status"] == "ok" else None
+        expected.append(
+            naive.pick(line, "list_id", "line_no")
+            | {"pos": pos, "step": model["step"], "prediction": prediction}
+        )
     assert_same_rows(result, expected)
     texts = ["" if row["prediction"] is None else str(row["prediction"]) for row in expected]
     assert text_lines(tmp_path / "out" / "prediction.txt") == texts
@@ -107,11 +127,15 @@ def test_predictions_come_from_the_newest_checkpoint(spark, odd, tmp_path, direc
 
 def test_run_monitor_keeps_its_state_across_restarts(spark, odd, tmp_path):
     parts = halves(odd, "scalar_summaries")
-    result = run_in_instalments(spark, streams.stream_run_monitor, odd, "scalar_summaries", parts, tmp_path)
+    result = run_in_instalments(
+        spark, streams.stream_run_monitor, odd, "scalar_summaries", parts, tmp_path
+    )
     assert_same_rows(result, rows_of(run_status(read_table(spark, odd, "scalar_summaries"))))
 
 
-def test_a_batch_that_fails_after_writing_is_replayed_without_doubles(spark, odd, tmp_path, monkeypatch):
+def test_a_batch_that_fails_after_writing_is_replayed_without_doubles(
+    spark, odd, tmp_path, monkeypatch
+):
     table_type = type(monitor.status_table(spark, Location.resolve(spark, tmp_path)))
     publish = table_type.publish
 
@@ -133,7 +157,9 @@ def test_a_polling_stream_picks_up_new_files(spark, odd, tmp_path):
     write_part(table / "0.parquet", "scalar_summaries", first)
     write_part(tmp_path / "1.parquet", "scalar_summaries", second)
     folder = Location.resolve(spark, tmp_path / "out")
-    query = monitor.start_monitor(stream_table(spark, tmp_path / "in", "scalar_summaries"), folder, 0.2)
+    query = monitor.start_monitor(
+        stream_table(spark, tmp_path / "in", "scalar_summaries"), folder, 0.2
+    )
     try:
         query.processAllAvailable()
         (table / "1.parquet").hardlink_to(tmp_path / "1.parquet")

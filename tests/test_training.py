@@ -48,9 +48,20 @@ def unseen_accuracy(rows: list[dict]) -> float:
 @pytest.mark.parametrize(
     ("layers", "head"),
     [
-        ((Dropout(0.3), Conv(3, activation="elu"), MaxPool(), Dense(5, "relu"), Dropout(0.5)), "softmax"),
+        (
+            (Dropout(0.3), Conv(3, activation="elu"), MaxPool(), Dense(5, "relu"), Dropout(0.5)),
+            "softmax",
+        ),
         ((Conv(2), Conv(3, stride=2, activation="relu6"), Conv(4, 2, 2), GlobalMean()), "softmax"),
-        ((Conv(2, 2, padded=False), FractionalPool(), Conv(2, 3, 2, padded=False), MaxPool(2, 1)), "softmax"),
+        (
+            (
+                Conv(2, 2, padded=False),
+                FractionalPool(),
+                Conv(2, 3, 2, padded=False),
+                MaxPool(2, 1),
+            ),
+            "softmax",
+        ),
         ((Conv(2), BatchNorm(True, 1e-3), Conv(2, 5), BatchNorm(False, 1e-3, "elu")), "softmax"),
         ((Dense(4, "falling_sigmoid"),), "falling_sigmoid"),
     ],
@@ -104,7 +115,11 @@ def test_full_recipes_have_their_sizes(recipe, millions):
         (UpdateRule("descent", 0.1, average_decay=0.2), "averaged", 0.2 * 9.2 / 11 + 0.8 * 0.6),
         (UpdateRule("nesterov", 0.1), "raw", 1 - 0.38 - 0.542),
         (UpdateRule("adam", 0.1), "raw", 0.8),
-        (UpdateRule("adadelta", 1, energy_decay=0.75, epsilon=3), "raw", 1 - 3**0.5 - 2 * (15 / 19) ** 0.5),
+        (
+            UpdateRule("adadelta", 1, energy_decay=0.75, epsilon=3),
+            "raw",
+            1 - 3**0.5 - 2 * (15 / 19) ** 0.5,
+        ),
     ],
 )
 def test_two_updates_by_hand(rule, slot, expected):
@@ -125,16 +140,22 @@ def test_scaling_out_covers_the_table_in_a_fixed_number_of_steps(spark):
 
 
 def test_four_equal_shards_give_the_update_of_one(spark, odd, tmp_path):
-    recipe = recipes.CONVNET_SHARDED_TRIAL.adjusted(steps=2, batch_size=40, method="descent", rate=0.1)
+    recipe = recipes.CONVNET_SHARDED_TRIAL.adjusted(
+        steps=2, batch_size=40, method="descent", rate=0.1
+    )
     shards = Schedule(spark.range(39), ["id"], recipe).between(0, 1).groupBy("worker").count()
     assert sorted(shards.collect()) == [(worker, 9) for worker in range(4)]
     for towers in (1, 4):
-        training.train_convnet_sharded(spark, odd, tmp_path / str(towers), recipe.adjusted(towers=towers))
+        training.train_convnet_sharded(
+            spark, odd, tmp_path / str(towers), recipe.adjusted(towers=towers)
+        )
     one, four = (checkpoint_in(spark, tmp_path / name).state["raw"] for name in "14")
     assert same(four, one, 1e-6)
 
 
-@pytest.mark.parametrize("layout", [{"replicas": 3, "local_steps": 2}, {"replicas": 1, "local_steps": 1, "towers": 2}])
+@pytest.mark.parametrize(
+    "layout", [{"replicas": 3, "local_steps": 2}, {"replicas": 1, "local_steps": 1, "towers": 2}]
+)
 def test_a_stopped_run_resumes_to_the_same_weights(spark, tiny, tmp_path, monkeypatch, layout):
     recipe = recipes.ALLCONV_ELU_TRIAL.adjusted(steps=6, decay_every=3, rate_decay=0.5, **layout)
     whole = rows_of(training.train_allconv_resumable(spark, tiny, tmp_path / "whole", recipe))
@@ -148,7 +169,9 @@ def test_a_stopped_run_resumes_to_the_same_weights(spark, tiny, tmp_path, monkey
         training.train_allconv_resumable(spark, tiny, tmp_path / "parts", recipe, save_every=4)
     assert checkpoint_in(spark, tmp_path / "parts").state.step == 4
 
-    assert_same_rows(training.train_allconv_resumable(spark, tiny, tmp_path / "parts", recipe), whole)
+    assert_same_rows(
+        training.train_allconv_resumable(spark, tiny, tmp_path / "parts", recipe), whole
+    )
     runs = [tmp_path / "whole", tmp_path / "parts"]
     assert np.array_equal(*(checkpoint_in(spark, run).state.tensors for run in runs))
     assert len({(run / "accuracy.txt").read_text() for run in runs}) == 1
@@ -158,15 +181,30 @@ def test_a_stopped_run_resumes_to_the_same_weights(spark, tiny, tmp_path, monkey
 
 def test_only_fit_rows_shape_the_weights(spark, odd, tmp_path):
     recipe = recipes.CONVNET_TRIAL.adjusted(steps=2)
-    rows = rows_of(training.train_convnet_and_predict(spark, odd, tmp_path / "a", recipe), "record_id")
-    train, test = naive.trainable_records(odd), [r for r in naive.sound_records(odd) if r["split"] == "test"]
+    rows = rows_of(
+        training.train_convnet_and_predict(spark, odd, tmp_path / "a", recipe), "record_id"
+    )
+    train, test = naive.trainable_records(odd), [
+        r for r in naive.sound_records(odd) if r["split"] == "test"
+    ]
     held_out = math.ceil(len(train) / 10)
-    assert Counter(r["role"] for r in rows) == {"fit": len(train) - held_out, "holdout": held_out, "test": len(test)}
-    assert text_lines(tmp_path / "a" / "prediction.txt") == [str(r["prediction"]) for r in rows if r["role"] == "test"]
+    assert Counter(r["role"] for r in rows) == {
+        "fit": len(train) - held_out,
+        "holdout": held_out,
+        "test": len(test),
+    }
+    assert text_lines(tmp_path / "a" / "prediction.txt") == [
+        str(r["prediction"]) for r in rows if r["role"] == "test"
+    ]
 
     unseen = {row["record_id"] for row in rows if row["role"] != "fit"}
-    blanked = [r | {"pixels": bytes(3072)} if r["record_id"] in unseen else r for r in read_rows(odd, "image_records")]
-    training.train_convnet_and_predict(spark, write_tables(tmp_path, image_records=blanked[::-1]), tmp_path / "b", recipe)
+    blanked = [
+        r | {"pixels": bytes(3072)} if r["record_id"] in unseen else r
+        for r in read_rows(odd, "image_records")
+    ]
+    training.train_convnet_and_predict(
+        spark, write_tables(tmp_path, image_records=blanked[::-1]), tmp_path / "b", recipe
+    )
     assert np.array_equal(*(checkpoint_in(spark, tmp_path / name).state.tensors for name in "ab"))
 
 
@@ -176,11 +214,28 @@ def test_whitened_records_are_preferred(spark, tiny, tmp_path):
     tables = write_tables(
         tmp_path,
         image_records=[(n, "train", n % 10, 32, 32, 3, bytes(3072)) for n in range(100)],
-        whitened_records=[(n, "train", n % 10, patterns[n % 10]) for n in range(100)] + [(100, "train", 0, None)],
+        whitened_records=[(n, "train", n % 10, patterns[n % 10]) for n in range(100)] + [
+            (100, "train", 0, None)
+        ],
     )
     assert unseen_accuracy(rows_of(training.train_small_convnet(spark, tables, steps=20))) == 1
 
 
+def test_training_from_array_files_and_a_label_file(spark, tmp_path):
+    # Only the made-up whitened arrays give the class away.
+    patterns, labels = np.random.default_rng(0).normal(
+        size=(10, 3, 32, 32)
+    ), np.arange(300) * 7 % 10
+    np.save(tmp_path / "X_train.npy", np.zeros((300, 3, 32, 32)))
+    np.save(tmp_path / "X_train_zca.npy", patterns[labels])
+    np.save(tmp_path / "X_test_zca.npy", patterns[::-1])
+    np.savetxt(tmp_path / "y.txt", labels, "%d")
+    inputs = Inputs(arrays=str(tmp_path), train_labels=[str(tmp_path / "y.txt")])
+    recipe = recipes.CONVNET_TRIAL.adjusted(steps=10, distortions=())
+    training.train_convnet_and_predict(spark, inputs, tmp_path / "run", recipe)
+    assert text_lines(tmp_path / "run" / "prediction.txt") == list("9876543210")
+
+
 @pytest.mark.parametrize(
     ("job", "options"),
     [
@@ -191,17 +246,22 @@ def test_whitened_records_are_preferred(spark, tiny, tmp_path):
 def test_the_saved_model_predicts_single_images_alike(spark, tiny, tmp_path, job, options):
     rows = rows_of(job(spark, tiny, tmp_path, **options), "record_id")
     model = checkpoint_in(spark, tmp_path).model()
-    alone = [model.scores(record["image"][None]).argmax() for record in naive.trainable_records(tiny)]
+    alone = [
+        model.scores(record["image"][None]).argmax() for record in naive.trainable_records(tiny)
+    ]
     assert [row["prediction"] for row in rows] == alone
 
 
 def test_a_nan_loss_stops_the_run(spark, tiny):
+    reckless = recipes.ALLCONV_RELU_TRIAL.adjusted(steps=5, rate=1e30)
     with pytest.raises(trainer.Diverged), np.errstate(all="ignore"):
-        training.train_allconv_from_files(spark, tiny, steps=5, rate=1e30)
+        training.train_allconv_from_files(spark, tiny, recipe=reckless)
 
 
 def test_a_run_folder_feeds_the_evaluator_and_the_monitoring_jobs(spark, odd, tmp_path):
-    result = training.train_allconv_from_files(spark, odd, tmp_path, steps=11, towers=2, activation="relu6")
+    result = training.train_allconv_from_files(
+        spark, odd, tmp_path, steps=11, towers=2, activation="relu6"
+    )
     rows, pairs = rows_of(result, "list_id", "line_no"), naive.usable_pairs(odd, "train")
     fitted = 9 * len(pairs) // 10
     assert [row["role"] for row in rows] == ["fit"] * fitted + ["holdout"] * (len(pairs) - fitted)
@@ -210,11 +270,15 @@ def test_a_run_folder_feeds_the_evaluator_and_the_monitoring_jobs(spark, odd, tm
     evaluation = models.evaluate_latest_checkpoint(spark, released).first()
     assert (evaluation.step, evaluation.precision_at_1) == (11, unseen_accuracy(rows))
     assert monitoring.training_throughput(spark, tmp_path).first().examples == 128
-    assert {row.slot for row in tensors.restore_latest_checkpoints(spark, tmp_path).collect()} == {"averaged"}
+    assert {
+        row.slot for row in tensors.restore_latest_checkpoints(spark, tmp_path).collect()
+    } == {"averaged"}
     assert {row["kind"] for row in read_rows(tmp_path, "histograms")} == {"weights", "gradient"}
     assert any(0 < row["sparsity"] < 1 for row in read_rows(tmp_path, "activation_profiles"))
 
-    lines = [(0, n, text) for n, text in enumerate((tmp_path / "accuracy.txt").read_text().splitlines())]
+    lines = [
+        (0, n, text) for n, text in enumerate((tmp_path / "accuracy.txt").read_text().splitlines())
+    ]
     parsed = monitoring.parse_training_logs(spark, write_tables(tmp_path, log_lines=lines))
     assert [row["step"] for row in rows_of(parsed, "line_no")] == [10, 11]
 
@@ -232,11 +296,20 @@ def test_every_epoch_leaves_a_model_and_a_report(spark, odd, tmp_path):
 
 
 def test_the_wide_network_has_three_disjoint_roles(spark, odd, tmp_path):
-    roles = Counter(row["role"] for row in rows_of(training.train_wide_net_with_validation(spark, odd, tmp_path)))
+    roles = Counter(
+        row["role"]
+        for row in rows_of(training.train_wide_net_with_validation(spark, odd, tmp_path))
+    )
     total = len(naive.trainable_records(odd))
     rest = total - math.ceil(total / 10)
-    assert roles == {"holdout": total - rest, "fit": 67 * rest // 100, "validation": rest - 67 * rest // 100}
-    assert (tmp_path / "accuracy.txt").read_text().count("validation loss") == 3
+    assert roles == {
+        "holdout": total - rest,
+        "fit": 67 * rest // 100,
+        "validation": rest - 67 * rest // 100,
+    }
+    assert (
+        tmp_path / "accuracy.txt"
+    ).read_text().count("validation loss") == recipes.WIDE_NET_TRIAL.epochs
     assert "holdout accuracy" in (tmp_path / "holdout.txt").read_text()
 
 
@@ -245,9 +318,17 @@ def test_the_whole_run_keeps_every_test_line_and_reuses_its_tensors(spark, odd,
     rows = rows_of(training.preprocess_train_and_predict(spark, odd, tmp_path, recipe), "pos")
     lines = [line for line in naive.list_lines(odd) if line["split"] == "test"]
     assert [(r["pos"], r["list_id"], r["line_no"], r["label"], r["scored"]) for r in rows] == [
-        (pos, line["list_id"], line["line_no"], line["label"], line["status"] == "ok") for pos, line in enumerate(lines)
+        (
+            pos,
+            line["list_id"],
+            line["line_no"],
+            line["label"],
+            line["status"] == "ok",
+        ) for pos, line in enumerate(lines)
+    ]
+    assert text_lines(tmp_path / "prediction.txt") == [
+        str(r["prediction"]) if r["scored"] else "" for r in rows
     ]
-    assert text_lines(tmp_path / "prediction.txt") == [str(r["prediction"]) if r["scored"] else "" for r in rows]
 
     stored = sorted((tmp_path / "whitened_tensors.parquet").rglob("*.parquet"))
     assert_same_rows(training.preprocess_train_and_predict(spark, odd, tmp_path, recipe), rows)

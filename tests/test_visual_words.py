@@ -5,6 +5,7 @@ import pytest
 
 from lumaframe.operators import classifiers
 from lumaframe.operators.codebook import Codebook
+from lumaframe.operators.kernel_svm import fit_kernel_svm
 from lumaframe.plans import visual_words
 from tests.support import naive
 from tests.support.tables import read_rows, rows_of, same
@@ -25,7 +26,9 @@ def accuracy(rows: list[dict]) -> float:
 def assert_usage_is_true(words: list[dict], descriptors: np.ndarray) -> None:
     nearest, squared = naive.nearest(descriptors, np.array([word["center"] for word in words]))
     assert [word["word"] for word in words] == list(range(len(words)))
-    assert [word["members"] for word in words] == np.bincount(nearest, minlength=len(words)).tolist()
+    assert [
+        word["members"] for word in words
+    ] == np.bincount(nearest, minlength=len(words)).tolist()
     assert same([word["cost"] for word in words], np.bincount(nearest, squared, len(words)), 1e-6)
 
 
@@ -34,8 +37,12 @@ def test_fitted_codebook_is_tight_and_can_be_loaded(spark, small, tmp_path):
     descriptors = naive.valid_descriptors(small, "train")
     assert len(words) == 100
     assert_usage_is_true(words, descriptors)
-    assert sum(word["cost"] for word in words) <= 0.42 * descriptors.var(axis=0).sum() * len(descriptors)
-    assert Codebook.load(spark, str(tmp_path)).centres.tolist() == [word["center"] for word in words]
+    assert sum(
+        word["cost"] for word in words
+    ) <= 0.42 * descriptors.var(axis=0).sum() * len(descriptors)
+    assert Codebook.load(spark, str(tmp_path)).centres.tolist() == [
+        word["center"] for word in words
+    ]
 
 
 def test_refinement_matches_plain_lloyd_iterations(spark, source, tmp_path):
@@ -52,7 +59,9 @@ def test_refinement_matches_plain_lloyd_iterations(spark, source, tmp_path):
 
 
 def test_few_distinct_descriptors_give_few_words(spark):
-    sets = spark.createDataFrame([([[1.0, 1.0], [5.0, 0.1]],)] * 9 + [(None,)], "features array<array<double>>")
+    sets = spark.createDataFrame(
+        [([[1.0, 1.0], [5.0, 0.1]],)] * 9 + [(None,)], "features array<array<double>>"
+    )
     codebook = Codebook.fit(sets, length=2, words=10)
     assert same(sorted(codebook.centres.tolist()), [[1.0, 1.0], [5.0, 0.1]])
     assert codebook.members.tolist() == [9, 9]
@@ -60,7 +69,9 @@ def test_few_distinct_descriptors_give_few_words(spark):
 
 def test_pooling_by_hand_with_a_tie(spark):
     codebook = Codebook(np.array([[0.0, 0], [10, 0], [0, 50]]))
-    sets = spark.createDataFrame([([[3.0, 4.0], [5.0, 0.0], [10.0, 2.0]],)], "features array<array<double>>")
+    sets = spark.createDataFrame(
+        [([[3.0, 4.0], [5.0, 0.0], [10.0, 2.0]],)], "features array<array<double>>"
+    )
     assert tuple(sets.select(codebook.bags()).first()[0]) == ([2, 1, 0], [5, 2, 0], [10, 2, 0])
 
 
@@ -74,7 +85,9 @@ def test_word_classifiers_learn(spark, small, medium, tmp_path, job, on_small, o
     for tables, floor in ((small, on_small), (medium, on_medium)):
         rows = rows_of(job(spark, tables, tmp_path), "set_id")
         test = [s for s in read_rows(tables, "descriptor_sets") if s["split"] == "test"]
-        assert [(row["set_id"], row["label"]) for row in rows] == sorted((s["set_id"], s["label"]) for s in test)
+        assert [(row["set_id"], row["label"]) for row in rows] == sorted(
+            (s["set_id"], s["label"]) for s in test
+        )
         assert accuracy(rows) >= floor
         assert f"{accuracy(rows):.4f}" in (tmp_path / "report.txt").read_text()
 
@@ -92,8 +105,10 @@ def test_one_class_is_always_predicted(spark):
 def test_kernel_machine_separates_rings(spark):
     points = np.random.default_rng(3).normal(size=(600, 2))
     labelled = [(int(np.hypot(*point) > 1.1), point.tolist()) for point in points]
-    train, test = (spark.createDataFrame(labelled[n::2], "label int, features array<double>") for n in (0, 1))
-    assert accuracy(rows_of(classifiers.fit_kernel_svm(train, 2, gamma=0.5)(test))) > 0.92
+    train, test = (
+        spark.createDataFrame(labelled[n::2], "label int, features array<double>") for n in (0, 1)
+    )
+    assert accuracy(rows_of(fit_kernel_svm(train, 2, gamma=0.5)(test))) > 0.92
 
 
 def test_sift_words_classify_the_test_list(spark, medium, tmp_path):
@@ -111,9 +126,19 @@ def test_surf_words_classify_the_holdout(spark, medium):
 
 
 @pytest.mark.parametrize(
-    ("job", "split"), [(visual_words.classify_sift_words, "test"), (visual_words.classify_surf_words, "train")]
+    ("job", "split"), [
+        (visual_words.classify_sift_words, "test"),
+        (visual_words.classify_surf_words, "train"),
+    ]
 )
 def test_every_usable_pair_is_classified(spark, odd, job, split):
-    rows, columns = rows_of(job(spark, odd), "list_id", "line_no"), ("list_id", "line_no", "image_id", "label")
-    assert [naive.pick(row, *columns) for row in rows] == [naive.pick(p, *columns) for p in naive.usable_pairs(odd, split)]
+    rows, columns = rows_of(job(spark, odd), "list_id", "line_no"), (
+        "list_id",
+        "line_no",
+        "image_id",
+        "label",
+    )
+    assert [naive.pick(row, *columns) for row in rows] == [
+        naive.pick(p, *columns) for p in naive.usable_pairs(odd, split)
+    ]
     assert all(row["prediction"] in range(10) for row in rows)
