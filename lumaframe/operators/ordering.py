@@ -20,16 +20,20 @@ from pyspark.sql import functions as F
 
 from lumaframe.functions.arrays import constant
 from lumaframe.operators.grouping import with_group_values
-from lumaframe.runtime import materialize, shuffle_width
+from lumaframe.runtime import cores, materialize, shuffle_width
 
 RANGE = "_range"
 RANGES_PER_PARTITION = 8
-MAX_RANGES = 1 << 16
+ROWS_PER_RANGE = 50_000
+MAX_RANGES = 1 << 15
 
 
-def range_count(spark: SparkSession) -> int:
+def range_count(spark: SparkSession, rows: int | None = None) -> int:
     """How many ranges to cut. It bounds everything that this module collects or broadcasts."""
-    return min(RANGES_PER_PARTITION * shuffle_width(spark), MAX_RANGES)
+    most = min(RANGES_PER_PARTITION * shuffle_width(spark), MAX_RANGES)
+    if rows is None:
+        return most
+    return min(most, max(RANGES_PER_PARTITION * cores(spark), rows // ROWS_PER_RANGE))
 
 
 @dataclass(frozen=True)
@@ -46,29 +50,28 @@ class KeyRanges:
         Every hash slot contributes its key with the smallest hash: a uniform sample of fixed
         size, taken in one pass.
         """
-        parts = _sort_key(order, by)
+        spark, parts = rows.sparkSession, _sort_key(order, by)
         draw = F.xxhash64(*parts)
-        picks = rows.groupBy(F.pmod(draw, range_count(rows.sparkSession) - 1)).agg(
-            F.array(*[F.min_by(part, draw) for part in parts]).alias("key")
+        slots = rows.groupBy(F.pmod(draw, range_count(spark)).alias("slot")).agg(
+            F.array(*[F.min_by(part, draw) for part in parts]).alias("key"),
+            F.count("*").alias("rows"),
         )
-        return cls(F.array(*parts), sorted(pick.key for pick in picks.collect()))
+        picks = sorted(slots.collect())
+        wanted = range_count(spark, sum(pick.rows for pick in picks)) - 1
+        return cls(F.array(*parts), sorted(pick.key for pick in picks[:wanted]))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``RANGE``: how many cuts are at or below the row's key.
 
-        The binary search is unrolled into one column per halving, so it runs as generated code.
+        The binary search is unrolled into one column per level, so it runs as generated code.
         """
-        steps, passed = [], "0"
+        levels, node = [], "0"
         for bit in reversed(range(len(self.cuts).bit_length())):
-            further = f"{passed} + {1 << bit}"
-            steps.append(f"if(get(_cuts, {further} - 1) <= _key, {further}, {passed}) AS _at{bit}")
-            passed = f"_at{bit}"
-        table = constant(self.cuts, "array<array<bigint>>")
-        return (
-            rows.withColumns({"_key": self.key, "_cuts": table})
-            .selectExpr("*", *steps, f"{passed} AS {RANGE}")
-            .select(*rows.columns, RANGE)
-        )
+            cuts = f"from_json('{self.cuts[2**bit - 1 :: 2 * 2**bit]}', 'array<array<bigint>>')"
+            levels.append(f"2 * {node} + if(get({cuts}, {node}) <= _key, 1, 0) AS _node{bit}")
+            node = f"_node{bit}"
+        searched = rows.withColumn("_key", self.key).selectExpr("*", *levels, f"{node} AS {RANGE}")
+        return searched.select(*rows.columns, RANGE)
 
 
 def number_rows(
@@ -147,7 +150,9 @@ def consecutive_batches(
     """
     keys = materialize(rows.select(*by, *order)) if positions is None else positions
     positions = number_rows(keys, order, by) if positions is None else positions
-    stretch = size * max(1, math.ceil(keys.count() / size / range_count(rows.sparkSession)))
+    count = keys.count()
+    ranges = range_count(rows.sparkSession, count)
+    stretch = size * max(1, math.ceil(count / size / ranges))
     key = F.array(*_sort_key(order, by))
     firsts = positions.where(f"pos > 0 AND pos % {stretch} = 0").select(key.alias("key"), "pos")
     cuts = sorted(firsts.collect())
@@ -160,7 +165,7 @@ def consecutive_batches(
     return (
         KeyRanges(key, [cut.key for cut in cuts])
         .assign(rows)
-        .repartitionById(min(len(cuts) + 1, shuffle_width(rows.sparkSession)), RANGE)
+        .repartitionById(min(len(cuts) + 1, ranges // RANGES_PER_PARTITION), RANGE)
         .withColumn("pos", F.zeroifnull(offset) + place)
         .withColumn("batch_no", F.expr(f"pos DIV {size}"))
         .groupBy(RANGE, *by, "batch_no")

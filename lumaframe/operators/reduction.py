@@ -57,7 +57,7 @@ def collect_sum(
     """The sum of all vectors of ``length`` that ``terms`` yields; zeros if there are none.
 
     Pass ``partitions`` if the number is known: when it proves the partials small, they are
-    collected as they are. ``dtype`` is the precision of the partials. Terms may be overwritten.
+    collected as they are. Terms may be overwritten.
     """
     tasks = WAVES * shuffle_width(rows.sparkSession) if partitions is None else partitions
     bytes_per_element = max(1, tasks) * np.dtype(dtype).itemsize
@@ -79,7 +79,7 @@ def collect_sum(
         blocks = _partial_rows(bounded, partials, dtype)
     else:
         blocks = sum_by_key(rows, partials, as_row, _PARTIALS, dtype)
-    result = np.zeros(length)
+    result = np.zeros(length, dtype)
     for start, total in _totals(blocks.toArrow().to_batches(), dtype):
         result[start : start + block] = total
     return result

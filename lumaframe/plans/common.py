@@ -34,4 +34,5 @@ def labelled_lines(spark: SparkSession, source: Source, *splits: str) -> DataFra
 def train_lines_by_position(spark: SparkSession, source: Source) -> DataFrame:
     """The labelled train lines, with the ``role`` holdout for the last tenth and else fit."""
     lines = labelled_lines(spark, source, "train")
-    return lines.withColumn("role", role(after_leading_share(lines, LINE_KEY, Fraction(9, 10))))
+    held_out = after_leading_share(lines, LINE_KEY, Fraction(9, 10))
+    return spread(lines, *LINE_KEY).withColumn("role", role(held_out))

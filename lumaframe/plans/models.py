@@ -9,8 +9,7 @@ from lumaframe.operators import scoring
 from lumaframe.operators.images import is_trainable
 from lumaframe.operators.ordering import stretch_number
 from lumaframe.plans.common import sound_images, train_lines_by_position, trainable_records
-from lumaframe.runtime import Output, output_folder, shuffle_width
-from lumaframe.schema import LINE_KEY
+from lumaframe.runtime import Output, output_folder
 from lumaframe.sources.inputs import Source, read_table
 from lumaframe.sources.models import latest_model
 from lumaframe.sources.tables import no_rows, store_table
@@ -53,8 +52,7 @@ def evaluate_latest_checkpoint(
         return log.read(versions=[])
     holdout = train_lines_by_position(spark, source).where("role = 'holdout'")
     version = log.next_version()
-    balanced = holdout.repartition(shuffle_width(spark), *LINE_KEY)
-    log.commit(scoring.precision_at_one(balanced, [model]), version)
+    log.commit(scoring.precision_at_one(holdout, [model]), version)
     return log.read_version(version)
 
 

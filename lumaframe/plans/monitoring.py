@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lumaframe.functions.arrays import is_finite
 from lumaframe.operators import logs, series
 from lumaframe.operators.ordering import KeyRanges
-from lumaframe.runtime import Output, output_folder
+from lumaframe.runtime import Output, materialize, output_folder
 from lumaframe.sources.inputs import Source, read_table
 from lumaframe.sources.tables import store_table
 from lumaframe.sources.text import read_lines, write_lines
@@ -46,8 +46,8 @@ def write_training_logs(
     folder = output_folder(spark, output, "training-logs")
     summaries = read_table(spark, source, "scalar_summaries")
     logged = summaries.where(f"tag IN ('test_accuracy', 'total_loss') AND step % {every} = 0")
+    points = materialize(series.current_points(logged))
     # Within a step, the tags' alphabetical order puts accuracy before loss.
-    points = series.current_points(logged)
     write_lines(points, logs.accuracy_log_line(), ["step", "tag"], folder, "logs", ["run_id"])
     return read_lines(spark, folder, "logs", ["run_id"]).selectExpr(
         "run_id", "line_no", "bigint(split_part(line_text, ' ', 2)) AS step", "line_text"

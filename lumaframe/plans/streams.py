@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lumaframe.operators import lists
 from lumaframe.operators.ordering import number_rows
 from lumaframe.plans.common import train_lines_by_position
-from lumaframe.runtime import Output, materialize, output_folder, shuffle_width
+from lumaframe.runtime import Output, materialize, output_folder, spread
 from lumaframe.schema import LINE_KEY
 from lumaframe.sources.inputs import Source, read_table, stream_table
 from lumaframe.sources.models import latest_model
@@ -64,8 +64,7 @@ def stream_checkpoint_evaluation(
 ) -> DataFrame:
     """Build an evaluation curve: each new checkpoint's precision on the train list's last tenth."""
     folder = output_folder(spark, output, "stream-evaluation")
-    last_tenth = train_lines_by_position(spark, source).where("role = 'holdout'")
-    holdout = materialize(last_tenth.repartition(shuffle_width(spark), *LINE_KEY))
+    holdout = materialize(train_lines_by_position(spark, source).where("role = 'holdout'"))
     arriving = stream_table(spark, source, "saved_models")
     checkpoints.start_evaluation(
         arriving, model_name, holdout, folder, None if once else poll_seconds
@@ -86,7 +85,7 @@ def stream_checkpoint_predictions(
     test_ids = lists.listed_ids(read_table(spark, source, "manifest_lines")).where("split = 'test'")
     files = read_table(spark, source, "image_files")
     decoded = lists.listed_images(number_rows(test_ids, LINE_KEY), files)
-    lines = materialize(decoded.repartition(shuffle_width(spark), "pos"))
+    lines = spread(materialize(decoded), "pos")
     arriving = stream_table(spark, source, "saved_models")
     checkpoints.start_predictions(
         arriving, model_name, lines, folder, None if once else poll_seconds

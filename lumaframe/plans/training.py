@@ -152,7 +152,7 @@ def train_allconv_from_files(
         activation=activation,
     )
     folder = output_folder(spark, output, "allconv-files")
-    examples = spread(train_lines_by_position(spark, source), *LINE_KEY)
+    examples = train_lines_by_position(spark, source)
     run = TrainingRun(examples, LINE_KEY, recipe, folder)
     for progress in run.steps():
         run.log_speed(progress, every=10)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import io
 import pickle
 import tempfile
 import uuid
@@ -13,7 +12,7 @@ from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from lumaframe.location import Location
@@ -37,9 +36,10 @@ def shared_folder(spark: SparkSession) -> Location:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="lumaframe-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return Location.resolve(spark, folder)
+    shared = Location.resolve(spark, folder)
+    if not (context.getCheckpointDir() or "").startswith(shared.uri):
+        context.setCheckpointDir(shared.uri)
+    return shared
 
 
 def output_folder(spark: SparkSession, output: Output, purpose: str) -> Location:
@@ -51,8 +51,7 @@ def output_folder(spark: SparkSession, output: Output, purpose: str) -> Location
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for plans that read them several times."""
-    if rows.sparkSession.sparkContext.getCheckpointDir() is None:
-        shared_folder(rows.sparkSession)
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -81,6 +80,11 @@ def partition_count(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 
 
+def width_for(scan: DataFrame) -> int:
+    """Partitions for work that grows with ``scan``: one per split, and at least one per core."""
+    return max(cores(scan.sparkSession), partition_count(scan))
+
+
 def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits; leave larger scans alone."""
     wanted = cores(scan.sparkSession)
@@ -94,19 +98,17 @@ def fits_broadcast(scan: DataFrame) -> bool:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the Python workers, once per application."""
+    """Have Spark distribute this package to the Python workers, once per application."""
     context = spark.sparkContext
     if context.applicationId in _applications_with_code:
         return
     package = Path(__file__).parent
     if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        target = Path(SparkFiles.getRootDirectory()) / f"lumaframe-{uuid.uuid4().hex[:12]}.zip"
+        with zipfile.ZipFile(target, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        target = shared_folder(spark) / f"lumaframe-{uuid.uuid4().hex[:12]}.zip"
-        target.write_bytes(content.getvalue())
-        context.addPyFile(target.uri)
+        context.addPyFile(str(target))
     _applications_with_code.add(context.applicationId)
 
 

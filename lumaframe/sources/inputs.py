@@ -17,7 +17,7 @@ from lumaframe.operators.ordering import number_rows
 from lumaframe.runtime import materialize
 from lumaframe.schema import LINE_KEY
 from lumaframe.sources import array_files
-from lumaframe.sources.tables import scan_table, table_path, watch_table
+from lumaframe.sources.tables import file_stream, scan_table, table_path, watch_table
 from lumaframe.sources.text import read_lists
 
 # A record made from a list line has the id ``list_id << LINE_BITS | line_no``.
@@ -91,18 +91,13 @@ def prepared_records(spark: SparkSession, source: Source) -> DataFrame | None:
     return read_table(spark, inputs, name) if given else None
 
 
-def stream_table(
-    spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The input table ``name`` as a stream with a declared schema."""
     inputs = Inputs.of(source)
     if name == "image_files" and inputs.images:
         schema = "path string, modificationTime timestamp, length bigint, content binary"
-        reader = spark.readStream.format("binaryFile").schema(schema).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _as_image_files(reader.load(inputs.images))
-    return watch_table(spark, inputs.path(name), name, files_per_batch)
+        return _as_image_files(file_stream(spark, schema).format("binaryFile").load(inputs.images))
+    return watch_table(spark, inputs.path(name), name)
 
 
 def _as_image_files(files: DataFrame) -> DataFrame:

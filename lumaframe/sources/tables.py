@@ -4,12 +4,15 @@ from collections.abc import Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from lumaframe.location import Location
+from lumaframe.runtime import cores
 from lumaframe.schema import TABLE_SCHEMAS
 
 # A reader decodes up to 4096 rows of a row group at once: hundreds of megabytes of tensors.
 WIDE_ROWS_PER_GROUP = 256
+BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def table_path(folder: str | PathLike | Location, name: str) -> str:
@@ -26,18 +29,19 @@ def scan_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
-def watch_table(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that works off a backlog in bounded batches, and takes files of any age."""
+    batch_bytes = cores(spark) * BATCH_BYTES_PER_CORE
+    return spark.readStream.schema(schema).options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
+    )
+
+
+def watch_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The table as a stream of the Parquet files that are at ``path`` or arrive there."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    # By default a file is ignored if its modification time is a week behind the newest one.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a path that is a single file, but accepts a glob that matches one.
     folder, separator, last = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{folder}{separator}{{{last}}}")
+    return file_stream(spark, TABLE_SCHEMAS[name]).parquet(f"{folder}{separator}{{{last}}}")
 
 
 def replacing(

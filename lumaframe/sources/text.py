@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lumaframe.location import Location
 from lumaframe.operators.ordering import number_rows
-from lumaframe.runtime import shuffle_width
+from lumaframe.runtime import partition_count, width_for
 from lumaframe.sources.tables import no_rows, replacing
 
 # Spark numbers part files with five digits; beyond that their names would sort wrongly.
@@ -54,9 +54,9 @@ def write_lines(
     """Replace the text output ``name`` in ``folder``: one sub-folder per ``by`` group, if any.
 
     Long outputs are written as several files whose names sort in line order. A null ``line``
-    is written as a blank one.
+    is written as a blank one. ``rows`` is read twice, so it should be stored or materialised.
     """
-    parts = min(shuffle_width(rows.sparkSession), MAX_PARTS)
+    parts = min(width_for(rows) if by else partition_count(rows), MAX_PARTS)
     lines = (
         rows.repartitionByRange(parts, *by, *order)
         .withColumn("value", F.coalesce(line.cast("string"), F.lit("")))

@@ -11,7 +11,7 @@ from lumaframe.location import Location
 from lumaframe.operators.grouping import lookup_join
 from lumaframe.operators.images import decode_to_shape
 from lumaframe.operators.scoring import network_output
-from lumaframe.runtime import cached, shuffle_width, spread
+from lumaframe.runtime import cached, cores, spread
 from lumaframe.schema import LINE_KEY
 from lumaframe.sources.tables import table_path
 from lumaframe.sources.versioned import VersionedTable
@@ -29,7 +29,7 @@ def start_scoring(
 ) -> StreamingQuery:
     """Decode and classify arriving files, appending each exactly once to ``scored_files``."""
     arriving = files.select("file_name", "file_bytes")
-    decoded = decode_to_shape(arriving.repartition(shuffle_width(files.sparkSession), "file_name"))
+    decoded = decode_to_shape(arriving.repartition(cores(files.sparkSession), "file_name"))
     scored = decoded.withColumn("logits", network_output(model)).select(
         "file_name",
         "status",

@@ -76,7 +76,7 @@ def train(examples: DataFrame, schedule: Schedule, state: State) -> Iterator[Pro
                 first = state.step
                 rows = staged.where(f"step >= {first} AND step < {meeting}")
                 tallies, gradient = advance(rows, recipe, state, meeting, tasks)
-                losses, right, seen = tallies.reshape(-1, 3).T
+                losses, right, seen = tallies.reshape(-1, 3).T.astype(float)
                 if np.isnan(losses).any():
                     raise Diverged(f"the loss became NaN by step {meeting}")
                 steps, is_last = range(first + 1, meeting + 1), meeting == schedule.steps
@@ -119,7 +119,7 @@ def _average_gradients(
     total = collect_sum(rows, gradients, size + 3, np.float32, tasks)
     weights.destroy()
     gradient = total[:size] / total[-1]
-    recipe.rule.apply(state, gradient.astype(np.float32), recipe.network)
+    recipe.rule.apply(state, gradient.copy(), recipe.network)
     return total[size:], gradient
 
 

@@ -1,4 +1,7 @@
-"""What the jobs on training runs leave on disk."""
+"""What the jobs on training runs leave on disk, and the results that SQL cannot state."""
+
+import math
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,3 +86,22 @@ def test_score_functions_by_hand(spark):
     )
     probabilities = [[0.063379, 0.468311, 0.468311], [0.268941, 0.047426, 0.047426]]
     assert same(list(row.first()), [*probabilities, 1, 0, 0.758624, [0.0, 0.0, 1.0]], 1e-6)
+
+
+def test_weight_percentiles_are_within_a_percent_in_rank(spark, source):
+    saved = sorted(read_rows(source, "checkpoint_tensors"), key=lambda row: row["saved_at"])
+    raw = [row for row in saved if row["finished"] and row["slot"] == "raw"]
+    pools = defaultdict(list)
+    for row in {(r["run_id"], r["param"], r["step"]): r for r in raw}.values():
+        finite = [v for v in row["vals"] or [] if v is not None and math.isfinite(v)]
+        pools[row["run_id"], row["param"]] += finite
+
+    rows = rows_of(tensors.weight_quantiles(spark, source), "run_id", "param", "percent")
+    assert [(row["run_id"], row["param"], row["percent"]) for row in rows] == [
+        (*key, percent) for key in sorted(pools) if pools[key] for percent in (1, 25, 50, 75, 99)
+    ]
+    for row in rows:
+        pool, share = pools[row["run_id"], row["param"]], row["percent"] / 100
+        assert row["n_values"] == len(pool) and min(pool) <= row["estimate"] <= max(pool)
+        assert sum(v < row["estimate"] for v in pool) <= (share + 0.01) * len(pool) + 1
+        assert sum(v <= row["estimate"] for v in pool) >= (share - 0.01) * len(pool) - 1

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from lumaframe import runtime
 from lumaframe.kernels.layers import (
     BatchNorm,
     Conv,
@@ -16,7 +17,9 @@ from lumaframe.kernels.layers import (
     Noise,
 )
 from lumaframe.location import Location
+from lumaframe.operators import reduction
 from lumaframe.plans import models, monitoring, tensors, training
+from lumaframe.plans.common import trainable_records
 from lumaframe.schema import Shape
 from lumaframe.sources.inputs import Inputs
 from lumaframe.training import recipes, trainer
@@ -24,6 +27,7 @@ from lumaframe.training.network import Model, Network
 from lumaframe.training.run import TrainingRun
 from lumaframe.training.run_folder import RunFolder
 from lumaframe.training.schedule import Schedule
+from lumaframe.training.starts import starting_weights
 from lumaframe.training.updates import UpdateRule
 from tests.support import naive
 from tests.support.tables import (
@@ -179,6 +183,28 @@ def test_a_stopped_run_resumes_to_the_same_weights(spark, tiny, tmp_path, monkey
         training.train_convnet_and_predict(spark, tiny, tmp_path / "parts")
 
 
+def test_losing_the_cached_batches_changes_nothing(spark, tiny):
+    recipe = recipes.CONVNET_TRIAL.adjusted(steps=4, local_steps=2, replicas=2)
+    examples = trainable_records(spark, tiny)
+    schedule = Schedule(examples, ["record_id"], recipe)
+    weights = starting_weights(recipe.network, recipe.start, recipe.seed)
+    kept, lost = recipe.rule.start(weights), recipe.rule.start(weights)
+    list(trainer.train(examples, schedule, kept))
+    for _ in trainer.train(examples, schedule, lost):
+        spark.catalog.clearCache()
+    assert lost.step == 4 and np.array_equal(lost.tensors, kept.tensors)
+
+
+def test_the_paths_for_large_tables_give_the_same_weights(spark, tiny, tmp_path, monkeypatch):
+    recipe = recipes.SMALL_NET_TRIAL.adjusted(steps=2, replicas=11)
+    training.train_small_convnet(spark, tiny, tmp_path / "a", recipe)
+    monkeypatch.setattr(trainer, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(reduction, "DIRECT_BYTES", 0)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+    training.train_small_convnet(spark, tiny, tmp_path / "b", recipe)
+    assert np.array_equal(*(checkpoint_in(spark, tmp_path / name).state.tensors for name in "ab"))
+
+
 def test_only_fit_rows_shape_the_weights(spark, odd, tmp_path):
     recipe = recipes.CONVNET_TRIAL.adjusted(steps=2)
     rows = rows_of(
