@@ -5,6 +5,7 @@ import ast
 import dataclasses
 import inspect
 import logging
+import os
 import typing
 from collections.abc import Callable, Sequence
 
@@ -32,6 +33,9 @@ from lumaframe.training import recipes
 _MODULES = [ingest, preprocessing, transforms, splits, features, visual_words]
 _MODULES += [models, training, evaluation, monitoring, tensors, streams]
 
+# Used unless spark-submit starts the command. Spark's default heap is too small for tensors.
+_STANDALONE_SETTINGS = {"spark.driver.memory": "4g", "spark.ui.enabled": "false"}
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
     for module in _MODULES
@@ -76,14 +80,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lumaframe").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(job.__name__).config("spark.ui.enabled", "false")
-    spark = builder.getOrCreate()
+    spark = _session(job.__name__)
     result = job(spark, inputs, **options)
     if output:
         result = store_table(result, Location.resolve(spark, output), "result")
     result.show(truncate=40)
 
 
+def _session(name: str) -> SparkSession:
+    builder = SparkSession.builder.appName(name)
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        builder = builder.config(map=_STANDALONE_SETTINGS)
+    return builder.getOrCreate()
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 

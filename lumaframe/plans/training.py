@@ -18,12 +18,12 @@ from lumaframe.operators.images import is_trainable, sound_records
 from lumaframe.operators.ordering import number_rows
 from lumaframe.operators.splits import after_share_of_batch, assign_batches, exact_sample, role
 from lumaframe.plans.common import labelled_lines, train_lines_by_position
-from lumaframe.plans.preprocessing import WHITENED_SCHEMA, WHITENED_TABLE, preprocess_and_whiten
+from lumaframe.plans.preprocessing import preprocess_and_whiten
 from lumaframe.runtime import Output, materialize, output_folder, spread
 from lumaframe.schema import IMAGE, LINE_KEY
 from lumaframe.sources.inputs import Source, prepared_records, read_table
 from lumaframe.sources.models import release_model
-from lumaframe.sources.tables import finished_table
+from lumaframe.sources.tables import finished_splits
 from lumaframe.sources.text import report, write_lines
 from lumaframe.training import recipes
 from lumaframe.training.recipes import Recipe
@@ -76,7 +76,7 @@ def preprocess_train_and_predict(
     A test line without a usable image keeps its place, with no prediction.
     """
     folder = output_folder(spark, output, "end-to-end")
-    tensors = finished_table(spark, folder, WHITENED_TABLE, WHITENED_SCHEMA)
+    tensors = finished_splits(spark, folder, "whitened")
     if tensors is None:
         tensors = preprocess_and_whiten(spark, source, folder)
     labels = lists.listed_labels(read_table(spark, source, "label_lines"))

@@ -17,6 +17,7 @@ class Shape(NamedTuple):
 
 IMAGE = Shape(32, 32, 3)
 CLASSES = 10
+SPLITS = ("train", "test")
 SIFT_LENGTH = 128
 SURF_LENGTH = 64
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from lumaframe.location import Location
 from lumaframe.runtime import cores
-from lumaframe.schema import TABLE_SCHEMAS
+from lumaframe.schema import SPLITS, TABLE_SCHEMAS
 
 # A reader decodes up to 4096 rows of a row group at once: hundreds of megabytes of tensors.
 WIDE_ROWS_PER_GROUP = 256
@@ -73,11 +73,20 @@ def store_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def finished_table(
-    spark: SparkSession, folder: Location, name: str, schema: str
-) -> DataFrame | None:
-    """The table that an earlier ``store_table`` completed, or None."""
-    path = table_path(folder, name)
-    if not (Location(path) / "_SUCCESS").exists():
-        return None
-    return spark.read.schema(schema).parquet(path)
+def store_by_split(tensors: DataFrame, folder: Location, name: str) -> DataFrame:
+    """Write wide rows to ``train_<name>`` and ``test_<name>``, and return the stored rows.
+
+    Unlike a partitioned write this doesn't sort the rows, so they keep their order and never spill.
+    """
+    train, test = (
+        store_table(tensors.where(tensors["split"] == split), folder, f"{split}_{name}", wide=True)
+        for split in SPLITS
+    )
+    return train.unionByName(test)
+
+
+def finished_splits(spark: SparkSession, folder: Location, name: str) -> DataFrame | None:
+    """The rows that an earlier ``store_by_split`` completed, or None."""
+    paths = [table_path(folder, f"{split}_{name}") for split in SPLITS]
+    finished = all((Location(path) / "_SUCCESS").exists() for path in paths)
+    return spark.read.parquet(*paths) if finished else None

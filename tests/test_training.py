@@ -356,9 +356,9 @@ def test_the_whole_run_keeps_every_test_line_and_reuses_its_tensors(spark, odd,
         str(r["prediction"]) if r["scored"] else "" for r in rows
     ]
 
-    stored = sorted((tmp_path / "whitened_tensors.parquet").rglob("*.parquet"))
+    stored = sorted((tmp_path / "train_whitened.parquet").rglob("*.parquet"))
     assert_same_rows(training.preprocess_train_and_predict(spark, odd, tmp_path, recipe), rows)
-    assert sorted((tmp_path / "whitened_tensors.parquet").rglob("*.parquet")) == stored
+    assert sorted((tmp_path / "train_whitened.parquet").rglob("*.parquet")) == stored != []
 
 
 @pytest.mark.parametrize(
