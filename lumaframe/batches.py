@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from lumaframe.runtime import ship_package
@@ -125,6 +125,22 @@ def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema
     return rows.mapInArrow(transform, schema)
 
 
+def map_groups(
+    groups: GroupedData, transform: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """``applyInArrow`` for functions that use this package. The groups must be of bounded size."""
+
+    def on_group(group: pa.Table) -> pa.Table:
+        # A session may hand out text with 64-bit offsets, but doesn't accept it back.
+        result = transform(group)
+        types = [pa.string() if t == pa.large_string() else t for t in result.schema.types]
+        return result.cast(pa.schema(zip(result.column_names, types)))
+
+    ship_package(groups.session)
+    on_group.__name__ = transform.__name__
+    return groups.applyInArrow(on_group, schema)
+
+
 def with_fields(rows: DataFrame, struct: Column, *dropped: str) -> DataFrame:
     """Replace the ``dropped`` columns by the fields of ``struct``, which is evaluated once."""
     kept = [name for name in rows.columns if name not in dropped]

@@ -1,12 +1,12 @@
 """The layers of the image classifiers, for the share of a batch that one task holds.
 
 ``layout(shape)`` gives a layer's output shape and the shapes of its parameters.
-``forward(x, params, noise)`` gives its output before the activation and a ``backward(dy, grads)``,
-which adds to the parameters' gradients and returns a function for the gradient of ``x``.
+``forward(x, params, noise)`` applies it, up to its activation, to a stack of feature maps.
 """
 
 import functools
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -40,6 +40,14 @@ class Noise(NamedTuple):
     layer: int = 0
 
 
+class Pass(NamedTuple):
+    """A layer's output, and the maps from that output's gradient to the other gradients."""
+
+    output: np.ndarray
+    input_gradient: Callable[[np.ndarray], np.ndarray]
+    param_gradients: Callable[[np.ndarray], dict] = lambda dy: {}
+
+
 @dataclass(frozen=True)
 class Conv:
     """Unflipped square filters, stored as ``(size, size, inputs, units)``."""
@@ -51,27 +59,29 @@ class Conv:
     activation: str = "none"
     kind = "conv"
 
-    def layout(self, shape):
+    def layout(self, shape: tuple) -> tuple[tuple, dict]:
         reach = 1 if self.padded else self.size
         sides = [(side - reach) // self.stride + 1 for side in shape[:2]]
         filters = (self.size, self.size, shape[2], self.units)
         return (*sides, self.units), {"weights": filters, "bias": (self.units,)}
 
-    def forward(self, x, params, noise):
+    def forward(self, x: np.ndarray, params: dict, noise: Noise) -> Pass:
         filters, shape = params["weights"], self.layout(x.shape[1:])[0]
         reads, feeds = _wiring(x.shape[1:3], self.size, self.stride, self.padded)
         patches = _gather(x, reads)
         y = (patches @ filters.reshape(-1, self.units)).reshape(len(x), -1)
         y += np.tile(params["bias"], len(reads))
 
-        def backward(dy, grads):
-            flat = dy.reshape(-1, self.units)
+        def to_input(dy):
             turned = filters.swapaxes(2, 3).reshape(-1, x.shape[3])
-            grads["weights"] += (patches.T @ flat).reshape(filters.shape)
-            grads["bias"] += np.ones(len(flat), flat.dtype) @ flat
-            return lambda: (_gather(dy, feeds) @ turned).reshape(x.shape)
+            return (_gather(dy, feeds) @ turned).reshape(x.shape)
 
-        return y.reshape(len(x), *shape), backward
+        def to_params(dy):
+            flat = dy.reshape(-1, self.units)
+            bias = np.ones(len(flat), flat.dtype) @ flat
+            return {"weights": (patches.T @ flat).reshape(filters.shape), "bias": bias}
+
+        return Pass(y.reshape(len(x), *shape), to_input, to_params)
 
 
 @dataclass(frozen=True)
@@ -82,20 +92,17 @@ class Dense:
     activation: str = "none"
     kind = "dense"
 
-    def layout(self, shape):
+    def layout(self, shape: tuple) -> tuple[tuple, dict]:
         matrix = (math.prod(shape), self.units)
         return (1, 1, self.units), {"weights": matrix, "bias": (self.units,)}
 
-    def forward(self, x, params, noise):
-        flat = x.reshape(len(x), -1)
-
-        def backward(dy, grads):
-            dy = dy.reshape(len(x), self.units)
-            grads["weights"] += flat.T @ dy
-            grads["bias"] += dy.sum(axis=0)
-            return lambda: (dy @ params["weights"].T).reshape(x.shape)
-
-        return (flat @ params["weights"] + params["bias"])[:, None, None], backward
+    def forward(self, x: np.ndarray, params: dict, noise: Noise) -> Pass:
+        flat, matrix = x.reshape(len(x), -1), params["weights"]
+        return Pass(
+            (flat @ matrix + params["bias"])[:, None, None],
+            lambda dy: (dy[:, 0, 0] @ matrix.T).reshape(x.shape),
+            lambda dy: {"weights": flat.T @ dy[:, 0, 0], "bias": dy[:, 0, 0].sum(axis=0)},
+        )
 
 
 @dataclass(frozen=True)
@@ -105,12 +112,11 @@ class MaxPool:
     activation: str = "none"
     kind = "maxpool"
 
-    def layout(self, shape):
+    def layout(self, shape: tuple) -> tuple[tuple, dict]:
         return (*[(side - self.size) // self.stride + 1 for side in shape[:2]], shape[2]), {}
 
-    def forward(self, x, params, noise):
-        y, route = _largest(x, window_taps(x.shape[1:3], self.size, self.stride))
-        return y, lambda dy, grads: lambda: route(dy)
+    def forward(self, x: np.ndarray, params: dict, noise: Noise) -> Pass:
+        return _largest(x, window_taps(x.shape[1:3], self.size, self.stride))
 
 
 @dataclass(frozen=True)
@@ -121,21 +127,26 @@ class FractionalPool:
     activation: str = "none"
     kind = "fractional_pool"
 
-    def layout(self, shape):
+    def layout(self, shape: tuple) -> tuple[tuple, dict]:
         return (*[int(side / self.ratio) for side in shape[:2]], shape[2]), {}
 
-    def forward(self, x, params, noise):
-        # The last region reaches one cell past the map. A border that never wins keeps the
-        # regions' picks distinct, which the gradient's scatter relies on.
-        y, routes = np.pad(x, ((0, 0), (0, 1), (0, 1), (0, 0)), constant_values=-np.inf), []
-        for axis in (1, 2):
+    def forward(self, x: np.ndarray, params: dict, noise: Noise) -> Pass:
+        def taps(axis: int) -> list[tuple]:
             seed, stream = np.array([noise.shared]), 2 * noise.layer + axis
             bounds = random_bounds(seed, x.shape[axis], self.ratio, stream)[0]
             reaches = range(np.diff(bounds).max() + 1)
             picks = [np.minimum(bounds[:-1] + reach, bounds[1:]) for reach in reaches]
-            y, route = _largest(y, [(slice(None),) * axis + (pick,) for pick in picks])
-            routes.append(route)
-        return y, lambda dy, grads: lambda: routes[0](routes[1](dy))[:, :-1, :-1]
+            return [(slice(None),) * axis + (pick,) for pick in picks]
+
+        # The last region reaches one cell past the map. A border that never wins keeps the
+        # regions' picks distinct, which the gradient's scatter relies on.
+        bordered = np.full(np.add(x.shape, (0, 1, 1, 0)), -np.inf, x.dtype)
+        bordered[:, :-1, :-1] = x
+        down = _largest(bordered, taps(1))
+        across = _largest(down.output, taps(2))
+        return Pass(
+            across.output, lambda dy: down.input_gradient(across.input_gradient(dy))[:, :-1, :-1]
+        )
 
 
 @dataclass(frozen=True)
@@ -143,13 +154,12 @@ class GlobalMean:
     activation: str = "none"
     kind = "meanpool"
 
-    def layout(self, shape):
+    def layout(self, shape: tuple) -> tuple[tuple, dict]:
         return (1, 1, shape[2]), {}
 
-    def forward(self, x, params, noise):
-        cells = x.shape[1] * x.shape[2]
-        y = x.mean(axis=(1, 2), keepdims=True)
-        return y, lambda dy, grads: lambda: np.broadcast_to(dy / cells, x.shape)
+    def forward(self, x: np.ndarray, params: dict, noise: Noise) -> Pass:
+        means, cells = x.mean(axis=(1, 2), keepdims=True), x.shape[1] * x.shape[2]
+        return Pass(means, lambda dy: np.broadcast_to(dy / cells, x.shape))
 
 
 @dataclass(frozen=True)
@@ -160,22 +170,22 @@ class Dropout:
     activation: str = "none"
     kind = "dropout"
 
-    def layout(self, shape):
+    def layout(self, shape: tuple) -> tuple[tuple, dict]:
         return shape, {}
 
-    def forward(self, x, params, noise):
+    def forward(self, x: np.ndarray, params: dict, noise: Noise) -> Pass:
         if noise.rows is None or not self.rate:
-            return x, lambda dy, grads: lambda: dy
+            return Pass(x, lambda dy: dy)
         mask = keep_mask(noise.rows, x.shape[1:], 1 - self.rate, noise.layer).astype(x.dtype)
         mask /= 1 - self.rate
-        return x * mask, lambda dy, grads: lambda: dy * mask
+        return Pass(x * mask, lambda dy: dy * mask)
 
 
 @dataclass(frozen=True)
 class BatchNorm:
     """Normalises by the batch's moments in training, and by stored moments otherwise.
 
-    In place of gradients, ``mean`` and ``variance`` collect the batch's moments per example.
+    In place of gradients, ``mean`` and ``variance`` get the batch's moments, once per example.
     """
 
     per_position: bool
@@ -183,11 +193,11 @@ class BatchNorm:
     activation: str = "none"
     kind = "batchnorm"
 
-    def layout(self, shape):
+    def layout(self, shape: tuple) -> tuple[tuple, dict]:
         names = ("scale", "shift", "mean", "variance")
         return shape, dict.fromkeys(names, tuple(shape) if self.per_position else (shape[2],))
 
-    def forward(self, x, params, noise):
+    def forward(self, x: np.ndarray, params: dict, noise: Noise) -> Pass:
         def total(values):
             summed = values.sum(axis=0)
             return summed if self.per_position else summed.sum(axis=(0, 1))
@@ -199,15 +209,15 @@ class BatchNorm:
         deviation = np.sqrt(variance + self.epsilon)
         normal = centred / deviation
 
-        def backward(dy, grads):
-            along, across = total(dy), total(dy * normal)
-            grads["scale"] += across
-            grads["shift"] += along
-            grads["mean"] += len(x) * mean
-            grads["variance"] += len(x) * variance
-            return lambda: (dy - (along + normal * across) / count) * (params["scale"] / deviation)
+        def to_input(dy):
+            through_moments = (total(dy) + normal * total(dy * normal)) / count
+            return (dy - through_moments) * (params["scale"] / deviation)
+
+        def to_params(dy):
+            moments = {"mean": len(x) * mean, "variance": len(x) * variance}
+            return {"scale": total(dy * normal), "shift": total(dy)} | moments
 
-        return normal * params["scale"] + params["shift"], backward
+        return Pass(normal * params["scale"] + params["shift"], to_input, to_params)
 
 
 Layer = Conv | Dense | MaxPool | FractionalPool | GlobalMean | Dropout | BatchNorm
@@ -233,14 +243,12 @@ def _gather(maps: np.ndarray, wiring: np.ndarray) -> np.ndarray:
     return cells.take(wiring, axis=1).reshape(count * len(wiring), -1)
 
 
-def _largest(x: np.ndarray, taps: list[tuple]):
-    """The maximum over ``x[tap]``, and a function that routes gradients to the first winner."""
+def _largest(x: np.ndarray, taps: list[tuple]) -> Pass:
+    """The maximum over all ``x[tap]``. Gradients go to the first tap that holds it."""
     candidates = [np.ascontiguousarray(x[tap]) for tap in taps]
-    y = candidates[0].copy()
-    for candidate in candidates[1:]:
-        np.maximum(y, candidate, out=y)
+    y = functools.reduce(np.maximum, candidates)
 
-    def route(dy):
+    def to_input(dy):
         dx = np.zeros_like(x)
         for tap, candidate in zip(taps, candidates):
             won = dy * (candidate == y)
@@ -248,4 +256,4 @@ def _largest(x: np.ndarray, taps: list[tuple]):
             dy = dy - won
         return dx
 
-    return y, route
+    return Pass(y, to_input)

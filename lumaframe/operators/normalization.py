@@ -10,11 +10,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumaframe.batches import Batches, chunks, image_column, to_column, to_stack
+from lumaframe.batches import Batches, chunks, image_column, map_groups, to_column, to_stack
 from lumaframe.functions.arrays import constant
 from lumaframe.operators.ordering import consecutive_batches
 from lumaframe.operators.reduction import collect_sum
-from lumaframe.runtime import ship_package
 from lumaframe.schema import IMAGE, Shape
 
 
@@ -52,11 +51,10 @@ def normalize_batches(
                 result = result.append_column(name, to_column(np.tile(moment, (len(batch), 1))))
         return result.append_column("tensor", to_column((values + shift).astype(np.float32)))
 
-    ship_package(images.sparkSession)
     moments = "means array<double>, variances array<double>, " if per_channel else ""
     schema = f"{images.select(*key).schema.toNullable().toDDL()}, batch_no bigint, {moments}"
     batches = consecutive_batches(images.select(*key, "pixels"), order, size, by)
-    return batches.applyInArrow(normalize_batch, f"{schema}tensor array<float>")
+    return map_groups(batches, normalize_batch, f"{schema}tensor array<float>")
 
 
 def feature_means(rows: DataFrame, column: str, length: int) -> np.ndarray:

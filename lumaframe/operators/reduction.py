@@ -15,9 +15,10 @@ from lumaframe.batches import Batches, map_batches, to_batch
 from lumaframe.runtime import shuffle_width
 
 # Partials that are at most this large together skip the shuffle.
-DIRECT_BYTES = 64 << 20
-# What one reducer should receive for one block of a vector.
-BLOCK_BYTES = 16 << 20
+DIRECT_BYTES = 16 << 20
+# Larger ones are cut into about this many blocks, so that as many reducers share the adding.
+BLOCKS = 128
+MAX_BLOCK_LENGTH = 1 << 15
 # Tasks, and so partials, per shuffle partition, however many splits the input has.
 WAVES = 4
 
@@ -25,6 +26,10 @@ KeyedVectors = Iterable[tuple[int, np.ndarray]]
 _PARTIALS = "key bigint, vector binary"
 
 
+def block_length(length: int) -> int:
+    return min(length // BLOCKS + 1, MAX_BLOCK_LENGTH)
+
+
 def sum_by_key(
     rows: DataFrame,
     partials: Callable[[Batches], KeyedVectors],
@@ -60,9 +65,8 @@ def collect_sum(
     collected as they are. Terms may be overwritten.
     """
     tasks = WAVES * shuffle_width(rows.sparkSession) if partitions is None else partitions
-    bytes_per_element = max(1, tasks) * np.dtype(dtype).itemsize
-    direct = length * bytes_per_element <= DIRECT_BYTES
-    block = length if direct else max(1, BLOCK_BYTES // bytes_per_element)
+    direct = tasks * length * np.dtype(dtype).itemsize <= DIRECT_BYTES
+    block = length if direct else block_length(length)
 
     def partials(batches: Batches) -> KeyedVectors:
         total = None

@@ -21,7 +21,7 @@ from lumaframe.batches import (
 from lumaframe.functions.arrays import constant
 from lumaframe.functions.scores import classes_ahead
 from lumaframe.kernels.layers import Noise
-from lumaframe.operators.reduction import KeyedVectors, collect_sum, sum_by_key
+from lumaframe.operators.reduction import KeyedVectors, block_length, collect_sum, sum_by_key
 from lumaframe.runtime import share_model
 from lumaframe.schema import IMAGE, Shape
 from lumaframe.training.network import Model, log_softmax
@@ -34,6 +34,10 @@ GRADIENT_SCHEMA = (
     "shard int, layer_no int, examples bigint, loss double, weight_gradient array<double>, "
     "bias_gradient array<double>"
 )
+_GRADIENT_BLOCKS = (
+    "shard bigint, layer_no bigint, part string, block bigint, examples bigint, loss double, "
+    "means array<double>"
+)
 
 
 def network_output(
@@ -124,8 +128,13 @@ def gradients_by_shard(examples: DataFrame, shard: Column, model: Model) -> Data
 
     Shards are logical: any number of tasks can work on one, and no image is shuffled.
     """
-    shared, network = _share(model), model.network
-    size, weighted = network.size, sorted({param.layer_no for param in network.params})
+    shared, size = _share(model), model.network.size
+    length = block_length(size)
+    blocks = [
+        (param, slice(start, min(start + length, param.span.stop)))
+        for param in model.network.params
+        for start in range(param.span.start, param.span.stop, length)
+    ]
 
     def partial_gradients(batches: Batches) -> KeyedVectors:
         totals = defaultdict(lambda: np.zeros(size + 3))
@@ -137,22 +146,32 @@ def gradients_by_shard(examples: DataFrame, shard: Column, model: Model) -> Data
                 total[size:] += shared.value.add_gradient(images[own], labels[own], total[:size])
         if totals:
             totals[-1] = sum(totals.values())
-        return totals.items()
-
-    def by_layer(number: int, total: np.ndarray) -> pa.RecordBatch:
-        loss, _, count = total[size:]
-        layers = network.unpack(total[:size] / count)
-        return to_batch(
-            shard=np.full(len(weighted), number, np.int32),
-            layer_no=np.array(weighted, np.int32),
-            examples=np.full(len(weighted), count, np.int64),
-            loss=np.full(len(weighted), loss / count),
-            weight_gradient=pa.array([layers[i]["weights"].ravel() for i in weighted]),
-            bias_gradient=pa.array([layers[i]["bias"] for i in weighted]),
-        )
+        for number, total in totals.items():
+            for block_no, (_, span) in enumerate(blocks):
+                yield number * len(blocks) + block_no, np.append(total[span], total[size:])
+
+    def block_means(key: int, total: np.ndarray) -> pa.RecordBatch:
+        (number, block_no), (loss, _, count) = divmod(key, len(blocks)), total[-3:]
+        param = blocks[block_no][0]
+        row = {"shard": number, "layer_no": param.layer_no, "part": param.name, "block": block_no}
+        row |= {"examples": int(count), "loss": loss / count, "means": total[:-3] / count}
+        return pa.RecordBatch.from_pylist([row])
+
+    def gradient_of(part: str) -> Column:
+        pieces = F.collect_list(F.when(F.col("part") == part, F.struct("block", "means")))
+        return F.flatten(F.sort_array(pieces)["means"])
 
     rows = examples.select(shard.alias("shard"), "label", "pixels")
-    return sum_by_key(rows, partial_gradients, by_layer, GRADIENT_SCHEMA)
+    return (
+        sum_by_key(rows, partial_gradients, block_means, _GRADIENT_BLOCKS)
+        .groupBy(*[F.col(name).cast("int").alias(name) for name in ("shard", "layer_no")])
+        .agg(
+            F.max("examples").alias("examples"),
+            F.max("loss").alias("loss"),
+            gradient_of("weights").alias("weight_gradient"),
+            gradient_of("bias").alias("bias_gradient"),
+        )
+    )
 
 
 def full_gradient(

@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumaframe.batches import Batches, arrow_column, map_batches, to_column, to_stack
+from lumaframe.batches import Batches, arrow_column, map_batches, map_groups, to_column, to_stack
 from lumaframe.location import Location
 from lumaframe.operators.ordering import consecutive_batches, number_rows
-from lumaframe.runtime import materialize, ship_package, shuffle_width
+from lumaframe.runtime import materialize, shuffle_width
 from lumaframe.schema import IMAGE, Shape
 from lumaframe.sources.tables import replacing
 
@@ -155,7 +155,7 @@ def export_records(
     ``shards/split=<split>`` gets the ``X_<split>_<number>.npy`` files and, in the same order, CSV
     files with every image's position, id, label and file. A rerun replaces ``shards``.
     """
-    spark, shards = records.sparkSession, folder / "shards"
+    shards = folder / "shards"
     keys = materialize(records.select("split", "record_id", "label"))
     positions = materialize(number_rows(keys, ["record_id"], ["split"]))
     name = F.format_string(_SHARD_NAME, "split", F.expr(f"pos DIV {images_per_file}"))
@@ -168,10 +168,9 @@ def export_records(
         (shards / f"split={split}" / (_SHARD_NAME % (split, number))).write_bytes(_encode(tensors))
         return pa.table({"images": [len(batch)]})
 
-    ship_package(spark)
     images = records.select("split", "record_id", "pixels")
     batches = consecutive_batches(images, ["record_id"], images_per_file, ["split"], positions)
-    batches.applyInArrow(write_shard, "images bigint").count()
+    map_groups(batches, write_shard, "images bigint").count()
 
 
 def read_export(spark: SparkSession, folder: Location) -> DataFrame:
@@ -183,15 +182,11 @@ def read_export(spark: SparkSession, folder: Location) -> DataFrame:
         tensors = to_column(np.load(io.BytesIO(file.read_bytes())))
         return index.sort_by("pos").append_column("tensor", tensors)
 
-    ship_package(spark)
     schema = f"split string, {columns}, tensor array<double>, file_name string"
     reader = spark.read.schema(f"{columns}, file_name string, split string")
-    return (
-        reader.csv(str(shards), header=True, pathGlobFilter="*.csv")
-        .repartition(shuffle_width(spark), "file_name")
-        .groupBy("file_name")
-        .applyInArrow(add_tensors, schema)
-    )
+    index = reader.csv(str(shards), header=True, pathGlobFilter="*.csv")
+    files = index.repartition(shuffle_width(spark), "file_name").groupBy("file_name")
+    return map_groups(files, add_tensors, schema)
 
 
 def scan_array_folder(spark: SparkSession, folder: str, images_per_shard: int = 256) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lumaframe.location import Location
@@ -11,6 +12,8 @@ from lumaframe.operators.grouping import latest_per_key
 from lumaframe.sources.tables import no_rows, replacing
 
 _PUBLISHED = "_published"
+# Every so many upserts, a load holds the whole table, so readers can skip all earlier ones.
+SNAPSHOT_EVERY = 50
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,12 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, version: int) -> None:
         """Write a load and publish it."""
+        if self._is_snapshot(version):
+            earlier = self.read(self._needed([v for v in self.versions() if v < version]))
+            both = earlier.withColumn("is_new", F.lit(False)).unionByName(
+                rows.withColumn("is_new", F.lit(True))
+            )
+            rows = latest_per_key(both, self.key, "is_new").drop("is_new")
         self.stage(rows, version)
         self.publish(version)
 
@@ -55,7 +64,7 @@ class VersionedTable:
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The table as of the published loads, or of the ``versions`` given."""
-        versions = self.versions() if versions is None else versions
+        versions = self._needed(self.versions()) if versions is None else versions
         if len(versions) < 2:
             return self.read_version(versions[0]) if versions else no_rows(self.spark, self.schema)
         paths = [str(self.folder / f"version={version}") for version in versions]
@@ -64,6 +73,13 @@ class VersionedTable:
         current = latest_per_key(loads, self.key, "version") if self.key else loads
         return current.select(self._columns)
 
+    def _is_snapshot(self, version: int) -> bool:
+        return bool(self.key) and version > 0 and version % SNAPSHOT_EVERY == 0
+
+    def _needed(self, versions: Sequence[int]) -> list[int]:
+        last_snapshot = max(filter(self._is_snapshot, versions), default=0)
+        return [version for version in versions if version >= last_snapshot]
+
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

@@ -12,7 +12,7 @@ from typing import NamedTuple, get_args
 import numpy as np
 
 from lumaframe.kernels.imaging import standardize
-from lumaframe.kernels.layers import ACTIVATIONS, Dropout, Layer, Noise
+from lumaframe.kernels.layers import ACTIVATIONS, Dropout, Layer, Noise, Pass
 from lumaframe.schema import IMAGE, Shape
 
 _DIVISORS = {"none": 1, "div255": 255, "div256": 256}
@@ -123,7 +123,7 @@ class Model:
 
     def activations(self, images: np.ndarray, noise: Noise = Noise()) -> list[np.ndarray]:
         """Every layer's output."""
-        return [output for output, _ in self._forward(images, noise)]
+        return [done.output for done in self._forward(images, noise)]
 
     def scores(self, images: np.ndarray, noise: Noise = Noise()) -> np.ndarray:
         """The last layer's outputs, one row per image; a higher score is a likelier class."""
@@ -142,30 +142,24 @@ class Model:
         self, images: np.ndarray, labels: np.ndarray, total: np.ndarray, noise: Noise = Noise()
     ) -> np.ndarray:
         """Add the summed loss's gradient to ``total``; return (loss, right answers, examples)."""
+        # Normalising by the batch's moments couples its rows, so it must go through in one piece.
         coupled = noise.rows is not None and self.network.spans("mean")
         rows = len(images) if coupled else self.network.rows_per_pass
-        grads, tally = self.network.unpack(total), np.zeros(3)
+        tally = np.zeros(3)
         for part in (slice(start, start + rows) for start in range(0, len(images), rows)):
             seeds = noise if noise.rows is None else noise._replace(rows=noise.rows[part])
-            tape = list(self._forward(images[part], seeds))
-            scores = self._sign * tape[-1][0].reshape(len(labels[part]), -1)
+            passes = list(self._forward(images[part], seeds))
+            scores = self._sign * passes[-1].output.reshape(len(labels[part]), -1)
             losses, slopes = self.losses(scores, labels[part])
+            self._backward(passes, self._sign * slopes, total)
             tally += losses.sum(), (scores.argmax(axis=1) == labels[part]).sum(), len(losses)
-
-            upstream = (self._sign * slopes).reshape(tape[-1][0].shape)
-            for layer_no, (output, backward) in reversed(list(enumerate(tape))):
-                slope = ACTIVATIONS[self.network.layers[layer_no].activation][1]
-                input_gradient = backward(upstream * slope(output), grads[layer_no])
-                upstream = input_gradient() if layer_no > self.network.params[0].layer_no else None
-                if upstream is None:
-                    break
         return tally
 
     @property
     def _sign(self) -> int:
         return 1 if self.network.head == "softmax" else -1
 
-    def _forward(self, images: np.ndarray, noise: Noise) -> Iterator[tuple]:
+    def _forward(self, images: np.ndarray, noise: Noise) -> Iterator[Pass]:
         network, precision = self.network, self.weights.dtype
         top, left = ((have - want) // 2 for have, want in zip(images.shape[1:3], network.shape))
         x = images[:, top : top + network.shape.height, left : left + network.shape.width]
@@ -175,9 +169,21 @@ class Model:
             x = np.multiply(x, 1 / _DIVISORS[network.scaling], dtype=precision)
         weighted_layers = zip(network.layers, network.unpack(self.weights))
         for layer_no, (layer, params) in enumerate(weighted_layers):
-            x, backward = layer.forward(x, params, noise._replace(layer=layer_no))
-            x = ACTIVATIONS[layer.activation][0](x)
-            yield x, backward
+            done = layer.forward(x, params, noise._replace(layer=layer_no))
+            activate, _ = ACTIVATIONS[layer.activation]
+            x = activate(done.output)
+            yield done._replace(output=x)
+
+    def _backward(self, passes: list[Pass], slopes: np.ndarray, total: np.ndarray) -> None:
+        network, gradient = self.network, slopes.reshape(passes[-1].output.shape)
+        first_weighted, sums = network.params[0].layer_no, network.unpack(total)
+        for layer_no in reversed(range(first_weighted, len(passes))):
+            done, (_, slope) = passes[layer_no], ACTIVATIONS[network.layers[layer_no].activation]
+            gradient = gradient * slope(done.output)
+            for name, values in done.param_gradients(gradient).items():
+                sums[layer_no][name] += values
+            if layer_no > first_weighted:
+                gradient = done.input_gradient(gradient)
 
 
 def log_softmax(scores: np.ndarray) -> np.ndarray:

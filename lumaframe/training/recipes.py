@@ -159,6 +159,17 @@ ALLCONV_RELU = Recipe(
     towers=8,
 )
 
+_RELU6_FIRST, *_RELU6_REST = _all_convolutional("relu6")
+ALLCONV_RELU6 = replace(
+    ALLCONV_RELU,
+    network=_network(_RELU6_FIRST, Dropout(0.2), *_RELU6_REST, GlobalMean(), scaling="standardize"),
+    # Layer 7 is the sixth convolution.
+    rule=UpdateRule("descent", 0.1, weight_decay=0.001, decayed_layers=(7,), average_decay=0.09),
+    batch_size=400,
+    steps=50_000,
+    towers=4,
+)
+
 ALLCONV_NESTEROV = Recipe(
     _network(*_all_convolutional("relu", reduce_size=2), MaxPool(8, 8), scaling="div255"),
     UpdateRule("nesterov", 0.1, rate_decay=0.1, decay_every=22_500, weight_decay=0.0005),

@@ -8,7 +8,9 @@ from lumaframe.training.network import Network
 
 
 def starting_weights(network: Network, start: str, seed: int, gain: float = 1.0) -> np.ndarray:
-    """Float32 weights by the scheme ``start``: he, xavier, orthogonal or mirrored.
+    """Float32 weights by the scheme ``start``: he, xavier, truncated, orthogonal or mirrored.
+
+    Truncated weights are normal draws within two deviations; ``gain`` is their deviation.
 
     Mirrored weights (Balduzzi et al., 2017) pair every unit with its negative, so that a deep
     network begins as a linear one and plain descent makes headway at once.
@@ -18,14 +20,15 @@ def starting_weights(network: Network, start: str, seed: int, gain: float = 1.0)
     """
     random, vector = np.random.default_rng(seed), np.zeros(network.size, np.float32)
     resting, incoming = 0.5 * network.scaling.startswith("div"), None
-    for layer, params in zip(network.layers, network.unpack(vector)):
+    for layer, shape, params in zip(network.layers, network.shapes, network.unpack(vector)):
         if "scale" in params:
             params["scale"][:] = params["variance"][:] = 1
         if "weights" not in params:
             continue
         weights, is_last = params["weights"], layer is network.layers[-1]
         if start == "mirrored":
-            weights[:] = _mirrored(random, weights.shape, incoming, is_last)
+            by_channel = weights.reshape(-1, shape[2], layer.units)
+            by_channel[:] = _mirrored(random, by_channel.shape, incoming, is_last)
             weights *= 4 if resting else 1
         else:
             weights[:] = _draw(random, weights.shape, start)
@@ -43,6 +46,10 @@ def _draw(random: np.random.Generator, shape: tuple, start: str) -> np.ndarray:
     if start == "orthogonal":
         left, _, right = np.linalg.svd(matrix, full_matrices=False)
         return (left @ right).reshape(shape)
+    if start == "truncated":
+        while (far := np.abs(matrix) > 2).any():
+            matrix[far] = random.standard_normal(far.sum())
+        return matrix.reshape(shape)
     fan = {"he": inputs, "xavier": inputs + units * math.prod(shape[:-2])}[start]
     return (matrix * math.sqrt(2 / fan)).reshape(shape)
 

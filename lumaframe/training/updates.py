@@ -36,8 +36,9 @@ class UpdateRule:
 
     The rate is multiplied by ``rate_decay`` every ``decay_every`` steps. ``momentum`` and
     ``energy_decay`` are the decays of the running gradient and of its square. ``weight_decay``
-    adds half its multiple of the squared weights to the loss. With ``average_decay``, the slot
-    'averaged' follows the weights as a moving average.
+    adds half its multiple of the squared weights to the loss, in all layers unless
+    ``decayed_layers`` lists some. With ``average_decay``, the slot 'averaged' follows the weights
+    as a moving average.
     """
 
     method: str
@@ -48,6 +49,7 @@ class UpdateRule:
     energy_decay: float = 0.999
     epsilon: float = 1e-8
     weight_decay: float = 0.0
+    decayed_layers: tuple[int, ...] = ()
     average_decay: float | None = None
 
     def start(self, weights: np.ndarray) -> State:
@@ -65,8 +67,9 @@ class UpdateRule:
         for span in network.spans("mean", "variance"):
             weights[span] += max(MOMENT_GAIN, 1 / state.step) * (gradient[span] - weights[span])
             gradient[span] = 0
-        for span in network.spans("weights") if self.weight_decay else ():
-            gradient[span] += self.weight_decay * weights[span]
+        for layer_no, name, _, span in network.params if self.weight_decay else ():
+            if name == "weights" and (not self.decayed_layers or layer_no in self.decayed_layers):
+                gradient[span] += self.weight_decay * weights[span]
         weights -= rate * self._direction(state, gradient)
         if self.average_decay:
             decay = min(self.average_decay, (1 + state.step) / (10 + state.step))

@@ -125,7 +125,7 @@ def _lists(random) -> tuple[list, list]:
         "3",
         "GREY",
     ]
-    ids += ["﻿004", "005\xa0", "006\n", "001,002", "absent", "../up", "grey", "grey alpha", "rgba"]
+    ids += ["\ufeff004", "005\xa0", "006\n", "001,002", "absent", "../up", "grey", "grey alpha", "rgba"]
     ids += "palette flat wide dot cut no_end last_byte damaged page empty null".split()
     texts = [str(n) for n in range(10)] * 5 + ["3.0", "\t4 \r", "5\n"]
     texts += [None, "", "10", "-1", "3.5", "3.00", "５", "cat", "7\x85"]
@@ -292,7 +292,7 @@ def _log_lines() -> list:
             "iteration 5 loss: -nan",
         ],
         *["ITERATION 5 LOSS: 1.0", "iteration  5 loss: 1.0", "iteration ５ loss: 1.0", None, ""],
-        *["iteration 5 loss: 1.0 ", "iteration 5 loss: 1.0\niteration 6 loss: 2.0", "x" * 50_000],
+        *["iteration 5 loss: 1.0\u2028", "iteration 5 loss: 1.0\niteration 6 loss: 2.0", "x" * 50_000],
         *[
             "iteration 5 test accuracy: 1.0",
             "iteration 5 loss: 1.0%",
@@ -318,9 +318,9 @@ def _class_scores(random, record_ids: list) -> list:
     ]
 
     def logits() -> list | None:
-        return _pick(
-            random, rare
-        ) if random.random() < 0.2 else random.normal(0, 2, 10).round(1).tolist()
+        if random.random() < 0.2:
+            return _pick(random, rare)
+        return random.normal(0, 2, 10).round(1).tolist()
 
     rows = [(HOT_RUN, record_ids[0], 0, [float(n) for n in range(10)])]
     rows += [(HOT_RUN, key, 0, logits()) for key in record_ids[1:] + [999]]

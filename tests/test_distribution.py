@@ -29,15 +29,13 @@ def test_positions_and_totals_equal_those_of_a_plain_window(skewed, by):
     )
     assert numbered.where("pos = plain").count() == ROWS
     summed = ordering.total_before(skewed, F.col("id"), ["k"], by, "total")
-    assert summed.withColumn(
-        "plain", F.zeroifnull(F.sum("id").over(earlier))
-    ).where("total = plain").count() == ROWS
+    summed = summed.withColumn("plain", F.zeroifnull(F.sum("id").over(earlier)))
+    assert summed.where("total = plain").count() == ROWS
 
 
 def test_a_hot_group_is_cut_into_small_ranges(skewed):
-    sizes = ordering.KeyRanges.sample(
-        skewed, ["k"], ["g"]
-    ).assign(skewed).groupBy(ordering.RANGE).count()
+    ranged = ordering.KeyRanges.sample(skewed, ["k"], ["g"]).assign(skewed)
+    sizes = ranged.groupBy(ordering.RANGE).count()
     assert sizes.agg(F.max("count")).first()[0] < ROWS / 8
 
 
@@ -45,9 +43,8 @@ def test_a_hot_group_is_cut_into_small_ranges(skewed):
 def test_consecutive_batches_are_whole_groups(skewed, by):
     batches = ordering.consecutive_batches(skewed, ["k"], 7, by).agg(F.sum("id").alias("ids"))
     pos = F.row_number().over(Window.partitionBy(*by).orderBy("k")) - 1
-    plain = skewed.withColumn(
-        "batch_no", F.floor(pos / 7)
-    ).groupBy(*by, "batch_no").agg(F.sum("id"))
+    numbered = skewed.withColumn("batch_no", F.floor(pos / 7))
+    plain = numbered.groupBy(*by, "batch_no").agg(F.sum("id"))
     assert sorted(batches.select(*by, "batch_no", "ids").collect()) == sorted(plain.collect())
 
 
@@ -91,7 +88,7 @@ def test_smoothing_a_long_series_carries_across_every_cut(spark, decay):
 
 def test_large_partials_are_summed_on_the_executors(spark, monkeypatch):
     monkeypatch.setattr(reduction, "DIRECT_BYTES", 0)
-    monkeypatch.setattr(reduction, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(reduction, "BLOCKS", 15)
 
     def terms(batches):
         return (batch["id"].to_numpy().sum() * np.arange(100) for batch in batches)

@@ -107,9 +107,8 @@ def test_tensor_files_prefer_a_usable_whitened_twin(spark, source, tmp_path):
         about = {"shard": shard, "split": shard.split("_")[1], "whitened": whitened}
         expected += [about | {"row_no": n, "tensor": image} for n, image in enumerate(array)]
     assert_same_rows(ingest.load_tensor_files(spark, source, tmp_path), expected, tolerance=0)
-    assert {
-        row["shard"] for row in read_rows(tmp_path, "shard_report") if not row["file_name"]
-    } == unusable
+    report = read_rows(tmp_path, "shard_report")
+    assert {row["shard"] for row in report if not row["file_name"]} == unusable
 
 
 def test_export_round_trip_and_rerun(spark, source, tmp_path):

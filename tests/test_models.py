@@ -65,9 +65,8 @@ def adam_curve(source: str) -> list[dict]:
     model = naive.checkpoints(source, "mlp")[-1]
     labelled = [r for r in naive.sound_records(source) if r["label"] in range(10)]
     train, test = ([r for r in labelled if r["split"] == split] for split in ("train", "test"))
-    x, targets = np.array(
-        [r["image"].ravel() for r in train]
-    ) / 256, np.eye(10)[[r["label"] for r in train]]
+    x = np.array([r["image"].ravel() for r in train]) / 256
+    targets = np.eye(10)[[r["label"] for r in train]]
     w1, b1, w2, b2 = params = [
         layer[name] for layer in model["layers"] for name in ("weights", "bias")
     ]

@@ -56,12 +56,15 @@ def test_per_image_work_is_one_arrow_pass_without_a_shuffle(plan_of, job):
 
 
 @pytest.mark.parametrize(
-    ("job", "count"),
-    [("batch_normalize_positions", 1), ("pack_training_batches", 1), ("shard_gradients", 0)],
+    ("job", "carries_pixels"),
+    [
+        ("batch_normalize_positions", [True]),
+        ("pack_training_batches", [True]),
+        ("shard_gradients", [False, False]),
+    ],
 )
-def test_pixels_are_shuffled_at_most_once(plan_of, job, count):
-    found = shuffles(plan_of(job))
-    assert len(found) == 1 and sum("pixels" in columns for columns in found) == count
+def test_pixels_are_shuffled_at_most_once(plan_of, job, carries_pixels):
+    assert ["pixels" in columns for columns in shuffles(plan_of(job))] == carries_pixels
 
 
 def test_scans_read_only_what_is_needed(plan_of):

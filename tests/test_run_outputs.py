@@ -75,6 +75,15 @@ def test_the_store_ignores_how_loads_are_cut_replayed_or_interrupted(
     assert_same_rows(store.tensors().drop("n_values"), rows_of(finished_tensors(saved)))
 
 
+def test_upserts_are_folded_into_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lumaframe.sources.versioned.SNAPSHOT_EVERY", 2)
+    table = VersionedTable(spark, Location.resolve(spark, tmp_path), "id bigint, v int", ["id"])
+    for version in (0, 1, 2, 2, 3):
+        table.commit(spark.range(version, version + 2).withColumn("v", F.lit(version)), version)
+    assert sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
+    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"version=2", "version=3"}
+
+
 def test_score_functions_by_hand(spark):
     row = spark.sql("SELECT array(1F, 3F, 3F) AS z, 2 AS label").select(
         scores.softmax("z", 3),

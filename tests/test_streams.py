@@ -113,9 +113,8 @@ def test_predictions_come_from_the_newest_checkpoint(spark, odd, tmp_path, direc
     result = run_in_instalments(spark, job, odd, "saved_models", parts, tmp_path)
     model, expected = naive.checkpoints(odd, "allconv")[-1], []
     for pos, line in enumerate(line for line in naive.list_lines(odd) if line["split"] == "test"):
-        prediction = int(
-            naive.logits(model, line["image"]).argmax()
-        ) if line["status"] == "ok" else None
+        usable = line["status"] == "ok"
+        prediction = int(naive.logits(model, line["image"]).argmax()) if usable else None
         expected.append(
             naive.pick(line, "list_id", "line_no")
             | {"pos": pos, "step": model["step"], "prediction": prediction}

@@ -95,6 +95,7 @@ def test_gradients_match_finite_differences(layers, head):
         (recipes.SIGMOID_NET, 42.8),
         (recipes.ALLCONV_ELU, 1.37),
         (recipes.ALLCONV_RELU, 1.37),
+        (recipes.ALLCONV_RELU6, 1.37),
         (recipes.ALLCONV_NESTEROV, 1.14),
         (recipes.FRACTIONAL_NET, 10.8),
         (recipes.BATCHNORM_NET, 12.2),
@@ -133,6 +134,17 @@ def test_two_updates_by_hand(rule, slot, expected):
     assert state[slot][0] == pytest.approx(expected)
 
 
+def test_starting_weights():
+    network = Network((Conv(7, activation="relu"), Dense(12, "relu"), Dense(10)), scaling="none")
+    filters = network.unpack(starting_weights(network, "orthogonal", 1))[0]["weights"]
+    assert same(np.einsum("yxci,yxcj->ij", filters, filters), np.eye(7), 1e-5)
+    assert 0.099 < np.abs(starting_weights(network, "truncated", 1, gain=0.05)).max() <= 0.1
+
+    linear = Model(network, starting_weights(network, "mirrored", 1)).scores
+    a, b = np.random.default_rng(0).normal(size=(2, 1, 32, 32, 3))
+    assert same(linear(a - b), linear(a) - linear(b), 1e-4) and linear(a).std() > 0.1
+
+
 def test_scaling_out_covers_the_table_in_a_fixed_number_of_steps(spark):
     recipe = recipes.WIDE_NET_TRIAL.adjusted(epochs=2, steps=8, local_steps=3)
     schedule = Schedule(spark.range(10_007), ["id"], recipe)
@@ -296,9 +308,8 @@ def test_a_run_folder_feeds_the_evaluator_and_the_monitoring_jobs(spark, odd, tm
     evaluation = models.evaluate_latest_checkpoint(spark, released).first()
     assert (evaluation.step, evaluation.precision_at_1) == (11, unseen_accuracy(rows))
     assert monitoring.training_throughput(spark, tmp_path).first().examples == 128
-    assert {
-        row.slot for row in tensors.restore_latest_checkpoints(spark, tmp_path).collect()
-    } == {"averaged"}
+    restored = tensors.restore_latest_checkpoints(spark, tmp_path).collect()
+    assert {row.slot for row in restored} == {"averaged"}
     assert {row["kind"] for row in read_rows(tmp_path, "histograms")} == {"weights", "gradient"}
     assert any(0 < row["sparsity"] < 1 for row in read_rows(tmp_path, "activation_profiles"))
 
@@ -333,9 +344,8 @@ def test_the_wide_network_has_three_disjoint_roles(spark, odd, tmp_path):
         "fit": 67 * rest // 100,
         "validation": rest - 67 * rest // 100,
     }
-    assert (
-        tmp_path / "accuracy.txt"
-    ).read_text().count("validation loss") == recipes.WIDE_NET_TRIAL.epochs
+    log = (tmp_path / "accuracy.txt").read_text()
+    assert log.count("validation loss") == recipes.WIDE_NET_TRIAL.epochs
     assert "holdout accuracy" in (tmp_path / "holdout.txt").read_text()
 
 
@@ -350,7 +360,8 @@ def test_the_whole_run_keeps_every_test_line_and_reuses_its_tensors(spark, odd,
             line["line_no"],
             line["label"],
             line["status"] == "ok",
-        ) for pos, line in enumerate(lines)
+        )
+        for pos, line in enumerate(lines)
     ]
     assert text_lines(tmp_path / "prediction.txt") == [
         str(r["prediction"]) if r["scored"] else "" for r in rows

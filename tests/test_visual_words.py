@@ -26,9 +26,8 @@ def accuracy(rows: list[dict]) -> float:
 def assert_usage_is_true(words: list[dict], descriptors: np.ndarray) -> None:
     nearest, squared = naive.nearest(descriptors, np.array([word["center"] for word in words]))
     assert [word["word"] for word in words] == list(range(len(words)))
-    assert [
-        word["members"] for word in words
-    ] == np.bincount(nearest, minlength=len(words)).tolist()
+    members = np.bincount(nearest, minlength=len(words))
+    assert [word["members"] for word in words] == members.tolist()
     assert same([word["cost"] for word in words], np.bincount(nearest, squared, len(words)), 1e-6)
 
 
@@ -37,9 +36,8 @@ def test_fitted_codebook_is_tight_and_can_be_loaded(spark, small, tmp_path):
     descriptors = naive.valid_descriptors(small, "train")
     assert len(words) == 100
     assert_usage_is_true(words, descriptors)
-    assert sum(
-        word["cost"] for word in words
-    ) <= 0.42 * descriptors.var(axis=0).sum() * len(descriptors)
+    spread = descriptors.var(axis=0).sum() * len(descriptors)
+    assert sum(word["cost"] for word in words) <= 0.42 * spread
     assert Codebook.load(spark, str(tmp_path)).centres.tolist() == [
         word["center"] for word in words
     ]
