@@ -36,6 +36,17 @@ def with_group_values(rows: DataFrame, values: DataFrame, key: Sequence[str]) ->
     return rows.join(values.withColumnsRenamed(theirs), same_key, "left").drop(*theirs.values())
 
 
+def wanted_rows(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Thin a large ``table`` to the keys of ``rows`` before a left join would shuffle all of it.
+
+    That needs ``rows`` to be small enough to broadcast; otherwise the table is returned as it is.
+    """
+    keys = rows.select(key)
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), key, "left_semi")
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

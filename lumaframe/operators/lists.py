@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumaframe.functions.text import image_id, image_uri, parse_label
-from lumaframe.operators.grouping import lookup_join
+from lumaframe.operators.grouping import lookup_join, wanted_rows
 from lumaframe.operators.images import decode_to_shape
 from lumaframe.schema import LINE_KEY
 
@@ -37,7 +37,10 @@ def distinct_ids(manifest: DataFrame) -> DataFrame:
 
 def listed_files(lines: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
     """Add each line's ``file_bytes``, and a ``status`` of blank or missing if it has no file."""
-    joined = _find_files(lines, files.select("file_name", "file_bytes"), how)
+    store = files.select("file_name", "file_bytes")
+    if how == "left":
+        store = wanted_rows(store, _with_file_name(lines), "file_name")
+    joined = _find_files(lines, store, how)
     status = F.when(F.isnull("image_id"), "blank").when(F.isnull("found"), "missing")
     return joined.withColumn("status", status).drop("found")
 
@@ -73,8 +76,11 @@ def audit_lists(manifest: DataFrame, label_lines: DataFrame, files: DataFrame) -
     return counts.withColumn("ready", F.greatest(*faults) == 0)
 
 
+def _with_file_name(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("file_name", image_uri("image_id"))
+
+
 def _find_files(lines: DataFrame, files: DataFrame, how: str) -> DataFrame:
     """Add the columns of each line's file, and ``found``, which is null if there is none."""
-    named = lines.withColumn("file_name", image_uri("image_id"))
     store = files.withColumn("found", F.lit(True))
-    return lookup_join(named, store, "file_name", LINE_KEY, how).drop("file_name")
+    return lookup_join(_with_file_name(lines), store, "file_name", LINE_KEY, how).drop("file_name")

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lumaframe.operators import lists
 from lumaframe.operators.images import is_trainable, sound_records
 from lumaframe.operators.splits import after_leading_share, role
-from lumaframe.runtime import materialize, spread
+from lumaframe.runtime import spread
 from lumaframe.schema import LINE_KEY
 from lumaframe.sources.inputs import Source, read_table
+from lumaframe.sources.tables import scratch_table
 
 
 def sound_images(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,7 +29,7 @@ def labelled_lines(spark: SparkSession, source: Source, *splits: str) -> DataFra
     files = spread(read_table(spark, source, "image_files"), "file_name")
     wanted = manifest.where(manifest["split"].isin(*splits))
     labels = read_table(spark, source, "label_lines")
-    return materialize(lists.labelled_images(wanted, labels, files))
+    return scratch_table(lists.labelled_images(wanted, labels, files), "labelled_lines")
 
 
 def train_lines_by_position(spark: SparkSession, source: Source) -> DataFrame:

@@ -83,12 +83,12 @@ def stream_checkpoint_predictions(
     """Keep a text file of predictions for the test list up to date with the newest checkpoint."""
     folder = output_folder(spark, output, "stream-predictions")
     test_ids = lists.listed_ids(read_table(spark, source, "manifest_lines")).where("split = 'test'")
-    files = read_table(spark, source, "image_files")
-    decoded = lists.listed_images(number_rows(test_ids, LINE_KEY), files)
-    lines = spread(materialize(decoded), "pos")
+    decoded = lists.listed_images(test_ids, read_table(spark, source, "image_files"))
+    positions = materialize(number_rows(test_ids.select(LINE_KEY), LINE_KEY))
+    lines = spread(materialize(decoded), *LINE_KEY)
     arriving = stream_table(spark, source, "saved_models")
     checkpoints.start_predictions(
-        arriving, model_name, lines, folder, None if once else poll_seconds
+        arriving, model_name, lines, positions, folder, None if once else poll_seconds
     ).awaitTermination()
     return checkpoints.current_predictions(spark, folder)
 

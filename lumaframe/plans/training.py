@@ -23,7 +23,7 @@ from lumaframe.runtime import Output, materialize, output_folder, spread
 from lumaframe.schema import IMAGE, LINE_KEY
 from lumaframe.sources.inputs import Source, prepared_records, read_table
 from lumaframe.sources.models import release_model
-from lumaframe.sources.tables import finished_splits
+from lumaframe.sources.tables import finished_splits, scratch_table
 from lumaframe.sources.text import report, write_lines
 from lumaframe.training import recipes
 from lumaframe.training.recipes import Recipe
@@ -86,7 +86,7 @@ def preprocess_train_and_predict(
     )
     examples = _with_holdout(lines, LINE_KEY, recipe.seed, stratified=True)
 
-    run = TrainingRun(examples, LINE_KEY, _for_tensors(recipe), folder)
+    run = TrainingRun(examples, LINE_KEY, _for_tensors(recipe), folder, score_fit_rows=False)
     for progress in run.steps():
         if progress.due(100):
             run.log_holdout_accuracy()
@@ -210,7 +210,8 @@ def train_sigmoid_net(
     """Train the network with independent sigmoid outputs on all train records; predict the test."""
     records, recipe = _records(spark, source, recipe)
     examples = records.withColumn("role", role(F.col("split") == "test", "test"))
-    run = TrainingRun(examples, RECORD_KEY, recipe, output_folder(spark, output, "sigmoid"))
+    folder = output_folder(spark, output, "sigmoid")
+    run = TrainingRun(examples, RECORD_KEY, recipe, folder, score_fit_rows=False)
     for progress in run.steps():
         run.log_losses(progress, every=1)
         if progress.due(5_000):
@@ -237,7 +238,7 @@ def train_epochs_with_report(
     roles = assign_batches(lines.select(LINE_KEY), LINE_KEY, recipe.batch_size).withColumn(
         "role", role(after_share_of_batch(order, Fraction(9, 10)))
     )
-    examples = spread(materialize(lines.join(roles, LINE_KEY)), *LINE_KEY)
+    examples = spread(scratch_table(lines.join(roles, LINE_KEY), "examples"), *LINE_KEY)
     run = TrainingRun(examples, LINE_KEY, recipe, output_folder(spark, output, "epochs"))
     for _ in run.epochs():
         run.write_class_report()

@@ -5,9 +5,8 @@ Headers are checked and files are cut into images by Spark SQL; Python only read
 """
 
 import io
-import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
 import numpy as np
@@ -15,14 +14,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumaframe.batches import Batches, arrow_column, map_batches, map_groups, to_column, to_stack
+from lumaframe.batches import (
+    Batches,
+    arrow_column,
+    chunks,
+    map_batches,
+    map_groups,
+    to_batch,
+    to_column,
+    to_stack,
+)
 from lumaframe.location import Location
 from lumaframe.operators.ordering import consecutive_batches, number_rows
 from lumaframe.runtime import materialize, shuffle_width
 from lumaframe.schema import IMAGE, Shape
 from lumaframe.sources.tables import replacing
 
-RAW_ENDING = ".npy"
 WHITENED_ENDING = "_zca.npy"
 _SHARD_NAME = "X_%s_%012d.npy"
 # A version 1.0 file starts with these bytes, then two for the length of its text header.
@@ -78,42 +85,26 @@ def choose_array_files(described: DataFrame) -> DataFrame:
     )
 
 
-def array_images(
-    described: DataFrame,
-    keep: Sequence[str],
-    channel_first: bool = False,
-    keep_empty: bool = False,
-    shape: Shape = IMAGE,
-) -> DataFrame:
-    """One row per image of the usable files: ``row_no`` and ``tensor`` in the layout asked for.
+def array_images(described: DataFrame, keep: Sequence[str], shape: Shape = IMAGE) -> DataFrame:
+    """One row per image of the usable files: ``row_no`` and its channel-last ``tensor``."""
 
-    With ``keep_empty``, a file without images gives one row in which both are null.
-    """
+    def read_floats(contents: pa.Array, channel_first: pa.Array) -> np.ndarray:
+        tensors = np.empty((len(contents), shape.size // shape.channels, shape.channels))
+        for tensor, content, planar in zip(tensors, contents, channel_first.to_pylist()):
+            packed = content.as_buffer()
+            values = np.frombuffer(packed, f"<f{len(packed) // shape.size}")
+            tensor[:] = values.reshape(tensor.shape, order="F" if planar else "C")
+        return tensors
 
-    def read_floats(contents: pa.Array, stored_channel_first: pa.Array) -> pa.Array:
-        tensors = []
-        for content, planar in zip(contents.to_pylist(), stored_channel_first.to_pylist()):
-            if content is None:
-                tensors.append(None)
-                continue
-            values = np.frombuffer(content, f"<f{len(content) // shape.size}")
-            if planar != channel_first:
-                values = values.reshape((shape.channels, -1) if planar else (-1, shape.channels)).T
-            tensors.append(values.astype(np.float64).ravel())
-        return pa.array(tensors, pa.list_(pa.float64()))
-
-    explode = F.explode_outer if keep_empty else F.explode
-    rows = explode(F.expr("if(images > 0, sequence(0L, images - 1), null)"))
     size = f"{shape.size} * value_bytes"
     content = F.expr(f"substring(file_bytes, int(data_start + row_no * {size} + 1), {size})")
     tensor = arrow_column(read_floats, "array<double>", "content", "channel_first")
     # Exploding a one-element list makes Spark cut the image out before it buffers the row.
     return (
-        described.where(F.isnull("problem"))
-        .withColumn("row_no", rows)
-        .select(*keep, "row_no", "channel_first", explode(F.array(content)).alias("content"))
-        .withColumn("tensor", tensor)
-        .drop("content", "channel_first")
+        described.where("problem IS NULL AND images > 0")
+        .withColumn("row_no", F.explode(F.expr("sequence(0L, images - 1)")))
+        .select(*keep, "row_no", "channel_first", F.explode(F.array(content)).alias("content"))
+        .select(*keep, "row_no", tensor.alias("tensor"))
     )
 
 
@@ -124,27 +115,43 @@ def chosen_images(files: DataFrame, choices: DataFrame) -> DataFrame:
     return images.select("shard", "row_no", "split", "whitened", "tensor")
 
 
-def write_whitened_twins(images: DataFrame, folder: Location, shape: Shape = IMAGE) -> int:
-    """Write a channel-first ``_zca.npy`` file per ``file_name``; return how many there are.
+def with_whitened_twins(
+    described: DataFrame,
+    whiten: Callable[[np.ndarray], np.ndarray],
+    folder: Location,
+    shape: Shape = IMAGE,
+) -> DataFrame:
+    """The usable files' finite images, ``whitened``. Computing them writes each file's twin.
 
-    Meant for rows that ``array_images`` cut from whole files and that were not shuffled since:
-    a file's rows are then in one task already. Null tensors are left out.
+    ``whiten`` maps channel-last rows to channel-first rows. Several files share one call, and
+    none leaves the task that read it.
     """
     planes = (shape.channels, shape.height, shape.width)
 
-    def write_files(batches: Batches) -> Batches:
-        rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1]))
-        written = []
-        for name, group in itertools.groupby(rows, key=lambda row: row[0]):
-            tensors = [tensor.values.to_numpy() for _, tensor in group if tensor.is_valid]
-            stack = np.array(tensors, np.float64).reshape(len(tensors), *planes)
-            (folder / quote(name, safe="")).write_bytes(_encode(stack))
-            written.append(name)
-        yield pa.record_batch({"file_name": pa.array(written, pa.string())})
-
-    twin = F.concat(shard_name("file_name"), F.lit(WHITENED_ENDING)).alias("twin")
-    ordered = images.sortWithinPartitions("file_name", "row_no").select(twin, "tensor")
-    return map_batches(ordered, write_files, "file_name string").count()
+    def load(content: pa.Scalar, planar: bool) -> np.ndarray:
+        array = np.load(io.BytesIO(content.as_buffer()))
+        return (array.transpose(0, 2, 3, 1) if planar else array).reshape(-1, shape.size)
+
+    def rewrite_files(batches: Batches) -> Batches:
+        for files in chunks(batches):
+            arrays = list(map(load, files["file_bytes"], files["channel_first"].to_pylist()))
+            kept = [np.flatnonzero(np.isfinite(array).all(axis=1)) for array in arrays]
+            whitened = whiten(np.concatenate([array[rows] for array, rows in zip(arrays, kept)]))
+            owner = np.repeat(np.arange(len(files)), [len(rows) for rows in kept])
+            for number, shard in enumerate(files["shard"].to_pylist()):
+                twin = folder / quote(shard + WHITENED_ENDING, safe="")
+                twin.write_bytes(_encode(whitened[owner == number].reshape(-1, *planes)))
+            yield to_batch(
+                file_name=files["file_name"].take(owner),
+                row_no=np.concatenate(kept),
+                split=files["split"].take(owner),
+                whitened=whitened,
+            )
+
+    usable = described.where(F.isnull("problem"))
+    needed = usable.select("file_name", "shard", "split", "channel_first", "file_bytes")
+    schema = "file_name string, row_no bigint, split string, whitened array<double>"
+    return map_batches(needed, rewrite_files, schema)
 
 
 def export_records(

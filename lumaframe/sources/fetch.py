@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lumaframe.batches import arrow_column, with_fields
 from lumaframe.location import Location
+from lumaframe.operators.grouping import wanted_rows
 from lumaframe.runtime import shuffle_width, width_for
 
 # Copying waits on storage, so every task keeps several files in flight.
@@ -43,6 +44,7 @@ def copy_from_table(wanted: DataFrame, store: DataFrame, destination: Location)
         return _in_parallel(copy_one, columns)
 
     stored = store.select("file_name", F.lit(True).alias("found"), "file_bytes")
+    stored = wanted_rows(stored, wanted, "file_name")
     joined = wanted.repartition(width_for(store), "file_name").join(stored, "file_name", "left")
     receipt = arrow_column(copy_files, _RECEIPT, "file_name", "found", "file_bytes")
     return with_fields(joined, receipt, "found", "file_bytes")

@@ -17,7 +17,7 @@ from lumaframe.operators.ordering import number_rows
 from lumaframe.runtime import materialize
 from lumaframe.schema import LINE_KEY
 from lumaframe.sources import array_files
-from lumaframe.sources.tables import file_stream, scan_table, table_path, watch_table
+from lumaframe.sources.tables import file_stream, scan_table, scratch_table, table_path, watch_table
 from lumaframe.sources.text import read_lists
 
 # A record made from a list line has the id ``list_id << LINE_BITS | line_no``.
@@ -75,7 +75,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if name == "image_files" and inputs.images:
         return _as_image_files(spark.read.format("binaryFile").load(inputs.images))
     if name == "image_records" and has_lists:
-        return materialize(_listed_records(spark, inputs))
+        return scratch_table(_listed_records(spark, inputs), name)
     if name == "whitened_records" and inputs.arrays and not inputs.whitened:
         return materialize(_array_records(spark, inputs))
     if name == "tensor_files" and inputs.arrays:
@@ -116,7 +116,10 @@ def _listed_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     decoded = decode_images(listed_files(pair_labels(manifest, labels, how="left"), files))
     return decoded.select(
         (F.shiftleft("list_id", LINE_BITS) + F.col("line_no")).alias("record_id"),
-        *["split", "label", "height", "width"],
+        "split",
+        "label",
+        "height",
+        "width",
         F.when(F.isnotnull("pixels"), 3).alias("channels"),
         "pixels",
     )

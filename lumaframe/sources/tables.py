@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from lumaframe.location import Location
-from lumaframe.runtime import cores
+from lumaframe.runtime import cores, output_folder
 from lumaframe.schema import SPLITS, TABLE_SCHEMAS
 
 # A reader decodes up to 4096 rows of a row group at once: hundreds of megabytes of tensors.
@@ -73,6 +73,11 @@ def store_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def scratch_table(rows: DataFrame, name: str) -> DataFrame:
+    """As ``materialize``, but by column, for rows with pixels whose keys are also read alone."""
+    return store_table(rows, output_folder(rows.sparkSession, None, "scratch"), name)
+
+
 def store_by_split(tensors: DataFrame, folder: Location, name: str) -> DataFrame:
     """Write wide rows to ``train_<name>`` and ``test_<name>``, and return the stored rows.
 

@@ -56,7 +56,7 @@ def write_lines(
     Long outputs are written as several files whose names sort in line order. A null ``line``
     is written as a blank one. ``rows`` is read twice, so it should be stored or materialised.
     """
-    parts = min(width_for(rows) if by else partition_count(rows), MAX_PARTS)
+    parts = min(width_for(rows) if by else max(1, partition_count(rows)), MAX_PARTS)
     lines = (
         rows.repartitionByRange(parts, *by, *order)
         .withColumn("value", F.coalesce(line.cast("string"), F.lit("")))

@@ -48,13 +48,15 @@ def start_predictions(
     saved_models: DataFrame,
     name: str,
     lines: DataFrame,
+    positions: DataFrame,
     folder: Location,
     poll_seconds: float | None = None,
 ) -> StreamingQuery:
     """Keep the predictions for ``lines`` in step with the newest checkpoint of the model ``name``.
 
-    ``lines`` has ``pos`` and ``pixels``, null where there is nothing to predict. A step is
-    published after its text output is complete, and no older checkpoint is scored from then on.
+    ``lines`` has ``pixels``, null where there is nothing to predict, and ``positions`` has every
+    line's ``pos``. A step is published after its text output is complete, and no older checkpoint
+    is scored from then on.
     """
     published = _predictions_by_step(lines.sparkSession, folder)
 
@@ -64,11 +66,10 @@ def start_predictions(
             return
         scored = lines.withColumn("logits", network_output(model)).select(
             *LINE_KEY,
-            "pos",
             F.lit(model.step).cast("bigint").alias("step"),
             predicted_class("logits").alias("prediction"),
         )
-        stored = published.stage(scored, model.step)
+        stored = published.stage(positions.join(scored, LINE_KEY), model.step)
         write_lines(stored, F.col("prediction"), ["pos"], folder, PREDICTION_TEXT)
         published.publish(model.step)
 

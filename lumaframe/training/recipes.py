@@ -111,6 +111,7 @@ def _all_convolutional(activation: str, reduce_size: int = 3) -> list:
 _SHIFT_AND_FLIP = (Shift(5), Flip())
 _SLOW_ADAM = UpdateRule("adam", 0.0002, energy_decay=0.99)
 
+# The main network: three pairs of convolutions and one wide dense layer.
 CONVNET = Recipe(
     _network(
         Dropout(0.2),
@@ -128,6 +129,7 @@ CONVNET = Recipe(
 
 CONVNET_SHARDED = CONVNET.adjusted(batch_size=500, towers=4)
 
+# A variant without dropout, whose dense layers are independent sigmoids.
 SIGMOID_NET = replace(
     CONVNET,
     network=_network(
@@ -137,6 +139,7 @@ SIGMOID_NET = replace(
     ),
 )
 
+# Strided convolutions in place of pooling, in four variants.
 ALLCONV_ELU = Recipe(
     _network(Dropout(0.2), *_all_convolutional("elu"), GlobalMean()),
     UpdateRule("descent", 0.1, rate_decay=0.99, decay_every=200, weight_decay=0.001),
@@ -181,6 +184,7 @@ ALLCONV_NESTEROV = Recipe(
     seed=123,
 )
 
+# Nine small convolutions; random pooling shrinks the maps from 32 to 1 between them.
 FRACTIONAL_NET = Recipe(
     _network(
         *_stack(
@@ -198,6 +202,7 @@ FRACTIONAL_NET = Recipe(
     passes=10,
 )
 
+# Trained on 24x24 crops, with every position of every map normalised across the batch.
 BATCHNORM_NET = Recipe(
     _network(
         *_stack(
@@ -213,6 +218,7 @@ BATCHNORM_NET = Recipe(
     distortions=(Crop(24, max_offset=7), Flip()),
 )
 
+# Two pooled 5x5 convolutions (LeCun et al., 1998), trained by epochs.
 LENET = Recipe(
     _network(
         *_stack("relu", 25, 50, then=[MaxPool()], size=5, padded=False),
@@ -227,6 +233,7 @@ LENET = Recipe(
     seed=123,
 )
 
+# Two quick baselines without distortions.
 SMALL_NET = Recipe(
     _network(*_stack("relu", 16, 32, MaxPool(), 64, 64, MaxPool(), 128), Dense(128, "relu")),
     UpdateRule("adam", 0.001),
@@ -244,6 +251,7 @@ SMALL_NORMALIZED_NET = Recipe(
     steps=2_000,
 )
 
+# Hardly any downsampling, so nearly all of its 780 million weights are in one dense layer.
 WIDE_NET = Recipe(
     _network(
         *_stack("relu", 32, then=[MaxPool(2, 1)]),

@@ -29,18 +29,26 @@ LOSS_SMOOTHING = 0.9
 
 
 class TrainingRun:
-    """Trains ``recipe`` on the examples whose ``role`` is fit, and scores all of them.
+    """Trains ``recipe`` on the examples whose ``role`` is fit, and scores the examples.
 
     ``examples`` has the ``key`` columns, ``label``, ``role`` and ``pixels``. If ``folder`` holds a
     checkpoint, the run goes on from there and ends as it would have without the stop.
     """
 
-    def __init__(self, examples: DataFrame, key: Sequence[str], recipe: Recipe, folder: Location):
+    def __init__(
+        self,
+        examples: DataFrame,
+        key: Sequence[str],
+        recipe: Recipe,
+        folder: Location,
+        score_fit_rows: bool = True,
+    ):
         self.examples, self.key, self.recipe = examples, list(key), recipe
         self.schedule = Schedule(examples.where("role = 'fit'"), key, recipe)
         self.folder = RunFolder(folder)
         weights = starting_weights(recipe.network, recipe.start, recipe.seed, recipe.gain)
         self._current = self.folder.resume(recipe.network, recipe.rule.start(weights))
+        self._to_score = examples if score_fit_rows else examples.where("role != 'fit'")
         self._final_predictions: DataFrame | None = None
         self._seconds_per_step = 0.0
 
@@ -73,13 +81,13 @@ class TrainingRun:
     def predictions(self, role: str | None = None) -> DataFrame:
         """The examples, or those in one role, with current ``logits`` and ``prediction``.
 
-        Once training has ended, all examples are scored once into the table 'predictions'.
+        Once training has ended, they are scored just once, into the table 'predictions'.
         """
         chosen = F.col("role") == role if role else F.lit(True)
         if self.step < self.schedule.steps:
-            return self._score(self.examples.where(chosen))
+            return self._score(self._to_score.where(chosen))
         if self._final_predictions is None:
-            scored = self._score(self.examples)
+            scored = self._score(self._to_score)
             self._final_predictions = store_table(scored, self.folder.location, "predictions")
         return self._final_predictions.where(chosen)
 

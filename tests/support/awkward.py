@@ -125,8 +125,8 @@ def _lists(random) -> tuple[list, list]:
         "3",
         "GREY",
     ]
-    ids += ["\ufeff004", "005\xa0", "006\n", "001,002", "absent", "../up", "grey", "grey alpha", "rgba"]
-    ids += "palette flat wide dot cut no_end last_byte damaged page empty null".split()
+    ids += ["\ufeff004", "005\xa0", "006\n", "001,002", "absent", "../up", "grey alpha"]
+    ids += "grey rgba palette flat wide dot cut no_end last_byte damaged page empty null".split()
     texts = [str(n) for n in range(10)] * 5 + ["3.0", "\t4 \r", "5\n"]
     texts += [None, "", "10", "-1", "3.5", "3.00", "５", "cat", "7\x85"]
     manifest, labels = [], []
@@ -281,32 +281,23 @@ def _log_lines() -> list:
         return f"{time}: step 20, loss = {loss} ({rate} examples/sec; 0.250 sec/batch)"
 
     # Deliberately torn, glued and misspelt lines.
+    losses = ["nan\t", "-inf", "1", "1e3", "NaN", "-nan", "1.0%", "1.0\u2028", "1." + "3" * 400]
+    steps = ["007", " 5", "\uff15", "9" * 18, "9" * 19]
+    times = ["2024-02-29 23:59:59", "2025-02-29 10:00:00", "2025-13-01 10:00:00"]
+    times += [f"2025-01-01{t}" for t in (" 24:00:00", " 10:00:60", " 10:00:00.123", "T10:00:00")]
     texts = [
-        *["iteration 0 test accuracy: 9.5000%", "iteration 007 training loss: -0.25\r"],
-        *["  iteration 5 loss: nan\t", "iteration 5 loss: -inf", "iteration 5 test accuracy: inf%"],
-        *[f"iteration {'9' * digits} loss: 1.0" for digits in (18, 19)],
-        *[
-            "iteration 5 loss: 1",
-            "iteration 5 loss: 1e3",
-            "iteration 5 loss: NaN",
-            "iteration 5 loss: -nan",
-        ],
-        *["ITERATION 5 LOSS: 1.0", "iteration  5 loss: 1.0", "iteration ５ loss: 1.0", None, ""],
-        *["iteration 5 loss: 1.0\u2028", "iteration 5 loss: 1.0\niteration 6 loss: 2.0", "x" * 50_000],
-        *[
-            "iteration 5 test accuracy: 1.0",
-            "iteration 5 loss: 1.0%",
-            "iteration 5 loss: 1." + "3" * 400,
-        ],
-        *[speed(), speed("2024-02-29 23:59:59"), speed(loss="nan", rate="inf"), speed()[:-1]],
-        *[
-            speed(time)
-            for time in ("2025-02-29 10:00:00", "2025-13-01 10:00:00", "2025-01-01 24:00:00")
-        ],
-        *[
-            speed(time)
-            for time in ("2025-01-01 10:00:60", "2025-01-01 10:00:00.123", "2025-01-01T10:00:00")
-        ],
+        *[f"iteration 0 test accuracy: {percent}" for percent in ("9.5000%", "inf%", "1.0")],
+        *[f"  iteration 5 loss: {loss}" for loss in losses],
+        *[f"iteration {step} training loss: -0.25\r" for step in steps],
+        *[speed(time) for time in times],
+        speed(),
+        speed()[:-1],
+        speed(loss="nan", rate="inf"),
+        "iteration 5 loss: 1.0\niteration 6 loss: 2.0",
+        "ITERATION 5 LOSS: 1.0",
+        "x" * 50_000,
+        "",
+        None,
     ]
     return [(HOT_RUN if n % 3 else n, 2 * n, text) for n, text in enumerate(texts)]
 

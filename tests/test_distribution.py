@@ -6,9 +6,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lumaframe import runtime
+from lumaframe.cli import JOBS
 from lumaframe.operators import grouping, ordering, reduction
 from lumaframe.operators.series import smooth_series
-from tests.support.tables import rows_of, same, sql_settings
+from tests.support.tables import assert_same_rows, rows_of, same, sql_settings
 
 ROWS = 30_000
 
@@ -86,6 +87,14 @@ def test_smoothing_a_long_series_carries_across_every_cut(spark, decay):
         assert same(row["smoothed"], value)
 
 
+@pytest.mark.parametrize("job", ["download_listed_images", "build_image_tensors"])
+def test_a_store_that_is_too_large_to_broadcast_gives_the_same_rows(spark, odd, job):
+    expected = rows_of(JOBS[job](spark, odd))
+    for limit in ("20000", "-1"):
+        with sql_settings(spark, autoBroadcastJoinThreshold=limit):
+            assert_same_rows(JOBS[job](spark, odd), expected)
+
+
 def test_large_partials_are_summed_on_the_executors(spark, monkeypatch):
     monkeypatch.setattr(reduction, "DIRECT_BYTES", 0)
     monkeypatch.setattr(reduction, "BLOCKS", 15)

@@ -155,18 +155,25 @@ def test_scaling_out_covers_the_table_in_a_fixed_number_of_steps(spark):
     assert max(Counter((row["step"], row["worker"]) for row in rows).values()) == 50
 
 
-def test_four_equal_shards_give_the_update_of_one(spark, odd, tmp_path):
+def test_four_equal_shards_give_the_update_of_one(spark, odd):
     recipe = recipes.CONVNET_SHARDED_TRIAL.adjusted(
         steps=2, batch_size=40, method="descent", rate=0.1
     )
     shards = Schedule(spark.range(39), ["id"], recipe).between(0, 1).groupBy("worker").count()
     assert sorted(shards.collect()) == [(worker, 9) for worker in range(4)]
-    for towers in (1, 4):
-        training.train_convnet_sharded(
-            spark, odd, tmp_path / str(towers), recipe.adjusted(towers=towers)
-        )
-    one, four = (checkpoint_in(spark, tmp_path / name).state["raw"] for name in "14")
-    assert same(four, one, 1e-6)
+
+    examples = trainable_records(spark, odd)
+    weights = starting_weights(recipe.network, recipe.start, recipe.seed)
+    states = {towers: recipe.rule.start(weights) for towers in (1, 4)}
+    runs = [
+        trainer.train(examples, Schedule(examples, ["record_id"], recipe.adjusted(towers=n)), state)
+        for n, state in states.items()
+    ]
+    for _ in zip(*runs, strict=True):
+        assert same(states[4]["raw"], states[1]["raw"], 1e-7)
+        # Every step starts from shared weights: rounding could otherwise flip a tie in a max-pool.
+        states[4].tensors[:] = states[1].tensors
+    assert states[4].step == 2 and not same(states[4]["raw"], weights, 1e-3)
 
 
 @pytest.mark.parametrize(
