@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from lumaframe.functions.scores import binary_cross_entropy, classes_ahead, cross_entropy
 from lumaframe.operators import evaluation
 from lumaframe.operators.checkpoints import newest_tensors, weight_penalty
-from lumaframe.operators.ordering import first_rows, number_rows
+from lumaframe.operators.ordering import first_rows
 from lumaframe.runtime import Output, materialize, output_folder
 from lumaframe.sources.inputs import Source, read_table
-from lumaframe.sources.text import read_lines, write_lines
+from lumaframe.sources.run_texts import read_run_texts, write_run_texts
 
 
 def average_prediction_passes(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,11 +79,9 @@ def write_prediction_files(spark: SparkSession, source: Source, output: Output =
     folder = output_folder(spark, output, "prediction-files")
     scores = read_table(spark, source, "class_scores")
     predictions = materialize(evaluation.first_pass_predictions(scores))
-    write_lines(predictions, F.col("prediction"), ["record_id"], folder, "predictions", ["run_id"])
-
-    lines = read_lines(spark, folder, "predictions", ["run_id"])
-    records = number_rows(predictions.drop("prediction"), ["record_id"], ["run_id"], "line_no")
-    return records.join(lines, ["run_id", "line_no"])
+    lines = predictions.withColumn("line_text", F.col("prediction").cast("string"))
+    write_run_texts(lines, ["record_id"], folder, "predictions")
+    return read_run_texts(spark, folder, "predictions", "record_id")
 
 
 def _labelled_predictions(spark: SparkSession, source: Source) -> DataFrame:

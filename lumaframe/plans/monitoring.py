@@ -9,7 +9,7 @@ from lumaframe.operators.ordering import KeyRanges
 from lumaframe.runtime import Output, materialize, output_folder
 from lumaframe.sources.inputs import Source, read_table
 from lumaframe.sources.tables import store_table
-from lumaframe.sources.text import read_lines, write_lines
+from lumaframe.sources.run_texts import read_run_texts, write_run_texts
 
 
 def thin_metric_series(spark: SparkSession, source: Source, every: int = 100) -> DataFrame:
@@ -46,12 +46,14 @@ def write_training_logs(
     folder = output_folder(spark, output, "training-logs")
     summaries = read_table(spark, source, "scalar_summaries")
     logged = summaries.where(f"tag IN ('test_accuracy', 'total_loss') AND step % {every} = 0")
-    points = materialize(series.current_points(logged))
-    # Within a step, the tags' alphabetical order puts accuracy before loss.
-    write_lines(points, logs.accuracy_log_line(), ["step", "tag"], folder, "logs", ["run_id"])
-    return read_lines(spark, folder, "logs", ["run_id"]).selectExpr(
-        "run_id", "line_no", "bigint(split_part(line_text, ' ', 2)) AS step", "line_text"
+    lines = series.current_points(logged).select(
+        "run_id",
+        "step",
+        F.expr("int(tag = 'total_loss')").alias("place_in_step"),
+        logs.accuracy_log_line().alias("line_text"),
     )
+    write_run_texts(materialize(lines), ["step", "place_in_step"], folder, "logs")
+    return read_run_texts(spark, folder, "logs", "step")
 
 
 def parse_training_logs(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

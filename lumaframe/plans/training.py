@@ -101,7 +101,7 @@ def preprocess_train_and_predict(
         .join(run.predictions("test").select(*LINE_KEY, "prediction"), LINE_KEY, "left")
         .selectExpr(*LINE_KEY, "pos", "label", "prediction IS NOT NULL AS scored", "prediction")
     )
-    write_lines(predicted, F.col("prediction"), ["pos"], folder, PREDICTION_TEXT)
+    write_lines(predicted, "prediction", ["pos"], folder, PREDICTION_TEXT)
     return predicted
 
 

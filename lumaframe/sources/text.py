@@ -1,15 +1,15 @@
-"""Text files in which the order of the lines carries meaning: lists, labels, logs, predictions."""
+"""Text files in which the order of the lines carries meaning: lists, labels and predictions."""
 
 import functools
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumaframe.location import Location
 from lumaframe.operators.ordering import number_rows
-from lumaframe.runtime import partition_count, width_for
+from lumaframe.runtime import partition_count
 from lumaframe.sources.tables import no_rows, replacing
 
 # Spark numbers part files with five digits; beyond that their names would sort wrongly.
@@ -18,25 +18,24 @@ MAX_PARTS = 99_999
 log = logging.getLogger("lumaframe")
 
 
-def number_lines(text: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``line_no`` and ``line_text`` for a text scan, whose files follow each other by name.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no`` and ``line_text`` of a text file, or of a folder's files in name order.
 
     Large files are still read in splits: a split's byte offset orders it within its file.
     """
-    located = text.select(
-        *by,
+    located = spark.read.text(path).select(
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_place"),
         F.col("value").alias("line_text"),
     )
-    numbered = number_rows(located, ["_place"], by, "line_no", ranges=F.col("_split"))
-    return numbered.select(*by, "line_no", "line_text")
+    numbered = number_rows(located, ["_place"], name="line_no", ranges=F.col("_split"))
+    return numbered.select("line_no", "line_text")
 
 
 def read_lists(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
     """The lines of several lists, by ``list_id``, each numbered from 0."""
     lists = [
-        number_lines(spark.read.text(path)).withColumn("list_id", F.lit(list_id).cast("bigint"))
+        read_lines(spark, path).withColumn("list_id", F.lit(list_id).cast("bigint"))
         for list_id, path in paths.items()
     ]
     none = no_rows(spark, "list_id bigint, line_no bigint, line_text string")
@@ -44,35 +43,17 @@ def read_lists(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
 
 
 def write_lines(
-    rows: DataFrame,
-    line: Column,
-    order: Sequence[str],
-    folder: Location,
-    name: str,
-    by: Sequence[str] = (),
+    rows: DataFrame, column: str, order: Sequence[str], folder: Location, name: str
 ) -> None:
-    """Replace the text output ``name`` in ``folder``: one sub-folder per ``by`` group, if any.
+    """Replace the text output ``name`` in ``folder`` by one line per row; null gives a blank one.
 
-    Long outputs are written as several files whose names sort in line order. A null ``line``
-    is written as a blank one. ``rows`` is read twice, so it should be stored or materialised.
+    Long outputs are written as several files whose names sort in line order. ``rows`` is read
+    twice, so it should be stored or materialised.
     """
-    parts = min(width_for(rows) if by else max(1, partition_count(rows)), MAX_PARTS)
-    lines = (
-        rows.repartitionByRange(parts, *by, *order)
-        .withColumn("value", F.coalesce(line.cast("string"), F.lit("")))
-        .sortWithinPartitions(*by, *order)
-    )
-    replacing(lines.select(*by, "value"), by).text(str(folder / name))
-
-
-def read_lines(
-    spark: SparkSession, folder: Location, name: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Read back what ``write_lines`` wrote; the ``by`` columns are 64-bit integers."""
-    groups = "".join(f"{column} bigint, " for column in by)
-    if by and all(child.startswith(("_", ".")) for child in (folder / name).names()):
-        return no_rows(spark, f"{groups}line_no bigint, line_text string")
-    return number_lines(spark.read.schema(f"{groups}value string").text(str(folder / name)), by)
+    parts = min(max(1, partition_count(rows)), MAX_PARTS)
+    in_order = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    lines = in_order.select(F.coalesce(F.col(column).cast("string"), F.lit("")))
+    replacing(lines).text(str(folder / name))
 
 
 def report(folder: Location, name: str, *lines: str) -> None:

@@ -70,7 +70,7 @@ def start_predictions(
             predicted_class("logits").alias("prediction"),
         )
         stored = published.stage(positions.join(scored, LINE_KEY), model.step)
-        write_lines(stored, F.col("prediction"), ["pos"], folder, PREDICTION_TEXT)
+        write_lines(stored, "prediction", ["pos"], folder, PREDICTION_TEXT)
         published.publish(model.step)
 
     return start(saved_models.writeStream.foreachBatch(predict), folder, poll_seconds)

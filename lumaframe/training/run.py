@@ -117,7 +117,7 @@ class TrainingRun:
     def write_test_predictions(self) -> None:
         """Overwrite the text output that has one class per test example, in key order."""
         predicted = materialize(self.predictions("test").select(*self.key, "prediction"))
-        write_lines(predicted, F.col("prediction"), self.key, self.folder.location, PREDICTION_TEXT)
+        write_lines(predicted, "prediction", self.key, self.folder.location, PREDICTION_TEXT)
 
     def write_class_report(self) -> None:
         """Add the holdout's confusion counts and its accuracy, precision, recall and F1."""

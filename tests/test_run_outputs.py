@@ -23,19 +23,17 @@ from tests.support.tables import assert_same_rows, read_rows, rows_of, same, tex
         (monitoring.write_training_logs, "logs"),
     ]
 )
-def test_a_rerun_replaces_each_runs_text(spark, tiny, odd, tmp_path, job, name):
+def test_a_rerun_replaces_each_runs_text(spark, tiny, odd, tmp_path, monkeypatch, job, name):
+    monkeypatch.setattr("lumaframe.sources.run_texts.LINES_PER_FILE", 17)
     (tmp_path / "notes.txt").write_text("mine")
     job(spark, tiny, tmp_path)
     rows = rows_of(job(spark, odd, tmp_path), "line_no")
-    runs = {row["run_id"] for row in rows}
-    assert {path.name for path in (tmp_path / name).glob("run_id=*")} == {
-        f"run_id={run}" for run in runs
-    }
+    runs, folder = {row["run_id"] for row in rows}, tmp_path / name / "runs"
+    assert {int(path.name) for path in folder.iterdir()} == runs
     for run in runs:
-        assert text_lines(tmp_path / name / f"run_id={run}") == [
-            r["line_text"] for r in rows if r["run_id"] == run
-        ]
-    assert len(list((tmp_path / name / f"run_id={HOT_RUN}").glob("part-*"))) > 1
+        own = [(row["line_no"], row["line_text"]) for row in rows if row["run_id"] == run]
+        assert own == list(enumerate(text_lines(folder / str(run))))
+    assert len(list((folder / str(HOT_RUN)).iterdir())) > 10
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
