@@ -9,6 +9,7 @@ from lumaframe.functions.arrays import is_vector
 from lumaframe.functions.scores import is_class, predicted_class, softmax
 from lumaframe.operators.grouping import lookup_join
 from lumaframe.operators.splits import assign_batches
+from lumaframe.runtime import fits_broadcast
 from lumaframe.schema import CLASSES
 
 SCORE_KEY = ["run_id", "record_id"]
@@ -26,19 +27,23 @@ def first_pass_predictions(class_scores: DataFrame) -> DataFrame:
 
 
 def labelled_measures(class_scores: DataFrame, records: DataFrame, **measures: Column) -> DataFrame:
-    """Per run and labelled record, ``measures`` of its first-pass ``logits`` and its ``label``.
-
-    Repeated rows are removed last, when the logits have been reduced to a few numbers.
-    """
-    scores = _labelled_scores(class_scores, records)
-    measured = [measure.alias(name) for name, measure in measures.items()]
-    return scores.select(*SCORE_KEY, *measured).dropDuplicates(SCORE_KEY)
+    """Per run and labelled record, ``measures`` of its first-pass ``logits`` and its ``label``."""
+    labels = records.where(is_class("label")).select("record_id", "label")
+    first_pass = class_scores.where("pass_no = 0")
+    scores = usable_scores(first_pass)
+    columns = [*SCORE_KEY, *[measure.alias(name) for name, measure in measures.items()]]
+    # Repeated rows go at the first shuffle. If the join needs none, the logits are gone by then.
+    if fits_broadcast(labels):
+        return scores.join(labels, "record_id").select(columns).dropDuplicates(SCORE_KEY)
+    once = scores.dropDuplicates(SCORE_KEY)
+    return lookup_join(once, labels, "record_id", ["run_id"], count_in=first_pass).select(columns)
 
 
 def labelled_predictions(class_scores: DataFrame, records: DataFrame) -> DataFrame:
     """Per run and labelled record, its ``label`` and its first-pass ``prediction``."""
     predicted = class_scores.withColumn("prediction", predicted_class("logits"))
-    return _labelled_scores(predicted, records).select(*SCORE_KEY, "label", "prediction").distinct()
+    measures = {name: F.col(name) for name in ("label", "prediction")}
+    return labelled_measures(predicted, records, **measures)
 
 
 def average_passes(scores: DataFrame, key: Sequence[str], classes: int = CLASSES) -> DataFrame:
@@ -122,10 +127,3 @@ def class_report(confusion: DataFrame, by: Sequence[str], classes: int = CLASSES
         F.expr("avg(try_divide(correct, support))").alias("class_recall"),
         F.expr("avg(try_divide(2 * correct, support + predicted))").alias("f1"),
     ).drop("class")
-
-
-def _labelled_scores(class_scores: DataFrame, records: DataFrame) -> DataFrame:
-    labels = records.where(is_class("label")).select("record_id", "label")
-    # Checking the logits last spares the count of hot records from reading them.
-    joined = lookup_join(class_scores.where("pass_no = 0"), labels, "record_id", ["run_id"])
-    return usable_scores(joined)

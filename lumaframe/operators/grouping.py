@@ -48,17 +48,23 @@ def wanted_rows(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join to a ``table`` with unique keys, however often ``rows`` repeat a key.
 
-    If the table is too large for Spark to broadcast, the most frequent keys are counted first.
-    Their rows are salted by the hash of ``spread_by`` and meet one copy of their match per salt.
+    If the table is too large for Spark to broadcast, the most frequent keys are found first: in
+    ``count_in`` if that is a cheaper source of the same keys. Their rows are salted by the hash of
+    ``spread_by`` and meet one copy of their match per salt.
     """
     if fits_broadcast(table):
         return rows.join(table, key, how)
-    tag = F.xxhash64(key)
-    frequent = rows.groupBy(tag.alias("tag")).count().where(F.col("count") > HOT_KEY_ROWS)
+    tag, counted = F.xxhash64(key), rows if count_in is None else count_in
+    frequent = counted.groupBy(tag.alias("tag")).count().where(F.col("count") > HOT_KEY_ROWS)
     hot = [row.tag for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
     if not hot:
         return rows.join(table, key, how)

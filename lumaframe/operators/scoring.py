@@ -21,10 +21,10 @@ from lumaframe.batches import (
 from lumaframe.functions.arrays import constant
 from lumaframe.functions.scores import classes_ahead
 from lumaframe.kernels.layers import Noise
+from lumaframe.kernels.network import Model, log_softmax
 from lumaframe.operators.reduction import KeyedVectors, block_length, collect_sum, sum_by_key
 from lumaframe.runtime import share_model
 from lumaframe.schema import IMAGE, Shape
-from lumaframe.training.network import Model, log_softmax
 
 PROFILE_SCHEMA = (
     "layer_no int, kind string, n_values bigint, sparsity double, mean double, deviation double, "

@@ -12,6 +12,7 @@ from lumaframe.operators.ordering import RANGE, KeyRanges
 
 SERIES_KEY = ["run_id", "tag"]
 POINT_KEY = [*SERIES_KEY, "step"]
+_PIECE_KEY = [RANGE, *SERIES_KEY]
 
 
 def current_points(summaries: DataFrame, *extra: str) -> DataFrame:
@@ -73,49 +74,18 @@ def smooth_series(points: DataFrame, decay: float, ranges: KeyRanges | None = No
     give the exact value with which each range starts, and the ranges then run in parallel.
     """
     ranges = ranges or KeyRanges.sample(points, ["step"], SERIES_KEY)
-    piece = [RANGE, *SERIES_KEY]
-    ranged = ranges.assign(points.select(*POINT_KEY, "reading")).repartition(*piece)
-
-    age = F.row_number().over(Window.partitionBy(*piece).orderBy(F.desc("step"))) - 1
-    effects = (
-        ranged.withColumn("share", (1 - decay) * F.pow(decay, age) * F.col("reading"))
-        .groupBy(*piece)
-        .agg(F.pow(decay, F.count("*")).alias("factor"), F.sum("share").alias("addend"))
-    )
-    earlier = Window.partitionBy(*SERIES_KEY).orderBy(RANGE)
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    incoming = F.aggregate("earlier", F.lit(0.0), lambda s, e: s * e["factor"] + e["addend"])
+    ranged = ranges.assign(points.select(*POINT_KEY, "reading")).repartition(*_PIECE_KEY)
     # Only a series that crosses a cut carries a value in, so there is at most one per range.
-    carried = (
-        effects.withColumn("earlier", F.collect_list(F.struct("factor", "addend")).over(earlier))
-        .where(F.size("earlier") > 0)
-        .select(*piece, incoming.alias("carried"))
-    )
-
-    is_first = F.row_number().over(Window.partitionBy(*piece).orderBy("step")) == 1
+    carried = F.broadcast(_carried_values(ranged, decay))
+    is_first = F.row_number().over(Window.partitionBy(*_PIECE_KEY).orderBy("step")) == 1
     started = (
-        with_group_values(ranged, F.broadcast(carried), piece)
+        with_group_values(ranged, carried, _PIECE_KEY)
         .withColumn("start", F.when(is_first, F.zeroifnull("carried")))
-        .sortWithinPartitions(*piece, "step")
+        .sortWithinPartitions(*_PIECE_KEY, "step")
         .select(*POINT_KEY, "reading", "start")
     )
-
-    def run_recurrence(batches: Batches) -> Batches:
-        last = 0.0
-        for batch in batches:
-            factors = np.where(batch["start"].is_valid(), 0.0, decay)
-            values = (1 - decay) * batch["reading"].to_numpy()
-            values += decay * batch["start"].fill_null(0.0).to_numpy()
-            values[0] += factors[0] * last
-            # Every pass doubles the number of earlier points that each value has absorbed.
-            for reach in (1 << bit for bit in range((len(values) - 1).bit_length())):
-                values[reach:] += factors[reach:] * values[:-reach]
-                factors[reach:] = factors[reach:] * factors[:-reach]
-            last = values[-1]
-            yield batch.drop_columns("start").append_column("smoothed", pa.array(values))
-
     schema = "run_id bigint, tag string, step bigint, reading double, smoothed double"
-    return map_batches(started, run_recurrence, schema)
+    return map_batches(started, lambda batches: _run_recurrence(batches, decay), schema)
 
 
 def run_status(summaries: DataFrame) -> DataFrame:
@@ -133,3 +103,37 @@ def run_status(summaries: DataFrame) -> DataFrame:
         F.max(F.when(is_accuracy, F.col("reading"))).alias("best_accuracy"),
         F.min(F.when(is_loss & F.isnan("reading"), F.col("step"))).alias("first_nan_step"),
     )
+
+
+def _carried_values(ranged: DataFrame, decay: float) -> DataFrame:
+    """For each piece of a series but its first, the average that is ``carried`` into it."""
+    age = F.row_number().over(Window.partitionBy(*_PIECE_KEY).orderBy(F.desc("step"))) - 1
+    effects = (
+        ranged.withColumn("share", (1 - decay) * F.pow(decay, age) * F.col("reading"))
+        .groupBy(*_PIECE_KEY)
+        .agg(F.pow(decay, F.count("*")).alias("factor"), F.sum("share").alias("addend"))
+    )
+    earlier = Window.partitionBy(*SERIES_KEY).orderBy(RANGE)
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    incoming = F.aggregate("earlier", F.lit(0.0), lambda s, e: s * e["factor"] + e["addend"])
+    return (
+        effects.withColumn("earlier", F.collect_list(F.struct("factor", "addend")).over(earlier))
+        .where(F.size("earlier") > 0)
+        .select(*_PIECE_KEY, incoming.alias("carried"))
+    )
+
+
+def _run_recurrence(batches: Batches, decay: float) -> Batches:
+    """Smooth sorted readings, going on from ``start`` wherever a row has one."""
+    last = 0.0
+    for batch in batches:
+        factors = np.where(batch["start"].is_valid(), 0.0, decay)
+        values = (1 - decay) * batch["reading"].to_numpy()
+        values += decay * batch["start"].fill_null(0.0).to_numpy()
+        values[0] += factors[0] * last
+        # Every pass doubles the number of earlier points that each value has absorbed.
+        for reach in (1 << bit for bit in range((len(values) - 1).bit_length())):
+            values[reach:] += factors[reach:] * values[:-reach]
+            factors[reach:] = factors[reach:] * factors[:-reach]
+        last = values[-1]
+        yield batch.drop_columns("start").append_column("smoothed", pa.array(values))

@@ -1,6 +1,6 @@
 """Exact, repeatable splits of a table into rows to fit on and rows to hold out."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -65,26 +65,12 @@ def exact_sample(
 
     with cached(rows.select(cell.alias("cell"), ticket.alias("ticket"))) as tickets:
         histogram = tickets.groupBy("cell").count().toArrow().sort_by("cell")
-        cells = list(zip(histogram["cell"].to_pylist(), histogram["count"].to_pylist()))
+        cells = dict(zip(histogram["cell"].to_pylist(), histogram["count"].to_pylist()))
         sizes = Counter()
-        for number, count in cells:
+        for number, count in cells.items():
             sizes[number >> BUCKET_BITS] += count
         quotas = apportion(sizes, ceil(share * sizes.total()))
-
-        last_rank, taken = {}, defaultdict(int)
-        for number, count in cells:
-            wanted = quotas[number >> BUCKET_BITS] - taken[number >> BUCKET_BITS]
-            if 0 < wanted <= count:
-                last_rank[number] = wanted
-            taken[number >> BUCKET_BITS] += count
-        rank = F.row_number().over(Window.partitionBy("cell").orderBy("ticket"))
-        wanted_places = constant(list(last_rank.items()), "array<array<int>>")
-        last_rows = (
-            tickets.where(F.col("cell").isin(list(last_rank)))
-            .withColumn("rank", rank)
-            .where(F.array_contains(wanted_places, F.array("cell", "rank")))
-        )
-        last_tickets = {row.cell >> BUCKET_BITS: row.ticket for row in last_rows.collect()}
+        last_tickets = _last_chosen(tickets, cells, quotas)
 
     def per_stratum(values: Mapping, element_type: str) -> Column:
         table = [values.get(number) for number in range(classes)]
@@ -117,3 +103,22 @@ def after_share_of_batch(order: Sequence[Column | str], share: Fraction) -> Colu
     batch = Window.partitionBy("batch_no")
     rank = F.row_number().over(batch.orderBy(*order))
     return rank * share.denominator > F.count("*").over(batch) * share.numerator
+
+
+def _last_chosen(
+    tickets: DataFrame, cells: Mapping[int, int], quotas: Mapping[int, int]
+) -> dict[int, list[int]]:
+    """Per stratum with a quota, the highest ticket that is still within it."""
+    rank_in_cell, open_places = {}, dict(quotas)
+    for number, count in cells.items():
+        if 0 < open_places[number >> BUCKET_BITS] <= count:
+            rank_in_cell[number] = open_places[number >> BUCKET_BITS]
+        open_places[number >> BUCKET_BITS] -= count
+
+    places = constant(list(rank_in_cell.items()), "array<array<int>>")
+    last_rows = (
+        tickets.where(F.col("cell").isin(list(rank_in_cell)))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("ticket")))
+        .where(F.array_contains(places, F.array("cell", "rank")))
+    )
+    return {row.cell >> BUCKET_BITS: row.ticket for row in last_rows.collect()}

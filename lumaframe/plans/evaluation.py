@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lumaframe.functions.scores import binary_cross_entropy, classes_ahead, cross_entropy
 from lumaframe.operators import evaluation
 from lumaframe.operators.checkpoints import newest_tensors, weight_penalty
+from lumaframe.operators.grouping import lookup_join
 from lumaframe.operators.ordering import first_rows
 from lumaframe.runtime import Output, materialize, output_folder
 from lumaframe.sources.inputs import Source, read_table
@@ -66,12 +67,11 @@ def regularized_loss(spark: SparkSession, source: Source, weight_decay: float =
 
 def preview_predictions(spark: SparkSession, source: Source, count: int = 20) -> DataFrame:
     """Each run's first predictions in record order, beside the records' labels where known."""
-    predictions = evaluation.first_pass_predictions(read_table(spark, source, "class_scores"))
+    scores = read_table(spark, source, "class_scores")
     labels = read_table(spark, source, "image_records").select("record_id", "label")
-    first = first_rows(predictions, ["record_id"], ["run_id"], count)
-    return first.join(labels, "record_id", "left").select(
-        "run_id", "pos", "record_id", "prediction", "label"
-    )
+    first = first_rows(evaluation.first_pass_predictions(scores), ["record_id"], ["run_id"], count)
+    labelled = lookup_join(first, labels, "record_id", ["run_id"], "left", count_in=scores)
+    return labelled.select("run_id", "pos", "record_id", "prediction", "label")
 
 
 def write_prediction_files(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

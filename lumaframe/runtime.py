@@ -50,9 +50,15 @@ def output_folder(spark: SparkSession, output: Output, purpose: str) -> Location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, for plans that read them several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, for plans that read them several times.
+
+    This cuts the lineage and survives lost executors, as ``checkpoint()`` would, but a table is
+    faster to read and lets a pass skip the columns that it doesn't need.
+    """
+    path = str(output_folder(rows.sparkSession, None, "scratch"))
+    # A row may hold a whole file, so the writer must watch its buffers from the first one on.
+    rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from lumaframe.functions.text import checkpoint_step
 from lumaframe.kernels.layers import Conv, Dense, Dropout, GlobalMean, MaxPool
+from lumaframe.kernels.network import Model, Network
 from lumaframe.location import Location
 from lumaframe.sources.tables import table_path
-from lumaframe.training.network import Model, Network
 
 _LAYER = pa.struct(
     {

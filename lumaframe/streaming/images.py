@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lumaframe.functions.pixels import standardized
 from lumaframe.functions.scores import predicted_class, softmax
 from lumaframe.functions.text import image_uri
+from lumaframe.kernels.network import Model
 from lumaframe.location import Location
 from lumaframe.operators.grouping import lookup_join
 from lumaframe.operators.images import decode_to_shape
@@ -16,7 +17,6 @@ from lumaframe.schema import LINE_KEY
 from lumaframe.sources.tables import table_path
 from lumaframe.sources.versioned import VersionedTable
 from lumaframe.streaming.triggers import start
-from lumaframe.training.network import Model
 
 _SCORES = "file_name string, status string, prediction int, confidence double"
 _EXAMPLES = (

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from lumaframe.kernels.network import Model
 from lumaframe.location import Location
 from lumaframe.operators.scoring import full_gradient
 from lumaframe.runtime import cached, partition_count
-from lumaframe.training.network import Model
 from lumaframe.training.run_folder import RunFolder
 from lumaframe.training.updates import UpdateRule
 

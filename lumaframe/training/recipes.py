@@ -13,9 +13,9 @@ from lumaframe.kernels.layers import (
     GlobalMean,
     MaxPool,
 )
+from lumaframe.kernels.network import Network
 from lumaframe.operators.augmentation import Brightness, Contrast, Crop, Distortion, Flip, Shift
 from lumaframe.schema import CLASSES, Shape
-from lumaframe.training.network import Network
 from lumaframe.training.updates import UpdateRule
 
 

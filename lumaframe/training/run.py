@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumaframe.functions.scores import cross_entropy, predicted_class
+from lumaframe.kernels.network import Model
 from lumaframe.location import Location
 from lumaframe.operators import logs
 from lumaframe.operators.evaluation import class_report, confusion_counts
@@ -17,7 +18,6 @@ from lumaframe.operators.scoring import activation_profile, averaged_output, net
 from lumaframe.runtime import materialize
 from lumaframe.sources.tables import store_table
 from lumaframe.sources.text import write_lines
-from lumaframe.training.network import Model
 from lumaframe.training.recipes import Recipe
 from lumaframe.training.run_folder import RunFolder
 from lumaframe.training.schedule import Schedule

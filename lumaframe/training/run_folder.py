@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 
 from lumaframe.batches import flat_values
+from lumaframe.kernels.network import Model, Network
 from lumaframe.location import Location
 from lumaframe.sources.tables import table_path
 from lumaframe.sources.text import log
-from lumaframe.training.network import Model, Network
 from lumaframe.training.updates import State
 
 LOG_FILE = "accuracy.txt"

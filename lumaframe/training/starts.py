@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from lumaframe.training.network import Network
+from lumaframe.kernels.network import Network
 
 
 def starting_weights(network: Network, start: str, seed: int, gain: float = 1.0) -> np.ndarray:

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from lumaframe.batches import Batches, to_stack
 from lumaframe.functions.random import KeyedRandom
 from lumaframe.kernels.layers import Noise
+from lumaframe.kernels.network import Model
 from lumaframe.operators.augmentation import distort, draw_columns
 from lumaframe.operators.reduction import collect_sum
 from lumaframe.runtime import cached, share_model, shuffle_width
 from lumaframe.schema import IMAGE
-from lumaframe.training.network import Model
 from lumaframe.training.recipes import Recipe
 from lumaframe.training.schedule import Schedule
 from lumaframe.training.updates import State

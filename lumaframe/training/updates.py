@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lumaframe.training.network import Network
+from lumaframe.kernels.network import Network
 
 # What each method remembers per weight, under its name in checkpoints.
 _MEMORY = {

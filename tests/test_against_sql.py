@@ -8,7 +8,7 @@ import pytest
 from lumaframe import plans
 from lumaframe.cli import JOBS
 from lumaframe.schema import TABLE_SCHEMAS
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, sql_settings
 
 WITH_SQL = sorted(path.stem for path in (Path(plans.__file__).parent / "sql").glob("*.sql"))
 
@@ -28,3 +28,12 @@ def test_job_matches_its_sql(spark, request, job, tables):
     expected = run_sql(plans.equivalent_sql(job), folder)
     assert expected
     assert_same_rows(JOBS[job](spark, folder), expected)
+
+
+@pytest.mark.parametrize(
+    "job", ["audit_image_lists", "confusion_matrix", "cross_entropy_losses", "preview_predictions"]
+)
+def test_salted_joins_match_the_sql_too(spark, odd, monkeypatch, job):
+    monkeypatch.setattr("lumaframe.operators.grouping.HOT_KEY_ROWS", 3)
+    with sql_settings(spark, autoBroadcastJoinThreshold="-1"):
+        assert_same_rows(JOBS[job](spark, odd), run_sql(plans.equivalent_sql(job), odd))

@@ -16,6 +16,7 @@ from lumaframe.kernels.layers import (
     MaxPool,
     Noise,
 )
+from lumaframe.kernels.network import Model, Network
 from lumaframe.location import Location
 from lumaframe.operators import reduction
 from lumaframe.plans import models, monitoring, tensors, training
@@ -23,7 +24,6 @@ from lumaframe.plans.common import trainable_records
 from lumaframe.schema import Shape
 from lumaframe.sources.inputs import Inputs
 from lumaframe.training import recipes, trainer
-from lumaframe.training.network import Model, Network
 from lumaframe.training.run import TrainingRun
 from lumaframe.training.run_folder import RunFolder
 from lumaframe.training.schedule import Schedule
