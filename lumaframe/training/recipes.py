@@ -83,9 +83,13 @@ class Recipe:
         return replace(self, network=network, rule=replace(self.rule, **of_rule), **changes)
 
     def trial(self, **changes) -> Recipe:
-        """As ``adjusted``, on replicas that take local steps and multiply with the table."""
-        scaled_out = {"towers": 1, "replicas": 8, "local_steps": 10, "scale_out": True}
-        return self.adjusted(**scaled_out | changes)
+        """As ``adjusted``, for a short run that still meets every example.
+
+        Its batches come from shuffled epochs, and its replicas multiply with the table.
+        """
+        order = "shuffled" if self.order == "random" else self.order
+        layout = dict(order=order, towers=1, replicas=8, local_steps=10, scale_out=True)
+        return self.adjusted(**layout | changes)
 
 
 def _stack(activation: str, *plan, then=(), **settings) -> list:
@@ -269,15 +273,15 @@ WIDE_NET = Recipe(
     towers=5,
 )
 
-# Trials keep each recipe's layers, batches and distortions, but are narrow, short and fast.
+# Trials keep each recipe's layers, batch size and distortions, but are narrow and short.
 CONVNET_TRIAL = CONVNET.trial(width=0.1, dropout=0.25, steps=30, rate=0.003)
-CONVNET_SHARDED_TRIAL = CONVNET_SHARDED.adjusted(
-    width=0.05, dropout=0.25, steps=16, rate=0.004, scale_out=True
+CONVNET_SHARDED_TRIAL = CONVNET_SHARDED.trial(
+    width=0.05, dropout=0.25, steps=16, rate=0.004, towers=4, replicas=1, local_steps=1
 )
 SIGMOID_NET_TRIAL = SIGMOID_NET.trial(width=0.05, steps=30, rate=0.005)
 ALLCONV_ELU_TRIAL = ALLCONV_ELU.trial(width=1 / 12, dropout=0.1, steps=50, rate=0.06)
-ALLCONV_RELU_TRIAL = ALLCONV_RELU.adjusted(
-    width=1 / 12, dropout=0.1, steps=40, rate=0.05, scale_out=True
+ALLCONV_RELU_TRIAL = ALLCONV_RELU.trial(
+    width=1 / 12, dropout=0.1, steps=40, rate=0.05, towers=8, replicas=1, local_steps=1
 )
 ALLCONV_NESTEROV_TRIAL = ALLCONV_NESTEROV.trial(
     width=1 / 12, dropout=0.1, epochs=5, steps=60, replicas=2, rate=0.02, start="mirrored"

@@ -51,29 +51,43 @@ class Schedule:
 
     def between(self, first: int, end: int) -> DataFrame:
         """The key, ``step``, ``worker``, ``draw`` (batch) and ``slot`` of these steps' examples."""
-        recipe, per_epoch = self.recipe, self.steps_per_epoch
-        if recipe.order == "random":
-            size = min(recipe.batch_size, self.population)
-            size -= size % recipe.towers if size > recipe.towers else 0
-            draws = range(first * self.replicas, end * self.replicas)
-            numbered = number_rows(self._keys, self.key)
-            rows = draw_minibatches(numbered, self.population, size, draws, recipe.seed)
+        draws, towers = range(first * self.replicas, end * self.replicas), self.recipe.towers
+        if self.recipe.order == "random":
+            rows = self._independent_batches(draws)
+        elif self.recipe.order == "shuffled" and not self.recipe.epochs:
+            rows = self._unbroken_batches(draws)
         else:
-            epochs = range(first // per_epoch, (end - 1) // per_epoch + 1)
-            draw = F.expr(f"bigint(epoch) * {per_epoch * self.replicas} + batch_no")
-            rows = self._epoch_batches(epochs).withColumn("draw", draw)
-        return rows.selectExpr(
+            rows = self._batches_by_epoch(draws)
+        return rows.where(f"draw >= {draws.start} AND draw < {draws.stop}").selectExpr(
             *self.key,
             f"draw DIV {self.replicas} AS step",
-            f"draw % {self.replicas} * {recipe.towers} + slot % {recipe.towers} AS worker",
+            f"draw % {self.replicas} * {towers} + slot % {towers} AS worker",
             "draw",
             "slot",
-        ).where(f"step >= {first} AND step < {end}")
+        )
 
-    def _epoch_batches(self, epochs: range) -> DataFrame:
+    def _independent_batches(self, draws: range) -> DataFrame:
+        size, towers = min(self.recipe.batch_size, self.population), self.recipe.towers
+        size -= size % towers if size > towers else 0
+        numbered = number_rows(self._keys, self.key)
+        return draw_minibatches(numbered, self.population, size, draws, self.recipe.seed)
+
+    def _unbroken_batches(self, draws: range) -> DataFrame:
+        """Shuffled epochs laid end to end, so that every batch is full."""
+        size, count = self.recipe.batch_size, self.population
+        epochs = range(draws.start * size // count, (draws.stop * size - 1) // count + 1)
+        rows = epoch_orders(self._keys, self.key, epochs, self.recipe.seed)
+        place = f"(epoch * {count}L + pos)"
+        return rows.selectExpr("*", f"{place} DIV {size} AS draw", f"int({place} % {size}) AS slot")
+
+    def _batches_by_epoch(self, draws: range) -> DataFrame:
+        """Every epoch starts with a step of its own, and its last batch may be short."""
+        size, per_epoch = self.recipe.batch_size, self.steps_per_epoch * self.replicas
+        epochs = range(draws.start // per_epoch, (draws.stop - 1) // per_epoch + 1)
         if self.recipe.order == "fixed":
             numbers = F.sequence(F.lit(epochs[0]), F.lit(epochs[-1]))
-            return self._keys.withColumn("epoch", F.explode(numbers))
-        size = self.recipe.batch_size
-        places = {"batch_no": F.expr(f"pos DIV {size}"), "slot": F.expr(f"int(pos % {size})")}
-        return epoch_orders(self._keys, self.key, epochs, self.recipe.seed).withColumns(places)
+            rows = self._keys.withColumn("epoch", F.explode(numbers))
+        else:
+            rows = epoch_orders(self._keys, self.key, epochs, self.recipe.seed)
+            rows = rows.selectExpr("*", f"pos DIV {size} AS batch_no", f"int(pos % {size}) AS slot")
+        return rows.withColumn("draw", F.expr(f"epoch * {per_epoch}L + batch_no"))

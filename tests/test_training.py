@@ -155,12 +155,29 @@ def test_scaling_out_covers_the_table_in_a_fixed_number_of_steps(spark):
     assert max(Counter((row["step"], row["worker"]) for row in rows).values()) == 50
 
 
+def test_a_trial_meets_every_example_in_full_batches(spark):
+    schedule = Schedule(spark.range(30_011), ["id"], recipes.CONVNET_TRIAL)
+    rows = rows_of(schedule.between(0, schedule.steps))
+    assert {row["id"] for row in rows} == set(range(30_011))
+    assert set(Counter((row["step"], row["worker"]) for row in rows).values()) == {100}
+
+
+@pytest.mark.parametrize("changes", [{"order": "random"}, {}, {"epochs": 3}])
+def test_a_schedule_is_the_same_in_pieces(spark, changes):
+    recipe = recipes.CONVNET_TRIAL.adjusted(steps=9, replicas=2, **changes)
+    schedule = Schedule(spark.range(457), ["id"], recipe)
+    pieces = rows_of(schedule.between(0, 4)) + rows_of(schedule.between(4, 9))
+    assert_same_rows(schedule.between(0, 9), pieces)
+
+
 def test_four_equal_shards_give_the_update_of_one(spark, odd):
     recipe = recipes.CONVNET_SHARDED_TRIAL.adjusted(
         steps=2, batch_size=40, method="descent", rate=0.1
     )
-    shards = Schedule(spark.range(39), ["id"], recipe).between(0, 1).groupBy("worker").count()
-    assert sorted(shards.collect()) == [(worker, 9) for worker in range(4)]
+    for order, size in (("random", 9), ("shuffled", 10)):
+        first_step = Schedule(spark.range(39), ["id"], recipe.adjusted(order=order)).between(0, 1)
+        shards = first_step.groupBy("worker").count()
+        assert sorted(shards.collect()) == [(worker, size) for worker in range(4)]
 
     examples = trainable_records(spark, odd)
     weights = starting_weights(recipe.network, recipe.start, recipe.seed)
