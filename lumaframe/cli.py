@@ -61,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
         inputs = command.add_argument_group("inputs", inspect.getdoc(Inputs))
         for field in dataclasses.fields(Inputs):
             inputs.add_argument(_flag(field.name), nargs="+" if field.default == () else None)
-        command.add_argument("--output", help="folder for the job's outputs and its result table")
+        command.add_argument("--output", help="folder for the job's outputs, or else its result")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser
@@ -73,7 +73,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(job).parameters
     input_names = {field.name for field in dataclasses.fields(Inputs)} & options.keys()
     inputs = Inputs(**{name: options.pop(name) for name in input_names})
-    output = options.get("output") if "output" in parameters else options.pop("output", None)
+    result_folder = None if "output" in parameters else options.pop("output", None)
     if "recipe" in parameters:
         recipe = RECIPES.get(options.get("recipe"), parameters["recipe"].default)
         options["recipe"] = recipe.adjusted(**dict(options.pop("set", [])))
@@ -82,8 +82,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("lumaframe").setLevel(logging.INFO)
     spark = _session(job.__name__)
     result = job(spark, inputs, **options)
-    if output:
-        result = store_table(result, Location.resolve(spark, output), "result")
+    if result_folder:
+        result = store_table(result, Location.resolve(spark, result_folder), "result")
     result.show(truncate=40)
 
 
@@ -106,7 +106,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
     elif parameter.annotation is bool:
         command.add_argument(_flag(parameter.name), action=argparse.BooleanOptionalAction)
-    elif parameter.name != "output" and parameter.kind != parameter.VAR_KEYWORD:
+    elif parameter.name != "output":
         kind = (*typing.get_args(parameter.annotation), parameter.annotation)[0]
         command.add_argument(_flag(parameter.name), type=kind, help=f"default: {parameter.default}")
 

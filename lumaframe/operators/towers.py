@@ -59,6 +59,7 @@ def histograms(tensors: DataFrame, bins: int = 10) -> DataFrame:
         highest={"high": F.array_max("vals").cast("double") + 0.0},
     )
     place = f"if(high = low, 0, least({bins - 1}, int({bins} * (value - low) / (high - low))))"
+    # A row reports its dropped values with its first element, or by itself if it has none left.
     binned = (
         ranged.where(F.isnotnull("low"))
         .withColumn("dropped", F.expr("length - array_size(vals)"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumaframe.functions.scores import is_class, predicted_class, softmax
+from lumaframe.location import Location
 from lumaframe.operators import scoring
 from lumaframe.operators.images import is_trainable
 from lumaframe.operators.ordering import stretch_number
@@ -12,7 +13,7 @@ from lumaframe.plans.common import sound_images, train_lines_by_position, traina
 from lumaframe.runtime import Output, output_folder
 from lumaframe.sources.inputs import Source, read_table
 from lumaframe.sources.models import latest_model
-from lumaframe.sources.tables import no_rows, store_table
+from lumaframe.sources.tables import no_rows, store_table, table_path
 from lumaframe.streaming.checkpoints import evaluation_log
 from lumaframe.training.full_batch import descend
 from lumaframe.training.updates import UpdateRule
@@ -90,7 +91,7 @@ def descend_with_adam(
     updates: int = 20,
     rate: float = 0.0002,
 ) -> DataFrame:
-    """Train a released network further on the whole train split, and return its learning curve.
+    """Train a released network further on the whole train split, and store its learning curve.
 
     Nothing is random, so the curve repeats on any cluster and after any stop.
     """
@@ -101,4 +102,6 @@ def descend_with_adam(
     folder = output_folder(spark, output, "descent")
     curve = descend(examples, model, rule, updates, folder) if model else []
     points = [dict(zip(_CURVE.names, point)) for point in curve]
-    return spark.createDataFrame(pa.Table.from_pylist(points, _CURVE))
+    path = table_path(folder, "learning_curve")
+    Location(path).write_arrow(pa.Table.from_pylist(points, _CURVE))
+    return spark.read.parquet(path)

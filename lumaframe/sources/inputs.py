@@ -47,6 +47,16 @@ class Inputs:
     models: str | None = None
     whitened: str | None = None
 
+    def __post_init__(self):
+        for lists, labels in (
+            (self.train_lists, self.train_labels),
+            (self.test_lists, self.test_labels),
+        ):
+            if isinstance(lists, str) or isinstance(labels, str):
+                raise TypeError("give id lists and label files as lists of paths")
+            if lists and len(labels) > len(lists):
+                raise ValueError("there are more label files than id lists")
+
     @classmethod
     def of(cls, source: Source) -> Inputs:
         return source if isinstance(source, Inputs) else cls(tables=str(source))

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from lumaframe import cli
@@ -14,6 +17,11 @@ def test_help(capsys, command):
     assert ("--train-lists" if command else "stream_run_monitor") in capsys.readouterr().out
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^### `(\w+)`", catalogue, re.MULTILINE) == list(cli.JOBS)
+
+
 def test_a_job_on_text_files_stores_its_result(spark, tmp_path):
     (tmp_path / "ids.txt").write_text("007\n")
     inputs = ["--train-lists", str(tmp_path / "ids.txt")]

@@ -166,6 +166,13 @@ def test_jobs_run_on_plain_files(spark, plain_files):
     ]
 
 
+def test_label_files_that_cannot_line_up_are_refused():
+    with pytest.raises(ValueError, match="more label files"):
+        Inputs(train_lists=["a.txt"], train_labels=["b.txt", "c.txt"])
+    with pytest.raises(TypeError):
+        Inputs(train_lists="a.txt")
+
+
 def test_a_list_that_is_read_in_many_splits_keeps_its_order(spark, tmp_path):
     ids = [f"{n * 7919 % 10007:05d}" for n in range(5000)]
     (tmp_path / "ids.txt").write_text("\n".join(ids))
