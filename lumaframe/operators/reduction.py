@@ -4,6 +4,7 @@ Each task folds its rows into partial sums. Partials are shuffled by key and add
 so neither a task nor the application ever holds more than one model's worth of them.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -36,13 +37,14 @@ def sum_by_key(
     finish: Callable[[int, np.ndarray], pa.RecordBatch],
     schema: str,
     dtype=np.float64,
+    max_tasks: float = math.inf,
 ) -> DataFrame:
     """Add up the vectors that ``partials`` yields per task, and ``finish`` each key's total."""
 
     def add_up(batches: Batches) -> Batches:
         return (finish(key, total) for key, total in _totals(batches, dtype))
 
-    bounded = rows.coalesce(WAVES * shuffle_width(rows.sparkSession))
+    bounded = rows.coalesce(min(max_tasks, WAVES * shuffle_width(rows.sparkSession)))
     shuffled = (
         _partial_rows(bounded, partials, dtype)
         .withColumn("task", F.spark_partition_id())

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lumaframe.cli import JOBS
+from lumaframe.operators.whitening import feature_covariance
 from tests.support.tables import sql_settings
 
 
@@ -67,6 +68,12 @@ def test_pixels_are_shuffled_at_most_once(plan_of, job, carries_pixels):
     assert ["pixels" in columns for columns in shuffles(plan_of(job))] == carries_pixels
 
 
+def test_few_rows_make_few_partial_matrices(spark, capsys):
+    rows = spark.range(0, 10, 1, 10).selectExpr("array_repeat(double(id), 100) AS v")
+    feature_covariance(rows, "v", 100, n_rows=10).explain()
+    assert re.findall(r"Coalesce (\d+)", capsys.readouterr().out) == ["1"]
+
+
 def test_scans_read_only_what_is_needed(plan_of):
     assert "file_bytes" not in plan_of("audit_image_lists")
     assert "EqualTo(tag,step_seconds)" in plan_of("training_throughput")
