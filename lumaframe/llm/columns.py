@@ -36,11 +36,12 @@ def fold(folds: int) -> Column:
 
 
 def unpack_row(packed: DataFrame, **added: Column) -> DataFrame:
-    """The fields of the struct ``row``, followed by ``added``, which replace their namesakes.
+    """The fields of the struct ``row``, with the ``added`` columns in place of namesakes or last.
 
     Operators carry a caller's columns in that struct, where no name can clash with their own.
     """
-    names = [name for name in packed.schema["row"].dataType.names if name.lower() not in added]
+    fields = packed.schema["row"].dataType.names
+    names = [name.lower() if name.lower() in added else name for name in fields]
     columns = {name: F.col("row")[name] for name in names} | added
     return packed.select(*[column.alias(name) for name, column in columns.items()])
 

@@ -9,17 +9,22 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumaframe.llm.columns import ascii_lower
+from lumaframe.llm.columns import ascii_lower, fold
 from lumaframe.llm.decontamination import decontaminate
 from lumaframe.llm.exact_dedup import find_exact_copies
+from lumaframe.llm.extraction import extract_main_text
+from lumaframe.llm.jaccard import jaccard_join
+from lumaframe.llm.language import fit_language_model
 from lumaframe.llm.line_dedup import drop_repeated_lines
 from lumaframe.llm.packing import cut_documents, pack_pieces
 from lumaframe.llm.token_files import read_token_files, write_token_files
 from lumaframe.llm.tokenizing import TextEncoder
+from lumaframe.llm.toxicity import fit_toxicity_model
 from lumaframe.runtime import Output, output_folder, spread
 from lumaframe.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -31,6 +36,23 @@ def equivalent_sql(job: str) -> str:
     return (resources.files(__package__) / "sql" / f"{job}.sql").read_text()
 
 
+def identify_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Predict the language of every document, with a model that never saw a fifth of them.
+
+    Columns: doc_id, held_out, lang_pred, score, family.
+    """
+    docs, held_out = read_table(spark, source, "documents"), fold(5).eqNullSafe(0)
+    model = fit_language_model(docs.where(~held_out))
+    guesses = spread(docs.select("doc_id", "text")).withColumn("guess", model.predict())
+    return guesses.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("guess.lang").alias("lang_pred"),
+        "guess.score",
+        "guess.family",
+    )
+
+
 def export_token_ids(
     spark: SparkSession, source: str, output: Output = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -45,6 +67,15 @@ def export_token_ids(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def link_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Link the documents that have nine tenths of their three-word shingles in common.
+
+    Columns: doc_id, n_shingles, component_id, n_links.
+    """
+    docs = read_table(spark, source, "documents")
+    return jaccard_join(docs, shingle_words=3, threshold=0.9).drop("kept", "row_key")
+
+
 def find_benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Find the documents that hold ten words in a row of a benchmark item, or all of a shorter one.
 
@@ -71,6 +102,18 @@ def dedup_documents(spark: SparkSession, source: str) -> DataFrame:
     return find_exact_copies(docs, keep="largest", normalize=ascii_lower)
 
 
+def score_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity, with a model that never saw a third of the labels.
+
+    Columns: doc_id, held_out, score, predicted (1 from a score of 0.7).
+    """
+    docs, held_out = read_table(spark, source, "documents"), fold(3).eqNullSafe(1)
+    model = fit_toxicity_model(docs, read_table(spark, source, "labels").where(~held_out))
+    texts = spread(docs.select("doc_id", "text"))
+    scored = texts.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def dedup_lines(spark: SparkSession, source: str) -> DataFrame:
     """Drop the lines of 40 or more characters that five or more documents share.
 
@@ -96,3 +139,11 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     pieces = cut_documents(docs, encoder, SEQUENCE_TOKENS)
     digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(digested, SEQUENCE_TOKENS).pieces
+
+
+def extract_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Extract the article of every web page.
+
+    Columns: page_id, url, text, n_chars.
+    """
+    return extract_main_text(read_table(spark, source, "pages"))
