@@ -14,13 +14,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from lumaframe.batches import Batches
 from lumaframe.llm.words import (
     CHUNK_BYTES,
     WordMemo,
-    bounds_of,
     byte_lengths,
     cut_bytes,
     is_among,
@@ -30,9 +30,6 @@ from lumaframe.llm.words import (
 
 ID_TYPE = np.dtype("<u4")
 
-# Few enough for the library's results to stay in the processor's cache.
-_STRINGS_PER_CALL = 16
-
 # Tokenizer steps that never look across the end of a word.
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
@@ -47,6 +44,8 @@ _WORDWISE_PRE_TOKENIZERS = [
     [_WORD_SPLIT | {"invert": True}, _BYTE_LEVEL | {"use_regex": False}],
 ]
 
+# Latin and Cyrillic letters that stay single letters under those steps.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x130), *range(0x400, 0x460)])))
 _LETTERS = bytes(code for code in range(128) if chr(code).isalpha())
 _VISIBLE = bytes(range(0x21, 0x7F))
 # First bytes of the two- and three-byte characters among which there is no white space.
@@ -122,14 +121,30 @@ class TextEncoder:
     def _memo(self) -> WordMemo:
         return WordMemo(self._encode_each)
 
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """What the steps before the model make of each plain letter, and of a leading blank."""
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spell(text: str) -> str:
+            normalized = normalizer.normalize_str(text) if normalizer else text
+            return pre_tokenizer.pre_tokenize_str(normalized)[0][0]
+
+        letters = {ord(letter): spell(letter) for letter in _PLAIN_LETTERS}
+        return letters | {ord(" "): spell(" a").removesuffix(spell("a"))}
+
     def _encode_each(self, strings: pa.Array) -> pa.Array:
-        texts, encode = strings.to_numpy(zero_copy_only=False), self._tokenizer.encode_batch_fast
+        """Plain words are never split, so they go straight to the model, at a third of the cost."""
+        encode, tokenize = self._tokenizer.encode_batch_fast, self._tokenizer.model.tokenize
+        plain = pc.match_substring_regex(strings, f"^ ?[{_PLAIN_LETTERS}]+$")
+        plain = plain.to_numpy(zero_copy_only=False) & self._wordwise
         ids, bounds = array("I"), array("i", [0])
-        for start in range(0, len(texts), _STRINGS_PER_CALL):
-            some = texts[start : start + _STRINGS_PER_CALL].tolist()
-            for encoding in encode(some, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
-                bounds.append(len(ids))
+        for text, is_plain in zip(strings.to_numpy(zero_copy_only=False), plain.tolist()):
+            if is_plain:
+                ids.fromlist([token.id for token in tokenize(text.translate(self._spelling))])
+            else:
+                ids.fromlist(encode([text], add_special_tokens=False)[0].ids)
+            bounds.append(len(ids))
         return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids))
 
 
