@@ -41,11 +41,15 @@ class Noise(NamedTuple):
 
 
 class Pass(NamedTuple):
-    """A layer's output, and the maps from that output's gradient to the other gradients."""
+    """A layer's output, and the maps from that output's gradient to the other gradients.
+
+    A dense layer also gives its flattened ``inputs``.
+    """
 
     output: np.ndarray
     input_gradient: Callable[[np.ndarray], np.ndarray]
     param_gradients: Callable[[np.ndarray], dict] = lambda dy: {}
+    inputs: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -102,6 +106,7 @@ class Dense:
             (flat @ matrix + params["bias"])[:, None, None],
             lambda dy: (dy[:, 0, 0] @ matrix.T).reshape(x.shape),
             lambda dy: {"weights": flat.T @ dy[:, 0, 0], "bias": dy[:, 0, 0].sum(axis=0)},
+            flat,
         )
 
 

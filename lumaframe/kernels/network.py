@@ -139,9 +139,18 @@ class Model:
         return (np.logaddexp(0, scores) - scores * targets).mean(axis=1), slopes
 
     def add_gradient(
-        self, images: np.ndarray, labels: np.ndarray, total: np.ndarray, noise: Noise = Noise()
+        self,
+        images: np.ndarray,
+        labels: np.ndarray,
+        total: np.ndarray,
+        noise: Noise = Noise(),
+        factors: dict[int, list] | None = None,
     ) -> np.ndarray:
-        """Add the summed loss's gradient to ``total``; return (loss, right answers, examples)."""
+        """Add the summed loss's gradient to ``total``; return (loss, right answers, examples).
+
+        For the dense layers in ``factors``, the weights' gradient isn't formed. The layer's list
+        gets a matrix instead, with every example's inputs and slopes side by side.
+        """
         # Normalising by the batch's moments couples its rows, so it must go through in one piece.
         coupled = noise.rows is not None and self.network.spans("mean")
         rows = len(images) if coupled else self.network.rows_per_pass
@@ -151,7 +160,7 @@ class Model:
             passes = list(self._forward(images[part], seeds))
             scores = self._sign * passes[-1].output.reshape(len(labels[part]), -1)
             losses, slopes = self.losses(scores, labels[part])
-            self._backward(passes, self._sign * slopes, total)
+            self._backward(passes, self._sign * slopes, total, factors or {})
             tally += losses.sum(), (scores.argmax(axis=1) == labels[part]).sum(), len(losses)
         return tally
 
@@ -174,14 +183,20 @@ class Model:
             x = activate(done.output)
             yield done._replace(output=x)
 
-    def _backward(self, passes: list[Pass], slopes: np.ndarray, total: np.ndarray) -> None:
+    def _backward(
+        self, passes: list[Pass], slopes: np.ndarray, total: np.ndarray, factors: dict[int, list]
+    ) -> None:
         network, gradient = self.network, slopes.reshape(passes[-1].output.shape)
         first_weighted, sums = network.params[0].layer_no, network.unpack(total)
         for layer_no in reversed(range(first_weighted, len(passes))):
             done, (_, slope) = passes[layer_no], ACTIVATIONS[network.layers[layer_no].activation]
             gradient = gradient * slope(done.output)
-            for name, values in done.param_gradients(gradient).items():
-                sums[layer_no][name] += values
+            if layer_no in factors:
+                factors[layer_no].append(np.hstack([done.inputs, gradient[:, 0, 0]]))
+                sums[layer_no]["bias"] += gradient[:, 0, 0].sum(axis=0)
+            else:
+                for name, values in done.param_gradients(gradient).items():
+                    sums[layer_no][name] += values
             if layer_no > first_weighted:
                 gradient = done.input_gradient(gradient)
 

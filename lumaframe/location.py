@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from os import PathLike
 from urllib.parse import urlsplit
@@ -57,8 +58,19 @@ class Location:
             file.seek(offset)
             return file.read(length)
 
+    def read_buffer(self) -> pa.Buffer:
+        """The whole file. A mounted one is mapped, so that a machine's tasks share one copy."""
+        file_system, path = self._connect()
+        is_mounted = file_system.type_name == "local"
+        with pa.memory_map(path) if is_mounted else file_system.open_input_file(path) as file:
+            return file.read_buffer()
+
     def write_bytes(self, content: bytes | pa.Buffer) -> None:
         """Write the file so that readers see either all of it or nothing."""
+        self.write_parts([content])
+
+    def write_parts(self, parts: Iterable[bytes | pa.Buffer]) -> None:
+        """As ``write_bytes``, for content that need not be in memory all at once."""
         file_system, path = self._connect()
         draft = path
         if file_system.type_name in _SHOWS_PARTIAL_FILES:
@@ -66,7 +78,8 @@ class Location:
             file_system.create_dir(folder)
             draft = f"{folder}/.{uuid.uuid4().hex}.partial"
         with file_system.open_output_stream(draft, compression=None) as file:
-            file.write(content)
+            for part in parts:
+                file.write(part)
         if draft != path:
             file_system.move(draft, path)
 

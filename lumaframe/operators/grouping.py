@@ -25,6 +25,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], *recency: str) -> DataFr
     return rows.groupBy(*key).agg(*[F.max_by(name, newest).alias(name) for name in values])
 
 
+def fingerprint(rows: DataFrame, *columns: str) -> str:
+    """A short text that changes with the values in these columns, but not with the rows' order."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(38, 0)"))
+    return "{} rows, hash {}".format(*rows.agg(F.count("*"), total).first())
+
+
 def with_group_values(rows: DataFrame, values: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the columns of ``values``, which has at most one row per ``key``; else nulls.
 
@@ -63,13 +69,28 @@ def lookup_join(
     """
     if fits_broadcast(table):
         return rows.join(table, key, how)
-    tag, counted = F.xxhash64(key), rows if count_in is None else count_in
-    frequent = counted.groupBy(tag.alias("tag")).count().where(F.col("count") > HOT_KEY_ROWS)
-    hot = [row.tag for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    hot = hot_keys(rows if count_in is None else count_in, key)
+    return salted_join(rows, table, key, spread_by, hot, how)
+
+
+def hot_keys(rows: DataFrame, key: str) -> list[int]:
+    """The hashes of the most frequent values of ``key``, if they are frequent enough to matter."""
+    frequent = rows.groupBy(F.xxhash64(key).alias("tag")).count().where(f"count > {HOT_KEY_ROWS}")
+    return [row.tag for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    hot: Sequence[int],
+    how: str = "inner",
+) -> DataFrame:
+    """As ``lookup_join``, for a caller that knows the ``hot_keys`` of ``rows`` already."""
     if not hot:
         return rows.join(table, key, how)
-
-    salts = F.when(tag.isin(hot), _salt_count(rows)).otherwise(1)
+    salts = F.when(F.xxhash64(key).isin(hot), _salt_count(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")

@@ -67,8 +67,8 @@ def collect_sum(
     collected as they are. Terms may be overwritten.
     """
     tasks = WAVES * shuffle_width(rows.sparkSession) if partitions is None else partitions
-    direct = tasks * length * np.dtype(dtype).itemsize <= DIRECT_BYTES
-    block = length if direct else block_length(length)
+    n_bytes = tasks * length * np.dtype(dtype).itemsize
+    block = length if n_bytes <= DIRECT_BYTES else block_length(length)
 
     def partials(batches: Batches) -> KeyedVectors:
         total = None
@@ -77,20 +77,29 @@ def collect_sum(
         if total is not None:
             yield from ((start, total[start : start + block]) for start in range(0, length, block))
 
-    def as_row(start: int, total: np.ndarray) -> pa.RecordBatch:
-        return _vector_row(start, total, dtype)
-
-    if direct:
-        bounded = rows.coalesce(tasks) if partitions is None else rows
-        blocks = _partial_rows(bounded, partials, dtype)
-    else:
-        blocks = sum_by_key(rows, partials, as_row, _PARTIALS, dtype)
+    bounded = rows.coalesce(tasks) if partitions is None else rows
     result = np.zeros(length, dtype)
-    for start, total in _totals(blocks.toArrow().to_batches(), dtype):
+    for start, total in collect_totals(bounded, partials, n_bytes, dtype).items():
         result[start : start + block] = total
     return result
 
 
+def collect_totals(
+    rows: DataFrame, partials: Callable[[Batches], KeyedVectors], n_bytes: int, dtype=np.float64
+) -> dict[int, np.ndarray]:
+    """Each key's sum of the vectors that ``partials`` yields, which have ``n_bytes`` in all."""
+
+    def as_row(key: int, total: np.ndarray) -> pa.RecordBatch:
+        return _vector_row(key, total, dtype)
+
+    if n_bytes <= DIRECT_BYTES:
+        vectors = _partial_rows(rows, partials, dtype)
+    else:
+        vectors = sum_by_key(rows, partials, as_row, _PARTIALS, dtype)
+    in_order = vectors.toArrow().sort_by("key").to_batches()
+    return {key: total.astype(dtype) for key, total in _totals(in_order, dtype)}
+
+
 def _partial_rows(rows: DataFrame, partials: Callable[[Batches], KeyedVectors], dtype) -> DataFrame:
     def fold(batches: Batches) -> Batches:
         return (_vector_row(key, vector, dtype) for key, vector in partials(batches))

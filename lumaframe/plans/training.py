@@ -1,7 +1,9 @@
 """Jobs that train a network and return its predictions.
 
-Each runs a trial recipe by default; pass the full one from ``lumaframe.training.recipes`` for a
-real run. ``output`` is the run's folder. A job that finds a checkpoint there goes on from it.
+Each runs its full recipe by default, which takes hours or days; ``trials`` has short forms.
+``output`` is the run's folder. A job that finds a checkpoint of the same settings and fit rows
+there goes on from it, and refuses any other. What happens every so many steps also happens at
+the end.
 """
 
 from dataclasses import replace
@@ -13,7 +15,9 @@ from pyspark.sql import functions as F
 from lumaframe.functions.arrays import is_vector
 from lumaframe.functions.pixels import to_channel_last
 from lumaframe.functions.random import KeyedRandom
+from lumaframe.location import Location
 from lumaframe.operators import lists, logs
+from lumaframe.operators.grouping import fingerprint
 from lumaframe.operators.images import is_trainable, sound_records
 from lumaframe.operators.ordering import number_rows
 from lumaframe.operators.splits import after_share_of_batch, assign_batches, exact_sample, role
@@ -24,10 +28,11 @@ from lumaframe.schema import IMAGE, LINE_KEY
 from lumaframe.sources.inputs import Source, prepared_records, read_table
 from lumaframe.sources.models import release_model
 from lumaframe.sources.tables import finished_splits
-from lumaframe.sources.text import report, write_lines
+from lumaframe.sources.text import log, report, write_lines
 from lumaframe.training import recipes
 from lumaframe.training.recipes import Recipe
 from lumaframe.training.run import PREDICTION_TEXT, TrainingRun
+from lumaframe.training.run_folder import RunFolder
 
 RECORD_KEY = ["record_id"]
 _ALL_RECORDS = ["record_id", "split", "label", "role", "prediction"]
@@ -39,46 +44,88 @@ def train_convnet_and_predict(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    recipe: Recipe = recipes.CONVNET_TRIAL,
+    recipe: Recipe = recipes.CONVNET,
+    log_every: int = 100,
+    predict_every: int = 5_000,
 ) -> DataFrame:
     """Train the main network on shifted and mirrored images, and predict all records."""
     records, recipe = _records(spark, source, recipe)
     examples = _with_holdout(records, RECORD_KEY, recipe.seed, stratified=True)
     run = TrainingRun(examples, RECORD_KEY, recipe, output_folder(spark, output, "convnet"))
     for progress in run.steps():
-        if progress.due(100):
+        if progress.due(log_every):
             run.log_holdout_accuracy()
-            run.log_losses(progress, 100, logs.TRAINING_LOSS_LINE)
-        if progress.due(5_000):
+            run.log_loss(progress, logs.TRAINING_LOSS_LINE)
+        if progress.due(predict_every):
             run.write_test_predictions()
             run.save()
+    run.write_test_predictions()
     return run.predictions().select(_ALL_RECORDS)
 
 
+def train_convnet_full_width(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    recipe: Recipe = recipes.CONVNET,
+    log_every: int = 100,
+    predict_every: int = 5_000,
+) -> DataFrame:
+    """Train the main network and return its history: every step's records, loss and accuracy.
+
+    Steps count from 0 here. The holdout is judged after those that ``log_every`` divides.
+    """
+    records, recipe = _records(spark, source, recipe)
+    examples = _with_holdout(records, RECORD_KEY, recipe.seed, stratified=True)
+    folder = output_folder(spark, output, "convnet-history")
+    run = TrainingRun(examples, RECORD_KEY, recipe, folder, score_fit_rows=False)
+    history = run.notes.setdefault("history", [])
+    for progress in run.steps():
+        log.info(run.speed_line(progress))
+        step, percent = progress.step - 1, None
+        if step % log_every == 0 or progress.is_last:
+            percent = run.log_holdout_accuracy()
+            run.log_loss(progress, logs.TRAINING_LOSS_LINE)
+        history.append([step, recipe.network.size, progress.loss, percent])
+        if progress.due(predict_every):
+            run.write_test_predictions()
+            run.save()
+    run.write_test_predictions()
+
+    drawn = run.schedule.between(0, run.step).groupBy(F.col("step").cast("int").alias("step"))
+    figures = "step int, parameters bigint, loss double, holdout_accuracy double"
+    batches = drawn.agg(F.sort_array(F.collect_list("record_id")).alias("record_ids"))
+    return batches.join(spark.createDataFrame(history, figures), "step")
+
+
 def train_convnet_sharded(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    recipe: Recipe = recipes.CONVNET_SHARDED_TRIAL,
+    recipe: Recipe = recipes.CONVNET_SHARDED,
+    log_every: int = 100,
+    predict_every: int = 5_000,
 ) -> DataFrame:
     """Train the main network on batches of 500, averaging four shards' gradients in every step."""
-    return train_convnet_and_predict(spark, source, output, recipe)
+    if recipe.batch_size % recipe.towers:
+        raise ValueError(f"{recipe.batch_size} images don't form {recipe.towers} equal shards")
+    return train_convnet_and_predict(spark, source, output, recipe, log_every, predict_every)
 
 
 def preprocess_train_and_predict(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    recipe: Recipe = recipes.CONVNET_TRIAL,
+    recipe: Recipe = recipes.CONVNET,
+    log_every: int = 100,
+    save_every: int = 5_000,
 ) -> DataFrame:
     """From lists and PNG files to predictions: whiten, train the main network, score the test list.
 
     A test line without a usable image keeps its place, with no prediction.
     """
     folder = output_folder(spark, output, "end-to-end")
-    tensors = finished_splits(spark, folder, "whitened")
-    if tensors is None:
-        tensors = preprocess_and_whiten(spark, source, folder)
+    tensors = _current_tensors(spark, source, folder)
     labels = lists.listed_labels(read_table(spark, source, "label_lines"))
     pixels = to_channel_last(F.col("whitened").cast("array<float>"), "array<float>")
     lines = tensors.join(labels, LINE_KEY, "left").select(
@@ -88,41 +135,37 @@ def preprocess_train_and_predict(
 
     run = TrainingRun(examples, LINE_KEY, _for_tensors(recipe), folder, score_fit_rows=False)
     for progress in run.steps():
-        if progress.due(100):
+        if progress.due(log_every):
             run.log_holdout_accuracy()
-            run.log_losses(progress, 100, logs.TRAINING_LOSS_LINE)
-        if progress.due(5_000):
+            run.log_loss(progress, logs.TRAINING_LOSS_LINE)
+        if progress.due(save_every):
             run.save()
-
-    test_lines = read_table(spark, source, "manifest_lines").where("split = 'test'")
-    predicted = materialize(
-        number_rows(test_lines.select(LINE_KEY), LINE_KEY)
-        .join(labels, LINE_KEY, "left")
-        .join(run.predictions("test").select(*LINE_KEY, "prediction"), LINE_KEY, "left")
-        .selectExpr(*LINE_KEY, "pos", "label", "prediction IS NOT NULL AS scored", "prediction")
+    return _predict_test_list(spark, source, run).selectExpr(
+        *LINE_KEY, "pos", "label", "prediction IS NOT NULL AS scored", "prediction"
     )
-    write_lines(predicted, "prediction", ["pos"], folder, PREDICTION_TEXT)
-    return predicted
 
 
 def train_allconv_resumable(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    recipe: Recipe = recipes.ALLCONV_ELU_TRIAL,
+    recipe: Recipe = recipes.ALLCONV_ELU,
+    log_every: int = 100,
     save_every: int = 1_000,
+    predict_every: int = 10_000,
 ) -> DataFrame:
     """Train the all-convolutional network with frequent checkpoints, and predict all records."""
     records, recipe = _records(spark, source, recipe)
     examples = _with_holdout(records, RECORD_KEY, recipe.seed, stratified=True)
     run = TrainingRun(examples, RECORD_KEY, recipe, output_folder(spark, output, "allconv"))
     for progress in run.steps():
-        if progress.due(100):
+        if progress.due(log_every):
             run.log_holdout_accuracy()
-        if progress.due(10_000):
+        if progress.due(predict_every):
             run.write_test_predictions()
         if progress.due(save_every):
             run.save()
+    run.write_test_predictions()
     return run.predictions().select(_ALL_RECORDS)
 
 
@@ -130,13 +173,15 @@ def train_allconv_from_files(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    recipe: Recipe = recipes.ALLCONV_RELU_TRIAL,
+    recipe: Recipe = recipes.ALLCONV_RELU,
     steps: int | None = None,
     towers: int | None = None,
     rate_decay: float | None = None,
     average_decay: float | None = None,
     weight_decay: float | None = None,
     activation: str | None = None,
+    log_every: int = 10,
+    save_every: int = 100,
 ) -> DataFrame:
     """Train the all-convolutional network straight from lists and PNG files, with summaries.
 
@@ -155,30 +200,70 @@ def train_allconv_from_files(
     examples = train_lines_by_position(spark, source)
     run = TrainingRun(examples, LINE_KEY, recipe, folder)
     for progress in run.steps():
-        run.log_speed(progress, every=10)
-        if progress.due(100):
+        if progress.due(log_every):
+            run.folder.log(run.speed_line(progress))
+        if progress.due(save_every):
             run.write_summaries(progress)
             release_model(run.model, folder, "allconv")
             run.save()
     return run.predictions().select(_TRAIN_LINES)
 
 
+def train_relu6_towers_and_predict(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    recipe: Recipe = recipes.ALLCONV_RELU6,
+    steps: int | None = None,
+    towers: int | None = None,
+    log_every: int = 50,
+    save_every: int = 1_000,
+) -> DataFrame:
+    """Train the ReLU6 network on the whole train list, and predict the test list from its average.
+
+    Every tower keeps its 100 images, so ``towers`` sets the batch's size. A test line without a
+    usable image keeps its place, with no prediction; so do all if there was nothing to train on.
+    """
+    batch_size = towers and towers * (recipe.batch_size // recipe.towers)
+    recipe = recipe.adjusted(steps=steps, towers=towers, batch_size=batch_size)
+    manifest, labels, files = (
+        read_table(spark, source, name) for name in ("manifest_lines", "label_lines", "image_files")
+    )
+    is_test = F.col("split") == "test"
+    lines = lists.pair_labels(manifest, labels, how="left").where(is_test | is_trainable())
+    usable = materialize(lists.listed_images(lines, files).where("status = 'ok'").drop("status"))
+    examples = spread(usable, *LINE_KEY).withColumn("role", role(is_test, "test"))
+
+    folder = output_folder(spark, output, "relu6-towers")
+    run = TrainingRun(examples, LINE_KEY, recipe, folder, score_fit_rows=False)
+    for progress in run.steps():
+        if progress.due(log_every):
+            run.folder.log(run.speed_line(progress))
+        if progress.due(save_every):
+            run.save()
+    return _predict_test_list(spark, source, run, if_untrained=False).drop("pos")
+
+
 def train_fractional_pool_net(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    recipe: Recipe = recipes.FRACTIONAL_NET_TRIAL,
+    recipe: Recipe = recipes.FRACTIONAL_NET,
+    log_every: int = 100,
+    predict_every: int = 10_000,
 ) -> DataFrame:
     """Train the fractional max-pooling network, and predict by averaging ten random passes."""
     records, recipe = _records(spark, source, recipe)
     examples = _with_holdout(records, RECORD_KEY, recipe.seed, stratified=True)
     run = TrainingRun(examples, RECORD_KEY, recipe, output_folder(spark, output, "fractional"))
     for progress in run.steps():
-        run.log_losses(progress, every=100)
-        if progress.due(10_000):
+        if progress.due(log_every):
+            run.log_loss(progress)
+        if progress.due(predict_every):
             run.log_holdout_accuracy()
             run.write_test_predictions()
             run.save()
+    run.write_test_predictions()
     return run.predictions().select(_ALL_RECORDS)
 
 
@@ -186,7 +271,9 @@ def train_batchnorm_net(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    recipe: Recipe = recipes.BATCHNORM_NET_TRIAL,
+    recipe: Recipe = recipes.BATCHNORM_NET,
+    log_every: int = 100,
+    save_every: int = 5_000,
 ) -> DataFrame:
     """Train the batch-normalised network on random crops, and score the central crops."""
     records, recipe = _records(spark, source, recipe)
@@ -194,9 +281,9 @@ def train_batchnorm_net(
     examples = _with_holdout(train, RECORD_KEY, recipe.seed, stratified=True)
     run = TrainingRun(examples, RECORD_KEY, recipe, output_folder(spark, output, "batchnorm"))
     for progress in run.steps():
-        if progress.due(100):
+        if progress.due(log_every):
             run.log_holdout_accuracy()
-        if progress.due(5_000):
+        if progress.due(save_every):
             run.save()
     return run.predictions().select(_TRAIN_RECORDS)
 
@@ -205,7 +292,8 @@ def train_sigmoid_net(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    recipe: Recipe = recipes.SIGMOID_NET_TRIAL,
+    recipe: Recipe = recipes.SIGMOID_NET,
+    predict_every: int = 5_000,
 ) -> DataFrame:
     """Train the network with independent sigmoid outputs on all train records; predict the test."""
     records, recipe = _records(spark, source, recipe)
@@ -213,10 +301,11 @@ def train_sigmoid_net(
     folder = output_folder(spark, output, "sigmoid")
     run = TrainingRun(examples, RECORD_KEY, recipe, folder, score_fit_rows=False)
     for progress in run.steps():
-        run.log_losses(progress, every=1)
-        if progress.due(5_000):
+        run.log_loss(progress)
+        if progress.due(predict_every):
             run.write_test_predictions()
             run.save()
+    run.write_test_predictions()
     return run.predictions("test").select("record_id", "label", "prediction")
 
 
@@ -224,7 +313,7 @@ def train_epochs_with_report(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    recipe: Recipe = recipes.LENET_TRIAL,
+    recipe: Recipe = recipes.LENET,
     split_in_order: bool = False,
 ) -> DataFrame:
     """Train from lists and PNG files by epochs, saving the model and a report after each.
@@ -238,7 +327,7 @@ def train_epochs_with_report(
     roles = assign_batches(lines.select(LINE_KEY), LINE_KEY, recipe.batch_size).withColumn(
         "role", role(after_share_of_batch(order, Fraction(9, 10)))
     )
-    examples = spread(materialize(lines.join(roles, LINE_KEY)), *LINE_KEY)
+    examples = spread(lines, *LINE_KEY).join(materialize(roles), LINE_KEY)
     run = TrainingRun(examples, LINE_KEY, recipe, output_folder(spark, output, "epochs"))
     for _ in run.epochs():
         run.write_class_report()
@@ -250,9 +339,10 @@ def train_small_convnet(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    recipe: Recipe = recipes.SMALL_NET_TRIAL,
+    recipe: Recipe = recipes.SMALL_NET,
     steps: int | None = None,
     normalize: bool = False,
+    log_every: int = 50,
 ) -> DataFrame:
     """Train a small network for ``steps`` steps, test it on a random holdout and save it.
 
@@ -260,26 +350,27 @@ def train_small_convnet(
     """
     if normalize:
         recipe = recipes.with_first_layer_normalized(recipe)
-    records, recipe = _records(spark, source, recipe.adjusted(steps=steps))
-    train = records.where(is_trainable())
-    examples = _with_holdout(train, RECORD_KEY, recipe.seed, stratified=False)
-    run = TrainingRun(examples, RECORD_KEY, recipe, output_folder(spark, output, "small"))
-    for progress in run.steps():
-        run.log_losses(progress, every=50)
-        for i in progress.multiples_of(50):
-            percent = 100 * progress.accuracies[i]
-            run.folder.log(f"iteration {progress.steps[i]} batch accuracy: {percent:.4f}%")
-        if progress.is_last:
-            run.log_holdout_accuracy()
-            run.save()
-    return run.predictions().select(_TRAIN_RECORDS)
+    scored = _train_baseline(spark, source, output, recipe.adjusted(steps=steps), log_every)
+    return scored.select(_TRAIN_RECORDS)
+
+
+def train_small_normalized_net(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    recipe: Recipe = recipes.SMALL_NORMALIZED_NET,
+    log_every: int = 50,
+) -> DataFrame:
+    """Train the small normalised network without pooling, and return its rectified logits too."""
+    scored = _train_baseline(spark, source, output, recipe, log_every)
+    return scored.select("record_id", "label", "role", "logits", "prediction")
 
 
 def train_wide_net_with_validation(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    recipe: Recipe = recipes.WIDE_NET_TRIAL,
+    recipe: Recipe = recipes.WIDE_NET,
 ) -> DataFrame:
     """Train the wide network over shuffled epochs, validating each; then judge it on a holdout."""
     records, recipe = _records(spark, source, recipe)
@@ -301,6 +392,57 @@ def train_wide_net_with_validation(
     return run.predictions().select(_TRAIN_RECORDS)
 
 
+def _train_baseline(
+    spark: SparkSession, source: Source, output: Output, recipe: Recipe, log_every: int
+) -> DataFrame:
+    """Train on all but a random tenth of the train records, and score them all."""
+    records, recipe = _records(spark, source, recipe)
+    train = records.where(is_trainable())
+    examples = _with_holdout(train, RECORD_KEY, recipe.seed, stratified=False)
+    run = TrainingRun(examples, RECORD_KEY, recipe, output_folder(spark, output, "small"))
+    for progress in run.steps():
+        if progress.due(log_every):
+            run.log_loss(progress)
+            run.folder.log(f"iteration {progress.step} batch accuracy: {progress.accuracy:.4%}")
+        if progress.is_last:
+            run.log_holdout_accuracy()
+            run.save()
+    return run.predictions()
+
+
+def _current_tensors(spark: SparkSession, source: Source, folder: Location) -> DataFrame:
+    """The whitened tensors in ``folder``, made anew unless they stem from these lists and files."""
+    ids = lists.listed_ids(read_table(spark, source, "manifest_lines"))
+    files = read_table(spark, source, "image_files")
+    listed = lists.listed_files(ids, files.withColumn("file_bytes", F.md5("file_bytes")))
+    origin, record = fingerprint(listed, *listed.columns).encode(), folder / "whitened_from.txt"
+    if record.exists() and record.read_bytes() == origin:
+        if (tensors := finished_splits(spark, folder, "whitened")) is not None:
+            return tensors
+    elif RunFolder(folder).saved_steps():
+        raise ValueError(f"{folder} holds a run with other lists or images")
+    record.write_bytes(b"")
+    tensors = preprocess_and_whiten(spark, source, folder)
+    record.write_bytes(origin)
+    return tensors
+
+
+def _predict_test_list(
+    spark: SparkSession, source: Source, run: TrainingRun, if_untrained: bool = True
+) -> DataFrame:
+    """Every test line's ``pos``, ``label`` and ``prediction``, also written as a text output."""
+    test_lines = read_table(spark, source, "manifest_lines").where("split = 'test'")
+    labels = lists.listed_labels(read_table(spark, source, "label_lines"))
+    scored = run.predictions("test").where(F.lit(if_untrained or run.step > 0))
+    predicted = materialize(
+        number_rows(test_lines.select(LINE_KEY), LINE_KEY)
+        .join(labels, LINE_KEY, "left")
+        .join(scored.select(*LINE_KEY, "prediction"), LINE_KEY, "left")
+    )
+    write_lines(predicted, "prediction", ["pos"], run.folder.location, PREDICTION_TEXT)
+    return predicted
+
+
 def _records(spark: SparkSession, source: Source, recipe: Recipe) -> tuple[DataFrame, Recipe]:
     """The test records and trainable records, whitened if the source has them so, else raw."""
     whitened = prepared_records(spark, source)

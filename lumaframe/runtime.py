@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import pickle
 import tempfile
 import uuid
@@ -49,6 +50,18 @@ def output_folder(spark: SparkSession, output: Output, purpose: str) -> Location
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Location]:
+    """A new folder with a random name inside the shared folder, which is removed after use."""
+    folder = output_folder(spark, None, "scratch")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder.uri)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for plans that read them several times.
 
@@ -119,23 +132,27 @@ def ship_package(spark: SparkSession) -> None:
 
 
 class StoredModel:
-    """Stands in for a broadcast of a model that is too large: tasks read it from a file."""
+    """Stands in for a broadcast: tasks read the model's arrays from ``file``, without a copy."""
 
-    def __init__(self, file: Location):
-        self.file = file
+    def __init__(self, model: Any, file: Location):
+        arrays: list[pickle.PickleBuffer] = []
+        self._outline = pickle.dumps(model, protocol=5, buffer_callback=arrays.append)
+        self._bounds = [0, *itertools.accumulate(array.raw().nbytes for array in arrays)]
+        self._file = file
+        file.write_parts(array.raw() for array in arrays)
 
     @functools.cached_property
     def value(self) -> Any:
-        return pickle.loads(self.file.read_bytes())
+        content = self._file.read_buffer()
+        arrays = [content[start:end] for start, end in itertools.pairwise(self._bounds)]
+        return pickle.loads(self._outline, buffers=arrays)
 
     def destroy(self) -> None:
-        self.file.write_bytes(b"")
+        self._file.write_bytes(b"")
 
 
 def share_model(spark: SparkSession, model: Any, n_bytes: int) -> Broadcast | StoredModel:
     """Make a model available to tasks as ``.value``, by broadcast if its size allows."""
     if n_bytes <= MAX_BROADCAST_BYTES:
         return spark.sparkContext.broadcast(model)
-    file = shared_folder(spark) / f"model-{uuid.uuid4().hex}.pickle"
-    file.write_bytes(pickle.dumps(model, pickle.HIGHEST_PROTOCOL))
-    return StoredModel(file)
+    return StoredModel(model, shared_folder(spark) / f"model-{uuid.uuid4().hex}")

@@ -11,6 +11,7 @@ from lumaframe.functions.text import checkpoint_step
 from lumaframe.kernels.layers import Conv, Dense, Dropout, GlobalMean, MaxPool
 from lumaframe.kernels.network import Model, Network
 from lumaframe.location import Location
+from lumaframe.schema import IMAGE
 from lumaframe.sources.tables import table_path
 
 _LAYER = pa.struct(
@@ -57,6 +58,8 @@ def latest_codebook(saved_models: DataFrame, name: str = "dictionary") -> tuple[
 
 def release_model(model: Model, folder: Location, name: str) -> None:
     """Add the network to the folder's ``saved_models`` table, where evaluators can pick it up."""
+    if model.network.head != "softmax" or model.network.shape != IMAGE:
+        raise ValueError("a released model must take whole images and end in softmax logits")
     layers = []
     for layer, params in zip(model.network.layers, model.network.unpack(model.weights)):
         if isinstance(layer, Dropout):

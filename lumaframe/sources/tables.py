@@ -70,7 +70,8 @@ def store_table(
     """
     path = table_path(folder, name)
     replacing(rows, partition_by, wide).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    quoted = ["`" + column.replace("`", "``") + "`" for column in rows.columns]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*quoted)
 
 
 def store_by_split(tensors: DataFrame, folder: Location, name: str) -> DataFrame:

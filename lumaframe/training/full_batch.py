@@ -1,9 +1,12 @@
 """Synchronous descent on the gradient of the whole training set."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 
 from lumaframe.kernels.network import Model
 from lumaframe.location import Location
+from lumaframe.operators.grouping import fingerprint
 from lumaframe.operators.scoring import full_gradient
 from lumaframe.runtime import cached, partition_count
 from lumaframe.training.run_folder import RunFolder
@@ -21,10 +24,16 @@ def descend(
     """The learning curve: (step, train loss, other loss) before each update and after the last.
 
     ``examples`` has ``is_train``, ``label`` and ``pixels``. Each step is one pass that gives both
-    losses and the gradient. The run resumes from the newest checkpoint in ``folder``.
+    losses and the gradient. The run resumes from the newest checkpoint in ``folder``, and refuses
+    one that began with other weights, examples or settings.
     """
     run = RunFolder(folder)
-    checkpoint = run.resume(start.network, rule.start(start.weights))
+    checkpoint = run.resume(
+        start.network,
+        rule.start(start.weights),
+        settings=f"{rule}, from weights {hashlib.sha256(start.weights).hexdigest()}",
+        examples=fingerprint(examples, "is_train", "label", "pixels"),
+    )
     state, curve = checkpoint.state, checkpoint.notes.setdefault("curve", [])
     with cached(examples.select("is_train", "label", "pixels")) as rows:
         partitions = partition_count(rows)

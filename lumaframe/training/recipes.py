@@ -28,15 +28,9 @@ class Recipe:
 
     ``start``: the scheme of the starting weights, which are then multiplied by ``gain``.
 
-    ``towers``: each batch is cut into this many shards, whose gradients are averaged. The result
-    is that of one tower, except that every shard is normalised by its own batch moments.
-
-    ``replicas``: this many batches are worked on at once. With ``local_steps`` 1 their gradients
-    are averaged too. With more, every replica makes that many updates by itself before weights
-    and optimiser state are averaged (Zinkevich et al., 2010), which saves that many Spark jobs.
-
-    ``scale_out``: add replicas until ``steps`` steps cover the table, once per epoch. The number
-    of Spark jobs then stays the same at any table size, and their width grows instead.
+    ``towers``: each batch is cut into this many shards, whose gradients are averaged by their
+    sizes. The result is that of one tower. A network that normalises by the batch's moments needs
+    the whole batch in one.
 
     ``passes``: predictions average this many passes through the network's random pooling.
     """
@@ -51,17 +45,12 @@ class Recipe:
     gain: float = 1.0
     distortions: tuple[Distortion, ...] = ()
     towers: int = 1
-    replicas: int = 1
-    local_steps: int = 1
-    scale_out: bool = False
     passes: int = 1
     seed: int = 42
 
     def __post_init__(self):
-        if self.local_steps > 1 and self.towers > 1:
-            raise ValueError("towers share every update, so they cannot take local steps")
-        if self.scale_out and not self.steps:
-            raise ValueError("scaling out needs a number of steps to fit the table into")
+        if self.towers > 1 and self.network.spans("mean"):
+            raise ValueError("a network with batch normalisation cannot be cut into towers")
 
     def adjusted(
         self, width: float = 1.0, dropout: float = 1.0, activation: str | None = None, **changes
@@ -82,15 +71,6 @@ class Recipe:
         of_rule = {f.name: changes.pop(f.name) for f in fields(UpdateRule) if f.name in changes}
         return replace(self, network=network, rule=replace(self.rule, **of_rule), **changes)
 
-    def trial(self, **changes) -> Recipe:
-        """As ``adjusted``, for a short run that still meets every example.
-
-        Its batches come from shuffled epochs, and its replicas multiply with the table.
-        """
-        order = "shuffled" if self.order == "random" else self.order
-        layout = dict(order=order, towers=1, replicas=8, local_steps=10, scale_out=True)
-        return self.adjusted(**layout | changes)
-
 
 def _stack(activation: str, *plan, then=(), **settings) -> list:
     """Layers from a plan in which a number is a convolution of that width, followed by ``then``."""
@@ -128,7 +108,7 @@ CONVNET = Recipe(
     steps=80_000,
     start="orthogonal",
     distortions=_SHIFT_AND_FLIP,
-    towers=10,
+    towers=8,
 )
 
 CONVNET_SHARDED = CONVNET.adjusted(batch_size=500, towers=4)
@@ -152,7 +132,7 @@ ALLCONV_ELU = Recipe(
     start="orthogonal",
     gain=1.5,
     distortions=_SHIFT_AND_FLIP,
-    towers=10,
+    towers=8,
 )
 
 ALLCONV_RELU = Recipe(
@@ -184,7 +164,7 @@ ALLCONV_NESTEROV = Recipe(
     epochs=50,
     order="fixed",
     start="xavier",
-    towers=10,
+    towers=8,
     seed=123,
 )
 
@@ -202,7 +182,7 @@ FRACTIONAL_NET = Recipe(
     steps=180_000,
     start="orthogonal",
     distortions=_SHIFT_AND_FLIP,
-    towers=10,
+    towers=8,
     passes=10,
 )
 
@@ -233,7 +213,7 @@ LENET = Recipe(
     batch_size=100,
     epochs=50,
     order="fixed",
-    towers=10,
+    towers=8,
     seed=123,
 )
 
@@ -247,8 +227,14 @@ SMALL_NET = Recipe(
 )
 
 SMALL_NORMALIZED_NET = Recipe(
-    _network(
-        Conv(16), BatchNorm(False, 0.001, "relu"), *_stack("relu", 32, 64, 64), Dense(64, "relu")
+    Network(
+        (
+            Conv(16),
+            BatchNorm(False, 0.001, "relu"),
+            *_stack("relu", 32, 64, 64),
+            Dense(64, "relu"),
+            Dense(CLASSES, "relu"),
+        )
     ),
     UpdateRule("adam", 0.01),
     batch_size=150,
@@ -273,28 +259,25 @@ WIDE_NET = Recipe(
     towers=5,
 )
 
-# Trials keep each recipe's layers, batch size and distortions, but are narrow and short.
-CONVNET_TRIAL = CONVNET.trial(width=0.1, dropout=0.25, steps=30, rate=0.003)
-CONVNET_SHARDED_TRIAL = CONVNET_SHARDED.trial(
-    width=0.05, dropout=0.25, steps=16, rate=0.004, towers=4, replicas=1, local_steps=1
-)
-SIGMOID_NET_TRIAL = SIGMOID_NET.trial(width=0.05, steps=30, rate=0.005)
-ALLCONV_ELU_TRIAL = ALLCONV_ELU.trial(width=1 / 12, dropout=0.1, steps=50, rate=0.06)
-ALLCONV_RELU_TRIAL = ALLCONV_RELU.trial(
-    width=1 / 12, dropout=0.1, steps=40, rate=0.05, towers=8, replicas=1, local_steps=1
-)
-ALLCONV_NESTEROV_TRIAL = ALLCONV_NESTEROV.trial(
-    width=1 / 12, dropout=0.1, epochs=5, steps=60, replicas=2, rate=0.02, start="mirrored"
-)
-FRACTIONAL_NET_TRIAL = FRACTIONAL_NET.trial(width=0.04, steps=40, rate=0.004)
-BATCHNORM_NET_TRIAL = BATCHNORM_NET.trial(width=0.1, dropout=0.25, steps=20, rate=0.004)
-LENET_TRIAL = LENET.trial(width=0.4, epochs=3, steps=24, replicas=2, rate=0.002)
-SMALL_NET_TRIAL = SMALL_NET.trial(width=0.25, steps=30, rate=0.003)
-WIDE_NET_TRIAL = WIDE_NET.trial(width=1 / 32, dropout=0.2, epochs=2, steps=30, replicas=2, rate=0.5)
+# Trials differ from their recipes only in widths, dropout, rate, and steps or epochs.
+CONVNET_TRIAL = CONVNET.adjusted(width=0.1, dropout=0.25, steps=30, rate=0.003)
+CONVNET_FULL_WIDTH_TRIAL = CONVNET.adjusted(steps=12)
+CONVNET_SHARDED_TRIAL = CONVNET_SHARDED.adjusted(width=0.05, dropout=0.25, steps=16, rate=0.004)
+SIGMOID_NET_TRIAL = SIGMOID_NET.adjusted(width=0.05, steps=30, rate=0.005)
+ALLCONV_ELU_TRIAL = ALLCONV_ELU.adjusted(width=1 / 12, dropout=0.1, steps=50, rate=0.06)
+ALLCONV_RELU_TRIAL = ALLCONV_RELU.adjusted(width=1 / 12, dropout=0.1, steps=40, rate=0.05)
+ALLCONV_RELU6_TRIAL = ALLCONV_RELU6.adjusted(width=1 / 12, dropout=0.1, steps=40, rate=0.05)
+ALLCONV_NESTEROV_TRIAL = ALLCONV_NESTEROV.adjusted(width=1 / 12, dropout=0.1, epochs=5, rate=0.02)
+FRACTIONAL_NET_TRIAL = FRACTIONAL_NET.adjusted(width=0.04, steps=40, rate=0.004)
+BATCHNORM_NET_TRIAL = BATCHNORM_NET.adjusted(width=0.1, dropout=0.25, steps=20, rate=0.004)
+LENET_TRIAL = LENET.adjusted(width=0.4, epochs=2, rate=0.002)
+SMALL_NET_TRIAL = SMALL_NET.adjusted(width=0.25, steps=30, rate=0.003)
+SMALL_NORMALIZED_NET_TRIAL = SMALL_NORMALIZED_NET.adjusted(width=0.25, steps=25, rate=0.0005)
+WIDE_NET_TRIAL = WIDE_NET.adjusted(width=1 / 32, dropout=0.2, epochs=1, rate=0.5)
 
 
 def with_first_layer_normalized(recipe: Recipe, epsilon: float = 0.001) -> Recipe:
     """Put a per-channel normalisation between the first convolution and its activation."""
     first, *rest = recipe.network.layers
     normalized = replace(first, activation="none"), BatchNorm(False, epsilon, first.activation)
-    return replace(recipe, network=replace(recipe.network, layers=(*normalized, *rest)))
+    return replace(recipe, network=replace(recipe.network, layers=(*normalized, *rest)), towers=1)

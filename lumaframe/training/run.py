@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 
 import numpy as np
@@ -14,6 +15,7 @@ from lumaframe.kernels.network import Model
 from lumaframe.location import Location
 from lumaframe.operators import logs
 from lumaframe.operators.evaluation import class_report, confusion_counts
+from lumaframe.operators.grouping import fingerprint
 from lumaframe.operators.scoring import activation_profile, averaged_output, network_output
 from lumaframe.runtime import materialize
 from lumaframe.sources.tables import store_table
@@ -32,7 +34,8 @@ class TrainingRun:
     """Trains ``recipe`` on the examples whose ``role`` is fit, and scores the examples.
 
     ``examples`` has the ``key`` columns, ``label``, ``role`` and ``pixels``. If ``folder`` holds a
-    checkpoint, the run goes on from there and ends as it would have without the stop.
+    checkpoint, the run goes on from there and ends as it would have without the stop. It may be
+    made longer or spread over other towers; other fit rows or settings are refused.
     """
 
     def __init__(
@@ -44,13 +47,22 @@ class TrainingRun:
         score_fit_rows: bool = True,
     ):
         self.examples, self.key, self.recipe = examples, list(key), recipe
-        self.schedule = Schedule(examples.where("role = 'fit'"), key, recipe)
+        self._fit_rows = examples.where("role = 'fit'")
+        self.schedule = Schedule(self._fit_rows, key, recipe)
         self.folder = RunFolder(folder)
         weights = starting_weights(recipe.network, recipe.start, recipe.seed, recipe.gain)
-        self._current = self.folder.resume(recipe.network, recipe.rule.start(weights))
+        self._current = self.folder.resume(
+            recipe.network,
+            recipe.rule.start(weights),
+            settings=repr(replace(recipe, steps=0, epochs=min(recipe.epochs, 1), towers=1)),
+            examples=fingerprint(self._fit_rows, *key, "label", "pixels"),
+        )
+        if self.step > self.schedule.steps:
+            raise ValueError(f"{folder} holds a run that is past step {self.schedule.steps}")
         self._to_score = examples if score_fit_rows else examples.where("role != 'fit'")
         self._final_predictions: DataFrame | None = None
         self._seconds_per_step = 0.0
+        self._predictions_written_at: int | None = None
 
     @property
     def step(self) -> int:
@@ -60,15 +72,18 @@ class TrainingRun:
     def model(self) -> Model:
         return self._current.model()
 
+    @property
+    def notes(self) -> dict:
+        """A place for figures that are saved with the checkpoints and so survive a stop."""
+        return self._current.notes
+
     def steps(self) -> Iterator[Progress]:
-        """Train to the end, pausing whenever the workers have combined their results."""
-        notes, started = self._current.notes, time.perf_counter()
-        fit_rows = self.examples.where("role = 'fit'")
-        for progress in train(fit_rows, self.schedule, self._current.state):
-            self._seconds_per_step = (time.perf_counter() - started) / len(progress.steps)
-            for loss in progress.losses:
-                smoothed = LOSS_SMOOTHING * notes.get("smoothed_loss", 0.0)
-                notes["smoothed_loss"] = smoothed + (1 - LOSS_SMOOTHING) * float(loss)
+        """Train to the end, pausing after every update."""
+        started = time.perf_counter()
+        for progress in train(self._fit_rows, self.schedule, self._current.state):
+            self._seconds_per_step = time.perf_counter() - started
+            smoothed = LOSS_SMOOTHING * self.notes.get("smoothed_loss", 0.0)
+            self.notes["smoothed_loss"] = smoothed + (1 - LOSS_SMOOTHING) * progress.loss
             yield progress
             started = time.perf_counter()
 
@@ -95,29 +110,33 @@ class TrainingRun:
         """The mean cross-entropy and the accuracy in percent of one role; NaN without examples."""
         right = F.expr("100 * double(prediction = label)")
         means = self.predictions(role).agg(F.avg(cross_entropy("logits", "label")), F.avg(right))
-        return tuple(np.array(means.first(), float))
+        return tuple(np.array(means.first(), float).tolist())
 
     def save(self) -> None:
         """Save weights, optimiser state and step."""
         self.folder.save(self._current)
 
-    def log_holdout_accuracy(self) -> None:
-        self.folder.log(logs.ACCURACY_LINE % (self.step, f"{self.measure('holdout')[1]:.4f}"))
+    def log_holdout_accuracy(self) -> float:
+        """Log the holdout's accuracy in percent, and return it."""
+        _, percent = self.measure("holdout")
+        self.folder.log(logs.ACCURACY_LINE % (self.step, f"{percent:.4f}"))
+        return percent
 
-    def log_losses(self, progress: Progress, every: int, form: str = logs.LOSS_LINE) -> None:
-        due = progress.multiples_of(every)
-        self.folder.log(*[form % (progress.steps[i], f"{progress.losses[i]:.4f}") for i in due])
+    def log_loss(self, progress: Progress, form: str = logs.LOSS_LINE) -> None:
+        self.folder.log(form % (progress.step, f"{progress.loss:.4f}"))
 
-    def log_speed(self, progress: Progress, every: int) -> None:
+    def speed_line(self, progress: Progress) -> str:
+        """The time, the loss, the examples per second and the seconds per tower's batch."""
         now, seconds = f"{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}", self._seconds_per_step
-        for i in progress.multiples_of(every):
-            speed = progress.examples[i] / seconds, seconds / self.schedule.workers
-            self.folder.log(logs.SPEED_LINE % (now, progress.steps[i], progress.losses[i], *speed))
+        speed = progress.examples / seconds, seconds / self.recipe.towers
+        return logs.SPEED_LINE % (now, progress.step, progress.loss, *speed)
 
     def write_test_predictions(self) -> None:
-        """Overwrite the text output that has one class per test example, in key order."""
-        predicted = materialize(self.predictions("test").select(*self.key, "prediction"))
-        write_lines(predicted, "prediction", self.key, self.folder.location, PREDICTION_TEXT)
+        """Bring the text output up to date that has one class per test example, in key order."""
+        if self._predictions_written_at != self.step:
+            predicted = materialize(self.predictions("test").select(*self.key, "prediction"))
+            write_lines(predicted, "prediction", self.key, self.folder.location, PREDICTION_TEXT)
+            self._predictions_written_at = self.step
 
     def write_class_report(self) -> None:
         """Add the holdout's confusion counts and its accuracy, precision, recall and F1."""
@@ -131,12 +150,12 @@ class TrainingRun:
         """Add this step's scalars, the holdout's activation profile and the tensors' histograms."""
         network, state, notes = self._current
         readings = {
-            "total_loss": progress.losses[-1],
+            "total_loss": progress.loss,
             "total_loss/smoothed": notes["smoothed_loss"],
             "learning_rate": self.recipe.rule.rate_at(self.step - 1),
             "step_seconds": self._seconds_per_step,
         }
-        flags = (self.recipe.batch_size // self.recipe.towers, self.schedule.workers)
+        flags = (self.recipe.batch_size // self.recipe.towers, self.recipe.towers)
         flags_type = pa.struct({"batch_size": pa.int32(), "towers": pa.int32()})
         self.folder.add_rows(
             "scalar_summaries",
@@ -152,7 +171,7 @@ class TrainingRun:
 
         rows = []
         for kind, vector in (("weights", state["raw"]), ("gradient", progress.gradient)):
-            for param in network.params if vector is not None else ():
+            for param in network.params:
                 counts, edges = np.histogram(vector[param.span].astype(np.float64), bins=10)
                 spread = {"low": edges[0], "high": edges[-1], "counts": counts}
                 rows.append({"kind": kind, "base_name": network.label(param)} | spread)

@@ -57,11 +57,18 @@ class RunFolder:
         state = State(steps[-1], slots, flat_values(table["vals"]).reshape(len(slots), -1).copy())
         return Checkpoint(Network.from_description(about["network"]), state, about["notes"])
 
-    def resume(self, network: Network, fresh: State) -> Checkpoint:
-        """Go back to the newest checkpoint, in the log too; or begin with ``fresh``."""
-        checkpoint = self.latest() or Checkpoint(network, fresh, {})
+    def resume(self, network: Network, fresh: State, **identity: str) -> Checkpoint:
+        """Go back to the newest checkpoint, in the log too; or begin with ``fresh``.
+
+        ``identity`` describes whatever else shapes the weights. It is saved with them, and a
+        checkpoint that was made with anything else is refused.
+        """
+        checkpoint = self.latest() or Checkpoint(network, fresh, {"identity": identity})
         if (checkpoint.network, checkpoint.state.slots) != (network, fresh.slots):
             raise ValueError(f"{self.location} holds a run of another network or optimiser")
+        for name, value in identity.items():
+            if checkpoint.notes.get("identity", {}).get(name) != value:
+                raise ValueError(f"{self.location} holds a run with other {name}")
         self._logged_bytes = checkpoint.notes.get("logged_bytes", 0)
         kept = self._log.read_bytes(0, self._logged_bytes) if self._logged_bytes else b""
         self._log.write_bytes(kept)

@@ -1,13 +1,13 @@
-"""Which example goes to which worker in which step.
+"""Which example goes to which tower in which step.
 
 The schedule follows from the recipe and the examples' keys alone, so neither the cluster's size
-nor a stop in between changes it.
+nor a stop in between changes it. A step is one batch of the recipe, whatever the table's size.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumaframe.operators.ordering import number_rows
@@ -23,71 +23,46 @@ class Schedule:
         self._keys = materialize(examples.select(*key, *(["batch_no", "slot"] if fixed else [])))
         self.population = self._keys.count()
         if fixed and self.population:
-            self._batches = self._keys.agg(F.max("batch_no")).first()[0] + 1
+            self.steps_per_epoch = self._keys.agg(F.max("batch_no")).first()[0] + 1
         else:
-            self._batches = math.ceil(self.population / recipe.batch_size)
-
-        self.replicas = recipe.replicas
-        if recipe.scale_out:
-            needed = math.ceil(self._batches * max(recipe.epochs, 1) / recipe.steps)
-            self.replicas = max(self.replicas, needed)
-        self.workers = self.replicas * recipe.towers
-        self.steps_per_epoch = max(1, math.ceil(self._batches / self.replicas))
-        self.steps = (recipe.epochs * self.steps_per_epoch or recipe.steps) if self._batches else 0
-        # Workers meet every ``local_steps`` steps, counted from the start of each period.
-        self._period = self.steps_per_epoch if recipe.epochs else recipe.local_steps
-
-    def meetings(self, after: int) -> Iterator[int]:
-        """The steps after ``after`` at which the workers' results are combined."""
-        while after < self.steps:
-            start, done = after - after % self._period, after % self._period
-            due = done - done % self.recipe.local_steps + self.recipe.local_steps
-            after = min(start + min(due, self._period), self.steps)
-            yield after
-
-    def last_meeting(self) -> Column:
-        """For a row of the schedule, the step of the last meeting before its own."""
-        return F.expr(f"step - step % {self._period} % {self.recipe.local_steps}")
+            self.steps_per_epoch = max(1, math.ceil(self.population / recipe.batch_size))
+        steps = recipe.epochs * self.steps_per_epoch or recipe.steps
+        self.steps = steps if self.population else 0
 
     def between(self, first: int, end: int) -> DataFrame:
-        """The key, ``step``, ``worker``, ``draw`` (batch) and ``slot`` of these steps' examples."""
-        draws, towers = range(first * self.replicas, end * self.replicas), self.recipe.towers
+        """The key, ``step``, ``slot`` in the batch and ``tower`` of these steps' examples."""
+        steps = range(first, end)
         if self.recipe.order == "random":
-            rows = self._independent_batches(draws)
+            rows = self._independent_batches(steps)
         elif self.recipe.order == "shuffled" and not self.recipe.epochs:
-            rows = self._unbroken_batches(draws)
+            rows = self._unbroken_batches(steps)
         else:
-            rows = self._batches_by_epoch(draws)
-        return rows.where(f"draw >= {draws.start} AND draw < {draws.stop}").selectExpr(
-            *self.key,
-            f"draw DIV {self.replicas} AS step",
-            f"draw % {self.replicas} * {towers} + slot % {towers} AS worker",
-            "draw",
-            "slot",
+            rows = self._batches_by_epoch(steps)
+        return rows.where(f"step >= {first} AND step < {end}").selectExpr(
+            *self.key, "step", "slot", f"int(slot % {self.recipe.towers}) AS tower"
         )
 
-    def _independent_batches(self, draws: range) -> DataFrame:
-        size, towers = min(self.recipe.batch_size, self.population), self.recipe.towers
-        size -= size % towers if size > towers else 0
-        numbered = number_rows(self._keys, self.key)
-        return draw_minibatches(numbered, self.population, size, draws, self.recipe.seed)
+    def _independent_batches(self, steps: range) -> DataFrame:
+        numbered, size = number_rows(self._keys, self.key), self.recipe.batch_size
+        drawn = draw_minibatches(numbered, self.population, size, steps, self.recipe.seed)
+        return drawn.withColumnRenamed("draw", "step")
 
-    def _unbroken_batches(self, draws: range) -> DataFrame:
+    def _unbroken_batches(self, steps: range) -> DataFrame:
         """Shuffled epochs laid end to end, so that every batch is full."""
         size, count = self.recipe.batch_size, self.population
-        epochs = range(draws.start * size // count, (draws.stop * size - 1) // count + 1)
+        epochs = range(steps.start * size // count, (steps.stop * size - 1) // count + 1)
         rows = epoch_orders(self._keys, self.key, epochs, self.recipe.seed)
         place = f"(epoch * {count}L + pos)"
-        return rows.selectExpr("*", f"{place} DIV {size} AS draw", f"int({place} % {size}) AS slot")
+        return rows.selectExpr("*", f"{place} DIV {size} AS step", f"int({place} % {size}) AS slot")
 
-    def _batches_by_epoch(self, draws: range) -> DataFrame:
+    def _batches_by_epoch(self, steps: range) -> DataFrame:
         """Every epoch starts with a step of its own, and its last batch may be short."""
-        size, per_epoch = self.recipe.batch_size, self.steps_per_epoch * self.replicas
-        epochs = range(draws.start // per_epoch, (draws.stop - 1) // per_epoch + 1)
+        size, per_epoch = self.recipe.batch_size, self.steps_per_epoch
+        epochs = range(steps.start // per_epoch, (steps.stop - 1) // per_epoch + 1)
         if self.recipe.order == "fixed":
             numbers = F.sequence(F.lit(epochs[0]), F.lit(epochs[-1]))
             rows = self._keys.withColumn("epoch", F.explode(numbers))
         else:
             rows = epoch_orders(self._keys, self.key, epochs, self.recipe.seed)
             rows = rows.selectExpr("*", f"pos DIV {size} AS batch_no", f"int(pos % {size}) AS slot")
-        return rows.withColumn("draw", F.expr(f"epoch * {per_epoch}L + batch_no"))
+        return rows.withColumn("step", F.expr(f"epoch * {per_epoch}L + batch_no"))

@@ -6,6 +6,9 @@ import numpy as np
 
 from lumaframe.kernels.network import Network
 
+# Where rectified logits start. One that is at zero for all images gets no gradient to recover by.
+_RECTIFIED_LOGIT = 8.0
+
 
 def starting_weights(network: Network, start: str, seed: int, gain: float = 1.0) -> np.ndarray:
     """Float32 weights by the scheme ``start``: he, xavier, truncated, orthogonal or mirrored.
@@ -36,6 +39,8 @@ def starting_weights(network: Network, start: str, seed: int, gain: float = 1.0)
         params["bias"][:] = -resting * weights.reshape(-1, layer.units).sum(axis=0)
         if is_last and network.head == "falling_sigmoid":
             params["bias"] += math.log(layer.units - 1)
+        if is_last and layer.activation == "relu":
+            params["bias"] += _RECTIFIED_LOGIT
         resting, incoming = 0.5 * (layer.activation == "falling_sigmoid"), layer.activation
     return vector
 
@@ -43,6 +48,10 @@ def starting_weights(network: Network, start: str, seed: int, gain: float = 1.0)
 def _draw(random: np.random.Generator, shape: tuple, start: str) -> np.ndarray:
     inputs, units = math.prod(shape[:-1]), shape[-1]
     matrix = random.standard_normal((inputs, units), np.float32)
+    if start == "orthogonal" and inputs >= 4 * units:
+        # The same matrix as below. A tall one is well-conditioned enough for this shorter way.
+        squares, right = np.linalg.eigh(matrix.T @ matrix)
+        return (matrix @ (right / np.sqrt(squares) @ right.T)).reshape(shape)
     if start == "orthogonal":
         left, _, right = np.linalg.svd(matrix, full_matrices=False)
         return (left @ right).reshape(shape)

@@ -1,36 +1,45 @@
-"""Data-parallel minibatch training.
+"""Synchronous data-parallel training: one optimiser, and one update for every batch.
 
-The schedule of many steps is joined to the examples once, shuffled to its workers and cached in
-step order. From then on each meeting of the workers is one Spark job that reads only its own rows:
-the weights go out by broadcast, and gradients or locally updated weights come back as one sum.
-Everything is keyed, so a lost executor's work is recomputed to the same result.
+The schedule of many steps is joined to the examples once and stored by spans of a few steps. The
+current span is cached by tower. Each step is then one Spark job: the weights go out, and the
+towers' gradients come back as one sum. Everything is keyed, so a lost executor's work is
+recomputed to the same result.
 """
 
-import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumaframe.batches import Batches, to_stack
 from lumaframe.functions.random import KeyedRandom
-from lumaframe.kernels.layers import Noise
+from lumaframe.kernels.layers import Dense, Noise
 from lumaframe.kernels.network import Model
+from lumaframe.location import Location
 from lumaframe.operators.augmentation import distort, draw_columns
-from lumaframe.operators.reduction import collect_sum
-from lumaframe.runtime import cached, share_model, shuffle_width
+from lumaframe.operators.reduction import KeyedVectors, collect_totals
+from lumaframe.runtime import StoredModel, cached, scratch_folder
 from lumaframe.schema import IMAGE
+from lumaframe.sources.tables import replacing
 from lumaframe.training.recipes import Recipe
 from lumaframe.training.schedule import Schedule
 from lumaframe.training.updates import State
 
 # Examples to stage at once, unless the table has more: a stage costs one pass over the table.
 STAGE_ROWS = 250_000
+# Examples in a span of steps. No task ever holds more, however large the table is.
+SPAN_ROWS = 16_384
 # A schedule of at most this many rows, each a few numbers, is broadcast to the examples.
 BROADCAST_ROWS = 300_000
+# A dense layer with this many weights sends its gradient as two thin factors.
+FACTORED_WEIGHTS = 1 << 20
+
+_TALLY = -1
 
 
 class Diverged(FloatingPointError):
@@ -39,137 +48,131 @@ class Diverged(FloatingPointError):
 
 @dataclass(frozen=True)
 class Progress:
-    """The steps since the last meeting, with each one's mean loss, accuracy and example count."""
+    """One update, counted from 1, with its batch's loss and accuracy before it."""
 
-    steps: range
-    losses: np.ndarray
-    accuracies: np.ndarray
-    examples: np.ndarray
-    gradient: np.ndarray | None
+    step: int
+    loss: float
+    accuracy: float
+    examples: int
+    gradient: np.ndarray
     is_last: bool
 
-    def multiples_of(self, every: int) -> list[int]:
-        """Positions in ``steps`` of the multiples of ``every``, and of the run's last step."""
-        last = self.steps[-1] if self.is_last else None
-        return [i for i, step in enumerate(self.steps) if step % every == 0 or step == last]
-
     def due(self, every: int) -> bool:
         """Whether something that happens every so many steps, and at the end, is due."""
-        return bool(self.multiples_of(every))
+        return self.is_last or self.step % every == 0
 
 
 def train(examples: DataFrame, schedule: Schedule, state: State) -> Iterator[Progress]:
-    """Advance ``state`` in place to the end of the schedule, pausing after every meeting.
+    """Advance ``state`` in place to the end of the schedule, pausing after every update.
 
     ``examples`` has the schedule's key, ``label`` and ``pixels``.
     """
-    recipe = schedule.recipe
-    tasks = min(schedule.workers, shuffle_width(examples.sparkSession))
-    rows_per_meeting = recipe.batch_size * schedule.replicas * recipe.local_steps
-    meetings_per_stage = max(STAGE_ROWS, 2 * schedule.population) // rows_per_meeting + 1
-    advance = _average_gradients if recipe.local_steps == 1 else _average_replicas
-
-    meetings = schedule.meetings(after=state.step)
-    while stage := list(itertools.islice(meetings, meetings_per_stage)):
-        with cached(_stage(examples, schedule, state.step, stage[-1], tasks)) as staged:
-            for meeting in stage:
-                first = state.step
-                rows = staged.where(f"step >= {first} AND step < {meeting}")
-                tallies, gradient = advance(rows, recipe, state, meeting, tasks)
-                losses, right, seen = tallies.reshape(-1, 3).T.astype(float)
-                if np.isnan(losses).any():
-                    raise Diverged(f"the loss became NaN by step {meeting}")
-                steps, is_last = range(first + 1, meeting + 1), meeting == schedule.steps
-                yield Progress(steps, losses / seen, right / seen, seen, gradient, is_last)
-
-
-def _stage(examples: DataFrame, schedule: Schedule, first: int, end: int, tasks: int) -> DataFrame:
-    """The examples of these steps with their random draws, laid out for their workers."""
-    recipe = schedule.recipe
-    per_example = KeyedRandom(recipe.seed, ["draw", "slot"])
+    recipe, gradient = schedule.recipe, np.zeros_like(state["raw"])
+    with scratch_folder(examples.sparkSession) as folder:
+        for steps, rows in _spans(examples, schedule, state.step):
+            for step in steps:
+                weights = StoredModel(state["raw"], folder / f"weights-{step}")
+                batch = rows.where(f"step = {step}")
+                summed_loss, right, seen = _mean_gradient(batch, recipe, weights, gradient)
+                weights.destroy()
+                loss = summed_loss / seen + recipe.rule.penalty(state["raw"], recipe.network)
+                if math.isnan(loss):
+                    raise Diverged(f"the loss became NaN in step {step + 1}")
+                recipe.rule.apply(state, gradient, recipe.network)
+                is_last = state.step == schedule.steps
+                yield Progress(state.step, loss, right / seen, int(seen), gradient, is_last)
+
+
+def _spans(examples: DataFrame, schedule: Schedule, first: int) -> Iterator[tuple[range, DataFrame]]:
+    """The remaining steps in short ranges, each with its examples cached by tower."""
+    spark, recipe = examples.sparkSession, schedule.recipe
+    per_span = math.ceil(SPAN_ROWS / recipe.batch_size)
+    per_stage = per_span * math.ceil(max(STAGE_ROWS, 2 * schedule.population) / SPAN_ROWS)
+    for start in range(first, schedule.steps, per_stage):
+        stage = range(start, min(start + per_stage, schedule.steps))
+        with scratch_folder(spark) as folder:
+            for number, rows in enumerate(_stage(examples, schedule, stage, per_span, folder)):
+                by_tower = rows.repartitionById(recipe.towers, "tower")
+                with cached(by_tower.sortWithinPartitions("step", "slot")) as span:
+                    yield stage[number * per_span :][:per_span], span
+
+
+def _stage(
+    examples: DataFrame, schedule: Schedule, steps: range, per_span: int, folder: Location
+) -> Iterator[DataFrame]:
+    """Store these steps' examples with their random draws, a task per span, and yield the spans."""
+    recipe, spans = schedule.recipe, math.ceil(len(steps) / per_span)
+    per_example = KeyedRandom(recipe.seed, ["step", "slot"])
     draws = draw_columns(recipe.distortions, per_example) | {
         "row_seed": per_example.bits("dropout"),
-        "batch_seed": KeyedRandom(recipe.seed, ["draw"]).bits("pooling"),
+        "batch_seed": KeyedRandom(recipe.seed, ["step"]).bits("pooling"),
     }
-    scheduled = (end - first) * schedule.replicas * recipe.batch_size
-    return (
-        schedule.between(first, end)
-        .hint("broadcast" if scheduled <= BROADCAST_ROWS else "merge")
+    rows = (
+        schedule.between(steps.start, steps.stop)
+        .hint("broadcast" if len(steps) * recipe.batch_size <= BROADCAST_ROWS else "merge")
         .join(examples.select(*schedule.key, "label", "pixels"), schedule.key)
-        .repartitionById(tasks, F.expr(f"int(worker % {tasks})"))
-        .sortWithinPartitions(schedule.last_meeting(), "worker", "step", "slot")
-        .withColumns(draws)
-        .drop(*schedule.key, "draw", "slot")
+        .drop(*schedule.key)
     )
+    by_span = rows.withColumn("span", F.expr(f"int((step - {steps.start}) DIV {per_span})"))
+    replacing(by_span.repartitionById(spans, "span"), ["span"], wide=True).parquet(str(folder))
+    for span in range(spans):
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(str(folder / f"span={span}"))
+        yield stored.withColumns(draws)
 
 
-def _average_gradients(
-    rows: DataFrame, recipe: Recipe, state: State, meeting: int, tasks: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """One synchronous step: every worker's gradient under the same weights, then one update."""
-    size = recipe.network.size
-    weights = share_model(rows.sparkSession, state["raw"], state["raw"].nbytes)
-
-    def gradients(batches: Batches) -> Iterator[np.ndarray]:
-        for _, minibatch in _minibatches(batches):
-            term = np.zeros(size + 3, np.float32)
-            term[size:] = _add_gradient(minibatch, recipe, weights.value, term[:size])
-            yield term
-
-    total = collect_sum(rows, gradients, size + 3, np.float32, tasks)
-    weights.destroy()
-    gradient = total[:size] / total[-1]
-    recipe.rule.apply(state, gradient.copy(), recipe.network)
-    return total[size:], gradient
-
-
-def _average_replicas(
-    rows: DataFrame, recipe: Recipe, state: State, meeting: int, tasks: int
-) -> tuple[np.ndarray, None]:
-    """Every replica steps on by itself; their states are averaged by the examples they saw."""
-    first, slots, size = state.step, state.slots, state.tensors.size
-    length = size + 3 * (meeting - first)
-    tensors = share_model(rows.sparkSession, state.tensors, state.tensors.nbytes)
-
-    def replica_states(batches: Batches) -> Iterator[np.ndarray]:
-        for _, own in itertools.groupby(_minibatches(batches), key=lambda item: item[0][0]):
-            term = np.pad(tensors.value.ravel(), (0, length - size))
-            replica = State(first, slots, term[:size].reshape(len(slots), -1))
-            tallies = term[size:].reshape(-1, 3)
-            for (_, step), minibatch in own:
-                gradient = np.zeros(recipe.network.size, np.float32)
-                tallies[step - first] = _add_gradient(minibatch, recipe, replica["raw"], gradient)
-                gradient /= len(minibatch)
-                recipe.rule.apply(replica, gradient, recipe.network)
-            replica.tensors *= tallies[:, 2].sum()
-            yield term
-
-    total = collect_sum(rows, replica_states, length, np.float32, tasks)
-    tensors.destroy()
-    state.tensors[:] = total[:size].reshape(state.tensors.shape) / total[size + 2 :: 3].sum()
-    state.step = meeting
-    return total[size:], None
-
-
-def _minibatches(batches: Batches) -> Iterator[tuple[tuple[int, int], pa.Table]]:
-    """The sorted rows regrouped by (worker, step), one minibatch in memory at a time."""
-
-    def pieces() -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-        for batch in batches:
-            keys = np.column_stack([batch["worker"].to_numpy(), batch["step"].to_numpy()])
-            starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
-            for start, end in itertools.pairwise([*starts, len(batch)]):
-                yield tuple(keys[start]), batch.slice(start, end - start)
-
-    for key, group in itertools.groupby(pieces(), key=lambda piece: piece[0]):
-        yield key, pa.Table.from_batches([piece for _, piece in group])
+def _mean_gradient(
+    batch: DataFrame, recipe: Recipe, weights: StoredModel, gradient: np.ndarray
+) -> list[float]:
+    """Set ``gradient`` to the batch's mean, and return its summed loss, right answers and size.
+
+    A wide dense layer's gradient is the product of its inputs and its slopes, which have a row per
+    example. The towers send those rows, a hundredth of the product, and it is formed only once.
+    """
+    network = recipe.network
+    factored = [
+        param
+        for param in network.params
+        if isinstance(network.layers[param.layer_no], Dense)
+        and math.prod(param.shape) >= max(FACTORED_WEIGHTS, recipe.batch_size * sum(param.shape))
+    ]
+    summed = [param.span for param in network.params if param not in factored]
+
+    def gradients(batches: Batches) -> KeyedVectors:
+        for tower, shard in _shards(batches):
+            total = np.zeros(network.size, np.float32)
+            factors = {param.layer_no: [] for param in factored}
+            yield _TALLY, _add_gradient(shard, recipe, weights.value, total, factors)
+            yield from ((span.start, total[span]) for span in summed)
+            for param in factored:
+                yield param.span.start + tower, np.concatenate(factors[param.layer_no])
+
+    n_bytes = 4 * recipe.towers * sum(span.stop - span.start for span in summed)
+    totals = collect_totals(batch, gradients, n_bytes, np.float32)
+    seen = totals[_TALLY][-1]
+    for span in summed:
+        gradient[span] = totals[span.start] / seen
+    for param in factored:
+        keys = [param.span.start + tower for tower in range(recipe.towers)]
+        rows = np.concatenate([totals[key] for key in keys if key in totals], dtype=np.float32)
+        inputs, slopes = np.hsplit(rows.reshape(-1, sum(param.shape)), [param.shape[0]])
+        np.matmul(inputs.T, slopes / np.float32(seen), out=gradient[param.span].reshape(param.shape))
+    return totals[_TALLY].tolist()
+
+
+def _shards(batches: Batches) -> Iterator[tuple[int, pa.Table]]:
+    """A task's share of the batch, by tower."""
+    if batches := list(batches):
+        rows = pa.Table.from_batches(batches)
+        for tower in pc.unique(rows["tower"]).to_pylist():
+            yield tower, rows.filter(pc.equal(rows["tower"], tower))
 
 
 def _add_gradient(
-    minibatch: pa.Table, recipe: Recipe, weights: np.ndarray, total: np.ndarray
+    shard: pa.Table, recipe: Recipe, weights: np.ndarray, total: np.ndarray, factors: dict
 ) -> np.ndarray:
-    scalars = minibatch.drop_columns("pixels")
+    scalars = shard.drop_columns("pixels")
     values = {name: scalars[name].to_numpy() for name in scalars.column_names}
-    images = distort(recipe.distortions, to_stack(minibatch["pixels"], IMAGE), values)
+    images = distort(recipe.distortions, to_stack(shard["pixels"], IMAGE), values)
     noise = Noise(int(values["batch_seed"][0]), values["row_seed"])
-    return Model(recipe.network, weights).add_gradient(images, values["label"], total, noise)
+    model = Model(recipe.network, weights)
+    return model.add_gradient(images, values["label"], total, noise, factors)

@@ -1,6 +1,8 @@
 """The rules that turn a mean gradient into the next weights."""
 
 import math
+import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +18,8 @@ _MEMORY = {
 }
 # How far a batch moves the stored moments of a normalising layer.
 MOMENT_GAIN = 0.2
+# Weights that are updated together; few enough for the temporaries to stay in the CPU's cache.
+_BLOCK_WEIGHTS = 1 << 18
 
 
 @dataclass
@@ -60,20 +64,36 @@ class UpdateRule:
     def rate_at(self, step: int) -> float:
         return self.rate * self.rate_decay ** (step // self.decay_every)
 
+    def penalty(self, weights: np.ndarray, network: Network) -> float:
+        """What the weight decay adds to the loss."""
+        squares = sum(float(weights[span] @ weights[span]) for span in self._decayed(network))
+        return self.weight_decay / 2 * squares
+
     def apply(self, state: State, gradient: np.ndarray, network: Network) -> None:
-        """Advance ``state`` by one step, in place. ``gradient`` is used up."""
+        """Advance ``state`` by one step, in place. ``gradient`` gains that of the penalty."""
         weights, rate = state["raw"], self.rate_at(state.step)
         state.step += 1
         for span in network.spans("mean", "variance"):
             weights[span] += max(MOMENT_GAIN, 1 / state.step) * (gradient[span] - weights[span])
             gradient[span] = 0
-        for layer_no, name, _, span in network.params if self.weight_decay else ():
-            if name == "weights" and (not self.decayed_layers or layer_no in self.decayed_layers):
-                gradient[span] += self.weight_decay * weights[span]
-        weights -= rate * self._direction(state, gradient)
-        if self.average_decay:
-            decay = min(self.average_decay, (1 + state.step) / (10 + state.step))
-            _blend(state["averaged"], weights, decay)
+        for span in self._decayed(network):
+            gradient[span] += self.weight_decay * weights[span]
+
+        def advance(start: int) -> None:
+            span = slice(start, start + _BLOCK_WEIGHTS)
+            block = State(state.step, state.slots, state.tensors[:, span])
+            block["raw"][:] -= rate * self._direction(block, gradient[span])
+            if self.average_decay:
+                decay = min(self.average_decay, (1 + state.step) / (10 + state.step))
+                _blend(block["averaged"], block["raw"], decay)
+
+        with ThreadPoolExecutor(os.cpu_count()) as threads:
+            list(threads.map(advance, range(0, len(weights), _BLOCK_WEIGHTS)))
+
+    def _decayed(self, network: Network) -> list[slice]:
+        layers = self.decayed_layers or range(len(network.layers))
+        spans = [p.span for p in network.params if p.name == "weights" and p.layer_no in layers]
+        return spans if self.weight_decay else []
 
     def _direction(self, state: State, gradient: np.ndarray) -> np.ndarray:
         if self.method == "nesterov":

@@ -1,4 +1,6 @@
+import inspect
 import math
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -6,6 +8,7 @@ import numpy as np
 import pytest
 
 from lumaframe import runtime
+from lumaframe.batches import to_stack
 from lumaframe.kernels.layers import (
     BatchNorm,
     Conv,
@@ -19,10 +22,11 @@ from lumaframe.kernels.layers import (
 from lumaframe.kernels.network import Model, Network
 from lumaframe.location import Location
 from lumaframe.operators import reduction
-from lumaframe.plans import models, monitoring, tensors, training
+from lumaframe.plans import models, monitoring, tensors, training, trials
 from lumaframe.plans.common import trainable_records
-from lumaframe.schema import Shape
+from lumaframe.schema import IMAGE, Shape
 from lumaframe.sources.inputs import Inputs
+from lumaframe.sources.models import release_model
 from lumaframe.training import recipes, trainer
 from lumaframe.training.run import TrainingRun
 from lumaframe.training.run_folder import RunFolder
@@ -44,6 +48,11 @@ def checkpoint_in(spark, folder):
     return RunFolder(Location.resolve(spark, folder)).latest()
 
 
+def logged_steps(folder, what: str) -> list[int]:
+    log = (folder / "accuracy.txt").read_text()
+    return [int(step) for step in re.findall(rf"iteration (\d+) {what}:", log)]
+
+
 def unseen_accuracy(rows: list[dict]) -> float:
     unseen = [r for r in rows if r.get("role") != "fit" and r.get("scored", True)]
     return np.mean([r["prediction"] == r["label"] for r in unseen if r["label"] in range(10)])
@@ -145,39 +154,111 @@ def test_starting_weights():
     assert same(linear(a - b), linear(a) - linear(b), 1e-4) and linear(a).std() > 0.1
 
 
-def test_scaling_out_covers_the_table_in_a_fixed_number_of_steps(spark):
-    recipe = recipes.WIDE_NET_TRIAL.adjusted(epochs=2, steps=8, local_steps=3)
-    schedule = Schedule(spark.range(10_007), ["id"], recipe)
-    assert (schedule.replicas, list(schedule.meetings(after=0))) == (51, [3, 4, 7, 8])
-    rows = rows_of(schedule.between(0, 8))
-    for epoch in (0, 1):
-        assert sorted(row["id"] for row in rows if row["step"] // 4 == epoch) == list(range(10_007))
-    assert max(Counter((row["step"], row["worker"]) for row in rows).values()) == 50
+@pytest.mark.parametrize(
+    ("job", "method", "rate", "batch_size", "length", "intervals"),
+    [
+        ("train_convnet_and_predict", "adam", 0.0002, 100, 80_000, [100, 5_000]),
+        ("train_convnet_full_width", "adam", 0.0002, 100, 80_000, [100, 5_000]),
+        ("train_convnet_sharded", "adam", 0.0002, 500, 80_000, [100, 5_000]),
+        ("preprocess_train_and_predict", "adam", 0.0002, 100, 80_000, [100, 5_000]),
+        ("train_allconv_resumable", "descent", 0.1, 100, 180_000, [100, 1_000, 10_000]),
+        ("train_allconv_from_files", "descent", 0.1, 128, 1_000_000, [10, 100]),
+        ("train_relu6_towers_and_predict", "descent", 0.1, 400, 50_000, [50, 1_000]),
+        ("train_fractional_pool_net", "adam", 0.00002, 100, 180_000, [100, 10_000]),
+        ("train_batchnorm_net", "adam", 0.001, 100, 100_000, [100, 5_000]),
+        ("train_sigmoid_net", "adam", 0.0002, 100, 80_000, [5_000]),
+        ("train_epochs_with_report", "adam", 0.01, 100, 50, []),
+        ("train_small_convnet", "adam", 0.001, 128, 2_000, [50]),
+        ("train_small_normalized_net", "adam", 0.01, 150, 2_000, [50]),
+        ("train_wide_net_with_validation", "adadelta", 1, 50, 100, []),
+    ],
+)
+def test_the_default_is_the_full_run_and_a_trial_only_shortens_it(
+    monkeypatch, job, method, rate, batch_size, length, intervals
+):
+    parameters = inspect.signature(getattr(training, job)).parameters
+    full = parameters["recipe"].default
+    assert (full.rule.method, full.rule.rate, full.batch_size) == (method, rate, batch_size)
+    assert (full.epochs or full.steps) == length
+    assert [p.default for name, p in parameters.items() if name.endswith("_every")] == intervals
+
+    monkeypatch.setattr(training, job, lambda spark, source, recipe: recipe)
+    trial = getattr(trials, job)(None, None)
+    lengthened = trial.adjusted(rate=rate, steps=full.steps, epochs=full.epochs)
+    assert replace(lengthened, network=replace(trial.network, layers=full.network.layers)) == full
+    for narrow, wide in zip(trial.network.layers, full.network.layers, strict=True):
+        assert {name for name, _ in vars(narrow).items() ^ vars(wide).items()} <= {"units", "rate"}
+
+
+@pytest.mark.parametrize("rows", [400, 400_000])
+@pytest.mark.parametrize(
+    "recipe", [recipes.CONVNET_TRIAL, recipes.CONVNET_SHARDED_TRIAL, recipes.ALLCONV_RELU6_TRIAL]
+)
+def test_a_step_is_one_batch_in_even_shards_at_any_table_size(spark, recipe, rows):
+    schedule = Schedule(spark.range(rows), ["id"], recipe)
+    drawn, size = rows_of(schedule.between(0, 3)), min(recipe.batch_size, rows)
+    assert schedule.steps == recipe.steps
+    assert len({(row["step"], row["id"]) for row in drawn}) == 3 * size
+    assert Counter((row["step"], row["tower"]) for row in drawn) == Counter(
+        (step, slot % recipe.towers) for step in range(3) for slot in range(size)
+    )
 
 
-def test_a_trial_meets_every_example_in_full_batches(spark):
-    schedule = Schedule(spark.range(30_011), ["id"], recipes.CONVNET_TRIAL)
-    rows = rows_of(schedule.between(0, schedule.steps))
-    assert {row["id"] for row in rows} == set(range(30_011))
-    assert set(Counter((row["step"], row["worker"]) for row in rows).values()) == {100}
+def test_an_epoch_has_one_update_per_batch(spark):
+    schedule = Schedule(spark.range(10_007), ["id"], recipes.WIDE_NET_TRIAL.adjusted(epochs=2))
+    rows = rows_of(schedule.between(0, schedule.steps), "step")
+    assert list(Counter(row["step"] for row in rows).values()) == ([50] * 200 + [7]) * 2
+    assert sorted(row["id"] for row in rows[:10_007]) == list(range(10_007))
 
 
-@pytest.mark.parametrize("changes", [{"order": "random"}, {}, {"epochs": 3}])
+@pytest.mark.parametrize("changes", [{}, {"order": "shuffled"}, {"order": "shuffled", "epochs": 3}])
 def test_a_schedule_is_the_same_in_pieces(spark, changes):
-    recipe = recipes.CONVNET_TRIAL.adjusted(steps=9, replicas=2, **changes)
+    recipe = recipes.CONVNET_TRIAL.adjusted(steps=9, **changes)
     schedule = Schedule(spark.range(457), ["id"], recipe)
     pieces = rows_of(schedule.between(0, 4)) + rows_of(schedule.between(4, 9))
     assert_same_rows(schedule.between(0, 9), pieces)
 
 
+@pytest.mark.parametrize(
+    ("first", "towers"), [((), 3), ((Conv(2), BatchNorm(False, 0.001, "elu")), 1)]
+)
+def test_training_equals_a_plain_loop(spark, tiny, monkeypatch, first, towers):
+    monkeypatch.setattr(trainer, "STAGE_ROWS", 0)
+    monkeypatch.setattr(trainer, "SPAN_ROWS", 50)
+    monkeypatch.setattr(trainer, "FACTORED_WEIGHTS", 0)
+    network = Network((*first, Dense(40, "elu"), Dense(10)))
+    rule = UpdateRule("adam", 0.001, epsilon=0.001)
+    recipe = recipes.Recipe(network, rule, batch_size=25, steps=5, towers=towers)
+    examples = trainable_records(spark, tiny)
+    schedule = Schedule(examples, ["record_id"], recipe)
+    drawn = schedule.between(0, 5).join(examples, "record_id").toArrow().sort_by("step")
+    state, plain = (rule.start(starting_weights(network, "he", 1)) for _ in range(2))
+
+    for progress in trainer.train(examples, schedule, state):
+        batch, gradient = drawn[25 * plain.step :][:25], np.zeros(network.size, np.float32)
+        images, labels = to_stack(batch["pixels"], IMAGE), batch["label"].to_numpy()
+        loss = Model(network, plain["raw"]).add_gradient(images, labels, gradient, Noise(0, labels))
+        rule.apply(plain, gradient / 25, network)
+        assert (progress.examples, progress.loss) == (25, pytest.approx(loss[0] / 25, rel=1e-4))
+    assert state.step == 5 and same(state.tensors, plain.tensors, 1e-5)
+
+
+def test_settings_that_would_change_the_algorithm_are_refused(spark, tiny, tmp_path):
+    with pytest.raises(ValueError, match="cannot be cut"):
+        recipes.BATCHNORM_NET.adjusted(towers=2)
+    with pytest.raises(ValueError, match="equal shards"):
+        training.train_convnet_sharded(spark, tiny, recipe=recipes.CONVNET)
+    with pytest.raises(ValueError, match="softmax"):
+        release_model(Model(recipes.SIGMOID_NET.network, None), tmp_path, "sigmoid")
+
+
 def test_four_equal_shards_give_the_update_of_one(spark, odd):
     recipe = recipes.CONVNET_SHARDED_TRIAL.adjusted(
         steps=2, batch_size=40, method="descent", rate=0.1
     )
-    for order, size in (("random", 9), ("shuffled", 10)):
+    for order, sizes in (("random", [10, 10, 10, 9]), ("shuffled", [10] * 4)):
         first_step = Schedule(spark.range(39), ["id"], recipe.adjusted(order=order)).between(0, 1)
-        shards = first_step.groupBy("worker").count()
-        assert sorted(shards.collect()) == [(worker, size) for worker in range(4)]
+        assert sorted(first_step.groupBy("tower").count().collect()) == list(enumerate(sizes))
 
     examples = trainable_records(spark, odd)
     weights = starting_weights(recipe.network, recipe.start, recipe.seed)
@@ -193,11 +274,8 @@ def test_four_equal_shards_give_the_update_of_one(spark, odd):
     assert states[4].step == 2 and not same(states[4]["raw"], weights, 1e-3)
 
 
-@pytest.mark.parametrize(
-    "layout", [{"replicas": 3, "local_steps": 2}, {"replicas": 1, "local_steps": 1, "towers": 2}]
-)
-def test_a_stopped_run_resumes_to_the_same_weights(spark, tiny, tmp_path, monkeypatch, layout):
-    recipe = recipes.ALLCONV_ELU_TRIAL.adjusted(steps=6, decay_every=3, rate_decay=0.5, **layout)
+def test_a_stopped_run_resumes_to_the_same_weights(spark, tiny, tmp_path, monkeypatch):
+    recipe = recipes.ALLCONV_ELU_TRIAL.adjusted(steps=6, decay_every=3, rate_decay=0.5, towers=2)
     whole = rows_of(training.train_allconv_resumable(spark, tiny, tmp_path / "whole", recipe))
 
     def stop_at_the_end(run):
@@ -216,11 +294,98 @@ def test_a_stopped_run_resumes_to_the_same_weights(spark, tiny, tmp_path, monkey
     assert np.array_equal(*(checkpoint_in(spark, run).state.tensors for run in runs))
     assert len({(run / "accuracy.txt").read_text() for run in runs}) == 1
     with pytest.raises(ValueError, match="another network"):
-        training.train_convnet_and_predict(spark, tiny, tmp_path / "parts")
+        trials.train_convnet_and_predict(spark, tiny, output=tmp_path / "parts")
+
+
+def test_a_finished_run_predicts_new_test_rows_but_refuses_other_training(spark, tiny, tmp_path):
+    def run(records: list[dict], **changes):
+        recipe = recipes.SIGMOID_NET_TRIAL.adjusted(**{"steps": 2, "towers": 2} | changes)
+        tables = write_tables(tmp_path / str(len(records)), image_records=records)
+        return rows_of(training.train_sigmoid_net(spark, tables, tmp_path, recipe), "record_id")
+
+    records = read_rows(tiny, "image_records")
+    train = [r | {"record_id": -r["record_id"] - 1} for r in records if r["split"] == "train"]
+    before, after = run(records), run(records + [r | {"split": "test"} for r in train])
+    assert len(after) > len(before) and after[-len(before) :] == before
+    assert text_lines(tmp_path / "prediction.txt") == [str(row["prediction"]) for row in after]
+    assert logged_steps(tmp_path, "loss") == [1, 2]
+
+    for more, changes, complaint in [
+        (train[:9], {}, "other examples"),
+        ([], {"rate": 0.5}, "other settings"),
+        ([], {"steps": 1}, "past step 1"),
+    ]:
+        with pytest.raises(ValueError, match=complaint):
+            run(records + more, **changes)
+
+
+def test_a_learning_curve_is_never_continued_with_other_input(spark, tiny, odd, tmp_path):
+    models.descend_with_adam(spark, tiny, tmp_path, updates=1)
+    with pytest.raises(ValueError, match="other settings"):
+        models.descend_with_adam(spark, tiny, tmp_path, updates=2, rate=0.1)
+    with pytest.raises(ValueError, match="other examples"):
+        models.descend_with_adam(spark, Inputs(odd, models=f"{tiny}/saved_models.parquet"), tmp_path)
+
+
+def test_periodic_duties_and_the_mean_of_ten_passes(spark, tiny, tmp_path):
+    recipe = recipes.FRACTIONAL_NET_TRIAL.adjusted(steps=7, towers=2)
+    result = training.train_fractional_pool_net(spark, tiny, tmp_path, recipe, 2, predict_every=5)
+    assert logged_steps(tmp_path, "loss") == [2, 4, 6, 7]
+    assert logged_steps(tmp_path, "test accuracy") == [5, 7]
+    assert RunFolder(Location.resolve(spark, tmp_path)).saved_steps() == [5, 7]
+
+    model = checkpoint_in(spark, tmp_path).model()
+    test = np.array([r["image"] for r in naive.sound_records(tiny) if r["split"] == "test"])
+    seeds = np.random.default_rng(recipe.seed).integers(2**63, size=10).tolist()
+    passes = np.array([list(map(naive.softmax, model.scores(test, Noise(s)))) for s in seeds])
+    stored = sorted(read_rows(tmp_path, "predictions"), key=lambda row: row["record_id"])
+    means = np.exp([row["logits"] for row in stored if row["role"] == "test"])
+    assert passes.std(axis=0).min() > 0 and same(means, passes.mean(axis=0), 1e-5)
+    predicted = [row["prediction"] for row in rows_of(result.where("role = 'test'"), "record_id")]
+    assert predicted == means.argmax(axis=1).tolist()
+    assert text_lines(tmp_path / "prediction.txt") == list(map(str, predicted))
+
+
+def test_the_history_has_every_step_and_survives_a_stop(spark, small, tmp_path):
+    recipe = recipes.CONVNET_TRIAL.adjusted(steps=3, towers=2)
+    first = rows_of(training.train_convnet_full_width(spark, small, tmp_path, recipe, 2), "step")
+    longer = training.train_convnet_full_width(spark, small, tmp_path, replace(recipe, steps=6), 2)
+    rows = rows_of(longer, "step")
+    assert rows[:3] == first and [row["step"] for row in rows] == list(range(6))
+    assert [row["step"] for row in rows if row["holdout_accuracy"] is not None] == [0, 2, 4, 5]
+    assert all(row["record_ids"] == sorted(set(row["record_ids"])) for row in rows)
+    assert [len(batch) for batch in {tuple(row["record_ids"]) for row in rows}] == [100] * 6
+
+
+def test_the_relu6_towers_keep_every_test_line(spark, odd, tmp_path):
+    options = {"steps": 3, "towers": 2, "log_every": 2, "save_every": 2}
+    result = trials.train_relu6_towers_and_predict(spark, odd, output=tmp_path, **options)
+    rows = rows_of(result, "list_id", "line_no")
+    lines = [line for line in naive.list_lines(odd) if line["split"] == "test"]
+    model = checkpoint_in(spark, tmp_path).model()
+    assert [(row["label"], row["prediction"]) for row in rows] == [
+        (r["label"], model.scores(r["image"][None]).argmax() if r["status"] == "ok" else None)
+        for r in lines
+    ]
+    assert re.findall(r"step (\d+),", (tmp_path / "accuracy.txt").read_text()) == ["2", "3"]
+    assert RunFolder(Location.resolve(spark, tmp_path)).saved_steps() == [2, 3]
+
+    tables = {name: read_rows(odd, name) for name in ("manifest_lines", "image_files")}
+    unlabelled = write_tables(tmp_path / "in", **tables, label_lines=[])
+    trials.train_relu6_towers_and_predict(spark, unlabelled, output=unlabelled)
+    assert text_lines(tmp_path / "in" / "prediction.txt") == [""] * len(lines)
+
+
+def test_only_the_sixth_convolution_of_the_relu6_network_decays():
+    network, rule = recipes.ALLCONV_RELU6_TRIAL.network, recipes.ALLCONV_RELU6.rule
+    sixth, state = network.spans("weights")[5], rule.start(np.ones(network.size))
+    assert rule.penalty(state["raw"], network) == pytest.approx(0.0005 * (sixth.stop - sixth.start))
+    rule.apply(state, np.zeros(network.size), network)
+    assert np.flatnonzero(state["raw"] != 1).tolist() == list(range(sixth.start, sixth.stop))
 
 
 def test_losing_the_cached_batches_changes_nothing(spark, tiny):
-    recipe = recipes.CONVNET_TRIAL.adjusted(steps=4, local_steps=2, replicas=2)
+    recipe = recipes.CONVNET_TRIAL.adjusted(steps=4, towers=2)
     examples = trainable_records(spark, tiny)
     schedule = Schedule(examples, ["record_id"], recipe)
     weights = starting_weights(recipe.network, recipe.start, recipe.seed)
@@ -232,7 +397,7 @@ def test_losing_the_cached_batches_changes_nothing(spark, tiny):
 
 
 def test_the_paths_for_large_tables_give_the_same_weights(spark, tiny, tmp_path, monkeypatch):
-    recipe = recipes.SMALL_NET_TRIAL.adjusted(steps=2, replicas=11)
+    recipe = recipes.SMALL_NET_TRIAL.adjusted(steps=2, towers=11)
     training.train_small_convnet(spark, tiny, tmp_path / "a", recipe)
     monkeypatch.setattr(trainer, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(reduction, "DIRECT_BYTES", 0)
@@ -280,7 +445,7 @@ def test_whitened_records_are_preferred(spark, tiny, tmp_path):
             (100, "train", 0, None)
         ],
     )
-    assert unseen_accuracy(rows_of(training.train_small_convnet(spark, tables, steps=20))) == 1
+    assert unseen_accuracy(rows_of(trials.train_small_convnet(spark, tables, steps=20))) == 1
 
 
 def test_training_from_array_files_and_a_label_file(spark, tmp_path):
@@ -301,12 +466,16 @@ def test_training_from_array_files_and_a_label_file(spark, tmp_path):
 @pytest.mark.parametrize(
     ("job", "options"),
     [
-        (training.train_small_convnet, {"steps": 3, "normalize": True}),
+        (trials.train_small_convnet, {"steps": 3, "normalize": True}),
+        (
+            training.train_small_normalized_net,
+            {"recipe": recipes.SMALL_NORMALIZED_NET_TRIAL.adjusted(steps=3)},
+        ),
         (training.train_batchnorm_net, {"recipe": recipes.BATCHNORM_NET_TRIAL.adjusted(steps=3)}),
     ],
 )
 def test_the_saved_model_predicts_single_images_alike(spark, tiny, tmp_path, job, options):
-    rows = rows_of(job(spark, tiny, tmp_path, **options), "record_id")
+    rows = rows_of(job(spark, tiny, output=tmp_path, **options), "record_id")
     model = checkpoint_in(spark, tmp_path).model()
     alone = [
         model.scores(record["image"][None]).argmax() for record in naive.trainable_records(tiny)
@@ -321,8 +490,8 @@ def test_a_nan_loss_stops_the_run(spark, tiny):
 
 
 def test_a_run_folder_feeds_the_evaluator_and_the_monitoring_jobs(spark, odd, tmp_path):
-    result = training.train_allconv_from_files(
-        spark, odd, tmp_path, steps=11, towers=2, activation="relu6"
+    result = trials.train_allconv_from_files(
+        spark, odd, output=tmp_path, steps=11, towers=2, activation="relu6"
     )
     rows, pairs = rows_of(result, "list_id", "line_no"), naive.usable_pairs(odd, "train")
     fitted = 9 * len(pairs) // 10
@@ -359,7 +528,7 @@ def test_every_epoch_leaves_a_model_and_a_report(spark, odd, tmp_path):
 def test_the_wide_network_has_three_disjoint_roles(spark, odd, tmp_path):
     roles = Counter(
         row["role"]
-        for row in rows_of(training.train_wide_net_with_validation(spark, odd, tmp_path))
+        for row in rows_of(trials.train_wide_net_with_validation(spark, odd, output=tmp_path))
     )
     total = len(naive.trainable_records(odd))
     rest = total - math.ceil(total / 10)
@@ -373,7 +542,7 @@ def test_the_wide_network_has_three_disjoint_roles(spark, odd, tmp_path):
     assert "holdout accuracy" in (tmp_path / "holdout.txt").read_text()
 
 
-def test_the_whole_run_keeps_every_test_line_and_reuses_its_tensors(spark, odd, tmp_path):
+def test_the_whole_run_keeps_every_test_line_and_reuses_its_tensors(spark, odd, tiny, tmp_path):
     recipe = recipes.CONVNET_TRIAL.adjusted(steps=2)
     rows = rows_of(training.preprocess_train_and_predict(spark, odd, tmp_path, recipe), "pos")
     lines = [line for line in naive.list_lines(odd) if line["split"] == "test"]
@@ -394,23 +563,33 @@ def test_the_whole_run_keeps_every_test_line_and_reuses_its_tensors(spark, odd,
     stored = sorted((tmp_path / "train_whitened.parquet").rglob("*.parquet"))
     assert_same_rows(training.preprocess_train_and_predict(spark, odd, tmp_path, recipe), rows)
     assert sorted((tmp_path / "train_whitened.parquet").rglob("*.parquet")) == stored != []
+    with pytest.raises(ValueError, match="other lists or images"):
+        training.preprocess_train_and_predict(spark, tiny, tmp_path, recipe)
 
 
 @pytest.mark.parametrize(
     ("job", "tables", "floor"),
     [
-        (training.train_convnet_and_predict, "small", 0.3),
-        (training.train_convnet_sharded, "medium", 0.3),
-        (training.preprocess_train_and_predict, "medium", 0.3),
-        (training.train_allconv_resumable, "medium", 0.2),
-        (training.train_allconv_from_files, "medium", 0.2),
-        (training.train_fractional_pool_net, "medium", 0.3),
-        (training.train_batchnorm_net, "medium", 0.3),
-        (training.train_sigmoid_net, "medium", 0.2),
-        (training.train_epochs_with_report, "medium", 0.3),
-        (training.train_small_convnet, "medium", 0.3),
-        (training.train_wide_net_with_validation, "medium", 0.3),
+        (trials.train_convnet_and_predict, "small", 0.3),
+        (trials.train_convnet_sharded, "medium", 0.3),
+        (trials.preprocess_train_and_predict, "medium", 0.3),
+        (trials.train_allconv_resumable, "medium", 0.2),
+        (trials.train_allconv_from_files, "medium", 0.2),
+        (trials.train_relu6_towers_and_predict, "medium", 0.2),
+        (trials.train_fractional_pool_net, "medium", 0.3),
+        (trials.train_batchnorm_net, "medium", 0.3),
+        (trials.train_sigmoid_net, "medium", 0.2),
+        (trials.train_epochs_with_report, "medium", 0.3),
+        (trials.train_small_convnet, "medium", 0.3),
+        (trials.train_small_normalized_net, "medium", 0.25),
+        (trials.train_wide_net_with_validation, "medium", 0.3),
     ],
 )
 def test_trials_learn(spark, request, job, tables, floor):
     assert unseen_accuracy(rows_of(job(spark, request.getfixturevalue(tables)))) >= floor
+
+
+def test_a_few_steps_at_full_width_learn(spark, medium):
+    rows = rows_of(trials.train_convnet_full_width(spark, medium), "step")
+    assert {(row["parameters"], len(row["record_ids"])) for row in rows} == {(42_770_890, 100)}
+    assert rows[-1]["holdout_accuracy"] >= 20
