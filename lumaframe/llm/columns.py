@@ -43,7 +43,7 @@ def unpack_row(packed: DataFrame, **added: Column) -> DataFrame:
     fields = packed.schema["row"].dataType.names
     names = [name.lower() if name.lower() in added else name for name in fields]
     columns = {name: F.col("row")[name] for name in names} | added
-    return packed.select(*[column.alias(name) for name, column in columns.items()])
+    return packed.select(*columns.values()).toDF(*columns)
 
 
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:

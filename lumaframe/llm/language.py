@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lumaframe.batches import map_groups, to_column, to_stack
 from lumaframe.llm.columns import text_or_empty
 from lumaframe.llm.learning import bounded_sample, fit_svm, logistic
-from lumaframe.llm.words import ASCII_SYMBOLS, bounds_of, owners, text_column, utf8_bytes
+from lumaframe.llm.words import ASCII_NON_LETTERS, bounds_of, owners, text_column, utf8_bytes
 from lumaframe.runtime import cores, materialize, share_model
 
 UNDETERMINED = "und"
@@ -50,7 +50,7 @@ _GRAM_BYTES = 4
 _WINDOW_BYTES = 1 << 18
 _ROWS = 64
 _BLANK = ord(" ")
-_BLANK_SYMBOLS = bytes(_BLANK if code in ASCII_SYMBOLS else code for code in range(256))
+_BLANK_SYMBOLS = bytes(_BLANK if code in ASCII_NON_LETTERS else code for code in range(256))
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -152,7 +152,7 @@ def contests(families: dict[str, list[str]]) -> list[tuple[list[str], list[str]]
 def ngram_features(texts: pa.Array) -> np.ndarray:
     """Per text, the square roots of the shares of its hashed 1- to 4-grams: a unit vector.
 
-    Case is ignored, and a run of ASCII digits, punctuation and white space is one blank.
+    Case is ignored. ASCII digits, punctuation and white space end a word, and with it the n-grams.
     """
     lowered = pc.utf8_lower(texts).cast(pa.string())
     data, bounds = utf8_bytes(pc.binary_join_element_wise(lowered, " " * _GRAM_BYTES, ""))
@@ -160,9 +160,10 @@ def ngram_features(texts: pa.Array) -> np.ndarray:
     counts = np.zeros(len(texts) * FEATURES, np.float32)
     for start in range(0, len(data), _WINDOW_BYTES):
         stop = min(start + _WINDOW_BYTES, len(data))
-        # The last four bytes up to each position, with the latest lowest.
+        # The last four bytes up to each position, with the latest lowest, back to the last blank.
         grams = np.zeros(stop - start, np.uint32)
         for lag in range(1, _GRAM_BYTES + 1):
+            grams[grams & 0xFF == _BLANK] = _BLANK
             grams = grams << 8 | stream[start + lag : stop + lag]
         counted = grams & 0xFFFF != (_BLANK << 8 | _BLANK)
         grams, cells = grams[counted], owners(np.clip(bounds, start, stop))[counted] * FEATURES

@@ -6,16 +6,20 @@ WITH texts AS MATERIALIZED (
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL
           SELECT true, item_id, text FROM benchmark)
+), stretches AS MATERIALIZED (
+    SELECT row_no, is_item, id, n, start,
+           list(word) OVER (PARTITION BY row_no ORDER BY start
+                            ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT row_no, is_item, id, len(words) AS n, unnest(words) AS word,
+                 generate_subscripts(words, 1) AS start
+          FROM texts)
 ), item_windows AS (
-    SELECT DISTINCT id AS item_id, width, array_to_string(words[start:start + width - 1], ' ') AS phrase
-    FROM (SELECT *, least(len(words), 10) AS width,
-                 unnest(range(1, len(words) - least(len(words), 10) + 2)) AS start
-          FROM texts WHERE is_item AND len(words) > 0)
+    SELECT DISTINCT id AS item_id, len(ahead) AS width, ahead AS phrase
+    FROM stretches
+    WHERE is_item AND len(ahead) = least(n, 10)
 ), document_windows AS (
-    SELECT row_no, width, unnest(range(1, len(words) - width + 2)) AS start,
-           unnest([array_to_string(words[i:i + width - 1], ' ')
-                   FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM texts JOIN (SELECT DISTINCT width FROM item_windows) ON width <= len(words)
+    SELECT row_no, start, width, ahead[1:width] AS phrase
+    FROM stretches JOIN (SELECT DISTINCT width FROM item_windows) ON width <= len(ahead)
     WHERE NOT is_item
 ), hits AS (
     SELECT row_no, count(DISTINCT place) AS n_hit,

@@ -7,8 +7,8 @@ The kernel carries what it learns over to words with inserted, doubled or missin
 
 from __future__ import annotations
 
-import string
-from dataclasses import dataclass
+import math
+from dataclasses import astuple, dataclass
 from functools import cached_property
 
 import numpy as np
@@ -21,7 +21,7 @@ from lumaframe.llm.columns import text_or_empty
 from lumaframe.llm.learning import bounded_sample, fit_svm, logistic
 from lumaframe.llm.string_kernel import SubsequenceKernel
 from lumaframe.llm.words import (
-    ASCII_SYMBOLS,
+    ASCII_NON_LETTERS,
     WHITE_SPACE,
     WordMemo,
     bounds_of,
@@ -38,12 +38,12 @@ from lumaframe.runtime import cores, materialize
 HARD_EXAMPLES = 2_000
 # Sentences of each toxic text that are taken for toxic at the start.
 SEEDS_PER_TEXT = 2
-# Misspellings of each toxic witness that the SVM is shown, and their joint weight beside it.
-MISSPELLINGS = 4
-MISSPELLING_WEIGHT = 0.25
+# Places at which each toxic witness is shown with a letter inserted, and the weight of each.
+MISSPELLINGS = 10
+MISSPELLING_WEIGHT = 0.1
 
 _SENTENCE_END = r"(?<=\p{L}{2}[.!?])\s+|\n"
-_INSERTED = bytes(set(ASCII_SYMBOLS) - set(WHITE_SPACE))
+_INSERTED = bytes(set(ASCII_NON_LETTERS) - set(WHITE_SPACE))
 _READING = "witness string, margin double, evidence double, n_words bigint"
 
 
@@ -85,7 +85,7 @@ class WordSvm:
             np.maximum.at(highest, row, margins)
             tops = np.flatnonzero(margins == highest[row])
             witness[row[tops]] = tops
-            evidence = np.bincount(row, np.clip((margins + 1) / 2, 0, 1) ** 3, len(texts))
+            evidence = np.bincount(row, np.clip(margins + 0.7, 0, 1) ** 2, len(texts))
             return {
                 "witness": words.take(pa.array(witness, mask=witness < 0)),
                 "margin": highest.astype(np.float64),
@@ -97,7 +97,7 @@ class WordSvm:
 
     @cached_property
     def remembered_margins(self) -> WordMemo:
-        return WordMemo(self.margins)
+        return WordMemo(self.margins, max_bytes=16 << 20)
 
 
 @dataclass(frozen=True)
@@ -192,11 +192,16 @@ def _word_uses(sentences: DataFrame) -> DataFrame:
 
 
 def _seed_witnesses(uses: DataFrame, counts: DataFrame, limit: int) -> list[Witness]:
-    """Each toxic text names its words that are most particular to toxic texts; these lead."""
+    """Each toxic text names its words that are most particular to toxic texts; these lead.
+
+    A word that is far less particular than the text's first is there by chance, and isn't named.
+    """
     suspicion = F.col("n_toxic") / (F.col("n_clean") + 1)
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(suspicion.desc(), "word"))
-    named = uses.where("toxic").join(counts.where(suspicion > 1), "word").withColumn("place", place)
-    votes = named.where(F.col("place") <= SEEDS_PER_TEXT).groupBy(counts.columns).count()
+    by_suspicion = Window.partitionBy("doc_id").orderBy(suspicion.desc(), "word")
+    is_named = F.row_number().over(by_suspicion) <= SEEDS_PER_TEXT
+    is_named &= 2 * suspicion >= F.max(suspicion).over(by_suspicion)
+    suspects = uses.where("toxic").join(counts.where(suspicion > 1), "word")
+    votes = suspects.withColumn("named", is_named).where("named").groupBy(counts.columns).count()
     leading = votes.orderBy(F.desc("count"), "word").limit(limit).drop("count")
     return [Witness(*row) for row in leading.collect()]
 
@@ -212,17 +217,13 @@ def _worst_sentences(sentences: DataFrame, counts: DataFrame, svm: WordSvm) -> d
 
 def _fit_word_svm(toxic: list[Witness], clean: list[Witness], landmarks: int) -> WordSvm:
     """Fit on witnesses, weighted by their texts. The toxic and the hardest ones are landmarks."""
-    random = np.random.default_rng(0)
-
-    def misspell(word: str) -> str:
-        place = random.integers(len(word)) + 1
-        return word[:place] + random.choice(list(string.ascii_lowercase)) + word[place:]
-
     examples = [(witness.word, -1, witness.n_clean) for witness in clean]
-    for witness in toxic:
-        share = witness.n_toxic * MISSPELLING_WEIGHT / MISSPELLINGS
-        examples.append((witness.word, 1, witness.n_toxic))
-        examples += [(misspell(witness.word), 1, share) for _ in range(MISSPELLINGS)]
+    # The empty word resembles no landmark. So do the words of other languages, and all are clean.
+    examples.append(("", -1, sum(witness.n_toxic for witness in toxic)))
+    for word, weight, _ in map(astuple, toxic):
+        places = range(1, len(word), math.ceil(len(word) / MISSPELLINGS))
+        examples.append((word, 1, weight))
+        examples += [(f"{word[:at]}_{word[at:]}", 1, weight * MISSPELLING_WEIGHT) for at in places]
     words, signs, costs = zip(*examples)
 
     kernel = SubsequenceKernel([witness.word for witness in toxic + clean][:landmarks])

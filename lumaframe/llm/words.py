@@ -14,6 +14,7 @@ CHUNK_BYTES = 4 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # Every ASCII character that is neither a letter nor a digit.
 ASCII_SYMBOLS = bytes(code for code in range(128) if not chr(code).isalnum())
+ASCII_NON_LETTERS = ASCII_SYMBOLS + b"0123456789"
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
