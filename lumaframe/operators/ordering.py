@@ -73,6 +73,14 @@ class KeyRanges:
         searched = rows.withColumn("_key", self.key).selectExpr("*", *levels, f"{node} AS {RANGE}")
         return searched.select(*rows.columns, RANGE)
 
+    def sort(self, rows: DataFrame) -> DataFrame:
+        """Order rows across partitions. Unlike ``orderBy``, this needs no pass to sample them."""
+        ranges = len(self.cuts) + 1
+        parts = math.ceil(ranges / RANGES_PER_PARTITION)
+        part = F.expr(f"int({RANGE} * {parts}L DIV {ranges})")
+        dealt = self.assign(rows).repartitionById(parts, part)
+        return dealt.sortWithinPartitions(self.key).drop(RANGE)
+
 
 def number_rows(
     rows: DataFrame,

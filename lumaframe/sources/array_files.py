@@ -2,9 +2,13 @@
 
 Files are named ``X_<split>_<number>.npy``, with ``_zca`` before the extension if whitened.
 Headers are checked and files are cut into images by Spark SQL; Python only reads the floats.
+
+A large file may come as several rows with its name, each a valid array of some of its images. They
+then have the columns ``first_row``, the piece's place in the file, and ``pieces``, their number.
 """
 
 import io
+import itertools
 import math
 from collections.abc import Callable, Sequence
 from urllib.parse import quote
@@ -26,11 +30,12 @@ from lumaframe.batches import (
 )
 from lumaframe.location import Location
 from lumaframe.operators.ordering import consecutive_batches, number_rows
-from lumaframe.runtime import materialize, shuffle_width
+from lumaframe.runtime import materialize, scratch_folder, shuffle_width
 from lumaframe.schema import IMAGE, Shape
-from lumaframe.sources.tables import replacing
+from lumaframe.sources.tables import replacing, store_table
 
 WHITENED_ENDING = "_zca.npy"
+IMAGES_PER_PIECE = 256
 _SHARD_NAME = "X_%s_%012d.npy"
 # A version 1.0 file starts with these bytes, then two for the length of its text header.
 _MAGIC = b"\x93NUMPY\x01\x00"
@@ -44,6 +49,8 @@ def shard_name(file_name: Column | str) -> Column:
 
 def describe_array_files(files: DataFrame, shape: Shape = IMAGE) -> DataFrame:
     """Add what each file's name and header say, and its ``problem``: null if it is usable."""
+    if "pieces" not in files.columns:
+        files = files.withColumns({"first_row": F.lit(0).cast("bigint"), "pieces": F.lit(1)})
     low, high = (f"int(conv(hex(substring(file_bytes, {at}, 1)), 16, 10))" for at in (9, 10))
     header_length = F.expr(f"{low} + 256 * {high}")
     header = F.decode(F.substring("file_bytes", F.lit(_PREAMBLE + 1), header_length), "ISO-8859-1")
@@ -103,8 +110,8 @@ def array_images(described: DataFrame, keep: Sequence[str], shape: Shape = IMAGE
     return (
         described.where("problem IS NULL AND images > 0")
         .withColumn("row_no", F.explode(F.expr("sequence(0L, images - 1)")))
-        .select(*keep, "row_no", "channel_first", F.explode(F.array(content)).alias("content"))
-        .select(*keep, "row_no", tensor.alias("tensor"))
+        .withColumn("content", F.explode(F.array(content)))
+        .select(*keep, F.expr("first_row + row_no AS row_no"), tensor.alias("tensor"))
     )
 
 
@@ -115,18 +122,18 @@ def chosen_images(files: DataFrame, choices: DataFrame) -> DataFrame:
     return images.select("shard", "row_no", "split", "whitened", "tensor")
 
 
-def with_whitened_twins(
+def store_whitened_twins(
     described: DataFrame,
     whiten: Callable[[np.ndarray], np.ndarray],
     folder: Location,
     shape: Shape = IMAGE,
 ) -> DataFrame:
-    """The usable files' finite images, ``whitened``. Computing them writes each file's twin.
+    """Store the usable files' finite images, ``whitened``, and a twin of each file in ``arrays``.
 
-    ``whiten`` maps channel-last rows to channel-first rows. Several files share one call, and
-    none leaves the task that read it.
+    ``whiten`` maps channel-last rows to channel-first rows. Several files share one call, and no
+    image is shuffled. The pieces of a large file are whitened apart and then strung together.
     """
-    planes = (shape.channels, shape.height, shape.width)
+    spark, planes = described.sparkSession, (shape.channels, shape.height, shape.width)
 
     def load(content: pa.Scalar, planar: bool) -> np.ndarray:
         array = np.load(io.BytesIO(content.as_buffer()))
@@ -138,20 +145,40 @@ def with_whitened_twins(
             kept = [np.flatnonzero(np.isfinite(array).all(axis=1)) for array in arrays]
             whitened = whiten(np.concatenate([array[rows] for array, rows in zip(arrays, kept)]))
             owner = np.repeat(np.arange(len(files)), [len(rows) for rows in kept])
-            for number, shard in enumerate(files["shard"].to_pylist()):
-                twin = folder / quote(shard + WHITENED_ENDING, safe="")
-                twin.write_bytes(_encode(whitened[owner == number].reshape(-1, *planes)))
+            for number, file in enumerate(files.drop_columns("file_bytes").to_pylist()):
+                twin, images = _twin_name(file["file_name"]), whitened[owner == number]
+                if file["pieces"] == 1:
+                    (folder / "arrays" / twin).write_bytes(_encode(images.reshape(-1, *planes)))
+                else:
+                    piece = scratch / twin / f"{file['first_row']:020d}"
+                    piece.write_bytes(images.astype("<f8").tobytes())
             yield to_batch(
                 file_name=files["file_name"].take(owner),
-                row_no=np.concatenate(kept),
+                row_no=files["first_row"].to_numpy()[owner] + np.concatenate(kept),
                 split=files["split"].take(owner),
                 whitened=whitened,
             )
 
-    usable = described.where(F.isnull("problem"))
-    needed = usable.select("file_name", "shard", "split", "channel_first", "file_bytes")
+    def string_together(file: pa.Table) -> pa.Table:
+        twin, header = _twin_name(file["file_name"][0].as_py()), io.BytesIO()
+        layout = {"descr": "<f8", "shape": (file["count"][0].as_py() or 0, *planes)}
+        np.lib.format.write_array_header_1_0(header, layout | {"fortran_order": False})
+        names = filter(str.isdigit, (scratch / twin).names())
+        pieces = ((scratch / twin / name).read_bytes() for name in names)
+        (folder / "arrays" / twin).write_parts(itertools.chain([header.getvalue()], pieces))
+        return file.select(["file_name"])
+
+    usable = described.where(F.isnull("problem")).select(
+        "file_name", "first_row", "pieces", "split", "channel_first", "file_bytes"
+    )
     schema = "file_name string, row_no bigint, split string, whitened array<double>"
-    return map_batches(needed, rewrite_files, schema)
+    with scratch_folder(spark) as scratch:
+        images = map_batches(usable, rewrite_files, schema)
+        stored = store_table(images, folder, "whitened_images", wide=True)
+        large = usable.where("pieces > 1 AND first_row = 0").select("file_name")
+        counted = large.join(stored.groupBy("file_name").count(), "file_name", "left")
+        map_groups(counted.groupBy("file_name"), string_together, "file_name string").count()
+    return stored
 
 
 def export_records(
@@ -196,39 +223,46 @@ def read_export(spark: SparkSession, folder: Location) -> DataFrame:
     return map_groups(files, add_tensors, schema)
 
 
-def scan_array_folder(spark: SparkSession, folder: str, images_per_shard: int = 256) -> DataFrame:
+def scan_array_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A ``tensor_files`` table from the ``X_*.npy`` files in a folder, however large they are.
 
-    Tasks read separate row ranges of a file. ``X_train_zca.npy`` becomes the shards
-    ``X_train_000000000_zca.npy`` and so on. A file that isn't a whole array gets null bytes.
+    Tasks read separate pieces of a file. Whether a file is whole is decided before it is cut, so
+    all its pieces are usable or none is. A file that isn't a whole array gets null bytes.
     """
+    images_per_piece = IMAGES_PER_PIECE
 
-    def count_shards(paths: pa.Array, sizes: pa.Array) -> np.ndarray:
+    def count_pieces(paths: pa.Array, sizes: pa.Array) -> np.ndarray:
         layouts = map(_layout, paths.to_pylist(), sizes.to_pylist())
         rows = [layout[0][0] if layout else 0 for layout in layouts]
-        return np.array([max(1, math.ceil(n / images_per_shard)) for n in rows], np.int64)
+        return np.array([max(1, math.ceil(n / images_per_piece)) for n in rows], np.int64)
 
-    def read_shard(paths: pa.Array, sizes: pa.Array, numbers: pa.Array) -> pa.Array:
-        path, first = paths[0].as_py(), numbers[0].as_py() * images_per_shard
+    def read_piece(paths: pa.Array, sizes: pa.Array, firsts: pa.Array) -> pa.Array:
+        path, first = paths[0].as_py(), firsts[0].as_py()
         if not (layout := _layout(path, sizes[0].as_py())):
             return pa.nulls(1, pa.binary())
         (rows, *image), dtype, start = layout
-        stride, count = math.prod(image) * dtype.itemsize, min(images_per_shard, rows - first)
+        stride, count = math.prod(image) * dtype.itemsize, min(images_per_piece, rows - first)
         content = Location(path).read_bytes(start + first * stride, count * stride)
         return pa.array([_encode(np.frombuffer(content, dtype).reshape(count, *image))])
 
     listing = spark.read.format("binaryFile").load(folder, pathGlobFilter="X_*.npy")
-    shards = listing.select(
-        "path", "length", arrow_column(count_shards, "bigint", "path", "length").alias("shards")
-    ).selectExpr("path", "length", "explode(sequence(0L, shards - 1)) AS number")
-    name = F.substring_index("path", "/", -1)
-    ending = F.regexp_extract(name, r"(_zca)?\.npy\z", 0)
-    return shards.repartition(shuffle_width(spark), "path", "number").select(
-        F.format_string("%s_%09d%s", shard_name(name), "number", ending).alias("file_name"),
-        arrow_column(read_shard, "binary", "path", "length", "number", rows=1).alias("file_bytes"),
+    firsts = f"sequence(0L, (pieces - 1) * {images_per_piece}, {images_per_piece}L)"
+    pieces = listing.select(
+        "path", "length", arrow_column(count_pieces, "bigint", "path", "length").alias("pieces")
+    ).selectExpr("*", f"explode({firsts}) AS first_row")
+    content = arrow_column(read_piece, "binary", "path", "length", "first_row", rows=1)
+    return pieces.repartition(shuffle_width(spark), "path", "first_row").select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        content.alias("file_bytes"),
+        "first_row",
+        "pieces",
     )
 
 
+def _twin_name(file_name: str) -> str:
+    return quote(file_name.removesuffix(".npy") + WHITENED_ENDING, safe="")
+
+
 def _layout(path: str, size: int) -> tuple[tuple, np.dtype, int] | None:
     """The shape, type and data offset of a complete row-major array file; else None."""
     head = io.BytesIO(Location(path).read_bytes(0, _PREAMBLE + 0xFFFF))

@@ -141,13 +141,13 @@ def _array_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     choices = materialize(array_files.choose_array_files(array_files.describe_array_files(files)))
     if lost := choices.where("file_name IS NULL").first():
         raise ValueError(f"without the unusable shard {lost.shard}, labels would not line up")
-    # A shard is named after its file's number, if that has one, and its own number in the file.
-    numbers = F.regexp_extract_all("shard", F.lit("([0-9]+)")).cast("array<bigint>")
+    # Files follow one another by the number in their names.
+    number = F.zeroifnull(F.regexp_extract("shard", "[0-9]+", 0).try_cast("bigint"))
     images = array_files.chosen_images(files, choices).withColumns(
-        {"file_no": F.element_at(numbers, 1), "shard_no": F.element_at(numbers, -1)}
+        {"file_no": number, "name_hash": F.xxhash64("shard")}
     )
     labels = _numbered_lists(spark, inputs.train_labels, inputs.test_labels)
-    labelled = number_rows(images, ["file_no", "shard_no", "row_no"], ["split"]).join(
+    labelled = number_rows(images, ["file_no", "name_hash", "row_no"], ["split"]).join(
         number_rows(labels, LINE_KEY, ["split"]), ["split", "pos"], "left"
     )
     return labelled.select(

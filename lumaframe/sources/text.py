@@ -1,9 +1,9 @@
 """Text files in which the order of the lines carries meaning: lists, labels and predictions."""
 
-import functools
 import logging
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,28 +18,36 @@ MAX_PARTS = 99_999
 log = logging.getLogger("lumaframe")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no`` and ``line_text`` of a text file, or of a folder's files in name order.
+def read_lists(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
+    """The ``line_text`` of several lists in one scan, by ``list_id`` and ``line_no`` from 0.
 
-    Large files are still read in splits: a split's byte offset orders it within its file.
+    A list is a text file, or the files of a folder or pattern in name order. Large files are still
+    read in splits: a split's byte offset orders it within its file.
     """
-    located = spark.read.text(path).select(
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
+    files = [(uri, list_id) for list_id, path in paths.items() for uri in _files_at(spark, path)]
+    if not files:
+        return no_rows(spark, "list_id bigint, line_no bigint, line_text string")
+    owners = spark.createDataFrame(pa.table(list(zip(*files)), ["_file", "list_id"]))
+    uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(list(dict(files))).select(
+        uri.alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_place"),
         F.col("value").alias("line_text"),
     )
-    numbered = number_rows(located, ["_place"], name="line_no", ranges=F.col("_split"))
-    return numbered.select("line_no", "line_text")
+    owned = lines.join(owners, "_file")
+    numbered = number_rows(owned, ["_place"], ["list_id"], "line_no", F.struct("_file", "_start"))
+    return numbered.select("list_id", "line_no", "line_text")
 
 
-def read_lists(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
-    """The lines of several lists, by ``list_id``, each numbered from 0."""
-    lists = [
-        read_lines(spark, path).withColumn("list_id", F.lit(list_id).cast("bigint"))
-        for list_id, path in paths.items()
-    ]
-    none = no_rows(spark, "list_id bigint, line_no bigint, line_text string")
-    return functools.reduce(DataFrame.unionByName, lists, none)
+def _files_at(spark: SparkSession, path: str) -> list[str]:
+    """The full names of the files that a path or pattern stands for."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    file_system = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not (matches := file_system.globStatus(pattern)):
+        raise FileNotFoundError(path)
+    entries = (entry for match in matches for entry in file_system.listStatus(match.getPath()))
+    return [entry.getPath().toString() for entry in entries if entry.isFile()]
 
 
 def write_lines(

@@ -7,8 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lumaframe.kernels import png
+from lumaframe.location import Location
 from lumaframe.plans import ingest
+from lumaframe.sources import array_files
 from lumaframe.sources.inputs import Inputs, read_table
+from lumaframe.sources.text import read_lists
 from tests.support import naive
 from tests.support.awkward import encode_array, encode_png
 from tests.support.tables import assert_same_rows, read_rows, rows_of, sql_settings, write_tables
@@ -183,7 +186,9 @@ def test_a_list_that_is_read_in_many_splits_keeps_its_order(spark, tmp_path):
     )
 
 
-def test_large_array_files_are_read_in_shards(spark, tmp_path):
+@pytest.mark.parametrize(("piece", "sizes"), [(256, [0, 256, 256, 88]), (1000, [0, 600])])
+def test_large_array_files_are_read_in_pieces(spark, tmp_path, monkeypatch, piece, sizes):
+    monkeypatch.setattr(array_files, "IMAGES_PER_PIECE", piece)
     train = np.random.default_rng(1).random((600, 3, 32, 32), np.float32)
     folder = tmp_path / "my arrays"
     folder.mkdir()
@@ -192,9 +197,51 @@ def test_large_array_files_are_read_in_shards(spark, tmp_path):
     (folder / "X_train_zca.npy").write_bytes(encode_array(train)[:-4])
     inputs = Inputs(arrays=str(folder))
 
-    shards = rows_of(read_table(spark, inputs, "tensor_files").dropna(), "file_name")
-    assert [len(np.load(io.BytesIO(shard["file_bytes"]))) for shard in shards] == [0, 256, 256, 88]
+    pieces = rows_of(read_table(spark, inputs, "tensor_files").dropna(), "file_name", "first_row")
+    assert [len(np.load(io.BytesIO(row["file_bytes"]))) for row in pieces] == sizes
     loaded = rows_of(ingest.load_tensor_files(spark, inputs), "shard", "row_no")
+    assert [(row["shard"], row["row_no"]) for row in loaded] == [("X_train", n) for n in range(600)]
     assert np.array_equal(
         [row["tensor"] for row in loaded], train.transpose(0, 2, 3, 1).reshape(600, -1)
     )
+
+
+def test_a_whitened_file_replaces_all_of_a_longer_raw_one(spark, tmp_path):
+    np.save(tmp_path / "X_train.npy", np.zeros((300, 3, 32, 32), np.float32))
+    np.save(tmp_path / "X_train_zca.npy", np.ones((250, 3, 32, 32), np.float32))
+    loaded = ingest.load_tensor_files(spark, Inputs(arrays=str(tmp_path)))
+    assert loaded.groupBy("whitened").count().collect() == [(True, 250)]
+
+
+def test_a_file_that_is_whitened_in_pieces_gets_one_twin(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(array_files, "IMAGES_PER_PIECE", 2)
+    train = np.random.default_rng(2).random((23, 3, 32, 32))
+    train[[4, 5, 11], 0, 0, 0] = np.nan
+    np.save(tmp_path / "X_train.npy", train)
+    files = read_table(spark, Inputs(arrays=str(tmp_path)), "tensor_files")
+    folder = Location.resolve(spark, tmp_path / "out")
+    described = array_files.describe_array_files(files)
+    rows = rows_of(array_files.store_whitened_twins(described, np.negative, folder), "row_no")
+
+    kept = [n for n in range(23) if n not in (4, 5, 11)]
+    assert [(row["file_name"], row["row_no"]) for row in rows] == [("X_train.npy", n) for n in kept]
+    (twin,) = (tmp_path / "out" / "arrays").iterdir()
+    assert twin.name == "X_train_zca.npy" and np.load(twin).shape == (20, 3, 32, 32)
+    assert np.array_equal(np.load(twin).ravel(), -train[kept].transpose(0, 2, 3, 1).ravel())
+
+
+def test_any_number_of_lists_takes_the_same_spark_jobs(spark, tmp_path):
+    def jobs_for(count: int) -> int:
+        paths = {n: tmp_path / f"list +%20 {n % 399}.txt" for n in range(count)}
+        for path in paths.values():
+            path.write_text(f"{path.name}\n\nlast")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{count} lists")
+        assert sorted(read_lists(spark, paths).collect()) == [
+            (n, *line) for n, path in paths.items() for line in enumerate([path.name, "", "last"])
+        ]
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{count} lists"))
+
+    # Spark would list many files in one job of its own.
+    with sql_settings(spark, **{"sources.parallelPartitionDiscovery.threshold": "1000"}):
+        assert jobs_for(4) == jobs_for(400) > 0
