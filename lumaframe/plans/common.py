@@ -22,13 +22,17 @@ def trainable_records(spark: SparkSession, source: Source) -> DataFrame:
     return sound_records(read_table(spark, source, "image_records")).where(is_trainable())
 
 
-def labelled_lines(spark: SparkSession, source: Source, *splits: str) -> DataFrame:
-    """The lines of these splits that have a class and an intact image, decoded once."""
+def decoding_lines(spark: SparkSession, source: Source, *splits: str) -> DataFrame:
+    """The lines of these splits that have a class and an intact image, for a single pass."""
     manifest = read_table(spark, source, "manifest_lines")
     files = spread(read_table(spark, source, "image_files"), "file_name")
     wanted = manifest.where(manifest["split"].isin(*splits))
-    labels = read_table(spark, source, "label_lines")
-    return materialize(lists.labelled_images(wanted, labels, files))
+    return lists.labelled_images(wanted, read_table(spark, source, "label_lines"), files)
+
+
+def labelled_lines(spark: SparkSession, source: Source, *splits: str) -> DataFrame:
+    """As ``decoding_lines``, but decoded once for many passes."""
+    return materialize(decoding_lines(spark, source, *splits))
 
 
 def train_lines_by_position(spark: SparkSession, source: Source) -> DataFrame:

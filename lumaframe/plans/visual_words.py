@@ -15,7 +15,7 @@ from lumaframe.operators.images import is_trainable
 from lumaframe.operators.kernel_svm import fit_kernel_svm
 from lumaframe.operators.normalization import Scaler
 from lumaframe.operators.splits import exact_sample, role
-from lumaframe.plans.common import labelled_lines
+from lumaframe.plans.common import decoding_lines
 from lumaframe.runtime import Output, materialize, output_folder, spread
 from lumaframe.schema import LINE_KEY, SIFT_LENGTH, SURF_LENGTH
 from lumaframe.sources.inputs import Source, read_table
@@ -125,7 +125,7 @@ def classify_sift_words(
     The descriptors, the codebook and the predictions are all kept in ``output``.
     """
     folder = output_folder(spark, output, "sift-words")
-    described = with_sift(spread(labelled_lines(spark, source, "train", "test"), *LINE_KEY))
+    described = with_sift(decoding_lines(spark, source, "train", "test"))
     sets = store_table(described, folder, "sift_descriptors", ["split"], wide=True)
     codebook = Codebook.fit(sets.where("split = 'train'"), SIFT_LENGTH, words)
     codebook.save(spark, folder)
@@ -143,17 +143,16 @@ def classify_sift_words(
 def classify_surf_words(
     spark: SparkSession, source: Source, output: Output = None, words: int = 10, seed: int = 42
 ) -> DataFrame:
-    """From a list and PNG files, through SURF words and a kernel machine, to holdout accuracy."""
+    """From a list and PNG files, through SURF words and a kernel machine, to holdout accuracy.
+
+    Every image is described once. The packed descriptors are kept in ``output``.
+    """
     folder = output_folder(spark, output, "surf-words")
-    lines = labelled_lines(spark, source, "train")
-    holdout = exact_sample(lines, KeyedRandom(seed, LINE_KEY), stratify_by="label")
-    sets = spread(lines, *LINE_KEY).select(
-        *LINE_KEY,
-        "image_id",
-        "label",
-        role(holdout.chosen).alias("role"),
-        surf_descriptors("pixels", packed=True).alias("features"),
-    )
+    features = surf_descriptors("pixels", packed=True).alias("features")
+    lines = decoding_lines(spark, source, "train").select(*LINE_KEY, "image_id", "label", features)
+    stored = store_table(lines, folder, "surf_descriptors", wide=True)
+    holdout = exact_sample(stored, KeyedRandom(seed, LINE_KEY), stratify_by="label")
+    sets = stored.withColumn("role", role(holdout.chosen))
     codebook = Codebook.fit(sets.where("role = 'fit'"), SURF_LENGTH, words, seed=seed)
 
     bags = materialize(sets.withColumn("features", codebook.bags()["counts"]))

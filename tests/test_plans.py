@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lumaframe.cli import JOBS
 from lumaframe.operators.whitening import feature_covariance
@@ -84,3 +85,20 @@ def test_scans_read_only_what_is_needed(plan_of):
 
 def test_a_preview_drops_rows_before_it_groups_by_run(plan_of):
     assert "row_number(), 20, Partial" in plan_of("preview_predictions")
+
+
+@pytest.mark.parametrize(
+    ("job", "once"),
+    [("build_image_tensors", "decode_pngs"), ("classify_surf_words", "describe_densely")],
+)
+def test_costly_work_on_files_is_in_one_written_plan(spark, tiny, monkeypatch, job, once):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    JOBS[job](spark, tiny)
+    (plan,) = [plan for plan in plans if once in plan or "file_bytes" in plan]
+    assert once in plan and " ASC " not in plan

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from lumaframe.operators.codebook import Codebook
 from lumaframe.operators.kernel_svm import fit_kernel_svm
 from lumaframe.plans import visual_words
 from tests.support import naive
-from tests.support.tables import read_rows, rows_of, same
+from tests.support.tables import assert_same_rows, read_rows, rows_of, same, write_tables
 
 CLASSIFIERS = [
     (visual_words.fit_logistic_on_words, 0.4, 0.7),
@@ -95,6 +96,44 @@ def test_word_classifiers_predict_only_classes_that_they_saw(spark, odd, job):
     assert {row["prediction"] for row in rows_of(job(spark, odd))} == {1, 4, 8}
 
 
+@pytest.mark.parametrize("job", [job for job, *_ in CLASSIFIERS])
+def test_test_sets_never_shape_a_word_classifier(spark, small, tmp_path, job):
+    sets = read_rows(small, "descriptor_sets")
+    test = [s for s in sets if s["split"] == "test"]
+    changed = {s["set_id"] for s in test[::2]}
+    others = [s | {"features": sets[0]["features"]} if s["set_id"] in changed else s for s in sets]
+    others = [s | {"label": 3.0} if s["split"] == "test" else s for s in others]
+    before, after = (
+        job(spark, write_tables(tmp_path / name, descriptor_sets=rows)).drop("label")
+        for name, rows in (("before", sets), ("after", others))
+    )
+    unchanged = f"set_id NOT IN {tuple(changed)}"
+    assert_same_rows(after.where(unchanged), rows_of(before.where(unchanged)))
+
+
+@pytest.mark.parametrize("name", ["classify_sift_words", "classify_surf_words"])
+def test_judged_images_never_shape_a_pipeline(spark, small, tmp_path, name):
+    job = getattr(visual_words, name)
+    before = rows_of(job(spark, small), "list_id", "line_no")
+    mentions = Counter(line["image_id"] for line in naive.list_lines(small))
+    judged = [row["image_id"] for row in before if row.get("role") != "fit"]
+    donor, *replaced = [image_id for image_id in judged if mentions[image_id] == 1][::2]
+
+    files = {file["file_name"]: file for file in read_rows(small, "image_files")}
+    for image_id in replaced:
+        files[f"{image_id}.png"]["file_bytes"] = files[f"{donor}.png"]["file_bytes"]
+    lists = {table: read_rows(small, table) for table in ("manifest_lines", "label_lines")}
+    tables = write_tables(tmp_path, **lists, image_files=files.values())
+    pairs = zip(before, rows_of(job(spark, tables), "list_id", "line_no"), strict=True)
+    differing = {new["image_id"] for old, new in pairs if old["prediction"] != new["prediction"]}
+    assert set() < differing <= set(replaced)
+
+
+def test_a_forest_learns_across_several_partitions(spark, medium, monkeypatch):
+    monkeypatch.setattr(classifiers, "ROWS_PER_PARTITION", 300)
+    assert accuracy(rows_of(visual_words.fit_forest_on_words(spark, medium))) >= 0.45
+
+
 def test_one_class_is_always_predicted(spark):
     rows = spark.createDataFrame([(6, [1.0]), (6, [2.0])], "label int, features array<double>")
     assert [row.prediction for row in classifiers.fit_logistic(rows)(rows).collect()] == [6, 6]
