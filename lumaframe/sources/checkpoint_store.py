@@ -1,11 +1,14 @@
 """A store of saved tensors by run and step, with an index of its checkpoints."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumaframe.location import Location
 from lumaframe.operators.checkpoints import TENSOR_KEY, finished_tensors
 from lumaframe.operators.grouping import with_group_extremes
+from lumaframe.runtime import materialize
 from lumaframe.sources.versioned import VersionedTable
 
 _CHECKPOINT_KEY = ["run_id", "step"]
@@ -41,23 +44,24 @@ class CheckpointStore:
         return marked.withColumn("is_latest", F.col("step") == F.col("_newest")).drop("_newest")
 
     def merge(self, load: DataFrame) -> None:
-        """Upsert the finished rows of a ``checkpoint_tensors`` load."""
+        """Upsert the finished rows of a ``checkpoint_tensors`` load.
+
+        Of the earlier loads, only the checkpoints that this one touches are read and merged.
+        """
         published, version = self._index.versions(), self._index.next_version()
         incoming = finished_tensors(load).withColumn(
             "n_values", F.zeroifnull(F.array_size("vals")).cast("bigint")
         )
         if published:
-            stored = self.tensors().select(*TENSOR_KEY, F.col("saved_at").alias("_stored_at"))
+            only_touched = _checkpoints_of(load)
+            earlier = self._tensors.read(published, only_touched)
+            stored = earlier.select(*TENSOR_KEY, F.col("saved_at").alias("_stored_at"))
             incoming = incoming.join(stored, TENSOR_KEY, "left")
             incoming = incoming.where("_stored_at IS NULL OR saved_at > _stored_at")
         # Sorted files let a reader skip to one run and step by Parquet's statistics.
         written = self._tensors.stage(incoming.drop("_stored_at").orderBy(*TENSOR_KEY), version)
 
-        touched = written
-        if published:
-            checkpoints = written.select(*_CHECKPOINT_KEY).distinct()
-            merged = self._tensors.read([*published, version])
-            touched = merged.join(checkpoints, _CHECKPOINT_KEY, "left_semi")
+        touched = self._tensors.read([*published, version], only_touched) if published else written
         entries = touched.groupBy(*_CHECKPOINT_KEY).agg(
             F.concat("run_id", F.lit("/model.ckpt-"), "step").alias("checkpoint_path"),
             F.count("*").alias("tensors"),
@@ -65,3 +69,11 @@ class CheckpointStore:
             F.max("saved_at").alias("saved_at"),
         )
         self._index.commit(entries, version)
+
+
+def _checkpoints_of(load: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the load's checkpoints. Their bounds let the scan skip other runs and steps."""
+    keys = materialize(load.where("finished").select(*_CHECKPOINT_KEY).distinct())
+    bounds = keys.agg(*[F.array(F.min(name), F.max(name)) for name in _CHECKPOINT_KEY]).first()
+    runs, steps = (F.col(name).between(*ends) for name, ends in zip(_CHECKPOINT_KEY, bounds))
+    return lambda rows: rows.where(runs & steps).join(keys, _CHECKPOINT_KEY, "left_semi")

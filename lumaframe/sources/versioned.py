@@ -1,6 +1,6 @@
 """Parquet tables that grow in numbered loads, so that a load can be replayed without harm."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,14 +62,23 @@ class VersionedTable:
         path = str(self.folder / f"version={version}")
         return self.spark.read.schema(self.schema).parquet(path).select(self._columns)
 
-    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The table as of the published loads, or of the ``versions`` given."""
+    def read(
+        self,
+        versions: Sequence[int] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The table as of the published loads, or of the ``versions`` given.
+
+        ``narrow`` picks rows by their key before the loads are merged, so no others are shuffled.
+        """
         versions = self._needed(self.versions()) if versions is None else versions
-        if len(versions) < 2:
-            return self.read_version(versions[0]) if versions else no_rows(self.spark, self.schema)
+        if not versions:
+            return no_rows(self.spark, self.schema)
+        if len(versions) == 1:
+            return narrow(self.read_version(versions[0]))
         paths = [str(self.folder / f"version={version}") for version in versions]
         reader = self.spark.read.schema(f"{self.schema}, version bigint")
-        loads = reader.option("basePath", str(self.folder)).parquet(*paths)
+        loads = narrow(reader.option("basePath", str(self.folder)).parquet(*paths))
         current = latest_per_key(loads, self.key, "version") if self.key else loads
         return current.select(self._columns)
 

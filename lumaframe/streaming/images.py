@@ -9,15 +9,17 @@ from lumaframe.functions.scores import predicted_class, softmax
 from lumaframe.functions.text import image_uri
 from lumaframe.kernels.network import Model
 from lumaframe.location import Location
-from lumaframe.operators.grouping import lookup_join
+from lumaframe.operators.grouping import hot_keys, salted_join
 from lumaframe.operators.images import decode_to_shape
 from lumaframe.operators.scoring import network_output
-from lumaframe.runtime import cached, cores, spread
+from lumaframe.runtime import cached, materialize, spread
 from lumaframe.schema import LINE_KEY
-from lumaframe.sources.tables import table_path
 from lumaframe.sources.versioned import VersionedTable
 from lumaframe.streaming.triggers import start
 
+# The names of a batch with at most this many files are broadcast.
+BROADCAST_NAMES = 500_000
+
 _SCORES = "file_name string, status string, prediction int, confidence double"
 _EXAMPLES = (
     "list_id bigint, line_no bigint, split string, image_id string, label int, tensor array<float>"
@@ -27,21 +29,28 @@ _EXAMPLES = (
 def start_scoring(
     files: DataFrame, model: Model, folder: Location, poll_seconds: float | None = None
 ) -> StreamingQuery:
-    """Decode and classify arriving files, appending each exactly once to ``scored_files``."""
-    arriving = files.select("file_name", "file_bytes")
-    decoded = decode_to_shape(arriving.repartition(cores(files.sparkSession), "file_name"))
-    scored = decoded.withColumn("logits", network_output(model)).select(
-        "file_name",
-        "status",
-        predicted_class("logits").alias("prediction"),
-        F.array_max(softmax("logits")).alias("confidence"),
-    )
-    writer = scored.writeStream.format("parquet").option("path", table_path(folder, "scored_files"))
-    return start(writer, folder, poll_seconds)
+    """Decode and classify arriving files, appending each exactly once to ``scored_files``.
+
+    The files are scored where they are read. Only a batch with too few splits is spread first.
+    """
+    logits, scores = network_output(model), _scores(files.sparkSession, folder)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        arrived = spread(batch.select("file_name", "file_bytes"), "file_name")
+        decoded = decode_to_shape(arrived).withColumn("logits", logits)
+        prediction = predicted_class("logits").alias("prediction")
+        confidence = F.array_max(softmax("logits")).alias("confidence")
+        scores.commit(decoded.select("file_name", "status", prediction, confidence), batch_id)
+
+    return start(files.writeStream.foreachBatch(score), folder, poll_seconds)
 
 
 def scored_files(spark: SparkSession, folder: Location) -> DataFrame:
-    return spark.read.schema(_SCORES).parquet(table_path(folder, "scored_files"))
+    return _scores(spark, folder).read()
+
+
+def _scores(spark: SparkSession, folder: Location) -> VersionedTable:
+    return VersionedTable(spark, folder / "scored_files", _SCORES)
 
 
 def start_example_feed(
@@ -49,9 +58,12 @@ def start_example_feed(
 ) -> StreamingQuery:
     """Turn arriving files into one standardised example for each labelled line that names them.
 
-    Files that cannot be decoded or have the wrong size go to ``rejected_files``.
+    Files that cannot be decoded or have the wrong size go to ``rejected_files``. The pairs are
+    computed once, when the stream starts, and a batch shuffles only those that name its files.
     """
-    named = pairs.where(F.isnotnull("label")).withColumn("file_name", image_uri("image_id"))
+    labelled = pairs.where(F.isnotnull("label"))
+    named = materialize(labelled.withColumn("file_name", image_uri("image_id")))
+    hot = hot_keys(named, "file_name")
     examples = labelled_examples(files.sparkSession, folder)
     rejected = rejected_files(files.sparkSession, folder)
 
@@ -59,7 +71,10 @@ def start_example_feed(
         arrived = spread(batch.select("file_name", "file_bytes"), "file_name")
         with cached(decode_to_shape(arrived)) as decoded:
             rejected.commit(decoded.where("status != 'ok'").drop("pixels"), batch_id)
-            listed = lookup_join(named, decoded.where("status = 'ok'"), "file_name", LINE_KEY)
+            usable, wanted = decoded.where("status = 'ok'"), named
+            if usable.count() <= BROADCAST_NAMES:
+                wanted = named.join(F.broadcast(usable.select("file_name")), "file_name", "semi")
+            listed = salted_join(wanted, usable, "file_name", LINE_KEY, hot)
             tensor = standardized("pixels")["tensor"].alias("tensor")
             examples.commit(listed.select(*pairs.columns, tensor), batch_id)
 
