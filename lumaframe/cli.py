@@ -5,11 +5,10 @@ import ast
 import dataclasses
 import inspect
 import logging
-import os
 import typing
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lumaframe.location import Location
 from lumaframe.plans import (
@@ -26,6 +25,7 @@ from lumaframe.plans import (
     transforms,
     visual_words,
 )
+from lumaframe.runtime import start_session
 from lumaframe.sources.inputs import Inputs
 from lumaframe.sources.tables import store_table
 from lumaframe.training import recipes
@@ -33,9 +33,6 @@ from lumaframe.training import recipes
 _MODULES = [ingest, preprocessing, transforms, splits, features, visual_words]
 _MODULES += [models, training, evaluation, monitoring, tensors, streams]
 
-# Used unless spark-submit starts the command. Spark's default heap is too small for tensors.
-_STANDALONE_SETTINGS = {"spark.driver.memory": "4g", "spark.ui.enabled": "false"}
-
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
     for module in _MODULES
@@ -80,20 +77,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lumaframe").setLevel(logging.INFO)
-    spark = _session(job.__name__)
+    spark = start_session(job.__name__)
     result = job(spark, inputs, **options)
     if result_folder:
         result = store_table(result, Location.resolve(spark, result_folder), "result")
     result.show(truncate=40)
 
 
-def _session(name: str) -> SparkSession:
-    builder = SparkSession.builder.appName(name)
-    if "PYSPARK_GATEWAY_PORT" not in os.environ:
-        builder = builder.config(map=_STANDALONE_SETTINGS)
-    return builder.getOrCreate()
-
-
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import os
 import pickle
 import tempfile
 import uuid
@@ -23,9 +24,20 @@ MAX_BROADCAST_BYTES = 1 << 30
 
 Output = str | Path | Location | None
 
+# Used unless spark-submit starts the command. Spark's default heap is too small for tensors.
+_STANDALONE_SETTINGS = {"spark.driver.memory": "4g", "spark.ui.enabled": "false"}
+
 _applications_with_code: set[str] = set()
 
 
+def start_session(name: str) -> SparkSession:
+    """The session of a command, whether Python or spark-submit has started it."""
+    builder = SparkSession.builder.appName(name)
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        builder = builder.config(map=_STANDALONE_SETTINGS)
+    return builder.getOrCreate()
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach and that outlives any of them.
 
