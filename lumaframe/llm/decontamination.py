@@ -129,7 +129,8 @@ class _Matcher:
         for row, span in self._hits(words):
             _absorb(found[row], span)
         for row in pc.indices_nonzero(known.is_valid()).to_pylist():
-            more = [_Span(**span | {"item_ids": set(span["item_ids"])}) for span in known[row].as_py()]
+            earlier = known[row].as_py()
+            more = [_Span(**span | {"item_ids": set(span["item_ids"])}) for span in earlier]
             both, found[row] = found[row] + more, []
             for span in sorted(both, key=lambda span: span.end):
                 _absorb(found[row], span)

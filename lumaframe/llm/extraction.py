@@ -7,11 +7,10 @@ so it is weighed with the markup:
 - Text that most of the host's pages repeat is boilerplate wherever it stands.
 - A slot of the template whose text is mostly repeated, such as that of rotating adverts, is
   boilerplate on every page.
-- The slot with the most unique text shows where the article is, if the page doesn't mark it.
+- The slots with the most unique text show where the article is, if the page doesn't mark it.
 - What the markup calls a menu, footer, advert or comment goes even if it is unique.
 """
 
-import itertools
 import math
 from collections import Counter
 from dataclasses import dataclass
@@ -36,6 +35,8 @@ GROUP_BYTES = 8 << 20
 TEMPLATE_SHARE = 0.7
 # On fewer pages than this, a repeat inside a marked article may be chance.
 MIN_PAGES_TO_OVERRULE = 8
+# An article's body has at least this share of the unique words of the richest slot.
+RICH_SHARE = 0.25
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
 
@@ -76,7 +77,7 @@ def extract_main_text(
 
 @dataclass(frozen=True)
 class _Repeats:
-    """What the suffix array shows: per page, which blocks are template text; per slot, its words."""
+    """What the suffix array shows: each page's template blocks, and the words of each slot."""
 
     n_pages: int
     in_template: list[np.ndarray]
@@ -122,30 +123,22 @@ def _gist(page: Page) -> tuple[str, str]:
 
 def _main_text(page: Page, repeats: _Repeats, in_template: np.ndarray) -> str:
     marked = _marked_regions(page)
-    if marked and repeats.n_pages < MIN_PAGES_TO_OVERRULE:
-        in_template = np.zeros_like(in_template)
-    regions = marked or page.elements[:1]
+    is_trusted = bool(marked) and repeats.n_pages < MIN_PAGES_TO_OVERRULE
     blocks = {
         place: page.blocks[place]
-        for region in regions
+        for region in marked or page.elements[:1]
         for place in range(region.first, region.last)
-        if not in_template[place]
-    }
-    prose = {
-        place: block
-        for place, block in blocks.items()
-        if not block.element.is_furniture and not block.is_mostly_links
+        if is_trusted or not in_template[place]
     }
     if marked:
-        kept = [
-            block
-            for place, block in blocks.items()
-            if place in prose
-            or _is_own_headline(block)
-            or not (block.element.is_furniture or repeats.fill_slot_of(block))
-        ]
+        kept = [block for block in blocks.values() if _belongs_to_article(block, repeats)]
     else:
-        kept = _unique_runs(prose, repeats) if prose else []
+        prose = {
+            place: block
+            for place, block in blocks.items()
+            if not block.element.is_furniture and not block.is_mostly_links
+        }
+        kept = _unique_runs(prose, repeats)
     return " ".join(block.text for block in kept)
 
 
@@ -162,37 +155,39 @@ def _marked_regions(page: Page) -> list[Element]:
     return []
 
 
-def _is_own_headline(block: Block) -> bool:
-    """A headline in a marked region belongs to the article, even inside the article's header."""
-    return block.element.tag == "h1" and not any(
-        element.is_furniture for element in itertools.islice(_ancestors(block.element), 2, 3)
-    )
+def _belongs_to_article(block: Block, repeats: _Repeats) -> bool:
+    """Inside a marked article, all but repeated links and furniture other than its own headline."""
+    if block.element.is_furniture:
+        outer = block.element.parent.parent
+        return block.element.tag == "h1" and not outer.is_furniture
+    return not (block.is_mostly_links and repeats.fill_slot_of(block))
 
 
 def _unique_runs(prose: dict[int, Block], repeats: _Repeats) -> list[Block]:
     """The article of a page that doesn't mark it.
 
-    Its body is the slot with the most unique words on the host. It reaches as far as the smallest
-    element around that body and the headline before it, less the slots that repeats fill.
+    Its body is the first slot after the headline that is rich in unique words, or else the
+    richest. It reaches as far as the smallest element around the headline and the body, less the
+    slots that repeats fill.
     """
-    paragraphs = {place: block for place, block in prose.items() if block.element.tag != "h1"}
-    richest = max(
-        (paragraphs or prose).values(), key=lambda block: repeats.unique_words[block.element.slot]
-    )
-    core = [place for place, block in prose.items() if block.element.slot == richest.element.slot]
-    core += [place for place in prose if place < core[0] and place not in paragraphs][-1:]
-    first, last, core = min(core), max(core), set(core)
-    start = richest.element.parent if richest.element.tag == "p" else richest.element
-    region = next(e for e in _ancestors(start) if e.first <= first and last < e.last)
+    wealth = {
+        place: repeats.unique_words[block.element.slot]
+        for place, block in prose.items()
+        if block.element.tag != "h1"
+    }
+    if not wealth:
+        return list(prose.values())
+    richest = max(wealth, key=wealth.get)
+    headline = max((place for place in prose.keys() - wealth if place < richest), default=richest)
+    rich = (place for place, words in wealth.items() if words >= RICH_SHARE * wealth[richest])
+    body = prose[next(place for place in rich if place >= headline)].element
+
+    core = {headline} | {place for place, block in prose.items() if block.element.slot == body.slot}
+    region, first, last = body.parent if body.tag == "p" else body, min(core), max(core)
+    while first < region.first or region.last <= last:
+        region = region.parent
     return [
         block
         for place, block in prose.items()
         if place in core or region.first <= place < region.last and not repeats.fill_slot_of(block)
     ]
-
-
-def _ancestors(element: Element | None):
-    """The element itself, its parent, and so on."""
-    while element is not None:
-        yield element
-        element = element.parent

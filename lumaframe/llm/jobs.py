@@ -1,7 +1,6 @@
 """The text jobs: each applies one operator to a folder of Parquet tables and reports per row.
 
-Long results, such as texts and token ids, are reported by their digests; the operators return
-them in full.
+Token ids and edited documents are reported by their digests; the operators return them in full.
 """
 
 from importlib import resources
@@ -9,6 +8,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumaframe.llm.chat import format_chats
 from lumaframe.llm.columns import ascii_lower, fold
 from lumaframe.llm.decontamination import decontaminate
 from lumaframe.llm.exact_dedup import find_exact_copies
@@ -141,6 +141,14 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return pack_pieces(digested, SEQUENCE_TOKENS).pieces
 
 
+def format_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Format every conversation as a transcript, with a loss mask over the assistant's texts.
+
+    Columns: conv_id, segment, n_segments, text, loss_spans.
+    """
+    return format_chats(read_table(spark, source, "conversations"))
+
+
 def extract_pages(spark: SparkSession, source: str) -> DataFrame:
     """Extract the article of every web page.
 

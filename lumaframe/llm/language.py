@@ -131,8 +131,9 @@ def fit_language_model(
         for lang in side
     ]
     entrants = spark.createDataFrame(entrants, "contest int, lang string, sign int, quota int")
-    entries = stored.join(entrants, "lang").where("rank <= quota").repartition(cores(spark), "contest")
-    fitted = map_groups(entries.groupBy("contest"), _fit_contest, "contest int, svm array<float>")
+    entries = stored.join(entrants, "lang").where("rank <= quota")
+    by_contest = entries.repartition(cores(spark), "contest").groupBy("contest")
+    fitted = map_groups(by_contest, _fit_contest, "contest int, svm array<float>")
     svms = fitted.toArrow().sort_by("contest")["svm"]
     return LanguageModel(learned, to_stack(svms, [FEATURES + 1]))
 

@@ -34,8 +34,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
     """
     dropped = materialize(_dropped_positions(docs, min_documents, min_length))
     keyed = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
-    joined = keyed.join(broadcast_if_small(dropped, 80 + 4 * F.size("positions")), "row_key", "left")
-    split = joined.select(
+    row_bytes = 80 + 4 * F.size("positions")
+    split = keyed.join(broadcast_if_small(dropped, row_bytes), "row_key", "left").select(
         "row",
         F.split(text_or_empty("row.text"), "\n").alias("lines"),
         F.coalesce("positions", F.array().cast("array<int>")).alias("positions"),
@@ -52,8 +52,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
 def _dropped_positions(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:
     """The ``row_key`` of every row that loses lines, and those lines' ``positions``."""
     keyed = docs.select(row_key().alias("row_key"), text_or_empty().alias("text"))
-    exploded = keyed.select("row_key", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    stripped = exploded.withColumn("line", F.btrim("line", F.lit(_BLANKS)))
+    each_line = F.posexplode(F.split("text", "\n")).alias("position", "line")
+    stripped = keyed.select("row_key", each_line).withColumn("line", F.btrim("line", F.lit(_BLANKS)))
     lines = materialize(
         stripped.where(F.length("line") >= min_length).select(
             "row_key", "position", content_hash(ascii_lower(F.col("line"))).alias("key")

@@ -122,10 +122,9 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     """
     segment = F.struct("offset", "length", "doc_id").alias("segment")
     in_order = F.sort_array(F.collect_list(F.struct(segment, "ids")))
+    ids = F.aggregate(in_order["ids"], F.lit(b""), lambda some, more: F.concat(some, more))
     return placed.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"),
-        F.aggregate(in_order["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-        in_order["segment"].alias("segments"),
+        F.sum("length").alias("n_tokens"), ids.alias("ids"), in_order["segment"].alias("segments")
     )
 
 

@@ -58,7 +58,7 @@ class SubsequenceKernel:
 
 
 def subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every word's distinct subsequences: the word's number, their bytes, and unit-length weights."""
+    """Every word's distinct subsequences: its number, their bytes, and weights of unit norm."""
     data, bounds = utf8_bytes(pc.binary_join_element_wise(" ", words, " ", ""))
     word, letters = owners(bounds).astype(np.int64), data.astype(np.int64)
     room = bounds[1:][word] - np.arange(len(data))

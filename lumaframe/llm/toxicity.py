@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumaframe.llm.columns import text_or_empty
+from lumaframe.llm.columns import broadcast_if_small, text_or_empty
 from lumaframe.llm.learning import bounded_sample, fit_svm, logistic
 from lumaframe.llm.string_kernel import SubsequenceKernel
 from lumaframe.llm.words import (
@@ -175,7 +175,8 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     known = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     verdicts = known.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
     sample = materialize(bounded_sample(verdicts, "toxic", "doc_id", size))
-    chosen = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id")
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    chosen = texts.join(broadcast_if_small(sample, row_bytes=32), "doc_id")
     texts = chosen.groupBy("doc_id", "toxic", "population").agg(F.min("text").alias("text"))
     return materialize(texts.repartition(cores(docs.sparkSession)))
 

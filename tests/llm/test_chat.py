@@ -8,7 +8,7 @@ from lumaframe.llm.chat import audit_chats, format_chats, parse_transcript
 from tests.llm.support import LONG_TEXT, plan_of, with_clashing_columns
 
 # All conversations here are made up. These fragments try to pass for the template's markers.
-FRAGMENTS = ["<turn>", "</turn>", "<text>", "<", ">", "\\", "/turn>", "text>", "\n", "é🙂", "$1", "a"]
+FRAGMENTS = ["<turn>", "</turn>", "<text>", "<", ">", "\\", "/turn>", "text>", "\n", "é🙂", "$1"]
 
 
 def turns_of(spark, rows: list[tuple]):

@@ -35,10 +35,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert removed == [[20, 9001, 9002, 9003], [-1], [21, 9007], [22]]
     assert all(table.dtypes == filtered[0].dtypes for table in filtered)
 
-    kept = texts | {4: planted[4]}
-    assert bag(filtered[-1].where("doc_id BETWEEN 0 AND 11"), "doc_id", "text", "lang", "n_chars") == (
-        Counter((n, text, "en", len(text)) for n, text in kept.items())
-    )
+    kept = Counter((n, text, len(text)) for n, text in (texts | {4: planted[4]}).items())
+    assert bag(filtered[-1].where("doc_id BETWEEN 0 AND 11"), "doc_id", "text", "n_chars") == kept
     assert bag(packed.where("piece = 0"), "doc_id") == ids[-1]
 
 

@@ -56,13 +56,16 @@ def test_the_automaton_finds_every_window_and_the_longest_match(items, stream):
     def holds(sequence: list[int], start: int, end: int) -> bool:
         return start >= 0 and bytes(stream[start:end]) in bytes(sequence)
 
+    def longest_match(end: int) -> int:
+        return max(n for n in range(15) for sequence, _ in items if holds(sequence, end - n, end))
+
     expected = {
-        (end - window, end, max(n for n in range(15) for s, _ in items if holds(s, end - n, end)), i)
+        (end - window, end, longest_match(end), i)
         for end in range(len(stream) + 1)
         for i, (sequence, window) in enumerate(items)
         if holds(sequence, end - window, end)
     }
-    automaton = SuffixAutomaton([sequence for sequence, _ in items], [window for _, window in items])
+    automaton = SuffixAutomaton([item[0] for item in items], [item[1] for item in items])
     assert {(*hit, i) for *hit, sources in automaton.hits(stream) for i in sources} == expected
 
 
@@ -86,8 +89,9 @@ def test_against_brute_force(spark, length, coverage, automaton_bytes):
 
 
 def test_spans_are_cut_and_nothing_else_changes_or_moves(spark):
-    docs = documents(spark, [(1, "Café: WHAT is\ntwo-plus two? Four."), (2, "What is it?"), (3, None)])
-    result = decontaminate(docs, benchmark_of(spark, [(7, "So what is two plus two")]), min_length=3)
+    texts = [(1, "Café: WHAT is\ntwo-plus two? Four."), (2, "What is it?"), (3, None)]
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, [(7, "So what is two plus two")])
+    result = decontaminate(docs, benchmark, min_length=3)
     assert "Exchange" not in plan_of(result) and plan_of(result).count("ArrowEvalPython") == 1
     assert result.columns[: len(docs.columns)] == docs.columns
     rows = sorted(result.collect())

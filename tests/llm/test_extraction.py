@@ -20,13 +20,16 @@ from tests.support.tables import read_rows
 UNMARKED = """<div class=a><div>Welcome to the daily paper of our town</div></div>
 <div class=b><div class=c><h1>{title}</h1><p>{first}<div class=d>{advert}</div><p>{second}
 <p>Thank you for reading, and please come back again tomorrow.</div>
-<div class=e><p>{comment}</p></div></div><div class=f>Printed on day {n} by the town's own press</div>"""
+<div class=e><p>{comment}</p></div></div>
+<div class=f>Printed on day {n} by the town's own press</div>"""
 MARKED = """<body class="has-sidebar"><header><h1>The paper</h1></header><nav>{comment}</nav><main>
-<article><header><h1>{title}</h1><p>By writer {n}</header><p>{first}<div class="adSlot">{advert}</div>
+<article><header><h1>{title}</h1><p>By writer {n}</header>
+<p>{first}<div class="adSlot">{advert}</div>
 <p>{second}<p>Thank you for reading, and please come back again tomorrow.
 <section id=comments><article>{comment}</article></section><form>Reply {n}</form></article>
 <article>{advert}</article></main><aside>{comment}</aside><footer>Day {n}"""
 
+SYMBOLS = st.lists(st.integers(0, 2), max_size=12)
 SINGLE_PAGES = {
     None: "",
     "": "",
@@ -42,16 +45,17 @@ SINGLE_PAGES = {
 
 
 def pages_of(spark, rows: list[tuple]):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    schema = "page_id int, url string, html string"
+    return with_clashing_columns(spark.createDataFrame(rows, schema))
 
 
 def site(template: str, host: str, count: int) -> tuple[list[tuple], Counter]:
-    """Pages with rotating adverts and one-off comments. Pages 0 and 1 have the same article."""
+    """Pages with rotating adverts and long comments. Pages 0 and 1 have the same article."""
     draws = random.Random(14)
     adverts, rows, expected = [prose(draws, 12) for _ in range(3)], [], Counter()
     for n in range(count):
         article = [prose(random.Random(f"{max(n, 1)} {size}"), size) for size in (5, 60, 40)]
-        slots = dict(zip(["title", "first", "second"], article), comment=prose(draws, 15))
+        slots = dict(zip(["title", "first", "second"], article), comment=prose(draws, 150))
         url = f"https://user@{host.upper() if n % 2 else host}:80/{n}"
         rows.append((n, url, template.format(n=n, advert=adverts[n % 3], **slots)))
         expected[url, " ".join(article)] += 1
@@ -68,7 +72,8 @@ def test_repeats_and_markup_leave_the_article_on_hosts_of_any_size(spark, group_
 
 def test_repeats_count_only_within_a_host(spark):
     rows = [(n, f"//host{n}.example", page) for n, _, page in site(UNMARKED, "x", 6)[0]]
-    assert all("Thank you" in row.text for row in extract_main_text(pages_of(spark, rows)).collect())
+    result = extract_main_text(pages_of(spark, rows))
+    assert all("Thank you" in row.text for row in result.collect())
 
 
 def test_odd_pages(spark):
@@ -87,7 +92,7 @@ def test_any_markup_can_be_parsed(fragments):
     assert all(b.element.first <= n < b.element.last for n, b in enumerate(page.blocks))
 
 
-@given(st.lists(st.lists(st.integers(0, 2), max_size=12), min_size=1, max_size=4), st.integers(1, 6))
+@given(st.lists(SYMBOLS, min_size=1, max_size=4), st.integers(1, 6))
 @settings(max_examples=300, deadline=None, database=None)
 def test_the_suffix_array_and_its_repeats_equal_brute_force(pages, length):
     symbols = [symbol for page in pages for symbol in page]
@@ -97,7 +102,7 @@ def test_the_suffix_array_and_its_repeats_equal_brute_force(pages, length):
     def support(page: list[int], place: int) -> int:
         starts = range(max(0, place - length + 1), min(place, len(page) - length) + 1)
         windows = [bytes(page[start : start + length]) for start in starts]
-        return max((sum(window in bytes(other) for other in pages) for window in windows), default=1)
+        return max([1, *(sum(window in bytes(other) for other in pages) for window in windows)])
 
     bounds, identities = bounds_of([len(page) for page in pages]), np.arange(len(pages))
     found = repeat_support(np.array(symbols, int), bounds, identities, length)

@@ -91,7 +91,8 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark, plain_ids):
     sequences = {row["sequence_id"]: row for row in rows_of(assemble_sequences(placed))}
     assert len(sequences) == count_sequences(rows_of(placed), 64)
     for piece in rows_of(placed):
-        assert sequences[piece["sequence_id"]]["ids"][4 * piece["offset"] :].startswith(piece["ids"])
+        ids = sequences[piece["sequence_id"]]["ids"]
+        assert ids[4 * piece["offset"] :].startswith(piece["ids"])
 
 
 def test_no_rows_and_lengths_that_cannot_be_packed(spark):

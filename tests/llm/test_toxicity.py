@@ -45,8 +45,8 @@ def model(spark):
 
 def test_disguised_insults_are_caught_and_clean_sentences_left_alone(spark, model):
     draws = random.Random(12)
-    disguised = ["IDIOT", "i d i o t", "s.t.u.p.i.d", "idiiot", "stuupid", "worthxless", "path3etic"]
-    disguised += ["pathetick", "worthles", "idqiot"]
+    disguised = ["IDIOT", "i d i o t", "s.t.u.p.i.d", "idiiot", "stuupid", "worthxless"]
+    disguised += ["path3etic", "pathetick", "worthles", "idqiot"]
     assert min(scores_of(spark, model, [sentence(draws, word) for word in disguised])) >= 0.7
     assert max(scores_of(spark, model, [sentence(draws) for _ in range(200)])) < 0.3
 
@@ -67,7 +67,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
 
 def test_disguises_are_removed_within_each_text():
     words, bounds = plain_words(pa.array(["You I.d*iot a", "b c É! so", "", "12 ..."]))
-    assert (words.to_pylist(), bounds.tolist()) == (["you", "idiot", "a", "bcé", "so"], [0, 3, 5, 5, 5])
+    assert words.to_pylist() == ["you", "idiot", "a", "bcé", "so"]
+    assert bounds.tolist() == [0, 3, 5, 5, 5]
 
 
 def test_the_kernel_equals_its_definition_and_the_landmark_features_reproduce_it():
