@@ -3,8 +3,12 @@
 A stage is a function of a session, the documents that the stage before it kept, and the folder of
 tables. All but the last return the columns that they were given. Null ids, repeated rows, extra
 columns and empty tables pass through as the operators in ``lumaframe.llm`` describe.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,25 +16,23 @@ from lumaframe.llm.columns import unpack_row
 from lumaframe.llm.decontamination import decontaminate
 from lumaframe.llm.jaccard import drop_near_duplicates
 from lumaframe.llm.jobs import packing_plan, read_table
-from lumaframe.llm.language import UNDETERMINED, fit_language_model, has_letter
+from lumaframe.llm.language import fit_language_model, has_letter
 from lumaframe.llm.line_dedup import drop_repeated_lines
-from lumaframe.runtime import Output, output_folder, spread
+from lumaframe.runtime import Output, output_folder, spread, start_session
 from lumaframe.sources.tables import store_table
 
+MIN_LANGUAGE_SCORE = 0.5
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop the texts that have none.
+    """Learn the languages from the documents' own labels, and drop the texts that fit none.
 
-    Null texts and texts without a letter go. A missing ``lang`` is filled with the prediction. If
-    no document has a label, nothing can be learned, and every text with a letter stays.
+    Null texts and texts without a letter go, and those on which the model is undecided. If no
+    document has a label, nothing can be learned, and every text with a letter stays.
     """
     model = fit_language_model(docs)
-    if not model.families:
-        return docs.where(has_letter())
-    # Exploding keeps the filter above the prediction, so that no text is predicted twice.
-    guess = F.explode(F.array(model.predict()["lang"])).alias("guess")
-    guesses = docs.select(F.struct("*").alias("row"), guess).where(F.col("guess") != UNDETERMINED)
-    return unpack_row(guesses, lang=F.coalesce("row.lang", "guess"))
+    is_identified = model.predict()["score"] >= MIN_LANGUAGE_SCORE
+    return docs.where(is_identified if model.families else has_letter())
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,3 +88,8 @@ def run(spark: SparkSession, sf_dir: str, output: Output = None) -> DataFrame:
 def _with_row(docs: DataFrame) -> DataFrame:
     """What an operator reads, and the whole row beside it, safe from the columns that it adds."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    tables, target = sys.argv[1:]
+    run(start_session("corpus_pipeline"), tables, target).show()
