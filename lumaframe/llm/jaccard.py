@@ -5,8 +5,9 @@ at least one of its ``n - T + 1`` rarest. The join works in four steps:
 
 1. Copies collapse, and every shingle's frequency is counted over all distinct texts. A text whose
    rarest shingles are its own alone has no partner; that settles most texts.
-2. The others gather in blocks of bounded size, near copies together. Two blocks meet if they share
-   one of those rare shingles, so boilerplate brings no texts together.
+2. Twins collapse: texts of one size that differ only in shingles of their own, such as a template
+   with a serial number. What is left gathers in blocks of bounded size, near copies together. Two
+   blocks meet if they share one of those rare shingles, so boilerplate brings no texts together.
 3. In each meeting, DivideSkip finds the texts that reach ``T``, with their exact overlap. Only a
    spanning forest and the number of links leave the task, never the pairs.
 4. The forests are merged into components.
@@ -18,6 +19,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +30,15 @@ from lumaframe.llm.divide_skip import InvertedIndex
 from lumaframe.llm.shingles import shingle_sets
 from lumaframe.llm.words import bounds_of, cut_bytes, utf8_bytes
 from lumaframe.operators.grouping import lookup_join
-from lumaframe.runtime import cores, materialize
+from lumaframe.runtime import cores, materialize, shuffle_width
 
 SHARD_BYTES = 4 << 20
-BLOCK_SHINGLES = 1 << 18
+BLOCK_SHINGLES = 1 << 17
 # What a row costs in a shard besides its text.
 _ROW_BYTES = 64
 _PROFILES = (
     "node bigint, digest binary, first_id bigint, copies bigint, size bigint, "
-    "rare array<bigint>, text string"
+    "n_shared bigint, shared_hash binary, rare array<bigint>, text string"
 )
 
 
@@ -69,9 +71,10 @@ def jaccard_join(
 
     shards, n_shards = _deal_to_shards(texts, members, shard_bytes)
     profiles = materialize(_profile(shards, n_shards, shingle_words, share))
-    seats = _meetings(_blocks(profiles, block_shingles))
+    twins = materialize(_twins(profiles, share))
+    seats = _meetings(_blocks(twins, block_shingles))
     links = materialize(_search(seats, profiles, shingle_words, share))
-    classes = materialize(_classes(profiles, links))
+    classes = materialize(_classes(profiles, twins, links))
 
     has_words = F.col("size") > 0
     leads = F.col("leads") & F.col("doc_id").eqNullSafe(F.col("first_id"))
@@ -172,16 +175,19 @@ def _profile(shards: DataFrame, n_shards: int, width: int, share: Fraction) -> D
         sizes, unshared = np.diff(bounds), np.diff(bounds_of(levels == 0)[bounds])
         n_rarest = np.minimum(sizes, sizes - _overlap_needed(sizes, share) + 1)
 
-        rare, may_link = [None] * len(texts), unshared < n_rarest
+        rare, hashes, may_link = [None] * len(texts), [None] * len(texts), unshared < n_rarest
         for row in np.flatnonzero(may_link):
             own = slice(bounds[row], bounds[row + 1])
             by_rarity = shingles[own][np.argsort(levels[own], kind="stable")]
             rare[row] = by_rarity[unshared[row] : n_rarest[row]].view(np.int64)
+            hashes[row] = xxhash.xxh3_128_digest(by_rarity[unshared[row] :], int(sizes[row]))
         return pa.table(
             {
                 "node": (shard["shard"][0].as_py() << 32) + np.arange(len(texts)),
                 **{name: texts[name] for name in ("digest", "first_id", "copies")},
                 "size": sizes,
+                "n_shared": sizes - unshared,
+                "shared_hash": pa.array(hashes, pa.binary()),
                 "rare": pa.array(rare, pa.list_(pa.int64())),
                 "text": texts["text"].take(pa.array(np.arange(len(texts)), mask=~may_link)),
             }
@@ -193,24 +199,42 @@ def _profile(shards: DataFrame, n_shards: int, width: int, share: Fraction) -> D
     return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(choose, _PROFILES)
 
 
-def _blocks(profiles: DataFrame, limit: int) -> DataFrame:
+def _twins(profiles: DataFrame, share: Fraction) -> DataFrame:
+    """One ``node`` for all texts that may link and have the same size and shared shingles.
+
+    They have the same links to all other texts. Their ``weight`` is the number of their rows, and
+    they are either ``mutual`` or no two of them link.
+    """
+    overlap, union = F.col("n_shared"), F.expr("2 * size - n_shared")
+    mutual = overlap * share.denominator >= union * share.numerator
+    alike = profiles.where("rare IS NOT NULL").groupBy("shared_hash", "size", "n_shared", "rare")
+    return alike.agg(
+        F.min("node").alias("node"), F.sum("copies").alias("weight"), mutual.alias("mutual")
+    )
+
+
+def _blocks(twins: DataFrame, limit: int) -> DataFrame:
     """Give every text that may link one ``block``, of about ``limit`` shingles at most.
 
-    A text goes with the first of all texts that share a rare shingle with it, so a group of near
+    A text goes with the first of all texts within two rare shingles of it, so a group of near
     copies fills few blocks. Any choice would give the same links.
     """
-    postings = profiles.select("node", "size", F.explode("rare").alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-    shared = lookup_join(postings, materialize(lists.where("n > 1").drop("n")), "shingle", ["node"])
-    homes = materialize(
-        shared.groupBy("node", "size").agg(
-            F.min("first").alias("home"), F.collect_list("shingle").alias("rare")
-        )
-    )
+    homes = _move_to_first_neighbour(_move_to_first_neighbour(twins.withColumn("home", twins.node)))
     parts = homes.groupBy("home").agg(F.ceil(F.sum("size") / limit).alias("parts"))
     crowded = broadcast_if_small(materialize(parts.where("parts > 1")), _ROW_BYTES)
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1))))
-    return homes.join(crowded, "home", "left").select("node", "rare", block.alias("block"))
+    placed = homes.join(crowded, "home", "left")
+    return placed.select("node", "weight", "rare", block.alias("block"))
+
+
+def _move_to_first_neighbour(homes: DataFrame) -> DataFrame:
+    """Give each text the smallest ``home`` in its inverted lists. Lists of one text are dropped."""
+    text = ["node", "size", "weight"]
+    postings = homes.select(*text, "home", F.explode("rare").alias("shingle"))
+    lists = postings.groupBy("shingle").agg(F.min("home").alias("first"), F.count("*").alias("n"))
+    shared = lookup_join(postings, materialize(lists.where("n > 1").drop("n")), "shingle", ["node"])
+    moved = [F.min("first").alias("home"), F.collect_list("shingle").alias("rare")]
+    return materialize(shared.groupBy(*text).agg(*moved))
 
 
 def _meetings(blocks: DataFrame) -> DataFrame:
@@ -231,7 +255,7 @@ def _search(seats: DataFrame, profiles: DataFrame, width: int, share: Fraction)
 
     def search_meeting(meeting: pa.Table) -> pa.Table:
         meeting = meeting.sort_by([("block", "ascending"), ("node", "ascending")])
-        nodes, copies = meeting["node"].to_numpy(), meeting["copies"].to_numpy()
+        nodes, weights = meeting["node"].to_numpy(), meeting["weight"].to_numpy()
         shingles, bounds = shingle_sets(meeting["text"].combine_chunks(), width)
         sizes, n = np.diff(bounds), len(meeting)
         n_indexed = pc.sum(pc.equal(meeting["block"], meeting["one"])).as_py()
@@ -245,27 +269,35 @@ def _search(seats: DataFrame, profiles: DataFrame, width: int, share: Fraction)
             unions = sizes[found] + len(query) - overlaps
             linked = found[overlaps * share.denominator >= unions * share.numerator]
             if len(linked):
-                links[linked] += copies[row]
-                links[row] += copies[linked].sum()
+                links[linked] += weights[row]
+                links[row] += weights[linked].sum()
                 roots[row] = roots[linked].min()
                 if roots[linked].max() > roots[row]:
                     roots[np.isin(roots, roots[linked])] = roots[row]
         return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
-    texts = profiles.where("text IS NOT NULL").select("node", "copies", "text")
-    meetings = seats.join(texts, "node").groupBy("one", "other")
+    texts = profiles.where("text IS NOT NULL").select("node", "text")
+    # A fixed number of tasks, because Spark would judge this work by its few bytes.
+    dealt = seats.join(texts, "node").repartition(shuffle_width(seats.sparkSession), "one", "other")
+    meetings = dealt.groupBy("one", "other")
     return map_groups(meetings, search_meeting, "node bigint, root bigint, links bigint")
 
 
-def _classes(profiles: DataFrame, links: DataFrame) -> DataFrame:
+def _classes(profiles: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
     """Per distinct text: its ``links``, its ``component_id`` and whether it ``leads`` that."""
-    labels = connected_components(links.select("node", "root"))
-    degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = materialize(
+        twins.join(links.groupBy("node").agg(F.sum("links").alias("outward")), "node", "left")
+        .join(connected_components(links.select("node", "root")), "node", "left")
+        .where("outward > 0 OR mutual")
+        .selectExpr("shared_hash", "weight", "mutual", "outward", "coalesce(label, node) AS label")
+    )
+    joined = lookup_join(profiles.drop("rare", "text"), linked, "shared_hash", ["node"], "left")
     texts = materialize(
-        profiles.drop("rare", "text")
-        .join(degrees, "node", "left")
-        .join(labels, "node", "left")
-        .withColumns({"links": F.zeroifnull("links"), "label": F.coalesce("label", "node")})
+        joined.selectExpr(
+            *["node", "digest", "first_id", "copies", "size"],
+            "zeroifnull(outward) + if(mutual, weight - copies, 0) AS links",
+            "coalesce(label, node) AS label",
+        )
     )
     rank = F.struct(F.isnull("first_id").alias("has_no_id"), "first_id", "digest")
     firsts = texts.where("links > 0").groupBy("label").agg(F.min(rank).alias("first"))

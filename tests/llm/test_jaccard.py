@@ -35,7 +35,7 @@ def brute_force(rows: list[tuple], width: int, percent: int) -> Counter:
 
 
 def corpus() -> list[tuple]:
-    """Dense groups, a chain, hot copies, a hot passage and a tiny vocabulary, beside odd rows."""
+    """Dense groups, a chain, templates, hot copies and passages, a tiny vocabulary, odd rows."""
     draws = random.Random(3)
 
     def edited(text: str) -> str:
@@ -48,6 +48,8 @@ def corpus() -> list[tuple]:
     texts = [edited(base) for _ in range(150)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 120, 4)]
     texts += [f"{passage} {prose(draws, draws.randrange(12))}" for _ in range(100)]
+    texts += [f"{' '.join(chain[:size])} no{n}" for size in (8, 60) for n in range(20)]
+    texts += [" ".join(chain[:20]), *[f"{' '.join(chain[:20])} no{n // 2}" for n in range(6)]]
     texts += [prose(draws, draws.randrange(1, 30), 2) for _ in range(80)]
     texts += [base.upper().replace(" ", "\t\n")] * 200 + [LONG_TEXT[50:], "ONE", "one\xa0"]
     draws.shuffle(texts)
