@@ -1,11 +1,13 @@
 """Metric series of training runs. One series may be far too long for a single task."""
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumaframe.batches import Batches, map_batches
+from lumaframe.batches import Batches, map_batches, map_groups
 from lumaframe.functions.arrays import is_finite
 from lumaframe.operators.grouping import latest_per_key, with_group_extremes, with_group_values
 from lumaframe.operators.ordering import RANGE, KeyRanges
@@ -113,14 +115,17 @@ def _carried_values(ranged: DataFrame, decay: float) -> DataFrame:
         .groupBy(*_PIECE_KEY)
         .agg(F.pow(decay, F.count("*")).alias("factor"), F.sum("share").alias("addend"))
     )
-    earlier = Window.partitionBy(*SERIES_KEY).orderBy(RANGE)
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    incoming = F.aggregate("earlier", F.lit(0.0), lambda s, e: s * e["factor"] + e["addend"])
-    return (
-        effects.withColumn("earlier", F.collect_list(F.struct("factor", "addend")).over(earlier))
-        .where(F.size("earlier") > 0)
-        .select(*_PIECE_KEY, incoming.alias("carried"))
-    )
+    count = F.count("*").over(Window.partitionBy(*SERIES_KEY))
+    crossing = effects.withColumn("pieces", count).where("pieces > 1").groupBy(*SERIES_KEY)
+
+    def carry_forward(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by(RANGE)
+        steps = zip(pieces["factor"].to_pylist(), pieces["addend"].to_pylist())
+        *carried, _ = itertools.accumulate(steps, lambda s, e: s * e[0] + e[1], initial=0.0)
+        return pieces.select(_PIECE_KEY).append_column("carried", [carried])[1:]
+
+    schema = f"run_id bigint, tag string, {RANGE} int, carried double"
+    return map_groups(crossing, carry_forward, schema)
 
 
 def _run_recurrence(batches: Batches, decay: float) -> Batches:

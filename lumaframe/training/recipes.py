@@ -272,8 +272,8 @@ FRACTIONAL_NET_TRIAL = FRACTIONAL_NET.adjusted(width=0.04, steps=40, rate=0.004)
 BATCHNORM_NET_TRIAL = BATCHNORM_NET.adjusted(width=0.1, dropout=0.25, steps=20, rate=0.004)
 LENET_TRIAL = LENET.adjusted(width=0.4, epochs=2, rate=0.002)
 SMALL_NET_TRIAL = SMALL_NET.adjusted(width=0.25, steps=30, rate=0.003)
-SMALL_NORMALIZED_NET_TRIAL = SMALL_NORMALIZED_NET.adjusted(width=0.25, steps=25, rate=0.0005)
-WIDE_NET_TRIAL = WIDE_NET.adjusted(width=1 / 32, dropout=0.2, epochs=1, rate=0.5)
+SMALL_NORMALIZED_NET_TRIAL = SMALL_NORMALIZED_NET.adjusted(width=0.25, steps=40, rate=0.0002)
+WIDE_NET_TRIAL = WIDE_NET.adjusted(width=1 / 32, dropout=0.2, epochs=1, rate=0.3)
 
 
 def with_first_layer_normalized(recipe: Recipe, epsilon: float = 0.001) -> Recipe:

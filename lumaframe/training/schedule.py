@@ -56,7 +56,11 @@ class Schedule:
         return rows.selectExpr("*", f"{place} DIV {size} AS step", f"int({place} % {size}) AS slot")
 
     def _batches_by_epoch(self, steps: range) -> DataFrame:
-        """Every epoch starts with a step of its own, and its last batch may be short."""
+        """Every epoch starts with a step of its own.
+
+        A shuffled epoch has its short batch first: an update from a few images is erratic, and
+        should not be the last one before the model is judged and saved.
+        """
         size, per_epoch = self.recipe.batch_size, self.steps_per_epoch
         epochs = range(steps.start // per_epoch, (steps.stop - 1) // per_epoch + 1)
         if self.recipe.order == "fixed":
@@ -64,5 +68,6 @@ class Schedule:
             rows = self._keys.withColumn("epoch", F.explode(numbers))
         else:
             rows = epoch_orders(self._keys, self.key, epochs, self.recipe.seed)
+            rows = rows.withColumn("pos", F.col("pos") + -self.population % size)
             rows = rows.selectExpr("*", f"pos DIV {size} AS batch_no", f"int(pos % {size}) AS slot")
         return rows.withColumn("step", F.expr(f"epoch * {per_epoch}L + batch_no"))

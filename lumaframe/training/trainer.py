@@ -83,7 +83,9 @@ def train(examples: DataFrame, schedule: Schedule, state: State) -> Iterator[Pro
                 yield Progress(state.step, loss, right / seen, int(seen), gradient, is_last)
 
 
-def _spans(examples: DataFrame, schedule: Schedule, first: int) -> Iterator[tuple[range, DataFrame]]:
+def _spans(
+    examples: DataFrame, schedule: Schedule, first: int
+) -> Iterator[tuple[range, DataFrame]]:
     """The remaining steps in short ranges, each with its examples cached by tower."""
     spark, recipe = examples.sparkSession, schedule.recipe
     per_span = math.ceil(SPAN_ROWS / recipe.batch_size)
@@ -155,7 +157,7 @@ def _mean_gradient(
         keys = [param.span.start + tower for tower in range(recipe.towers)]
         rows = np.concatenate([totals[key] for key in keys if key in totals], dtype=np.float32)
         inputs, slopes = np.hsplit(rows.reshape(-1, sum(param.shape)), [param.shape[0]])
-        np.matmul(inputs.T, slopes / np.float32(seen), out=gradient[param.span].reshape(param.shape))
+        np.matmul(inputs.T, slopes / seen, out=gradient[param.span].reshape(param.shape))
     return totals[_TALLY].tolist()
 
 

@@ -207,7 +207,7 @@ def test_a_step_is_one_batch_in_even_shards_at_any_table_size(spark, recipe, row
 def test_an_epoch_has_one_update_per_batch(spark):
     schedule = Schedule(spark.range(10_007), ["id"], recipes.WIDE_NET_TRIAL.adjusted(epochs=2))
     rows = rows_of(schedule.between(0, schedule.steps), "step")
-    assert list(Counter(row["step"] for row in rows).values()) == ([50] * 200 + [7]) * 2
+    assert list(Counter(row["step"] for row in rows).values()) == ([7] + [50] * 200) * 2
     assert sorted(row["id"] for row in rows[:10_007]) == list(range(10_007))
 
 
@@ -323,8 +323,9 @@ def test_a_learning_curve_is_never_continued_with_other_input(spark, tiny, odd,
     models.descend_with_adam(spark, tiny, tmp_path, updates=1)
     with pytest.raises(ValueError, match="other settings"):
         models.descend_with_adam(spark, tiny, tmp_path, updates=2, rate=0.1)
+    other_records = Inputs(odd, models=f"{tiny}/saved_models.parquet")
     with pytest.raises(ValueError, match="other examples"):
-        models.descend_with_adam(spark, Inputs(odd, models=f"{tiny}/saved_models.parquet"), tmp_path)
+        models.descend_with_adam(spark, other_records, tmp_path)
 
 
 def test_periodic_duties_and_the_mean_of_ten_passes(spark, tiny, tmp_path):

@@ -103,8 +103,9 @@ def test_test_sets_never_shape_a_word_classifier(spark, small, tmp_path, job):
     changed = {s["set_id"] for s in test[::2]}
     others = [s | {"features": sets[0]["features"]} if s["set_id"] in changed else s for s in sets]
     others = [s | {"label": 3.0} if s["split"] == "test" else s for s in others]
+    models = {"saved_models": read_rows(small, "saved_models")}
     before, after = (
-        job(spark, write_tables(tmp_path / name, descriptor_sets=rows)).drop("label")
+        job(spark, write_tables(tmp_path / name, descriptor_sets=rows, **models)).drop("label")
         for name, rows in (("before", sets), ("after", others))
     )
     unchanged = f"set_id NOT IN {tuple(changed)}"
