@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumaframe.llm.columns import text_or_empty
-from lumaframe.operators.grouping import with_group_values
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 SEGMENT_TURNS = 512
@@ -50,14 +49,14 @@ def format_chats(
     conversation. No text is cut, and an empty table gives no rows.
     """
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn")
-    rows = turns.select(
-        "conv_id", turn, text_or_empty("role").alias("role"), text_or_empty().alias("text")
-    ).withColumn("stretch", F.expr(f"turn DIV {segment_turns}"))
-    key = ["conv_id", "stretch"]
+    texts = [text_or_empty(name).alias(name) for name in ("role", "text")]
+    # As one struct, the key matches null ids, and the join below needs no shuffle of its own.
+    part = F.struct("conv_id", F.expr(f"turn DIV {segment_turns}").alias("stretch"))
+    rows = turns.select("conv_id", turn, *texts).withColumn("part", part)
     messages = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    segments = rows.groupBy(*key).agg(_merge_runs(messages).alias("runs"))
-    rendered = with_group_values(segments, _neighbours(rows), key).select(
-        "conv_id",
+    segments = rows.groupBy("part").agg(_merge_runs(messages).alias("runs"))
+    rendered = segments.join(_neighbours(rows), "part", "left").select(
+        "part.conv_id",
         F.zeroifnull("segment").alias("segment"),
         F.coalesce("n_segments", F.lit(1)).alias("n_segments"),
         _pieces(trained_role).alias("pieces"),
@@ -117,14 +116,13 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
 def _neighbours(rows: DataFrame) -> DataFrame:
     """For the segments of long conversations: their number, and who speaks before and after."""
     speaker = F.struct("turn", "role")
-    ends = rows.groupBy("conv_id", "stretch").agg(
+    ends = rows.groupBy("part").agg(
         F.min(speaker)["role"].alias("first_role"), F.max(speaker)["role"].alias("last_role")
     )
-    conversation = Window.partitionBy("conv_id")
-    in_order = conversation.orderBy("stretch")
+    conversation = Window.partitionBy("part.conv_id")
+    in_order = conversation.orderBy("part.stretch")
     return ends.select(
-        "conv_id",
-        "stretch",
+        "part",
         (F.row_number().over(in_order) - 1).alias("segment"),
         F.count("*").over(conversation).cast("int").alias("n_segments"),
         F.lag("last_role").over(in_order).alias("role_before"),
