@@ -27,7 +27,7 @@ def find_exact_copies(
 
     A null text is the empty text, and texts of any length are compared whole. Repeated rows all
     count in ``group_size``, and all are ``kept`` if their id is. A null id is kept only in a group
-    that has no other. An empty table gives no rows.
+    that has no other. Other columns are ignored, and an empty table gives no rows.
     """
     if keep not in _KEEPERS:
         raise ValueError(f"keep must be one of {sorted(_KEEPERS)}, not {keep!r}")

@@ -12,7 +12,7 @@ so it is weighed with the markup:
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,7 +54,7 @@ def extract_main_text(
     Every row gives one row, repeated rows too. Null or empty html, or a page with nothing but
     boilerplate, gives the empty text. Copies of an article count as one page, so they keep their
     text. Pages whose url is null or has no host are judged by their markup alone. Long pages are
-    read whole, and an empty table gives no rows.
+    read whole. Other columns are ignored, and an empty table gives no rows.
     """
     host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)).alias("host")
     rows = pages.select("page_id", "url", text_or_empty("html").alias("html"), host)
@@ -83,6 +83,7 @@ class _Repeats:
     in_template: list[np.ndarray]
     unique_words: Counter[int]
     repeated_words: Counter[int]
+    headlines: dict[int, set[str]]
 
     @classmethod
     def find(cls, pages: list[Page], min_repeat: int, related: bool) -> "_Repeats":
@@ -103,22 +104,24 @@ class _Repeats:
 
         words, repeated = words_on(1), words_on(2)
         widespread = words_on(max(2, math.ceil(TEMPLATE_SHARE * len(seen))))
-        unique_words, repeated_words = Counter(), Counter()
+        unique_words, repeated_words, headlines = Counter(), Counter(), defaultdict(set)
         for block, n_words, n_repeated in zip(blocks, words.tolist(), repeated.tolist()):
             unique_words[block.element.slot] += n_words - n_repeated
             repeated_words[block.element.slot] += n_repeated
+            if block.element.tag == "h1":
+                headlines[block.element.slot].add(block.text)
         in_template = np.split(widespread >= TEMPLATE_SHARE * words, page_blocks[1:-1])
-        return cls(len(seen), in_template, unique_words, repeated_words)
+        return cls(len(seen), in_template, unique_words, repeated_words, headlines)
 
     def fill_slot_of(self, block: Block) -> bool:
         return self.repeated_words[block.element.slot] > self.unique_words[block.element.slot]
 
 
-def _gist(page: Page) -> tuple[str, str]:
-    """Pages with the same headline and the same longest block are copies of one article."""
+def _gist(page: Page) -> tuple[str, ...]:
+    """Pages with the same headlines and the same longest block are copies of one article."""
     texts = [block.text for block in page.blocks if not block.element.is_furniture]
-    headline = next((block.text for block in page.blocks if block.element.tag == "h1"), "")
-    return headline, max(texts, key=len, default="")
+    headlines = [block.text for block in page.blocks if block.element.tag == "h1"]
+    return *headlines, max(texts, key=len, default="")
 
 
 def _main_text(page: Page, repeats: _Repeats, in_template: np.ndarray) -> str:
@@ -130,64 +133,66 @@ def _main_text(page: Page, repeats: _Repeats, in_template: np.ndarray) -> str:
         for place in range(region.first, region.last)
         if is_trusted or not in_template[place]
     }
-    if marked:
-        kept = [block for block in blocks.values() if _belongs_to_article(block, repeats)]
-    else:
-        prose = {
-            place: block
-            for place, block in blocks.items()
-            if not block.element.is_furniture and not block.is_mostly_links
-        }
-        kept = _unique_runs(prose, repeats)
+    blocks = {place: block for place, block in blocks.items() if _may_be_content(block, repeats)}
+    kept = blocks.values() if marked else _unique_runs(blocks, repeats)
     return " ".join(block.text for block in kept)
 
 
 def _marked_regions(page: Page) -> list[Element]:
-    """The outermost articles, or only those with a headline if any has one; else the main part."""
+    """The outermost articles, or only those with a headline if any has one; else the main part.
+
+    Regions with neither a headline nor a third of the page's text are only teasers.
+    """
+    least = sum(len(block.text) for block in page.blocks if not block.element.is_furniture) / 3
     for kind in (ARTICLE, MAIN):
         regions: list[Element] = []
         for element in page.elements:
             is_outermost = not regions or element.first >= regions[-1].last
-            if element.kind == kind and element.chars and is_outermost and not element.is_furniture:
+            if element.kind == kind and is_outermost and not element.is_furniture:
                 regions.append(element)
-        if regions:
-            return [region for region in regions if region.has_headline] or regions
+        if titled := [region for region in regions if region.has_headline]:
+            return titled
+        if regions and sum(region.chars for region in regions) >= least:
+            return regions
     return []
 
 
-def _belongs_to_article(block: Block, repeats: _Repeats) -> bool:
-    """Inside a marked article, all but repeated links and furniture other than its own headline."""
-    if block.element.is_furniture:
-        outer = block.element.parent.parent
-        return block.element.tag == "h1" and not outer.is_furniture
-    return not (block.is_mostly_links and repeats.fill_slot_of(block))
+def _may_be_content(block: Block, repeats: _Repeats) -> bool:
+    """False for repeated links and for furniture, except a headline in an article's own header."""
+    if not block.element.is_furniture:
+        return not (block.is_mostly_links and repeats.fill_slot_of(block))
+    outer = block.element.parent.parent
+    if block.element.tag != "h1" or outer is None or outer.is_furniture:
+        return False
+    return outer.kind in (ARTICLE, MAIN) or len(repeats.headlines[block.element.slot]) > 1
 
 
-def _unique_runs(prose: dict[int, Block], repeats: _Repeats) -> list[Block]:
+def _unique_runs(blocks: dict[int, Block], repeats: _Repeats) -> list[Block]:
     """The article of a page that doesn't mark it.
 
-    Its body is the first slot after the headline that is rich in unique words, or else the
-    richest. It reaches as far as the smallest element around the headline and the body, less the
-    slots that repeats fill.
+    Its body is the first slot after the headline that is rich in unique words. It reaches as far
+    as the smallest element around the headline and the body, less the slots that repeats fill.
     """
+    headlines = [place for place, block in blocks.items() if block.element.tag == "h1"]
     wealth = {
         place: repeats.unique_words[block.element.slot]
-        for place, block in prose.items()
-        if block.element.tag != "h1"
+        for place, block in blocks.items()
+        if block.element.tag != "h1" and not block.is_mostly_links
     }
     if not wealth:
-        return list(prose.values())
+        return [blocks[place] for place in headlines]
     richest = max(wealth, key=wealth.get)
-    headline = max((place for place in prose.keys() - wealth if place < richest), default=richest)
+    headline = [place for place in headlines if place < richest][-1:]
     rich = (place for place, words in wealth.items() if words >= RICH_SHARE * wealth[richest])
-    body = prose[next(place for place in rich if place >= headline)].element
+    body = blocks[next(place for place in rich if [place] > headline)].element
 
-    core = {headline} | {place for place, block in prose.items() if block.element.slot == body.slot}
+    core = {*headline, *(place for place in blocks if blocks[place].element.slot == body.slot)}
     region, first, last = body.parent if body.tag == "p" else body, min(core), max(core)
     while first < region.first or region.last <= last:
         region = region.parent
-    return [
-        block
-        for place, block in prose.items()
-        if place in core or region.first <= place < region.last and not repeats.fill_slot_of(block)
-    ]
+
+    def is_beside_the_body(place: int, block: Block) -> bool:
+        is_boilerplate = block.is_mostly_links or repeats.fill_slot_of(block)
+        return region.first <= place < region.last and not is_boilerplate
+
+    return [b for place, b in blocks.items() if place in core or is_beside_the_body(place, b)]

@@ -106,7 +106,7 @@ def fit_language_model(
 
     Every SVM is fitted in a task of its own, on at most that many texts per side. Rows whose
     language is null or ``und``, or whose text has no letter, teach nothing; copies count once.
-    Without any usable row the model knows no language.
+    Other columns are ignored. Without any usable row the model knows no language.
     """
     spark = examples.sparkSession
     texts = examples.select(F.col("lang").cast("string"), text_or_empty().alias("text"))

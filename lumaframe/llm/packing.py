@@ -41,7 +41,8 @@ def cut_documents(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataF
 
     The remainder is the first piece. Returns ``doc_id``, ``piece`` (from 0), ``start`` (the
     document's ids before it), ``length`` and ``ids``. A null or empty text is one piece that holds
-    the end id. Every row is cut by itself, whether its id is null, repeated or unique.
+    the end id. Every row is cut by itself, whether its id is null, repeated or unique. Other
+    columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 

@@ -52,8 +52,10 @@ def write_token_files(
 
     A null or empty text is stored as the end id alone, and no text is cut. Every row is stored:
     rows that share an id are ordered by a hash of their text, and rows without an id come first.
-    An empty table gives an empty manifest. A shard appears whole or not at all, and its name is
-    that of the task attempt, so the manifest never lists what a lost executor left behind.
+    Other columns are ignored, and an empty table gives an empty manifest.
+
+    A shard appears whole or not at all, and its name is that of the task attempt, so the manifest
+    never lists what a lost executor left behind.
     """
     spark = docs.sparkSession
     folder = Location.resolve(spark, folder)

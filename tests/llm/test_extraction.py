@@ -28,12 +28,16 @@ MARKED = """<body class="has-sidebar"><header><h1>The paper</h1></header><nav>{c
 <p>{second}<p>Thank you for reading, and please come back again tomorrow.
 <section id=comments><article>{comment}</article></section><form>Reply {n}</form></article>
 <article>{advert}</article></main><aside>{comment}</aside><footer>Day {n}"""
+TABLE = """<div id=header><h1>Paper</h1></div><table><tr><td><a href=/>Home</a> <a href=/>News</a>
+<td><div class=post-header><h1>{title}</h1></div><div>{first}<br><br>{second}</div>
+<td><article>{advert}</article></table><div class=userComments>{comment}</div>"""
 
 SYMBOLS = st.lists(st.integers(0, 2), max_size=12)
 SINGLE_PAGES = {
     None: "",
     "": "",
     "just text": "just text",
+    "<h1 class=banner>Paper</h1><p>See <a href=x>this page</a><p>or not": "See this page or not",
     "<nav>Home</nav><footer>End</footer>": "",
     "<title>T</title><style>p{}</style><p>a<script>x='</p>'</script>b<!-- c --></p>": "ab",
     "<article><h1>A &amp; B</h1><p>x\n\t y<br>z &lt;b&gt; &#233;&#x1F642;": "A & B x y z <b> é🙂",
@@ -64,10 +68,10 @@ def site(template: str, host: str, count: int) -> tuple[list[tuple], Counter]:
 
 @pytest.mark.parametrize("group_pages", [40, 512])
 def test_repeats_and_markup_leave_the_article_on_hosts_of_any_size(spark, group_pages):
-    unmarked, articles = site(UNMARKED, "town.example", 120)
-    marked, more_articles = site(MARKED, "city.example", 12)
-    result = extract_main_text(pages_of(spark, unmarked + marked), group_pages=group_pages)
-    assert bag(result, "url", "text") == articles + more_articles
+    hosts = [(UNMARKED, "town.example", 120), (MARKED, "city.example", 12), (TABLE, "a.example", 4)]
+    pages, articles = zip(*[site(*host) for host in hosts])
+    result = extract_main_text(pages_of(spark, sum(pages, [])), group_pages=group_pages)
+    assert bag(result, "url", "text") == sum(articles, Counter())
 
 
 def test_repeats_count_only_within_a_host(spark):
