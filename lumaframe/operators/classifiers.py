@@ -72,8 +72,10 @@ def _fit(
         return lambda rows: rows.withColumn("prediction", F.get(labels, 0))
 
     index = (F.array_position(labels, F.col("label").cast("int")) - 1).cast("double")
-    indexed = examples.select(index.alias("label"), vector.alias("features"))
-    with cached(indexed.coalesce(sum(sizes.values()) // ROWS_PER_PARTITION + 1)) as fitted_on:
+    # MLlib's random draws follow the rows' layout, so that must depend on nothing but the rows.
+    place, parts = F.xxhash64("label", "features"), sum(sizes.values()) // ROWS_PER_PARTITION + 1
+    arranged = examples.repartition(parts, place).sortWithinPartitions(place)
+    with cached(arranged.select(index.alias("label"), vector.alias("features"))) as fitted_on:
         predict_index = learn(fitted_on, len(sizes))
 
     def predict(rows: DataFrame) -> DataFrame:
