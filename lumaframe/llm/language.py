@@ -125,15 +125,17 @@ def fit_language_model(
     for (lang,) in sorted(stored.select("lang").distinct().collect()):
         learned.setdefault(family_of.get(lang, OTHER_FAMILY), []).append(lang)
     entrants = [
-        (number, lang, sign, math.ceil(texts_per_language / len(side)))
+        dict(contest=number, lang=lang, sign=sign, quota=math.ceil(texts_per_language / len(side)))
         for number, sides in enumerate(contests(learned))
         for sign, side in zip((1, -1), sides)
         for lang in side
     ]
-    entrants = spark.createDataFrame(entrants, "contest int, lang string, sign int, quota int")
+    if not entrants:
+        return LanguageModel(learned, np.zeros((0, FEATURES + 1), np.float32))
+    entrants = spark.createDataFrame(pa.Table.from_pylist(entrants))
     entries = stored.join(entrants, "lang").where("rank <= quota")
     by_contest = entries.repartition(cores(spark), "contest").groupBy("contest")
-    fitted = map_groups(by_contest, _fit_contest, "contest int, svm array<float>")
+    fitted = map_groups(by_contest, _fit_contest, "contest bigint, svm array<float>")
     svms = fitted.toArrow().sort_by("contest")["svm"]
     return LanguageModel(learned, to_stack(svms, [FEATURES + 1]))
 

@@ -13,7 +13,7 @@ from lumaframe.batches import Batches, map_batches, map_groups
 from lumaframe.llm.bin_packing import best_fit_decreasing, lower_bound
 from lumaframe.llm.columns import text_or_empty, unpack_row
 from lumaframe.llm.tokenizing import TextEncoder, as_bytes
-from lumaframe.llm.words import bounds_of, owners
+from lumaframe.llm.words import bounds_of, keep_batches_small, owners
 from lumaframe.runtime import materialize
 
 PARTITION_PIECES = 100_000
@@ -44,6 +44,7 @@ def cut_documents(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataF
     the end id. Every row is cut by itself, whether its id is null, repeated or unique. Other
     columns are ignored, and an empty table gives no rows.
     """
+    keep_batches_small(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def cut(batches: Batches) -> Batches:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lumaframe.batches import Batches, map_batches
 from lumaframe.llm.columns import text_or_empty
 from lumaframe.llm.tokenizing import ID_TYPE, TextEncoder, as_bytes
-from lumaframe.llm.words import bounds_of, slices_within
+from lumaframe.llm.words import bounds_of, keep_batches_small, slices_within
 from lumaframe.location import Location
 from lumaframe.operators.ordering import total_before
 from lumaframe.runtime import materialize, shuffle_width
@@ -60,6 +60,7 @@ def write_token_files(
     spark = docs.sparkSession
     folder = Location.resolve(spark, folder)
     bits = max(1, encoder.largest_id.bit_length())
+    keep_batches_small(spark)
     shared = spark.sparkContext.broadcast(encoder)
 
     def write_shards(batches: Batches) -> Batches:

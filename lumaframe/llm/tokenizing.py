@@ -66,6 +66,7 @@ class TextEncoder:
             raise ValueError(f"end_id {end_id} is not an unsigned 32-bit integer")
         self.definition = definition
         self.end_id = end_id
+        self._memo = WordMemo(pa.list_(pa.uint32()))
 
     @classmethod
     def from_file(cls, name: str, end_id: int, folder: str | None = None) -> TextEncoder:
@@ -86,7 +87,7 @@ class TextEncoder:
         is_cut = _word_ends(data) if self._wordwise else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        encoded = self._memo(cut_bytes(data, cuts))
+        encoded = self._memo.apply(self._encode_each, cut_bytes(data, cuts))
         bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         ids = np.insert(encoded.values.to_numpy(), bounds[1:], self.end_id)
         return ids.astype(ID_TYPE, copy=False), bounds + np.arange(len(bounds))
@@ -117,10 +118,6 @@ class TextEncoder:
             and all(token["special"] for token in settings["added_tokens"])
         )
 
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_each)
-
     @cached_property
     def _spelling(self) -> dict[int, str]:
         """What the steps before the model make of each plain letter, and of a leading blank."""

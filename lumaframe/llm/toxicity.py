@@ -80,7 +80,8 @@ class WordSvm:
 
         def read_words(texts: pa.Array) -> dict:
             words, bounds = plain_words(texts)
-            margins, row = shared.value.remembered_margins(words).to_numpy(), owners(bounds)
+            svm, row = shared.value, owners(bounds)
+            margins = svm.memo.apply(svm.margins, words).to_numpy()
             highest, witness = np.full(len(texts), -np.inf, np.float32), np.full(len(texts), -1)
             np.maximum.at(highest, row, margins)
             tops = np.flatnonzero(margins == highest[row])
@@ -96,8 +97,8 @@ class WordSvm:
         return text_column(read_words, _READING, text)
 
     @cached_property
-    def remembered_margins(self) -> WordMemo:
-        return WordMemo(self.margins, max_bytes=16 << 20)
+    def memo(self) -> WordMemo:
+        return WordMemo(pa.float32(), max_bytes=16 << 20)
 
 
 @dataclass(frozen=True)
@@ -129,7 +130,8 @@ def fit_toxicity_model(
     worst. Spark does the reading; only bounded lists of witnesses reach the application.
 
     Null labels, null ids and labels without a document teach nothing. An id with both labels is
-    toxic, and of its texts one is used. Without toxic examples, all scores are low.
+    toxic, and of its texts one is used. Without toxic examples, all scores are low. Other
+    columns are ignored, and either table may be empty.
     """
     texts = _labelled_texts(docs, labels, texts_per_label)
     sentence = F.explode(F.split("text", _SENTENCE_END)).alias("sentence")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 
 from lumaframe.batches import arrow_column, to_column
 
@@ -16,6 +16,8 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 ASCII_SYMBOLS = bytes(code for code in range(128) if not chr(code).isalnum())
 ASCII_NON_LETTERS = ASCII_SYMBOLS + b"0123456789"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where parts of these sizes begin when laid end to end, and where the last one ends."""
@@ -96,6 +98,15 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     return Words(strings, np.searchsorted(starts, text_bounds), starts, ends)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python about a chunk at a time, unless the session says otherwise.
+
+    By default a batch may hold 64 MB, of which the JVM and Python each keep copies off the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 3 * CHUNK_BYTES // 4)
+
+
 def text_column(
     compute: Callable, returns: str, text: Column, *others: Column, rows: int = 4096
 ) -> Column:
@@ -106,27 +117,28 @@ def text_column(
         results = (compute(*[column[part] for column in columns]) for part in parts)
         return pa.concat_arrays([to_column(result) for result in results])
 
+    keep_batches_small(SparkSession.active())
     in_chunks.__name__ = compute.__name__
     return arrow_column(in_chunks, returns, text, *others, rows=rows)
 
 
 class WordMemo:
-    """Applies a costly function of words once per distinct word, and remembers the results.
+    """Remembers what one costly function gives for words, so that it sees each only once.
 
     Words and results stay in Arrow arrays, at a fifth of the memory of a dictionary. Beyond
     ``max_bytes``, the half that was asked for least often is forgotten.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 32 << 20):
-        self._compute = compute
+    def __init__(self, result_type: pa.DataType, max_bytes: int = 32 << 20):
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
-        self._results = compute(self._words)
+        self._results = pa.array([], result_type)
         self._uses = np.zeros(0, np.int32)
 
-    def __call__(self, words: pa.Array) -> pa.Array:
+    def apply(self, compute: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
+        """``compute(words)``. The function isn't kept, so a memo goes as soon as its owner does."""
         coded = words.dictionary_encode()
-        slots = self._slots(coded.dictionary)
+        slots = self._slots(compute, coded.dictionary)
         results = self._results.take(slots).take(coded.indices)
         while len(self._words) and self._words.nbytes + self._results.nbytes > self._max_bytes:
             kept = np.sort(np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2])
@@ -134,7 +146,7 @@ class WordMemo:
             self._uses = self._uses[kept]
         return results
 
-    def _slots(self, distinct: pa.Array) -> np.ndarray:
+    def _slots(self, compute: Callable, distinct: pa.Array) -> np.ndarray:
         """Where each word's result is, after computing those that are missing."""
         # Arrow hashes the value set anew in every call, so that must be the smaller side.
         places = pc.index_in(self._words, value_set=distinct)
@@ -143,8 +155,10 @@ class WordMemo:
         missing = np.flatnonzero(slots < 0)
         slots[missing] = len(self._words) + np.arange(len(missing))
         new_words = distinct.take(missing)
-        self._results = pa.concat_arrays([self._results, self._compute(new_words)])
+        self._results = pa.concat_arrays([self._results, compute(new_words)])
         self._words = pa.concat_arrays([self._words, new_words])
         self._uses = np.pad(self._uses, (0, len(missing)))
         self._uses[slots] += 1
+        # The arrays have just outgrown their old places, which the allocator would hold on to.
+        pa.default_memory_pool().release_unused()
         return slots

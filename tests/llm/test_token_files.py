@@ -59,11 +59,11 @@ def test_a_full_memo_forgets_words_but_stays_right():
         asked.extend(words.to_pylist())
         return pa.array([len(word) for word in words.to_pylist()], pa.int64())
 
-    memo = WordMemo(lengths, max_bytes=400)
+    memo = WordMemo(pa.int64(), max_bytes=400)
     for n in range(30):
         words = ["the", *[f"word{n}-{k}" for k in range(5)], "the"]
-        assert memo(pa.array(words)).to_pylist() == list(map(len, words))
-    memo(pa.array(["word20-3"]))
+        assert memo.apply(lengths, pa.array(words)).to_pylist() == list(map(len, words))
+    memo.apply(lengths, pa.array(["word20-3"]))
     assert (asked.count("the"), asked.count("word20-3")) == (1, 2)
 
 
