@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumaframe.llm.columns import text_or_empty
+from lumaframe.operators.ordering import total_before
+from lumaframe.runtime import materialize
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 SEGMENT_TURNS = 512
 
 _MARKER_AHEAD = r"(?=\\*+(?:turn|text|/turn)>)"
+_MESSAGE = ["turn", "role", "text"]
 _LAST_TURN = 2**63 - 1
 _RUNS = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
@@ -41,19 +44,20 @@ def format_chats(
     ``start`` (from 0) and ``length``, in code points, of every message of ``trained_role``.
 
     A row holds ``segment_turns`` consecutive turn numbers, so nearly every conversation is one
-    row, and an endless one spreads over many tasks. Its segments, laid end to end, are exactly
-    its transcript.
+    row. An endless one spreads over many tasks, even if its turn numbers repeat. Its segments,
+    laid end to end, are exactly its transcript.
 
     A null text or role is empty, and a null turn comes last. Rows with the same turn are ordered
     by role and text, and repeated rows are all kept. Rows without a ``conv_id`` form one
-    conversation. No text is cut, and an empty table gives no rows.
+    conversation. No text is cut, other columns are ignored, and an empty table gives no rows.
     """
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn")
     texts = [text_or_empty(name).alias(name) for name in ("role", "text")]
     # As one struct, the key matches null ids, and the join below needs no shuffle of its own.
-    part = F.struct("conv_id", F.expr(f"turn DIV {segment_turns}").alias("stretch"))
-    rows = turns.select("conv_id", turn, *texts).withColumn("part", part)
-    messages = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    part = F.expr(f"struct(conv_id, turn DIV {segment_turns} AS stretch, 0L AS slice)")
+    rows = turns.select("conv_id", turn, *texts).select(part.alias("part"), *_MESSAGE)
+    rows = _slice_crowded_parts(rows, segment_turns)
+    messages = F.sort_array(F.collect_list(F.struct(*_MESSAGE)))
     segments = rows.groupBy("part").agg(_merge_runs(messages).alias("runs"))
     rendered = segments.join(_neighbours(rows), "part", "left").select(
         "part.conv_id",
@@ -113,6 +117,29 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
     )
 
 
+def _slice_crowded_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Cut the parts that repeated turn numbers overfill into slices of ``size`` messages.
+
+    Equal messages are counted, placed by a running total over sorted ranges, and written out again.
+    """
+    crowded = rows.groupBy("part").count().where(F.col("count") > 2 * size)
+    if crowded.isEmpty():
+        return rows
+    crowded = materialize(crowded)
+    counted = rows.join(crowded, "part", "left_semi").groupBy("part", *_MESSAGE).count()
+    ranged = counted.repartitionByRange("part", *_MESSAGE)
+    ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
+    slices = f"explode(sequence(first DIV {size}, (first + count - 1) DIV {size})) AS slice"
+    copies = f"least(first + count, (slice + 1) * {size}) - greatest(first, slice * {size})"
+    sliced = (
+        total_before(ranged, F.col("count"), _MESSAGE, ["part"], "first", F.col("range"))
+        .selectExpr("*", slices)
+        .selectExpr("*", f"explode(sequence(1, {copies}))")
+        .select(F.struct("part.conv_id", "part.stretch", "slice"), *_MESSAGE)
+    )
+    return rows.join(crowded, "part", "left_anti").union(sliced)
+
+
 def _neighbours(rows: DataFrame) -> DataFrame:
     """For the segments of long conversations: their number, and who speaks before and after."""
     speaker = F.struct("turn", "role")
@@ -120,7 +147,7 @@ def _neighbours(rows: DataFrame) -> DataFrame:
         F.min(speaker)["role"].alias("first_role"), F.max(speaker)["role"].alias("last_role")
     )
     conversation = Window.partitionBy("part.conv_id")
-    in_order = conversation.orderBy("part.stretch")
+    in_order = conversation.orderBy("part")
     return ends.select(
         "part",
         (F.row_number().over(in_order) - 1).alias("segment"),

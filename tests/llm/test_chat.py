@@ -67,5 +67,14 @@ def test_the_segments_of_a_long_conversation_add_up_to_its_transcript(spark):
     assert "".join(row.text for row in segments) == format_chats(turns).first().text
 
 
+def test_a_conversation_of_ties_and_copies_is_cut_into_bounded_segments(spark):
+    rows = [(None, n % 3, "user", f"text {n % 700}" if n % 2 else "copy") for n in range(2_000)]
+    turns = turns_of(spark, [*rows, (1, 0, "user", "alone")])
+    segments = sorted(format_chats(turns, segment_turns=50).where("conv_id IS NULL").collect())
+    assert [row.text.count("<text>") for row in segments] == [50] * 40
+    messages = "".join(f"<text>{text}" for *_, text in sorted(rows))
+    assert "".join(row.text for row in segments) == f"<turn>user{messages}</turn>\n"
+
+
 def test_no_rows(spark):
     assert audit_chats(format_chats(turns_of(spark, []))).isEmpty()
