@@ -211,7 +211,7 @@ def _seed_witnesses(uses: DataFrame, counts: DataFrame, limit: int) -> list[Witn
 
 def _worst_sentences(sentences: DataFrame, counts: DataFrame, svm: WordSvm) -> dict[Witness, float]:
     """The witnesses and margins of the sentences that ``svm`` finds worst, the worst first."""
-    readings = sentences.select(svm.read(F.col("sentence")).alias("reading"))
+    readings = materialize(sentences.select(svm.read(F.col("sentence")).alias("reading")))
     word = F.col("reading.witness").alias("word")
     witnesses = readings.groupBy(word).agg(F.max("reading.margin").alias("margin"))
     worst = counts.join(witnesses, "word").orderBy(F.desc("margin"), "word").limit(HARD_EXAMPLES)
