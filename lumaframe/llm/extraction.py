@@ -26,7 +26,7 @@ from lumaframe.llm.columns import broadcast_if_small, text_or_empty
 from lumaframe.llm.html_blocks import ARTICLE, MAIN, Block, Element, Page, parse_page
 from lumaframe.llm.suffix_array import repeat_support
 from lumaframe.llm.words import bounds_of
-from lumaframe.runtime import materialize
+from lumaframe.runtime import materialize, shuffle_width
 
 # One suffix array takes at most about this much of a host.
 GROUP_PAGES = 512
@@ -62,7 +62,11 @@ def extract_main_text(
     large = materialize(rows.groupBy("host").agg(F.ceil(fills).alias("parts")).where("parts > 1"))
     part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("parts", F.lit(1)))
     dealt = rows.join(broadcast_if_small(large, F.octet_length("host") + 32), "host", "left")
-    groups = dealt.withColumn("part", part).drop("parts").groupBy("host", "part")
+    # A host's groups go to consecutive tasks. Hashing them would put several into one.
+    tasks = shuffle_width(pages.sparkSession)
+    task = F.pmod(F.hash("host") + F.col("part"), tasks).cast("int")
+    placed = dealt.withColumn("part", part).withColumn("task", task).drop("parts")
+    groups = placed.repartitionById(tasks, "task").groupBy("task", "host", "part")
 
     def extract(group: pa.Table) -> pa.Table:
         parsed = [parse_page(html.as_py()) for html in group["html"]]
