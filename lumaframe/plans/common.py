@@ -24,7 +24,8 @@ def trainable_records(spark: SparkSession, source: Source) -> DataFrame:
 
 def decoding_lines(spark: SparkSession, source: Source, *splits: str) -> DataFrame:
     """The lines of these splits that have a class and an intact image, for a single pass."""
-    manifest = read_table(spark, source, "manifest_lines")
+    # Either side may be the one that Spark broadcasts; the other then sets the parallelism.
+    manifest = spread(read_table(spark, source, "manifest_lines"), *LINE_KEY)
     files = spread(read_table(spark, source, "image_files"), "file_name")
     wanted = manifest.where(manifest["split"].isin(*splits))
     return lists.labelled_images(wanted, read_table(spark, source, "label_lines"), files)
