@@ -131,16 +131,35 @@ def map_groups(
     """``applyInArrow`` for functions that use this package. The groups must be of bounded size."""
 
     def on_group(group: pa.Table) -> pa.Table:
-        # A session may hand out text with 64-bit offsets, but doesn't accept it back.
-        result = transform(group)
-        types = [pa.string() if t == pa.large_string() else t for t in result.schema.types]
-        return result.cast(pa.schema(zip(result.column_names, types)))
+        return _with_short_offsets(transform(group))
 
     ship_package(groups.session)
     on_group.__name__ = transform.__name__
     return groups.applyInArrow(on_group, schema)
 
 
+def map_cogroups(
+    groups: GroupedData,
+    others: GroupedData,
+    transform: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """As ``map_groups``, for a function that also takes the ``others`` with the same key."""
+
+    def on_groups(group: pa.Table, other: pa.Table) -> pa.Table:
+        return _with_short_offsets(transform(group, other))
+
+    ship_package(groups.session)
+    on_groups.__name__ = transform.__name__
+    return groups.cogroup(others).applyInArrow(on_groups, schema)
+
+
+def _with_short_offsets(result: pa.Table) -> pa.Table:
+    """A session may hand out text with 64-bit offsets, but doesn't accept it back."""
+    types = [pa.string() if t == pa.large_string() else t for t in result.schema.types]
+    return result.cast(pa.schema(zip(result.column_names, types)))
+
+
 def with_fields(rows: DataFrame, struct: Column, *dropped: str) -> DataFrame:
     """Replace the ``dropped`` columns by the fields of ``struct``, which is evaluated once."""
     kept = [name for name in rows.columns if name not in dropped]
