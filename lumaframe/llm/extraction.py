@@ -11,28 +11,22 @@ so it is weighed with the markup:
 - What the markup calls a menu, footer, advert or comment goes even if it is unique.
 """
 
-import math
-from collections import Counter, defaultdict
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumaframe.batches import map_groups
+from lumaframe.batches import with_fields
 from lumaframe.llm.columns import broadcast_if_small, text_or_empty
-from lumaframe.llm.html_blocks import ARTICLE, MAIN, Block, Element, Page, parse_page
-from lumaframe.llm.suffix_array import repeat_support
-from lumaframe.llm.words import bounds_of
-from lumaframe.runtime import materialize, shuffle_width
+from lumaframe.llm.host_repeats import HostJudge
+from lumaframe.llm.html_blocks import ARTICLE, MAIN, Block, Element, Page
+from lumaframe.llm.page_groups import PARSED, TEMPLATE_SHARE, Evidence, pack_pages, unpack_pages
+from lumaframe.llm.words import text_column
+from lumaframe.runtime import materialize
 
 # One suffix array takes at most about this much of a host.
 GROUP_PAGES = 512
 GROUP_BYTES = 8 << 20
-# Template text is on this share of the pages, and covers this share of its block.
-TEMPLATE_SHARE = 0.7
 # On fewer pages than this, a repeat inside a marked article may be chance.
 MIN_PAGES_TO_OVERRULE = 8
 # An article's body has at least this share of the unique words of the richest slot.
@@ -42,103 +36,65 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
 def extract_main_text(
-    pages: DataFrame, min_repeat: int = 6, group_pages: int = GROUP_PAGES
+    pages: DataFrame,
+    min_repeat: int = 6,
+    repeat_share: float = 0.01,
+    group_pages: int = GROUP_PAGES,
 ) -> DataFrame:
     """From ``page_id``, ``url`` and ``html``: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
     The text is the article's blocks in page order, with character references decoded and single
-    blanks for all white space. Substrings of ``min_repeat`` tokens or more count as repeats. A host
-    beyond ``group_pages`` pages is dealt at random to several groups of that size, each with a
-    suffix array of its own, so no task grows with a host.
+    blanks for all white space. A repeat is a substring of ``min_repeat`` tokens or more on at least
+    two, and at least ``repeat_share``, of all distinct pages of a host. A host beyond
+    ``group_pages`` pages is dealt to several tasks; that bounds their memory and changes no result.
 
     Every row gives one row, repeated rows too. Null or empty html, or a page with nothing but
     boilerplate, gives the empty text. Copies of an article count as one page, so they keep their
     text. Pages whose url is null or has no host are judged by their markup alone. Long pages are
     read whole. Other columns are ignored, and an empty table gives no rows.
     """
-    host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)).alias("host")
-    rows = pages.select("page_id", "url", text_or_empty("html").alias("html"), host)
+    if min(min_repeat, group_pages) < 1 or not 0 < repeat_share <= TEMPLATE_SHARE:
+        raise ValueError(f"sizes must be positive, and repeat_share within (0, {TEMPLATE_SHARE}]")
+    html = text_or_empty("html")
+    named = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1))
+    # A page without a host is a host of its own. No real host has a slash in its name.
+    host = F.when(named != "", named).otherwise(F.concat(F.lit("/"), F.md5(html)))
+    rows = pages.select("page_id", "url", html.alias("html"), host.alias("host"))
     fills = F.greatest(F.count("*") / group_pages, F.sum(F.octet_length("html")) / GROUP_BYTES)
     large = materialize(rows.groupBy("host").agg(F.ceil(fills).alias("parts")).where("parts > 1"))
-    part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("parts", F.lit(1)))
-    dealt = rows.join(broadcast_if_small(large, F.octet_length("host") + 32), "host", "left")
-    # A host's groups go to consecutive tasks. Hashing them would put several into one.
-    tasks = shuffle_width(pages.sparkSession)
-    task = F.pmod(F.hash("host") + F.col("part"), tasks).cast("int")
-    placed = dealt.withColumn("part", part).withColumn("task", task).drop("parts")
-    groups = placed.repartitionById(tasks, "task").groupBy("task", "host", "part")
-
-    def extract(group: pa.Table) -> pa.Table:
-        parsed = [parse_page(html.as_py()) for html in group["html"]]
-        repeats = _Repeats.find(parsed, min_repeat, related=group["host"][0].as_py() != "")
-        texts = [_main_text(page, repeats, own) for page, own in zip(parsed, repeats.in_template)]
+
+    def extract(group: pa.Table, evidence: Evidence) -> pa.Table:
+        judged = zip(unpack_pages(group), evidence.in_template)
+        texts = [_main_text(page, evidence, in_template) for page, in_template in judged]
         return group.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     schema = f"{rows.select('page_id', 'url').schema.toNullable().toDDL()}, text string"
-    texts = map_groups(groups, extract, schema)
+    judge = HostJudge(extract, schema, min_repeat, repeat_share)
+    large = broadcast_if_small(large, F.octet_length("host") + 32)
+    small = rows.join(large, "host", "left_anti").withColumn("parts", F.lit(1).cast("bigint"))
+    texts = judge.of_whole_hosts(_parsed(small))
+    if not large.isEmpty():
+        texts = texts.union(judge.of_split_hosts(_parsed(rows.join(large, "host"))))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-@dataclass(frozen=True)
-class _Repeats:
-    """What the suffix array shows: each page's template blocks, and the words of each slot."""
-
-    n_pages: int
-    in_template: list[np.ndarray]
-    unique_words: Counter[int]
-    repeated_words: Counter[int]
-    headlines: dict[int, set[str]]
-
-    @classmethod
-    def find(cls, pages: list[Page], min_repeat: int, related: bool) -> "_Repeats":
-        blocks = [block for page in pages for block in page.blocks]
-        lines = pa.array((f"<{block.element.tag}> {block.text}" for block in blocks), pa.string())
-        tokens = pc.split_pattern(lines, " ")
-        bounds = bounds_of(pc.list_value_length(tokens).to_numpy())
-        page_blocks = bounds_of([len(page.blocks) for page in pages])
-        seen: dict[tuple, int] = {}
-        identities = [seen.setdefault(_gist(page) if related else (), len(seen)) for page in pages]
-        symbols = tokens.flatten().dictionary_encode().indices.to_numpy()
-        support = repeat_support(symbols, bounds[page_blocks], np.array(identities), min_repeat)
-        # A block's tag helps to find repeats, but isn't one of its words.
-        support[bounds[:-1]] = 0
-
-        def words_on(n_pages: int) -> np.ndarray:
-            return np.diff(bounds_of(support >= n_pages)[bounds])
-
-        words, repeated = words_on(1), words_on(2)
-        widespread = words_on(max(2, math.ceil(TEMPLATE_SHARE * len(seen))))
-        unique_words, repeated_words, headlines = Counter(), Counter(), defaultdict(set)
-        for block, n_words, n_repeated in zip(blocks, words.tolist(), repeated.tolist()):
-            unique_words[block.element.slot] += n_words - n_repeated
-            repeated_words[block.element.slot] += n_repeated
-            if block.element.tag == "h1":
-                headlines[block.element.slot].add(block.text)
-        in_template = np.split(widespread >= TEMPLATE_SHARE * words, page_blocks[1:-1])
-        return cls(len(seen), in_template, unique_words, repeated_words, headlines)
-
-    def fill_slot_of(self, block: Block) -> bool:
-        return self.repeated_words[block.element.slot] > self.unique_words[block.element.slot]
-
-
-def _gist(page: Page) -> tuple[str, ...]:
-    """Pages with the same headlines and the same longest block are copies of one article."""
-    texts = [block.text for block in page.blocks if not block.element.is_furniture]
-    headlines = [block.text for block in page.blocks if block.element.tag == "h1"]
-    return *headlines, max(texts, key=len, default="")
-
-
-def _main_text(page: Page, repeats: _Repeats, in_template: np.ndarray) -> str:
+def _parsed(rows: DataFrame) -> DataFrame:
+    """Give each page a ``part`` of its host, and parse it, so that no markup is shuffled."""
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("page_id", "url", "html"), "parts"))
+    return with_fields(dealt, text_column(pack_pages, PARSED, F.col("html")), "html")
+
+
+def _main_text(page: Page, evidence: Evidence, in_template: np.ndarray) -> str:
     marked = _marked_regions(page)
-    is_trusted = bool(marked) and repeats.n_pages < MIN_PAGES_TO_OVERRULE
+    is_trusted = bool(marked) and evidence.n_pages < MIN_PAGES_TO_OVERRULE
     blocks = {
         place: page.blocks[place]
         for region in marked or page.elements[:1]
         for place in range(region.first, region.last)
         if is_trusted or not in_template[place]
     }
-    blocks = {place: block for place, block in blocks.items() if _may_be_content(block, repeats)}
-    kept = blocks.values() if marked else _unique_runs(blocks, repeats)
+    blocks = {place: block for place, block in blocks.items() if _may_be_content(block, evidence)}
+    kept = blocks.values() if marked else _unique_runs(blocks, evidence)
     return " ".join(block.text for block in kept)
 
 
@@ -161,17 +117,17 @@ def _marked_regions(page: Page) -> list[Element]:
     return []
 
 
-def _may_be_content(block: Block, repeats: _Repeats) -> bool:
+def _may_be_content(block: Block, evidence: Evidence) -> bool:
     """False for repeated links and for furniture, except a headline in an article's own header."""
     if not block.element.is_furniture:
-        return not (block.is_mostly_links and repeats.fill_slot_of(block))
+        return not (block.is_mostly_links and evidence.repeats_fill_slot_of(block))
     outer = block.element.parent.parent
     if block.element.tag != "h1" or outer is None or outer.is_furniture:
         return False
-    return outer.kind in (ARTICLE, MAIN) or len(repeats.headlines[block.element.slot]) > 1
+    return outer.kind in (ARTICLE, MAIN) or evidence.headlines_vary_in_slot_of(block)
 
 
-def _unique_runs(blocks: dict[int, Block], repeats: _Repeats) -> list[Block]:
+def _unique_runs(blocks: dict[int, Block], evidence: Evidence) -> list[Block]:
     """The article of a page that doesn't mark it.
 
     Its body is the first slot after the headline that is rich in unique words. It reaches as far
@@ -179,7 +135,7 @@ def _unique_runs(blocks: dict[int, Block], repeats: _Repeats) -> list[Block]:
     """
     headlines = [place for place, block in blocks.items() if block.element.tag == "h1"]
     wealth = {
-        place: repeats.unique_words[block.element.slot]
+        place: evidence.unique_words_in_slot_of(block)
         for place, block in blocks.items()
         if block.element.tag != "h1" and not block.is_mostly_links
     }
@@ -196,7 +152,7 @@ def _unique_runs(blocks: dict[int, Block], repeats: _Repeats) -> list[Block]:
         region = region.parent
 
     def is_beside_the_body(place: int, block: Block) -> bool:
-        is_boilerplate = block.is_mostly_links or repeats.fill_slot_of(block)
+        is_boilerplate = block.is_mostly_links or evidence.repeats_fill_slot_of(block)
         return region.first <= place < region.last and not is_boilerplate
 
     return [b for place, b in blocks.items() if place in core or is_beside_the_body(place, b)]

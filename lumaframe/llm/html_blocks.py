@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import functools
+import operator
+import pickle
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from html.parser import HTMLParser
 
+import xxhash
+
 # Elements that begin a block of text.
 _BLOCKS = set(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
@@ -80,6 +84,30 @@ class Page:
     elements: list[Element]
     blocks: list[Block]
 
+    def outline(self) -> bytes:
+        """All but the blocks' texts, as flat lists in which elements are named by their place."""
+        places = {element: place for place, element in enumerate(self.elements)}
+        elements = [(e.tag, places.get(e.parent), *_fields_after_parent(e)) for e in self.elements]
+        blocks = [(places[block.element], block.is_mostly_links) for block in self.blocks]
+        return pickle.dumps((elements, blocks))
+
+    @classmethod
+    def from_outline(cls, outline: bytes, texts: list[str]) -> Page:
+        flat_elements, flat_blocks = pickle.loads(outline)
+        elements: list[Element] = []
+        for tag, parent, *others in flat_elements:
+            elements.append(Element(tag, None if parent is None else elements[parent], *others))
+        blocks = [Block(elements[at], text, links) for (at, links), text in zip(flat_blocks, texts)]
+        return cls(elements, blocks)
+
+
+_fields_after_parent = operator.attrgetter(*[field.name for field in fields(Element)[2:]])
+
+
+def stable_hash(text: str, seed: int = 0) -> int:
+    """63 bits that are the same in every process."""
+    return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
+
 
 def parse_page(html: str) -> Page:
     """Decode character references and collapse white space. Faulty markup is never an error."""
@@ -117,7 +145,7 @@ class _BlockParser(HTMLParser):
         elif not inline:
             self._end_block()
             parent, first = self._element, len(self.page.blocks)
-            self._element = Element(tag, parent, hash((parent.slot, name)), kind, first)
+            self._element = Element(tag, parent, stable_hash(name, parent.slot), kind, first)
             self.page.elements.append(self._element)
             self._push(tag, "#block")
         elif tag == "a":

@@ -154,4 +154,4 @@ def extract_pages(spark: SparkSession, source: str) -> DataFrame:
 
     Columns: page_id, url, text, n_chars.
     """
-    return extract_main_text(read_table(spark, source, "pages"))
+    return extract_main_text(spread(read_table(spark, source, "pages")))

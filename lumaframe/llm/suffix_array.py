@@ -1,6 +1,15 @@
 """Repeats across the pages of one host, from a suffix array of their joined token streams."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from lumaframe.llm.words import owners
+
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -22,25 +31,52 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         ranks[starts] = intervals
 
 
-def repeat_support(
-    symbols: np.ndarray, bounds: np.ndarray, identities: np.ndarray, min_length: int
-) -> np.ndarray:
-    """For every token, on how many distinct pages a substring that covers it is found at most.
+@dataclass(frozen=True)
+class TokenStream:
+    """Pages of ``symbols``, which begin at ``bounds``, and their substrings of ``length`` tokens.
 
-    Only substrings of ``min_length`` tokens or more count, and none runs from one page into the
-    next. Pages begin at ``bounds``, and those with the same identity count as one.
+    No substring runs from one page into the next; a longer repeat is a chain of these. They are
+    named by a 64-bit hash of the ``symbol_hashes``, which is the same in every stream.
     """
-    ends = bounds[1:] + np.arange(len(identities))
-    separators = symbols.max(initial=0) + 1 + np.arange(len(identities))
-    starts, intervals = suffix_array(np.insert(symbols, bounds[1:], separators), min_length)
-
-    repeated = np.bincount(intervals)[intervals] > 1
-    page = np.repeat(identities, np.diff(bounds) + 1)
-    starts, intervals, n = starts[repeated], intervals[repeated], identities.max(initial=0) + 1
-    from_here = np.ones(len(page), np.int32)
-    from_here[starts] = np.bincount(np.unique(intervals * n + page[starts]) // n)[intervals]
-
-    support = from_here.copy()
-    for lag in range(1, min_length):
-        np.maximum(support[lag:], from_here[:-lag], out=support[lag:])
-    return np.delete(support, ends)
+
+    symbols: np.ndarray
+    symbol_hashes: np.ndarray
+    bounds: np.ndarray
+    length: int
+
+    def count_substrings(self, is_counted: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """The substrings that at least ``least`` of the counted pages have, and how many do."""
+        starts, intervals = suffix_array(self.symbols, self.length)
+        usable = (self._fits & is_counted[self._page])[starts]
+        starts, intervals = starts[usable], intervals[usable]
+        firsts = np.flatnonzero(np.diff(intervals, prepend=0))
+        visits = np.sort(intervals * len(is_counted) + self._page[starts], kind="stable")
+        support = np.add.reduceat(np.diff(visits, prepend=-1) != 0, firsts, dtype=np.int64)
+        return self._substrings[starts[firsts[support >= least]]], support[support >= least]
+
+    def covered_by(self, substrings: np.ndarray) -> np.ndarray:
+        """For every token, whether it lies in an occurrence of one of the ``substrings``."""
+        is_listed = pc.is_in(pa.array(self._substrings), pa.array(substrings))
+        begins = self._fits & is_listed.to_numpy(zero_copy_only=False)
+        covered = begins.copy()
+        for lag in range(1, self.length):
+            covered[lag:] |= begins[:-lag]
+        return covered
+
+    @cached_property
+    def _page(self) -> np.ndarray:
+        return owners(self.bounds)
+
+    @cached_property
+    def _fits(self) -> np.ndarray:
+        return np.arange(len(self.symbols)) + self.length <= self.bounds[1:][self._page]
+
+    @cached_property
+    def _substrings(self) -> np.ndarray:
+        tokens = np.pad(self.symbol_hashes[self.symbols], (0, self.length))
+        hashes = np.zeros(len(self.symbols), np.uint64)
+        for step in range(self.length):
+            hashes += tokens[step : step + len(hashes)]
+            hashes *= _ODD_MULTIPLIER
+            hashes ^= hashes >> 29
+        return hashes.view(np.int64)

@@ -11,9 +11,9 @@ from hypothesis import strategies as st
 from lumaframe.llm import jobs
 from lumaframe.llm.extraction import extract_main_text
 from lumaframe.llm.html_blocks import parse_page
-from lumaframe.llm.suffix_array import repeat_support, suffix_array
+from lumaframe.llm.suffix_array import TokenStream, suffix_array
 from lumaframe.llm.words import bounds_of
-from tests.llm.support import LONG_TEXT, bag, prose, with_clashing_columns
+from tests.llm.support import LONG_TEXT, bag, plan_of, prose, with_clashing_columns
 from tests.support.tables import read_rows
 
 # Made-up pages. No tag or class of the first template says what is boilerplate.
@@ -66,7 +66,7 @@ def site(template: str, host: str, count: int) -> tuple[list[tuple], Counter]:
     return rows, expected
 
 
-@pytest.mark.parametrize("group_pages", [40, 512])
+@pytest.mark.parametrize("group_pages", [1, 40, 512])
 def test_repeats_and_markup_leave_the_article_on_hosts_of_any_size(spark, group_pages):
     hosts = [(UNMARKED, "town.example", 120), (MARKED, "city.example", 12), (TABLE, "a.example", 4)]
     pages, articles = zip(*[site(*host) for host in hosts])
@@ -74,18 +74,49 @@ def test_repeats_and_markup_leave_the_article_on_hosts_of_any_size(spark, group_
     assert bag(result, "url", "text") == sum(articles, Counter())
 
 
+@pytest.mark.parametrize("group_pages", [3, 50, 512])
+def test_support_is_exact_over_a_whole_host_however_it_is_split(spark, group_pages):
+    """Of 100 articles, 70 make a line template and 20 make it a repeat; one fewer doesn't."""
+    draws, rows, expected = random.Random(15), [], Counter()
+    lines = {support: prose(draws, 12) for support in (70, 69, 20, 19)}
+    markup = {70: "<p>{}</p>", 69: "<p>{}</p>", 20: "<ul><li>{}</ul>", 19: "<ol><li>{}</ol>"}
+    for n in range(100):
+        html_parts, kept = [f"<h1>Title{n}</h1>"], [f"Title{n}"]
+        for support, line in lines.items():
+            own, has_line = prose(draws, 60), n < support
+            html_parts += [f"<p>{own}</p>", markup[support].format(line) * has_line]
+            kept += [own] + [line] * (has_line and support in (69, 19))
+        # A third of the rows are versions of the first article.
+        for copy in range(51 if n == 0 else 1):
+            rows.append((len(rows), "//big.example", "".join(html_parts) + f"<!-- {copy} -->"))
+            expected[rows[-1][0], " ".join(kept)] += 1
+    result = extract_main_text(pages_of(spark, rows), repeat_share=0.2, group_pages=group_pages)
+    assert bag(result, "page_id", "text") == expected
+
+
+def test_the_pages_of_a_split_host_are_parsed_and_shuffled_once(spark, tmp_path):
+    pages_of(spark, site(UNMARKED, "town.example", 30)[0]).write.parquet(str(tmp_path / "pages"))
+    result = extract_main_text(spark.read.parquet(str(tmp_path / "pages")), group_pages=10)
+    assert len(result.collect()) == 30
+    final_plan = plan_of(result).split("== Initial Plan ==")[0]
+    assert 1 <= final_plan.count("ArrowEvalPython [pack_pages(") <= 2
+    assert "hashpartitioning(task" not in final_plan
+
+
 def test_repeats_count_only_within_a_host(spark):
     rows = [(n, f"//host{n}.example", page) for n, _, page in site(UNMARKED, "x", 6)[0]]
     result = extract_main_text(pages_of(spark, rows))
     assert all("Thank you" in row.text for row in result.collect())
 
 
-def test_odd_pages(spark):
+@pytest.mark.parametrize("group_pages", [1, 512])
+def test_odd_pages(spark, group_pages):
     rows = [(n, None, page) for n, page in enumerate(SINGLE_PAGES)]
     rows += [(None, "no host", "just text"), *[(77, "http://twice.example", "just text")] * 2]
-    rows += [(78, "http://blank.example", None)]
+    rows += [(78, "http://blank.example", None), (79, "http://blank.example", "")]
     expected = [(n, url, SINGLE_PAGES[page], len(SINGLE_PAGES[page])) for n, url, page in rows]
-    assert bag(extract_main_text(pages_of(spark, rows))) == Counter(expected)
+    result = extract_main_text(pages_of(spark, rows), group_pages=group_pages)
+    assert bag(result) == Counter(expected)
     assert extract_main_text(pages_of(spark, [])).isEmpty()
 
 
@@ -108,9 +139,12 @@ def test_the_suffix_array_and_its_repeats_equal_brute_force(pages, length):
         windows = [bytes(page[start : start + length]) for start in starts]
         return max([1, *(sum(window in bytes(other) for other in pages) for window in windows)])
 
-    bounds, identities = bounds_of([len(page) for page in pages]), np.arange(len(pages))
-    found = repeat_support(np.array(symbols, int), bounds, identities, length)
-    assert found.tolist() == [support(page, place) for page in pages for place in range(len(page))]
+    hashes = np.random.default_rng(0).integers(2**63, size=3).astype(np.uint64)
+    stream = TokenStream(np.array(symbols, int), hashes, bounds_of([*map(len, pages)]), length)
+    expected = [support(page, place) for page in pages for place in range(len(page))]
+    for least in range(2, len(pages) + 2):
+        repeats, _ = stream.count_substrings(np.ones(len(pages), bool), least)
+        assert stream.covered_by(repeats).tolist() == [n >= least for n in expected]
 
 
 def test_the_job_returns_the_articles_of_the_given_pages(spark, medium):
