@@ -1,6 +1,7 @@
 """Parsed pages as rows, and what one task can count in a bounded group of them from one host."""
 
 import math
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from lumaframe.llm.words import bounds_of
 # Template text is on this share of a host's pages, and covers this share of its block.
 TEMPLATE_SHARE = 0.7
 
-PARSED = "lines array<string>, slots array<bigint>, outline binary, gist bigint, version bigint"
+PARSED = "lines binary, slots array<bigint>, outline binary, gist bigint, version bigint"
 # How the tallies of one slot add up, over blocks and over groups alike.
 SLOT_TALLIES = {
     "unique_words": "sum",
@@ -49,19 +50,20 @@ class Evidence:
 def pack_pages(htmls: pa.Array) -> dict:
     """Parse pages into the columns ``PARSED``. Of the markup, only an outline is left.
 
-    A line is a block's tag and text. Copies of one article share their ``gist``, and equal html
-    has the same ``version``.
+    A line is a block's tag and text. The lines are deflated, because Spark's own codec saves little
+    on prose. Copies of one article share their ``gist``, and equal html has the same ``version``.
     """
     lines, slots, outlines, gists, versions = [], [], [], [], []
     for html in htmls.to_pylist():
         page = parse_page(html)
-        lines.append([f"<{block.element.tag}> {block.text}" for block in page.blocks])
+        visible = "".join(f"<{block.element.tag}> {block.text}\n" for block in page.blocks)
+        lines.append(zlib.compress(visible.encode(), level=1))
         slots.append([block.element.slot for block in page.blocks])
         outlines.append(page.outline())
         gists.append(_gist(page))
         versions.append(stable_hash(html))
     return {
-        "lines": pa.array(lines, pa.list_(pa.string())),
+        "lines": pa.array(lines, pa.binary()),
         "slots": pa.array(slots, pa.list_(pa.int64())),
         "outline": pa.array(outlines, pa.binary()),
         "gist": pa.array(gists, pa.int64()),
@@ -71,7 +73,7 @@ def pack_pages(htmls: pa.Array) -> dict:
 
 def unpack_pages(pages: pa.Table) -> list[Page]:
     return [
-        Page.from_outline(outline, [line.partition(" ")[2] for line in lines])
+        Page.from_outline(outline, [line.partition(" ")[2] for line in _inflate(lines)])
         for outline, lines in zip(pages["outline"].to_pylist(), pages["lines"].to_pylist())
     ]
 
@@ -90,10 +92,11 @@ class PageGroup:
     """The joined tokens of some pages. ``repeats`` are tables of ``substring`` and ``support``."""
 
     def __init__(self, pages: pa.Table, min_repeat: int):
-        lines = pages["lines"].combine_chunks()
-        self._pages, self._lines = pages, lines.flatten()
+        lines = [line for page in pages["lines"].to_pylist() for line in _inflate(page)]
+        self._pages, self._lines = pages, pa.array(lines, pa.string())
         tokens = pc.split_pattern(self._lines, " ")
-        self._page_blocks, self._block_tokens = bounds_of(lengths(lines)), bounds_of(lengths(tokens))
+        self._page_blocks = bounds_of(lengths(pages["slots"]))
+        self._block_tokens = bounds_of(lengths(tokens))
         coded = tokens.flatten().dictionary_encode()
         distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
@@ -145,6 +148,10 @@ class PageGroup:
         return np.diff(bounds_of(covered)[self._block_tokens])
 
 
+def _inflate(lines: bytes) -> list[str]:
+    return zlib.decompress(lines).decode().split("\n")[:-1]
+
+
 def _gist(page: Page) -> int:
     """Pages with the same headlines and the same longest block are copies of one article."""
     texts = [block.text for block in page.blocks if not block.element.is_furniture]
