@@ -11,9 +11,13 @@ at least one of its ``n - T + 1`` rarest. The join works in four steps:
 3. In each meeting, DivideSkip finds the texts that reach ``T``, with their exact overlap. Only a
    spanning forest and the number of links leave the task, never the pairs.
 4. The forests are merged into components.
+
+Counting links takes every meeting. Components alone don't: a few meetings per block connect a
+dense group of near copies into a crowd, whose blocks then need not meet one another.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -34,6 +38,9 @@ from lumaframe.runtime import cores, materialize, shuffle_width
 
 SHARD_BYTES = 4 << 20
 BLOCK_SHINGLES = 1 << 17
+# Crowds are sought in homes of this many blocks, where each block first meets a few others.
+CROWD_BLOCKS = 4
+_FAN_OUT = 8
 # What a row costs in a shard besides its text.
 _ROW_BYTES = 64
 _PROFILES = (
@@ -48,6 +55,7 @@ def jaccard_join(
     threshold: float = 0.8,
     shard_bytes: int = SHARD_BYTES,
     block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -55,6 +63,8 @@ def jaccard_join(
     id that links lead to), ``n_links`` (to other rows, copies included), ``kept`` (it is the one
     document that stands for its component) and ``row_key``. Shingles are compared by 64-bit
     hashes. ``shard_bytes`` and ``block_shingles`` bound a task's memory and change no result.
+    Without ``count_links``, ``is_linked`` replaces ``n_links``. The components are the same, but
+    the work in a dense group of near copies no longer grows with the square of its size.
 
     A text without words, or a null one, links to nothing. A text with fewer words than a shingle
     is one shingle, and long texts count whole. Rows are linked by text alone, so repeated rows
@@ -72,17 +82,25 @@ def jaccard_join(
     shards, n_shards = _deal_to_shards(texts, members, shard_bytes)
     profiles = materialize(_profile(shards, n_shards, shingle_words, share))
     twins = materialize(_twins(profiles, share))
-    seats = _meetings(_blocks(twins, block_shingles))
-    links = materialize(_search(seats, profiles, shingle_words, share))
+
+    def search(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
+        return materialize(_search(_seats(blocks, meetings), profiles, shingle_words, share))
+
+    blocks = _blocks(_homes(twins), block_shingles)
+    if count_links or blocks.where(F.col("parts") >= CROWD_BLOCKS).isEmpty():
+        links = search(blocks, _meetings(blocks))
+    else:
+        links = _spanning_links(blocks, block_shingles, search)
     classes = materialize(_classes(profiles, twins, links))
 
     has_words = F.col("size") > 0
     leads = F.col("leads") & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    n_links = F.when(has_words, F.col("links") + F.col("copies") - 1).otherwise(0)
     return lookup_join(members, classes, "digest", ["doc_id"]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.when(has_words, F.col("links") + F.col("copies") - 1).otherwise(0).alias("n_links"),
+        n_links.alias("n_links") if count_links else (n_links > 0).alias("is_linked"),
         (leads | ~has_words).alias("kept"),
         F.struct("doc_id", "digest").alias("row_key"),
     )
@@ -95,7 +113,7 @@ def drop_near_duplicates(
 
     It is the row with the smallest id, once even if it is repeated. Texts without words all stay.
     """
-    judged = jaccard_join(docs, shingle_words, threshold).where("n_links > 0")
+    judged = jaccard_join(docs, shingle_words, threshold, count_links=False).where("is_linked")
     verdicts = materialize(judged.groupBy("row_key", "kept").count().where("count > 1 OR NOT kept"))
     verdicts = broadcast_if_small(verdicts, _ROW_BYTES)
     rows = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
@@ -213,18 +231,21 @@ def _twins(profiles: DataFrame, share: Fraction) -> DataFrame:
     )
 
 
-def _blocks(twins: DataFrame, limit: int) -> DataFrame:
-    """Give every text that may link one ``block``, of about ``limit`` shingles at most.
+def _homes(twins: DataFrame) -> DataFrame:
+    """Give every text that may link a ``home``: the first text within two rare shingles of it.
 
-    A text goes with the first of all texts within two rare shingles of it, so a group of near
-    copies fills few blocks. Any choice would give the same links.
+    So a group of near copies fills few blocks. Any choice would give the same links.
     """
-    homes = _move_to_first_neighbour(_move_to_first_neighbour(twins.withColumn("home", twins.node)))
+    return _move_to_first_neighbour(_move_to_first_neighbour(twins.withColumn("home", twins.node)))
+
+
+def _blocks(homes: DataFrame, limit: int) -> DataFrame:
+    """Deal each home's texts to its ``parts``: each a ``block`` of about ``limit`` shingles."""
     parts = homes.groupBy("home").agg(F.ceil(F.sum("size") / limit).alias("parts"))
-    crowded = broadcast_if_small(materialize(parts.where("parts > 1")), _ROW_BYTES)
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1))))
-    placed = homes.join(crowded, "home", "left")
-    return placed.select("node", "weight", "rare", block.alias("block"))
+    split = broadcast_if_small(materialize(parts.where("parts > 1")), _ROW_BYTES)
+    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
+    placed = homes.join(split, "home", "left").withColumn("part", part)
+    return placed.withColumn("block", F.xxhash64("home", "part"))
 
 
 def _move_to_first_neighbour(homes: DataFrame) -> DataFrame:
@@ -238,16 +259,57 @@ def _move_to_first_neighbour(homes: DataFrame) -> DataFrame:
 
 
 def _meetings(blocks: DataFrame) -> DataFrame:
-    """A row for every text of the blocks ``one`` and ``other`` that share a rare shingle.
-
-    A block may meet itself. As a text has one block, two texts meet at most once.
-    """
+    """The blocks that share a rare shingle, with repeats. A block may meet itself."""
     lists = blocks.select(F.explode("rare").alias("shingle"), "block").groupBy("shingle", "block")
     lists = lists.count()
     pairs = lists.toDF("shingle", "one", "n").join(lists.toDF("shingle", "other", "m"), "shingle")
-    meetings = pairs.where("one < other OR one = other AND n + m > 2").select("one", "other")
+    return pairs.where("one < other OR one = other AND n + m > 2").select("one", "other")
+
+
+def _seats(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
+    """A row for every text in a meeting of ``one`` and ``other``. Two texts meet at most once."""
+    ordered = meetings.toDF("a", "b").selectExpr("least(a, b) AS one", "greatest(a, b) AS other")
     guests = F.explode(F.array_distinct(F.array("one", "other"))).alias("block")
-    return meetings.distinct().select("*", guests).join(blocks.drop("rare"), "block")
+    texts = blocks.select("block", "node", "weight")
+    return ordered.distinct().select("*", guests).join(texts, "block")
+
+
+def _spanning_links(
+    blocks: DataFrame, limit: int, search: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Enough links to connect every component; their numbers mean only that there are some.
+
+    The blocks of each large home first meet along a tree. What that connects, if it is more than a
+    block, is a crowd and moves to a home of its own, with a negative number. All meetings then take
+    place except those within one crowd, which could connect nothing new.
+    """
+    large = blocks.where(F.col("parts") >= CROWD_BLOCKS)
+    parent = F.xxhash64("home", F.expr(f"part DIV {_FAN_OUT}"))
+    branches = large.select("block", parent).toDF("child", "block").distinct()
+    # A home of a few long texts leaves some of its parts empty.
+    tree = branches.join(large.select("block").distinct(), "block", "left_semi")
+    labels = connected_components(search(large, tree).select("node", "root"))
+    labelled = blocks.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    is_crowd = ((F.sum("size") > limit) & (F.count("*") > 1)).alias("is_crowd")
+    crowds = materialize(labelled.groupBy("label").agg(is_crowd).where("is_crowd"))
+    homes = lookup_join(labelled, crowds, "label", ["node"], "left").selectExpr(
+        "node", "size", "weight", "rare", "if(is_crowd, -1 - label, home) AS home"
+    )
+    blocks = _blocks(materialize(homes), limit)
+    meetings = _meetings(blocks.where("home >= 0")).union(_meetings_with_crowds(blocks))
+    within = blocks.where("home < 0").selectExpr("node", "-1 - home AS root", "1L AS links")
+    return search(blocks, meetings).union(within)
+
+
+def _meetings_with_crowds(blocks: DataFrame) -> DataFrame:
+    """The blocks of a crowd, paired with those outside it that share a rare shingle with them.
+
+    A block first finds the crowds, and only then their blocks, so no crowd is joined to itself.
+    """
+    lists = blocks.select(F.explode("rare").alias("shingle"), "home", "block").distinct()
+    inside = lists.where("home < 0").toDF("shingle", "crowd", "other")
+    visitors = lists.join(inside.drop("other").distinct(), "shingle").where("home > crowd")
+    return visitors.join(inside, ["shingle", "crowd"]).select("block", "other")
 
 
 def _search(seats: DataFrame, profiles: DataFrame, width: int, share: Fraction) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lumaframe.llm import jobs
+from lumaframe.llm import jaccard, jobs
 from lumaframe.llm.components import connected_components
 from lumaframe.llm.divide_skip import InvertedIndex, merge_skip
 from lumaframe.llm.jaccard import drop_near_duplicates, jaccard_join
@@ -67,6 +67,32 @@ def test_against_brute_force(spark, width, percent, limits):
         assert bag(result, *RESULT) == brute_force(rows, width, percent)
 
 
+def test_crowds_skip_their_own_meetings_and_lose_no_link(spark, monkeypatch):
+    """Two dense groups that one text bridges, a third apart from them, and the usual corpus."""
+    draws = random.Random(6)
+    words, endings = prose(draws, 160).split(), [f"end{n}" for n in range(18)]
+    texts = [
+        " ".join([first, *words[start : start + 100], last])
+        for start in (0, 16, 36)
+        for first, last in itertools.product(endings, repeat=2)
+    ]
+    rows = corpus() + list(enumerate([*texts, " ".join(words[8:108])], start=20_000))
+    expected = Counter((*row[:3], row[3] > 0) for row in brute_force(rows, 5, 80).elements())
+    assert len({row[2] for row in expected if row[0] in range(20_000, 30_000)}) == 2
+
+    seats, search = [], jaccard._search
+
+    def counted_search(guests, *others):
+        seats.append(guests.count())
+        return search(guests, *others)
+
+    monkeypatch.setattr(jaccard, "_search", counted_search)
+    result = jaccard_join(documents(spark, rows), block_shingles=1_000, count_links=False)
+    assert bag(result, *RESULT[:3], "is_linked") == expected
+    # A group fills 32 blocks. If they all met, each of its texts would have that many seats.
+    assert len(seats) == 2 and sum(seats) < 8 * len(texts)
+
+
 def test_the_job_on_the_given_documents(spark, tiny):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(tiny, "documents")]
     assert bag(jobs.link_near_duplicates(spark, tiny)) == brute_force(rows, 3, 90)
