@@ -20,7 +20,7 @@ from lumaframe.batches import with_fields
 from lumaframe.llm.columns import broadcast_if_small, text_or_empty
 from lumaframe.llm.host_repeats import HostJudge
 from lumaframe.llm.html_blocks import ARTICLE, MAIN, Block, Element, Page
-from lumaframe.llm.page_groups import PARSED, TEMPLATE_SHARE, Evidence, pack_pages, unpack_pages
+from lumaframe.llm.page_groups import PARSED, Evidence, pack_pages, unpack_pages
 from lumaframe.llm.words import text_column
 from lumaframe.runtime import materialize
 
@@ -38,23 +38,22 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
 def extract_main_text(
     pages: DataFrame,
     min_repeat: int = 6,
-    repeat_share: float = 0.01,
     group_pages: int = GROUP_PAGES,
 ) -> DataFrame:
     """From ``page_id``, ``url`` and ``html``: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
     The text is the article's blocks in page order, with character references decoded and single
     blanks for all white space. A repeat is a substring of ``min_repeat`` tokens or more on at least
-    two, and at least ``repeat_share``, of all distinct pages of a host. A host beyond
-    ``group_pages`` pages is dealt to several tasks; that bounds their memory and changes no result.
+    two distinct pages of a host of any size. A host beyond ``group_pages`` pages is dealt to
+    several tasks; that bounds their memory and changes no result.
 
     Every row gives one row, repeated rows too. Null or empty html, or a page with nothing but
     boilerplate, gives the empty text. Copies of an article count as one page, so they keep their
     text. Pages whose url is null or has no host are judged by their markup alone. Long pages are
     read whole. Other columns are ignored, and an empty table gives no rows.
     """
-    if min(min_repeat, group_pages) < 1 or not 0 < repeat_share <= TEMPLATE_SHARE:
-        raise ValueError(f"sizes must be positive, and repeat_share within (0, {TEMPLATE_SHARE}]")
+    if min(min_repeat, group_pages) < 1:
+        raise ValueError("sizes must be positive")
     html = text_or_empty("html")
     named = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1))
     # A page without a host is a host of its own. No real host has a slash in its name.
@@ -69,7 +68,7 @@ def extract_main_text(
         return group.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     schema = f"{rows.select('page_id', 'url').schema.toNullable().toDDL()}, text string"
-    judge = HostJudge(extract, schema, min_repeat, repeat_share)
+    judge = HostJudge(extract, schema, min_repeat)
     large = broadcast_if_small(large, F.octet_length("host") + 32)
     small = rows.join(large, "host", "left_anti").withColumn("parts", F.lit(1).cast("bigint"))
     texts = judge.of_whole_hosts(_parsed(small))

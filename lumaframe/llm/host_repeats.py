@@ -1,34 +1,35 @@
 """What all pages of a host repeat, counted exactly, in tasks that don't grow with the host.
 
 A host that fits one group is judged in one visit. A larger one is shuffled once into several
-groups, and that shuffle is read five times; between the visits only hashes and counts move:
+groups, and that shuffle is read four times; between the visits only hashes and counts move:
 
 1. The copies of each article agree on the one version that is counted.
-2. Each group's suffix array nominates what is frequent in it. A substring that is frequent on the
-   host must be so in some groups, as in the partition algorithm of Savasere et al. (1995).
-3. All groups count the nominees, which leaves the host's repeats with their exact support.
-4. The groups tally the repeated and the unique words of each slot of the template.
-5. Every page is judged by the host's totals.
-
-A nominee has at least half the support of a repeat. So a host's list of them is no longer than
-``2 / repeat_share`` average pages, however many pages it has.
+2. Each group's suffix array counts all its substrings. The counts are summed by hash, and every
+   group is told the host's support of those of its own substrings that are repeats.
+3. The groups tally the repeated and the unique words of each slot of the template.
+4. Every page is judged by the host's totals.
+
+A host's hashes are summed in as many shares as it has groups, so a share is about as large as one
+group's counts. No task holds a list for the whole host.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from lumaframe.batches import map_cogroups, map_groups
+from lumaframe.batches import lengths, map_cogroups, map_groups
 from lumaframe.llm.page_groups import (
+    REPEAT_PAGES,
     SLOT_TALLIES,
     Evidence,
     PageGroup,
     first_versions,
-    pages_needed,
 )
 from lumaframe.operators.grouping import with_group_values
 from lumaframe.runtime import shuffle_width
@@ -38,7 +39,7 @@ _BAND_GROUPS = 1024
 
 _GROUP = ["host", "parts", "part"]
 _ADDRESS = "host string, parts bigint, part bigint"
-_COUNTS = f"{_ADDRESS}, substring bigint, support bigint, needed bigint"
+_COUNTS = f"{_ADDRESS}, sender bigint, substrings array<bigint>, supports array<bigint>"
 _TALLIES = ", ".join([_ADDRESS, *(f"{name} bigint" for name in ["slot", *SLOT_TALLIES])])
 
 
@@ -47,13 +48,12 @@ class HostJudge:
     """Calls ``judge``, which returns ``schema``, on groups of pages with their host's evidence.
 
     Pages come parsed, with their ``host``, its number of ``parts`` and their own ``part``. A repeat
-    is a substring of ``min_repeat`` tokens on ``repeat_share`` of the distinct pages, and on two.
+    is a substring of ``min_repeat`` tokens on at least two distinct pages.
     """
 
     judge: Callable[[pa.Table, Evidence], pa.Table]
     schema: str
     min_repeat: int
-    repeat_share: float
 
     def of_whole_hosts(self, pages: DataFrame) -> DataFrame:
         """For hosts of one part."""
@@ -63,43 +63,33 @@ class HostJudge:
         """For hosts of any number of parts, with the same result."""
         groups = _by_group(pages)
 
-        def visit(step: Callable, briefs: DataFrame, schema: str) -> DataFrame:
-            return map_cogroups(groups, _by_group(briefs), step, schema)
+        def visit(step: Callable, schema: str, *briefs: DataFrame) -> DataFrame:
+            together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), briefs)
+            return map_cogroups(groups, _by_group(together), step, schema)
 
-        briefs = _counted_versions(groups)
-        nominees = _with_repeats(briefs, visit(self._nominate, briefs, _COUNTS))
-        repeats = _with_repeats(briefs, visit(self._recount, nominees, _COUNTS))
-        slots = _slot_totals(visit(self._tally, repeats, _TALLIES))
-        return visit(self._judge_part, with_group_values(repeats, slots, _GROUP), self.schema)
+        versions = _counted_versions(groups)
+        repeats = _host_repeats(visit(self._count, _COUNTS, versions))
+        slots = _slot_totals(visit(self._tally, _TALLIES, repeats))
+        return visit(self._judge_part, self.schema, versions, repeats, slots)
 
     def _judge_host(self, pages: pa.Table) -> pa.Table:
         group, versions = PageGroup(pages, self.min_repeat), first_versions(pages)["version"]
-        repeats = group.count(versions, pages_needed(self.repeat_share, len(versions)))
+        repeats = group.count(versions, REPEAT_PAGES)
         slots = group.tally_slots(repeats).to_pylist()
         return self.judge(pages, group.evidence(len(versions), repeats, slots))
 
-    def _nominate(self, pages: pa.Table, brief: pa.Table) -> pa.Table:
-        """All groups together leave at most half of the needed support unreported."""
-        needed, parts = self._support_needed(brief), brief["parts"][0].as_py()
-        unreported = needed // (2 * parts)
-        counts = PageGroup(pages, self.min_repeat).count(_listed(brief, "versions"), unreported + 1)
-        return _addressed(pages, counts, needed=needed - parts * unreported)
-
-    def _recount(self, pages: pa.Table, brief: pa.Table) -> pa.Table:
-        counts = PageGroup(pages, self.min_repeat).count(_listed(brief, "versions"), 1)
-        is_nominee = pc.is_in(counts["substring"], _listed(brief, "repeats").field("substring"))
-        return _addressed(pages, counts.filter(is_nominee), needed=self._support_needed(brief))
+    def _count(self, pages: pa.Table, brief: pa.Table) -> pa.Table:
+        """What only uncounted copies have is sent too: it may be a repeat in other groups."""
+        counts = PageGroup(pages, self.min_repeat).count(_listed(brief, "versions"), 0)
+        return _dealt(pages, counts, counts["substring"].to_numpy() % pages["parts"][0].as_py())
 
     def _tally(self, pages: pa.Table, brief: pa.Table) -> pa.Table:
-        return _addressed(pages, PageGroup(pages, self.min_repeat).tally_slots(_repeats(brief)))
+        return _addressed(pages, PageGroup(pages, self.min_repeat).tally_slots(_counts(brief)))
 
     def _judge_part(self, pages: pa.Table, brief: pa.Table) -> pa.Table:
-        n_pages, slots = brief["n_pages"][0].as_py(), _listed(brief, "slots").to_pylist()
+        n_pages, slots = pc.max(brief["n_pages"]).as_py(), _listed(brief, "slots").to_pylist()
         group = PageGroup(pages, self.min_repeat)
-        return self.judge(pages, group.evidence(n_pages, _repeats(brief), slots))
-
-    def _support_needed(self, brief: pa.Table) -> int:
-        return pages_needed(self.repeat_share, brief["n_pages"][0].as_py())
+        return self.judge(pages, group.evidence(n_pages, _counts(brief), slots))
 
 
 def _by_group(rows: DataFrame) -> GroupedData:
@@ -126,12 +116,33 @@ def _counted_versions(groups: GroupedData) -> DataFrame:
     return _with_host_values(briefs, briefs.groupBy("host", "parts").agg(n_pages))
 
 
-def _with_repeats(briefs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``repeats``: the host's substrings whose summed support is as large as is needed."""
-    by_substring = counts.groupBy("host", "parts", "substring", "needed")
-    frequent = by_substring.agg(F.sum("support").alias("support")).where("support >= needed")
-    repeats = F.collect_list(F.struct("substring", "support")).alias("repeats")
-    return _with_host_values(briefs, frequent.groupBy("host", "parts").agg(repeats))
+def _host_repeats(counts: DataFrame) -> DataFrame:
+    """Sum the dealt ``counts``, and return to each sender its repeats with their whole support."""
+
+    def add_up(share: pa.Table) -> pa.Table:
+        sent = _counts(share)
+        codes = sent["substring"].combine_chunks().dictionary_encode().indices.to_numpy()
+        support = np.bincount(codes, sent["support"].to_numpy()).astype(np.int64)[codes]
+        senders = np.repeat(share["sender"].to_numpy(), lengths(share["substrings"]))
+        is_repeat = support >= REPEAT_PAGES
+        totals = pa.table({"substring": sent["substring"], "support": support})
+        return _dealt(share, totals.filter(is_repeat), senders[is_repeat])
+
+    return map_groups(_by_group(counts), add_up, _COUNTS).drop("sender")
+
+
+def _dealt(group: pa.Table, counts: pa.Table, receivers: np.ndarray) -> pa.Table:
+    """The ``counts`` of a ``group`` as lists, in one row for each part that receives some."""
+    order = np.argsort(receivers, kind="stable")
+    firsts = np.flatnonzero(np.diff(receivers[order], prepend=-1))
+    bounds = pa.array(np.append(firsts, len(order)), pa.int32())
+    host, parts, sender = (pa.repeat(group[name][0], len(firsts)) for name in _GROUP)
+    address = {"host": host, "parts": parts, "part": receivers[order[firsts]], "sender": sender}
+    lists = {
+        f"{name}s": pa.ListArray.from_arrays(bounds, counts[name].to_numpy()[order])
+        for name in ("substring", "support")
+    }
+    return pa.table(address | lists)
 
 
 def _with_host_values(briefs: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -151,20 +162,19 @@ def _slot_totals(tallies: DataFrame) -> DataFrame:
     whole = Window.partitionBy("host", "slot")
     totals = bands.withColumns({name: total.over(whole) for name, total in sums.items()})
     by_group = totals.withColumn("part", F.explode("members")).groupBy(*_GROUP)
-    return by_group.agg(F.collect_list(F.struct("slot", *sums)).alias("slots")).hint("merge")
+    return by_group.agg(F.collect_list(F.struct("slot", *sums)).alias("slots"))
 
 
-def _addressed(pages: pa.Table, rows: pa.Table, **constants: int) -> pa.Table:
-    """``rows`` after the address of the group that sends them, and before the ``constants``."""
+def _addressed(pages: pa.Table, rows: pa.Table) -> pa.Table:
+    """``rows`` after the address of the group that sends them."""
     address = {name: pa.repeat(pages[name][0], len(rows)) for name in _GROUP}
-    added = {name: pa.repeat(value, len(rows)) for name, value in constants.items()}
-    return pa.table(address | dict(zip(rows.column_names, rows.columns)) | added)
+    return pa.table(address | dict(zip(rows.column_names, rows.columns)))
 
 
 def _listed(brief: pa.Table, name: str) -> pa.Array:
-    """The elements of one of the brief's lists; none if it is null."""
+    """The elements of all lists in one of the brief's columns; a null has none."""
     return brief[name].combine_chunks().flatten()
 
 
-def _repeats(brief: pa.Table) -> pa.Table:
-    return pa.Table.from_struct_array(_listed(brief, "repeats"))
+def _counts(rows: pa.Table) -> pa.Table:
+    return pa.table({name: _listed(rows, f"{name}s") for name in ("substring", "support")})

@@ -14,6 +14,8 @@ from lumaframe.llm.html_blocks import Block, Page, parse_page, stable_hash
 from lumaframe.llm.suffix_array import TokenStream
 from lumaframe.llm.words import bounds_of
 
+# A repeat is on this many distinct pages, whatever the size of their host.
+REPEAT_PAGES = 2
 # Template text is on this share of a host's pages, and covers this share of its block.
 TEMPLATE_SHARE = 0.7
 
@@ -85,7 +87,7 @@ def first_versions(pages: pa.Table) -> pa.Table:
 
 
 def pages_needed(share: float, n_pages: int) -> int:
-    return max(2, math.ceil(share * n_pages))
+    return max(REPEAT_PAGES, math.ceil(share * n_pages))
 
 
 class PageGroup:

@@ -47,11 +47,12 @@ class TokenStream:
     def count_substrings(self, is_counted: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
         """The substrings that at least ``least`` of the counted pages have, and how many do."""
         starts, intervals = suffix_array(self.symbols, self.length)
-        usable = (self._fits & is_counted[self._page])[starts]
+        usable = self._fits[starts]
         starts, intervals = starts[usable], intervals[usable]
         firsts = np.flatnonzero(np.diff(intervals, prepend=0))
         visits = np.sort(intervals * len(is_counted) + self._page[starts], kind="stable")
-        support = np.add.reduceat(np.diff(visits, prepend=-1) != 0, firsts, dtype=np.int64)
+        counts = (np.diff(visits, prepend=-1) != 0) & is_counted[visits % len(is_counted)]
+        support = np.add.reduceat(counts, firsts, dtype=np.int64)
         return self._substrings[starts[firsts[support >= least]]], support[support >= least]
 
     def covered_by(self, substrings: np.ndarray) -> np.ndarray:

@@ -76,21 +76,34 @@ def test_repeats_and_markup_leave_the_article_on_hosts_of_any_size(spark, group_
 
 @pytest.mark.parametrize("group_pages", [3, 50, 512])
 def test_support_is_exact_over_a_whole_host_however_it_is_split(spark, group_pages):
-    """Of 100 articles, 70 make a line template and 20 make it a repeat; one fewer doesn't."""
+    """Of 100 articles, 70 make a line template and 2 make it a repeat; one fewer doesn't."""
     draws, rows, expected = random.Random(15), [], Counter()
-    lines = {support: prose(draws, 12) for support in (70, 69, 20, 19)}
-    markup = {70: "<p>{}</p>", 69: "<p>{}</p>", 20: "<ul><li>{}</ul>", 19: "<ol><li>{}</ol>"}
+    lines = {support: prose(draws, 12) for support in (70, 69, 2, 1)}
+    markup = {70: "<p>{}</p>", 69: "<p>{}</p>", 2: "<ul><li>{}</ul>", 1: "<ol><li>{}</ol>"}
     for n in range(100):
         html_parts, kept = [f"<h1>Title{n}</h1>"], [f"Title{n}"]
         for support, line in lines.items():
             own, has_line = prose(draws, 60), n < support
             html_parts += [f"<p>{own}</p>", markup[support].format(line) * has_line]
-            kept += [own] + [line] * (has_line and support in (69, 19))
+            kept += [own] + [line] * (has_line and support in (69, 1))
         # A third of the rows are versions of the first article.
         for copy in range(51 if n == 0 else 1):
             rows.append((len(rows), "//big.example", "".join(html_parts) + f"<!-- {copy} -->"))
             expected[rows[-1][0], " ".join(kept)] += 1
-    result = extract_main_text(pages_of(spark, rows), repeat_share=0.2, group_pages=group_pages)
+    result = extract_main_text(pages_of(spark, rows), group_pages=group_pages)
+    assert bag(result, "page_id", "text") == expected
+
+
+@pytest.mark.parametrize("group_pages", [16, 512])
+def test_adverts_on_two_pages_of_a_large_host_are_repeats(spark, group_pages):
+    draws, rows, expected = random.Random(16), [], Counter()
+    adverts = [prose(draws, 80) for _ in range(200)]
+    for n in range(400):
+        body = prose(draws, 40)
+        page = f"<h1>Title{n}</h1><div class=d>{adverts[n % 200]}</div><p>{body}"
+        rows.append((n, "//big.example", page))
+        expected[n, f"Title{n} {body}"] += 1
+    result = extract_main_text(pages_of(spark, rows), group_pages=group_pages)
     assert bag(result, "page_id", "text") == expected
 
 
