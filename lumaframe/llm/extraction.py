@@ -4,9 +4,10 @@ The visible tokens of a host's pages are joined, and a suffix array finds the su
 distinct pages share. Repetition alone would delete syndicated articles and keep one-off comments,
 so it is weighed with the markup:
 
-- Text that most of the host's pages repeat is boilerplate wherever it stands.
-- A slot of the template whose text is mostly repeated, such as that of rotating adverts, is
-  boilerplate on every page.
+- Text that most of the host's pages repeat is boilerplate wherever it stands. So is text in a slot
+  of the template, if most pages that have the slot repeat it there.
+- A slot whose text is mostly repeated, such as that of rotating adverts, is boilerplate on every
+  page, unless it holds the article's headline or body.
 - The slots with the most unique text show where the article is, if the page doesn't mark it.
 - What the markup calls a menu, footer, advert or comment goes even if it is unique.
 """
@@ -20,15 +21,19 @@ from lumaframe.batches import with_fields
 from lumaframe.llm.columns import broadcast_if_small, text_or_empty
 from lumaframe.llm.host_repeats import HostJudge
 from lumaframe.llm.html_blocks import ARTICLE, MAIN, Block, Element, Page
-from lumaframe.llm.page_groups import PARSED, Evidence, pack_pages, unpack_pages
+from lumaframe.llm.page_groups import (
+    MIN_PAGES_TO_OVERRULE,
+    PARSED,
+    Evidence,
+    pack_pages,
+    unpack_pages,
+)
 from lumaframe.llm.words import text_column
 from lumaframe.runtime import materialize
 
 # One suffix array takes at most about this much of a host.
 GROUP_PAGES = 512
 GROUP_BYTES = 8 << 20
-# On fewer pages than this, a repeat inside a marked article may be chance.
-MIN_PAGES_TO_OVERRULE = 8
 # An article's body has at least this share of the unique words of the richest slot.
 RICH_SHARE = 0.25
 
@@ -93,7 +98,7 @@ def _main_text(page: Page, evidence: Evidence, in_template: np.ndarray) -> str:
         if is_trusted or not in_template[place]
     }
     blocks = {place: block for place, block in blocks.items() if _may_be_content(block, evidence)}
-    kept = blocks.values() if marked else _unique_runs(blocks, evidence)
+    kept = _without_repeated_slots(blocks, evidence) if marked else _unique_runs(blocks, evidence)
     return " ".join(block.text for block in kept)
 
 
@@ -126,6 +131,23 @@ def _may_be_content(block: Block, evidence: Evidence) -> bool:
     return outer.kind in (ARTICLE, MAIN) or evidence.headlines_vary_in_slot_of(block)
 
 
+def _without_repeated_slots(blocks: dict[int, Block], evidence: Evidence) -> list[Block]:
+    """A marked article, less the slots that repeats fill.
+
+    Its headline stays, and so does its body, the most original slot, even if it is syndicated.
+    """
+    prose = [b for b in blocks.values() if b.element.tag != "h1" and not b.is_mostly_links]
+    highest = max(map(evidence.originality_of_slot_of, prose), default=0)
+    return [
+        block
+        for block in blocks.values()
+        if block.element.tag == "h1"
+        or evidence.originality_of_slot_of(block) == highest
+        or evidence.pages_with_slot_of(block) < MIN_PAGES_TO_OVERRULE
+        or not evidence.repeats_fill_slot_of(block)
+    ]
+
+
 def _unique_runs(blocks: dict[int, Block], evidence: Evidence) -> list[Block]:
     """The article of a page that doesn't mark it.
 

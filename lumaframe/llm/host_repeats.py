@@ -1,13 +1,14 @@
 """What all pages of a host repeat, counted exactly, in tasks that don't grow with the host.
 
 A host that fits one group is judged in one visit. A larger one is shuffled once into several
-groups, and that shuffle is read four times; between the visits only hashes and counts move:
+groups, and that shuffle is read five times; between the visits only hashes and counts move:
 
 1. The copies of each article agree on the one version that is counted.
 2. Each group's suffix array counts all its substrings. The counts are summed by hash, and every
    group is told the host's support of those of its own substrings that are repeats.
-3. The groups tally the repeated and the unique words of each slot of the template.
-4. Every page is judged by the host's totals.
+3. The frequent repeats are counted in each slot of the template, and summed in the same way.
+4. The groups tally the pages, and the repeated and the unique words, of each slot.
+5. Every page is judged by the host's totals.
 
 A host's hashes are summed in as many shares as it has groups, so a share is about as large as one
 group's counts. No task holds a list for the whole host.
@@ -38,6 +39,7 @@ from lumaframe.runtime import shuffle_width
 _BAND_GROUPS = 1024
 
 _GROUP = ["host", "parts", "part"]
+_COUNTED = ["substring", "support"]
 _ADDRESS = "host string, parts bigint, part bigint"
 _COUNTS = f"{_ADDRESS}, sender bigint, substrings array<bigint>, supports array<bigint>"
 _TALLIES = ", ".join([_ADDRESS, *(f"{name} bigint" for name in ["slot", *SLOT_TALLIES])])
@@ -69,27 +71,35 @@ class HostJudge:
 
         versions = _counted_versions(groups)
         repeats = _host_repeats(visit(self._count, _COUNTS, versions))
-        slots = _slot_totals(visit(self._tally, _TALLIES, repeats))
-        return visit(self._judge_part, self.schema, versions, repeats, slots)
+        in_slots = _host_repeats(visit(self._count_in_slots, _COUNTS, versions, repeats))
+        in_slots = in_slots.withColumnsRenamed({f"{n}s": f"slot_{n}s" for n in _COUNTED})
+        slots = _slot_totals(visit(self._tally, _TALLIES, versions, repeats))
+        return visit(self._judge_part, self.schema, versions, repeats, in_slots, slots)
 
     def _judge_host(self, pages: pa.Table) -> pa.Table:
         group, versions = PageGroup(pages, self.min_repeat), first_versions(pages)["version"]
         repeats = group.count(versions, REPEAT_PAGES)
-        slots = group.tally_slots(repeats).to_pylist()
-        return self.judge(pages, group.evidence(len(versions), repeats, slots))
+        in_slots = group.count_in_slots(versions, repeats)
+        slots = group.tally_slots(versions, repeats).to_pylist()
+        return self.judge(pages, group.evidence(len(versions), repeats, in_slots, slots))
 
     def _count(self, pages: pa.Table, brief: pa.Table) -> pa.Table:
         """What only uncounted copies have is sent too: it may be a repeat in other groups."""
         counts = PageGroup(pages, self.min_repeat).count(_listed(brief, "versions"), 0)
-        return _dealt(pages, counts, counts["substring"].to_numpy() % pages["parts"][0].as_py())
+        return _dealt_by_hash(pages, counts)
+
+    def _count_in_slots(self, pages: pa.Table, brief: pa.Table) -> pa.Table:
+        group, versions = PageGroup(pages, self.min_repeat), _listed(brief, "versions")
+        return _dealt_by_hash(pages, group.count_in_slots(versions, _counts(brief)))
 
     def _tally(self, pages: pa.Table, brief: pa.Table) -> pa.Table:
-        return _addressed(pages, PageGroup(pages, self.min_repeat).tally_slots(_counts(brief)))
+        group, versions = PageGroup(pages, self.min_repeat), _listed(brief, "versions")
+        return _addressed(pages, group.tally_slots(versions, _counts(brief)))
 
     def _judge_part(self, pages: pa.Table, brief: pa.Table) -> pa.Table:
         n_pages, slots = pc.max(brief["n_pages"]).as_py(), _listed(brief, "slots").to_pylist()
-        group = PageGroup(pages, self.min_repeat)
-        return self.judge(pages, group.evidence(n_pages, _counts(brief), slots))
+        group, in_slots = PageGroup(pages, self.min_repeat), _counts(brief, "slot_")
+        return self.judge(pages, group.evidence(n_pages, _counts(brief), in_slots, slots))
 
 
 def _by_group(rows: DataFrame) -> GroupedData:
@@ -131,6 +141,10 @@ def _host_repeats(counts: DataFrame) -> DataFrame:
     return map_groups(_by_group(counts), add_up, _COUNTS).drop("sender")
 
 
+def _dealt_by_hash(pages: pa.Table, counts: pa.Table) -> pa.Table:
+    return _dealt(pages, counts, counts["substring"].to_numpy() % pages["parts"][0].as_py())
+
+
 def _dealt(group: pa.Table, counts: pa.Table, receivers: np.ndarray) -> pa.Table:
     """The ``counts`` of a ``group`` as lists, in one row for each part that receives some."""
     order = np.argsort(receivers, kind="stable")
@@ -140,7 +154,7 @@ def _dealt(group: pa.Table, counts: pa.Table, receivers: np.ndarray) -> pa.Table
     address = {"host": host, "parts": parts, "part": receivers[order[firsts]], "sender": sender}
     lists = {
         f"{name}s": pa.ListArray.from_arrays(bounds, counts[name].to_numpy()[order])
-        for name in ("substring", "support")
+        for name in _COUNTED
     }
     return pa.table(address | lists)
 
@@ -176,5 +190,5 @@ def _listed(brief: pa.Table, name: str) -> pa.Array:
     return brief[name].combine_chunks().flatten()
 
 
-def _counts(rows: pa.Table) -> pa.Table:
-    return pa.table({name: _listed(rows, f"{name}s") for name in ("substring", "support")})
+def _counts(rows: pa.Table, prefix: str = "") -> pa.Table:
+    return pa.table({name: _listed(rows, f"{prefix}{name}s") for name in _COUNTED})

@@ -3,6 +3,7 @@
 import math
 import zlib
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +13,25 @@ import xxhash
 from lumaframe.batches import flat_values, lengths
 from lumaframe.llm.html_blocks import Block, Page, parse_page, stable_hash
 from lumaframe.llm.suffix_array import TokenStream
-from lumaframe.llm.words import bounds_of
+from lumaframe.llm.words import bounds_of, owners
 
 # A repeat is on this many distinct pages, whatever the size of their host.
 REPEAT_PAGES = 2
-# Template text is on this share of a host's pages, and covers this share of its block.
+# Template text is on this share of a host's pages, or in its slot on this share of the pages that
+# have the slot. It covers this share of its block.
 TEMPLATE_SHARE = 0.7
+# On fewer pages than this, a repeat inside an article may be chance.
+MIN_PAGES_TO_OVERRULE = 8
+# The pages that have a word share this weight. Whole numbers add up alike in any order.
+_WORD_WEIGHT = 1 << 16
 
 PARSED = "lines binary, slots array<bigint>, outline binary, gist bigint, version bigint"
-# How the tallies of one slot add up, over blocks and over groups alike.
+# How the tallies of one slot add up over groups.
 SLOT_TALLIES = {
+    "pages": "sum",
     "unique_words": "sum",
     "repeated_words": "sum",
+    "originality": "sum",
     "lowest_headline": "min",
     "highest_headline": "max",
 }
@@ -40,6 +48,13 @@ class Evidence:
     def unique_words_in_slot_of(self, block: Block) -> int:
         return self.slots[block.element.slot]["unique_words"]
 
+    def pages_with_slot_of(self, block: Block) -> int:
+        return self.slots[block.element.slot]["pages"]
+
+    def originality_of_slot_of(self, block: Block) -> int:
+        """How much text the slot holds, if a passage on several pages is counted only once."""
+        return self.slots[block.element.slot]["originality"]
+
     def repeats_fill_slot_of(self, block: Block) -> bool:
         slot = self.slots[block.element.slot]
         return slot["repeated_words"] > slot["unique_words"]
@@ -107,47 +122,86 @@ class PageGroup:
 
     def count(self, versions: pa.Array, least: int) -> pa.Table:
         """The substrings that at least ``least`` of these ``versions`` have, as repeats."""
-        own, firsts = np.unique(self._pages["version"].to_numpy(), return_index=True)
-        is_counted = np.zeros(len(self._pages), bool)
-        is_counted[firsts] = np.isin(own, versions.to_numpy())
-        substrings, support = self._stream.count_substrings(is_counted, least)
+        substrings, support = self._stream.count_substrings(self._is_counted(versions), least)
         return pa.table({"substring": substrings, "support": support})
 
-    def tally_slots(self, repeats: pa.Table) -> pa.Table:
-        """Per ``slot``, the ``SLOT_TALLIES``: its words by kind, and hashes of its headlines."""
-        repeated = self._covered_words(repeats)
+    def count_in_slots(self, versions: pa.Array, repeats: pa.Table) -> pa.Table:
+        """Count slot by slot the ``repeats`` that are on enough pages to be any slot's template."""
+        common = _with_support(repeats, pages_needed(TEMPLATE_SHARE, MIN_PAGES_TO_OVERRULE))
+        counts = self._stream.count_listed(common, self._is_counted(versions), self._token_slots)
+        return pa.table(list(counts), names=["substring", "support"])
+
+    def tally_slots(self, versions: pa.Array, repeats: pa.Table) -> pa.Table:
+        """Per ``slot``, the ``SLOT_TALLIES``: its pages, words by kind, and hashes of headlines."""
+        support = self._stream.spread(self._support_at_starts(repeats))
+        repeated = self._sum_over_words(support > 0)
+        page = owners(self._page_blocks)
         is_headline = pc.starts_with(self._lines, "<h1> ").to_numpy(zero_copy_only=False)
         hashes = np.zeros(len(self._lines), np.int64)
         hashes[is_headline] = [*map(stable_hash, self._lines.filter(is_headline).to_pylist())]
         headlines = pa.array(hashes, mask=~is_headline)
         blocks = pa.table(
             {
-                "slot": flat_values(self._pages["slots"]),
+                "slot": self._block_slots,
+                "pages": pa.array(page, mask=~self._is_counted(versions)[page]),
                 "unique_words": self._words - repeated,
                 "repeated_words": repeated,
+                "originality": self._sum_over_words(_WORD_WEIGHT // np.maximum(support, 1)),
                 "lowest_headline": headlines,
                 "highest_headline": headlines,
             }
         )
-        slots = blocks.group_by("slot", use_threads=False).aggregate(list(SLOT_TALLIES.items()))
-        return slots.rename_columns({f"{name}_{how}": name for name, how in SLOT_TALLIES.items()})
-
-    def evidence(self, n_pages: int, repeats: pa.Table, slots: list[dict]) -> Evidence:
-        """Apply the host's distinct pages, repeats and tallied slots to this group."""
-        template = repeats.filter(pc.field("support") >= pages_needed(TEMPLATE_SHARE, n_pages))
-        in_template = self._covered_words(template) >= TEMPLATE_SHARE * self._words
-        by_page = np.split(in_template, self._page_blocks[1:-1])
-        return Evidence(n_pages, by_page, {slot["slot"]: slot for slot in slots})
+        tallies = list((SLOT_TALLIES | {"pages": "count_distinct"}).items())
+        slots = blocks.group_by("slot", use_threads=False).aggregate(tallies)
+        return slots.rename_columns({f"{name}_{how}": name for name, how in tallies})
+
+    def evidence(
+        self, n_pages: int, repeats: pa.Table, slot_repeats: pa.Table, slots: list[dict]
+    ) -> Evidence:
+        """Apply the host's distinct pages, both kinds of repeats and its slots to this group."""
+        tallies = {slot["slot"]: slot for slot in slots}
+        having = [tallies[slot]["pages"] for slot in self._block_slots.tolist()]
+        peers = [pages if pages >= MIN_PAGES_TO_OVERRULE else n_pages for pages in having]
+        needed = self._per_token([pages_needed(TEMPLATE_SHARE, pages) for pages in peers])
+        is_usual = self._support_at_starts(slot_repeats, self._token_slots) >= needed
+        everywhere = _with_support(repeats, pages_needed(TEMPLATE_SHARE, n_pages))
+        covered = self._stream.spread(is_usual) | self._stream.covered_by(everywhere)
+        in_template = self._sum_over_words(covered) >= TEMPLATE_SHARE * self._words
+        return Evidence(n_pages, np.split(in_template, self._page_blocks[1:-1]), tallies)
 
     @property
     def _words(self) -> np.ndarray:
         return np.diff(self._block_tokens) - 1
 
-    def _covered_words(self, repeats: pa.Table) -> np.ndarray:
-        covered = self._stream.covered_by(repeats["substring"].to_numpy())
+    @cached_property
+    def _block_slots(self) -> np.ndarray:
+        return np.asarray(flat_values(self._pages["slots"]))
+
+    @property
+    def _token_slots(self) -> np.ndarray:
+        return self._per_token(self._block_slots)
+
+    def _per_token(self, of_blocks: np.ndarray | list[int]) -> np.ndarray:
+        return np.repeat(of_blocks, np.diff(self._block_tokens))
+
+    def _is_counted(self, versions: pa.Array) -> np.ndarray:
+        own, firsts = np.unique(self._pages["version"].to_numpy(), return_index=True)
+        is_counted = np.zeros(len(self._pages), bool)
+        is_counted[firsts] = np.isin(own, versions.to_numpy())
+        return is_counted
+
+    def _support_at_starts(self, repeats: pa.Table, salts: np.ndarray | int = 0) -> np.ndarray:
+        substrings, support = repeats["substring"].to_numpy(), repeats["support"].to_numpy()
+        return self._stream.look_up(substrings, support, salts)
+
+    def _sum_over_words(self, of_tokens: np.ndarray) -> np.ndarray:
         # A block's tag helps to find repeats, but isn't one of its words.
-        covered[self._block_tokens[:-1]] = False
-        return np.diff(bounds_of(covered)[self._block_tokens])
+        tags = self._block_tokens[:-1]
+        return np.add.reduceat(of_tokens, tags, dtype=np.int64) - of_tokens[tags]
+
+
+def _with_support(repeats: pa.Table, least: int) -> np.ndarray:
+    return repeats["substring"].to_numpy()[repeats["support"].to_numpy() >= least]
 
 
 def _inflate(lines: bytes) -> list[str]:

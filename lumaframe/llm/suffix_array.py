@@ -55,14 +55,38 @@ class TokenStream:
         support = np.add.reduceat(counts, firsts, dtype=np.int64)
         return self._substrings[starts[firsts[support >= least]]], support[support >= least]
 
+    def count_listed(
+        self, substrings: np.ndarray, is_counted: np.ndarray, salts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """How many counted pages have each of the ``substrings``, apart for each salt.
+
+        Every token has a salt. An occurrence is named by its hash XOR the salt of its first token.
+        """
+        starts = np.flatnonzero((self._places_in(substrings, 0) >= 0) & is_counted[self._page])
+        names, codes = np.unique((self._substrings ^ salts)[starts], return_inverse=True)
+        visits = np.unique(codes * len(is_counted) + self._page[starts])
+        return names, np.bincount(visits // len(is_counted))
+
     def covered_by(self, substrings: np.ndarray) -> np.ndarray:
         """For every token, whether it lies in an occurrence of one of the ``substrings``."""
-        is_listed = pc.is_in(pa.array(self._substrings), pa.array(substrings))
-        begins = self._fits & is_listed.to_numpy(zero_copy_only=False)
-        covered = begins.copy()
+        return self.spread(self._places_in(substrings, 0) >= 0)
+
+    def look_up(
+        self, substrings: np.ndarray, values: np.ndarray, salts: np.ndarray | int = 0
+    ) -> np.ndarray:
+        """For every token, the value of the substring that begins there; 0 if that isn't listed."""
+        return np.append(values, 0)[self._places_in(substrings, salts)]
+
+    def spread(self, at_starts: np.ndarray) -> np.ndarray:
+        """For every token, the highest value among the substrings in which it lies."""
+        highest = at_starts.copy()
         for lag in range(1, self.length):
-            covered[lag:] |= begins[:-lag]
-        return covered
+            np.maximum(highest[lag:], at_starts[:-lag], out=highest[lag:])
+        return highest
+
+    def _places_in(self, substrings: np.ndarray, salts: np.ndarray | int) -> np.ndarray:
+        places = pc.index_in(pa.array(self._substrings ^ salts), pa.array(substrings))
+        return np.where(self._fits, places.fill_null(-1).to_numpy(), -1)
 
     @cached_property
     def _page(self) -> np.ndarray:

@@ -107,6 +107,29 @@ def test_adverts_on_two_pages_of_a_large_host_are_repeats(spark, group_pages):
     assert bag(result, "page_id", "text") == expected
 
 
+@pytest.mark.parametrize("group_pages", [7, 512])
+def test_each_template_of_a_host_loses_its_own_notices_and_adverts(spark, group_pages):
+    draws, rows, expected = random.Random(17), [], Counter()
+    notices, adverts = [prose(draws, 12) for _ in range(2)], [prose(draws, 90) for _ in range(2)]
+    shared = [prose(draws, 60) for _ in range(10)]
+    for n in range(20):
+        own, advert = [prose(draws, 60) for _ in range(3)], f"<div class=x>{adverts[n % 2]}</div>"
+        # One article quotes the notice of another template.
+        quotation = notices[0] if n == 0 else prose(draws, 12)
+        templates = [
+            ("article class=a", f"<p>{own[0]}{advert}<p>{notices[0]}", own[0]),
+            ("div class=b", f"<p>{own[1]}<p>{notices[1]}", own[1]),
+            ("article class=c", f"<p>{own[2]}<p>{quotation}", f"{own[2]} {quotation}"),
+            ("main", f"<h2>By{n}</h2><p>{shared[n // 2]}{advert}", f"By{n} {shared[n // 2]}"),
+        ]
+        for wrapper, markup, text in templates:
+            title = f"Title{len(rows)}"
+            expected[len(rows), f"{title} {text}"] += 1
+            rows.append((len(rows), "//mixed.example", f"<{wrapper}><h1>{title}</h1>{markup}"))
+    result = extract_main_text(pages_of(spark, rows), group_pages=group_pages)
+    assert bag(result, "page_id", "text") == expected
+
+
 def test_the_pages_of_a_split_host_are_parsed_and_shuffled_once(spark, tmp_path):
     pages_of(spark, site(UNMARKED, "town.example", 30)[0]).write.parquet(str(tmp_path / "pages"))
     result = extract_main_text(spark.read.parquet(str(tmp_path / "pages")), group_pages=10)
