@@ -1,10 +1,9 @@
 """What the text classifiers share: a bounded sample of labelled rows, and an SVM solver for it."""
 
-import itertools
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_LABELS = 1_000
@@ -19,18 +18,23 @@ def bounded_sample(rows: DataFrame, label: str, key: str, size: int) -> DataFram
     """At most ``size`` distinct values of ``key`` per label: those with the smallest hashes.
 
     Returns ``label``, ``key``, ``rank`` (from 1) and ``population``, the label's rows in all. A
-    first pass counts them, so that only about twice the sample ever reaches a shuffle.
+    first pass counts the distinct hashes, so that only about twice the sample's keys ever reach a
+    shuffle, and copies don't thin the sample.
     """
     rows = rows.select(label, key).dropna()
-    counts = rows.groupBy(label).count().limit(MAX_LABELS + 1).collect()
+    tallies = [F.count("*").alias("population"), F.count_distinct(F.xxhash64(key)).alias("n_keys")]
+    counts = rows.groupBy(label).agg(*tallies).limit(MAX_LABELS + 1).collect()
     if len(counts) > MAX_LABELS:
         raise ValueError(f"{label} has more than {MAX_LABELS} different values")
-    entries = [F.lit(value) for value in itertools.chain.from_iterable(counts)]
-    population = F.create_map(*entries)[F.col(label)] if counts else F.lit(0)
+
+    def of_label(tally: str) -> Column:
+        entries = [F.lit(value) for row in counts for value in (row[0], row[tally])]
+        return (F.create_map(*entries)[F.col(label)] if counts else F.lit(0)).cast("bigint")
+
     draw = F.pmod(F.xxhash64(key), _DRAWS) / _DRAWS
-    likely = rows.where(draw * population <= 2 * size + 16).distinct()
+    likely = rows.where(draw * of_label("n_keys") <= 2 * size + 16).distinct()
     rank = F.row_number().over(Window.partitionBy(label).orderBy(draw))
-    ranked = likely.withColumns({"rank": rank, "population": population.cast("bigint")})
+    ranked = likely.withColumns({"rank": rank, "population": of_label("population")})
     return ranked.where(F.col("rank") <= size)
 
 

@@ -81,6 +81,14 @@ def test_a_sample_is_bounded_and_independent_of_the_layout(spark):
     assert bag(sample) == bag(bounded_sample(rows.repartition(3), "label", "id", 20))
 
 
+def test_a_hot_group_of_copies_does_not_thin_the_sample_of_a_rare_language(spark):
+    lang, text = "if(id < 20000, 'en', 'is')", "if(id < 20030, string(id), 'copied')"
+    rows = spark.range(30_000).selectExpr(f"{lang} AS lang", f"{text} AS text")
+    sample = bounded_sample(rows, "lang", "text", 20)
+    assert bag(sample, "lang", "population") == {("en", 20_000): 20, ("is", 10_000): 20}
+    assert bag(sample, "text") == bag(bounded_sample(rows.distinct(), "lang", "text", 20), "text")
+
+
 def test_the_solver_finds_the_widest_margin():
     examples = [(slice(None), np.array(point)) for point in ([2.0, 0], [5.0, 1], [-2.0, 0])]
     weights, bias = fit_svm(examples, np.array([1, 1, -1]), np.full(3, 10.0), 2, 500, 1e-9)
