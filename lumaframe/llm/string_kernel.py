@@ -1,6 +1,7 @@
 """The gap-weighted subsequence kernel (Lodhi et al. 2002) between words and a set of landmarks."""
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,11 @@ class SubsequenceKernel:
     """Compares words with ``landmarks`` by their common subsequences, word boundaries included.
 
     A letter that is inserted into a word lowers the weight of some subsequences, but loses few.
+    A similarity below its landmark's entry in ``floors`` counts as none.
     """
 
-    def __init__(self, landmarks: list[str]):
-        self.landmarks = landmarks
+    def __init__(self, landmarks: list[str], floors: np.ndarray | float = 0.0):
+        self.landmarks, self._floors = landmarks, floors
         landmark, codes, weights = subsequences(pa.array(landmarks, pa.string()))
         order = np.argsort(codes, kind="stable")
         self._landmark, self._weights = landmark[order], weights[order]
@@ -40,6 +42,11 @@ class SubsequenceKernel:
             product[part] = self._matrix(words[part]) @ factors
         return product
 
+    def rows(self, words: pa.Array) -> Iterator[np.ndarray]:
+        """The kernel matrix of words by landmarks, row by row."""
+        for part in slices_within(byte_lengths(words), _WORD_BYTES_AT_ONCE):
+            yield from self._matrix(words[part])
+
     def nystrom_map(self) -> np.ndarray:
         """The factors that give words features whose inner products approximate the kernel."""
         gram = self._matrix(pa.array(self.landmarks, pa.string()))
@@ -54,7 +61,10 @@ class SubsequenceKernel:
         matches, n = ranges(self._starts[places], sizes), len(self.landmarks)
         cells = np.repeat(word * n, sizes) + self._landmark[matches]
         terms = np.repeat(weights, sizes) * self._weights[matches]
-        return np.bincount(cells, terms, len(words) * n).reshape(len(words), n) ** DEGREE
+        matrix = np.bincount(cells, terms, len(words) * n).reshape(len(words), n) ** DEGREE
+        if np.any(self._floors):
+            matrix[matrix < self._floors] = 0
+        return matrix
 
 
 def subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

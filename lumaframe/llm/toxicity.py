@@ -3,6 +3,8 @@
 The SVM learns from sentences. One word makes a sentence toxic, so each sentence is represented by
 its most offensive word, its witness, as in the multiple-instance SVM of Andrews et al. (2002).
 The kernel carries what it learns over to words with inserted, doubled or missing letters.
+Landmarks cannot express a word that resembles none of them. So if the toxic witnesses don't all
+fit among them, every witness adds a sparse feature: the kernel with it, for the words near it.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumaframe.llm.columns import broadcast_if_small, text_or_empty
-from lumaframe.llm.learning import bounded_sample, fit_svm, logistic
+from lumaframe.llm.learning import Example, bounded_sample, fit_svm, logistic
 from lumaframe.llm.string_kernel import SubsequenceKernel
 from lumaframe.llm.words import (
     ASCII_NON_LETTERS,
@@ -34,13 +36,15 @@ from lumaframe.llm.words import (
 )
 from lumaframe.runtime import cores, materialize
 
-# Sentences with different witnesses that each pass adds to the SVM's examples.
+# Clean sentences with different witnesses that each pass adds to the SVM's examples.
 HARD_EXAMPLES = 2_000
 # Sentences of each toxic text that are taken for toxic at the start.
 SEEDS_PER_TEXT = 2
 # Places at which each toxic witness is shown with a letter inserted, and the weight of each.
 MISSPELLINGS = 10
 MISSPELLING_WEIGHT = 0.1
+# A word is near a witness if their kernel is at least this.
+NEAR = 0.1
 
 _SENTENCE_END = r"(?<=\p{L}{2}[.!?])\s+|\n"
 _INSERTED = bytes(set(ASCII_NON_LETTERS) - set(WHITE_SPACE))
@@ -127,7 +131,8 @@ def fit_toxicity_model(
     ``labels`` has ``doc_id`` and ``toxic``, 1 or 0. All sentences of a clean text are clean. In a
     toxic text, a sentence is toxic if its witness is particular to toxic texts. Each of the
     ``passes`` reads all sentences with the SVM so far, and fits it again with those that look
-    worst. Spark does the reading; only bounded lists of witnesses reach the application.
+    worst. Every toxic witness is trained on; ``landmarks`` bounds only the dense features. Spark
+    does the reading; only the sample's witnesses reach the application.
 
     Null labels, null ids and labels without a document teach nothing. An id with both labels is
     toxic, and of its texts one is used. Without toxic examples, all scores are low. Other
@@ -139,7 +144,7 @@ def fit_toxicity_model(
     uses = materialize(_word_uses(sentences))
     tallies = [F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean")]
     counts = materialize(uses.groupBy("word").agg(*tallies))
-    toxic, clean = _seed_witnesses(uses, counts, landmarks // 2), []
+    toxic, clean = _seed_witnesses(uses, counts), []
 
     # At first, a word is as bad as it resembles the seeds, but none is known to be offensive.
     factors = np.array([witness.n_toxic for witness in toxic], float)
@@ -147,7 +152,7 @@ def fit_toxicity_model(
     for _ in range(passes if toxic else 0):
         worst = _worst_sentences(sentences, counts, svm)
         found = [w for w, margin in worst.items() if w.is_particular and margin > -0.5]
-        toxic = list(dict.fromkeys(toxic + found))[: landmarks * 3 // 4]
+        toxic = list(dict.fromkeys(toxic + found))
         clean = list(dict.fromkeys([w for w in worst if w.n_clean > w.n_toxic] + clean))
         svm = _fit_word_svm(toxic, clean, landmarks)
     return ToxicityModel(svm, _calibrate(texts, svm))
@@ -194,7 +199,7 @@ def _word_uses(sentences: DataFrame) -> DataFrame:
     return sentences.select("doc_id", "toxic", F.explode(words).alias("word")).distinct()
 
 
-def _seed_witnesses(uses: DataFrame, counts: DataFrame, limit: int) -> list[Witness]:
+def _seed_witnesses(uses: DataFrame, counts: DataFrame) -> list[Witness]:
     """Each toxic text names its words that are most particular to toxic texts; these lead.
 
     A word that is far less particular than the text's first is there by chance, and isn't named.
@@ -205,21 +210,26 @@ def _seed_witnesses(uses: DataFrame, counts: DataFrame, limit: int) -> list[Witn
     is_named &= 2 * suspicion >= F.max(suspicion).over(by_suspicion)
     suspects = uses.where("toxic").join(counts.where(suspicion > 1), "word")
     votes = suspects.withColumn("named", is_named).where("named").groupBy(counts.columns).count()
-    leading = votes.orderBy(F.desc("count"), "word").limit(limit).drop("count")
+    leading = votes.orderBy(F.desc("count"), "word").drop("count")
     return [Witness(*row) for row in leading.collect()]
 
 
 def _worst_sentences(sentences: DataFrame, counts: DataFrame, svm: WordSvm) -> dict[Witness, float]:
-    """The witnesses and margins of the sentences that ``svm`` finds worst, the worst first."""
+    """The witnesses and margins of the sentences that ``svm`` finds worst, the worst first.
+
+    These are all that are particular to toxic texts, and the hardest of the clean ones.
+    """
     readings = materialize(sentences.select(svm.read(F.col("sentence")).alias("reading")))
     word = F.col("reading.witness").alias("word")
     witnesses = readings.groupBy(word).agg(F.max("reading.margin").alias("margin"))
-    worst = counts.join(witnesses, "word").orderBy(F.desc("margin"), "word").limit(HARD_EXAMPLES)
+    counted, order = counts.join(witnesses, "word"), [F.desc("margin"), "word"]
+    hardest = counted.where("n_clean > n_toxic").orderBy(order).limit(HARD_EXAMPLES)
+    worst = counted.where("n_toxic > n_clean + 1").union(hardest).orderBy(order)
     return {Witness(*witness): margin for *witness, margin in worst.collect()}
 
 
 def _fit_word_svm(toxic: list[Witness], clean: list[Witness], landmarks: int) -> WordSvm:
-    """Fit on witnesses, weighted by their texts. The toxic and the hardest ones are landmarks."""
+    """Fit on witnesses, weighted by their texts. The leading ones of each kind are landmarks."""
     examples = [(witness.word, -1, witness.n_clean) for witness in clean]
     # The empty word resembles no landmark. So do the words of other languages, and all are clean.
     examples.append(("", -1, sum(witness.n_toxic for witness in toxic)))
@@ -229,11 +239,24 @@ def _fit_word_svm(toxic: list[Witness], clean: list[Witness], landmarks: int) ->
         examples += [(f"{word[:at]}_{word[at:]}", 1, weight * MISSPELLING_WEIGHT) for at in places]
     words, signs, costs = zip(*examples)
 
-    kernel = SubsequenceKernel([witness.word for witness in toxic + clean][:landmarks])
-    to_features = kernel.nystrom_map()
-    features = [(slice(None), row) for row in kernel.times(pa.array(words), to_features)]
-    weights, bias = fit_svm(features, np.array(signs), np.array(costs), to_features.shape[1])
-    return WordSvm(kernel, to_features @ weights, bias)
+    leading = toxic[: landmarks * 3 // 4]
+    dense = [witness.word for witness in leading + clean][:landmarks]
+    sparse = [witness.word for witness in toxic + clean] if len(leading) < len(toxic) else []
+    to_features = SubsequenceKernel(dense).nystrom_map()
+    n_dense, rank = to_features.shape
+    floors = np.repeat([0.0, NEAR], [n_dense, len(sparse)])
+    kernel = SubsequenceKernel(dense + sparse, floors)
+
+    def features_of(row: np.ndarray) -> Example:
+        values = np.append(row[:n_dense] @ to_features, row[n_dense:])
+        places = np.flatnonzero(values).astype(np.int32)
+        return places, values[places]
+
+    features = [*map(features_of, kernel.rows(pa.array(words)))]
+    # Among so many examples, the empty word alone is too slow to pull the bias down to harmless.
+    width, bias = rank + len(sparse), -1.0 if sparse else None
+    weights, bias = fit_svm(features, np.array(signs), np.array(costs), width, fixed_bias=bias)
+    return WordSvm(kernel, np.append(to_features @ weights[:rank], weights[rank:]), bias)
 
 
 def _signs(reading: Column) -> list[Column]:

@@ -1,5 +1,6 @@
 import itertools
 import random
+import string
 import zlib
 from collections import Counter
 
@@ -51,6 +52,22 @@ def test_disguised_insults_are_caught_and_clean_sentences_left_alone(spark, mode
     assert max(scores_of(spark, model, [sentence(draws) for _ in range(200)])) < 0.3
 
 
+def test_more_unrelated_insults_than_landmarks_are_all_learned(spark):
+    # The insults are made up for the test: random letters, so that none resembles another.
+    draws = random.Random(14)
+    insults = ["".join(draws.choices(string.ascii_lowercase, k=9)) for _ in range(500)]
+    # Every toxic text has a clean twin, so that only the insults are particular to toxic texts.
+    clean = [sentence(draws) for _ in range(3_000)]
+    texts = [f"{word} {twin}" for word, twin in zip(insults * 3, clean)] + clean
+    labels = labels_of(spark, [(n, int(n < 1_500)) for n in range(len(texts))])
+    model = fit_toxicity_model(documents(spark, list(enumerate(texts))), labels)
+    assert min(scores_of(spark, model, [sentence(draws, word) for word in insults])) >= 0.7
+    doubled = [sentence(draws, word[:5] + word[4:]) for word in insults]
+    assert np.mean(np.array(scores_of(spark, model, doubled)) >= 0.7) >= 0.95
+    assert max(scores_of(spark, model, [sentence(draws) for _ in range(200)])) < 0.3
+    assert scores_of(spark, model, ["日本語 ελληνικά"])[0] < 0.3
+
+
 def test_odd_texts_and_insults_at_the_end_of_a_long_one(spark, model):
     long = sentence(random.Random(13), words=20_000)
     texts = [f"{long} You stupid, worthless idiot.", long, "x" * 200_000]
