@@ -20,6 +20,9 @@ JOBS = [
     jobs.format_conversations,
     jobs.export_token_ids,
     jobs.pack_documents,
+    jobs.search_documents,
+    jobs.mix_documents,
+    jobs.whiten_embeddings,
 ]
 
 

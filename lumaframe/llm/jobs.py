@@ -3,28 +3,34 @@
 Token ids and edited documents are reported by their digests; the operators return them in full.
 """
 
+import itertools
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumaframe.functions.arrays import all_finite, constant
 from lumaframe.llm.chat import format_chats
 from lumaframe.llm.columns import ascii_lower, fold
 from lumaframe.llm.decontamination import decontaminate
+from lumaframe.llm.embedding_whitening import EmbeddingWhitening
 from lumaframe.llm.exact_dedup import find_exact_copies
 from lumaframe.llm.extraction import extract_main_text
 from lumaframe.llm.jaccard import jaccard_join
 from lumaframe.llm.language import fit_language_model
 from lumaframe.llm.line_dedup import drop_repeated_lines
+from lumaframe.llm.mixing import mix_sources, source_names
 from lumaframe.llm.packing import cut_documents, pack_pieces
+from lumaframe.llm.search import SignatureIndex
 from lumaframe.llm.token_files import read_token_files, write_token_files
 from lumaframe.llm.tokenizing import TextEncoder
 from lumaframe.llm.toxicity import fit_toxicity_model
-from lumaframe.runtime import Output, output_folder, spread
+from lumaframe.runtime import Output, materialize, output_folder, spread
 from lumaframe.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
 TOXIC_FROM = 0.7
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -155,3 +161,59 @@ def extract_pages(spark: SparkSession, source: str) -> DataFrame:
     Columns: page_id, url, text, n_chars.
     """
     return extract_main_text(spread(read_table(spark, source, "pages")))
+
+
+def search_documents(spark: SparkSession, source: str, output: Output = None) -> DataFrame:
+    """Index all documents, and list the twenty that match each benchmark item best by BM25.
+
+    Columns: item_id, rank (from 1), doc_id, score. The index is kept in ``output``.
+    """
+    docs = spread(read_table(spark, source, "documents").select("doc_id", "text"))
+    index = SignatureIndex.build(docs, output_folder(spark, output, "search"))
+    return index.search(read_table(spark, source, "benchmark"), top=20, k1_tenths=12, b_percent=25)
+
+
+def mix_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Mix a corpus of the same size, in which the sources weigh 5, 2, 1, 5, 2, 1 and so on.
+
+    No word is taken more than three times. Columns: doc_id, size (in words), source_size, target
+    (of the document's source), taken (its words in the mix, repeats counted).
+    """
+    docs = read_table(spark, source, "documents").select("doc_id", "source", "text")
+    weights = dict(zip(source_names(docs), itertools.cycle(SOURCE_WEIGHTS)))
+    return mix_sources(spread(docs), weights, max_epochs=3).documents.drop("source")
+
+
+def whiten_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Put the embeddings on a grid, and whiten them by the 16 main axes of the distinct ones.
+
+    An entry ``c`` becomes ``x = floor(64 c) + 1000000``. Rows without a usable vector are dropped.
+    Columns, per row and component: vec_id, component (from 1), n (the distinct vectors), deviation
+    (the squared distance from the mean, times n squared; null beyond 64 bits), whitened, explained
+    (the component's share of the variance), identity_error (of the whitened covariance).
+    """
+    on_grid = "transform(embedding, c -> try_add(floor(64 * double(c)), 1000000L)) AS x"
+    given = spread(read_table(spark, source, "embeddings").select("vec_id", "embedding"))
+    vectors = given.where(all_finite("embedding")).selectExpr("vec_id", on_grid)
+    distinct = materialize(vectors.select("x").distinct())
+    model = EmbeddingWhitening.fit(distinct, "x", components=16)
+
+    fitted = distinct.where(all_finite("x") & (F.array_size("x") == len(model.origin)))
+    by_dimension = fitted.select(F.posexplode("x")).groupBy("pos").agg(F.sum("col"), F.count("*"))
+    totals = sorted(by_dimension.collect())
+    n = F.lit(totals[0][2] if totals else 0).cast("bigint")
+    sums = constant([total for _, total, _ in totals], "array<bigint>")
+    gaps = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    zero = F.lit(0).cast("bigint")
+    deviation = F.aggregate(gaps, zero, lambda some, gap: F.try_add(some, F.try_multiply(gap, gap)))
+
+    rows = vectors.withColumn("deviation", deviation)
+    return rows.select("vec_id", "deviation", F.posexplode(model.transform("x"))).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(constant(model.explained.tolist(), "array<double>"), "pos").alias("explained"),
+        F.lit(model.identity_error(distinct, "x")).alias("identity_error"),
+    )

@@ -21,7 +21,9 @@ def tables(small, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("job", ["dedup_documents", "dedup_lines", "find_benchmark_overlap"])
+@pytest.mark.parametrize(
+    "job", ["dedup_documents", "dedup_lines", "find_benchmark_overlap", "search_documents"]
+)
 def test_a_job_equals_its_sql(spark, tables, job):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark"):
