@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from lumaframe.llm.columns import unpack_row
 from lumaframe.llm.decontamination import decontaminate
 from lumaframe.llm.jaccard import drop_near_duplicates
-from lumaframe.llm.jobs import packing_plan, read_table
+from lumaframe.llm.jobs import packed_pieces, read_table
 from lumaframe.llm.language import fit_language_model, has_letter
 from lumaframe.llm.line_dedup import drop_repeated_lines
+from lumaframe.llm.packing import assemble_sequences
 from lumaframe.runtime import Output, output_folder, spread, start_session
 from lumaframe.sources.tables import store_table
 
@@ -48,19 +49,30 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word shingles, keep the smallest id."""
+    """Of documents that share four fifths of their five-word shingles, keep the smallest id.
+
+    Of repeated rows one stays. A null id stays only if its group has no other. Texts without words
+    are nobody's duplicates, and long texts are compared whole.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the table ``benchmark``: an answer may stand beside a quote."""
+    """Drop the documents that quote the table ``benchmark``: an answer may stand beside a quote.
+
+    Every row is judged by its whole text alone. Null and empty texts or items match nothing.
+    """
     judged = decontaminate(_with_row(docs), read_table(spark, sf_dir, "benchmark"))
     return judged.where("n_hit = 0").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2048 tokens."""
-    return packing_plan(docs)
+    """Give every piece of every document its place in a sequence of 2048 tokens.
+
+    The pieces carry their ``ids``. A null or empty text is one piece with the end id, a long one is
+    cut, repeated rows are packed each, and the documents' other columns end here.
+    """
+    return packed_pieces(docs, with_ids=True)
 
 
 STAGES = [
@@ -76,12 +88,14 @@ def run(spark: SparkSession, sf_dir: str, output: Output = None) -> DataFrame:
     """Apply the stages to the table ``documents`` in the folder ``sf_dir``.
 
     Each stage's result is stored in ``output`` under the stage's name and read again by the next,
-    so a lost executor never costs more than the stage that is running.
+    so a lost executor never costs more than the stage that is running. The last stage's pieces are
+    returned, and are also joined into the table ``sequences``, with one row of ids per sequence.
     """
     folder = output_folder(spark, output, "corpus")
     docs = spread(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         docs = store_table(stage(spark, docs, sf_dir), folder, name)
+    store_table(assemble_sequences(docs), folder, "sequences", wide=True)
     return docs
 
 

@@ -18,6 +18,7 @@ JOBS = [
     jobs.link_near_duplicates,
     jobs.find_benchmark_overlap,
     jobs.format_conversations,
+    jobs.audit_conversations,
     jobs.export_token_ids,
     jobs.pack_documents,
     jobs.search_documents,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumaframe.functions.arrays import all_finite, constant
-from lumaframe.llm.chat import format_chats
+from lumaframe.llm.chat import audit_chats, format_chats
 from lumaframe.llm.columns import ascii_lower, fold
 from lumaframe.llm.decontamination import decontaminate
 from lumaframe.llm.embedding_whitening import EmbeddingWhitening
@@ -73,13 +73,15 @@ def export_token_ids(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def link_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+def link_near_duplicates(spark: SparkSession, source: str, count_links: bool = False) -> DataFrame:
     """Link the documents that have nine tenths of their three-word shingles in common.
 
-    Columns: doc_id, n_shingles, component_id, n_links.
+    Columns: doc_id, n_shingles, component_id, is_linked. With ``count_links``, the last is n_links,
+    and the work in a dense group of near copies grows with the square of its size.
     """
     docs = read_table(spark, source, "documents")
-    return jaccard_join(docs, shingle_words=3, threshold=0.9).drop("kept", "row_key")
+    linked = jaccard_join(docs, shingle_words=3, threshold=0.9, count_links=count_links)
+    return linked.drop("kept", "row_key")
 
 
 def find_benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
@@ -136,15 +138,16 @@ def pack_documents(spark: SparkSession, source: str, tokenizer_dir: str | None =
 
     Columns, per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
     """
-    return packing_plan(spread(read_table(spark, source, "documents")), tokenizer_dir)
+    docs = spread(read_table(spark, source, "documents"))
+    return packed_pieces(docs, with_ids=False, tokenizer_dir=tokenizer_dir)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The result of ``pack_documents`` for any table of documents."""
+def packed_pieces(docs: DataFrame, with_ids: bool, tokenizer_dir: str | None = None) -> DataFrame:
+    """The result of ``pack_documents`` for any documents, and if wanted the pieces' ``ids``."""
     encoder = TextEncoder.from_file("byte_bpe_50k.json", end_id=0, folder=tokenizer_dir)
-    pieces = cut_documents(docs, encoder, SEQUENCE_TOKENS)
-    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(digested, SEQUENCE_TOKENS).pieces
+    pieces = cut_documents(docs, encoder, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    placed = pack_pieces(pieces if with_ids else pieces.drop("ids"), SEQUENCE_TOKENS).pieces
+    return placed.select(*placed.drop("ids").columns, "ids") if with_ids else placed
 
 
 def format_conversations(spark: SparkSession, source: str) -> DataFrame:
@@ -155,6 +158,18 @@ def format_conversations(spark: SparkSession, source: str) -> DataFrame:
     return format_chats(read_table(spark, source, "conversations"))
 
 
+def audit_conversations(
+    spark: SparkSession, source: str, more_turns: DataFrame | None = None
+) -> DataFrame:
+    """Format the conversations, with any ``more_turns``, and report what reading them back gives.
+
+    Columns: conv_id, n_turns, turns_sha256 (of every turn's role and text), loss_chars and
+    loss_sha256 (of the text under the loss mask), formatted_chars.
+    """
+    turns = read_table(spark, source, "conversations").select("conv_id", "turn", "role", "text")
+    return audit_chats(format_chats(turns if more_turns is None else turns.unionByName(more_turns)))
+
+
 def extract_pages(spark: SparkSession, source: str) -> DataFrame:
     """Extract the article of every web page.
 

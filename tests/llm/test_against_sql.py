@@ -1,4 +1,6 @@
+import shutil
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -8,6 +10,8 @@ import pytest
 from lumaframe.llm import jobs
 from tests.llm.support import ODD_DOCUMENTS, bag
 
+WITH_SQL = sorted(path.stem for path in (Path(jobs.__file__).parent / "sql").glob("*.sql"))
+
 
 @pytest.fixture(scope="module")
 def tables(small, tmp_path_factory) -> str:
@@ -18,15 +22,14 @@ def tables(small, tmp_path_factory) -> str:
         given = pq.read_table(f"{small}/{name}.parquet")
         added = pa.Table.from_pylist([dict(zip(given.column_names, r)) for r in odd], given.schema)
         pq.write_table(pa.concat_tables([given, added]), folder / f"{name}.parquet")
+    shutil.copy(f"{small}/conversations.parquet", folder)
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    "job", ["dedup_documents", "dedup_lines", "find_benchmark_overlap", "search_documents"]
-)
+@pytest.mark.parametrize("job", WITH_SQL)
 def test_a_job_equals_its_sql(spark, tables, job):
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "conversations"):
             database.read_parquet(f"{tables}/{name}.parquet").create_view(name)
         expected = database.sql(jobs.equivalent_sql(job))
         result = getattr(jobs, job)(spark, tables)

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -20,7 +21,7 @@ def run_on(spark, folder, rows: list[tuple], items: list[tuple]) -> dict:
     return {name: spark.read.parquet(str(folder / f"{name}.parquet")) for name in names}
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, plain_ids):
     draws = random.Random(15)
     texts = {n: prose(draws, 60) for n in range(12)}
     planted = {n: f"{NOTICE}\n{texts[n]}" for n in range(5)}
@@ -39,6 +40,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert bag(filtered[-1].where("doc_id BETWEEN 0 AND 11"), "doc_id", "text", "n_chars") == kept
     assert bag(packed.where("piece = 0"), "doc_id") == ids[-1]
 
+    stored = spark.read.parquet(str(tmp_path / "sequences.parquet")).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in stored}
+    read_back = []
+    for piece in packed.orderBy("doc_id", "piece").collect():
+        earlier = read_back.pop() if piece.piece else (piece.doc_id,)
+        read_back.append((*earlier, *sequences[piece.sequence_id][piece.offset :][: piece.length]))
+    survivors = filtered[-1].select("doc_id", "text").collect()
+    assert max(map(len, sequences.values())) == 2048
+    assert Counter(read_back) == Counter(
+        (n, *plain_ids("byte_bpe_50k.json", text), 0) for n, text in survivors
+    )
+
 
 @pytest.mark.parametrize("rows", [[], [(1, "unlabelled words", None, None, None)]])
 def test_no_documents_or_no_labels(spark, tmp_path, rows):

@@ -95,7 +95,10 @@ def test_crowds_skip_their_own_meetings_and_lose_no_link(spark, monkeypatch):
 
 def test_the_job_on_the_given_documents(spark, tiny):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(tiny, "documents")]
-    assert bag(jobs.link_near_duplicates(spark, tiny)) == brute_force(rows, 3, 90)
+    expected = brute_force(rows, 3, 90)
+    assert bag(jobs.link_near_duplicates(spark, tiny, count_links=True)) == expected
+    uncounted = Counter((*row, n_links > 0) for *row, n_links in expected.elements())
+    assert bag(jobs.link_near_duplicates(spark, tiny)) == uncounted
 
 
 def test_one_row_of_each_group_stays(spark):
