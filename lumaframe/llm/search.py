@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lumaframe.batches import Batches, chunks, map_batches
 from lumaframe.llm.columns import broadcast_if_small, text_or_empty
-from lumaframe.llm.signatures import BLOCK_SCHEMA, SignatureBlock, term_hashes
+from lumaframe.llm.signatures import BLOCK_SCHEMA, SignatureBlock
 from lumaframe.llm.words import (
     ASCII_SYMBOLS,
     CHUNK_BYTES,
@@ -30,6 +30,7 @@ from lumaframe.llm.words import (
     slices_within,
     split_words,
     text_column,
+    word_hashes,
 )
 from lumaframe.location import Location
 from lumaframe.operators.reduction import WAVES
@@ -100,7 +101,7 @@ class Ranking:
 
     def __init__(self, queries: Queries, formula: Bm25, top: int):
         self._queries, self._formula, self._top = queries, formula, top
-        self._hashes = term_hashes(queries.terms)[queries.entries]
+        self._hashes = word_hashes(queries.terms)[queries.entries]
         self._owners = owners(queries.bounds)
         self._bars = np.ones(len(queries.numbers), np.int64)
         self._best = pa.table(dict.fromkeys(["query", "doc_id", "score"], np.zeros(0, np.int64)))

@@ -13,9 +13,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from lumaframe.llm.words import Words, bounds_of, owners
+from lumaframe.llm.words import Words, bounds_of, owners, word_hashes
 
 LANES = 64
 BITS_PER_KEY = 10
@@ -61,7 +60,7 @@ class SignatureBlock:
         by_place = np.argsort(places[cells >> 32], kind="stable")
         entries, counts = (cells & 0xFFFFFFFF)[by_place], counts[by_place]
 
-        doc, hashes = owners(bounds_of(distinct[order])), term_hashes(coded.dictionary)[entries]
+        doc, hashes = owners(bounds_of(distinct[order])), word_hashes(coded.dictionary)[entries]
         signatures = _sign(doc, hashes, counts)
         lengths = np.diff(words.bounds)[order]
         described = doc_ids.take(order), lengths, coded.dictionary, distinct[order]
@@ -127,11 +126,6 @@ class SignatureBlock:
         return owners(bounds_of(self.distinct)).astype(np.int64) << 32 | self.entries
 
 
-def term_hashes(terms: pa.Array) -> np.ndarray:
-    packed = terms.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, packed), np.uint64, len(packed))
-
-
 def _sign(doc: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bands' widths and slices. A band is as wide as its fullest document needs."""
     keys = np.bincount(doc, np.searchsorted(LEVELS, counts, "right")).astype(np.int64)

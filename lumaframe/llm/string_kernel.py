@@ -1,87 +1,103 @@
-"""The gap-weighted subsequence kernel (Lodhi et al. 2002) between words and a set of landmarks."""
+"""The gap-weighted subsequence kernel (Lodhi et al. 2002) between short windows of running text.
+
+A window slides over a text byte by byte, so it spans words and needs no word boundaries. A letter
+that is inserted into a word lowers the weight of some of its subsequences, but loses few.
+
+Any weighted sum of kernels with landmarks is linear in the window's subsequences. It therefore
+folds into one table with a weight per subsequence, and costs the same for any number of landmarks.
+"""
 
 import itertools
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from lumaframe.llm.words import byte_lengths, owners, ranges, slices_within, utf8_bytes
+from lumaframe.llm.words import ranges
 
 # Subsequences have this many bytes, skip at most MAX_GAPS, and count DECAY less for each skip.
-LENGTH = 3
+LENGTH = 4
 MAX_GAPS = 2
 DECAY = 0.6
-# The normalised kernel is raised to this power, so that sharing a syllable counts for little.
-DEGREE = 2
+# A window has the subsequences that begin in its first STARTS bytes, unless on a PAD byte.
+STARTS = 8
+WINDOW = STARTS + LENGTH + MAX_GAPS - 1
+PAD = 0
+# Subsequences are told apart by a hash that takes this many values.
+CODES = 1 << 22
 
-_WORD_BYTES_AT_ONCE = 1 << 13
+_STEPS = [(0, *steps) for steps in itertools.combinations(range(1, LENGTH + MAX_GAPS), LENGTH - 1)]
+_ODD_MULTIPLIER = np.uint32(0x9E3779B1)
+_BYTES_AT_ONCE = 1 << 15
+_WINDOWS_AT_ONCE = 512
 
 
 class SubsequenceKernel:
-    """Compares words with ``landmarks`` by their common subsequences, word boundaries included.
-
-    A letter that is inserted into a word lowers the weight of some subsequences, but loses few.
-    A similarity below its landmark's entry in ``floors`` counts as none.
-    """
+    """Compares windows, given as rows of ``WINDOW`` bytes, with a fixed set of ``landmarks``."""
 
-    def __init__(self, landmarks: list[str], floors: np.ndarray | float = 0.0):
-        self.landmarks, self._floors = landmarks, floors
-        landmark, codes, weights = subsequences(pa.array(landmarks, pa.string()))
+    def __init__(self, landmarks: np.ndarray):
+        self.landmarks = landmarks
+        landmark, codes, weights = subsequences(landmarks)
         order = np.argsort(codes, kind="stable")
-        self._landmark, self._weights = landmark[order], weights[order]
-        # The last entry lies beyond all codes, so that every search ends at an entry.
-        ended = np.append(codes[order], 256**LENGTH)
-        self._codes, self._starts, self._sizes = np.unique(ended, True, return_counts=True)
-
-    def times(self, words: pa.Array, factors: np.ndarray) -> np.ndarray:
-        """The kernel matrix of words by landmarks, times ``factors``, in bounded memory."""
-        product = np.zeros((len(words), *factors.shape[1:]))
-        for part in slices_within(byte_lengths(words), _WORD_BYTES_AT_ONCE):
-            product[part] = self._matrix(words[part]) @ factors
-        return product
-
-    def rows(self, words: pa.Array) -> Iterator[np.ndarray]:
-        """The kernel matrix of words by landmarks, row by row."""
-        for part in slices_within(byte_lengths(words), _WORD_BYTES_AT_ONCE):
-            yield from self._matrix(words[part])
+        self._landmark, self._codes, self._weights = landmark[order], codes[order], weights[order]
 
-    def nystrom_map(self) -> np.ndarray:
-        """The factors that give words features whose inner products approximate the kernel."""
-        gram = self._matrix(pa.array(self.landmarks, pa.string()))
-        values, vectors = np.linalg.eigh(gram)
-        stable = values > 1e-6
-        return vectors[:, stable] / np.sqrt(values[stable])
-
-    def _matrix(self, words: pa.Array) -> np.ndarray:
-        word, codes, weights = subsequences(words)
-        places = np.searchsorted(self._codes, codes)
-        sizes = np.where(self._codes[places] == codes, self._sizes[places], 0)
-        matches, n = ranges(self._starts[places], sizes), len(self.landmarks)
-        cells = np.repeat(word * n, sizes) + self._landmark[matches]
-        terms = np.repeat(weights, sizes) * self._weights[matches]
-        matrix = np.bincount(cells, terms, len(words) * n).reshape(len(words), n) ** DEGREE
-        if np.any(self._floors):
-            matrix[matrix < self._floors] = 0
+    def matrix(self, windows: np.ndarray) -> np.ndarray:
+        """The kernel of every window with every landmark."""
+        count = len(self.landmarks)
+        matrix = np.zeros((len(windows), count), np.float32)
+        for start in range(0, len(windows), _WINDOWS_AT_ONCE):
+            part = matrix[start : start + _WINDOWS_AT_ONCE]
+            window, codes, weights = subsequences(windows[start : start + _WINDOWS_AT_ONCE])
+            firsts, ends = (np.searchsorted(self._codes, codes, side) for side in ("left", "right"))
+            matches = ranges(firsts, ends - firsts)
+            cells = np.repeat(window * count, ends - firsts) + self._landmark[matches]
+            terms = np.repeat(weights, ends - firsts) * self._weights[matches]
+            part[:] = np.bincount(cells, terms, part.size).reshape(part.shape)
         return matrix
 
+    def nystrom_map(self) -> np.ndarray:
+        """Turns rows of ``matrix`` into features whose inner products approximate the kernel."""
+        values, vectors = np.linalg.eigh(self.matrix(self.landmarks).astype(np.float64))
+        stable = values > 1e-4
+        return (vectors[:, stable] / np.sqrt(values[stable])).astype(np.float32)
+
+    def table(self, factors: np.ndarray) -> np.ndarray:
+        """The weights with which ``slide`` gives every window's ``matrix`` row times ``factors``."""
+        codes, places = np.unique(self._codes, return_inverse=True)
+        table = np.zeros(CODES, np.float32)
+        table[codes] = np.bincount(places, self._weights * factors[self._landmark])
+        return table
+
+
+def slide(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """For the window at every place in ``data``, its subsequences summed with their weights."""
+    sums = np.empty(len(data) - WINDOW + 1, np.float32)
+    for start in range(0, len(sums), _BYTES_AT_ONCE):
+        part = sums[start : start + _BYTES_AT_ONCE]
+        coded = coded_subsequences(data[start : start + len(part) + WINDOW - 1])
+        at_starts = sum(table.take(codes) * weight for codes, weight in coded)
+        part[:] = sum(at_starts[lag : lag + len(part)] for lag in range(STARTS))
+    return sums
+
+
+def coded_subsequences(data: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+    """For each way to place the gaps: the code at every start along the last axis, and its weight.
+
+    The code is 0 where the start is padding. No table gives that code a weight.
+    """
+    letters, count = data.astype(np.uint32), data.shape[-1] - (WINDOW - STARTS)
+    mixer = (letters[..., :count] != PAD) * _ODD_MULTIPLIER
+    for steps in _STEPS:
+        key = letters[..., :count].copy()
+        for step in steps[1:]:
+            key <<= 8
+            key |= letters[..., step : step + count]
+        key *= mixer
+        key >>= 33 - CODES.bit_length()
+        yield key, DECAY ** (steps[-1] + 1 - LENGTH)
+
 
-def subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every word's distinct subsequences: its number, their bytes, and weights of unit norm."""
-    data, bounds = utf8_bytes(pc.binary_join_element_wise(" ", words, " ", ""))
-    word, letters = owners(bounds).astype(np.int64), data.astype(np.int64)
-    room = bounds[1:][word] - np.arange(len(data))
-    keys = []
-    for steps in itertools.combinations(range(1, LENGTH + MAX_GAPS), LENGTH - 1):
-        starts = np.flatnonzero(room > steps[-1])
-        key = word[starts]
-        for step in (0, *steps):
-            key = key << 8 | letters[starts + step]
-        keys.append(key << 8 | steps[-1] + 1 - LENGTH)
-    keys = np.sort(np.concatenate(keys))
-    firsts = np.flatnonzero(np.diff(keys >> 8, prepend=-1))
-    weights = np.add.reduceat((DECAY ** np.arange(MAX_GAPS + 1))[keys & 255], firsts)
-    distinct = keys[firsts] >> 8
-    word, codes = distinct >> 8 * LENGTH, distinct & (256**LENGTH - 1)
-    return word, codes, weights / np.sqrt(np.bincount(word, weights**2))[word]
+def subsequences(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All subsequences of these windows: the window's number, their code and their weight."""
+    codes, weights = map(np.array, zip(*coded_subsequences(windows)))
+    window, way, start = np.nonzero(codes.swapaxes(0, 1))
+    return window, codes[way, window, start], weights[way]

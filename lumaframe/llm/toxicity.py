@@ -1,119 +1,102 @@
 """Toxicity scores from an SVM with a subsequence kernel, approximated on Nyström landmarks.
 
-The SVM learns from sentences. One word makes a sentence toxic, so each sentence is represented by
-its most offensive word, its witness, as in the multiple-instance SVM of Andrews et al. (2002).
-The kernel carries what it learns over to words with inserted, doubled or missing letters.
-Landmarks cannot express a word that resembles none of them. So if the toxic witnesses don't all
-fit among them, every witness adds a sparse feature: the kernel with it, for the words near it.
+The SVM learns from labelled sentences. One phrase makes a sentence toxic, so a sentence's margin
+is that of its worst window, as in the multiple-instance SVM of Andrews et al. (2002). Windows span
+words, and the kernel carries what is learned over to inserted, doubled or missing letters. The
+model has a fixed number of landmarks, and scoring costs the same for every byte.
 """
 
-from __future__ import annotations
-
-import math
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumaframe.llm.columns import broadcast_if_small, text_or_empty
-from lumaframe.llm.learning import Example, bounded_sample, fit_svm, logistic
-from lumaframe.llm.string_kernel import SubsequenceKernel
-from lumaframe.llm.words import (
-    ASCII_NON_LETTERS,
-    WHITE_SPACE,
-    WordMemo,
-    bounds_of,
-    cut_bytes,
-    is_among,
-    owners,
-    split_words,
-    text_column,
-    utf8_bytes,
-)
-from lumaframe.runtime import cores, materialize
-
-# Clean sentences with different witnesses that each pass adds to the SVM's examples.
-HARD_EXAMPLES = 2_000
-# Sentences of each toxic text that are taken for toxic at the start.
-SEEDS_PER_TEXT = 2
-# Places at which each toxic witness is shown with a letter inserted, and the weight of each.
-MISSPELLINGS = 10
-MISSPELLING_WEIGHT = 0.1
-# A word is near a witness if their kernel is at least this.
-NEAR = 0.1
-
-_SENTENCE_END = r"(?<=\p{L}{2}[.!?])\s+|\n"
-_INSERTED = bytes(set(ASCII_NON_LETTERS) - set(WHITE_SPACE))
-_READING = "witness string, margin double, evidence double, n_words bigint"
+from lumaframe.batches import with_fields
+from lumaframe.llm.columns import text_or_empty
+from lumaframe.llm.learning import logistic
+from lumaframe.llm.passages import Passages
+from lumaframe.llm.sentence_labels import label_sentences, sample_texts
+from lumaframe.llm.string_kernel import STARTS, WINDOW, SubsequenceKernel, slide
+from lumaframe.llm.words import text_column
+
+# One sampled text in this many is kept from the SVM, to calibrate its scores on.
+CALIBRATION_FOLDS = 5
+# The cost of an error on a made-up misspelling, and on the empty window; a real example's is 1.
+MISSPELLING_COST = 0.3
+EMPTY_COST = 1_000
+# A passage counts as evidence from this margin on, and fully from a margin of 1.
+SUSPECT_MARGIN = -0.5
+
+# The calibration that holds until the texts speak against it: one offensive passage suffices.
+_PRIOR = np.array([-3.0, 3.0, 0.0])
+_PRIOR_STRENGTH = 0.3
+# The constant feature. The larger it is, the less the bias is penalised.
+_INTERCEPT = 5.0
+_MAX_NEWTON_STEPS = 30
+_CALIBRATION_STEPS = 100
 
 
 @dataclass(frozen=True)
-class Witness:
-    """A word that stands for its sentences, and how many toxic and clean texts have it."""
-
-    word: str
-    n_toxic: int
-    n_clean: int
-
-    @property
-    def is_particular(self) -> bool:
-        return self.n_toxic > self.n_clean + 1
-
+class WindowSvm:
+    """Gives a window a margin: its kernels with the ``landmarks`` times ``factors``, plus ``bias``.
 
-@dataclass(frozen=True)
-class WordSvm:
-    """Gives a word a margin: 1 or more is offensive, -1 or less is harmless."""
+    A margin of 1 or more is offensive, and one of -1 or less is harmless.
+    """
 
-    kernel: SubsequenceKernel
+    landmarks: np.ndarray
     factors: np.ndarray
     bias: float
 
-    def margins(self, words: pa.Array) -> pa.Array:
-        return pa.array(self.kernel.times(words, self.factors) + self.bias, pa.float32())
+    def worst_window(self, sentence: Column) -> Column:
+        """The sentence's ``margin``, and the first ``window`` that has it."""
+
+        def find_worst(sentences: pa.Array) -> dict:
+            sums, windows = Passages.of(sentences).worst_windows(self._table)
+            return {"margin": sums.astype(np.float64) + self.bias, "window": windows}
+
+        return text_column(find_worst, "margin double, window binary", sentence)
 
     def read(self, text: Column) -> Column:
-        """The text's ``witness`` with its ``margin``, the ``evidence`` of all words, ``n_words``.
+        """The text's ``n_words``, and its ``evidence``: how many offensive passages it has.
 
-        The evidence counts the offensive words, and those near the boundary in part.
+        A passage is a run of suspect windows, and is as offensive as the worst of them.
         """
-        shared = SparkSession.active().sparkContext.broadcast(self)
-
-        def read_words(texts: pa.Array) -> dict:
-            words, bounds = plain_words(texts)
-            svm, row = shared.value, owners(bounds)
-            margins = svm.memo.apply(svm.margins, words).to_numpy()
-            highest, witness = np.full(len(texts), -np.inf, np.float32), np.full(len(texts), -1)
-            np.maximum.at(highest, row, margins)
-            tops = np.flatnonzero(margins == highest[row])
-            witness[row[tops]] = tops
-            evidence = np.bincount(row, np.clip(margins + 0.7, 0, 1) ** 2, len(texts))
-            return {
-                "witness": words.take(pa.array(witness, mask=witness < 0)),
-                "margin": highest.astype(np.float64),
-                "evidence": evidence.astype(np.float64),
-                "n_words": np.diff(bounds),
-            }
-
-        return text_column(read_words, _READING, text)
+
+        def read_windows(texts: pa.Array) -> dict:
+            passages = Passages.of(texts)
+            sums = slide(self._table, passages.data)
+            suspects = np.flatnonzero(sums > SUSPECT_MARGIN - self.bias)
+            owner = np.searchsorted(passages.bounds, suspects, "right") - 1
+            inside = suspects < passages.bounds[owner + 1] - WINDOW
+            suspects, owner = suspects[inside], owner[inside]
+            firsts = np.flatnonzero(np.diff(suspects, prepend=-STARTS) > STARTS // 2)
+            peaks = np.maximum.reduceat(sums[suspects], firsts) + self.bias
+            shares = np.interp(peaks, [SUSPECT_MARGIN, 1], [0, 1]) ** 2
+            evidence = np.bincount(owner[firsts], shares, len(texts)).astype(np.float64)
+            return {"evidence": evidence, "n_words": np.diff(passages.word_bounds)}
+
+        return text_column(read_windows, "evidence double, n_words bigint", text)
 
     @cached_property
-    def memo(self) -> WordMemo:
-        return WordMemo(pa.float32(), max_bytes=16 << 20)
+    def _table(self) -> np.ndarray:
+        return SubsequenceKernel(self.landmarks).table(self.factors)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The SVM, and a logistic curve from its reading of a whole text to a probability."""
 
-    svm: WordSvm
+    svm: WindowSvm
     calibration: list[float]
 
     def score(self, text: str = "text") -> Column:
-        """The probability that the whole text is toxic; 0 if it is null or has no words."""
+        """The probability that the whole text is toxic; 0 if it is null or has no words.
+
+        Texts of any length are read to their end, and equal texts get equal scores.
+        """
         reading = self.svm.read(text_or_empty(text))
         logit = sum(factor * sign for factor, sign in zip(self.calibration, _signs(reading)))
         return F.when(reading["n_words"] > 0, 1 / (1 + F.exp(-logit))).otherwise(0.0)
@@ -123,160 +106,128 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     texts_per_label: int = 3_000,
-    landmarks: int = 256,
-    passes: int = 2,
+    landmarks: int = 512,
+    sentences_per_pass: int = 2_000,
+    passes: int = 3,
 ) -> ToxicityModel:
     """Learn from at most ``texts_per_label`` toxic and as many clean documents or sentences.
 
-    ``labels`` has ``doc_id`` and ``toxic``, 1 or 0. All sentences of a clean text are clean. In a
-    toxic text, a sentence is toxic if its witness is particular to toxic texts. Each of the
-    ``passes`` reads all sentences with the SVM so far, and fits it again with those that look
-    worst. Every toxic witness is trained on; ``landmarks`` bounds only the dense features. Spark
-    does the reading; only the sample's witnesses reach the application.
+    ``labels`` has ``doc_id`` and ``toxic``, 1 or 0; ``sentence_labels`` hands them down to the
+    sentences. The SVM is fitted on at most ``sentences_per_pass`` toxic sentences, spread evenly
+    over as many cues at most. Each of the ``passes`` has Spark read all clean sentences with the
+    SVM so far, and adds that many of those that look worst. Only their windows reach the
+    application. The model never has more than ``landmarks`` kernel columns. A fifth of the sample
+    is kept from the SVM, and calibrates the scores.
 
     Null labels, null ids and labels without a document teach nothing. An id with both labels is
-    toxic, and of its texts one is used. Without toxic examples, all scores are low. Other
-    columns are ignored, and either table may be empty.
+    toxic, and of its texts the first in sort order is used. Copies and near copies count once.
+    Windows with equal margins go by their bytes, so the rows' order changes nothing. Without
+    evidence of any insult, all scores are low. Other columns are ignored, and either table may be
+    empty.
     """
-    texts = _labelled_texts(docs, labels, texts_per_label)
-    sentence = F.explode(F.split("text", _SENTENCE_END)).alias("sentence")
-    sentences = texts.select("doc_id", "toxic", sentence)
-    uses = materialize(_word_uses(sentences))
-    tallies = [F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean")]
-    counts = materialize(uses.groupBy("word").agg(*tallies))
-    toxic, clean = _seed_witnesses(uses, counts), []
-
-    # At first, a word is as bad as it resembles the seeds, but none is known to be offensive.
-    factors = np.array([witness.n_toxic for witness in toxic], float)
-    svm = WordSvm(SubsequenceKernel([w.word for w in toxic]), factors / (2 * factors.sum()), -1.0)
-    for _ in range(passes if toxic else 0):
-        worst = _worst_sentences(sentences, counts, svm)
-        found = [w for w, margin in worst.items() if w.is_particular and margin > -0.5]
-        toxic = list(dict.fromkeys(toxic + found))
-        clean = list(dict.fromkeys([w for w in worst if w.n_clean > w.n_toxic] + clean))
-        svm = _fit_word_svm(toxic, clean, landmarks)
-    return ToxicityModel(svm, _calibrate(texts, svm))
-
-
-def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts' words in lower case and without disguises, and the texts' bounds among them.
-
-    ASCII digits and punctuation vanish, and letters that stand one by one are joined: both
-    ``I.d*iot`` and ``i d i o t`` become ``idiot``.
-    """
-    data, bounds = utf8_bytes(pc.utf8_lower(texts))
-    inserted = np.flatnonzero(is_among(data, _INSERTED))
-    letters = cut_bytes(np.delete(data, inserted), bounds - np.searchsorted(inserted, bounds))
-    words = split_words(letters, WHITE_SPACE)
-
-    alone = pc.utf8_length(words.strings).to_numpy() == 1
-    is_cut = np.ones(len(alone) + 1, bool)
-    is_cut[1:-1] = ~(alone[1:] & alone[:-1])
-    is_cut[words.bounds] = True
-    data, cuts = utf8_bytes(words.strings)
-    return cut_bytes(data, cuts[is_cut]), bounds_of(is_cut)[words.bounds]
-
+    if min(texts_per_label, landmarks - 1, sentences_per_pass, passes) < 1:
+        raise ValueError("sizes must be positive, and there must be two landmarks at least")
+    texts = sample_texts(docs, labels, texts_per_label)
+    is_unseen = F.pmod(F.hash("doc_id"), CALIBRATION_FOLDS) == 0
+    sentences = label_sentences(texts.where(~is_unseen), max_cues=sentences_per_pass)
+    toxic = _toxic_windows(sentences.where("toxic"), sentences_per_pass)
+
+    # At first, a window is as bad as it resembles the toxic ones.
+    seeds, clean = toxic[:landmarks], toxic[:0]
+    svm = WindowSvm(seeds, np.ones(len(seeds)), -1.0)
+    if not len(toxic):
+        return ToxicityModel(svm, [-10.0])
+    for _ in range(passes):
+        hardest = _hardest_windows(sentences.where("NOT toxic"), svm, sentences_per_pass)
+        clean = np.unique(np.concatenate([clean, hardest]), axis=0)
+        svm = _fit_svm(toxic, clean, landmarks, misspellings=sentences_per_pass)
+    return ToxicityModel(svm, _calibrate(texts.where(is_unseen), svm))
+
+
+def _toxic_windows(sentences: DataFrame, limit: int) -> np.ndarray:
+    """Distinct witnesses, for which the cues take turns."""
+    witnesses = sentences.groupBy(F.col("witness").alias("window")).agg(F.min("cue").alias("cue"))
+    turn = F.row_number().over(Window.partitionBy("cue").orderBy(F.xxhash64("window")))
+    return _collect_windows(witnesses.withColumn("turn", turn).orderBy("turn", "cue").limit(limit))
+
+
+def _hardest_windows(sentences: DataFrame, svm: WindowSvm, limit: int) -> np.ndarray:
+    worst = with_fields(sentences, svm.worst_window(F.col("sentence"))).select("margin", "window")
+    return _collect_windows(worst.distinct().orderBy(F.desc("margin"), "window").limit(limit))
+
+
+def _collect_windows(rows: DataFrame) -> np.ndarray:
+    joined = b"".join(row.window for row in rows.collect())
+    return np.frombuffer(joined, np.uint8).reshape(-1, WINDOW)
+
+
+def _fit_svm(toxic: np.ndarray, clean: np.ndarray, landmarks: int, misspellings: int) -> WindowSvm:
+    """Two thirds of the landmarks are toxic windows. The others tell near misses from them."""
+    random = np.random.default_rng(0)
+    chosen = np.concatenate([toxic[: landmarks * 2 // 3], random.permutation(clean)])[:landmarks]
+    originals, place = toxic[np.arange(misspellings) % len(toxic)], np.arange(WINDOW)
+    gap = random.integers(2, STARTS, (misspellings, 1))
+    misspelt = np.take_along_axis(originals, place - (place > gap), axis=1)
+    misspelt[place == gap] = ord("_")
+    # The empty window resembles no landmark. Nor do the texts of other scripts, and all are clean.
+    kinds = [toxic, misspelt, clean, np.zeros((1, WINDOW), np.uint8)]
+    signs = np.repeat([1, 1, -1, -1], [*map(len, kinds)])
+    costs = np.repeat([1, MISSPELLING_COST, 1, EMPTY_COST], [*map(len, kinds)])
+
+    kernel = SubsequenceKernel(chosen)
+    to_features = kernel.nystrom_map()
+    weights, bias = _squared_hinge(kernel.matrix(np.concatenate(kinds)) @ to_features, signs, costs)
+    return WindowSvm(chosen, to_features @ weights, bias)
+
+
+def _squared_hinge(
+    features: np.ndarray, signs: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """A linear SVM by Newton's method: least squares on the rows inside the margin, until stable."""
+    roots = np.sqrt(costs, dtype=np.float32)
+    rows = np.pad(features, ((0, 0), (0, 1)), constant_values=_INTERCEPT)
+    rows *= (signs * roots)[:, None]
+    inside = np.ones(len(rows), bool)
+    for _ in range(_MAX_NEWTON_STEPS):
+        active = rows[inside]
+        curvature = active.T @ active + np.eye(rows.shape[1]) / 2
+        weights = np.linalg.solve(curvature, roots[inside] @ active)
+        before, inside = inside, rows @ weights.astype(np.float32) < roots
+        if np.array_equal(before, inside):
+            break
+    return weights[:-1], float(weights[-1] * _INTERCEPT)
 
-def _labelled_texts(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """The sample. It is drawn from the ids, so no other text is shuffled."""
-    known = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    verdicts = known.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
-    sample = materialize(bounded_sample(verdicts, "toxic", "doc_id", size))
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    chosen = texts.join(broadcast_if_small(sample, row_bytes=32), "doc_id")
-    texts = chosen.groupBy("doc_id", "toxic", "population").agg(F.min("text").alias("text"))
-    return materialize(texts.repartition(cores(docs.sparkSession)))
-
-
-def _word_uses(sentences: DataFrame) -> DataFrame:
-    """Every ``word`` of every text, once."""
-
-    def word_lists(texts: pa.Array) -> pa.Array:
-        words, bounds = plain_words(texts)
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), words)
-
-    words = text_column(word_lists, "array<string>", F.col("sentence"))
-    return sentences.select("doc_id", "toxic", F.explode(words).alias("word")).distinct()
 
+def _signs(reading: Column) -> list[Column]:
+    """What the probability depends on. Beyond a hundred words, a text may need more evidence."""
+    return [F.lit(1.0), F.log1p(4 * reading["evidence"]), F.log1p(reading["n_words"] / 100)]
 
-def _seed_witnesses(uses: DataFrame, counts: DataFrame) -> list[Witness]:
-    """Each toxic text names its words that are most particular to toxic texts; these lead.
 
-    A word that is far less particular than the text's first is there by chance, and isn't named.
-    """
-    suspicion = F.col("n_toxic") / (F.col("n_clean") + 1)
-    by_suspicion = Window.partitionBy("doc_id").orderBy(suspicion.desc(), "word")
-    is_named = F.row_number().over(by_suspicion) <= SEEDS_PER_TEXT
-    is_named &= 2 * suspicion >= F.max(suspicion).over(by_suspicion)
-    suspects = uses.where("toxic").join(counts.where(suspicion > 1), "word")
-    votes = suspects.withColumn("named", is_named).where("named").groupBy(counts.columns).count()
-    leading = votes.orderBy(F.desc("count"), "word").drop("count")
-    return [Witness(*row) for row in leading.collect()]
+def _calibrate(texts: DataFrame, svm: WindowSvm) -> list[float]:
+    signs = F.array(*_signs(svm.read(F.col("text"))))
+    if not (sample := sorted(texts.select("doc_id", signs, "toxic", "weight").collect())):
+        return _PRIOR.tolist()
+    _, inputs, labels, weights = map(np.array, zip(*sample))
+    return _fit_curve(inputs, labels, weights / weights.mean()).tolist()
 
 
-def _worst_sentences(sentences: DataFrame, counts: DataFrame, svm: WordSvm) -> dict[Witness, float]:
-    """The witnesses and margins of the sentences that ``svm`` finds worst, the worst first.
+def _fit_curve(inputs: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression that allows for wrong labels, by expectation maximisation.
 
-    These are all that are particular to toxic texts, and the hardest of the clean ones.
+    A plain fit would flatten the curve to account for them, and pass texts with a single insult.
     """
-    readings = materialize(sentences.select(svm.read(F.col("sentence")).alias("reading")))
-    word = F.col("reading.witness").alias("word")
-    witnesses = readings.groupBy(word).agg(F.max("reading.margin").alias("margin"))
-    counted, order = counts.join(witnesses, "word"), [F.desc("margin"), "word"]
-    hardest = counted.where("n_clean > n_toxic").orderBy(order).limit(HARD_EXAMPLES)
-    worst = counted.where("n_toxic > n_clean + 1").union(hardest).orderBy(order)
-    return {Witness(*witness): margin for *witness, margin in worst.collect()}
-
-
-def _fit_word_svm(toxic: list[Witness], clean: list[Witness], landmarks: int) -> WordSvm:
-    """Fit on witnesses, weighted by their texts. The leading ones of each kind are landmarks."""
-    examples = [(witness.word, -1, witness.n_clean) for witness in clean]
-    # The empty word resembles no landmark. So do the words of other languages, and all are clean.
-    examples.append(("", -1, sum(witness.n_toxic for witness in toxic)))
-    for word, weight, _ in map(astuple, toxic):
-        places = range(1, len(word), math.ceil(len(word) / MISSPELLINGS))
-        examples.append((word, 1, weight))
-        examples += [(f"{word[:at]}_{word[at:]}", 1, weight * MISSPELLING_WEIGHT) for at in places]
-    words, signs, costs = zip(*examples)
-
-    leading = toxic[: landmarks * 3 // 4]
-    dense = [witness.word for witness in leading + clean][:landmarks]
-    sparse = [witness.word for witness in toxic + clean] if len(leading) < len(toxic) else []
-    to_features = SubsequenceKernel(dense).nystrom_map()
-    n_dense, rank = to_features.shape
-    floors = np.repeat([0.0, NEAR], [n_dense, len(sparse)])
-    kernel = SubsequenceKernel(dense + sparse, floors)
-
-    def features_of(row: np.ndarray) -> Example:
-        values = np.append(row[:n_dense] @ to_features, row[n_dense:])
-        places = np.flatnonzero(values).astype(np.int32)
-        return places, values[places]
-
-    features = [*map(features_of, kernel.rows(pa.array(words)))]
-    # Among so many examples, the empty word alone is too slow to pull the bias down to harmless.
-    width, bias = rank + len(sparse), -1.0 if sparse else None
-    weights, bias = fit_svm(features, np.array(signs), np.array(costs), width, fixed_bias=bias)
-    return WordSvm(kernel, np.append(to_features @ weights[:rank], weights[rank:]), bias)
-
-
-def _signs(reading: Column) -> list[Column]:
-    """What the probability depends on. Beyond a hundred words, a text needs more evidence."""
-    return [F.lit(1.0), F.log1p(4 * reading["evidence"]), F.log1p(reading["n_words"] / 100)]
-
-
-def _calibrate(texts: DataFrame, svm: WordSvm) -> list[float]:
-    """Ridge logistic regression by Newton steps, with the labels weighted as in the whole table."""
-    signs = _signs(svm.read(F.col("text")))
-    sample = sorted(texts.select("doc_id", "toxic", "population", F.array(*signs)).collect())
-    if not any(row.toxic for row in sample):
-        return [-10.0]
-    _, toxic, population, inputs = map(np.array, zip(*sample))
-    shares = population / np.where(toxic, toxic.sum(), (~toxic).sum())
-    shares, factors = shares / shares.mean(), np.zeros(len(signs))
-    ridge = np.diag([0.01] + [0.3] * (len(signs) - 1))
-    for _ in range(25):
+    factors, ridge = _PRIOR.copy(), _PRIOR_STRENGTH * np.eye(len(_PRIOR))
+    missed = invented = 0.02
+    for _ in range(_CALIBRATION_STEPS):
         likely = logistic(inputs @ factors)
-        slope = inputs.T @ (shares * (likely - toxic)) + ridge @ factors
+        if_toxic = likely * np.where(labels, 1 - missed, missed)
+        toxic = if_toxic / (if_toxic + (1 - likely) * np.where(labels, invented, 1 - invented))
+        missed, invented = (
+            (shares @ (side * is_wrong) + 0.1) / (shares @ side + 5)
+            for side, is_wrong in ((toxic, ~labels), (1 - toxic, labels))
+        )
+        slope = inputs.T @ (shares * (likely - toxic)) + ridge @ (factors - _PRIOR)
         curvature = inputs.T * (shares * likely * (1 - likely)) @ inputs + ridge
-        factors -= np.linalg.solve(curvature, slope)
-    return factors.tolist()
+        step = np.linalg.solve(curvature, slope)
+        factors -= step / max(1, np.abs(step).max())
+    return factors

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, SparkSession
 
 from lumaframe.batches import arrow_column, to_column
@@ -98,6 +99,12 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     return Words(strings, np.searchsorted(starts, text_bounds), starts, ends)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """64 bits per word that are the same in every process."""
+    packed = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, packed), np.uint64, len(packed))
+
+
 def keep_batches_small(spark: SparkSession) -> None:
     """Have Spark hand texts to Python about a chunk at a time, unless the session says otherwise.
 

@@ -9,8 +9,8 @@ import pytest
 
 from lumaframe.llm import signatures
 from lumaframe.llm.search import Bm25, Queries, Ranking, SignatureIndex
-from lumaframe.llm.signatures import LEVELS, SignatureBlock, term_hashes
-from lumaframe.llm.words import ASCII_SYMBOLS, split_words
+from lumaframe.llm.signatures import LEVELS, SignatureBlock
+from lumaframe.llm.words import ASCII_SYMBOLS, split_words, word_hashes
 from lumaframe.location import Location
 from tests.llm.support import (
     LONG_TEXT,
@@ -121,7 +121,7 @@ def test_signatures_never_miss_a_term_and_rarely_invent_one():
     block, terms = block_of(texts), [f"w{n}" for n in range(1, 600)]
     docs = [term_counts(texts[n]) for n in block.doc_ids.to_pylist()]
     counts = np.array([[doc[term] for doc in docs] for term in terms])
-    for level, marked in zip(LEVELS, block.may_reach(term_hashes(pa.array(terms)))):
+    for level, marked in zip(LEVELS, block.may_reach(word_hashes(pa.array(terms)))):
         assert marked[counts >= level].all() and marked[counts < level].mean() < 0.02
 
 

@@ -7,11 +7,14 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lumaframe.llm import jobs
-from lumaframe.llm.string_kernel import DECAY, DEGREE, LENGTH, MAX_GAPS, SubsequenceKernel
-from lumaframe.llm.toxicity import fit_toxicity_model, plain_words
-from tests.llm.support import ODD_DOCUMENTS, documents, invented_word, plan_of
+from lumaframe.llm.columns import fold
+from lumaframe.llm.passages import plain_words
+from lumaframe.llm.string_kernel import DECAY, LENGTH, MAX_GAPS, STARTS, WINDOW, SubsequenceKernel
+from lumaframe.llm.toxicity import fit_toxicity_model
+from tests.llm.support import ODD_DOCUMENTS, bag, documents, invented_word, plan_of
 from tests.support.tables import read_rows, rows_of, same
 
 # The sentences are made up: invented words, among which the toxic ones have one mild insult.
@@ -31,10 +34,29 @@ def labels_of(spark, rows: list[tuple]):
 
 def scores_of(spark, model, texts: list[str | None]) -> list[float]:
     scored = documents(spark, list(enumerate(texts))).select("doc_id", model.score().alias("score"))
-    assert plan_of(scored).count("read_words(") == 1
+    assert plan_of(scored).count("read_windows(") == 1
     return [score for _, score in sorted(scored.collect())]
 
 
+def kernel_features(window: bytes) -> Counter:
+    weights = Counter()
+    for places in itertools.combinations(range(WINDOW), LENGTH):
+        gaps = places[-1] - places[0] + 1 - LENGTH
+        if gaps <= MAX_GAPS and places[0] < STARTS and window[places[0]]:
+            weights[bytes(window[place] for place in places)] += DECAY**gaps
+    return weights
+
+
+def kernel_by_definition(windows: list[bytes], landmarks: list[bytes]) -> np.ndarray:
+    ones, others = ([kernel_features(window) for window in side] for side in (windows, landmarks))
+    return np.array([[sum(a[k] * b[k] for k in a.keys() & b.keys()) for b in others] for a in ones])
+
+
+def fitted_on(spark, toxic: list[str], clean: list[str], **settings):
+    labels = labels_of(spark, [(n, int(n < len(toxic))) for n in range(len(toxic + clean))])
+    return fit_toxicity_model(documents(spark, list(enumerate(toxic + clean))), labels, **settings)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     draws = random.Random(11)
@@ -52,15 +74,14 @@ def test_disguised_insults_are_caught_and_clean_sentences_left_alone(spark, mode
     assert max(scores_of(spark, model, [sentence(draws) for _ in range(200)])) < 0.3
 
 
-def test_more_unrelated_insults_than_landmarks_are_all_learned(spark):
+def test_hundreds_of_unrelated_insults_are_learned_within_the_landmarks(spark):
     # The insults are made up for the test: random letters, so that none resembles another.
     draws = random.Random(14)
     insults = ["".join(draws.choices(string.ascii_lowercase, k=9)) for _ in range(500)]
-    # Every toxic text has a clean twin, so that only the insults are particular to toxic texts.
-    clean = [sentence(draws) for _ in range(3_000)]
-    texts = [f"{word} {twin}" for word, twin in zip(insults * 3, clean)] + clean
-    labels = labels_of(spark, [(n, int(n < 1_500)) for n in range(len(texts))])
-    model = fit_toxicity_model(documents(spark, list(enumerate(texts))), labels)
+    toxic = [sentence(draws, word, words=3) for word in insults * 16]
+    clean = [sentence(draws) for _ in range(16_000)]
+    model = fitted_on(spark, toxic, clean, texts_per_label=16_000, landmarks=800, passes=1)
+    assert len(model.svm.landmarks) == len(model.svm.factors) == 800
     assert min(scores_of(spark, model, [sentence(draws, word) for word in insults])) >= 0.7
     doubled = [sentence(draws, word[:5] + word[4:]) for word in insults]
     assert np.mean(np.array(scores_of(spark, model, doubled)) >= 0.7) >= 0.95
@@ -68,6 +89,29 @@ def test_more_unrelated_insults_than_landmarks_are_all_learned(spark):
     assert scores_of(spark, model, ["日本語 ελληνικά"])[0] < 0.3
 
 
+def test_a_phrase_of_harmless_words_is_learned_but_no_word_of_a_crowd_of_copies(spark):
+    draws = random.Random(16)
+    original = " ".join(sentence(draws, word) for word in ["get lost", "zebra", "quartz", "vivid"])
+    crowd = [f"{original} {sentence(draws)}" for _ in range(300)]
+    clean = [sentence(draws, word) for word in ["get", "lost", "lost get"] * 200]
+    model = fitted_on(spark, crowd + [sentence(draws, "get lost") for _ in range(100)], clean)
+    phrases = ["get lost", "GET  l.o.s.t", "gett lost"] * 20
+    assert min(scores_of(spark, model, [sentence(draws, phrase) for phrase in phrases])) >= 0.7
+    words = ["get", "lost", "lost get", "zebra", "quartz", "vivid"] * 20
+    assert max(scores_of(spark, model, [sentence(draws, word) for word in words])) < 0.3
+
+
+def test_a_margin_is_the_highest_kernel_sum_over_all_windows(spark, model):
+    texts, svm = ["you stuupid ha", "erth lemi", "x", "ko worthless on pathetic"], model.svm
+    worst = svm.worst_window(F.col("text"))["margin"]
+    found = dict(documents(spark, list(enumerate(texts))).select("text", worst).collect())
+    for text in texts:
+        padded = f" {text} ".encode() + bytes(WINDOW)
+        windows = [padded[start : start + WINDOW] for start in range(len(text) + 2)]
+        sums = kernel_by_definition(windows, list(map(bytes, svm.landmarks))) @ svm.factors
+        assert found[text] == pytest.approx(sums.max() + svm.bias, abs=0.02)
+
+
 def test_odd_texts_and_insults_at_the_end_of_a_long_one(spark, model):
     long = sentence(random.Random(13), words=20_000)
     texts = [f"{long} You stupid, worthless idiot.", long, "x" * 200_000]
@@ -89,23 +133,39 @@ def test_disguises_are_removed_within_each_text():
 
 
 def test_the_kernel_equals_its_definition_and_the_landmark_features_reproduce_it():
-    def features(word: str) -> dict:
-        padded, weights = f" {word} ".encode(), Counter()
-        for places in itertools.combinations(range(len(padded)), LENGTH):
-            if (gaps := places[-1] - places[0] + 1 - LENGTH) <= MAX_GAPS:
-                weights[bytes(padded[place] for place in places)] += DECAY**gaps
-        return {key: value / np.linalg.norm([*weights.values()]) for key, value in weights.items()}
-
-    def definition(one: str, other: str) -> float:
-        return sum(v * features(other).get(key, 0) for key, v in features(one).items()) ** DEGREE
-
-    landmarks = ["banana", "bandana", "é", "cabana"]
-    words = pa.array([*landmarks, "ba-nana", "", "aaaaaaa", "zzz"])
-    expected = np.array([[definition(a, b) for b in landmarks] for a in words.to_pylist()])
-    kernel = SubsequenceKernel(landmarks)
-    assert same(kernel.times(words, np.eye(4)), expected)
-    mapped = kernel.times(words, kernel.nystrom_map())
-    assert same(mapped @ mapped[:4].T, expected)
+    texts = [" banana split", " bandana ", " é ", "a cabana", " ba-nana", "", "aaaaaaa", "zzz"]
+    padded = [text.encode().ljust(WINDOW, b"\0") for text in texts]
+    windows = np.array([list(window) for window in padded], np.uint8)
+    kernel, expected = SubsequenceKernel(windows[:4]), kernel_by_definition(padded, padded[:4])
+    assert same(kernel.matrix(windows), expected, 1e-5)
+    mapped = kernel.matrix(windows) @ kernel.nystrom_map()
+    assert same(mapped @ mapped[:4].T, expected, 1e-4)
+
+
+def test_wrong_labels_do_little_harm(spark, medium):
+    docs, labels = (jobs.read_table(spark, medium, name) for name in ("documents", "labels"))
+    flipped = F.expr("if(pmod(xxhash64(doc_id, 'flip'), 100) < 5, 1 - toxic, toxic)")
+    model = fit_toxicity_model(docs, labels.where(fold(3) != 1).withColumn("toxic", flipped))
+    unseen = docs.join(labels.where(fold(3) == 1), "doc_id")
+    cases = bag(unseen.select("toxic", (model.score() >= 0.7).cast("int")))
+    assert len(model.svm.landmarks) == 512
+    assert cases[1, 1] >= 0.85 * (cases[1, 1] + cases[1, 0]) and cases[0, 1] <= 0.01 * cases[0, 0]
+
+
+def test_held_out_labels_and_the_order_of_rows_change_no_score(spark, tmp_path):
+    def scores(folder, rows: list[tuple], labels: list[tuple]) -> Counter:
+        documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
+        labels_of(spark, labels).write.parquet(str(folder / "labels.parquet"))
+        return bag(jobs.score_toxicity(spark, str(folder)))
+
+    draws = random.Random(17)
+    rows = [(n, sentence(draws, *INSULTS[n % 8 :][:1], words=2)) for n in range(400)]
+    labels = [(n, int(n % 8 < 4)) for n in range(400)]
+    turned = [(n, toxic ^ (zlib.crc32(b"%d" % n) % 3 == 1)) for n, toxic in labels]
+    first = scores(tmp_path / "a", rows, labels)
+    assert {row[-1] for row in first} == {0, 1}
+    assert scores(tmp_path / "b", rows[::-1], turned) == first
+    assert not scores(tmp_path / "empty", [], [])
 
 
 def test_the_job_is_accurate_on_labels_that_it_never_saw(spark, medium):
