@@ -6,8 +6,9 @@ so it is weighed with the markup:
 
 - Text that most of the host's pages repeat is boilerplate wherever it stands. So is text in a slot
   of the template, if most pages that have the slot repeat it there.
-- A slot whose text is mostly repeated, such as that of rotating adverts, is boilerplate on every
-  page, unless it holds the article's headline or body.
+- In a slot that repeats fill, such as that of rotating adverts, every repeated block is boilerplate,
+  unless the slot holds the article's headline or body. Its unique blocks stay.
+- Inside an article that the page marks, only widespread repeats count for these two rules.
 - The slots with the most unique text show where the article is, if the page doesn't mark it.
 - What the markup calls a menu, footer, advert or comment goes even if it is unique.
 """
@@ -22,21 +23,26 @@ from lumaframe.llm.columns import broadcast_if_small, text_or_empty
 from lumaframe.llm.host_repeats import HostJudge
 from lumaframe.llm.html_blocks import ARTICLE, MAIN, Block, Element, Page
 from lumaframe.llm.page_groups import (
-    MIN_PAGES_TO_OVERRULE,
     PARSED,
+    REPEAT_PAGES,
+    WIDESPREAD_PAGES,
     Evidence,
     pack_pages,
     unpack_pages,
 )
 from lumaframe.llm.words import text_column
-from lumaframe.runtime import materialize
+from lumaframe.runtime import materialize, shuffle_width
 
 # One suffix array takes at most about this much of a host.
 GROUP_PAGES = 512
 GROUP_BYTES = 8 << 20
+# Template text is on this share of a host's pages, or in its slot on this share of those with it.
+TEMPLATE_SHARE = 0.7
 # An article's body has at least this share of the unique words of the richest slot.
 RICH_SHARE = 0.25
 
+# Elements that are only ever a part of an article.
+_RUNNING = {"p", "h2", "h3", "h4", "h5", "h6"}
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
@@ -55,7 +61,8 @@ def extract_main_text(
     Every row gives one row, repeated rows too. Null or empty html, or a page with nothing but
     boilerplate, gives the empty text. Copies of an article count as one page, so they keep their
     text. Pages whose url is null or has no host are judged by their markup alone. Long pages are
-    read whole. Other columns are ignored, and an empty table gives no rows.
+    read whole. Of equally original slots, all stay in a marked article, and elsewhere the first is
+    the body. Other columns are ignored, and an empty table gives no rows.
     """
     if min(min_repeat, group_pages) < 1:
         raise ValueError("sizes must be positive")
@@ -64,20 +71,24 @@ def extract_main_text(
     # A page without a host is a host of its own. No real host has a slash in its name.
     host = F.when(named != "", named).otherwise(F.concat(F.lit("/"), F.md5(html)))
     rows = pages.select("page_id", "url", html.alias("html"), host.alias("host"))
-    fills = F.greatest(F.count("*") / group_pages, F.sum(F.octet_length("html")) / GROUP_BYTES)
-    large = materialize(rows.groupBy("host").agg(F.ceil(fills).alias("parts")).where("parts > 1"))
+    n_bytes = F.sum(F.octet_length("html"))
+    parts = F.ceil(F.greatest(F.count("*") / group_pages, n_bytes / GROUP_BYTES))
+    hosts = materialize(rows.groupBy("host").agg(parts.alias("parts"), n_bytes.alias("bytes")))
+    total_bytes, most_parts = hosts.agg(F.sum("bytes"), F.max("parts")).fillna(0).first()
 
     def extract(group: pa.Table, evidence: Evidence) -> pa.Table:
-        judged = zip(unpack_pages(group), evidence.in_template)
-        texts = [_main_text(page, evidence, in_template) for page, in_template in judged]
+        judged = zip(unpack_pages(group), evidence.support, evidence.slot_support)
+        texts = [_main_text(*page_and_supports, evidence) for page_and_supports in judged]
         return group.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     schema = f"{rows.select('page_id', 'url').schema.toNullable().toDDL()}, text string"
-    judge = HostJudge(extract, schema, min_repeat)
+    tasks = max(shuffle_width(pages.sparkSession), total_bytes // GROUP_BYTES)
+    judge = HostJudge(extract, schema, min_repeat, tasks)
+    large = hosts.where("parts > 1").drop("bytes")
     large = broadcast_if_small(large, F.octet_length("host") + 32)
     small = rows.join(large, "host", "left_anti").withColumn("parts", F.lit(1).cast("bigint"))
     texts = judge.of_whole_hosts(_parsed(small))
-    if not large.isEmpty():
+    if most_parts > 1:
         texts = texts.union(judge.of_split_hosts(_parsed(rows.join(large, "host"))))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -88,51 +99,58 @@ def _parsed(rows: DataFrame) -> DataFrame:
     return with_fields(dealt, text_column(pack_pages, PARSED, F.col("html")), "html")
 
 
-def _main_text(page: Page, evidence: Evidence, in_template: np.ndarray) -> str:
-    marked = _marked_regions(page)
-    is_trusted = bool(marked) and evidence.n_pages < MIN_PAGES_TO_OVERRULE
-    blocks = {
-        place: page.blocks[place]
-        for region in marked or page.elements[:1]
-        for place in range(region.first, region.last)
-        if is_trusted or not in_template[place]
-    }
-    blocks = {place: block for place, block in blocks.items() if _may_be_content(block, evidence)}
-    kept = _without_repeated_slots(blocks, evidence) if marked else _unique_runs(blocks, evidence)
+def _main_text(page: Page, support: np.ndarray, slot_support: np.ndarray, evidence: Evidence) -> str:
+    def is_template(place: int, block: Block) -> bool:
+        in_slot = max(WIDESPREAD_PAGES, TEMPLATE_SHARE * evidence.pages_with_slot_of(block))
+        is_usual = support[place] >= TEMPLATE_SHARE * evidence.n_pages
+        is_menu = block.is_mostly_links and evidence.repeats_fill_slot_of(block)
+        return is_usual or is_menu or slot_support[place] >= in_slot
+
+    blocks = {n: block for n, block in enumerate(page.blocks) if _may_be_content(block, evidence)}
+    if marked := _marked_blocks(page, blocks, support):
+        blocks = marked
+    least = WIDESPREAD_PAGES if marked else REPEAT_PAGES
+    repeated = {place: block for place, block in blocks.items() if support[place] >= least}
+    blocks = {n: b for n, b in blocks.items() if not (n in repeated and is_template(n, b))}
+    fillers = {place for place, block in repeated.items() if evidence.repeats_fill_slot_of(block)}
+    kept = (_without_fillers if marked else _unique_runs)(blocks, fillers, evidence)
     return " ".join(block.text for block in kept)
 
 
-def _marked_regions(page: Page) -> list[Element]:
-    """The outermost articles, or only those with a headline if any has one; else the main part.
+def _may_be_content(block: Block, evidence: Evidence) -> bool:
+    """False for furniture, except a headline in an article's own header."""
+    if not block.element.is_furniture:
+        return True
+    outer = block.element.parent.parent
+    if block.element.tag != "h1" or outer is None or outer.is_furniture:
+        return False
+    return outer.kind in (ARTICLE, MAIN) or evidence.headlines_vary_in_slot_of(block)
+
+
+def _marked_blocks(page: Page, blocks: dict[int, Block], support: np.ndarray) -> dict[int, Block]:
+    """Those in the outermost articles, or in the ones with a headline if any; else in the main part.
 
-    Regions with neither a headline nor a third of the page's text are only teasers.
+    Regions are only teasers if the page's own headline, or all its unique text, lies outside them.
     """
-    least = sum(len(block.text) for block in page.blocks if not block.element.is_furniture) / 3
+    unique = {place for place in blocks if support[place] < REPEAT_PAGES}
+    has_own_headline = any(blocks[place].element.tag == "h1" for place in unique)
     for kind in (ARTICLE, MAIN):
         regions: list[Element] = []
         for element in page.elements:
             is_outermost = not regions or element.first >= regions[-1].last
             if element.kind == kind and is_outermost and not element.is_furniture:
                 regions.append(element)
-        if titled := [region for region in regions if region.has_headline]:
-            return titled
-        if regions and sum(region.chars for region in regions) >= least:
-            return regions
-    return []
+        titled = [region for region in regions if region.has_headline]
+        spans = (range(region.first, region.last) for region in titled or regions)
+        inside = {place: blocks[place] for span in spans for place in span if place in blocks}
+        are_teasers = has_own_headline or unique and unique.isdisjoint(inside)
+        if inside and (titled or not are_teasers):
+            return inside
+    return {}
 
 
-def _may_be_content(block: Block, evidence: Evidence) -> bool:
-    """False for repeated links and for furniture, except a headline in an article's own header."""
-    if not block.element.is_furniture:
-        return not (block.is_mostly_links and evidence.repeats_fill_slot_of(block))
-    outer = block.element.parent.parent
-    if block.element.tag != "h1" or outer is None or outer.is_furniture:
-        return False
-    return outer.kind in (ARTICLE, MAIN) or evidence.headlines_vary_in_slot_of(block)
-
-
-def _without_repeated_slots(blocks: dict[int, Block], evidence: Evidence) -> list[Block]:
-    """A marked article, less the slots that repeats fill.
+def _without_fillers(blocks: dict[int, Block], fillers: set[int], evidence: Evidence) -> list[Block]:
+    """A marked article, less its repeated blocks in the slots that repeats fill.
 
     Its headline stays, and so does its body, the most original slot, even if it is syndicated.
     """
@@ -140,19 +158,18 @@ def _without_repeated_slots(blocks: dict[int, Block], evidence: Evidence) -> lis
     highest = max(map(evidence.originality_of_slot_of, prose), default=0)
     return [
         block
-        for block in blocks.values()
-        if block.element.tag == "h1"
+        for place, block in blocks.items()
+        if place not in fillers
+        or block.element.tag == "h1"
         or evidence.originality_of_slot_of(block) == highest
-        or evidence.pages_with_slot_of(block) < MIN_PAGES_TO_OVERRULE
-        or not evidence.repeats_fill_slot_of(block)
     ]
 
 
-def _unique_runs(blocks: dict[int, Block], evidence: Evidence) -> list[Block]:
+def _unique_runs(blocks: dict[int, Block], fillers: set[int], evidence: Evidence) -> list[Block]:
     """The article of a page that doesn't mark it.
 
     Its body is the first slot after the headline that is rich in unique words. It reaches as far
-    as the smallest element around the headline and the body, less the slots that repeats fill.
+    as the smallest element around the headline and the body, less links and ``fillers``.
     """
     headlines = [place for place, block in blocks.items() if block.element.tag == "h1"]
     wealth = {
@@ -168,12 +185,12 @@ def _unique_runs(blocks: dict[int, Block], evidence: Evidence) -> list[Block]:
     body = blocks[next(place for place in rich if [place] > headline)].element
 
     core = {*headline, *(place for place in blocks if blocks[place].element.slot == body.slot)}
-    region, first, last = body.parent if body.tag == "p" else body, min(core), max(core)
+    region, first, last = body.parent if body.tag in _RUNNING else body, min(core), max(core)
     while first < region.first or region.last <= last:
         region = region.parent
 
     def is_beside_the_body(place: int, block: Block) -> bool:
-        is_boilerplate = block.is_mostly_links or evidence.repeats_fill_slot_of(block)
+        is_boilerplate = block.is_mostly_links or place in fillers
         return region.first <= place < region.last and not is_boilerplate
 
     return [b for place, b in blocks.items() if place in core or is_beside_the_body(place, b)]

@@ -1,48 +1,67 @@
 """What all pages of a host repeat, counted exactly, in tasks that don't grow with the host.
 
 A host that fits one group is judged in one visit. A larger one is shuffled once into several
-groups, and that shuffle is read five times; between the visits only hashes and counts move:
+groups, and that shuffle is read four times. Between the visits, the groups mail numbers to one
+another and get answers:
 
-1. The copies of each article agree on the one version that is counted.
-2. Each group's suffix array counts all its substrings. The counts are summed by hash, and every
-   group is told the host's support of those of its own substrings that are repeats.
-3. The frequent repeats are counted in each slot of the template, and summed in the same way.
-4. The groups tally the pages, and the repeated and the unique words, of each slot.
-5. Every page is judged by the host's totals.
+1. Short hashes of all substrings, about two bytes each, show which ones another group may have as
+   well. None that is shared can be missed. The copies of an article agree on the one that counts.
+2. Each group's suffix array counts its substrings. The suspected ones, and those that the group
+   itself repeats, are summed by their full hashes, which weeds out the false suspects.
+3. The groups tally the slots of the template, and the tallies are summed in the same way.
+4. Every page is judged by the host's totals.
 
-A host's hashes are summed in as many shares as it has groups, so a share is about as large as one
-group's counts. No task holds a list for the whole host.
+Every group answers for an equal share of the hashes, so no task holds a list for the whole host.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lumaframe.batches import lengths, map_cogroups, map_groups
-from lumaframe.llm.page_groups import (
-    REPEAT_PAGES,
-    SLOT_TALLIES,
-    Evidence,
-    PageGroup,
-    first_versions,
-)
-from lumaframe.operators.grouping import with_group_values
-from lumaframe.runtime import shuffle_width
+from lumaframe.batches import map_cogroups, map_groups
+from lumaframe.llm.packed_numbers import pack_lists, unpack_lists
+from lumaframe.llm.page_groups import REPEAT_PAGES, Counts, Evidence, PageGroup, first_versions
 
-# So many groups' tallies of a slot are summed before they meet the rest of the host's.
-_BAND_GROUPS = 1024
+# Each group answers for 2 ** SHORT_BITS short hashes: about a hundred for every substring of its.
+SHORT_BITS = 25
 
 _GROUP = ["host", "parts", "part"]
-_COUNTED = ["substring", "support"]
-_ADDRESS = "host string, parts bigint, part bigint"
-_COUNTS = f"{_ADDRESS}, sender bigint, substrings array<bigint>, supports array<bigint>"
-_TALLIES = ", ".join([_ADDRESS, *(f"{name} bigint" for name in ["slot", *SLOT_TALLIES])])
+_MAIL = (
+    "host string, parts bigint, part bigint, sender bigint, topic string, keys binary, sums binary"
+)
+
+
+class Mail(NamedTuple):
+    """Entries, each to or from the group that ``peers`` names, with or without ``values``."""
+
+    peers: np.ndarray
+    keys: np.ndarray
+    values: np.ndarray | None = None
+
+    @classmethod
+    def received(cls, rows: pa.Table, topic: str) -> "Mail":
+        rows = rows.filter(pc.equal(rows["topic"], topic))
+        keys, bounds = unpack_lists(rows["keys"].combine_chunks(), as_gaps=True)
+        senders = np.repeat(rows["sender"].to_numpy(), np.diff(bounds))
+        return cls(senders, keys, unpack_lists(rows["sums"].combine_chunks())[0])
+
+    def sent(self, group: pa.Table, topic: str) -> pa.Table:
+        """As rows of ``_MAIL`` from ``group``: one for each peer, with its entries in order."""
+        order = np.argsort(self.peers, kind="stable")
+        firsts = np.flatnonzero(np.diff(self.peers[order], prepend=-1))
+        bounds, sums = np.append(firsts, len(order)), pa.nulls(len(firsts), pa.binary())
+        if self.values is not None:
+            sums = pack_lists(self.values[order], bounds)
+        host, parts, sender = (pa.repeat(group[name][0], len(firsts)) for name in _GROUP)
+        address = {"host": host, "parts": parts, "part": self.peers[order[firsts]], "sender": sender}
+        content = {"keys": pack_lists(self.keys[order], bounds, as_gaps=True), "sums": sums}
+        return pa.table(address | {"topic": pa.repeat(topic, len(firsts))} | content)
 
 
 @dataclass(frozen=True)
@@ -56,139 +75,111 @@ class HostJudge:
     judge: Callable[[pa.Table, Evidence], pa.Table]
     schema: str
     min_repeat: int
+    tasks: int
+    short_bits: int = SHORT_BITS
 
     def of_whole_hosts(self, pages: DataFrame) -> DataFrame:
         """For hosts of one part."""
-        return map_groups(_by_group(pages), self._judge_host, self.schema)
+        return map_groups(self._by_group(pages), self._judge_host, self.schema)
 
     def of_split_hosts(self, pages: DataFrame) -> DataFrame:
         """For hosts of any number of parts, with the same result."""
-        groups = _by_group(pages)
+        groups = self._by_group(pages)
 
-        def visit(step: Callable, schema: str, *briefs: DataFrame) -> DataFrame:
-            together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), briefs)
-            return map_cogroups(groups, _by_group(together), step, schema)
+        def visit(mail: DataFrame, answer: Callable, step: Callable, schema: str) -> DataFrame:
+            answers = map_groups(self._by_group(mail), answer, _MAIL)
+            return map_cogroups(groups, self._by_group(answers), step, schema)
 
-        versions = _counted_versions(groups)
-        repeats = _host_repeats(visit(self._count, _COUNTS, versions))
-        in_slots = _host_repeats(visit(self._count_in_slots, _COUNTS, versions, repeats))
-        in_slots = in_slots.withColumnsRenamed({f"{n}s": f"slot_{n}s" for n in _COUNTED})
-        slots = _slot_totals(visit(self._tally, _TALLIES, versions, repeats))
-        return visit(self._judge_part, self.schema, versions, repeats, in_slots, slots)
+        sketches = map_groups(groups, self._sketch, _MAIL)
+        counts = visit(sketches, _compare_sketches, self._count, _MAIL)
+        tallies = visit(counts, _add_up_repeats, self._tally, _MAIL)
+        return visit(tallies, _add_up_tallies, self._judge_part, self.schema)
 
     def _judge_host(self, pages: pa.Table) -> pa.Table:
-        group, versions = PageGroup(pages, self.min_repeat), first_versions(pages)["version"]
-        repeats = group.count(versions, REPEAT_PAGES)
-        in_slots = group.count_in_slots(versions, repeats)
-        slots = group.tally_slots(versions, repeats).to_pylist()
-        return self.judge(pages, group.evidence(len(versions), repeats, in_slots, slots))
-
-    def _count(self, pages: pa.Table, brief: pa.Table) -> pa.Table:
+        group = PageGroup(pages, self.min_repeat)
+        is_counted = group.pages_with(first_versions(pages)[1])
+        support, tallies = group.tally(is_counted, group.count(is_counted, REPEAT_PAGES))
+        return self.judge(pages, group.evidence(support, tallies))
+
+    def _sketch(self, pages: pa.Table) -> pa.Table:
+        short = np.sort(self._shortened(pages, PageGroup(pages, self.min_repeat).substrings()))
+        short = short[np.diff(short, prepend=-1) > 0]
+        sketch = Mail(short >> self.short_bits, short).sent(pages, "sketch")
+        return pa.concat_tables([sketch, _dealt(pages, *first_versions(pages), "versions")])
+
+    def _count(self, pages: pa.Table, answers: pa.Table) -> pa.Table:
         """What only uncounted copies have is sent too: it may be a repeat in other groups."""
-        counts = PageGroup(pages, self.min_repeat).count(_listed(brief, "versions"), 0)
-        return _dealt_by_hash(pages, counts)
-
-    def _count_in_slots(self, pages: pa.Table, brief: pa.Table) -> pa.Table:
-        group, versions = PageGroup(pages, self.min_repeat), _listed(brief, "versions")
-        return _dealt_by_hash(pages, group.count_in_slots(versions, _counts(brief)))
-
-    def _tally(self, pages: pa.Table, brief: pa.Table) -> pa.Table:
-        group, versions = PageGroup(pages, self.min_repeat), _listed(brief, "versions")
-        return _addressed(pages, group.tally_slots(versions, _counts(brief)))
-
-    def _judge_part(self, pages: pa.Table, brief: pa.Table) -> pa.Table:
-        n_pages, slots = pc.max(brief["n_pages"]).as_py(), _listed(brief, "slots").to_pylist()
-        group, in_slots = PageGroup(pages, self.min_repeat), _counts(brief, "slot_")
-        return self.judge(pages, group.evidence(n_pages, _counts(brief), in_slots, slots))
-
-
-def _by_group(rows: DataFrame) -> GroupedData:
-    """A host's groups go to consecutive tasks. Hashing them would put several into one."""
-    tasks = shuffle_width(rows.sparkSession)
-    task = F.pmod(F.hash("host") + F.col("part"), tasks).cast("int")
-    return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", *_GROUP)
-
+        group = PageGroup(pages, self.min_repeat)
+        is_counted = group.pages_with(Mail.received(answers, "versions").keys)
+        keys, support = group.count(is_counted, 0)
+        is_suspect = _is_in(self._shortened(pages, keys), Mail.received(answers, "sketch").keys)
+        sent = is_suspect | (support >= REPEAT_PAGES)
+        return _with_note(pages, Counts(keys[sent], support[sent]), is_counted)
 
-def _counted_versions(groups: GroupedData) -> DataFrame:
-    """A brief for every group: the ``versions`` that it counts, and its host's ``n_pages``."""
+    def _tally(self, pages: pa.Table, answers: pa.Table) -> pa.Table:
+        repeats, is_counted = _totals_and_note(answers)
+        support, tallies = PageGroup(pages, self.min_repeat).tally(is_counted > 0, repeats)
+        return _with_note(pages, tallies, support)
 
-    def offer(pages: pa.Table) -> pa.Table:
-        firsts = first_versions(pages)
-        # No page has a negative gist, so even a group of mere copies wins an entry, and a brief.
-        blank = pa.table({"gist": [-1 - pages["part"][0].as_py()], "version": [None]}, firsts.schema)
-        return _addressed(pages, pa.concat_tables([firsts, blank]))
+    def _judge_part(self, pages: pa.Table, answers: pa.Table) -> pa.Table:
+        tallies, support = _totals_and_note(answers)
+        return self.judge(pages, PageGroup(pages, self.min_repeat).evidence(support, tallies))
 
-    offers = map_groups(groups, offer, f"{_ADDRESS}, gist bigint, version bigint")
-    first = F.min(F.struct("version", "part")).alias("first")
-    winners = offers.groupBy("host", "parts", "gist").agg(first).select("host", "parts", "first.*")
-    briefs = winners.groupBy(*_GROUP).agg(F.collect_list("version").alias("versions"))
-    n_pages = F.sum(F.size("versions")).alias("n_pages")
-    return _with_host_values(briefs, briefs.groupBy("host", "parts").agg(n_pages))
+    def _shortened(self, pages: pa.Table, substrings: np.ndarray) -> np.ndarray:
+        return substrings % (pages["parts"][0].as_py() << self.short_bits)
 
+    def _by_group(self, rows: DataFrame) -> GroupedData:
+        """A host's groups go to consecutive tasks. Hashing them would put several into one."""
+        task = F.pmod(F.hash("host") + F.col("part"), self.tasks).cast("int")
+        dealt = rows.withColumn("task", task).repartitionById(self.tasks, "task")
+        return dealt.groupBy("task", *_GROUP)
 
-def _host_repeats(counts: DataFrame) -> DataFrame:
-    """Sum the dealt ``counts``, and return to each sender its repeats with their whole support."""
 
-    def add_up(share: pa.Table) -> pa.Table:
-        sent = _counts(share)
-        codes = sent["substring"].combine_chunks().dictionary_encode().indices.to_numpy()
-        support = np.bincount(codes, sent["support"].to_numpy()).astype(np.int64)[codes]
-        senders = np.repeat(share["sender"].to_numpy(), lengths(share["substrings"]))
-        is_repeat = support >= REPEAT_PAGES
-        totals = pa.table({"substring": sent["substring"], "support": support})
-        return _dealt(share, totals.filter(is_repeat), senders[is_repeat])
+def _compare_sketches(share: pa.Table) -> pa.Table:
+    """Tell each group its short hashes that others have too, and its versions that are first."""
+    senders, short, _ = Mail.received(share, "sketch")
+    ordered = np.sort(short)
+    is_shared = _is_in(short, ordered[1:][ordered[1:] == ordered[:-1]])
+    suspects = Mail(senders[is_shared], short[is_shared]).sent(share, "sketch")
 
-    return map_groups(_by_group(counts), add_up, _COUNTS).drop("sender")
+    senders, gists, versions = Mail.received(share, "versions")
+    order = np.lexsort((senders, versions))
+    won = order[np.unique(gists[order], return_index=True)[1]]
+    return pa.concat_tables([suspects, Mail(senders[won], versions[won]).sent(share, "versions")])
 
 
-def _dealt_by_hash(pages: pa.Table, counts: pa.Table) -> pa.Table:
-    return _dealt(pages, counts, counts["substring"].to_numpy() % pages["parts"][0].as_py())
+def _add_up_repeats(share: pa.Table) -> pa.Table:
+    return _add_up(share, REPEAT_PAGES)
 
 
-def _dealt(group: pa.Table, counts: pa.Table, receivers: np.ndarray) -> pa.Table:
-    """The ``counts`` of a ``group`` as lists, in one row for each part that receives some."""
-    order = np.argsort(receivers, kind="stable")
-    firsts = np.flatnonzero(np.diff(receivers[order], prepend=-1))
-    bounds = pa.array(np.append(firsts, len(order)), pa.int32())
-    host, parts, sender = (pa.repeat(group[name][0], len(firsts)) for name in _GROUP)
-    address = {"host": host, "parts": parts, "part": receivers[order[firsts]], "sender": sender}
-    lists = {
-        f"{name}s": pa.ListArray.from_arrays(bounds, counts[name].to_numpy()[order])
-        for name in _COUNTED
-    }
-    return pa.table(address | lists)
+def _add_up_tallies(share: pa.Table) -> pa.Table:
+    return _add_up(share, 1)
 
 
-def _with_host_values(briefs: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Hand each host's row to its groups, salted so that no one task serves them all."""
-    salts = F.least("parts", F.lit(shuffle_width(briefs.sparkSession)))
-    copies = hosts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("parts")
-    salted = briefs.withColumn("salt", F.col("part") % salts)
-    return with_group_values(salted, copies.hint("merge"), ["host", "salt"]).drop("salt")
+def _add_up(share: pa.Table, least: int) -> pa.Table:
+    """Return to each sender the totals of its keys that reach ``least``, and pass its note on."""
+    senders, keys, values = Mail.received(share, "counts")
+    distinct, totals = Counts.summed(keys, values)
+    totals = totals[np.searchsorted(distinct, keys)]
+    answer = Mail(*(column[totals >= least] for column in (senders, keys, totals)))
+    note = Mail.received(share, "note")
+    return pa.concat_tables([answer.sent(share, "counts"), note.sent(share, "note")])
 
 
-def _slot_totals(tallies: DataFrame) -> DataFrame:
-    """For every group, ``slots``: the whole host's tallies of the slots that the group has."""
-    sums = {name: F.expr(f"{how}({name})") for name, how in SLOT_TALLIES.items()}
-    bands = tallies.groupBy("host", "parts", "slot", F.expr(f"part DIV {_BAND_GROUPS}")).agg(
-        F.collect_list("part").alias("members"), *[total.alias(name) for name, total in sums.items()]
-    )
-    whole = Window.partitionBy("host", "slot")
-    totals = bands.withColumns({name: total.over(whole) for name, total in sums.items()})
-    by_group = totals.withColumn("part", F.explode("members")).groupBy(*_GROUP)
-    return by_group.agg(F.collect_list(F.struct("slot", *sums)).alias("slots"))
+def _dealt(pages: pa.Table, keys: np.ndarray, values: np.ndarray, topic: str) -> pa.Table:
+    order, parts = np.argsort(keys), pages["parts"][0].as_py()
+    return Mail(keys[order] % parts, keys[order], values[order]).sent(pages, topic)
 
 
-def _addressed(pages: pa.Table, rows: pa.Table) -> pa.Table:
-    """``rows`` after the address of the group that sends them."""
-    address = {name: pa.repeat(pages[name][0], len(rows)) for name in _GROUP}
-    return pa.table(address | dict(zip(rows.column_names, rows.columns)))
+def _with_note(pages: pa.Table, counts: Counts, note: np.ndarray) -> pa.Table:
+    """A group's ``counts`` for summing, and numbers that it wants back on its next visit."""
+    to_self = Mail(np.full(len(note), pages["part"][0].as_py()), np.arange(len(note)), note)
+    return pa.concat_tables([_dealt(pages, *counts, "counts"), to_self.sent(pages, "note")])
 
 
-def _listed(brief: pa.Table, name: str) -> pa.Array:
-    """The elements of all lists in one of the brief's columns; a null has none."""
-    return brief[name].combine_chunks().flatten()
+def _totals_and_note(answers: pa.Table) -> tuple[Counts, np.ndarray]:
+    return Counts(*Mail.received(answers, "counts")[1:]), Mail.received(answers, "note").values
 
 
-def _counts(rows: pa.Table, prefix: str = "") -> pa.Table:
-    return pa.table({name: _listed(rows, f"{prefix}{name}s") for name in _COUNTED})
+def _is_in(numbers: np.ndarray, members: np.ndarray) -> np.ndarray:
+    return pc.is_in(pa.array(numbers), pa.array(members)).to_numpy(zero_copy_only=False)

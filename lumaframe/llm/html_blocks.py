@@ -45,8 +45,15 @@ _FURNITURE_WORDS = set(
     navigation newsletter notice pager pagination popup promo related replies reply share sharing
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# Beginnings of classes that describe a state or a topic, such as "has-sidebar" or "tag-cookies".
-_DESCRIPTIONS = ("has-", "no-", "with-", "without-", "tag-", "category-")
+# Words that may stand beside those in such a name. With any other word, as in "related-work" or
+# "has-sidebar", the name may be about a topic or a state, and marks nothing.
+_LAYOUT_WORDS = set(
+    """area articles bar block bottom box button buttons col column container content global inner
+    item items left link links list main outer page panel post posts primary reader right secondary
+    section site slot stories top unit user wrap wrapper""".split()
+)
+# The names of these elements describe a table, and not the page.
+_TABLE_PARTS = set("caption tbody tfoot th thead tr".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -68,6 +75,7 @@ class Element:
     last: int = 0
     chars: int = 0
     has_headline: bool = False
+    has_section: bool = False
     has_main: bool = False
     is_furniture: bool = False
 
@@ -122,9 +130,9 @@ def parse_page(html: str) -> Page:
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self._element = Element("body", None, 0, None, 0)
+        self._element = Element("body", None, stable_hash("body"), None, 0)
         self.page = Page([self._element], [])
-        # The open blocks, links and unseen elements, each with its tag.
+        # The open blocks, links, code and unseen elements, each with its tag.
         self._stack: list[tuple[str, str]] = []
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -139,6 +147,8 @@ class _BlockParser(HTMLParser):
             while self._element.tag == "p" or self._element.tag in _ENDS.get(tag, ()):
                 self.handle_endtag(self._element.tag)
         name, kind, hidden = _describe(tag, tuple(item for item in attrs if item[0] != "href"))
+        if kind == FURNITURE and self._names_describe_content(tag):
+            kind = None
         inline = tag not in _BLOCKS and kind not in (ARTICLE, MAIN)
         if self._open["#unseen"] or hidden or (inline and kind == FURNITURE):
             self._push(tag, "#unseen")
@@ -150,6 +160,8 @@ class _BlockParser(HTMLParser):
             self._push(tag, "#block")
         elif tag == "a":
             self._push(tag, "#link")
+        elif tag == "code":
+            self._push(tag, "#code")
 
     def handle_endtag(self, tag: str) -> None:
         if self._open[tag]:
@@ -168,6 +180,11 @@ class _BlockParser(HTMLParser):
         self._end_block()
         self._element.last = len(self.page.blocks)
 
+    def _names_describe_content(self, tag: str) -> bool:
+        """Whether a "comment" or "header" here would be a part of a code sample or of a table."""
+        in_table = tag in _TABLE_PARTS or tag == "td" and self._open["article"]
+        return bool(in_table or self._open["pre"] or self._open["code"])
+
     def _push(self, tag: str, sort: str) -> None:
         self._stack.append((tag, sort))
         self._open[tag] += 1
@@ -183,6 +200,7 @@ class _BlockParser(HTMLParser):
             ended.last = len(self.page.blocks)
             self._element.chars += ended.chars
             self._element.has_headline |= ended.has_headline or tag == "h1"
+            self._element.has_section |= ended.has_section or tag in ("article", "h2", "h3")
             self._element.has_main |= ended.has_main or ended.kind == MAIN
         return tag
 
@@ -198,16 +216,13 @@ def _describe(tag: str, attributes: tuple) -> tuple[str, str | None, bool]:
     """A start tag's name in paths, its kind, and whether it hides its content."""
     values = {name: value or "" for name, value in attributes}
     classes, role = values.get("class", ""), values.get("role", "").lower()
-    names = [name for name in classes.split() if not name.startswith(_DESCRIPTIONS)]
-    # The id of a heading or a section is usually made from its title.
-    if not re.fullmatch(r"h\d", tag) and values.get("id", "").count("-") < 2:
-        names.append(values.get("id", ""))
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+    # The id of a heading is usually made from its title.
+    names = classes.split() + ([] if re.fullmatch(r"h\d", tag) else [values.get("id", "")])
 
     kind = None
     if tag == "main" or role == "main":
         kind = MAIN
-    elif tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
+    elif tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or any(map(_is_furniture_name, names)):
         kind = FURNITURE
     elif tag == "article" or role == "article" or values.get("itemprop") == "articleBody":
         kind = ARTICLE
@@ -220,9 +235,15 @@ def _describe(tag: str, attributes: tuple) -> tuple[str, str | None, bool]:
     return f"{tag}.{re.sub(r'[0-9]{3,}', '', classes)}", kind, hidden
 
 
+def _is_furniture_name(name: str) -> bool:
+    words = {word.lower() for word in _NAME_WORD.findall(name)} - _LAYOUT_WORDS
+    return bool(words) and words <= _FURNITURE_WORDS
+
+
 def _mark_furniture(elements: list[Element]) -> None:
     """Hand the mark down. A wrapper of the page's main part is no furniture, whatever its name."""
     for element in elements[1:]:
-        wraps = element.has_main or element.has_headline and 2 * element.chars > elements[0].chars
+        is_titled = element.has_headline or element.tag == "form" and element.has_section
+        wraps = element.has_main or is_titled and 2 * element.chars > elements[0].chars
         is_marked = element.kind == FURNITURE and not (wraps and element.tag != "header")
         element.is_furniture = element.parent.is_furniture or is_marked

@@ -1,67 +1,82 @@
 """Parsed pages as rows, and what one task can count in a bounded group of them from one host."""
 
-import math
 import zlib
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from lumaframe.batches import flat_values, lengths
 from lumaframe.llm.html_blocks import Block, Page, parse_page, stable_hash
 from lumaframe.llm.suffix_array import TokenStream
-from lumaframe.llm.words import bounds_of, owners
+from lumaframe.llm.words import bounds_of, owners, word_hashes
 
 # A repeat is on this many distinct pages, whatever the size of their host.
 REPEAT_PAGES = 2
-# Template text is on this share of a host's pages, or in its slot on this share of the pages that
-# have the slot. It covers this share of its block.
-TEMPLATE_SHARE = 0.7
-# On fewer pages than this, a repeat inside an article may be chance.
-MIN_PAGES_TO_OVERRULE = 8
+# A repeat is widespread from this many pages on. On fewer, articles may share it by chance.
+WIDESPREAD_PAGES = 8
+# A block's support is the most pages on which repeats stand that cover this share of its words.
+COVERED_SHARE = 0.7
 # The pages that have a word share this weight. Whole numbers add up alike in any order.
 _WORD_WEIGHT = 1 << 16
 
 PARSED = "lines binary, slots array<bigint>, outline binary, gist bigint, version bigint"
-# How the tallies of one slot add up over groups.
-SLOT_TALLIES = {
-    "pages": "sum",
-    "unique_words": "sum",
-    "repeated_words": "sum",
-    "originality": "sum",
-    "lowest_headline": "min",
-    "highest_headline": "max",
-}
+
+# A slot's tallies are keyed by the slot XOR one of these. The host itself is slot 0.
+_PAGES, _UNIQUE_WORDS, _REPEATED_WORDS, _ORIGINALITY = range(1, 5)
+
+
+class Counts(NamedTuple):
+    """Whole numbers under distinct 64-bit ``keys``."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def summed(cls, keys: np.ndarray, values: np.ndarray) -> "Counts":
+        distinct, places = np.unique(keys, return_inverse=True)
+        totals = np.zeros(len(distinct), np.int64)
+        np.add.at(totals, places, values)
+        return cls(distinct, totals)
 
 
 @dataclass(frozen=True)
 class Evidence:
-    """What a whole host shows about a group: each page's template blocks, and the slots' words."""
+    """What a whole host shows about a group of its pages.
+
+    For every page and block, ``support`` counts the host's pages that repeat the block anywhere,
+    and ``slot_support`` those that do so in the same slot, if the repeat is widespread.
+    """
+
+    support: list[np.ndarray]
+    slot_support: list[np.ndarray]
+    tallies: dict[int, int]
 
-    n_pages: int
-    in_template: list[np.ndarray]
-    slots: dict[int, dict]
+    @property
+    def n_pages(self) -> int:
+        return self.tallies[_PAGES]
 
     def unique_words_in_slot_of(self, block: Block) -> int:
-        return self.slots[block.element.slot]["unique_words"]
+        return self._tally(block, _UNIQUE_WORDS)
 
     def pages_with_slot_of(self, block: Block) -> int:
-        return self.slots[block.element.slot]["pages"]
+        return self._tally(block, _PAGES)
 
     def originality_of_slot_of(self, block: Block) -> int:
         """How much text the slot holds, if a passage on several pages is counted only once."""
-        return self.slots[block.element.slot]["originality"]
+        return self._tally(block, _ORIGINALITY)
 
     def repeats_fill_slot_of(self, block: Block) -> bool:
-        slot = self.slots[block.element.slot]
-        return slot["repeated_words"] > slot["unique_words"]
+        return self._tally(block, _REPEATED_WORDS) > self._tally(block, _UNIQUE_WORDS)
 
     def headlines_vary_in_slot_of(self, block: Block) -> bool:
-        slot = self.slots[block.element.slot]
-        return slot["lowest_headline"] != slot["highest_headline"]
+        return self._tally(block, stable_hash(f"<h1> {block.text}")) < self._tally(block, _PAGES)
+
+    def _tally(self, block: Block, what: int) -> int:
+        return self.tallies.get(block.element.slot ^ what, 0)
 
 
 def pack_pages(htmls: pa.Array) -> dict:
@@ -74,7 +89,7 @@ def pack_pages(htmls: pa.Array) -> dict:
     for html in htmls.to_pylist():
         page = parse_page(html)
         visible = "".join(f"<{block.element.tag}> {block.text}\n" for block in page.blocks)
-        lines.append(zlib.compress(visible.encode(), level=1))
+        lines.append(zlib.compress(visible.encode()))
         slots.append([block.element.slot for block in page.blocks])
         outlines.append(page.outline())
         gists.append(_gist(page))
@@ -90,84 +105,80 @@ def pack_pages(htmls: pa.Array) -> dict:
 
 def unpack_pages(pages: pa.Table) -> list[Page]:
     return [
-        Page.from_outline(outline, [line.partition(" ")[2] for line in _inflate(lines)])
+        Page.from_outline(outline, [line.partition(b" ")[2].decode() for line in _inflate(lines)])
         for outline, lines in zip(pages["outline"].to_pylist(), pages["lines"].to_pylist())
     ]
 
 
-def first_versions(pages: pa.Table) -> pa.Table:
-    """For each ``gist``, the smallest ``version``: the one that is counted for all copies."""
-    firsts = pages.select(["gist", "version"]).group_by("gist", use_threads=False)
-    return firsts.aggregate([("version", "min")]).rename_columns({"version_min": "version"})
-
-
-def pages_needed(share: float, n_pages: int) -> int:
-    return max(REPEAT_PAGES, math.ceil(share * n_pages))
+def first_versions(pages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each ``gist``, and its smallest ``version``: the one that is counted for all copies."""
+    by_gist = pages.select(["gist", "version"]).group_by("gist", use_threads=False)
+    firsts = by_gist.aggregate([("version", "min")])
+    return firsts["gist"].to_numpy(), firsts["version_min"].to_numpy()
 
 
 class PageGroup:
-    """The joined tokens of some pages. ``repeats`` are tables of ``substring`` and ``support``."""
+    """The joined tokens of some pages. Only the pages that ``is_counted`` marks give support."""
 
     def __init__(self, pages: pa.Table, min_repeat: int):
         lines = [line for page in pages["lines"].to_pylist() for line in _inflate(page)]
-        self._pages, self._lines = pages, pa.array(lines, pa.string())
+        self._pages, self._lines = pages, pa.array(lines, pa.binary())
         tokens = pc.split_pattern(self._lines, " ")
         self._page_blocks = bounds_of(lengths(pages["slots"]))
         self._block_tokens = bounds_of(lengths(tokens))
         coded = tokens.flatten().dictionary_encode()
-        distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        bounds = self._block_tokens[self._page_blocks]
+        hashes, bounds = word_hashes(coded.dictionary), self._block_tokens[self._page_blocks]
         self._stream = TokenStream(coded.indices.to_numpy(), hashes, bounds, min_repeat)
 
-    def count(self, versions: pa.Array, least: int) -> pa.Table:
-        """The substrings that at least ``least`` of these ``versions`` have, as repeats."""
-        substrings, support = self._stream.count_substrings(self._is_counted(versions), least)
-        return pa.table({"substring": substrings, "support": support})
+    def substrings(self) -> np.ndarray:
+        """The hash of every occurrence of a substring."""
+        return self._stream.occurrences()
 
-    def count_in_slots(self, versions: pa.Array, repeats: pa.Table) -> pa.Table:
-        """Count slot by slot the ``repeats`` that are on enough pages to be any slot's template."""
-        common = _with_support(repeats, pages_needed(TEMPLATE_SHARE, MIN_PAGES_TO_OVERRULE))
-        counts = self._stream.count_listed(common, self._is_counted(versions), self._token_slots)
-        return pa.table(list(counts), names=["substring", "support"])
+    def pages_with(self, versions: np.ndarray) -> np.ndarray:
+        """Mark one page for each of the ``versions``."""
+        own, firsts = np.unique(self._pages["version"].to_numpy(), return_index=True)
+        is_counted = np.zeros(len(self._pages), bool)
+        is_counted[firsts] = np.isin(own, versions)
+        return is_counted
 
-    def tally_slots(self, versions: pa.Array, repeats: pa.Table) -> pa.Table:
-        """Per ``slot``, the ``SLOT_TALLIES``: its pages, words by kind, and hashes of headlines."""
-        support = self._stream.spread(self._support_at_starts(repeats))
+    def count(self, is_counted: np.ndarray, least: int) -> Counts:
+        """The substrings that at least ``least`` pages have, and how many do."""
+        return Counts(*self._stream.count_substrings(is_counted, least))
+
+    def tally(self, is_counted: np.ndarray, repeats: Counts) -> tuple[np.ndarray, Counts]:
+        """From the host's ``repeats``: every block's support, and the group's part of the tallies.
+
+        Those are, by slot: its pages, its words by kind, and the pages that have each headline
+        and each widespread repeat there.
+        """
+        support, slots = self._stream.spread(self._stream.look_up(*repeats)), self._block_slots
         repeated = self._sum_over_words(support > 0)
-        page = owners(self._page_blocks)
         is_headline = pc.starts_with(self._lines, "<h1> ").to_numpy(zero_copy_only=False)
-        hashes = np.zeros(len(self._lines), np.int64)
-        hashes[is_headline] = [*map(stable_hash, self._lines.filter(is_headline).to_pylist())]
-        headlines = pa.array(hashes, mask=~is_headline)
-        blocks = pa.table(
-            {
-                "slot": self._block_slots,
-                "pages": pa.array(page, mask=~self._is_counted(versions)[page]),
-                "unique_words": self._words - repeated,
-                "repeated_words": repeated,
-                "originality": self._sum_over_words(_WORD_WEIGHT // np.maximum(support, 1)),
-                "lowest_headline": headlines,
-                "highest_headline": headlines,
-            }
-        )
-        tallies = list((SLOT_TALLIES | {"pages": "count_distinct"}).items())
-        slots = blocks.group_by("slot", use_threads=False).aggregate(tallies)
-        return slots.rename_columns({f"{name}_{how}": name for name, how in tallies})
-
-    def evidence(
-        self, n_pages: int, repeats: pa.Table, slot_repeats: pa.Table, slots: list[dict]
-    ) -> Evidence:
-        """Apply the host's distinct pages, both kinds of repeats and its slots to this group."""
-        tallies = {slot["slot"]: slot for slot in slots}
-        having = [tallies[slot]["pages"] for slot in self._block_slots.tolist()]
-        peers = [pages if pages >= MIN_PAGES_TO_OVERRULE else n_pages for pages in having]
-        needed = self._per_token([pages_needed(TEMPLATE_SHARE, pages) for pages in peers])
-        is_usual = self._support_at_starts(slot_repeats, self._token_slots) >= needed
-        everywhere = _with_support(repeats, pages_needed(TEMPLATE_SHARE, n_pages))
-        covered = self._stream.spread(is_usual) | self._stream.covered_by(everywhere)
-        in_template = self._sum_over_words(covered) >= TEMPLATE_SHARE * self._words
-        return Evidence(n_pages, np.split(in_template, self._page_blocks[1:-1]), tallies)
+        headlines = self._lines.filter(is_headline).cast(pa.string()).to_pylist()
+        titles = slots[is_headline] ^ np.array([*map(stable_hash, headlines)], np.int64)
+        page, widespread = owners(self._page_blocks), repeats.values >= WIDESPREAD_PAGES
+
+        def once_per_page(keys: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            keys, pages = np.unique(np.stack([keys, pages]), axis=1)
+            return keys, is_counted[pages]
+
+        tallies = [
+            ([_PAGES], [is_counted.sum()]),
+            once_per_page(slots ^ _PAGES, page),
+            once_per_page(titles, page[is_headline]),
+            (slots ^ _UNIQUE_WORDS, self._words - repeated),
+            (slots ^ _REPEATED_WORDS, repeated),
+            (slots ^ _ORIGINALITY, self._sum_over_words(_WORD_WEIGHT // np.maximum(support, 1))),
+            self._stream.count_listed(repeats.keys[widespread], is_counted, self._token_slots),
+        ]
+        return self._block_support(support), Counts.summed(*map(np.concatenate, zip(*tallies)))
+
+    def evidence(self, support: np.ndarray, tallies: Counts) -> Evidence:
+        """Apply the blocks' ``support`` and the whole host's ``tallies`` to this group."""
+        in_slot = self._stream.spread(self._stream.look_up(*tallies, self._token_slots))
+        cuts = self._page_blocks[1:-1]
+        by_page = (np.split(blocks, cuts) for blocks in (support, self._block_support(in_slot)))
+        return Evidence(*by_page, dict(zip(tallies.keys.tolist(), tallies.values.tolist())))
 
     @property
     def _words(self) -> np.ndarray:
@@ -179,33 +190,25 @@ class PageGroup:
 
     @property
     def _token_slots(self) -> np.ndarray:
-        return self._per_token(self._block_slots)
-
-    def _per_token(self, of_blocks: np.ndarray | list[int]) -> np.ndarray:
-        return np.repeat(of_blocks, np.diff(self._block_tokens))
-
-    def _is_counted(self, versions: pa.Array) -> np.ndarray:
-        own, firsts = np.unique(self._pages["version"].to_numpy(), return_index=True)
-        is_counted = np.zeros(len(self._pages), bool)
-        is_counted[firsts] = np.isin(own, versions.to_numpy())
-        return is_counted
-
-    def _support_at_starts(self, repeats: pa.Table, salts: np.ndarray | int = 0) -> np.ndarray:
-        substrings, support = repeats["substring"].to_numpy(), repeats["support"].to_numpy()
-        return self._stream.look_up(substrings, support, salts)
+        return np.repeat(self._block_slots, np.diff(self._block_tokens))
 
     def _sum_over_words(self, of_tokens: np.ndarray) -> np.ndarray:
         # A block's tag helps to find repeats, but isn't one of its words.
         tags = self._block_tokens[:-1]
         return np.add.reduceat(of_tokens, tags, dtype=np.int64) - of_tokens[tags]
 
-
-def _with_support(repeats: pa.Table, least: int) -> np.ndarray:
-    return repeats["substring"].to_numpy()[repeats["support"].to_numpy() >= least]
+    def _block_support(self, of_tokens: np.ndarray) -> np.ndarray:
+        is_covered = of_tokens > 0
+        is_covered[self._block_tokens[:-1]] = False
+        covered = np.flatnonzero(is_covered)
+        bounds = np.searchsorted(covered, self._block_tokens)
+        falling = of_tokens[covered][np.lexsort((-of_tokens[covered], owners(bounds)))]
+        needed = bounds[:-1] + np.ceil(COVERED_SHARE * self._words).astype(np.int64) - 1
+        return np.append(falling, 0)[np.where(needed < bounds[1:], needed, -1)]
 
 
-def _inflate(lines: bytes) -> list[str]:
-    return zlib.decompress(lines).decode().split("\n")[:-1]
+def _inflate(lines: bytes) -> list[bytes]:
+    return zlib.decompress(lines).split(b"\n")[:-1]
 
 
 def _gist(page: Page) -> int:

@@ -44,6 +44,10 @@ class TokenStream:
     bounds: np.ndarray
     length: int
 
+    def occurrences(self) -> np.ndarray:
+        """The substring at every token where one fits."""
+        return self._substrings[self._fits]
+
     def count_substrings(self, is_counted: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
         """The substrings that at least ``least`` of the counted pages have, and how many do."""
         starts, intervals = suffix_array(self.symbols, self.length)
@@ -67,10 +71,6 @@ class TokenStream:
         visits = np.unique(codes * len(is_counted) + self._page[starts])
         return names, np.bincount(visits // len(is_counted))
 
-    def covered_by(self, substrings: np.ndarray) -> np.ndarray:
-        """For every token, whether it lies in an occurrence of one of the ``substrings``."""
-        return self.spread(self._places_in(substrings, 0) >= 0)
-
     def look_up(
         self, substrings: np.ndarray, values: np.ndarray, salts: np.ndarray | int = 0
     ) -> np.ndarray:

@@ -1,3 +1,4 @@
+import functools
 import html
 import random
 import re
@@ -8,9 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lumaframe.llm import jobs
+from lumaframe.llm import extraction, jobs
 from lumaframe.llm.extraction import extract_main_text
+from lumaframe.llm.host_repeats import HostJudge
 from lumaframe.llm.html_blocks import parse_page
+from lumaframe.llm.packed_numbers import pack_lists, unpack_lists
 from lumaframe.llm.suffix_array import TokenStream, suffix_array
 from lumaframe.llm.words import bounds_of
 from tests.llm.support import LONG_TEXT, bag, plan_of, prose, with_clashing_columns
@@ -43,6 +46,13 @@ SINGLE_PAGES = {
     "<article><h1>A &amp; B</h1><p>x\n\t y<br>z &lt;b&gt; &#233;&#x1F642;": "A & B x y z <b> é🙂",
     "<article><p>un<b>bro</b>ken<ul><li>one<li><a href=x>two</a></ul>": "unbroken one two",
     "<form><div class='with-menu sidebar'><main><p>kept<p hidden>not</main></div></form>": "kept",
+    "<form><article><h2>Title</h2><p>Body</article><footer>End</footer></form>": "Title Body",
+    "<form><div><h2>Title</h2><p>The body</div></form>": "Title The body",
+    "<div class='content share-enabled'><article><h2>Title</h2><p>Body": "Title Body",
+    "<article><h1>A</h1><section id=related-work>b</section><section id=social-policy>c": "A b c",
+    "<article><h1>A</h1><table><tr class=header><th>b<tr><td class=comment>c</table>": "A b c",
+    "<article><pre>a <span class=hljs-comment>b</span></pre><code><i class=comment>c": "a b c",
+    "<article><p>short</article><div>a far longer text that stands beside the article": "short",
     "<![broken <p>x</p></div></b><p>y": "x y",
     f"<article>{'<div>' * 5_000}{LONG_TEXT}": LONG_TEXT,
 }
@@ -130,6 +140,26 @@ def test_each_template_of_a_host_loses_its_own_notices_and_adverts(spark, group_
     assert bag(result, "page_id", "text") == expected
 
 
+@pytest.mark.parametrize("group_pages", [3, 512])
+def test_a_unique_item_outlives_its_shared_neighbour_and_equal_slots_both_stay(spark, group_pages):
+    draws, rows, expected = random.Random(18), [], Counter()
+    shared = prose(draws, 30)
+    for size in (7, 8, 40):
+        for _ in range(size):
+            title, body, quote, item = (prose(draws, words) for words in (3, 50, 50, 8))
+            page = f"<article><h1>{title}</h1><p>{body}<div>{quote}</div><li>{shared}<li>{item}"
+            expected[len(rows), " ".join([title, body, quote, *[shared] * (size < 8), item])] += 1
+            rows.append((len(rows), f"//{size}.example", page))
+    result = extract_main_text(pages_of(spark, rows), group_pages=group_pages)
+    assert bag(result, "page_id", "text") == expected
+
+
+def test_false_suspects_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "HostJudge", functools.partial(HostJudge, short_bits=2))
+    rows, articles = site(UNMARKED, "town.example", 30)
+    assert bag(extract_main_text(pages_of(spark, rows), group_pages=4), "url", "text") == articles
+
+
 def test_the_pages_of_a_split_host_are_parsed_and_shuffled_once(spark, tmp_path):
     pages_of(spark, site(UNMARKED, "town.example", 30)[0]).write.parquet(str(tmp_path / "pages"))
     result = extract_main_text(spark.read.parquet(str(tmp_path / "pages")), group_pages=10)
@@ -179,14 +209,64 @@ def test_the_suffix_array_and_its_repeats_equal_brute_force(pages, length):
     stream = TokenStream(np.array(symbols, int), hashes, bounds_of([*map(len, pages)]), length)
     expected = [support(page, place) for page in pages for place in range(len(page))]
     for least in range(2, len(pages) + 2):
-        repeats, _ = stream.count_substrings(np.ones(len(pages), bool), least)
-        assert stream.covered_by(repeats).tolist() == [n >= least for n in expected]
+        repeats = stream.count_substrings(np.ones(len(pages), bool), least)
+        found = stream.spread(stream.look_up(*repeats))
+        assert found.tolist() == [n if n >= least else 0 for n in expected]
 
 
-def test_the_job_returns_the_articles_of_the_given_pages(spark, medium):
-    def article(page: str) -> str:
-        markup = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1))), st.booleans())
+@settings(max_examples=200, deadline=None, database=None)
+def test_packed_lists_come_back_unchanged(lists, as_gaps):
+    numbers, bounds = np.array(sum(lists, []), np.int64), bounds_of([*map(len, lists)])
+    unpacked = unpack_lists(pack_lists(numbers, bounds, as_gaps), as_gaps)
+    assert [part.tolist() for part in unpacked] == [numbers.tolist(), bounds.tolist()]
+
+
+def plain_blocks(markup: str, tag: str) -> list[list[str]]:
+    """Every block as its tag and its words. All but the headline get the same ``tag``."""
+    pieces = re.split("(?=</?(?:p|nav|h1|div|footer)[ >])", markup)
+    words = [html.unescape(re.sub("<[^>]*>", " ", piece)).split() for piece in pieces]
+    return [["<h1>" if "<h1>" in piece else tag, *own] for piece, own in zip(pieces, words) if own]
+
 
-    expected = Counter((row["page_id"], article(row["html"])) for row in read_rows(medium, "pages"))
+def article_of(page: str) -> str:
+    markup = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+
+
+def test_the_job_returns_the_articles_of_the_given_pages(spark, medium):
+    pages = read_rows(medium, "pages")
+    expected = Counter((row["page_id"], article_of(row["html"])) for row in pages)
     assert bag(jobs.extract_pages(spark, medium), "page_id", "text") == expected
+
+
+@pytest.mark.parametrize("group_pages", [32, 512])
+def test_repeats_alone_clean_the_given_pages_as_brute_force_does(spark, medium, group_pages):
+    """Menus, adverts and footers become plain neighbours of the headline and the paragraphs."""
+    given = [(row["url"].split("/")[2].lower(), row["html"]) for row in read_rows(medium, "pages")]
+    ((largest, _),) = Counter(host for host, _ in given).most_common(1)
+    originals = {tuple(article_of(p).split()[:3]): p for host, p in given if host == largest}
+    pages = []
+    for page in originals.values():
+        parts = re.split("</?article>", page.partition("<body>")[2])
+        pages.append(sum(map(plain_blocks, parts, ["<div>", "<p>", "<div>"]), []))
+
+    streams = [sum(page, []) for page in pages]
+    windows = [[tuple(tokens[n : n + 6]) for n in range(len(tokens) - 5)] for tokens in streams]
+    support, expected = Counter(window for own in windows for window in set(own)), []
+    for page, own in zip(pages, windows):
+        covered = {n + lag for n in range(len(own)) if support[own[n]] > 1 for lag in range(6)}
+        end, kept = 0, []
+        for tag, *words in page:
+            end += 1 + len(words)
+            share = len(covered.intersection(range(end - len(words), end))) / len(words)
+            kept += [] if tag == "<div>" and share >= 0.7 else words
+        expected.append(" ".join(kept))
+
+    def markup(page: list[list[str]]) -> str:
+        return "".join(f"{tag}{html.escape(' '.join(words))}</{tag[1:]}" for tag, *words in page)
+
+    rows = [(n, "//plain.example", markup(page)) for n, page in enumerate(pages)]
+    result = extract_main_text(pages_of(spark, rows), group_pages=group_pages)
+    assert [row.text for row in sorted(result.collect())] == expected
+    assert np.mean(np.array(expected) == [*map(article_of, originals.values())]) >= 0.95
