@@ -119,10 +119,12 @@ def image_column(
     return arrow_column(on_stack, returns, pixels, *scalars, rows=rows)
 
 
-def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, transform: Callable[[Batches], Batches], schema: str, barrier: bool = False
+) -> DataFrame:
     """``mapInArrow`` for functions that use this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+    return rows.mapInArrow(transform, schema, barrier)
 
 
 def map_groups(

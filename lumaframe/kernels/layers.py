@@ -33,11 +33,15 @@ ACTIVATIONS = {
 
 
 class Noise(NamedTuple):
-    """Seeds of one pass: ``shared`` by its examples and, only in training, one for each row."""
+    """Seeds of one pass: ``shared`` by its examples and, only in training, one for each row.
+
+    ``over_batch`` turns sums over these rows into sums over the batch that they are a share of.
+    """
 
     shared: int = 0
     rows: np.ndarray | None = None
     layer: int = 0
+    over_batch: Callable[[np.ndarray], np.ndarray] = np.asarray
 
 
 class Pass(NamedTuple):
@@ -207,15 +211,20 @@ class BatchNorm:
             summed = values.sum(axis=0)
             return summed if self.per_position else summed.sum(axis=(0, 1))
 
-        count, training = x.size // params["mean"].size, noise.rows is not None
-        mean = total(x) / count if training else params["mean"]
-        centred = x - mean
-        variance = total(centred * centred) / count if training else params["variance"]
+        count, mean, variance = x.size // params["mean"].size, params["mean"], params["variance"]
+        if noise.rows is not None:
+            own = total(x) / count
+            squares, own = total(np.square(x - own)), own.astype(np.float64)
+            sums = count * np.stack([np.ones_like(own), own, own * own + squares / count])
+            counts, first, second = noise.over_batch(sums)
+            count, mean = float(counts.flat[0]), (first / counts).astype(x.dtype)
+            variance = (second / counts - (first / counts) ** 2).clip(min=0).astype(x.dtype)
         deviation = np.sqrt(variance + self.epsilon)
-        normal = centred / deviation
+        normal = (x - mean) / deviation
 
         def to_input(dy):
-            through_moments = (total(dy) + normal * total(dy * normal)) / count
+            plain, weighted = noise.over_batch(np.stack([total(dy), total(dy * normal)]))
+            through_moments = (plain + normal * weighted) / count
             return (dy - through_moments) * (params["scale"] / deviation)
 
         def to_params(dy):

@@ -1,8 +1,9 @@
-"""Decode 8-bit, non-interlaced PNG files, undoing the row filters of many files at once.
+"""Decode PNG files, undoing the row filters of many files at once.
 
 Spark's image source decodes only files on a file system, not bytes in a column.
 """
 
+import itertools
 import struct
 import zlib
 from collections import defaultdict
@@ -14,35 +15,74 @@ _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel by PNG colour type: grey, RGB, palette, grey with alpha, RGBA.
 _SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PALETTE_TYPE = 3
+# The bit depths that each colour type may have.
+_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+# The rows and columns that each pass of an interlaced file holds.
+INTERLACE_PASSES = [
+    np.s_[0::8, 0::8],
+    np.s_[0::8, 4::8],
+    np.s_[4::8, 0::4],
+    np.s_[0::4, 2::4],
+    np.s_[2::4, 0::2],
+    np.s_[0::2, 1::2],
+    np.s_[1::2, 0::1],
+]
+_FAULTS = (ValueError, KeyError, OverflowError, struct.error, zlib.error)
+
+
+class Header(NamedTuple):
+    width: int
+    height: int
+    bit_depth: int
+    colour_type: int
+    interlaced: bool
+
+    @property
+    def pixel_bits(self) -> int:
+        return self.bit_depth * _SAMPLES[self.colour_type]
+
+    def passes(self) -> list[tuple[tuple, int, int]]:
+        """Each pass that has any pixels: its cells in the picture, its rows and its columns."""
+        grids = INTERLACE_PASSES if self.interlaced else [np.s_[:, :]]
+        sized = ((g, len(range(self.height)[g[0]]), len(range(self.width)[g[1]])) for g in grids)
+        return [(cells, rows, columns) for cells, rows, columns in sized if rows and columns]
+
+
+class _Picture(NamedTuple):
+    """An inflated picture. Every pass has one row per scanline, at first led by its filter type."""
+
+    header: Header
+    passes: list[np.ndarray]
+    palette: np.ndarray | None
 
 
-class _Filtered(NamedTuple):
-    """An inflated picture: one row per scanline, led by its filter type."""
-
-    scanlines: np.ndarray
-    samples: int
-    palette: np.ndarray | None
+def read_header(content: bytes | None) -> Header | None:
+    """The header of a PNG file whose chunks are all there and undamaged; else None."""
+    try:
+        return _parse(content or b"")[0]
+    except _FAULTS:
+        return None
 
 
 def decode_all(files: list[bytes | None]) -> list[np.ndarray | None]:
     """Each file as RGB bytes shaped ``(height, width, 3)``, or None if it is not a whole PNG."""
-    alike = defaultdict(dict)
+    pictures, alike = {}, defaultdict(list)
     for position, content in enumerate(files):
         try:
-            picture = _inflate(content or b"")
-        except (ValueError, KeyError, OverflowError, struct.error, zlib.error):
+            header, passes, _ = pictures[position] = _inflate(content or b"")
+        except _FAULTS:
             continue
-        alike[picture.scanlines.shape, picture.samples][position] = picture
+        for number, scanlines in enumerate(passes):
+            alike[scanlines.shape, max(1, header.pixel_bits // 8)].append((passes, number))
 
-    decoded = [None] * len(files)
-    for (_, samples), pictures in alike.items():
-        stack = _unfilter(np.stack([p.scanlines for p in pictures.values()]), samples)
-        for (position, picture), values in zip(pictures.items(), stack):
-            decoded[position] = _to_rgb(values, picture.palette)
-    return decoded
+    for (_, pixel_bytes), places in alike.items():
+        stack = _unfilter(np.stack([passes[number] for passes, number in places]), pixel_bytes)
+        for (passes, number), values in zip(places, stack):
+            passes[number] = values
+    return [_to_rgb(pictures[n]) if n in pictures else None for n in range(len(files))]
 
 
-def _inflate(content: bytes) -> _Filtered:
+def _parse(content: bytes) -> tuple[Header, dict[bytes, list[bytes]]]:
     if not content.startswith(_SIGNATURE):
         raise ValueError("not a PNG")
     parts, start = defaultdict(list), len(_SIGNATURE)
@@ -54,18 +94,25 @@ def _inflate(content: bytes) -> _Filtered:
         parts[kind].append(content[start + 8 : end])
         start = end + 4
 
-    width, height, depth, colour, *methods = struct.unpack(">IIBBBBB", b"".join(parts[b"IHDR"]))
-    if depth != 8 or any(methods) or not width or not height:
-        raise ValueError("unsupported header")
-    stride = 1 + width * _SAMPLES[colour]
-    data = zlib.decompressobj().decompress(b"".join(parts[b"IDAT"]), height * stride + 1)
-    scanlines = np.frombuffer(data, np.uint8).reshape(height, stride)
-    if max(data[::stride]) > 4:
+    *size, depth, colour, methods, interlace = struct.unpack(">IIBBHB", b"".join(parts[b"IHDR"]))
+    if depth not in _DEPTHS[colour] or methods or interlace > 1 or not all(size):
+        raise ValueError("invalid header")
+    return Header(*size, depth, colour, bool(interlace)), parts
+
+
+def _inflate(content: bytes) -> _Picture:
+    header, parts = _parse(content)
+    shapes = [(rows, (n * header.pixel_bits + 15) // 8) for _, rows, n in header.passes()]
+    ends = list(itertools.accumulate(rows * stride for rows, stride in shapes))
+    data = zlib.decompressobj().decompress(b"".join(parts[b"IDAT"]), ends[-1] + 1)
+    pieces = [data[start:end] for start, end in zip([0, *ends], [*ends[:-1], None])]
+    passes = [np.frombuffer(piece, np.uint8).reshape(shape) for piece, shape in zip(pieces, shapes)]
+    if any(max(piece[::stride]) > 4 for piece, (_, stride) in zip(pieces, shapes)):
         raise ValueError("unknown row filter")
     palette = None
-    if colour == _PALETTE_TYPE:
+    if header.colour_type == _PALETTE_TYPE:
         palette = np.frombuffer(b"".join(parts[b"PLTE"]), np.uint8).reshape(-1, 3)
-    return _Filtered(scanlines, _SAMPLES[colour], palette)
+    return _Picture(header, passes, palette)
 
 
 def _unfilter(scanlines: np.ndarray, samples: int) -> np.ndarray:
@@ -102,7 +149,16 @@ def _paeth(left: np.ndarray, above: np.ndarray, corner: np.ndarray) -> np.ndarra
     return corner + takes_left * across + takes_above * down
 
 
-def _to_rgb(values: np.ndarray, palette: np.ndarray | None) -> np.ndarray | None:
+def _to_rgb(picture: _Picture) -> np.ndarray | None:
+    """Scale samples to the nearest byte, repeat grey, look up a palette, and drop alpha."""
+    header, (values, *_), palette = picture
+    if header.interlaced or header.bit_depth != 8:
+        values = np.empty((header.height, header.width, _SAMPLES[header.colour_type]), np.uint8)
+        powers = 1 << np.arange(header.bit_depth)[::-1]
+        for (cells, rows, columns), packed in zip(header.passes(), picture.passes):
+            bits = np.unpackbits(packed.reshape(rows, -1), 1, columns * header.pixel_bits)
+            samples = bits.reshape(rows, columns, -1, header.bit_depth) @ powers
+            values[cells] = np.rint(samples * 255 / powers.sum()) if palette is None else samples
     if palette is not None:
         return palette[values[..., 0]] if values.max() < len(palette) else None
     return values[..., :3] if values.shape[-1] >= 3 else values[..., :1].repeat(3, axis=-1)

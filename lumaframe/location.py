@@ -32,10 +32,14 @@ class Location:
         """Qualify ``path`` against the cluster's default file system, as Spark would."""
         if isinstance(path, Location):
             return path
-        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        file_system, hadoop_path = cls(str(path)).in_hadoop(spark)
         return cls(file_system.makeQualified(hadoop_path).toString())
 
+    def in_hadoop(self, spark: SparkSession) -> tuple:
+        """The file system and the path as Spark's own objects, which tasks cannot use."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
     def __truediv__(self, name: str) -> Location:
         return Location(f"{self.uri.rstrip('/')}/{name}")
 
@@ -43,24 +47,28 @@ class Location:
         return self.uri
 
     def exists(self) -> bool:
-        file_system, path = self._connect()
+        file_system, path = self.in_arrow()
         return file_system.get_file_info(path).type != fs.FileType.NotFound
 
     def names(self) -> list[str]:
         """Names of the folder's direct children; none if the folder is absent."""
-        file_system, path = self._connect()
+        return list(self.sizes())
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes in each of the folder's direct children, in the order of their names."""
+        file_system, path = self.in_arrow()
         children = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        return sorted(child.base_name for child in children)
+        return dict(sorted((child.base_name, child.size or 0) for child in children))
 
     def read_bytes(self, offset: int = 0, length: int | None = None) -> bytes:
-        file_system, path = self._connect()
+        file_system, path = self.in_arrow()
         with file_system.open_input_file(path) as file:
             file.seek(offset)
             return file.read(length)
 
     def read_buffer(self) -> pa.Buffer:
         """The whole file. A mounted one is mapped, so that a machine's tasks share one copy."""
-        file_system, path = self._connect()
+        file_system, path = self.in_arrow()
         is_mounted = file_system.type_name == "local"
         with pa.memory_map(path) if is_mounted else file_system.open_input_file(path) as file:
             return file.read_buffer()
@@ -71,7 +79,7 @@ class Location:
 
     def write_parts(self, parts: Iterable[bytes | pa.Buffer]) -> None:
         """As ``write_bytes``, for content that need not be in memory all at once."""
-        file_system, path = self._connect()
+        file_system, path = self.in_arrow()
         draft = path
         if file_system.type_name in _SHOWS_PARTIAL_FILES:
             folder = posixpath.dirname(path)
@@ -85,7 +93,7 @@ class Location:
 
     def append_bytes(self, content: bytes) -> None:
         """Append to the file, or rewrite it on object stores, which cannot append."""
-        file_system, path = self._connect()
+        file_system, path = self.in_arrow()
         if not self.exists():
             self.write_bytes(content)
         elif file_system.type_name in _SHOWS_PARTIAL_FILES:
@@ -104,7 +112,8 @@ class Location:
         pq.write_table(table, content, use_dictionary=False)
         self.write_bytes(content.getvalue())
 
-    def _connect(self) -> tuple[fs.FileSystem, str]:
+    def in_arrow(self) -> tuple[fs.FileSystem, str]:
+        """The file system and the path as Arrow knows them."""
         scheme, authority = urlsplit(self.uri)[:2]
         path = self.uri.removeprefix(f"{scheme}:").removeprefix(f"//{authority}")
         if scheme == "file":

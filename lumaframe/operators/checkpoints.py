@@ -31,6 +31,13 @@ def newest_tensors(saved: DataFrame) -> DataFrame:
     return marked.where("step = _newest").drop("_newest")
 
 
+def first_sound_weights(saved: DataFrame) -> DataFrame:
+    """Per run and param, the ``step`` and ``vals`` of the earliest raw weights that are all finite."""
+    raw = finished_tensors(saved.where("slot = 'raw'").drop("shape")).where(all_finite("vals"))
+    earliest = F.min("step").alias("step"), F.min_by("vals", "step").alias("vals")
+    return raw.groupBy(*PARAM_KEY).agg(*earliest)
+
+
 def scoring_weights(tensors: DataFrame) -> DataFrame:
     """Of one checkpoint per run, each param's averaged weights if it has any, else its raw ones."""
     usable = tensors.where("slot IN ('averaged', 'raw') AND vals IS NOT NULL")

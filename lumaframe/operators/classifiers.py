@@ -1,15 +1,14 @@
 """Classifiers on short feature vectors, fitted by MLlib.
 
 Every ``fit_*`` takes rows with a whole-number ``label`` and a number list ``features``. It returns
-a function that adds ``prediction``, always one of the fitted labels, to any rows with ``features``.
+a ``Classifier``, which can be saved by itself or as a stage of a pipeline.
 """
 
-import functools
 from collections.abc import Callable
 
+import numpy as np
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
-    ClassificationModel,
-    Classifier,
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
@@ -17,91 +16,139 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param.shared import HasFeaturesCol, HasPredictionCol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumaframe.batches import image_column
+from lumaframe.functions.arrays import constant
 from lumaframe.functions.scores import predicted_class
+from lumaframe.ml.persistence import FittedStage
 from lumaframe.operators.normalization import Scaler
 from lumaframe.runtime import cached
 
-Predictor = Callable[[DataFrame], DataFrame]
 # A fit makes many short passes, so partitions should not be smaller than this.
 ROWS_PER_PARTITION = 20_000
 
 
-def fit_logistic(examples: DataFrame, iterations: int = 10, l2: float = 0.1) -> Predictor:
+class Classifier(FittedStage, HasFeaturesCol, HasPredictionCol):
+    """Adds the prediction: one of the fitted ``labels``, or null for null features.
+
+    This class itself always predicts the first label, and null if it has none.
+    """
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        features, name = F.col(self["featuresCol"]), self["predictionCol"]
+        scored, place = self._choose(rows, features)
+        label = F.get(constant(self.arrays["labels"].tolist(), "array<int>"), place)
+        return scored.select(*rows.drop(name).columns, F.when(features.isNotNull(), label).alias(name))
+
+    def _choose(self, rows: DataFrame, features: Column) -> tuple[DataFrame, Column]:
+        """The rows with any columns that it takes, and the place of each one's label."""
+        return rows, F.lit(0)
+
+
+class LinearClassifier(Classifier):
+    """Takes the label with the largest margin under its row of ``weights`` and ``intercepts``."""
+
+    def _choose(self, rows: DataFrame, features: Column) -> tuple[DataFrame, Column]:
+        weights, intercepts = self.arrays["weights"], self.arrays["intercepts"]
+
+        def classify(values: np.ndarray) -> np.ndarray:
+            # Unlike a matrix product, this adds up every row alike, whatever rows come with it.
+            margins = np.einsum("ij,kj->ik", values.astype(np.float64), weights) + intercepts
+            return margins.argmax(axis=1).astype(np.int32)
+
+        return rows, image_column(classify, "int", weights.shape[1:], features, rows=1024)
+
+
+class TreeClassifier(Classifier):
+    """One ensemble for all labels, or one per label. With ``means``, it standardises first."""
+
+    def _choose(self, rows: DataFrame, features: Column) -> tuple[DataFrame, Column]:
+        zeros = F.array_repeat(F.lit(0.0), self.parts[0].numFeatures)
+        values = F.coalesce(features.cast("array<double>"), zeros)
+        if "means" in self.arrays:
+            values = Scaler(self.arrays["means"], self.arrays["deviations"]).transform(values)
+        rows, votes = rows.withColumn("_vector", array_to_vector(values)), []
+        for number, model in enumerate(self.parts):
+            model.setFeaturesCol("_vector").setRawPredictionCol(f"_raw{number}")
+            rows = model.setProbabilityCol("").setPredictionCol("").transform(rows)
+            votes.append(vector_to_array(F.col(f"_raw{number}")))
+        margins = votes[0] if len(votes) == 1 else F.array(*[vote[1] for vote in votes])
+        return rows.withColumn("_margins", margins), predicted_class("_margins")
+
+
+def fit_majority(examples: DataFrame) -> Classifier:
+    """Always the most frequent label; the lowest on ties."""
+    sizes = _class_sizes(examples)
+    return Classifier(labels=np.array(sorted(sizes, key=lambda n: (-sizes[n], n))[:1], np.int32))
+
+
+def fit_logistic(examples: DataFrame, iterations: int = 10, l2: float = 0.1) -> Classifier:
     """One-vs-rest logistic regression."""
-    return _fit(examples, _one_vs_rest(LogisticRegression(maxIter=iterations, regParam=l2)))
+    return _fit_linear(examples, LogisticRegression(maxIter=iterations, regParam=l2))
 
 
-def fit_linear_svm(examples: DataFrame, iterations: int = 10, l2: float = 0.01) -> Predictor:
+def fit_linear_svm(examples: DataFrame, iterations: int = 10, l2: float = 0.01) -> Classifier:
     """A one-vs-rest linear support-vector machine."""
-    return _fit(examples, _one_vs_rest(LinearSVC(maxIter=iterations, regParam=l2)))
+    return _fit_linear(examples, LinearSVC(maxIter=iterations, regParam=l2))
 
 
 def fit_boosted_stumps(
     examples: DataFrame, length: int, stumps: int = 10, rate: float = 1.0, seed: int = 42
-) -> Predictor:
+) -> Classifier:
     """Per class, gradient-boosted trees of depth 1 on standardised features."""
     booster = GBTClassifier(maxDepth=1, maxIter=stumps, stepSize=rate, seed=seed)
-    scaled = Scaler.fit(examples, "features", length).transform("features")
-    return _fit(examples, _one_vs_rest(booster), scaled)
+    scaler = Scaler.fit(examples, "features", length)
+
+    def learn(indexed: DataFrame, labels: np.ndarray) -> Classifier:
+        parts = _one_vs_rest(booster, indexed, len(labels))
+        return TreeClassifier(parts, labels=labels, means=scaler.means, deviations=scaler.deviations)
+
+    return _fit(examples, learn, scaler.transform("features"))
 
 
-def fit_forest(examples: DataFrame, trees: int = 5, depth: int = 12, seed: int = 42) -> Predictor:
+def fit_forest(examples: DataFrame, trees: int = 5, depth: int = 12, seed: int = 42) -> Classifier:
     """A random forest."""
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
+    return _fit(examples, lambda rows, labels: TreeClassifier([forest.fit(rows)], labels=labels))
 
-    def learn(indexed: DataFrame, classes: int) -> Predictor:
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(indexed)
-        return forest.setRawPredictionCol("").setProbabilityCol("").transform
+
+def _fit_linear(examples: DataFrame, estimator: Estimator) -> Classifier:
+    def learn(indexed: DataFrame, labels: np.ndarray) -> Classifier:
+        models = _one_vs_rest(estimator, indexed, len(labels))
+        weights, intercepts = zip(*[(m.coefficients.toArray(), m.intercept) for m in models])
+        return LinearClassifier(labels=labels, weights=weights, intercepts=intercepts)
 
     return _fit(examples, learn)
 
 
 def _fit(
     examples: DataFrame,
-    learn: Callable[[DataFrame, int], Predictor],
+    learn: Callable[[DataFrame, np.ndarray], Classifier],
     features: Column | None = None,
-) -> Predictor:
+) -> Classifier:
     """Fit on labels renumbered from 0, so that an absent class can never be predicted."""
     values = F.col("features") if features is None else features
     vector = array_to_vector(values.cast("array<double>"))
-    sizes = dict(examples.groupBy(F.col("label").cast("int")).count().collect())
-    labels = F.lit(sorted(sizes)).cast("array<int>")
+    sizes = _class_sizes(examples)
+    labels = np.array(sorted(sizes), np.int32)
     if len(sizes) < 2:
-        return lambda rows: rows.withColumn("prediction", F.get(labels, 0))
+        return Classifier(labels=labels)
 
-    index = (F.array_position(labels, F.col("label").cast("int")) - 1).cast("double")
+    index = (F.array_position(F.lit(sorted(sizes)), F.col("label").cast("int")) - 1).cast("double")
     # MLlib's random draws follow the rows' layout, so that must depend on nothing but the rows.
     place, parts = F.xxhash64("label", "features"), sum(sizes.values()) // ROWS_PER_PARTITION + 1
     arranged = examples.repartition(parts, place).sortWithinPartitions(place)
     with cached(arranged.select(index.alias("label"), vector.alias("features"))) as fitted_on:
-        predict_index = learn(fitted_on, len(sizes))
-
-    def predict(rows: DataFrame) -> DataFrame:
-        indexes = predict_index(rows.withColumns({"_given": F.col("features"), "features": vector}))
-        label = F.get(labels, F.col("prediction").cast("int")).alias("prediction")
-        return indexes.withColumn("features", F.col("_given")).select(*rows.columns, label)
-
-    return predict
-
-
-def _one_vs_rest(estimator: Classifier) -> Callable[[DataFrame, int], Predictor]:
-    """Fit the classes side by side, and score in the JVM: ``OneVsRestModel`` would call Python."""
+        return learn(fitted_on, labels)
 
-    def learn(indexed: DataFrame, classes: int) -> Predictor:
-        models = OneVsRest(classifier=estimator, parallelism=classes).fit(indexed).models
-        return functools.partial(_most_confident, models)
 
-    return learn
+def _class_sizes(examples: DataFrame) -> dict[int, int]:
+    return dict(examples.groupBy(F.col("label").cast("int")).count().collect())
 
 
-def _most_confident(models: list[ClassificationModel], vectors: DataFrame) -> DataFrame:
-    """Add ``prediction``: the number of the binary model with the largest margin."""
-    for number, model in enumerate(models):
-        if model.hasParam("probabilityCol"):
-            model.setProbabilityCol("")
-        vectors = model.setRawPredictionCol(f"_raw{number}").setPredictionCol("").transform(vectors)
-    margins = [vector_to_array(F.col(f"_raw{number}"))[1] for number in range(len(models))]
-    scored = vectors.withColumn("_margins", F.array(*margins))
-    return scored.withColumn("prediction", predicted_class("_margins"))
+def _one_vs_rest(estimator: Estimator, indexed: DataFrame, classes: int) -> list[Model]:
+    """A binary model per class, fitted side by side. ``OneVsRestModel`` would score row by row."""
+    return OneVsRest(classifier=estimator, parallelism=classes).fit(indexed).models

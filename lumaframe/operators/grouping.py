@@ -13,6 +13,8 @@ LANES = 16
 # a percent of the table, and the plain join with adaptive skew handling copes with that.
 HOT_KEY_ROWS = 1_000
 MAX_HOT_KEYS = 200
+# The entry in a column's metadata which says that its table is bucketed by that column.
+BUCKETED = "buckets"
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], *recency: str) -> DataFrame:
@@ -65,12 +67,19 @@ def lookup_join(
 
     If the table is too large for Spark to broadcast, the most frequent keys are found first: in
     ``count_in`` if that is a cheaper source of the same keys. Their rows are salted by the hash of
-    ``spread_by`` and meet one copy of their match per salt.
+    ``spread_by`` and meet one copy of their match per salt. Of a ``BUCKETED`` table, only those few
+    matches ever move.
     """
     if fits_broadcast(table):
         return rows.join(table, key, how)
     hot = hot_keys(rows if count_in is None else count_in, key)
-    return salted_join(rows, table, key, spread_by, hot, how)
+    if BUCKETED not in table.schema[key].metadata:
+        return salted_join(rows, table, key, spread_by, hot, how)
+    # Hashing the narrow side lets the table's rows stream past it, unsorted.
+    is_hot = F.xxhash64(key).isin(hot)
+    in_place = rows.where(~is_hot).hint("shuffle_hash").join(table, key, how)
+    frequent = salted_join(rows.where(is_hot), table.where(is_hot), key, spread_by, hot, how)
+    return in_place.unionByName(frequent) if hot else in_place
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[int]:

@@ -10,11 +10,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumaframe.batches import Batches, chunks, image_column, to_stack
-from lumaframe.operators.classifiers import Predictor
+from lumaframe.operators.classifiers import Classifier
 from lumaframe.operators.normalization import Scaler
 from lumaframe.operators.reduction import collect_sum
 from lumaframe.runtime import cached, partition_count
@@ -46,6 +46,19 @@ class KernelFeatures:
         return np.pad(features, ((0, 0), (0, 1)), constant_values=1)
 
 
+class KernelClassifier(Classifier):
+    """Takes the label with the largest margin under its ``weights`` for the kernel features."""
+
+    def _choose(self, rows: DataFrame, features: Column) -> tuple[DataFrame, Column]:
+        arrays, scaler = self.arrays, Scaler(self.arrays["means"], self.arrays["deviations"])
+        embed = KernelFeatures(scaler, float(arrays["gamma"]), arrays["landmarks"], arrays["basis"])
+
+        def classify(values: np.ndarray) -> np.ndarray:
+            return (embed(values) @ arrays["weights"].T).argmax(axis=1).astype(np.int32)
+
+        return rows, image_column(classify, "int", scaler.means.shape, features, rows=1024)
+
+
 def fit_kernel_svm(
     examples: DataFrame,
     length: int,
@@ -54,20 +67,16 @@ def fit_kernel_svm(
     landmarks: int = 200,
     max_passes: int = 25,
     seed: int = 42,
-) -> Predictor:
+) -> Classifier:
     """Fit on ``label`` and ``features`` of ``length``, which are standardised first."""
     with cached(examples.select(F.col("label").cast("int"), "features")) as rows:
         labels = np.sort(rows.select("label").distinct().toArrow()["label"].to_numpy())
         if not len(labels):
-            return lambda scored: scored.withColumn("prediction", F.lit(None).cast("int"))
+            return Classifier(labels=labels)
         embed = KernelFeatures.fit(rows, length, gamma, landmarks, seed)
         weights = _minimize(rows, embed, labels, cost, max_passes)
-
-    def classify(values: np.ndarray) -> np.ndarray:
-        return labels[(embed(values) @ weights.T).argmax(axis=1)]
-
-    prediction = image_column(classify, "int", [length], "features", rows=1024)
-    return lambda scored: scored.withColumn("prediction", prediction)
+    kernel = {"gamma": gamma, "landmarks": embed.landmarks, "basis": embed.basis}
+    return KernelClassifier(labels=labels, weights=weights, **kernel, **vars(embed.scaler))
 
 
 def _minimize(

@@ -150,10 +150,21 @@ def consecutive_batches(
     by: Sequence[str] = (),
     positions: DataFrame | None = None,
 ) -> GroupedData:
-    """Group wide rows into consecutive batches of ``size``, shuffling them only once.
+    """The rows of ``in_batch_order``, grouped by batch."""
+    return in_batch_order(rows, order, size, by, positions).groupBy(RANGE, *by, "batch_no")
+
+
+def in_batch_order(
+    rows: DataFrame,
+    order: Sequence[str],
+    size: int,
+    by: Sequence[str] = (),
+    positions: DataFrame | None = None,
+) -> DataFrame:
+    """Deal wide rows to tasks in consecutive batches of ``size``, shuffling them only once.
 
     The keys are numbered first, unless the caller has their ``positions`` already, so that every
-    range can be made to start where a batch starts. The groups' rows carry ``pos`` and
+    range can be made to start where a batch starts. The rows carry ``pos`` and
     ``batch_no``, both counted from 0 within ``by``.
     """
     keys = materialize(rows.select(*by, *order)) if positions is None else positions
@@ -176,7 +187,7 @@ def consecutive_batches(
         .repartitionById(min(len(cuts) + 1, ranges // RANGES_PER_PARTITION), RANGE)
         .withColumn("pos", F.zeroifnull(offset) + place)
         .withColumn("batch_no", F.expr(f"pos DIV {size}"))
-        .groupBy(RANGE, *by, "batch_no")
+        .sortWithinPartitions(RANGE, *by, *order)
     )
 
 

@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -202,4 +203,7 @@ def full_gradient(
 
 
 def _share(model: Model):
+    """Weights that are kept as files need no broadcast: the tasks read them."""
+    if not isinstance(model.weights, np.ndarray):
+        return SimpleNamespace(value=model)
     return share_model(SparkSession.active(), model, model.weights.nbytes)

@@ -1,11 +1,16 @@
 """Jobs on the weights that training runs saved and the tensors that their towers computed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lumaframe.location import Location
 from lumaframe.operators import checkpoints, towers
 from lumaframe.runtime import Output, output_folder
 from lumaframe.sources.checkpoint_store import CheckpointStore
-from lumaframe.sources.inputs import Source, read_table
+from lumaframe.sources.inputs import Inputs, Source, read_table
+from lumaframe.sources.text import report
+from lumaframe.training.block_table import BLOCK_VALUES, BlockTable
+from lumaframe.training.recipes import CONVNET
 
 
 def merge_checkpoint_store(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -17,6 +22,33 @@ def merge_checkpoint_store(spark: SparkSession, source: Source, output: Output =
     )
 
 
+def compact_checkpoint_store(
+    spark: SparkSession, source: Source, output: Output = None, keep: int = 5
+) -> DataFrame:
+    """Compact the store in ``output`` to each run's ``keep`` highest steps, and return its tensors.
+
+    If tables are given, their checkpoints are merged in first. ``obsolete.txt`` lists the folders
+    from earlier sessions that the store no longer needs; remove them once nobody is reading.
+    """
+    folder = output_folder(spark, output, "checkpoint-store")
+    store = _current_store(spark, source, folder)
+    store.compact(keep)
+    report(folder, "obsolete.txt", *map(str, store.obsolete()))
+    return store.tensors().drop("n_values")
+
+
+def restore_from_checkpoint_store(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
+    """Every run's newest weights from the store in ``output``, reading no other step's files.
+
+    Moving averages are preferred. If tables are given, their checkpoints are merged in first.
+    """
+    store = _current_store(spark, source, output_folder(spark, output, "checkpoint-store"))
+    weights = checkpoints.scoring_weights(store.restore())
+    return weights.select("run_id", "param", "step", "slot", "shape", "vals")
+
+
 def restore_latest_checkpoints(spark: SparkSession, source: Source) -> DataFrame:
     """Every run's newest finished weights for scoring: moving averages where there are any."""
     newest = checkpoints.newest_tensors(read_table(spark, source, "checkpoint_tensors"))
@@ -46,6 +78,30 @@ def average_tower_gradients(spark: SparkSession, source: Source) -> DataFrame:
     return towers.average_across_towers(tensors)
 
 
+def apply_tower_gradients(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    until_step: int | None = None,
+    block_values: int = BLOCK_VALUES,
+) -> DataFrame:
+    """Advance every run's first sound weights by its towers' averaged gradients, with Adam.
+
+    Weights, moments and update counts are kept in ``output``, in blocks of ``block_values``. A
+    later call goes on from there with the gradients of later steps, and applies none twice.
+    Gradients that are not finite, or whose length doesn't fit, are passed over.
+    """
+    table = BlockTable(spark, output_folder(spark, output, "weight-blocks"), CONVNET.rule)
+    starts = checkpoints.first_sound_weights(read_table(spark, source, "checkpoint_tensors"))
+    computed = read_table(spark, source, "tower_tensors").where("kind = 'gradient'")
+    if until_step is not None:
+        computed = computed.where(F.col("step") <= until_step)
+    means = towers.average_across_towers(computed).where("status = 'ok'")
+    gradients = means.selectExpr("run_id", "base_name AS param", "step", "mean_vals AS vals")
+    table.advance(starts, gradients, block_values)
+    return table.tensors().withColumnRenamed("raw", "weights")
+
+
 def tensor_histograms(spark: SparkSession, source: Source, bins: int = 10) -> DataFrame:
     """Histograms of every step's activations and gradients by layer, over all towers."""
     tensors = read_table(spark, source, "tower_tensors").where("kind IN ('activation', 'gradient')")
@@ -58,3 +114,10 @@ def activation_sparsity(spark: SparkSession, source: Source) -> DataFrame:
     return towers.sparsity(activations).selectExpr(
         "run_id", "step", "base_name AS layer", "n_values", "n_zeros", "sparsity"
     )
+
+
+def _current_store(spark: SparkSession, source: Source, folder: Location) -> CheckpointStore:
+    store = CheckpointStore(spark, folder)
+    if Inputs.of(source).tables:
+        store.merge(read_table(spark, source, "checkpoint_tensors"))
+    return store

@@ -12,9 +12,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumaframe.functions.arrays import is_vector
+from lumaframe.functions.arrays import all_finite, is_finite, is_vector
 from lumaframe.functions.pixels import to_channel_last
 from lumaframe.functions.random import KeyedRandom
+from lumaframe.functions.text import parse_label
 from lumaframe.location import Location
 from lumaframe.operators import lists, logs
 from lumaframe.operators.grouping import fingerprint
@@ -25,9 +26,16 @@ from lumaframe.plans.common import labelled_lines, train_lines_by_position
 from lumaframe.plans.preprocessing import preprocess_and_whiten
 from lumaframe.runtime import Output, materialize, output_folder, spread
 from lumaframe.schema import IMAGE, LINE_KEY
-from lumaframe.sources.inputs import Source, prepared_records, read_table
-from lumaframe.sources.models import release_model
-from lumaframe.sources.tables import finished_splits
+from lumaframe.sources import npy_source
+from lumaframe.sources.inputs import (
+    Inputs,
+    Source,
+    prepared_records,
+    read_table,
+    shard_choices,
+    shard_images,
+)
+from lumaframe.sources.tables import finished_splits, store_table
 from lumaframe.sources.text import log, report, write_lines
 from lumaframe.training import recipes
 from lumaframe.training.recipes import Recipe
@@ -145,6 +153,50 @@ def preprocess_train_and_predict(
     )
 
 
+def train_from_array_files(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    recipe: Recipe = recipes.CONVNET,
+    log_every: int = 100,
+    predict_every: int = 5_000,
+) -> DataFrame:
+    """Train the main network straight from array files and their labels, and predict the test ones.
+
+    A shard's whitened file is preferred, and ``shard_report`` tells which have no usable one.
+    Values enter unscaled, and as 0 if they are not finite. Every image has a role: test, holdout,
+    fit or unlabelled. The first two get a prediction, unless there was nothing to train on.
+    """
+    folder, place = output_folder(spark, output, "array-training"), ["shard", "row_no"]
+    choices = store_table(shard_choices(spark, source), folder, "shard_report")
+    labels = read_table(spark, source, "tensor_labels").select(
+        "shard", F.col("line_no").alias("row_no"), parse_label("line_text").alias("label")
+    )
+    keys = shard_images(spark, source, choices, npy_source.KEYS).join(labels, place, "left")
+    keys, key = materialize(keys.withColumn("shard_no", F.xxhash64("shard"))), ["shard_no", "row_no"]
+    roles = _with_holdout(keys, key, recipe.seed, stratified=True)
+
+    tensors = shard_images(spark, source, choices, "shard string, row_no bigint, tensor array<float>")
+    mended = F.transform("tensor", lambda value: F.when(is_finite(value), value).otherwise(0))
+    pixels = F.when(all_finite("tensor"), F.col("tensor")).otherwise(mended.cast("array<float>"))
+    examples = tensors.select(*place, pixels.alias("pixels")).join(roles, place)
+    run = TrainingRun(examples, key, _for_tensors(recipe), folder, score_fit_rows=False)
+    for progress in run.steps():
+        if progress.due(log_every):
+            run.log_holdout_accuracy()
+            run.log_loss(progress, logs.TRAINING_LOSS_LINE)
+        if progress.due(predict_every):
+            run.write_test_predictions(place)
+            run.save()
+
+    predicted = run.predictions().where(F.lit(run.step > 0)).select(*place, "prediction")
+    judged = roles.select(*place, "role").join(predicted, place, "left")
+    result = keys.drop("shard_no").join(judged, place, "left").fillna({"role": "unlabelled"})
+    if not run.step:
+        write_lines(result.where("role = 'test'"), "prediction", place, folder, PREDICTION_TEXT)
+    return result
+
+
 def train_allconv_resumable(
     spark: SparkSession,
     source: Source,
@@ -199,12 +251,11 @@ def train_allconv_from_files(
     folder = output_folder(spark, output, "allconv-files")
     examples = train_lines_by_position(spark, source)
     run = TrainingRun(examples, LINE_KEY, recipe, folder)
-    for progress in run.steps():
+    for progress in run.steps(summaries_every=save_every):
         if progress.due(log_every):
             run.folder.log(run.speed_line(progress))
         if progress.due(save_every):
-            run.write_summaries(progress)
-            release_model(run.model, folder, "allconv")
+            run.release("allconv")
             run.save()
     return run.predictions().select(_TRAIN_LINES)
 
@@ -449,8 +500,9 @@ def _records(spark: SparkSession, source: Source, recipe: Recipe) -> tuple[DataF
     if whitened is None:
         records = sound_records(spread(read_table(spark, source, "image_records"), "record_id"))
     else:
-        tensors = spread(whitened, "record_id").withColumnRenamed("whitened", "pixels")
-        records = tensors.where(is_vector("pixels", IMAGE.size))
+        # A scan of array files gives every core a share by itself.
+        tensors = whitened if Inputs.of(source).arrays else spread(whitened, "record_id")
+        records = tensors.withColumnRenamed("whitened", "pixels").where(is_vector("pixels", IMAGE.size))
         recipe = _for_tensors(recipe)
     return records.where(is_trainable() | (F.col("split") == "test")), recipe
 

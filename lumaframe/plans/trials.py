@@ -31,6 +31,11 @@ def preprocess_train_and_predict(spark: SparkSession, source: Source, **options)
     return training.preprocess_train_and_predict(spark, source, recipe=recipe, **options)
 
 
+def train_from_array_files(spark: SparkSession, source: Source, **options) -> DataFrame:
+    recipe = recipes.CONVNET_TRIAL
+    return training.train_from_array_files(spark, source, recipe=recipe, **options)
+
+
 def train_allconv_resumable(spark: SparkSession, source: Source, **options) -> DataFrame:
     recipe = recipes.ALLCONV_ELU_TRIAL
     return training.train_allconv_resumable(spark, source, recipe=recipe, **options)

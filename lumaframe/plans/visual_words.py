@@ -1,12 +1,22 @@
-"""Bag-of-visual-words jobs: codebooks, word vectors per image, and classifiers on those."""
+"""Bag-of-visual-words jobs: codebooks, word vectors per image, and classifiers on those.
 
-from collections.abc import Callable
+Every job that fits a classifier saves it in ``output/model``, for ``PipelineModel.load``.
+"""
 
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumaframe.batches import with_fields
 from lumaframe.functions.random import KeyedRandom
+from lumaframe.location import Location
+from lumaframe.ml.stages import (
+    CLASSIFIERS,
+    DescriptorExtractor,
+    PngDecoder,
+    VisualWordsModel,
+    word_classifier,
+)
 from lumaframe.operators import classifiers
 from lumaframe.operators.codebook import Codebook
 from lumaframe.operators.evaluation import accuracy
@@ -16,7 +26,7 @@ from lumaframe.operators.kernel_svm import fit_kernel_svm
 from lumaframe.operators.normalization import Scaler
 from lumaframe.operators.splits import exact_sample, role
 from lumaframe.plans.common import decoding_lines
-from lumaframe.runtime import Output, materialize, output_folder, spread
+from lumaframe.runtime import Output, materialize, output_folder, scratch_folder, spread
 from lumaframe.schema import LINE_KEY, SIFT_LENGTH, SURF_LENGTH
 from lumaframe.sources.inputs import Source, read_table
 from lumaframe.sources.models import latest_codebook, release_codebook
@@ -24,6 +34,7 @@ from lumaframe.sources.tables import store_table
 from lumaframe.sources.text import report
 
 REPORT_FILE = "report.txt"
+MODEL_FOLDER = "model"
 
 
 def fit_visual_codebook(
@@ -73,48 +84,39 @@ def pool_visual_words(spark: SparkSession, source: Source) -> DataFrame:
 def scale_word_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Standardise all images' word counts by the means and deviations of the train images."""
     bags, words = _word_features(spark, source, "counts")
-    scaler = Scaler.fit(bags.where("split = 'train'"), "features", words)
+    scaler = Scaler.fit(bags.where("split = 'train'"), "features", len(words.codebook.centres))
     return bags.select("set_id", "split", scaler.transform("features").alias("scaled"))
 
 
 def fit_logistic_on_words(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Predict the test sets from largest word distances with one-vs-rest logistic regression."""
-    bags, _ = _word_features(spark, source, "max_distances")
-    return _predict_test_sets(bags, classifiers.fit_logistic, output)
+    return _predict_test_sets(spark, source, output, "max_distances", "logistic")
 
 
 def fit_linear_svm_on_words(
     spark: SparkSession, source: Source, output: Output = None
 ) -> DataFrame:
     """Predict the test sets from largest word distances with a linear support-vector machine."""
-    bags, _ = _word_features(spark, source, "max_distances")
-    return _predict_test_sets(bags, classifiers.fit_linear_svm, output)
+    return _predict_test_sets(spark, source, output, "max_distances", "linear_svm")
 
 
 def fit_forest_on_words(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Predict the test sets from largest word distances with a forest of five trees."""
-    bags, _ = _word_features(spark, source, "max_distances")
-    return _predict_test_sets(bags, classifiers.fit_forest, output)
+    return _predict_test_sets(spark, source, output, "max_distances", "forest")
 
 
 def fit_kernel_svm_on_words(
     spark: SparkSession, source: Source, output: Output = None
 ) -> DataFrame:
     """Predict the test sets from standardised word counts with a radial-kernel machine."""
-    bags, words = _word_features(spark, source, "counts")
-    return _predict_test_sets(
-        bags, lambda train: fit_kernel_svm(train, words, gamma=1 / words), output
-    )
+    return _predict_test_sets(spark, source, output, "counts", "kernel_svm")
 
 
 def fit_boosted_stumps_on_words(
     spark: SparkSession, source: Source, output: Output = None
 ) -> DataFrame:
     """Predict the test sets from standardised word counts with boosted one-split trees."""
-    bags, words = _word_features(spark, source, "counts")
-    return _predict_test_sets(
-        bags, lambda train: classifiers.fit_boosted_stumps(train, words), output
-    )
+    return _predict_test_sets(spark, source, output, "counts", "boosted_stumps")
 
 
 def classify_sift_words(
@@ -132,8 +134,10 @@ def classify_sift_words(
 
     largest = codebook.bags()["max_distances"]
     bags = materialize(sets.drop("keypoints").withColumn("features", largest))
-    predict = classifiers.fit_logistic(bags.where("split = 'train'"))
-    test = predict(bags.where("split = 'test'")).drop("split", "features")
+    classifier = classifiers.fit_logistic(bags.where("split = 'train'"))
+    pooling = VisualWordsModel.of(codebook, "max_distances")
+    _save_model(folder, PngDecoder(), DescriptorExtractor(method="sift"), pooling, classifier)
+    test = classifier.transform(bags.where("split = 'test'")).drop("split", "features")
     predictions = store_table(test, folder, "predictions")
     error = 1 - accuracy(predictions)
     report(folder, REPORT_FILE, f"test error: {error:.4f}")
@@ -157,13 +161,63 @@ def classify_surf_words(
 
     bags = materialize(sets.withColumn("features", codebook.bags()["counts"]))
     length = len(codebook.centres)
-    predict = fit_kernel_svm(bags.where("role = 'fit'"), length, gamma=1 / words)
-    predictions = store_table(predict(bags).drop("features"), folder, "predictions")
+    classifier = fit_kernel_svm(bags.where("role = 'fit'"), length, gamma=1 / words)
+    pooling = VisualWordsModel.of(codebook, "counts")
+    _save_model(folder, PngDecoder(), DescriptorExtractor(method="surf"), pooling, classifier)
+    predictions = store_table(classifier.transform(bags).drop("features"), folder, "predictions")
     percent = 100 * accuracy(predictions.where("role = 'holdout'"))
     report(folder, REPORT_FILE, f"holdout accuracy: {percent:.2f}%")
     return predictions
 
 
+def fit_image_classifier(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    descriptor: str = "sift",
+    words: int = 100,
+    pooling: str = "max_distances",
+    classifier: str = "logistic",
+) -> DataFrame:
+    """Fit a visual-word classifier on the train list, save it whole, and predict that list.
+
+    ``descriptor`` is sift or surf, and ``pooling`` counts, max_distances or sum_distances.
+    ``classifier`` is logistic, linear_svm, kernel_svm, forest or boosted_stumps.
+    """
+    folder = output_folder(spark, output, "image-classifier")
+    extractor, *estimators = word_classifier(descriptor, words, pooling, classifier).getStages()
+    # Unlike ``Pipeline.fit``, this stores the descriptors, so that each image is described once.
+    with scratch_folder(spark) as scratch:
+        described = extractor.transform(decoding_lines(spark, source, "train")).drop("pixels")
+        sets = store_table(described, scratch, "descriptors", wide=True)
+        fitted = Pipeline(stages=estimators).fit(sets)
+        _save_model(folder, PngDecoder(), extractor, *fitted.stages)
+        predicted = fitted.transform(sets).select(*LINE_KEY, "image_id", "label", "prediction")
+        return store_table(predicted, folder, "train_predictions")
+
+
+def label_images_with_saved_classifier(
+    spark: SparkSession, source: Source, output: Output = None, model_folder: str | None = None
+) -> DataFrame:
+    """Load a saved classifier and label every image file with it, listed or not.
+
+    ``model_folder`` is the ``model`` that ``fit_image_classifier`` or a ``classify_*`` job saved;
+    no lists or labels are read then. Without it, a SIFT classifier is first fitted and saved.
+    Files that are corrupt or of the wrong size get that status and no prediction.
+    """
+    folder = output_folder(spark, output, "labelled-images")
+    if model_folder is None:
+        fit_image_classifier(spark, source, folder)
+    model = PipelineModel.load(str(model_folder or folder / MODEL_FOLDER))
+    files = spread(read_table(spark, source, "image_files"), "file_name")
+    labelled = model.transform(files.select("file_name", "file_bytes"))
+    return store_table(labelled.select("file_name", "status", "prediction"), folder, "image_labels")
+
+
+def _save_model(folder: Location, *stages: Transformer) -> None:
+    PipelineModel(list(stages)).write().overwrite().save(str(folder / MODEL_FOLDER))
+
+
 def _descriptor_sets(spark: SparkSession, source: Source) -> DataFrame:
     return spread(read_table(spark, source, "descriptor_sets"), "set_id")
 
@@ -172,20 +226,24 @@ def _dictionary(spark: SparkSession, source: Source) -> Codebook:
     return Codebook(latest_codebook(read_table(spark, source, "saved_models"))[0])
 
 
-def _word_features(spark: SparkSession, source: Source, pooling: str) -> tuple[DataFrame, int]:
-    """Every set with one kind of word vector as its ``features``, and that vector's length."""
+def _word_features(
+    spark: SparkSession, source: Source, pooling: str
+) -> tuple[DataFrame, VisualWordsModel]:
+    """Every set with one kind of word vector as its ``features``, and the stage that makes them."""
     dictionary = _dictionary(spark, source)
     pooled = dictionary.bags()[pooling].alias("features")
     bags = _descriptor_sets(spark, source).select("set_id", "split", "label", pooled)
-    return materialize(bags), len(dictionary.centres)
+    return materialize(bags), VisualWordsModel.of(dictionary, pooling)
 
 
 def _predict_test_sets(
-    bags: DataFrame, fit: Callable[[DataFrame], classifiers.Predictor], output: Output
+    spark: SparkSession, source: Source, output: Output, pooling: str, method: str
 ) -> DataFrame:
-    folder = output_folder(bags.sparkSession, output, "word-classifier")
-    predict = fit(bags.where(is_trainable()))
-    test = predict(bags.where("split = 'test'")).select("set_id", "label", "prediction")
+    folder = output_folder(spark, output, "word-classifier")
+    bags, words = _word_features(spark, source, pooling)
+    classifier = CLASSIFIERS[method](bags.where(is_trainable()), len(words.codebook.centres))
+    _save_model(folder, words, classifier)
+    test = classifier.transform(bags.where("split = 'test'")).select("set_id", "label", "prediction")
     predictions = store_table(test, folder, "predictions")
     report(folder, REPORT_FILE, f"test accuracy: {accuracy(predictions):.4f}")
     return predictions

@@ -62,16 +62,29 @@ def output_folder(spark: SparkSession, output: Output, purpose: str) -> Location
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+class Scratch:
+    """A new folder with a random name inside the shared folder."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, output_folder(spark, None, "scratch")
+
+    @property
+    def folder(self) -> Location:
+        return self._folder
+
+    def remove(self) -> None:
+        file_system, path = self._folder.in_hadoop(self._spark)
+        file_system.delete(path, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[Location]:
-    """A new folder with a random name inside the shared folder, which is removed after use."""
-    folder = output_folder(spark, None, "scratch")
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder.uri)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    """The folder of a ``Scratch`` that is removed after use."""
+    scratch = Scratch(spark)
     try:
-        yield folder
+        yield scratch.folder
     finally:
-        file_system.delete(path, True)
+        scratch.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -101,6 +114,15 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def gang_size(spark: SparkSession) -> int:
+    """Tasks that Spark can promise to run together. Under dynamic allocation it promises none."""
+    context = spark.sparkContext._jsc.sc()
+    if context.conf().getBoolean("spark.dynamicAllocation.enabled", False):
+        return 1
+    profile = context.resourceProfileManager().defaultResourceProfile()
+    return max(1, context.maxNumConcurrentTasks(profile))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions of a shuffle that is sized for both the cluster and the data."""
     return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

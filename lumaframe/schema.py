@@ -29,6 +29,7 @@ TABLE_SCHEMAS = {
     "manifest_lines": "list_id bigint, line_no bigint, split string, line_text string",
     "label_lines": "list_id bigint, line_no bigint, line_text string",
     "tensor_files": "file_name string, file_bytes binary",
+    "tensor_labels": "shard string, line_no bigint, line_text string",
     "image_records": (
         "record_id bigint, split string, label int, height int, width int, channels int, "
         "pixels binary"

@@ -29,14 +29,14 @@ from lumaframe.batches import (
     to_stack,
 )
 from lumaframe.location import Location
-from lumaframe.operators.ordering import consecutive_batches, number_rows
-from lumaframe.runtime import materialize, scratch_folder, shuffle_width
+from lumaframe.operators.ordering import in_batch_order
+from lumaframe.runtime import scratch_folder, shuffle_width
 from lumaframe.schema import IMAGE, Shape
-from lumaframe.sources.tables import replacing, store_table
+from lumaframe.sources.npy_source import committed_folder, write_arrays
+from lumaframe.sources.tables import no_rows, store_table
 
 WHITENED_ENDING = "_zca.npy"
 IMAGES_PER_PIECE = 256
-_SHARD_NAME = "X_%s_%012d.npy"
 # A version 1.0 file starts with these bytes, then two for the length of its text header.
 _MAGIC = b"\x93NUMPY\x01\x00"
 _PREAMBLE = len(_MAGIC) + 2
@@ -186,39 +186,32 @@ def export_records(
 ) -> None:
     """Write byte images as scaled float64 array files, in ``record_id`` order within each split.
 
-    ``shards/split=<split>`` gets the ``X_<split>_<number>.npy`` files and, in the same order, CSV
-    files with every image's position, id, label and file. A rerun replaces ``shards``.
+    The export in ``shards`` gets ``X_<split>_<first position>.npy`` files and, beside each, a CSV
+    file with its images' positions, ids and labels. It replaces the earlier one only once complete.
     """
-    shards = folder / "shards"
-    keys = materialize(records.select("split", "record_id", "label"))
-    positions = materialize(number_rows(keys, ["record_id"], ["split"]))
-    name = F.format_string(_SHARD_NAME, "split", F.expr(f"pos DIV {images_per_file}"))
-    index = positions.select("split", "pos", "record_id", "label", name.alias("file_name"))
-    replacing(index.orderBy("split", "pos"), ["split"]).csv(str(shards), header=True)
-
-    def write_shard(batch: pa.Table) -> pa.Table:
-        split, number = batch["split"][0].as_py(), batch["batch_no"][0].as_py()
-        tensors = to_stack(batch.sort_by("pos")["pixels"], shape) / divisor
-        (shards / f"split={split}" / (_SHARD_NAME % (split, number))).write_bytes(_encode(tensors))
-        return pa.table({"images": [len(batch)]})
-
-    images = records.select("split", "record_id", "pixels")
-    batches = consecutive_batches(images, ["record_id"], images_per_file, ["split"], positions)
-    map_groups(batches, write_shard, "images bigint").count()
+    images = records.select("split", "record_id", "label", F.col("pixels").alias("tensor"))
+    placed = in_batch_order(images, ["record_id"], images_per_file, ["split"])
+    options = {"images_per_file": images_per_file, "divisor": divisor}
+    rows = placed.select("split", "pos", "record_id", "label", "tensor")
+    write_arrays(rows, folder / "shards", shape=",".join(map(str, shape)), **options)
 
 
 def read_export(spark: SparkSession, folder: Location) -> DataFrame:
     """Read back what ``export_records`` wrote: each tensor with its position, id and label."""
-    shards, columns = folder / "shards", "pos bigint, record_id bigint, label int"
+    export = committed_folder(folder / "shards")
+    columns = "split string, pos bigint, record_id bigint, label int"
 
     def add_tensors(index: pa.Table) -> pa.Table:
-        file = shards / f"split={index['split'][0]}" / index["file_name"][0].as_py()
+        file = export / f"split={index['split'][0]}" / index["file_name"][0].as_py()
         tensors = to_column(np.load(io.BytesIO(file.read_bytes())))
         return index.sort_by("pos").append_column("tensor", tensors)
 
-    schema = f"split string, {columns}, tensor array<double>, file_name string"
-    reader = spark.read.schema(f"{columns}, file_name string, split string")
-    index = reader.csv(str(shards), header=True, pathGlobFilter="*.csv")
+    schema = f"{columns}, tensor array<double>, file_name string"
+    if not (export and export.exists()):
+        return no_rows(spark, schema)
+    reader = spark.read.schema(columns).options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    array_name = F.regexp_replace("_metadata.file_name", r"csv\z", "npy")
+    index = reader.csv(str(export), header=True).withColumn("file_name", array_name)
     files = index.repartition(shuffle_width(spark), "file_name").groupBy("file_name")
     return map_groups(files, add_tensors, schema)
 

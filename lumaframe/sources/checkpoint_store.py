@@ -1,16 +1,26 @@
-"""A store of saved tensors by run and step, with an index of its checkpoints."""
+"""A store of saved tensors by run and step, with an index of its checkpoints.
 
+Every load becomes a segment of tensors, partitioned by step, and one of index rows. Whenever
+``FAN_IN`` segments hold similar numbers of loads they are merged into one. So the segments that a
+reader opens, and the times that a tensor is rewritten, grow with the logarithm of the loads.
+"""
+
+import json
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumaframe.location import Location
 from lumaframe.operators.checkpoints import TENSOR_KEY, finished_tensors
 from lumaframe.operators.grouping import with_group_extremes
-from lumaframe.runtime import materialize
+from lumaframe.runtime import cores, materialize, width_for
 from lumaframe.sources.versioned import VersionedTable
 
+FAN_IN = 4
+VALUES_PER_TASK = 1 << 25
+
 _CHECKPOINT_KEY = ["run_id", "step"]
 _TENSORS = (
     "run_id bigint, step bigint, param string, slot string, saved_at timestamp, "
@@ -25,55 +35,133 @@ _INDEX = (
 class CheckpointStore:
     """Holds the last saved version of every tensor, however the loads were cut or ordered.
 
-    A load writes its tensors first and its index rows last. Tensors count only once their index
-    rows are published, so an interrupted load leaves no trace and can simply be run again.
+    A load or a compaction writes a new segment, and then publishes the list of the current ones.
+    Until then nothing changes for readers, so an interrupted one can simply be run again. There
+    must be only one writer at a time.
+
+    A segment that was merged away is removed if this object wrote it, so compute what you have
+    read from the store before you change it. Segments of earlier sessions may still have readers;
+    they are only reported by ``obsolete``.
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
-        self._tensors = VersionedTable(spark, folder / "tensors", _TENSORS, TENSOR_KEY)
+        self._spark, self._layouts = spark, folder / "layouts"
+        self._tensors = VersionedTable(spark, folder / "tensors", _TENSORS, TENSOR_KEY, ["step"])
         self._index = VersionedTable(spark, folder / "index", _INDEX, _CHECKPOINT_KEY)
+        self._own_folders: dict[int, list[Location]] = {}
+
+    def segments(self) -> dict[int, int]:
+        """The current segments' versions, oldest first, each with the number of loads in it."""
+        if not (versions := self._index.versions()):
+            return {}
+        return dict(json.loads((self._layouts / f"{versions[-1]}.json").read_bytes()))
+
+    def obsolete(self) -> list[Location]:
+        """The folders that no new reader opens, and that the store's owner may remove."""
+        merged = sorted(set(self._index.versions()) - self.segments().keys())
+        return [folder for n in merged for folder in self._folders_of(n) if folder.exists()]
 
     def tensors(self) -> DataFrame:
         """One row per run, step, param and slot."""
-        return self._tensors.read(self._index.versions())
+        return self._tensors.read([*self.segments()])
 
     def index(self) -> DataFrame:
         """One row per checkpoint; ``is_latest`` marks each run's highest step."""
-        newest = {"_newest": F.col("step")}
-        marked = with_group_extremes(self._index.read(), ["run_id"], ["step"], highest=newest)
+        entries, newest = self._index.read([*self.segments()]), {"_newest": F.col("step")}
+        marked = with_group_extremes(entries, ["run_id"], ["step"], highest=newest)
         return marked.withColumn("is_latest", F.col("step") == F.col("_newest")).drop("_newest")
 
+    def restore(self, checkpoints: DataFrame | None = None) -> DataFrame:
+        """The tensors of some rows of the index, by default of every run's latest.
+
+        Spark prunes the scan to the partitions of those steps while the query runs.
+        """
+        wanted = self.index().where("is_latest") if checkpoints is None else checkpoints
+        return self._tensors.read([*self.segments()], _only(wanted))
+
     def merge(self, load: DataFrame) -> None:
         """Upsert the finished rows of a ``checkpoint_tensors`` load.
 
-        Of the earlier loads, only the checkpoints that this one touches are read and merged.
+        Of the earlier loads, only the checkpoints that this one touches are read.
         """
-        published, version = self._index.versions(), self._index.next_version()
+        segments, version = self.segments(), self._index.next_version()
         incoming = finished_tensors(load).withColumn(
             "n_values", F.zeroifnull(F.array_size("vals")).cast("bigint")
         )
-        if published:
-            only_touched = _checkpoints_of(load)
-            earlier = self._tensors.read(published, only_touched)
+        if segments:
+            only_touched = _only(load.where("finished"))
+            earlier = self._tensors.read([*segments], only_touched)
             stored = earlier.select(*TENSOR_KEY, F.col("saved_at").alias("_stored_at"))
             incoming = incoming.join(stored, TENSOR_KEY, "left")
             incoming = incoming.where("_stored_at IS NULL OR saved_at > _stored_at")
-        # Sorted files let a reader skip to one run and step by Parquet's statistics.
-        written = self._tensors.stage(incoming.drop("_stored_at").orderBy(*TENSOR_KEY), version)
+        written = self._stage(incoming.drop("_stored_at"), version, width_for(load))
 
-        touched = self._tensors.read([*published, version], only_touched) if published else written
+        touched = self._tensors.read([*segments, version], only_touched) if segments else written
         entries = touched.groupBy(*_CHECKPOINT_KEY).agg(
             F.concat("run_id", F.lit("/model.ckpt-"), "step").alias("checkpoint_path"),
             F.count("*").alias("tensors"),
             F.sum("n_values").alias("n_values"),
             F.max("saved_at").alias("saved_at"),
         )
-        self._index.commit(entries, version)
+        self._index.stage(entries, version)
+        self._publish(segments | {version: 1})
+        while peers := _full_tier(self.segments()):
+            self._combine(peers)
+
+    def compact(self, keep: int | None = None) -> None:
+        """Merge all segments into one, with only each run's ``keep`` highest steps if given."""
+        if keep is not None and keep < 1:
+            raise ValueError("at least one checkpoint of each run must be kept")
+        if segments := self.segments():
+            self._combine([*segments], keep)
 
+    def _combine(self, newest: list[int], keep: int | None = None) -> None:
+        """Replace the ``newest`` segments by one without their superseded or expired tensors."""
+        segments, version = self.segments(), self._index.next_version()
+        entries = self._index.read(newest)
+        if keep:
+            age = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("step")))
+            entries = entries.withColumn("_age", age).where(F.col("_age") <= keep).drop("_age")
+        entries = self._index.stage(entries, version)
+        tasks = math.ceil((entries.agg(F.sum("n_values")).first()[0] or 0) / VALUES_PER_TASK)
+        kept = self._tensors.read(newest, _only(entries)) if keep else self._tensors.read(newest)
+        self._stage(kept, version, max(cores(self._spark), tasks))
+        loads = sum(segments.pop(merged) for merged in newest)
+        self._publish(segments | {version: loads})
 
-def _checkpoints_of(load: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter for the load's checkpoints. Their bounds let the scan skip other runs and steps."""
-    keys = materialize(load.where("finished").select(*_CHECKPOINT_KEY).distinct())
-    bounds = keys.agg(*[F.array(F.min(name), F.max(name)) for name in _CHECKPOINT_KEY]).first()
-    runs, steps = (F.col(name).between(*ends) for name, ends in zip(_CHECKPOINT_KEY, bounds))
-    return lambda rows: rows.where(runs & steps).join(keys, _CHECKPOINT_KEY, "left_semi")
+    def _stage(self, tensors: DataFrame, version: int, tasks: int) -> DataFrame:
+        """Ranges split a step that many runs share, and let a reader skip to a run within it."""
+        order = ["step", "run_id", "param", "slot"]
+        arranged = tensors.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        return self._tensors.stage(arranged, version)
+
+    def _publish(self, segments: dict[int, int]) -> None:
+        version = max(segments)
+        (self._layouts / f"{version}.json").write_bytes(json.dumps([*segments.items()]).encode())
+        self._index.publish(version)
+        self._own_folders[version] = self._folders_of(version)
+        for merged in self._own_folders.keys() - segments.keys():
+            for folder in self._own_folders.pop(merged):
+                file_system, path = folder.in_hadoop(self._spark)
+                file_system.delete(path, True)
+
+    def _folders_of(self, version: int) -> list[Location]:
+        return [table.folder / f"version={version}" for table in (self._tensors, self._index)]
+
+
+def _full_tier(segments: dict[int, int]) -> list[int]:
+    """The newest ``FAN_IN`` segments, if their numbers of loads have the same order of magnitude."""
+    newest = [*segments][-FAN_IN:]
+    tiers = {int(math.log(segments[version] + 0.5, FAN_IN)) for version in newest}
+    return newest if len(newest) == FAN_IN and len(tiers) == 1 else []
+
+
+def _only(checkpoints: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for these runs and steps.
+
+    The steps are few even where the checkpoints are many, so Spark can broadcast them and prune
+    partitions by them. It does that only for a side that has a filter of its own.
+    """
+    keys = materialize(checkpoints.select(*_CHECKPOINT_KEY).distinct())
+    steps = materialize(keys.groupBy("step").count()).where("count > 0")
+    return lambda rows: rows.join(steps, "step", "semi").join(keys, _CHECKPOINT_KEY, "semi")

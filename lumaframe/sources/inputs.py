@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Sequence
 from dataclasses import dataclass
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lumaframe.functions.text import parse_label
 from lumaframe.location import Location
 from lumaframe.operators.images import decode_images
 from lumaframe.operators.lists import listed_files, pair_labels
 from lumaframe.operators.ordering import number_rows
-from lumaframe.runtime import materialize
+from lumaframe.runtime import materialize, spread
 from lumaframe.schema import LINE_KEY
-from lumaframe.sources import array_files
+from lumaframe.sources import array_files, npy_source
+from lumaframe.sources.image_store import open_image_store
 from lumaframe.sources.tables import file_stream, scan_table, table_path, watch_table
 from lumaframe.sources.text import read_lists
 
@@ -32,7 +35,9 @@ class Inputs:
     ``train_lists``, ``test_lists``: text files with one image id per line.
     ``train_labels``, ``test_labels``: for each of those lists, a file with one class per line.
     ``images``: a folder of ``<id>.png`` files.
-    ``arrays``: a folder of ``X_<split>*.npy`` files. Trainers label them from the label files.
+    ``image_store``: the bucketed store of image files that ``look_up_listed_images`` builds.
+    ``arrays``: a folder of ``X_<split>*.npy`` files, or an export. Their labels are those of the
+    label files above, by position in the split; without those, of ``y_<split>*.txt`` beside each.
     ``models``: a ``saved_models`` table, such as the one in a training run's folder.
     ``whitened``: a ``whitened_records`` table, which trainers prefer to raw pixels.
     """
@@ -43,6 +48,7 @@ class Inputs:
     test_lists: Sequence[str] = ()
     test_labels: Sequence[str] = ()
     images: str | None = None
+    image_store: str | None = None
     arrays: str | None = None
     models: str | None = None
     whitened: str | None = None
@@ -84,15 +90,45 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
         return materialize(read_lists(spark, dict(paths)))
     if name == "image_files" and inputs.images:
         return _as_image_files(spark.read.format("binaryFile").load(inputs.images))
+    if name == "image_files" and inputs.image_store:
+        return open_image_store(spark, Location.resolve(spark, inputs.image_store))
     if name == "image_records" and has_lists:
         return materialize(_listed_records(spark, inputs))
     if name == "whitened_records" and inputs.arrays and not inputs.whitened:
-        return materialize(_array_records(spark, inputs))
+        return _array_records(spark, inputs)
     if name == "tensor_files" and inputs.arrays:
-        return materialize(array_files.scan_array_folder(spark, inputs.arrays))
+        return array_files.scan_array_folder(spark, inputs.arrays)
+    if name == "tensor_labels" and inputs.arrays and (inputs.train_labels or not inputs.tables):
+        return _array_lines(spark, inputs).selectExpr("shard", "row_no AS line_no", "line_text")
     return scan_table(spark, inputs.path(name), name)
 
 
+def shard_choices(spark: SparkSession, source: Source) -> DataFrame:
+    """Per array shard, the ``file_name`` to load, or null and the problems of its two files."""
+    if folder := Inputs.of(source).arrays:
+        described = npy_source.read_arrays(spark, folder, npy_source.FILES)
+    else:
+        described = array_files.describe_array_files(read_table(spark, source, "tensor_files"))
+    return array_files.choose_array_files(described)
+
+
+def shard_images(
+    spark: SparkSession,
+    source: Source,
+    choices: DataFrame,
+    schema: str = npy_source.IMAGES,
+    split: str | None = None,
+) -> DataFrame:
+    """One row of ``schema`` per image of the ``shard_choices``, in all splits or in one."""
+    in_split = None if split is None else F.col("split") == split
+    if folder := Inputs.of(source).arrays:
+        return npy_source.read_arrays(spark, folder, schema, in_split)
+    files = spread(read_table(spark, source, "tensor_files"), "file_name")
+    images = array_files.chosen_images(files, choices)
+    columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
+    return (images if split is None else images.where(in_split)).select(columns)
+
+
 def prepared_records(spark: SparkSession, source: Source) -> DataFrame | None:
     """The source's ready-made tensors as a ``whitened_records`` table, or None if it has none."""
     inputs, name = Inputs.of(source), "whitened_records"
@@ -137,27 +173,42 @@ def _listed_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def _array_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The array files' images, whitened where possible, with the labels at their positions."""
-    files = read_table(spark, inputs, "tensor_files")
-    choices = materialize(array_files.choose_array_files(array_files.describe_array_files(files)))
-    if lost := choices.where("file_name IS NULL").first():
-        raise ValueError(f"without the unusable shard {lost.shard}, labels would not line up")
-    # Files follow one another by the number in their names.
-    number = F.zeroifnull(F.regexp_extract("shard", "[0-9]+", 0).try_cast("bigint"))
-    images = array_files.chosen_images(files, choices).withColumns(
-        {"file_no": number, "name_hash": F.xxhash64("shard")}
-    )
-    labels = _numbered_lists(spark, inputs.train_labels, inputs.test_labels)
-    labelled = number_rows(images, ["file_no", "name_hash", "row_no"], ["split"]).join(
-        number_rows(labels, LINE_KEY, ["split"]), ["split", "pos"], "left"
-    )
-    return labelled.select(
+    tensors = "shard string, row_no bigint, tensor array<float>"
+    images = npy_source.read_arrays(spark, inputs.arrays, tensors)
+    return images.join(_array_lines(spark, inputs), ["shard", "row_no"]).select(
         F.expr(f"shiftleft(bigint(split = 'test'), {LINE_BITS}) + pos").alias("record_id"),
         "split",
         parse_label("line_text").alias("label"),
-        F.col("tensor").cast("array<float>").alias("whitened"),
+        F.col("tensor").alias("whitened"),
     )
 
 
+def _array_lines(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Every array image's ``pos`` in its split and its label's ``line_text``, from the headers."""
+    # Files follow one another by the number in their names.
+    number = F.zeroifnull(F.regexp_extract("shard", "[0-9]+", 0).try_cast("bigint"))
+    keys = materialize(npy_source.read_arrays(spark, inputs.arrays, npy_source.KEYS)).withColumns(
+        {"file_no": number, "name_hash": F.xxhash64("shard")}
+    )
+    placed = number_rows(keys, ["file_no", "name_hash", "row_no"], ["split"])
+    if not (inputs.train_labels or inputs.test_labels):
+        labels = _labels_beside(spark, Location.resolve(spark, inputs.arrays))
+        return materialize(placed.join(labels, ["shard", "row_no"], "left"))
+    if lost := shard_choices(spark, inputs).where("file_name IS NULL").first():
+        raise ValueError(f"without the unusable shard {lost.shard}, labels would not line up")
+    lines = _numbered_lists(spark, inputs.train_labels, inputs.test_labels)
+    return materialize(placed.join(number_rows(lines, LINE_KEY, ["split"]), ["split", "pos"], "left"))
+
+
+def _labels_beside(spark: SparkSession, folder: Location) -> DataFrame:
+    """The lines of every ``y_<name>.txt``, as the labels of the shard ``X_<name>``."""
+    names = dict(enumerate(fnmatch.filter(folder.names(), "y_*.txt")))
+    lines = read_lists(spark, {number: str(folder / name) for number, name in names.items()})
+    shards = [(number, f"X{name[1:].removesuffix('.txt')}") for number, name in names.items()]
+    named = lines.join(spark.createDataFrame(shards, "list_id bigint, shard string"), "list_id")
+    return named.selectExpr("shard", "line_no AS row_no", "line_text")
+
+
 def _numbered_lists(spark: SparkSession, train: Sequence[str], test: Sequence[str]) -> DataFrame:
     """The lines of text files, with ``list_id`` counting the train files and then the test ones."""
     lines = read_lists(spark, dict(enumerate([*train, *test])))

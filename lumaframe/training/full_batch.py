@@ -9,7 +9,7 @@ from lumaframe.location import Location
 from lumaframe.operators.grouping import fingerprint
 from lumaframe.operators.scoring import full_gradient
 from lumaframe.runtime import cached, partition_count
-from lumaframe.training.run_folder import RunFolder
+from lumaframe.training.run_folder import Checkpoint, RunFolder
 from lumaframe.training.updates import UpdateRule
 
 
@@ -28,13 +28,14 @@ def descend(
     one that began with other weights, examples or settings.
     """
     run = RunFolder(folder)
-    checkpoint = run.resume(
+    step, notes = run.resume(
         start.network,
-        rule.start(start.weights),
+        rule.slots,
         settings=f"{rule}, from weights {hashlib.sha256(start.weights).hexdigest()}",
         examples=fingerprint(examples, "is_train", "label", "pixels"),
     )
-    state, curve = checkpoint.state, checkpoint.notes.setdefault("curve", [])
+    state = run.latest().state if step else rule.start(start.weights)
+    checkpoint, curve = Checkpoint(start.network, state, notes), notes.setdefault("curve", [])
     with cached(examples.select("is_train", "label", "pixels")) as rows:
         partitions = partition_count(rows)
         while len(curve) <= updates:

@@ -16,6 +16,7 @@ from lumaframe.kernels.layers import (
 from lumaframe.kernels.network import Network
 from lumaframe.operators.augmentation import Brightness, Contrast, Crop, Distortion, Flip, Shift
 from lumaframe.schema import CLASSES, Shape
+from lumaframe.training.blocks import BLOCK_WEIGHTS
 from lumaframe.training.updates import UpdateRule
 
 
@@ -29,8 +30,9 @@ class Recipe:
     ``start``: the scheme of the starting weights, which are then multiplied by ``gain``.
 
     ``towers``: each batch is cut into this many shards, whose gradients are averaged by their
-    sizes. The result is that of one tower. A network that normalises by the batch's moments needs
-    the whole batch in one.
+    sizes. The result is that of one tower, also where the network normalises by the batch's moments.
+
+    ``block_weights``: wide layers are stored and updated in blocks of about this many weights.
 
     ``passes``: predictions average this many passes through the network's random pooling.
     """
@@ -47,10 +49,7 @@ class Recipe:
     towers: int = 1
     passes: int = 1
     seed: int = 42
-
-    def __post_init__(self):
-        if self.towers > 1 and self.network.spans("mean"):
-            raise ValueError("a network with batch normalisation cannot be cut into towers")
+    block_weights: int = BLOCK_WEIGHTS
 
     def adjusted(
         self, width: float = 1.0, dropout: float = 1.0, activation: str | None = None, **changes
@@ -200,6 +199,7 @@ BATCHNORM_NET = Recipe(
     batch_size=100,
     steps=100_000,
     distortions=(Crop(24, max_offset=7), Flip()),
+    towers=4,
 )
 
 # Two pooled 5x5 convolutions (LeCun et al., 1998), trained by epochs.
@@ -239,6 +239,7 @@ SMALL_NORMALIZED_NET = Recipe(
     UpdateRule("adam", 0.01),
     batch_size=150,
     steps=2_000,
+    towers=5,
 )
 
 # Hardly any downsampling, so nearly all of its 780 million weights are in one dense layer.
@@ -280,4 +281,4 @@ def with_first_layer_normalized(recipe: Recipe, epsilon: float = 0.001) -> Recip
     """Put a per-channel normalisation between the first convolution and its activation."""
     first, *rest = recipe.network.layers
     normalized = replace(first, activation="none"), BatchNorm(False, epsilon, first.activation)
-    return replace(recipe, network=replace(recipe.network, layers=(*normalized, *rest)), towers=1)
+    return replace(recipe, network=replace(recipe.network, layers=(*normalized, *rest)))

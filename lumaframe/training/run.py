@@ -1,5 +1,6 @@
 """One training run over a table of examples, and the ways in which it reports on itself."""
 
+import functools
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
@@ -17,13 +18,14 @@ from lumaframe.operators import logs
 from lumaframe.operators.evaluation import class_report, confusion_counts
 from lumaframe.operators.grouping import fingerprint
 from lumaframe.operators.scoring import activation_profile, averaged_output, network_output
-from lumaframe.runtime import materialize
+from lumaframe.runtime import materialize, spread
+from lumaframe.sources.models import release_model
 from lumaframe.sources.tables import store_table
 from lumaframe.sources.text import write_lines
 from lumaframe.training.recipes import Recipe
 from lumaframe.training.run_folder import RunFolder
 from lumaframe.training.schedule import Schedule
-from lumaframe.training.starts import starting_weights
+from lumaframe.training.sharded_state import GRADIENT, ShardedState
 from lumaframe.training.trainer import Progress, train
 
 PREDICTION_TEXT = "prediction.txt"
@@ -36,6 +38,8 @@ class TrainingRun:
     ``examples`` has the ``key`` columns, ``label``, ``role`` and ``pixels``. If ``folder`` holds a
     checkpoint, the run goes on from there and ends as it would have without the stop. It may be
     made longer or spread over other towers; other fit rows or settings are refused.
+
+    ``notes`` is a place for figures that are saved with the checkpoints and so survive a stop.
     """
 
     def __init__(
@@ -50,15 +54,20 @@ class TrainingRun:
         self._fit_rows = examples.where("role = 'fit'")
         self.schedule = Schedule(self._fit_rows, key, recipe)
         self.folder = RunFolder(folder)
-        weights = starting_weights(recipe.network, recipe.start, recipe.seed, recipe.gain)
-        self._current = self.folder.resume(
+        step, self.notes = self.folder.resume(
             recipe.network,
-            recipe.rule.start(weights),
+            recipe.rule.slots,
             settings=repr(replace(recipe, steps=0, epochs=min(recipe.epochs, 1), towers=1)),
             examples=fingerprint(self._fit_rows, *key, "label", "pixels"),
         )
-        if self.step > self.schedule.steps:
+        if step > self.schedule.steps:
             raise ValueError(f"{folder} holds a run that is past step {self.schedule.steps}")
+        spark, saved = examples.sparkSession, functools.partial(self.folder.read_block, step)
+        if step:
+            self._state = ShardedState.load(spark, recipe, step, saved)
+        else:
+            self._state = ShardedState.new(spark, recipe)
+        self._stored_roles: dict[str, DataFrame] = {}
         self._to_score = examples if score_fit_rows else examples.where("role != 'fit'")
         self._final_predictions: DataFrame | None = None
         self._seconds_per_step = 0.0
@@ -66,26 +75,23 @@ class TrainingRun:
 
     @property
     def step(self) -> int:
-        return self._current.state.step
-
-    @property
-    def model(self) -> Model:
-        return self._current.model()
+        return self._state.step
 
-    @property
-    def notes(self) -> dict:
-        """A place for figures that are saved with the checkpoints and so survive a stop."""
-        return self._current.notes
-
-    def steps(self) -> Iterator[Progress]:
-        """Train to the end, pausing after every update."""
-        started = time.perf_counter()
-        for progress in train(self._fit_rows, self.schedule, self._current.state):
-            self._seconds_per_step = time.perf_counter() - started
-            smoothed = LOSS_SMOOTHING * self.notes.get("smoothed_loss", 0.0)
-            self.notes["smoothed_loss"] = smoothed + (1 - LOSS_SMOOTHING) * progress.loss
-            yield progress
+    def steps(self, summaries_every: int | None = None) -> Iterator[Progress]:
+        """Train to the end, pausing after every update. Summaries are written only if asked for."""
+        try:
             started = time.perf_counter()
+            for progress in train(self._fit_rows, self.schedule, self._state, summaries_every):
+                self._seconds_per_step = time.perf_counter() - started
+                smoothed = LOSS_SMOOTHING * self.notes.get("smoothed_loss", 0.0)
+                self.notes["smoothed_loss"] = smoothed + (1 - LOSS_SMOOTHING) * progress.loss
+                if summaries_every and progress.due(summaries_every):
+                    self._write_summaries(progress)
+                yield progress
+                started = time.perf_counter()
+            self.predictions()
+        finally:
+            self._state.release()
 
     def epochs(self) -> Iterator[int]:
         """Train to the end, pausing after every epoch with its number from 1."""
@@ -100,7 +106,7 @@ class TrainingRun:
         """
         chosen = F.col("role") == role if role else F.lit(True)
         if self.step < self.schedule.steps:
-            return self._score(self._to_score.where(chosen))
+            return self._score(self._in_role(role) if role else self._to_score)
         if self._final_predictions is None:
             scored = self._score(self._to_score)
             self._final_predictions = store_table(scored, self.folder.location, "predictions")
@@ -113,8 +119,16 @@ class TrainingRun:
         return tuple(np.array(means.first(), float).tolist())
 
     def save(self) -> None:
-        """Save weights, optimiser state and step."""
-        self.folder.save(self._current)
+        """Have the tasks save weights and optimiser state, block by block."""
+        recipe, files = self.recipe, self._state.files
+        about = recipe.network, files.slots, self.step, self.notes, recipe.block_weights
+        with self.folder.saving(*about) as write:
+            self._state.for_each_block(lambda block: write(block, files.read_state(block).tensors))
+
+    def release(self, name: str) -> None:
+        """Add the model to the run's ``saved_models``, which keeps a whole model in one row."""
+        network, weights = self.recipe.network, self._state.model().weights
+        release_model(Model(network, weights.collect(), self.step), self.folder.location, name)
 
     def log_holdout_accuracy(self) -> float:
         """Log the holdout's accuracy in percent, and return it."""
@@ -131,11 +145,12 @@ class TrainingRun:
         speed = progress.examples / seconds, seconds / self.recipe.towers
         return logs.SPEED_LINE % (now, progress.step, progress.loss, *speed)
 
-    def write_test_predictions(self) -> None:
-        """Bring the text output up to date that has one class per test example, in key order."""
+    def write_test_predictions(self, order: Sequence[str] = ()) -> None:
+        """Update the text output with one class per test example, by ``order`` or else by key."""
         if self._predictions_written_at != self.step:
-            predicted = materialize(self.predictions("test").select(*self.key, "prediction"))
-            write_lines(predicted, "prediction", self.key, self.folder.location, PREDICTION_TEXT)
+            order = order or self.key
+            predicted = materialize(self.predictions("test").select(*order, "prediction"))
+            write_lines(predicted, "prediction", order, self.folder.location, PREDICTION_TEXT)
             self._predictions_written_at = self.step
 
     def write_class_report(self) -> None:
@@ -146,12 +161,11 @@ class TrainingRun:
         self._add_table("confusion_counts", confusion)
         self._add_table("class_report", report.withColumn("accuracy", overall).toArrow())
 
-    def write_summaries(self, progress: Progress) -> None:
+    def _write_summaries(self, progress: Progress) -> None:
         """Add this step's scalars, the holdout's activation profile and the tensors' histograms."""
-        network, state, notes = self._current
         readings = {
             "total_loss": progress.loss,
-            "total_loss/smoothed": notes["smoothed_loss"],
+            "total_loss/smoothed": self.notes["smoothed_loss"],
             "learning_rate": self.recipe.rule.rate_at(self.step - 1),
             "step_seconds": self._seconds_per_step,
         }
@@ -166,22 +180,27 @@ class TrainingRun:
             flags=pa.array([flags] * len(readings), flags_type),
         )
 
-        holdout, raw = self.examples.where("role = 'holdout'"), self._current.model(averaged=False)
-        self._add_table("activation_profiles", activation_profile(holdout, raw).toArrow())
-
-        rows = []
-        for kind, vector in (("weights", state["raw"]), ("gradient", progress.gradient)):
-            for param in network.params:
-                counts, edges = np.histogram(vector[param.span].astype(np.float64), bins=10)
-                spread = {"low": edges[0], "high": edges[-1], "counts": counts}
-                rows.append({"kind": kind, "base_name": network.label(param)} | spread)
+        profile = activation_profile(self._in_role("holdout"), self._state.model(averaged=False))
+        self._add_table("activation_profiles", profile.toArrow())
+        rows = [
+            {"kind": kind} | histogram
+            for kind, slot in (("weights", "raw"), ("gradient", GRADIENT))
+            for histogram in self._state.histograms(slot, bins=10)
+        ]
         self._add_table("histograms", pa.Table.from_pylist(rows))
 
+    def _in_role(self, role: str) -> DataFrame:
+        """One role's examples, stored at first use so that later reports read no others."""
+        if role not in self._stored_roles:
+            stored = materialize(self.examples.where(F.col("role") == role))
+            self._stored_roles[role] = spread(stored, *self.key)
+        return self._stored_roles[role]
+
     def _add_table(self, name: str, table: pa.Table) -> None:
         self.folder.add_rows(name, self.step, **dict(zip(table.column_names, table.columns)))
 
     def _score(self, examples: DataFrame) -> DataFrame:
-        model, passes, seed = self.model, self.recipe.passes, self.recipe.seed
+        model, passes, seed = self._state.model(), self.recipe.passes, self.recipe.seed
         logits = averaged_output(model, passes, seed) if passes > 1 else network_output(model)
         scored = examples.withColumn("logits", logits).drop("pixels")
         return scored.withColumn("prediction", predicted_class("logits"))

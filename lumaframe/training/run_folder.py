@@ -1,27 +1,34 @@
 """The folder of one training run: its checkpoints, its text log and its summary tables.
 
 The tables have the standard schemas, so the folder can be given to the monitoring jobs as it is.
-Everything here is the size of a model or smaller, and is written without a Spark job.
+A checkpoint is one partition of ``checkpoint_tensors``, with a file for each block of weights.
 """
 
 import json
+import uuid
 import zlib
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-from lumaframe.batches import flat_values
+from lumaframe.batches import flat_values, to_column
 from lumaframe.kernels.network import Model, Network
 from lumaframe.location import Location
 from lumaframe.sources.tables import table_path
 from lumaframe.sources.text import log
+from lumaframe.training.blocks import BLOCK_WEIGHTS, Block, cut_into_blocks
 from lumaframe.training.updates import State
 
 LOG_FILE = "accuracy.txt"
 CHECKPOINTS = "checkpoint_tensors"
 
+_ABOUT = "_about.json"
+
 
 class Checkpoint(NamedTuple):
     """``notes`` is whatever else the run needs in order to go on."""
@@ -40,62 +47,86 @@ class RunFolder:
     def __init__(self, location: Location):
         self.location = location
         self.run_id = zlib.crc32(location.uri.encode())
+        self._checkpoints = Location(table_path(location, CHECKPOINTS))
         self._log, self._logged_bytes = location / LOG_FILE, 0
 
     def saved_steps(self) -> list[int]:
-        """Steps with a finished checkpoint. A file appears under its name only when complete."""
-        names = Location(table_path(self.location, CHECKPOINTS)).names()
-        return sorted(int(name[5:-8]) for name in names if name.startswith("step-"))
+        """Steps with a finished checkpoint. A folder appears under its name only when complete."""
+        names = self._checkpoints.names()
+        return sorted(int(name.removeprefix("step=")) for name in names if name.startswith("step="))
 
     def latest(self) -> Checkpoint | None:
-        """The newest finished checkpoint, or None if there is none yet."""
+        """The whole of the newest finished checkpoint in memory, or None if there is none yet."""
         if not (steps := self.saved_steps()):
             return None
-        table = self._file(CHECKPOINTS, steps[-1]).read_arrow()
-        about = json.loads(table.schema.metadata[b"lumaframe"])
-        slots = tuple(dict.fromkeys(table["slot"].to_pylist()))
-        state = State(steps[-1], slots, flat_values(table["vals"]).reshape(len(slots), -1).copy())
-        return Checkpoint(Network.from_description(about["network"]), state, about["notes"])
+        network, about = self._about(steps[-1])
+        blocks = cut_into_blocks(network, about["block_weights"])
+        tensors = np.hstack([self.read_block(steps[-1], block) for block in blocks])
+        return Checkpoint(network, State(steps[-1], tuple(about["slots"]), tensors), about["notes"])
+
+    def read_block(self, step: int, block: Block) -> np.ndarray:
+        """One block of a checkpoint, with a row for each slot. Tasks may call this."""
+        table = (self._checkpoints / f"step={step}" / _block_file(block)).read_arrow()
+        return flat_values(table["vals"]).reshape(len(table), -1)
 
-    def resume(self, network: Network, fresh: State, **identity: str) -> Checkpoint:
-        """Go back to the newest checkpoint, in the log too; or begin with ``fresh``.
+    def resume(self, network: Network, slots: tuple[str, ...], **identity: str) -> tuple[int, dict]:
+        """Go back to the newest checkpoint, in the log too: its step, 0 without one, and notes.
 
         ``identity`` describes whatever else shapes the weights. It is saved with them, and a
         checkpoint that was made with anything else is refused.
         """
-        checkpoint = self.latest() or Checkpoint(network, fresh, {"identity": identity})
-        if (checkpoint.network, checkpoint.state.slots) != (network, fresh.slots):
-            raise ValueError(f"{self.location} holds a run of another network or optimiser")
+        step, notes = max(self.saved_steps(), default=0), {"identity": identity}
+        if step:
+            saved_network, about = self._about(step)
+            if (saved_network, tuple(about["slots"])) != (network, slots):
+                raise ValueError(f"{self.location} holds a run of another network or optimiser")
+            notes = about["notes"]
         for name, value in identity.items():
-            if checkpoint.notes.get("identity", {}).get(name) != value:
+            if notes["identity"].get(name) != value:
                 raise ValueError(f"{self.location} holds a run with other {name}")
-        self._logged_bytes = checkpoint.notes.get("logged_bytes", 0)
+        self._logged_bytes = notes.get("logged_bytes", 0)
         kept = self._log.read_bytes(0, self._logged_bytes) if self._logged_bytes else b""
         self._log.write_bytes(kept)
-        return checkpoint
+        return step, notes
+
+    @contextmanager
+    def saving(
+        self, network: Network, slots: tuple[str, ...], step: int, notes: dict, block_weights: int
+    ) -> Iterator[Callable[[Block, np.ndarray], None]]:
+        """Gives tasks a function that writes one block, and publishes all once they are through."""
+        draft, run_id = self._checkpoints / f"_draft-{uuid.uuid4().hex}", self.run_id
+        now = datetime.now(timezone.utc)
+
+        def write_block(block: Block, tensors: np.ndarray) -> None:
+            shape = pa.scalar(block.shape, pa.list_(pa.int32()))
+            same = {"run_id": run_id, "param": block.label(network), "saved_at": now}
+            same |= {"finished": True, "shape": shape}
+            columns = {name: pa.repeat(value, len(slots)) for name, value in same.items()}
+            table = pa.table(columns | {"slot": slots, "vals": to_column(tensors)})
+            (draft / _block_file(block)).write_arrow(table)
+
+        yield write_block
+        about = {"network": network.describe(), "slots": slots, "block_weights": block_weights}
+        about["notes"] = notes | {"logged_bytes": self._logged_bytes}
+        (draft / _ABOUT).write_bytes(json.dumps(about).encode())
+        file_system, source = draft.in_hadoop(SparkSession.active())
+        _, target = (self._checkpoints / f"step={step}").in_hadoop(SparkSession.active())
+        if file_system.exists(target) or not file_system.rename(source, target):
+            raise OSError(f"the checkpoint of step {step} cannot be published in {self.location}")
 
     def save(self, checkpoint: Checkpoint) -> None:
+        """Save a checkpoint that is in memory."""
         network, state, notes = checkpoint
-        tensors = [(slot, param) for slot in state.slots for param in network.params]
-        notes = notes | {"logged_bytes": self._logged_bytes}
-        about = {"network": network.describe(), "notes": notes}
-        self.add_rows(
-            CHECKPOINTS,
-            state.step,
-            metadata={"lumaframe": json.dumps(about)},
-            param=[network.label(param) for _, param in tensors],
-            slot=[slot for slot, _ in tensors],
-            saved_at=[datetime.now(timezone.utc)] * len(tensors),
-            finished=[True] * len(tensors),
-            shape=pa.array([param.shape for _, param in tensors], pa.list_(pa.int32())),
-            vals=[state[slot][param.span] for slot, param in tensors],
-        )
-
-    def add_rows(self, table: str, step: int, metadata: dict | None = None, **columns) -> None:
+        with self.saving(network, state.slots, state.step, notes, BLOCK_WEIGHTS) as write_block:
+            for block in cut_into_blocks(network):
+                write_block(block, state.tensors[:, block.span])
+
+    def add_rows(self, table: str, step: int, **columns) -> None:
         """Set one step's rows of a table. A step that is run again replaces its own rows."""
         count = len(next(iter(columns.values())))
         keys = {"run_id": np.full(count, self.run_id), "step": np.full(count, step)}
-        self._file(table, step).write_arrow(pa.table(keys | columns, metadata=metadata))
+        file = Location(table_path(self.location, table)) / f"step-{step:012d}.parquet"
+        file.write_arrow(pa.table(keys | columns))
 
     def log(self, *lines: str) -> None:
         """Append to the run's text log."""
@@ -105,5 +136,10 @@ class RunFolder:
             self._log.append_bytes(content)
             self._logged_bytes += len(content)
 
-    def _file(self, table: str, step: int) -> Location:
-        return Location(table_path(self.location, table)) / f"step-{step:012d}.parquet"
+    def _about(self, step: int) -> tuple[Network, dict]:
+        about = json.loads((self._checkpoints / f"step={step}" / _ABOUT).read_bytes())
+        return Network.from_description(about["network"]), about
+
+
+def _block_file(block: Block) -> str:
+    return f"block-{block.number:06d}.parquet"

@@ -1,17 +1,23 @@
 """The weights with which training starts."""
 
+import itertools
 import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
+from lumaframe.kernels.layers import BatchNorm
 from lumaframe.kernels.network import Network
+from lumaframe.training.blocks import Block, cut_into_blocks
 
 # Where rectified logits start. One that is at zero for all images gets no gradient to recover by.
 _RECTIFIED_LOGIT = 8.0
 
 
-def starting_weights(network: Network, start: str, seed: int, gain: float = 1.0) -> np.ndarray:
-    """Float32 weights by the scheme ``start``: he, xavier, truncated, orthogonal or mirrored.
+@dataclass(frozen=True)
+class Start:
+    """Float32 weights by a ``scheme``: he, xavier, truncated, orthogonal or mirrored.
 
     Truncated weights are normal draws within two deviations; ``gain`` is their deviation.
 
@@ -20,31 +26,93 @@ def starting_weights(network: Network, start: str, seed: int, gain: float = 1.0)
 
     Pixels and sigmoid outputs rest at one half. Biases cancel that, and independent outputs start
     at the share of one class, so the first updates aren't spent on learning either.
+
+    A tall matrix is drawn in bands of rows, each by a task of its own. Bands with orthonormal
+    columns, scaled by the roots of their shares, stack to a matrix with orthonormal columns.
     """
-    random, vector = np.random.default_rng(seed), np.zeros(network.size, np.float32)
-    resting, incoming = 0.5 * network.scaling.startswith("div"), None
-    for layer, shape, params in zip(network.layers, network.shapes, network.unpack(vector)):
-        if "scale" in params:
-            params["scale"][:] = params["variance"][:] = 1
-        if "weights" not in params:
-            continue
-        weights, is_last = params["weights"], layer is network.layers[-1]
-        if start == "mirrored":
-            by_channel = weights.reshape(-1, shape[2], layer.units)
-            by_channel[:] = _mirrored(random, by_channel.shape, incoming, is_last)
+
+    network: Network
+    scheme: str
+    seed: int
+    gain: float = 1.0
+
+    def groups(self, blocks: Sequence[Block]) -> list[list[Block]]:
+        """The blocks that are drawn together: first all uncut layers, then band after band."""
+        groups = [[]]
+        for layer_no, own in _by_layer(blocks):
+            if all(block.is_whole for block in own):
+                groups[0] += own
+                continue
+            groups.append([])
+            (inputs, units), channels = own[0].param.shape, self.network.shapes[layer_no][2]
+            for block in own:
+                groups[-1].append(block)
+                first, end = groups[-1][0].rows.start, block.rows.stop
+                # A bias that cancels a resting level depends on all rows.
+                may_end = block.param.name == "weights" and not self._resting(layer_no)
+                if may_end and end % channels == 0 and min(end - first, inputs - end) >= 4 * units:
+                    groups.append([])
+        return groups
+
+    def draw(self, number: int, group: Sequence[Block]) -> Iterator[tuple[Block, np.ndarray]]:
+        """The flat weights of each block in the group with this ``number``."""
+        random = np.random.default_rng([self.seed, number] if number else self.seed)
+        for layer_no, own in _by_layer(group):
+            rows = sum(block.shape[0] for block in own if block.param == own[0].param)
+            tensors = self._layer(random, layer_no, (rows, *own[0].shape[1:]), own[0].param.shape)
+            for block in own:
+                first = block.rows.start - own[0].rows.start * (block.param == own[0].param)
+                yield block, tensors[block.param.name][first : first + block.shape[0]].ravel()
+
+    def _layer(self, random: np.random.Generator, layer_no: int, band: tuple, whole: tuple) -> dict:
+        network, layer = self.network, self.network.layers[layer_no]
+        if isinstance(layer, BatchNorm):
+            levels = {"scale": 1, "shift": 0, "mean": 0, "variance": 1}
+            return {name: np.full(whole, level, np.float32) for name, level in levels.items()}
+        weights, resting = np.empty(band, np.float32), self._resting(layer_no)
+        is_last = layer_no == len(network.layers) - 1
+        if self.scheme == "mirrored":
+            by_channel = weights.reshape(-1, network.shapes[layer_no][2], layer.units)
+            by_channel[:] = _mirrored(random, by_channel.shape, self._incoming(layer_no), is_last)
             weights *= 4 if resting else 1
         else:
-            weights[:] = _draw(random, weights.shape, start)
-        weights *= gain
-        params["bias"][:] = -resting * weights.reshape(-1, layer.units).sum(axis=0)
+            weights[:] = _draw(random, band, self.scheme)
+        outputs = layer.units * (self.scheme == "xavier")
+        share = 1 if self.scheme == "truncated" else (band[0] + outputs) / (whole[0] + outputs)
+        weights *= self.gain * math.sqrt(share)
+
+        bias = -resting * weights.reshape(-1, layer.units).sum(axis=0)
         if is_last and network.head == "falling_sigmoid":
-            params["bias"] += math.log(layer.units - 1)
+            bias += math.log(layer.units - 1)
         if is_last and layer.activation == "relu":
-            params["bias"] += _RECTIFIED_LOGIT
-        resting, incoming = 0.5 * (layer.activation == "falling_sigmoid"), layer.activation
+            bias += _RECTIFIED_LOGIT
+        return {"weights": weights, "bias": bias}
+
+    def _incoming(self, layer_no: int) -> str | None:
+        """The activation of the last layer with weights before this one."""
+        weighted = [layer for layer in self.network.layers[:layer_no] if hasattr(layer, "units")]
+        return weighted[-1].activation if weighted else None
+
+    def _resting(self, layer_no: int) -> float:
+        if incoming := self._incoming(layer_no):
+            return 0.5 * (incoming == "falling_sigmoid")
+        return 0.5 * self.network.scaling.startswith("div")
+
+
+def starting_weights(network: Network, scheme: str, seed: int, gain: float = 1.0) -> np.ndarray:
+    """All weights of a ``Start`` as one vector, for a network that fits in memory."""
+    start, vector = Start(network, scheme, seed, gain), np.zeros(network.size, np.float32)
+    for number, group in enumerate(start.groups(cut_into_blocks(network))):
+        for block, values in start.draw(number, group):
+            vector[block.span] = values
     return vector
 
 
+def _by_layer(blocks: Sequence[Block]) -> Iterator[tuple[int, list[Block]]]:
+    for layer_no, own in itertools.groupby(blocks, lambda block: block.param.layer_no):
+        yield layer_no, list(own)
+
+
 def _draw(random: np.random.Generator, shape: tuple, start: str) -> np.ndarray:
     inputs, units = math.prod(shape[:-1]), shape[-1]
     matrix = random.standard_normal((inputs, units), np.float32)

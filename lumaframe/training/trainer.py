@@ -1,13 +1,14 @@
-"""Synchronous data-parallel training: one optimiser, and one update for every batch.
+"""Synchronous data-parallel training: one update for every batch, made block by block.
 
 The schedule of many steps is joined to the examples once and stored by spans of a few steps. The
-current span is cached by tower. Each step is then one Spark job: the weights go out, and the
-towers' gradients come back as one sum. Everything is keyed, so a lost executor's work is
-recomputed to the same result.
+current span is cached by tower. Each step is then one Spark query of two stages. The towers read
+the weights from the shared folder and send every block its part of their gradients; the blocks'
+tasks add those up, apply the optimiser and write the next state. Only the loss comes back to the
+application. Everything is keyed, so a lost executor's work is recomputed to the same result.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,19 +17,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumaframe.batches import Batches, to_stack
+from lumaframe.batches import Batches, flat_values, map_batches, map_groups, to_batch, to_stack
 from lumaframe.functions.random import KeyedRandom
 from lumaframe.kernels.layers import Dense, Noise
 from lumaframe.kernels.network import Model
 from lumaframe.location import Location
 from lumaframe.operators.augmentation import distort, draw_columns
-from lumaframe.operators.reduction import KeyedVectors, collect_totals
-from lumaframe.runtime import StoredModel, cached, scratch_folder
+from lumaframe.runtime import cached, gang_size, scratch_folder
 from lumaframe.schema import IMAGE
 from lumaframe.sources.tables import replacing
+from lumaframe.training.blocks import Block, BlockFiles, StoredWeights
 from lumaframe.training.recipes import Recipe
 from lumaframe.training.schedule import Schedule
-from lumaframe.training.updates import State
+from lumaframe.training.sharded_state import GRADIENT, ShardedState
+from lumaframe.training.tower_sums import TowerSums
 
 # Examples to stage at once, unless the table has more: a stage costs one pass over the table.
 STAGE_ROWS = 250_000
@@ -39,6 +41,7 @@ BROADCAST_ROWS = 300_000
 # A dense layer with this many weights sends its gradient as two thin factors.
 FACTORED_WEIGHTS = 1 << 20
 
+# The loss, the right answers and the examples of a tower travel under this block number.
 _TALLY = -1
 
 
@@ -54,7 +57,6 @@ class Progress:
     loss: float
     accuracy: float
     examples: int
-    gradient: np.ndarray
     is_last: bool
 
     def due(self, every: int) -> bool:
@@ -62,31 +64,114 @@ class Progress:
         return self.is_last or self.step % every == 0
 
 
-def train(examples: DataFrame, schedule: Schedule, state: State) -> Iterator[Progress]:
-    """Advance ``state`` in place to the end of the schedule, pausing after every update.
+def train(
+    examples: DataFrame,
+    schedule: Schedule,
+    state: ShardedState,
+    keep_gradient_every: int | None = None,
+) -> Iterator[Progress]:
+    """Advance ``state`` to the end of the schedule, pausing after every update.
 
-    ``examples`` has the schedule's key, ``label`` and ``pixels``.
+    ``examples`` has the schedule's key, ``label`` and ``pixels``. When ``keep_gradient_every`` is
+    due, the state also has the slot ``GRADIENT``. A step that fails leaves the state as it was.
     """
-    recipe, gradient = schedule.recipe, np.zeros_like(state["raw"])
-    with scratch_folder(examples.sparkSession) as folder:
-        for steps, rows in _spans(examples, schedule, state.step):
-            for step in steps:
-                weights = StoredModel(state["raw"], folder / f"weights-{step}")
+    recipe = schedule.recipe
+    for steps, rows, gang in _spans(examples, schedule, state.step):
+        for step in steps:
+            is_last = step + 1 == schedule.steps
+            keep = bool(keep_gradient_every) and (is_last or (step + 1) % keep_gradient_every == 0)
+            with state.advancing() as after:
+                update = _Update(recipe, state.files, after, _factored_layers(recipe), gang, keep)
                 batch = rows.where(f"step = {step}")
-                summed_loss, right, seen = _mean_gradient(batch, recipe, weights, gradient)
-                weights.destroy()
-                loss = summed_loss / seen + recipe.rule.penalty(state["raw"], recipe.network)
-                if math.isnan(loss):
+                summed_loss, right, seen, penalty = update.run(batch, state.tasks)
+                if math.isnan(loss := summed_loss / seen + penalty):
                     raise Diverged(f"the loss became NaN in step {step + 1}")
-                recipe.rule.apply(state, gradient, recipe.network)
-                is_last = state.step == schedule.steps
-                yield Progress(state.step, loss, right / seen, int(seen), gradient, is_last)
+            yield Progress(state.step, loss, right / seen, int(seen), is_last)
+
+
+@dataclass(frozen=True)
+class _Update:
+    """The way from the state ``before`` a step to the one ``after`` it.
+
+    The gradient of a ``factored`` layer is the product of its inputs and its slopes, which have a
+    row per example. The towers send those rows, a hundredth of the product, and each block forms
+    its own rows of it. A ``gang`` of several tasks shares its sums over the batch.
+    """
+
+    recipe: Recipe
+    before: BlockFiles
+    after: BlockFiles
+    factored: frozenset[int]
+    gang: int
+    keep_gradient: bool
+
+    def run(self, batch: DataFrame, tasks: int) -> list[float]:
+        """Make the update. Returns the summed loss, right answers and examples, and the penalty."""
+        schema = "block int, task int, tower int, examples int, vals binary"
+        parts = map_batches(batch, self._run_towers, schema, barrier=self.gang > 1)
+        by_block = parts.repartitionById(tasks, "task").groupBy("task", "block")
+        figures = map_groups(by_block, self._update_block, "block bigint, figures array<double>")
+        return np.sum([row.figures for row in sorted(figures.collect())], axis=0).tolist()
+
+    def _run_towers(self, batches: Batches) -> Batches:
+        batches, over_batch = list(batches), np.asarray
+        if self.gang > 1:
+            over_batch = TowerSums(self.after.folder, self.gang, takes_part=bool(batches)).add_up
+        blocks = sorted(self.before.blocks, key=lambda block: -math.prod(block.shape))
+        for tower, shard in _shards(batches, together=_is_normalized(self.recipe)):
+            tally, total, factors = self._gradient(shard, over_batch)
+            yield _part(_TALLY, 0, tower, len(shard), tally)
+            for task, block in enumerate(blocks):
+                values = total[block.span]
+                if self._is_factored(block):
+                    rows = factors[block.param.layer_no]
+                    values = np.hstack([rows[:, block.rows], rows[:, block.param.shape[0] :]])
+                yield _part(block.number, task, tower, len(shard), values)
+
+    def _gradient(self, shard: pa.Table, over_batch: Callable) -> tuple:
+        recipe, scalars = self.recipe, shard.drop_columns("pixels")
+        values = {name: scalars[name].to_numpy() for name in scalars.column_names}
+        images = distort(recipe.distortions, to_stack(shard["pixels"], IMAGE), values)
+        noise = Noise(int(values["batch_seed"][0]), values["row_seed"], over_batch=over_batch)
+        model = Model(recipe.network, StoredWeights(self.before, "raw"))
+        total = np.zeros(recipe.network.size, np.float32)
+        factors = {layer_no: [] for layer_no in self.factored}
+        tally = model.add_gradient(images, values["label"], total, noise, factors)
+        return tally, total, {n: np.vstack(rows, dtype=np.float32) for n, rows in factors.items()}
+
+    def _update_block(self, parts: pa.Table) -> pa.Table:
+        number, vals = parts["block"][0].as_py(), parts.sort_by("tower")["vals"]
+        if number == _TALLY:
+            tally = flat_values(vals, np.float64).reshape(len(parts), -1).sum(axis=0)
+            return pa.table({"block": [number], "figures": [[*tally, 0.0]]})
+
+        block, rule = self.before.blocks[number], self.recipe.rule
+        values, seen = flat_values(vals, np.float32), pc.sum(parts["examples"]).as_py()
+        if self._is_factored(block):
+            inputs, slopes = np.hsplit(values.reshape(seen, -1), [block.shape[0]])
+            gradient = (inputs.T @ (slopes / seen)).ravel()
+        else:
+            summed = values.reshape(len(parts), -1).sum(axis=0, dtype=np.float64)
+            gradient = summed.astype(np.float32) / seen
+        state = self.before.read_state(block)
+        penalty = rule.penalty(state["raw"], block.param)
+        rule.apply_to(state, gradient, block.param)
+        self.after.write_state(block, state.tensors)
+        if self.keep_gradient:
+            self.after.write(block, GRADIENT, gradient)
+        return pa.table({"block": [number], "figures": [[0.0, 0.0, 0.0, penalty]]})
+
+    def _is_factored(self, block: Block) -> bool:
+        return block.param.name == "weights" and block.param.layer_no in self.factored
 
 
 def _spans(
     examples: DataFrame, schedule: Schedule, first: int
-) -> Iterator[tuple[range, DataFrame]]:
-    """The remaining steps in short ranges, each with its examples cached by tower."""
+) -> Iterator[tuple[range, DataFrame, int]]:
+    """The remaining steps in short ranges, each with its examples cached by tower, and its gang.
+
+    Towers that share sums must run at the same time, so they are dealt to no more tasks than can.
+    """
     spark, recipe = examples.sparkSession, schedule.recipe
     per_span = math.ceil(SPAN_ROWS / recipe.batch_size)
     per_stage = per_span * math.ceil(max(STAGE_ROWS, 2 * schedule.population) / SPAN_ROWS)
@@ -94,9 +179,12 @@ def _spans(
         stage = range(start, min(start + per_stage, schedule.steps))
         with scratch_folder(spark) as folder:
             for number, rows in enumerate(_stage(examples, schedule, stage, per_span, folder)):
-                by_tower = rows.repartitionById(recipe.towers, "tower")
+                tasks, gang = recipe.towers, 1
+                if _is_normalized(recipe):
+                    tasks = gang = min(tasks, gang_size(spark))
+                by_tower = rows.repartitionById(tasks, "tower")
                 with cached(by_tower.sortWithinPartitions("step", "slot")) as span:
-                    yield stage[number * per_span :][:per_span], span
+                    yield stage[number * per_span :][:per_span], span, gang
 
 
 def _stage(
@@ -122,59 +210,31 @@ def _stage(
         yield stored.withColumns(draws)
 
 
-def _mean_gradient(
-    batch: DataFrame, recipe: Recipe, weights: StoredModel, gradient: np.ndarray
-) -> list[float]:
-    """Set ``gradient`` to the batch's mean, and return its summed loss, right answers and size.
+def _is_normalized(recipe: Recipe) -> bool:
+    return bool(recipe.network.spans("mean"))
 
-    A wide dense layer's gradient is the product of its inputs and its slopes, which have a row per
-    example. The towers send those rows, a hundredth of the product, and it is formed only once.
-    """
-    network = recipe.network
-    factored = [
-        param
-        for param in network.params
-        if isinstance(network.layers[param.layer_no], Dense)
+
+def _factored_layers(recipe: Recipe) -> frozenset[int]:
+    return frozenset(
+        param.layer_no
+        for param in recipe.network.params
+        if isinstance(recipe.network.layers[param.layer_no], Dense)
         and math.prod(param.shape) >= max(FACTORED_WEIGHTS, recipe.batch_size * sum(param.shape))
-    ]
-    summed = [param.span for param in network.params if param not in factored]
-
-    def gradients(batches: Batches) -> KeyedVectors:
-        for tower, shard in _shards(batches):
-            total = np.zeros(network.size, np.float32)
-            factors = {param.layer_no: [] for param in factored}
-            yield _TALLY, _add_gradient(shard, recipe, weights.value, total, factors)
-            yield from ((span.start, total[span]) for span in summed)
-            for param in factored:
-                yield param.span.start + tower, np.concatenate(factors[param.layer_no])
-
-    n_bytes = 4 * recipe.towers * sum(span.stop - span.start for span in summed)
-    totals = collect_totals(batch, gradients, n_bytes, np.float32)
-    seen = totals[_TALLY][-1]
-    for span in summed:
-        gradient[span] = totals[span.start] / seen
-    for param in factored:
-        keys = [param.span.start + tower for tower in range(recipe.towers)]
-        rows = np.concatenate([totals[key] for key in keys if key in totals], dtype=np.float32)
-        inputs, slopes = np.hsplit(rows.reshape(-1, sum(param.shape)), [param.shape[0]])
-        np.matmul(inputs.T, slopes / seen, out=gradient[param.span].reshape(param.shape))
-    return totals[_TALLY].tolist()
-
-
-def _shards(batches: Batches) -> Iterator[tuple[int, pa.Table]]:
-    """A task's share of the batch, by tower."""
-    if batches := list(batches):
+    )
+
+
+def _shards(batches: list[pa.RecordBatch], together: bool) -> Iterator[tuple[int, pa.Table]]:
+    """A task's share of the batch: by tower, or ``together`` as if it were its first tower's."""
+    if batches:
         rows = pa.Table.from_batches(batches)
-        for tower in pc.unique(rows["tower"]).to_pylist():
-            yield tower, rows.filter(pc.equal(rows["tower"], tower))
-
-
-def _add_gradient(
-    shard: pa.Table, recipe: Recipe, weights: np.ndarray, total: np.ndarray, factors: dict
-) -> np.ndarray:
-    scalars = shard.drop_columns("pixels")
-    values = {name: scalars[name].to_numpy() for name in scalars.column_names}
-    images = distort(recipe.distortions, to_stack(shard["pixels"], IMAGE), values)
-    noise = Noise(int(values["batch_seed"][0]), values["row_seed"])
-    model = Model(recipe.network, weights)
-    return model.add_gradient(images, values["label"], total, noise, factors)
+        towers = pc.unique(rows["tower"]).to_pylist()
+        if together:
+            yield min(towers), rows
+        else:
+            yield from ((tower, rows.filter(pc.equal(rows["tower"], tower))) for tower in towers)
+
+
+def _part(block: int, task: int, tower: int, examples: int, values: np.ndarray) -> pa.RecordBatch:
+    numbers = {"block": block, "task": task, "tower": tower, "examples": examples}
+    columns = {name: np.array([number], np.int32) for name, number in numbers.items()}
+    return to_batch(**columns, vals=values.reshape(1, -1).view(np.uint8))

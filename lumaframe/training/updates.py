@@ -1,13 +1,11 @@
 """The rules that turn a mean gradient into the next weights."""
 
 import math
-import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 
-from lumaframe.kernels.network import Network
+from lumaframe.kernels.network import Network, Param
 
 # What each method remembers per weight, under its name in checkpoints.
 _MEMORY = {
@@ -19,7 +17,7 @@ _MEMORY = {
 # How far a batch moves the stored moments of a normalising layer.
 MOMENT_GAIN = 0.2
 # Weights that are updated together; few enough for the temporaries to stay in the CPU's cache.
-_BLOCK_WEIGHTS = 1 << 18
+_WEIGHTS_AT_ONCE = 1 << 14
 
 
 @dataclass
@@ -33,6 +31,10 @@ class State:
     def __getitem__(self, slot: str) -> np.ndarray:
         return self.tensors[self.slots.index(slot)]
 
+    def part(self, span: slice) -> "State":
+        """A view of some of the weights, with a step count of its own."""
+        return State(self.step, self.slots, self.tensors[:, span])
+
 
 @dataclass(frozen=True)
 class UpdateRule:
@@ -56,44 +58,47 @@ class UpdateRule:
     decayed_layers: tuple[int, ...] = ()
     average_decay: float | None = None
 
+    @property
+    def slots(self) -> tuple[str, ...]:
+        return (("raw", "averaged") if self.average_decay else ("raw",)) + _MEMORY[self.method]
+
     def start(self, weights: np.ndarray) -> State:
-        copies = ("raw", "averaged") if self.average_decay else ("raw",)
-        slots = copies + _MEMORY[self.method]
-        return State(0, slots, np.stack([weights * (slot in copies) for slot in slots]))
+        tensors = [weights * (slot not in _MEMORY[self.method]) for slot in self.slots]
+        return State(0, self.slots, np.stack(tensors))
 
     def rate_at(self, step: int) -> float:
         return self.rate * self.rate_decay ** (step // self.decay_every)
 
-    def penalty(self, weights: np.ndarray, network: Network) -> float:
-        """What the weight decay adds to the loss."""
-        squares = sum(float(weights[span] @ weights[span]) for span in self._decayed(network))
-        return self.weight_decay / 2 * squares
+    def penalty(self, weights: np.ndarray, param: Param) -> float:
+        """What the weight decay adds to the loss for these weights of ``param``."""
+        return self.weight_decay / 2 * float(weights @ weights) if self._decays(param) else 0.0
 
     def apply(self, state: State, gradient: np.ndarray, network: Network) -> None:
-        """Advance ``state`` by one step, in place. ``gradient`` gains that of the penalty."""
+        """As ``apply_to``, for the whole state of a network that fits in memory."""
+        for param in network.params:
+            self.apply_to(state.part(param.span), gradient[param.span], param)
+        state.step += 1
+
+    def apply_to(self, state: State, gradient: np.ndarray, param: Param | None = None) -> None:
+        """Advance any block of one tensor by a step, in place. ``gradient`` gains the penalty's."""
         weights, rate = state["raw"], self.rate_at(state.step)
         state.step += 1
-        for span in network.spans("mean", "variance"):
-            weights[span] += max(MOMENT_GAIN, 1 / state.step) * (gradient[span] - weights[span])
-            gradient[span] = 0
-        for span in self._decayed(network):
-            gradient[span] += self.weight_decay * weights[span]
-
-        def advance(start: int) -> None:
-            span = slice(start, start + _BLOCK_WEIGHTS)
-            block = State(state.step, state.slots, state.tensors[:, span])
-            block["raw"][:] -= rate * self._direction(block, gradient[span])
+        if param and param.name in ("mean", "variance"):
+            weights += max(MOMENT_GAIN, 1 / state.step) * (gradient - weights)
+            gradient[:] = 0
+        if param and self._decays(param):
+            gradient += self.weight_decay * weights
+        for start in range(0, len(weights), _WEIGHTS_AT_ONCE):
+            span = slice(start, start + _WEIGHTS_AT_ONCE)
+            part = state.part(span)
+            weights[span] -= rate * self._direction(part, gradient[span])
             if self.average_decay:
                 decay = min(self.average_decay, (1 + state.step) / (10 + state.step))
-                _blend(block["averaged"], block["raw"], decay)
-
-        with ThreadPoolExecutor(os.cpu_count()) as threads:
-            list(threads.map(advance, range(0, len(weights), _BLOCK_WEIGHTS)))
+                _blend(part["averaged"], part["raw"], decay)
 
-    def _decayed(self, network: Network) -> list[slice]:
-        layers = self.decayed_layers or range(len(network.layers))
-        spans = [p.span for p in network.params if p.name == "weights" and p.layer_no in layers]
-        return spans if self.weight_decay else []
+    def _decays(self, param: Param) -> bool:
+        is_listed = not self.decayed_layers or param.layer_no in self.decayed_layers
+        return bool(self.weight_decay) and param.name == "weights" and is_listed
 
     def _direction(self, state: State, gradient: np.ndarray) -> np.ndarray:
         if self.method == "nesterov":

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Results must not depend on the session's time zone or on how rows are batched.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "77")

@@ -65,6 +65,7 @@ def tables() -> dict[str, list]:
         "manifest_lines": manifest,
         "label_lines": labels,
         "tensor_files": _tensor_files(random),
+        "tensor_labels": [(f"X_train_{n // 3}", n % 3, f" {n % 12}\r") for n in range(21)],
         "image_records": records,
         "descriptor_sets": _descriptor_sets(random, centres),
         "saved_models": _saved_models(random, centres),

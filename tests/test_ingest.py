@@ -128,7 +128,8 @@ def test_export_round_trip_and_rerun(spark, source, tmp_path):
         images = np.array([r["image"] for r in records]) / 256
         assert np.array_equal([row["tensor"] for row in rows], images.reshape(len(rows), -1))
 
-        files = sorted((tmp_path / "shards" / f"split={split}").glob("*.npy"))
+        current = (tmp_path / "shards" / "_COMMITTED").read_text().splitlines()[0]
+        files = sorted((tmp_path / "shards" / current / f"split={split}").glob("*.npy"))
         assert np.array_equal(np.concatenate([np.load(file) for file in files]), images)
         assert [row["file_name"] for row in rows] == [
             files[pos // 11].name for pos in range(len(rows))

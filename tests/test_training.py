@@ -31,6 +31,7 @@ from lumaframe.training import recipes, trainer
 from lumaframe.training.run import TrainingRun
 from lumaframe.training.run_folder import RunFolder
 from lumaframe.training.schedule import Schedule
+from lumaframe.training.sharded_state import ShardedState
 from lumaframe.training.starts import starting_weights
 from lumaframe.training.updates import UpdateRule
 from tests.support import naive
@@ -220,7 +221,12 @@ def test_a_schedule_is_the_same_in_pieces(spark, changes):
 
 
 @pytest.mark.parametrize(
-    ("first", "towers"), [((), 3), ((Conv(2), BatchNorm(False, 0.001, "elu")), 1)]
+    ("first", "towers"),
+    [
+        ((), 3),
+        ((Conv(2), BatchNorm(False, 0.001, "elu")), 1),
+        ((Conv(2), BatchNorm(False, 0.001, "elu"), Conv(2), BatchNorm(True, 0.001)), 4),
+    ],
 )
 def test_training_equals_a_plain_loop(spark, tiny, monkeypatch, first, towers):
     monkeypatch.setattr(trainer, "STAGE_ROWS", 0)
@@ -228,11 +234,12 @@ def test_training_equals_a_plain_loop(spark, tiny, monkeypatch, first, towers):
     monkeypatch.setattr(trainer, "FACTORED_WEIGHTS", 0)
     network = Network((*first, Dense(40, "elu"), Dense(10)))
     rule = UpdateRule("adam", 0.001, epsilon=0.001)
-    recipe = recipes.Recipe(network, rule, batch_size=25, steps=5, towers=towers)
+    recipe = recipes.Recipe(network, rule, 25, steps=5, towers=towers, block_weights=20_000)
     examples = trainable_records(spark, tiny)
     schedule = Schedule(examples, ["record_id"], recipe)
     drawn = schedule.between(0, 5).join(examples, "record_id").toArrow().sort_by("step")
-    state, plain = (rule.start(starting_weights(network, "he", 1)) for _ in range(2))
+    state = ShardedState.new(spark, recipe)
+    plain = state.collect()
 
     for progress in trainer.train(examples, schedule, state):
         batch, gradient = drawn[25 * plain.step :][:25], np.zeros(network.size, np.float32)
@@ -240,12 +247,10 @@ def test_training_equals_a_plain_loop(spark, tiny, monkeypatch, first, towers):
         loss = Model(network, plain["raw"]).add_gradient(images, labels, gradient, Noise(0, labels))
         rule.apply(plain, gradient / 25, network)
         assert (progress.examples, progress.loss) == (25, pytest.approx(loss[0] / 25, rel=1e-4))
-    assert state.step == 5 and same(state.tensors, plain.tensors, 1e-5)
+    assert state.step == 5 and same(state.collect().tensors, plain.tensors, 1e-5)
 
 
 def test_settings_that_would_change_the_algorithm_are_refused(spark, tiny, tmp_path):
-    with pytest.raises(ValueError, match="cannot be cut"):
-        recipes.BATCHNORM_NET.adjusted(towers=2)
     with pytest.raises(ValueError, match="equal shards"):
         training.train_convnet_sharded(spark, tiny, recipe=recipes.CONVNET)
     with pytest.raises(ValueError, match="softmax"):
@@ -262,16 +267,17 @@ def test_four_equal_shards_give_the_update_of_one(spark, odd):
 
     examples = trainable_records(spark, odd)
     weights = starting_weights(recipe.network, recipe.start, recipe.seed)
-    states = {towers: recipe.rule.start(weights) for towers in (1, 4)}
+    states = {towers: ShardedState.new(spark, recipe) for towers in (1, 4)}
     runs = [
         trainer.train(examples, Schedule(examples, ["record_id"], recipe.adjusted(towers=n)), state)
         for n, state in states.items()
     ]
     for _ in zip(*runs, strict=True):
-        assert same(states[4]["raw"], states[1]["raw"], 1e-7)
+        assert same(states[4].collect()["raw"], states[1].collect()["raw"], 1e-7)
         # Every step starts from shared weights: rounding could otherwise flip a tie in a max-pool.
-        states[4].tensors[:] = states[1].tensors
-    assert states[4].step == 2 and not same(states[4]["raw"], weights, 1e-3)
+        for block in states[1].files.blocks:
+            states[4].files.write_state(block, states[1].files.read_state(block).tensors)
+    assert states[4].step == 2 and not same(states[4].collect()["raw"], weights, 1e-3)
 
 
 def test_a_stopped_run_resumes_to_the_same_weights(spark, tiny, tmp_path, monkeypatch):
@@ -380,7 +386,8 @@ def test_the_relu6_towers_keep_every_test_line(spark, odd, tmp_path):
 def test_only_the_sixth_convolution_of_the_relu6_network_decays():
     network, rule = recipes.ALLCONV_RELU6_TRIAL.network, recipes.ALLCONV_RELU6.rule
     sixth, state = network.spans("weights")[5], rule.start(np.ones(network.size))
-    assert rule.penalty(state["raw"], network) == pytest.approx(0.0005 * (sixth.stop - sixth.start))
+    penalty = sum(rule.penalty(state["raw"][param.span], param) for param in network.params)
+    assert penalty == pytest.approx(0.0005 * (sixth.stop - sixth.start))
     rule.apply(state, np.zeros(network.size), network)
     assert np.flatnonzero(state["raw"] != 1).tolist() == list(range(sixth.start, sixth.stop))
 
@@ -389,12 +396,11 @@ def test_losing_the_cached_batches_changes_nothing(spark, tiny):
     recipe = recipes.CONVNET_TRIAL.adjusted(steps=4, towers=2)
     examples = trainable_records(spark, tiny)
     schedule = Schedule(examples, ["record_id"], recipe)
-    weights = starting_weights(recipe.network, recipe.start, recipe.seed)
-    kept, lost = recipe.rule.start(weights), recipe.rule.start(weights)
+    kept, lost = ShardedState.new(spark, recipe), ShardedState.new(spark, recipe)
     list(trainer.train(examples, schedule, kept))
     for _ in trainer.train(examples, schedule, lost):
         spark.catalog.clearCache()
-    assert lost.step == 4 and np.array_equal(lost.tensors, kept.tensors)
+    assert lost.step == 4 and np.array_equal(lost.collect().tensors, kept.collect().tensors)
 
 
 def test_the_paths_for_large_tables_give_the_same_weights(spark, tiny, tmp_path, monkeypatch):

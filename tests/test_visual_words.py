@@ -137,7 +137,8 @@ def test_a_forest_learns_across_several_partitions(spark, medium, monkeypatch):
 
 def test_one_class_is_always_predicted(spark):
     rows = spark.createDataFrame([(6, [1.0]), (6, [2.0])], "label int, features array<double>")
-    assert [row.prediction for row in classifiers.fit_logistic(rows)(rows).collect()] == [6, 6]
+    predicted = classifiers.fit_logistic(rows).transform(rows)
+    assert [row.prediction for row in predicted.collect()] == [6, 6]
 
 
 def test_kernel_machine_separates_rings(spark):
@@ -146,7 +147,7 @@ def test_kernel_machine_separates_rings(spark):
     train, test = (
         spark.createDataFrame(labelled[n::2], "label int, features array<double>") for n in (0, 1)
     )
-    assert accuracy(rows_of(fit_kernel_svm(train, 2, gamma=0.5)(test))) > 0.92
+    assert accuracy(rows_of(fit_kernel_svm(train, 2, gamma=0.5).transform(test))) > 0.92
 
 
 def test_sift_words_classify_the_test_list(spark, medium, tmp_path):
