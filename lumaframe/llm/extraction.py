@@ -6,8 +6,8 @@ so it is weighed with the markup:
 
 - Text that most of the host's pages repeat is boilerplate wherever it stands. So is text in a slot
   of the template, if most pages that have the slot repeat it there.
-- In a slot that repeats fill, such as that of rotating adverts, every repeated block is boilerplate,
-  unless the slot holds the article's headline or body. Its unique blocks stay.
+- In a slot that repeats fill, such as that of rotating adverts, the repeated blocks are
+  boilerplate, unless the slot holds the article's headline or body. Its unique blocks stay.
 - Inside an article that the page marks, only widespread repeats count for these two rules.
 - The slots with the most unique text show where the article is, if the page doesn't mark it.
 - What the markup calls a menu, footer, advert or comment goes even if it is unique.
@@ -99,7 +99,9 @@ def _parsed(rows: DataFrame) -> DataFrame:
     return with_fields(dealt, text_column(pack_pages, PARSED, F.col("html")), "html")
 
 
-def _main_text(page: Page, support: np.ndarray, slot_support: np.ndarray, evidence: Evidence) -> str:
+def _main_text(
+    page: Page, support: np.ndarray, slot_support: np.ndarray, evidence: Evidence
+) -> str:
     def is_template(place: int, block: Block) -> bool:
         in_slot = max(WIDESPREAD_PAGES, TEMPLATE_SHARE * evidence.pages_with_slot_of(block))
         is_usual = support[place] >= TEMPLATE_SHARE * evidence.n_pages
@@ -128,7 +130,7 @@ def _may_be_content(block: Block, evidence: Evidence) -> bool:
 
 
 def _marked_blocks(page: Page, blocks: dict[int, Block], support: np.ndarray) -> dict[int, Block]:
-    """Those in the outermost articles, or in the ones with a headline if any; else in the main part.
+    """Those in the outermost articles, only titled ones if there are any; else in the main part.
 
     Regions are only teasers if the page's own headline, or all its unique text, lies outside them.
     """
@@ -149,7 +151,9 @@ def _marked_blocks(page: Page, blocks: dict[int, Block], support: np.ndarray) ->
     return {}
 
 
-def _without_fillers(blocks: dict[int, Block], fillers: set[int], evidence: Evidence) -> list[Block]:
+def _without_fillers(
+    blocks: dict[int, Block], fillers: set[int], evidence: Evidence
+) -> list[Block]:
     """A marked article, less its repeated blocks in the slots that repeats fill.
 
     Its headline stays, and so does its body, the most original slot, even if it is syndicated.

@@ -4,8 +4,8 @@ A host that fits one group is judged in one visit. A larger one is shuffled once
 groups, and that shuffle is read four times. Between the visits, the groups mail numbers to one
 another and get answers:
 
-1. Short hashes of all substrings, about two bytes each, show which ones another group may have as
-   well. None that is shared can be missed. The copies of an article agree on the one that counts.
+1. Short hashes, under two bytes per token, show which substrings another group may have as well.
+   None that is shared can be missed. The copies of an article agree on the one that counts.
 2. Each group's suffix array counts its substrings. The suspected ones, and those that the group
    itself repeats, are summed by their full hashes, which weeds out the false suspects.
 3. The groups tally the slots of the template, and the tallies are summed in the same way.
@@ -59,9 +59,10 @@ class Mail(NamedTuple):
         if self.values is not None:
             sums = pack_lists(self.values[order], bounds)
         host, parts, sender = (pa.repeat(group[name][0], len(firsts)) for name in _GROUP)
-        address = {"host": host, "parts": parts, "part": self.peers[order[firsts]], "sender": sender}
+        address = {"host": host, "parts": parts, "part": self.peers[order[firsts]]}
+        address |= {"sender": sender, "topic": pa.repeat(topic, len(firsts))}
         content = {"keys": pack_lists(self.keys[order], bounds, as_gaps=True), "sums": sums}
-        return pa.table(address | {"topic": pa.repeat(topic, len(firsts))} | content)
+        return pa.table(address | content)
 
 
 @dataclass(frozen=True)
@@ -98,11 +99,11 @@ class HostJudge:
     def _judge_host(self, pages: pa.Table) -> pa.Table:
         group = PageGroup(pages, self.min_repeat)
         is_counted = group.pages_with(first_versions(pages)[1])
-        support, tallies = group.tally(is_counted, group.count(is_counted, REPEAT_PAGES))
+        support, tallies = group.tally(is_counted, group.count(is_counted))
         return self.judge(pages, group.evidence(support, tallies))
 
     def _sketch(self, pages: pa.Table) -> pa.Table:
-        short = np.sort(self._shortened(pages, PageGroup(pages, self.min_repeat).substrings()))
+        short = np.sort(self._shortened(pages, PageGroup(pages, self.min_repeat).anchors()))
         short = short[np.diff(short, prepend=-1) > 0]
         sketch = Mail(short >> self.short_bits, short).sent(pages, "sketch")
         return pa.concat_tables([sketch, _dealt(pages, *first_versions(pages), "versions")])
@@ -111,10 +112,9 @@ class HostJudge:
         """What only uncounted copies have is sent too: it may be a repeat in other groups."""
         group = PageGroup(pages, self.min_repeat)
         is_counted = group.pages_with(Mail.received(answers, "versions").keys)
-        keys, support = group.count(is_counted, 0)
-        is_suspect = _is_in(self._shortened(pages, keys), Mail.received(answers, "sketch").keys)
-        sent = is_suspect | (support >= REPEAT_PAGES)
-        return _with_note(pages, Counts(keys[sent], support[sent]), is_counted)
+        suspects = Mail.received(answers, "sketch").keys
+        counts = group.count(is_counted, lambda own: _is_in(self._shortened(pages, own), suspects))
+        return _with_note(pages, counts, is_counted)
 
     def _tally(self, pages: pa.Table, answers: pa.Table) -> pa.Table:
         repeats, is_counted = _totals_and_note(answers)
@@ -125,8 +125,8 @@ class HostJudge:
         tallies, support = _totals_and_note(answers)
         return self.judge(pages, PageGroup(pages, self.min_repeat).evidence(support, tallies))
 
-    def _shortened(self, pages: pa.Table, substrings: np.ndarray) -> np.ndarray:
-        return substrings % (pages["parts"][0].as_py() << self.short_bits)
+    def _shortened(self, pages: pa.Table, anchors: np.ndarray) -> np.ndarray:
+        return anchors % (pages["parts"][0].as_py() << self.short_bits)
 
     def _by_group(self, rows: DataFrame) -> GroupedData:
         """A host's groups go to consecutive tasks. Hashing them would put several into one."""

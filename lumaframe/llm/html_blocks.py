@@ -6,9 +6,9 @@ import functools
 import operator
 import pickle
 import re
-from collections import Counter
-from dataclasses import dataclass, fields
-from html.parser import HTMLParser
+from collections import defaultdict
+from dataclasses import dataclass
+from html import unescape
 
 import xxhash
 
@@ -54,6 +54,20 @@ _LAYOUT_WORDS = set(
 )
 # The names of these elements describe a table, and not the page.
 _TABLE_PARTS = set("caption tbody tfoot th thead tr".split())
+# A comment, a declaration, or a tag with its slash, name and attributes. Each may be cut off.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z) | <(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
+        | <[!?/][^>]*>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# The attributes that can say anything about an element have one of these in their names.
+_TELLING = re.compile("class|id|role|style|itemprop", re.IGNORECASE)
+# Nothing in these elements is markup, up to their end tag.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -73,11 +87,11 @@ class Element:
     kind: str | None
     first: int
     last: int = 0
-    chars: int = 0
     has_headline: bool = False
+    is_furniture: bool = False
+    chars: int = 0
     has_section: bool = False
     has_main: bool = False
-    is_furniture: bool = False
 
 
 @dataclass(slots=True)
@@ -95,7 +109,7 @@ class Page:
     def outline(self) -> bytes:
         """All but the blocks' texts, as flat lists in which elements are named by their place."""
         places = {element: place for place, element in enumerate(self.elements)}
-        elements = [(e.tag, places.get(e.parent), *_fields_after_parent(e)) for e in self.elements]
+        elements = [(e.tag, places.get(e.parent), *_outlined(e)) for e in self.elements]
         blocks = [(places[block.element], block.is_mostly_links) for block in self.blocks]
         return pickle.dumps((elements, blocks))
 
@@ -109,7 +123,8 @@ class Page:
         return cls(elements, blocks)
 
 
-_fields_after_parent = operator.attrgetter(*[field.name for field in fields(Element)[2:]])
+# The remaining fields serve only to mark the furniture.
+_outlined = operator.attrgetter("slot", "kind", "first", "last", "has_headline", "is_furniture")
 
 
 def stable_hash(text: str, seed: int = 0) -> int:
@@ -119,26 +134,36 @@ def stable_hash(text: str, seed: int = 0) -> int:
 
 def parse_page(html: str) -> Page:
     """Decode character references and collapse white space. Faulty markup is never an error."""
-    parser = _BlockParser()
-    # Browsers take a marked section for a comment; some versions of the parser refuse it.
-    parser.feed(html.replace("<![", "<! ["))
+    parser, place = _BlockParser(), 0
+    while markup := _MARKUP.search(html, place):
+        if place < markup.start():
+            parser.handle_data(html[place : markup.start()])
+        (slash, tag, attributes), place = markup.groups(), markup.end()
+        if slash:
+            parser.handle_endtag(tag.lower())
+        elif tag:
+            parser.handle_starttag(tag := tag.lower(), attributes)
+            if attributes.endswith(("'/", '"/', " /")) or attributes == "/":
+                parser.handle_endtag(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                place = _RAW_TEXT_ENDS[tag].search(html, place).start()
+    parser.handle_data(html[place:])
     parser.close()
     _mark_furniture(parser.page.elements)
     return parser.page
 
 
-class _BlockParser(HTMLParser):
+class _BlockParser:
     def __init__(self):
-        super().__init__()
         self._element = Element("body", None, stable_hash("body"), None, 0)
         self.page = Page([self._element], [])
         # The open blocks, links, code and unseen elements, each with its tag.
         self._stack: list[tuple[str, str]] = []
-        self._open: Counter[str] = Counter()
+        self._open: dict[str, int] = defaultdict(int)
         self._parts: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def handle_starttag(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in ("html", "head", "body"):
             if tag in ("br", "hr"):
                 self.handle_data(" ")
@@ -146,7 +171,7 @@ class _BlockParser(HTMLParser):
         if tag in _BLOCKS and not self._open["#unseen"]:
             while self._element.tag == "p" or self._element.tag in _ENDS.get(tag, ()):
                 self.handle_endtag(self._element.tag)
-        name, kind, hidden = _describe(tag, tuple(item for item in attrs if item[0] != "href"))
+        name, kind, hidden = _describe(tag, attributes if _TELLING.search(attributes) else "")
         if kind == FURNITURE and self._names_describe_content(tag):
             kind = None
         inline = tag not in _BLOCKS and kind not in (ARTICLE, MAIN)
@@ -170,11 +195,10 @@ class _BlockParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._open["#unseen"]:
-            self._parts.append(data)
+            self._parts.append(data := unescape(data))
             self._link_chars += len(data.strip()) if self._open["#link"] else 0
 
     def close(self) -> None:
-        super().close()
         while self._stack:
             self._pop()
         self._end_block()
@@ -205,6 +229,8 @@ class _BlockParser(HTMLParser):
         return tag
 
     def _end_block(self) -> None:
+        if not self._parts:
+            return
         if text := " ".join("".join(self._parts).split()):
             self.page.blocks.append(Block(self._element, text, 2 * self._link_chars > len(text)))
             self._element.chars += len(text)
@@ -212,9 +238,9 @@ class _BlockParser(HTMLParser):
 
 
 @functools.lru_cache(maxsize=1024)
-def _describe(tag: str, attributes: tuple) -> tuple[str, str | None, bool]:
+def _describe(tag: str, attributes: str) -> tuple[str, str | None, bool]:
     """A start tag's name in paths, its kind, and whether it hides its content."""
-    values = {name: value or "" for name, value in attributes}
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes, role = values.get("class", ""), values.get("role", "").lower()
     # The id of a heading is usually made from its title.
     names = classes.split() + ([] if re.fullmatch(r"h\d", tag) else [values.get("id", "")])

@@ -1,18 +1,18 @@
 """Parsed pages as rows, and what one task can count in a bounded group of them from one host."""
 
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from lumaframe.batches import flat_values, lengths
 from lumaframe.llm.html_blocks import Block, Page, parse_page, stable_hash
-from lumaframe.llm.suffix_array import TokenStream
-from lumaframe.llm.words import bounds_of, owners, word_hashes
+from lumaframe.llm.suffix_array import TokenStream, token_hashes
+from lumaframe.llm.words import bounds_of, owners
 
 # A repeat is on this many distinct pages, whatever the size of their host.
 REPEAT_PAGES = 2
@@ -121,18 +121,18 @@ class PageGroup:
     """The joined tokens of some pages. Only the pages that ``is_counted`` marks give support."""
 
     def __init__(self, pages: pa.Table, min_repeat: int):
-        lines = [line for page in pages["lines"].to_pylist() for line in _inflate(page)]
-        self._pages, self._lines = pages, pa.array(lines, pa.binary())
-        tokens = pc.split_pattern(self._lines, " ")
+        self._pages, self._lines = pages, b"".join(map(zlib.decompress, pages["lines"].to_pylist()))
+        data = np.frombuffer(self._lines, np.uint8)
+        ends = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+        starts = np.append(0, ends + 1)
         self._page_blocks = bounds_of(lengths(pages["slots"]))
-        self._block_tokens = bounds_of(lengths(tokens))
-        coded = tokens.flatten().dictionary_encode()
-        hashes, bounds = word_hashes(coded.dictionary), self._block_tokens[self._page_blocks]
-        self._stream = TokenStream(coded.indices.to_numpy(), hashes, bounds, min_repeat)
+        self._block_tokens = np.append(0, np.flatnonzero(data[ends] == ord("\n")) + 1)
+        tokens = token_hashes(self._lines, starts[:-1], ends)
+        self._stream = TokenStream(tokens, self._block_tokens[self._page_blocks], min_repeat)
 
-    def substrings(self) -> np.ndarray:
-        """The hash of every occurrence of a substring."""
-        return self._stream.occurrences()
+    def anchors(self) -> np.ndarray:
+        """Hashes of which another group has one for every substring that it shares with this."""
+        return self._stream.anchors()
 
     def pages_with(self, versions: np.ndarray) -> np.ndarray:
         """Mark one page for each of the ``versions``."""
@@ -141,9 +141,11 @@ class PageGroup:
         is_counted[firsts] = np.isin(own, versions)
         return is_counted
 
-    def count(self, is_counted: np.ndarray, least: int) -> Counts:
-        """The substrings that at least ``least`` pages have, and how many do."""
-        return Counts(*self._stream.count_substrings(is_counted, least))
+    def count(self, is_counted: np.ndarray, is_suspect: Callable | None = None) -> Counts:
+        """How many pages have each repeat, and each substring whose anchor ``is_suspect``."""
+        substrings, anchors, support = self._stream.count_substrings(is_counted)
+        wanted = (support >= REPEAT_PAGES) | (is_suspect(anchors) if is_suspect else False)
+        return Counts(substrings[wanted], support[wanted])
 
     def tally(self, is_counted: np.ndarray, repeats: Counts) -> tuple[np.ndarray, Counts]:
         """From the host's ``repeats``: every block's support, and the group's part of the tallies.
@@ -153,9 +155,10 @@ class PageGroup:
         """
         support, slots = self._stream.spread(self._stream.look_up(*repeats)), self._block_slots
         repeated = self._sum_over_words(support > 0)
-        is_headline = pc.starts_with(self._lines, "<h1> ").to_numpy(zero_copy_only=False)
-        headlines = self._lines.filter(is_headline).cast(pa.string()).to_pylist()
-        titles = slots[is_headline] ^ np.array([*map(stable_hash, headlines)], np.int64)
+        lines = self._lines.split(b"\n")
+        headed = [number for number, line in enumerate(lines) if line.startswith(b"<h1> ")]
+        headlines = [lines[number].decode() for number in headed]
+        titles = slots[headed] ^ np.array([*map(stable_hash, headlines)], np.int64)
         page, widespread = owners(self._page_blocks), repeats.values >= WIDESPREAD_PAGES
 
         def once_per_page(keys: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +168,7 @@ class PageGroup:
         tallies = [
             ([_PAGES], [is_counted.sum()]),
             once_per_page(slots ^ _PAGES, page),
-            once_per_page(titles, page[is_headline]),
+            once_per_page(titles, page[headed]),
             (slots ^ _UNIQUE_WORDS, self._words - repeated),
             (slots ^ _REPEATED_WORDS, repeated),
             (slots ^ _ORIGINALITY, self._sum_over_words(_WORD_WEIGHT // np.maximum(support, 1))),

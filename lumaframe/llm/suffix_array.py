@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from lumaframe.llm.words import owners
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -31,33 +32,48 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         ranks[starts] = intervals
 
 
+def token_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64 bits for each of these stretches of ``data``, which are read eight bytes at a time."""
+    octets = np.ndarray(len(data), "<u8", data + bytes(8), strides=[1])
+    hashes, unfinished = (ends - starts).astype(np.uint64) * _ODD_MULTIPLIER, np.arange(len(starts))
+    while len(unfinished):
+        left = ends - starts
+        hashes[unfinished] = _mix(hashes[unfinished], octets[starts] & _MASKS[np.minimum(left, 8)])
+        longer = np.flatnonzero(left > 8)
+        unfinished, starts, ends = unfinished[longer], starts[longer] + 8, ends[longer]
+    return hashes
+
+
 @dataclass(frozen=True)
 class TokenStream:
-    """Pages of ``symbols``, which begin at ``bounds``, and their substrings of ``length`` tokens.
+    """Pages of ``tokens``, which begin at ``bounds``, and their substrings of ``length`` tokens.
 
     No substring runs from one page into the next; a longer repeat is a chain of these. They are
-    named by a 64-bit hash of the ``symbol_hashes``, which is the same in every stream.
+    named by a 64-bit hash of their tokens' hashes, which is the same in every stream.
     """
 
-    symbols: np.ndarray
-    symbol_hashes: np.ndarray
+    tokens: np.ndarray
     bounds: np.ndarray
     length: int
 
-    def occurrences(self) -> np.ndarray:
-        """The substring at every token where one fits."""
-        return self._substrings[self._fits]
+    def anchors(self) -> np.ndarray:
+        """For every occurrence of a substring: its lower hash without its first or last token.
+
+        Equal substrings have equal anchors, and a third of all neighbours share theirs.
+        """
+        return self._hashes[1][self._fits]
 
-    def count_substrings(self, is_counted: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """The substrings that at least ``least`` of the counted pages have, and how many do."""
-        starts, intervals = suffix_array(self.symbols, self.length)
+    def count_substrings(self, is_counted: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every distinct substring, its anchor, and how many of the counted pages have it."""
+        symbols = pa.array(self.tokens).dictionary_encode().indices.to_numpy()
+        starts, intervals = suffix_array(symbols, self.length)
         usable = self._fits[starts]
         starts, intervals = starts[usable], intervals[usable]
         firsts = np.flatnonzero(np.diff(intervals, prepend=0))
         visits = np.sort(intervals * len(is_counted) + self._page[starts], kind="stable")
         counts = (np.diff(visits, prepend=-1) != 0) & is_counted[visits % len(is_counted)]
         support = np.add.reduceat(counts, firsts, dtype=np.int64)
-        return self._substrings[starts[firsts[support >= least]]], support[support >= least]
+        return *(hashes[starts[firsts]] for hashes in self._hashes), support
 
     def count_listed(
         self, substrings: np.ndarray, is_counted: np.ndarray, salts: np.ndarray
@@ -94,14 +110,27 @@ class TokenStream:
 
     @cached_property
     def _fits(self) -> np.ndarray:
-        return np.arange(len(self.symbols)) + self.length <= self.bounds[1:][self._page]
+        fits = np.ones(len(self.tokens) + self.length, bool)
+        fits[self.bounds[1:, None] - np.arange(1, self.length)] = False
+        return fits[: len(self.tokens)]
 
-    @cached_property
+    @property
     def _substrings(self) -> np.ndarray:
-        tokens = np.pad(self.symbol_hashes[self.symbols], (0, self.length))
-        hashes = np.zeros(len(self.symbols), np.uint64)
-        for step in range(self.length):
-            hashes += tokens[step : step + len(hashes)]
-            hashes *= _ODD_MULTIPLIER
-            hashes ^= hashes >> 29
-        return hashes.view(np.int64)
+        return self._hashes[0]
+
+    @cached_property
+    def _hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The substring and the anchor at every token."""
+        count, tokens = len(self.tokens), np.pad(self.tokens, (0, self.length))
+        shorter = np.zeros(count + 1, np.uint64)
+        for step in range(self.length - 1):
+            _mix(shorter, tokens[step : step + count + 1])
+        anchors = np.minimum(shorter[:-1], shorter[1:]).view(np.int64)
+        return _mix(shorter[:-1], tokens[self.length - 1 : -1]).view(np.int64), anchors
+
+
+def _mix(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
+    hashes += more
+    hashes *= _ODD_MULTIPLIER
+    hashes ^= hashes >> 29
+    return hashes

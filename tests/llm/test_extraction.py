@@ -53,6 +53,7 @@ SINGLE_PAGES = {
     "<article><h1>A</h1><table><tr class=header><th>b<tr><td class=comment>c</table>": "A b c",
     "<article><pre>a <span class=hljs-comment>b</span></pre><code><i class=comment>c": "a b c",
     "<article><p>short</article><div>a far longer text that stands beside the article": "short",
+    "<P title='a>b' data-x=\"<p>\">1 < 2<svg/> <?x?>3<SCRIPT>'<!--'</Script> 4<p cut": "1 < 2 3 4",
     "<![broken <p>x</p></div></b><p>y": "x y",
     f"<article>{'<div>' * 5_000}{LONG_TEXT}": LONG_TEXT,
 }
@@ -206,11 +207,12 @@ def test_the_suffix_array_and_its_repeats_equal_brute_force(pages, length):
         return max([1, *(sum(window in bytes(other) for other in pages) for window in windows)])
 
     hashes = np.random.default_rng(0).integers(2**63, size=3).astype(np.uint64)
-    stream = TokenStream(np.array(symbols, int), hashes, bounds_of([*map(len, pages)]), length)
+    stream = TokenStream(hashes[symbols], bounds_of([*map(len, pages)]), length)
     expected = [support(page, place) for page in pages for place in range(len(page))]
     for least in range(2, len(pages) + 2):
-        repeats = stream.count_substrings(np.ones(len(pages), bool), least)
-        found = stream.spread(stream.look_up(*repeats))
+        substrings, anchors, counts = stream.count_substrings(np.ones(len(pages), bool))
+        found = stream.spread(stream.look_up(substrings[counts >= least], counts[counts >= least]))
+        assert set(anchors) == set(stream.anchors())
         assert found.tolist() == [n if n >= least else 0 for n in expected]
 
 
