@@ -61,7 +61,7 @@ class Moments:
 
 @dataclass(frozen=True)
 class EmbeddingWhitening:
-    """The mean in two parts, and the leading ``components``, as columns, with their ``variances``."""
+    """The mean in two parts, the leading ``components`` as columns, and their ``variances``."""
 
     origin: np.ndarray
     offset: np.ndarray

@@ -68,8 +68,8 @@ def jaccard_join(
 
     A text without words, or a null one, links to nothing. A text with fewer words than a shingle
     is one shingle, and long texts count whole. Rows are linked by text alone, so repeated rows
-    link to each other. A null id never names a component that has another. An empty table gives
-    no rows.
+    link to each other. A null id never names a component that has another. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")

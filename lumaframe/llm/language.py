@@ -69,7 +69,8 @@ class LanguageModel:
 
         The score, from 0 to 1, rises with the narrowest margins by which the family and the
         language won. A null text and one without any letter get ``und``, no family and the score
-        0; so does every text if the model has learned no language.
+        0; so does every text if the model has learned no language. Of those that win equally many
+        duels, the one with the best worst duel is taken, and then the first in order.
         """
         shared = share_model(SparkSession.active(), self, self.weights.nbytes)
 

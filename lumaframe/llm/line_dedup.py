@@ -30,7 +30,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
 
     A null or empty text is one empty line, and a text that loses all lines becomes empty. Rows
     that share an id count as one document, and each keeps its own text. Rows without an id don't
-    count, but lose lines like others. An empty table gives no rows.
+    count, but lose lines like others. Texts and lines of any length are compared whole. An empty
+    table gives no rows.
     """
     dropped = materialize(_dropped_positions(docs, min_documents, min_length))
     keyed = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))

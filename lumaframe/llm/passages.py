@@ -1,4 +1,4 @@
-"""Texts as the toxicity model reads them: stripped of disguises, and joined into one byte stream."""
+"""Texts as the toxicity model reads them: without disguises, and joined into one byte stream."""
 
 from __future__ import annotations
 

@@ -129,8 +129,8 @@ class Ranking:
         first, end = self._queries.bounds[[group.start, group.stop]]
         for start in range(first, end, _TERMS_AT_ONCE):
             part = slice(start, min(start + _TERMS_AT_ONCE, end))
-            rows = np.unique(self._owners[part])
-            weights = np.where(self._owners[part] == rows[:, None], self._queries.weights[part], 0.0)
+            rows = np.unique(owner := self._owners[part])
+            weights = np.where(owner == rows[:, None], self._queries.weights[part], 0.0)
             # These are whole numbers far below 2 ** 53, so the product is exact.
             sums = weights @ block.may_reach(self._hashes[part]).astype(np.float64)
             bounds[rows - group.start] += (sums.astype(np.int64) * rises[:, None]).sum(axis=0)
@@ -211,7 +211,7 @@ class SignatureIndex:
         b_percent: int = 75,
         pass_bytes: int = PASS_BYTES,
     ) -> DataFrame:
-        """For each ``item_id`` and ``text``, the ``top`` documents: ``rank``, ``doc_id``, ``score``.
+        """Per ``item_id`` and ``text``, the ``top`` documents: ``rank``, ``doc_id``, ``score``.
 
         A term counts as often as the item has it. Only scores above 0 are listed, so an item
         whose text is null, empty or unknown has no rows. Equal scores go by ascending id, null
@@ -232,7 +232,8 @@ class SignatureIndex:
         n_bytes = weighted.agg(F.sum(F.octet_length("term") + 24)).first()[0] or 1
         passes = math.ceil(n_bytes / pass_bytes)
         turn = F.pmod(F.xxhash64("query"), passes)
-        found = [self._best_per_task(weighted.where(turn == n), formula, top) for n in range(passes)]
+        shares = (weighted.where(turn == number) for number in range(passes))
+        found = [self._best_per_task(share, formula, top) for share in shares]
         order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
         hits = functools.reduce(DataFrame.union, found)
         best = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
@@ -243,7 +244,7 @@ class SignatureIndex:
         uses = asked.select("query", F.explode("terms").alias("term"))
         wanted = broadcast_if_small(uses.select("term"), F.octet_length("term") + 24)
         held = self.blocks.select(F.inline(F.arrays_zip("terms", "holders"))).toDF("term", "df")
-        counted = held.join(wanted, "term", "left_semi").groupBy("term").agg(F.sum("df").alias("df"))
+        counted = held.join(wanted, "term", "semi").groupBy("term").agg(F.sum("df").alias("df"))
         rarity = F.floor(1000 * F.log((2.0 * n_documents + 2) / (2.0 * F.col("df") + 1)))
         rare = counted.select("term", rarity.alias("rarity")).where("rarity > 0")
         return uses.join(rare, "term").groupBy("query", "term").agg(F.sum("rarity").alias("weight"))

@@ -32,7 +32,7 @@ _SENTENCE_END = r"(?<=\p{L}{2}[.!?])\s+|\n"
 
 
 def sample_texts(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` texts per label, less near copies: ``doc_id``, ``toxic``, ``text``, ``weight``.
+    """Up to ``size`` original texts per label: ``doc_id``, ``toxic``, ``text``, ``weight``.
 
     The weight is the number of labelled texts that one stands for. The sample is drawn from the
     ids, so no other text is shuffled.
@@ -48,11 +48,11 @@ def sample_texts(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def label_sentences(texts: DataFrame, max_cues: int) -> DataFrame:
-    """Every ``sentence`` that can be labelled; toxic ones have a ``cue`` and its ``witness`` window.
+    """Every ``sentence`` that can be labelled; toxic ones with a ``cue`` and a ``witness``.
 
-    Cues are numbered from the strongest, equal ones by their hashes. A sentence is represented by
-    the first occurrence of its strongest cue. Rare insults stand out only among the texts that the
-    common ones don't explain, so those texts are searched a second time.
+    Cues are numbered from the strongest, equal ones by their hashes. A sentence has as its witness
+    the window at the first occurrence of its strongest cue. Rare insults stand out only among the
+    texts that the common ones don't explain, so those texts are searched a second time.
     """
     common = _find_cues(texts, np.zeros(0, np.int64), max_cues)
     cues = pa.array(np.append(common, _find_cues(texts, common, max_cues - len(common))))

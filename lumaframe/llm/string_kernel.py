@@ -61,7 +61,7 @@ class SubsequenceKernel:
         return (vectors[:, stable] / np.sqrt(values[stable])).astype(np.float32)
 
     def table(self, factors: np.ndarray) -> np.ndarray:
-        """The weights with which ``slide`` gives every window's ``matrix`` row times ``factors``."""
+        """The weights with which ``slide`` gives a window's ``matrix`` row times ``factors``."""
         codes, places = np.unique(self._codes, return_inverse=True)
         table = np.zeros(CODES, np.float32)
         table[codes] = np.bincount(places, self._weights * factors[self._landmark])

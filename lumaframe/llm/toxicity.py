@@ -183,7 +183,7 @@ def _fit_svm(toxic: np.ndarray, clean: np.ndarray, landmarks: int, misspellings:
 def _squared_hinge(
     features: np.ndarray, signs: np.ndarray, costs: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """A linear SVM by Newton's method: least squares on the rows inside the margin, until stable."""
+    """A linear SVM by Newton's method: repeated least squares on the rows inside the margin."""
     roots = np.sqrt(costs, dtype=np.float32)
     rows = np.pad(features, ((0, 0), (0, 1)), constant_values=_INTERCEPT)
     rows *= (signs * roots)[:, None]

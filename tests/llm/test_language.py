@@ -1,3 +1,4 @@
+import itertools
 import random
 import zlib
 
@@ -6,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from lumaframe.llm import jobs
-from lumaframe.llm.language import contests, fit_language_model, ngram_features
+from lumaframe.llm.language import _tournament, contests, fit_language_model, ngram_features
 from lumaframe.llm.learning import bounded_sample, fit_svm
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, bag, documents, invented_word
 from tests.support.tables import read_rows, rows_of, same
@@ -103,3 +104,30 @@ def test_the_job_is_accurate_on_documents_that_it_never_saw(spark, small):
     ]
     right = [row["lang_pred"] == languages[row["doc_id"]] for row in rows if row["held_out"]]
     assert np.mean(right) >= 0.98
+
+
+def test_the_tournament_equals_a_count_of_duels_with_all_its_ties():
+    pairs = list(itertools.combinations(range(4), 2))
+    outcomes = list(itertools.product([-1.0, -0.5, 0.0, 0.5], repeat=len(pairs)))
+
+    def winner(margins: tuple) -> int:
+        own = [[] for _ in range(4)]
+        for (first, second), margin in zip(pairs, margins):
+            own[first].append(margin)
+            own[second].append(-margin)
+        return max(range(4), key=lambda n: (sum(m > 0 for m in own[n]), min(own[n]), -n))
+
+    assert _tournament(np.array(outcomes), 4)[0].tolist() == [*map(winner, outcomes)]
+
+
+def test_held_out_labels_change_nothing_and_no_documents_give_no_rows(spark, tmp_path):
+    def identified(name: str, rows: list[tuple]):
+        documents(spark, rows, "lang string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        return bag(jobs.identify_languages(spark, f"{tmp_path}/{name}"))
+
+    draws, syllables = random.Random(21), {"en": "th ing er", "fr": "eau oi que"}
+    languages = ["en", "fr"] * 30
+    rows = [(n, invented_word(draws, syllables[lang]), lang) for n, lang in enumerate(languages)]
+    changed = [(n, text, lang if zlib.crc32(b"%d" % n) % 5 else "de") for n, text, lang in rows]
+    assert identified("given", rows) == identified("changed", changed)
+    assert not identified("empty", [])

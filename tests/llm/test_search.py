@@ -81,7 +81,7 @@ def block_of(texts: list[str], first_id: int = 0) -> SignatureBlock:
 
 def ranking_of(texts: list[str], items: list[str], top: int) -> tuple[Ranking, Bm25]:
     holders = Counter(term for text in texts for term in term_counts(text))
-    rarity = {t: int(1000 * math.log((2 * len(texts) + 2) / (2 * n + 1))) for t, n in holders.items()}
+    rarity = {t: int(1000 * math.log((len(texts) + 1) / (n + 0.5))) for t, n in holders.items()}
     weighted = [
         {"query": number, "term": term, "weight": repeats * rarity.get(term, 1)}
         for number, item in enumerate(items)
