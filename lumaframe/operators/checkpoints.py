@@ -32,7 +32,7 @@ def newest_tensors(saved: DataFrame) -> DataFrame:
 
 
 def first_sound_weights(saved: DataFrame) -> DataFrame:
-    """Per run and param, the ``step`` and ``vals`` of the earliest raw weights that are all finite."""
+    """Per run and param, the ``step`` and ``vals`` of the earliest finite raw weights."""
     raw = finished_tensors(saved.where("slot = 'raw'").drop("shape")).where(all_finite("vals"))
     earliest = F.min("step").alias("step"), F.min_by("vals", "step").alias("vals")
     return raw.groupBy(*PARAM_KEY).agg(*earliest)

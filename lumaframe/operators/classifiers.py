@@ -41,7 +41,8 @@ class Classifier(FittedStage, HasFeaturesCol, HasPredictionCol):
         features, name = F.col(self["featuresCol"]), self["predictionCol"]
         scored, place = self._choose(rows, features)
         label = F.get(constant(self.arrays["labels"].tolist(), "array<int>"), place)
-        return scored.select(*rows.drop(name).columns, F.when(features.isNotNull(), label).alias(name))
+        prediction = F.when(features.isNotNull(), label).alias(name)
+        return scored.select(*[rows[f"`{kept}`"] for kept in rows.drop(name).columns], prediction)
 
     def _choose(self, rows: DataFrame, features: Column) -> tuple[DataFrame, Column]:
         """The rows with any columns that it takes, and the place of each one's label."""
@@ -104,7 +105,7 @@ def fit_boosted_stumps(
 
     def learn(indexed: DataFrame, labels: np.ndarray) -> Classifier:
         parts = _one_vs_rest(booster, indexed, len(labels))
-        return TreeClassifier(parts, labels=labels, means=scaler.means, deviations=scaler.deviations)
+        return TreeClassifier(parts, labels=labels, **vars(scaler))
 
     return _fit(examples, learn, scaler.transform("features"))
 

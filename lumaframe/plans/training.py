@@ -173,10 +173,11 @@ def train_from_array_files(
         "shard", F.col("line_no").alias("row_no"), parse_label("line_text").alias("label")
     )
     keys = shard_images(spark, source, choices, npy_source.KEYS).join(labels, place, "left")
-    keys, key = materialize(keys.withColumn("shard_no", F.xxhash64("shard"))), ["shard_no", "row_no"]
+    keys = materialize(keys.withColumn("shard_no", F.xxhash64("shard")))
+    key = ["shard_no", "row_no"]
     roles = _with_holdout(keys, key, recipe.seed, stratified=True)
 
-    tensors = shard_images(spark, source, choices, "shard string, row_no bigint, tensor array<float>")
+    tensors = shard_images(spark, source, choices, npy_source.TENSORS)
     mended = F.transform("tensor", lambda value: F.when(is_finite(value), value).otherwise(0))
     pixels = F.when(all_finite("tensor"), F.col("tensor")).otherwise(mended.cast("array<float>"))
     examples = tensors.select(*place, pixels.alias("pixels")).join(roles, place)
@@ -502,7 +503,8 @@ def _records(spark: SparkSession, source: Source, recipe: Recipe) -> tuple[DataF
     else:
         # A scan of array files gives every core a share by itself.
         tensors = whitened if Inputs.of(source).arrays else spread(whitened, "record_id")
-        records = tensors.withColumnRenamed("whitened", "pixels").where(is_vector("pixels", IMAGE.size))
+        records = tensors.withColumnRenamed("whitened", "pixels")
+        records = records.where(is_vector("pixels", IMAGE.size))
         recipe = _for_tensors(recipe)
     return records.where(is_trainable() | (F.col("split") == "test")), recipe
 

@@ -243,7 +243,7 @@ def _predict_test_sets(
     bags, words = _word_features(spark, source, pooling)
     classifier = CLASSIFIERS[method](bags.where(is_trainable()), len(words.codebook.centres))
     _save_model(folder, words, classifier)
-    test = classifier.transform(bags.where("split = 'test'")).select("set_id", "label", "prediction")
-    predictions = store_table(test, folder, "predictions")
+    test = classifier.transform(bags.where("split = 'test'"))
+    predictions = store_table(test.select("set_id", "label", "prediction"), folder, "predictions")
     report(folder, REPORT_FILE, f"test accuracy: {accuracy(predictions):.4f}")
     return predictions

@@ -150,7 +150,7 @@ class CheckpointStore:
 
 
 def _full_tier(segments: dict[int, int]) -> list[int]:
-    """The newest ``FAN_IN`` segments, if their numbers of loads have the same order of magnitude."""
+    """The newest ``FAN_IN`` segments, if their loads are of one order of magnitude."""
     newest = [*segments][-FAN_IN:]
     tiers = {int(math.log(segments[version] + 0.5, FAN_IN)) for version in newest}
     return newest if len(newest) == FAN_IN and len(tiers) == 1 else []

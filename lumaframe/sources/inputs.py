@@ -173,8 +173,7 @@ def _listed_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def _array_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The array files' images, whitened where possible, with the labels at their positions."""
-    tensors = "shard string, row_no bigint, tensor array<float>"
-    images = npy_source.read_arrays(spark, inputs.arrays, tensors)
+    images = npy_source.read_arrays(spark, inputs.arrays, npy_source.TENSORS)
     return images.join(_array_lines(spark, inputs), ["shard", "row_no"]).select(
         F.expr(f"shiftleft(bigint(split = 'test'), {LINE_BITS}) + pos").alias("record_id"),
         "split",
@@ -197,7 +196,8 @@ def _array_lines(spark: SparkSession, inputs: Inputs) -> DataFrame:
     if lost := shard_choices(spark, inputs).where("file_name IS NULL").first():
         raise ValueError(f"without the unusable shard {lost.shard}, labels would not line up")
     lines = _numbered_lists(spark, inputs.train_labels, inputs.test_labels)
-    return materialize(placed.join(number_rows(lines, LINE_KEY, ["split"]), ["split", "pos"], "left"))
+    labels = number_rows(lines, LINE_KEY, ["split"])
+    return materialize(placed.join(labels, ["split", "pos"], "left"))
 
 
 def _labels_beside(spark: SparkSession, folder: Location) -> DataFrame:

@@ -36,6 +36,7 @@ FORMAT = "npy_images"
 COMMITTED = "_COMMITTED"
 KEYS = "shard string, row_no bigint, split string, whitened boolean"
 IMAGES = f"{KEYS}, tensor array<double>"
+TENSORS = "shard string, row_no bigint, tensor array<float>"
 # With this schema there is one row per file, whose problem is null if it is usable.
 FILES = "shard string, file_name string, whitened boolean, problem string"
 SPLIT_BYTES = 128 << 20
@@ -68,7 +69,8 @@ class ArrayFile(NamedTuple):
 
     def names(self) -> dict:
         """The columns that follow from the file's name."""
-        shard, split = re.sub(r"(_zca)?\.npy\Z", "", self.name), re.match("X_(train|test)", self.name)
+        shard = re.sub(r"(_zca)?\.npy\Z", "", self.name)
+        split = re.match("X_(train|test)", self.name)
         described = {"shard": shard, "split": split and split[1], "whitened": self.whitened}
         return described | {"file_name": self.name}
 
@@ -131,7 +133,8 @@ class ArrayReader(datasource.DataSourceReader):
             count = max(1, math.ceil(size / limit))
             for number in range(count):
                 if filled >= limit:
-                    splits, filled = [*splits, []], 0
+                    splits.append([])
+                    filled = 0
                 splits[-1].append(Piece(files, number, count))
                 filled += limit if count > 1 else size + _OPEN_COST_BYTES
         return [*map(datasource.InputPartition, splits)]
@@ -270,15 +273,16 @@ def read_arrays(
 
 
 def write_arrays(rows: DataFrame, folder: Location, **options) -> None:
-    """Make ``rows`` the current export in ``folder``. Earlier ones are left for readers to finish."""
+    """Make ``rows`` the current export in ``folder``. Earlier ones are left in place."""
     register(rows.sparkSession)
     rows.write.format(FORMAT).mode("overwrite").options(**options).save(str(folder))
 
 
 def committed_folder(folder: Location) -> Location | None:
     """Where the current export in ``folder`` has its ``split=<split>`` folders."""
-    marker = folder / COMMITTED
-    return folder / marker.read_bytes(0, 256).decode().partition("\n")[0] if marker.exists() else None
+    if not (marker := folder / COMMITTED).exists():
+        return None
+    return folder / marker.read_bytes(0, _HEADER_BYTES).decode().partition("\n")[0]
 
 
 def _list_files(folder: Location) -> Iterator[ArrayFile]:

@@ -54,7 +54,7 @@ class BlockTable:
         return self._table.read()
 
     def tensors(self) -> DataFrame:
-        """Per run and param: ``updates``, ``last_step``, and every slot's blocks joined in order."""
+        """Per run and param: ``updates``, ``last_step``, and every slot's blocks in a row."""
         in_order = F.sort_array(F.collect_list(F.struct("block", *self._rule.slots)))
         return self.blocks().groupBy(*PARAM_KEY).agg(
             *[F.max(name).alias(name) for name in ("updates", "last_step")],
@@ -108,7 +108,8 @@ def _keyed(tensors: DataFrame) -> DataFrame:
 def _cut(tensors: DataFrame) -> DataFrame:
     """One row for each ``block`` of ``vals``."""
     pieces = "transform(sequence(1, length, block_values), n -> slice(vals, n, block_values))"
-    cut = tensors.selectExpr(*tensors.drop("vals").columns, f"posexplode({pieces}) AS (block, vals)")
+    others = tensors.drop("vals").columns
+    cut = tensors.selectExpr(*others, f"posexplode({pieces}) AS (block, vals)")
     return cut.withColumn("vals", F.col("vals").cast("array<double>"))
 
 

@@ -30,7 +30,7 @@ class Recipe:
     ``start``: the scheme of the starting weights, which are then multiplied by ``gain``.
 
     ``towers``: each batch is cut into this many shards, whose gradients are averaged by their
-    sizes. The result is that of one tower, also where the network normalises by the batch's moments.
+    sizes. The result is that of one tower, with batch normalisation too.
 
     ``block_weights``: wide layers are stored and updated in blocks of about this many weights.
 

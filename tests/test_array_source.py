@@ -29,8 +29,11 @@ def numbered_images(spark, count: int, value: str = "id"):
 
 
 def test_a_folder_gives_the_rows_and_the_report_of_the_same_files_in_a_table(spark, odd, tmp_path):
-    from_table = ingest.load_tensor_files(spark, odd, tmp_path / "a")
-    from_folder = ingest.load_tensor_files(spark, unpack(odd, tmp_path / "my arrays"), tmp_path / "b")
+    files = [file for file in read_rows(odd, "tensor_files") if file["file_bytes"] is not None]
+    tables = write_tables(tmp_path, tensor_files=files)
+    from_table = ingest.load_tensor_files(spark, tables, tmp_path / "a")
+    inputs = unpack(tables, tmp_path / "my arrays")
+    from_folder = ingest.load_tensor_files(spark, inputs, tmp_path / "b")
     assert_same_rows(from_folder, rows_of(from_table), tolerance=0)
     assert_same_rows(*(read_rows(tmp_path / name, "shard_report") for name in "ab"))
 
@@ -70,9 +73,8 @@ def test_only_a_complete_export_replaces_the_one_before_it(spark, tmp_path):
     folder, options = Location.resolve(spark, tmp_path), {"shape": SHAPE, "images_per_file": 100}
     write_arrays(numbered_images(spark, 500), folder, **options)
     (first,) = tmp_path.glob("export-*")
-    assert [len(np.load(file)) for file in sorted(first.glob("*/*.npy"))] == [
-        *(100, 66, 34, 100, 33, 67, 100)
-    ]
+    sizes = [len(np.load(file)) for file in sorted(first.glob("*/*.npy"))]
+    assert sizes == [100, 66, 34, 100, 33, 67, 100]
     failing = numbered_images(spark, 900, "if(id = 899, raise_error('made-up failure'), -id)")
     with pytest.raises(Exception, match="made-up failure"):
         write_arrays(failing.coalesce(1), folder, **options)
@@ -110,7 +112,8 @@ def test_training_is_the_same_from_a_table_of_files_and_from_a_folder(spark, sma
 def test_without_labels_nothing_is_predicted(spark, small, tmp_path):
     tables = write_tables(tmp_path, tensor_files=read_rows(small, "tensor_files"), tensor_labels=[])
     rows = rows_of(trials.train_from_array_files(spark, tables, output=tmp_path))
-    assert {(row["role"], row["prediction"]) for row in rows} == {("test", None), ("unlabelled", None)}
+    assert {row["role"] for row in rows} == {"test", "unlabelled"}
+    assert {row["prediction"] for row in rows} == {None}
     assert text_lines(tmp_path / "prediction.txt") == ["" for row in rows if row["role"] == "test"]
 
 

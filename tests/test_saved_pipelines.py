@@ -21,8 +21,8 @@ def points(spark):
 
 @pytest.mark.parametrize("method", CLASSIFIERS)
 def test_every_classifier_predicts_alike_after_saving_and_loading(points, tmp_path, method):
-    stage = FeatureClassifier(method=method, featuresCol="point", labelCol="kind", predictionCol="p")
-    fitted = Pipeline(stages=[stage]).fit(points)
+    columns = {"featuresCol": "point", "labelCol": "kind", "predictionCol": "p"}
+    fitted = Pipeline(stages=[FeatureClassifier(method=method, **columns)]).fit(points)
     fitted.save(str(tmp_path / "model"))
     loaded, unlabelled = PipelineModel.load(str(tmp_path / "model")), points.drop("kind")
     before, after = (rows_of(model.transform(unlabelled), "id") for model in (fitted, loaded))
@@ -58,7 +58,7 @@ def test_a_saved_classifier_labels_new_files_as_the_fitted_one_did(spark, medium
     store = write_tables(tmp_path / "store", image_files=files.values())
 
     model = str(tmp_path / "model")
-    rows = rows_of(visual_words.label_images_with_saved_classifier(spark, store, model_folder=model))
+    rows = rows_of(visual_words.label_images_with_saved_classifier(spark, store, None, model))
     labels = {row["file_name"]: row["prediction"] for row in rows}
     assert len(rows) == len(files)
     assert all((row["status"] == "ok") == (row["prediction"] in range(10)) for row in rows)

@@ -79,7 +79,8 @@ def test_compaction_survives_a_stop_and_leaves_other_sessions_folders_to_their_o
 
     store.compact(keep=5)
     store.merge(halves[0])
-    earlier, expected = folders_in(tmp_path), run_sql(equivalent_sql("compact_checkpoint_store"), odd)
+    earlier = folders_in(tmp_path)
+    expected = run_sql(equivalent_sql("compact_checkpoint_store"), odd)
     assert_same_rows(tensors.compact_checkpoint_store(spark, Inputs(), tmp_path), expected)
     kept = {(row["run_id"], row["step"]) for row in expected}
     assert sorted(row[:2] for row in store.index().collect()) == sorted(kept)
@@ -102,7 +103,7 @@ def test_a_lookup_moves_no_bytes_but_those_of_the_hottest_files(
         assert_same_rows(*(rows_of(ingest.audit_image_lists(spark, i)) for i in (inputs, plain)))
 
     exchanges = [node for node in executed_nodes(found) if node.name.endswith("Exchange")]
-    moved = [node.metric("shuffleRecordsWritten") for node in exchanges if "file_bytes" in node.columns]
+    moved = [n.metric("shuffleRecordsWritten") for n in exchanges if "file_bytes" in n.columns]
     names = [row["image_id"] for row in expected if row["status"] == "found"]
     hot = {name for name in names if names.count(name) > hot_key_rows}
     assert exchanges and bool(hot) == (hot_key_rows == 3)
