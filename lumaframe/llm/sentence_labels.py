@@ -8,7 +8,7 @@ clean text is clean if it has none. So a wrong label on a text teaches nothing.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumaframe.batches import Batches, map_batches, to_batch, to_column, with_fields
@@ -25,8 +25,8 @@ from lumaframe.llm.words import (
 )
 from lumaframe.runtime import cached, cores, materialize
 
-# A text that has this share of its characters from earlier ones is a near copy, and no evidence.
-COPIED_SHARE = 0.3
+# A text that has more of its characters from earlier ones is a near copy, and no evidence.
+COPIED_PERCENT = 30
 
 _SENTENCE_END = r"(?<=\p{L}{2}[.!?])\s+|\n"
 
@@ -78,11 +78,13 @@ def _sentences() -> Column:
 
 
 def _without_near_copies(texts: DataFrame) -> DataFrame:
+    """A sentence belongs to the text with the smallest id. A text must own most of its own."""
     sentences = texts.select("doc_id", _sentences().alias("sentence"))
     sized = sentences.selectExpr("doc_id", "xxhash64(sentence) AS hash", "length(sentence) AS size")
-    is_copied = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("hash"))
-    excess = sized.withColumn("excess", F.col("size") * (is_copied.cast("int") - COPIED_SHARE))
-    copies = excess.groupBy("doc_id").agg(F.sum("excess").alias("excess")).where("excess > 0")
+    owned = sized.groupBy("hash", "size").agg(F.min("doc_id").alias("doc_id"))
+    needed = sized.distinct().withColumn("size", F.col("size") * (100 - COPIED_PERCENT))
+    balance = owned.withColumn("size", F.col("size") * -100).unionByName(needed)
+    copies = balance.groupBy("doc_id").agg(F.sum("size").alias("lack")).where("lack > 0")
     ids = constant([str(row.doc_id) for row in copies.collect()], "array<string>")
     return texts.where(~F.array_contains(ids, F.col("doc_id").cast("string")))
 
