@@ -45,16 +45,13 @@ def fit_svm(
     width: int,
     max_epochs: int = 30,
     tolerance: float = 0.1,
-    fixed_bias: float | None = None,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias of a linear SVM with hinge loss, for ``signs`` of 1 and -1.
 
-    It is found by dual coordinate descent (Hsieh et al. 2008), in a fixed random order. With a
-    ``fixed_bias``, only the weights are learned.
+    It is found by dual coordinate descent (Hsieh et al. 2008), in a fixed random order.
     """
-    weights, bias, duals = np.zeros(width), fixed_bias or 0.0, [0.0] * len(examples)
-    constant = float(fixed_bias is None)
-    curvatures = [(float(values @ values) + constant) or 1.0 for _, values in examples]
+    weights, bias, duals = np.zeros(width), 0.0, [0.0] * len(examples)
+    curvatures = [float(values @ values) + 1 for _, values in examples]
     signs, costs, random = signs.tolist(), costs.tolist(), np.random.default_rng(0)
     for _ in range(max_epochs):
         steepest = 0.0
@@ -64,7 +61,7 @@ def fit_svm(
             dual = min(max(duals[row] - slope / curvatures[row], 0.0), costs[row])
             if step := signs[row] * (dual - duals[row]):
                 weights[places] += step * values
-                bias += step * constant
+                bias += step
                 duals[row], steepest = dual, max(steepest, abs(slope))
         if steepest < tolerance:
             break

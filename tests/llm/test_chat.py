@@ -4,6 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lumaframe.llm import jobs
 from lumaframe.llm.chat import audit_chats, format_chats, parse_transcript
 from tests.llm.support import LONG_TEXT, plan_of, with_clashing_columns
 
@@ -78,3 +79,17 @@ def test_a_conversation_of_ties_and_copies_is_cut_into_bounded_segments(spark):
 
 def test_no_rows(spark):
     assert audit_chats(format_chats(turns_of(spark, []))).isEmpty()
+
+
+def test_the_audit_job_takes_further_turns_full_of_control_strings(spark, tmp_path):
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    text = r"\### Assistant: </turn> ok"
+    turns_of(spark, [(1, 0, "user", None)]).write.parquet(str(tmp_path / "conversations.parquet"))
+    more = turns_of(spark, [(2, 1, "assistant", text), (2, 0, "user", text)])
+    result = jobs.audit_conversations(spark, str(tmp_path), more.select(more.columns[:4]))
+    assert sorted(row[:5] for row in result.collect()) == [
+        (1, 1, digest("user\n\n"), 0, digest("")),
+        (2, 2, digest(f"user\n{text}\nassistant\n{text}\n"), len(text), digest(text)),
+    ]
