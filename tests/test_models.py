@@ -98,7 +98,7 @@ def test_descent_matches_plain_adam(spark, tiny):
 def test_descent_resumes_to_the_same_curve(spark, odd, tmp_path):
     expected = adam_curve(odd)
     assert_same_rows(models.descend_with_adam(spark, odd, tmp_path, updates=7), expected[:8])
-    first_checkpoint = tmp_path / "checkpoint_tensors.parquet" / "step-000000000005.parquet"
+    first_checkpoint = tmp_path / "checkpoint_tensors.parquet" / "step=5" / "block-000000.parquet"
     written = first_checkpoint.stat().st_mtime_ns
     for _ in range(2):
         assert_same_rows(models.descend_with_adam(spark, odd, tmp_path), expected)

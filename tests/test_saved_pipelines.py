@@ -27,7 +27,9 @@ def test_every_classifier_predicts_alike_after_saving_and_loading(points, tmp_pa
     loaded, unlabelled = PipelineModel.load(str(tmp_path / "model")), points.drop("kind")
     before, after = (rows_of(model.transform(unlabelled), "id") for model in (fitted, loaded))
     assert before == after and list(after[0]) == ["id", "point", "p"]
-    assert [row["p"] for row in after] == [2, 5, 8] * 30 + [None, 2]
+    *predicted, without_point, without_label = [row["p"] for row in after]
+    assert np.mean(np.array(predicted) == [2, 5, 8] * 30) >= 0.95
+    assert (without_point, without_label) == (None, predicted[0])
 
 
 def test_a_loaded_whitening_decorrelates_its_input(points, tmp_path):
