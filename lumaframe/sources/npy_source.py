@@ -244,6 +244,8 @@ class ArrayWriter(datasource.DataSourceArrowWriter):
 def register(spark: SparkSession) -> None:
     """Make the format known to the session. Its path must be a full URI."""
     ship_package(spark)
+    # Spark looks Python sources up in the thread's active session, which a new thread lacks.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(FORMAT):
         spark.dataSource.register(ArrayFileSource)
 

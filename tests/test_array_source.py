@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -84,6 +85,13 @@ def test_only_a_complete_export_replaces_the_one_before_it(spark, tmp_path):
     assert exported() == [n / 2 for n in range(7)]
 
 
+def test_an_export_can_be_made_from_another_thread(spark, tmp_path):
+    folder = Location.resolve(spark, tmp_path)
+    with ThreadPoolExecutor() as threads:
+        threads.submit(write_arrays, numbered_images(spark, 4), folder, shape=SHAPE).result()
+    assert read_arrays(spark, folder, KEYS, shape=SHAPE).count() == 4
+
+
 def test_training_is_the_same_from_a_table_of_files_and_from_a_folder(spark, small, tmp_path):
     inputs, lines = unpack(small, tmp_path / "arrays"), defaultdict(dict)
     for row in read_rows(small, "tensor_labels"):
