@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from types import SimpleNamespace
 
 import numpy as np
@@ -23,7 +23,7 @@ from lumaframe.functions.arrays import constant
 from lumaframe.functions.scores import classes_ahead
 from lumaframe.kernels.layers import Noise
 from lumaframe.kernels.network import Model, log_softmax
-from lumaframe.operators.reduction import KeyedVectors, block_length, collect_sum, sum_by_key
+from lumaframe.operators.reduction import KeyedVectors, block_length, sum_by_key
 from lumaframe.runtime import share_model
 from lumaframe.schema import IMAGE, Shape
 
@@ -175,33 +175,6 @@ def gradients_by_shard(examples: DataFrame, shard: Column, model: Model) -> Data
     )
 
 
-def full_gradient(
-    examples: DataFrame, model: Model, partitions: int | None = None
-) -> tuple[np.ndarray, float | None, float | None]:
-    """The mean gradient and mean loss of the ``is_train`` rows, and the other rows' mean loss."""
-    shared, size = _share(model), model.network.size
-
-    def sums(batches: Batches) -> Iterator[np.ndarray]:
-        current, total = shared.value, np.zeros(size + 5)
-        for chunk in chunks(batches, current.network.rows_per_pass):
-            images, labels = to_stack(chunk["pixels"], IMAGE), chunk["label"].to_numpy()
-            train = chunk["is_train"].to_numpy(zero_copy_only=False)
-            total[size:-2] += current.add_gradient(images[train], labels[train], total[:size])
-            if not train.all():
-                losses, _ = current.losses(current.scores(images[~train]), labels[~train])
-                total[-2:] += losses.sum(), len(losses)
-        yield total
-
-    total = collect_sum(examples, sums, size + 5, partitions=partitions)
-    shared.destroy()
-    train_loss, _, n_train, other_loss, n_other = total[size:].tolist()
-    return (
-        total[:size] / max(n_train, 1),
-        train_loss / n_train if n_train else None,
-        other_loss / n_other if n_other else None,
-    )
-
-
 def _share(model: Model):
     """Weights that are kept as files need no broadcast: the tasks read them."""
     if not isinstance(model.weights, np.ndarray):

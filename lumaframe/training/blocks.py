@@ -60,18 +60,19 @@ def cut_into_blocks(network: Network, block_weights: int = BLOCK_WEIGHTS) -> lis
 
 @dataclass(frozen=True)
 class BlockFiles:
-    """The float32 state of a run at one ``step``. It can be sent to tasks."""
+    """The state of a run at one ``step``. It can be sent to tasks."""
 
     folder: Location
     step: int
     slots: tuple[str, ...]
     blocks: Sequence[Block]
+    dtype: np.dtype
 
     def read(self, block: Block, slot: str) -> np.ndarray:
-        return np.frombuffer((self.folder / f"{slot}-{block.number}").read_buffer(), np.float32)
+        return np.frombuffer((self.folder / f"{slot}-{block.number}").read_buffer(), self.dtype)
 
     def write(self, block: Block, slot: str, values: np.ndarray) -> None:
-        content = pa.py_buffer(np.ascontiguousarray(values, np.float32))
+        content = pa.py_buffer(np.ascontiguousarray(values, self.dtype))
         (self.folder / f"{slot}-{block.number}").write_bytes(content)
 
     def read_state(self, block: Block) -> State:
@@ -86,10 +87,8 @@ class BlockFiles:
 class StoredWeights:
     """Stands in for a model's flat vector. A task opens each block when a layer first needs it."""
 
-    dtype = np.dtype(np.float32)
-
     def __init__(self, files: BlockFiles, slot: str):
-        self._files, self._slot, self._opened = files, slot, {}
+        self._files, self._slot, self._opened, self.dtype = files, slot, {}, files.dtype
 
     def __getitem__(self, span: slice) -> "np.ndarray | RowBlocks":
         """The parameter that fills ``span``."""

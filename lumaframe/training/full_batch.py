@@ -1,17 +1,34 @@
-"""Synchronous descent on the gradient of the whole training set."""
+"""Synchronous descent on the gradient of the whole training set, made block by block.
 
+A step is one Spark query. Tasks fold their share of the examples into a partial gradient, which is
+shuffled by block of weights; each block's reducer applies the optimiser and writes the next state
+to the shared folder. No image is shuffled, and only two losses come back to the application.
+"""
+
+import functools
 import hashlib
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lumaframe.batches import Batches, chunks, to_stack
 from lumaframe.kernels.network import Model
 from lumaframe.location import Location
 from lumaframe.operators.grouping import fingerprint
-from lumaframe.operators.scoring import full_gradient
-from lumaframe.runtime import cached, partition_count
-from lumaframe.training.run_folder import Checkpoint, RunFolder
+from lumaframe.operators.reduction import KeyedVectors, sum_by_key
+from lumaframe.runtime import cached
+from lumaframe.schema import IMAGE
+from lumaframe.training.blocks import BLOCK_WEIGHTS, BlockFiles
+from lumaframe.training.run_folder import RunFolder
+from lumaframe.training.sharded_state import ShardedState
 from lumaframe.training.updates import UpdateRule
 
+# The sums behind the two losses travel under this block number.
+_LOSSES = -1
+_MEANS = pa.schema({"train_loss": pa.float64(), "other_loss": pa.float64()})
+
 
 def descend(
     examples: DataFrame,
@@ -20,32 +37,87 @@ def descend(
     updates: int,
     folder: Location,
     save_every: int = 5,
+    block_weights: int = BLOCK_WEIGHTS,
 ) -> list[list]:
     """The learning curve: (step, train loss, other loss) before each update and after the last.
 
-    ``examples`` has ``is_train``, ``label`` and ``pixels``. Each step is one pass that gives both
-    losses and the gradient. The run resumes from the newest checkpoint in ``folder``, and refuses
-    one that began with other weights, examples or settings.
+    ``examples`` has ``is_train``, ``label`` and ``pixels``. Without train rows there is no curve,
+    and without others their loss is None. The arithmetic has the precision of ``start``. The run
+    resumes from the newest checkpoint in ``folder``, and refuses one that began with other weights,
+    examples or settings.
     """
-    run = RunFolder(folder)
+    run, network = RunFolder(folder), start.network
     step, notes = run.resume(
-        start.network,
+        network,
         rule.slots,
         settings=f"{rule}, from weights {hashlib.sha256(start.weights).hexdigest()}",
         examples=fingerprint(examples, "is_train", "label", "pixels"),
+        blocks=str(block_weights),
     )
-    state = run.latest().state if step else rule.start(start.weights)
-    checkpoint, curve = Checkpoint(start.network, state, notes), notes.setdefault("curve", [])
-    with cached(examples.select("is_train", "label", "pixels")) as rows:
-        partitions = partition_count(rows)
-        while len(curve) <= updates:
-            model = checkpoint.model(averaged=False)
-            gradient, train_loss, other_loss = full_gradient(rows, model, partitions)
-            if train_loss is None:
-                return []
-            curve.append([state.step, train_loss, other_loss])
-            if state.step < updates:
-                rule.apply(state, gradient, start.network)
-                if state.step % save_every == 0 or state.step == updates:
-                    run.save(checkpoint)
-    return curve[: updates + 1]
+    curve = notes.setdefault("curve", [])
+    if step > updates or examples.where("is_train").isEmpty():
+        return curve[: updates + 1]
+
+    layout = network, rule.slots, step, block_weights, start.weights.dtype
+    with (
+        ShardedState(examples.sparkSession, *layout) as state,
+        cached(examples.select("is_train", "label", "pixels")) as rows,
+    ):
+        if step:
+            state.fill(functools.partial(run.read_block, step))
+        else:
+            for block in state.files.blocks:
+                state.files.write_state(block, rule.start(start.weights[block.span]).tensors)
+        while state.step < updates:
+            with state.advancing() as after:
+                update = _Pass(state.model(averaged=False), rule, state.files, after)
+                curve.append([state.step, *update.run(rows)])
+            if state.step % save_every == 0 or state.step == updates:
+                state.save(run, notes)
+        return [*curve, [updates, *_Pass(state.model(averaged=False), rule, state.files).run(rows)]]
+
+
+@dataclass(frozen=True)
+class _Pass:
+    """One pass over all examples. It makes an update only if it has a place for the next state."""
+
+    model: Model
+    rule: UpdateRule
+    before: BlockFiles
+    after: BlockFiles | None = None
+
+    def run(self, examples: DataFrame) -> tuple[float, float | None]:
+        """The mean losses of the train rows and of the others, before the update."""
+        schema = "train_loss double, other_loss double"
+        (losses,) = sum_by_key(examples, self._partial_sums, self._finish, schema).collect()
+        return tuple(losses)
+
+    def _partial_sums(self, batches: Batches) -> KeyedVectors:
+        model, losses, counts = self.model, np.zeros(2), np.zeros(2)
+        gradient = np.zeros(model.network.size if self.after else 0)
+        for chunk in chunks(batches, model.network.rows_per_pass):
+            images, labels = to_stack(chunk["pixels"], IMAGE), chunk["label"].to_numpy()
+            train = chunk["is_train"].to_numpy(zero_copy_only=False)
+            if self.after:
+                losses[0] += model.add_gradient(images[train], labels[train], gradient)[0]
+            else:
+                losses[0] += self._summed_loss(images[train], labels[train])
+            losses[1] += self._summed_loss(images[~train], labels[~train])
+            counts += train.sum(), (~train).sum()
+        yield _LOSSES, np.append(losses, counts)
+        if self.after and counts[0]:
+            for block in self.before.blocks:
+                yield block.number, np.append(gradient[block.span], counts[0])
+
+    def _summed_loss(self, images: np.ndarray, labels: np.ndarray) -> float:
+        return self.model.losses(self.model.scores(images), labels)[0].sum() if len(labels) else 0.0
+
+    def _finish(self, number: int, total: np.ndarray) -> pa.RecordBatch:
+        if number == _LOSSES:
+            means = [[loss / count if count else None] for loss, count in total.reshape(2, 2).T]
+            return pa.record_batch(means, schema=_MEANS)
+        block = self.before.blocks[number]
+        state = self.before.read_state(block)
+        self.rule.apply_to(state, total[:-1] / total[-1], block.param)
+        self.after.write_state(block, state.tensors)
+        return pa.RecordBatch.from_pylist([], _MEANS)

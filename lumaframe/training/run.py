@@ -120,10 +120,7 @@ class TrainingRun:
 
     def save(self) -> None:
         """Have the tasks save weights and optimiser state, block by block."""
-        recipe, files = self.recipe, self._state.files
-        about = recipe.network, files.slots, self.step, self.notes, recipe.block_weights
-        with self.folder.saving(*about) as write:
-            self._state.for_each_block(lambda block: write(block, files.read_state(block).tensors))
+        self._state.save(self.folder, self.notes)
 
     def release(self, name: str) -> None:
         """Add the model to the run's ``saved_models``, which keeps a whole model in one row."""

@@ -15,13 +15,15 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import SparkSession
 
 from lumaframe.batches import Batches, map_batches
-from lumaframe.kernels.network import Model
+from lumaframe.kernels.network import Model, Network
 from lumaframe.runtime import Scratch, cores
 from lumaframe.training.blocks import Block, BlockFiles, StoredWeights, cut_into_blocks
 from lumaframe.training.recipes import Recipe
+from lumaframe.training.run_folder import RunFolder
 from lumaframe.training.starts import Start
 from lumaframe.training.updates import State
 
@@ -32,17 +34,34 @@ MIN_TASK_WEIGHTS = 1 << 17
 
 
 class ShardedState:
-    """The current state of one run. ``files`` says where it is; ``release`` frees that place."""
-
-    def __init__(self, spark: SparkSession, recipe: Recipe, step: int):
-        self._spark, self._network, self._scratch = spark, recipe.network, Scratch(spark)
-        blocks = cut_into_blocks(recipe.network, recipe.block_weights)
-        self.files = BlockFiles(self._scratch.folder, step, recipe.rule.slots, blocks)
+    """The current state of one run. ``files`` says where it is.
+
+    That place is freed by ``release``, or at the end of a ``with`` block.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        network: Network,
+        slots: tuple[str, ...],
+        step: int,
+        block_weights: int,
+        dtype: DTypeLike = np.float32,
+    ):
+        self._spark, self._network, self._block_weights = spark, network, block_weights
+        self._scratch, blocks = Scratch(spark), cut_into_blocks(network, block_weights)
+        self.files = BlockFiles(self._scratch.folder, step, slots, blocks, np.dtype(dtype))
+
+    def __enter__(self) -> ShardedState:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
 
     @classmethod
     def new(cls, spark: SparkSession, recipe: Recipe) -> ShardedState:
         """Have tasks draw the recipe's starting weights."""
-        state = cls(spark, recipe, step=0)
+        state = cls(spark, recipe.network, recipe.rule.slots, 0, recipe.block_weights)
         files, start = state.files, Start(recipe.network, recipe.start, recipe.seed, recipe.gain)
         groups = start.groups(files.blocks)
 
@@ -57,12 +76,22 @@ class ShardedState:
     def load(
         cls, spark: SparkSession, recipe: Recipe, step: int, read: Callable[[Block], np.ndarray]
     ) -> ShardedState:
-        """Have tasks ``read`` every block of a checkpoint, with a row for each slot."""
-        state = cls(spark, recipe, step)
-        files = state.files
-        state.for_each_block(lambda block: files.write_state(block, read(block)))
+        """The state of a recipe's run at ``step``, filled from its checkpoint."""
+        state = cls(spark, recipe.network, recipe.rule.slots, step, recipe.block_weights)
+        state.fill(read)
         return state
 
+    def fill(self, read: Callable[[Block], np.ndarray]) -> None:
+        """Have tasks ``read`` every block of a checkpoint, with a row for each slot."""
+        files = self.files
+        self.for_each_block(lambda block: files.write_state(block, read(block)))
+
+    def save(self, run: RunFolder, notes: dict) -> None:
+        """Have tasks write a checkpoint of the run, block by block."""
+        files = self.files
+        with run.saving(self._network, files.slots, self.step, notes, self._block_weights) as write:
+            self.for_each_block(lambda block: write(block, files.read_state(block).tensors))
+
     @property
     def step(self) -> int:
         return self.files.step
