@@ -91,16 +91,15 @@ class Location:
         if draft != path:
             file_system.move(draft, path)
 
+    @property
+    def can_append(self) -> bool:
+        """Whether a file can grow in place, which it cannot on an object store."""
+        return self.in_arrow()[0].type_name in _SHOWS_PARTIAL_FILES
+
     def append_bytes(self, content: bytes) -> None:
-        """Append to the file, or rewrite it on object stores, which cannot append."""
         file_system, path = self.in_arrow()
-        if not self.exists():
-            self.write_bytes(content)
-        elif file_system.type_name in _SHOWS_PARTIAL_FILES:
-            with file_system.open_append_stream(path, compression=None) as file:
-                file.write(content)
-        else:
-            self.write_bytes(self.read_bytes() + content)
+        with file_system.open_append_stream(path, compression=None) as file:
+            file.write(content)
 
     def read_arrow(self) -> pa.Table:
         """Read one model-sized Parquet file without starting a Spark job."""

@@ -21,7 +21,8 @@ from lumaframe.kernels.network import Model, Network
 from lumaframe.location import Location
 from lumaframe.sources.tables import table_path
 from lumaframe.sources.text import log
-from lumaframe.training.blocks import BLOCK_WEIGHTS, Block, cut_into_blocks
+from lumaframe.sources.text_log import TextLog
+from lumaframe.training.blocks import Block, cut_into_blocks
 from lumaframe.training.updates import State
 
 LOG_FILE = "accuracy.txt"
@@ -48,7 +49,7 @@ class RunFolder:
         self.location = location
         self.run_id = zlib.crc32(location.uri.encode())
         self._checkpoints = Location(table_path(location, CHECKPOINTS))
-        self._log, self._logged_bytes = location / LOG_FILE, 0
+        self._log = TextLog(location / LOG_FILE)
 
     def saved_steps(self) -> list[int]:
         """Steps with a finished checkpoint. A folder appears under its name only when complete."""
@@ -84,9 +85,7 @@ class RunFolder:
         for name, value in identity.items():
             if notes["identity"].get(name) != value:
                 raise ValueError(f"{self.location} holds a run with other {name}")
-        self._logged_bytes = notes.get("logged_bytes", 0)
-        kept = self._log.read_bytes(0, self._logged_bytes) if self._logged_bytes else b""
-        self._log.write_bytes(kept)
+        self._log.cut(notes.get("logged_bytes", 0))
         return step, notes
 
     @contextmanager
@@ -107,20 +106,13 @@ class RunFolder:
 
         yield write_block
         about = {"network": network.describe(), "slots": slots, "block_weights": block_weights}
-        about["notes"] = notes | {"logged_bytes": self._logged_bytes}
+        about["notes"] = notes | {"logged_bytes": self._log.size}
         (draft / _ABOUT).write_bytes(json.dumps(about).encode())
         file_system, source = draft.in_hadoop(SparkSession.active())
         _, target = (self._checkpoints / f"step={step}").in_hadoop(SparkSession.active())
         if file_system.exists(target) or not file_system.rename(source, target):
             raise OSError(f"the checkpoint of step {step} cannot be published in {self.location}")
 
-    def save(self, checkpoint: Checkpoint) -> None:
-        """Save a checkpoint that is in memory."""
-        network, state, notes = checkpoint
-        with self.saving(network, state.slots, state.step, notes, BLOCK_WEIGHTS) as write_block:
-            for block in cut_into_blocks(network):
-                write_block(block, state.tensors[:, block.span])
-
     def add_rows(self, table: str, step: int, **columns) -> None:
         """Set one step's rows of a table. A step that is run again replaces its own rows."""
         count = len(next(iter(columns.values())))
@@ -132,9 +124,7 @@ class RunFolder:
         """Append to the run's text log."""
         for line in lines:
             log.info(line)
-        if content := "".join(f"{line}\n" for line in lines).encode():
-            self._log.append_bytes(content)
-            self._logged_bytes += len(content)
+        self._log.append(*lines)
 
     def _about(self, step: int) -> tuple[Network, dict]:
         about = json.loads((self._checkpoints / f"step={step}" / _ABOUT).read_bytes())
