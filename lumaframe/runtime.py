@@ -72,6 +72,12 @@ class Scratch:
     def folder(self) -> Location:
         return self._folder
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as the folder's one table. The result can be read until ``remove``."""
+        # A row may hold a whole file, so the writer must watch its buffers from the first one on.
+        rows.write.option("parquet.page.size.row.check.min", 1).parquet(str(self._folder))
+        return self._spark.read.schema(rows.schema).parquet(str(self._folder))
+
     def remove(self) -> None:
         file_system, path = self._folder.in_hadoop(self._spark)
         file_system.delete(path, True)
@@ -93,10 +99,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives lost executors, as ``checkpoint()`` would, but a table is
     faster to read and lets a pass skip the columns that it doesn't need.
     """
-    path = str(output_folder(rows.sparkSession, None, "scratch"))
-    # A row may hold a whole file, so the writer must watch its buffers from the first one on.
-    rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession).store(rows)
 
 
 @contextmanager
