@@ -4,20 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumaframe.operators.grouping import lookup_join
-from lumaframe.runtime import materialize
+from lumaframe.runtime import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From pairs of integers: every ``node`` but its component's smallest, and that as ``label``.
 
     The steps needed grow with the logarithm of a component's size, and the edges never multiply.
-    Each step is stored in the shared folder, so a lost executor costs at most that step.
+    Each step is stored in the shared folder, so a lost executor costs at most that step, and is
+    removed once the next is complete. Only the result stays there.
     """
     pairs = edges.toDF("one", "other").where("one != other")
     rising = pairs.select(F.greatest("one", "other"), F.least("one", "other"))
-    edges = materialize(rising.toDF("node", "parent").distinct())
+    place = Scratch(edges.sparkSession)
+    edges = place.store(rising.toDF("node", "parent").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_stars(materialize(_large_stars(edges))))
+        for step in (_large_stars, _small_stars):
+            spent, place = place, Scratch(edges.sparkSession)
+            edges = place.store(step(edges))
+            spent.remove()
     return edges.withColumnRenamed("parent", "label")
 
 

@@ -10,6 +10,7 @@ from lumaframe.llm.components import connected_components
 from lumaframe.llm.divide_skip import InvertedIndex, merge_skip
 from lumaframe.llm.jaccard import drop_near_duplicates, jaccard_join
 from lumaframe.llm.words import bounds_of
+from lumaframe.runtime import shared_folder
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, bag, documents, prose
 from tests.support.tables import read_rows, sql_settings
 
@@ -139,6 +140,8 @@ def test_the_search_equals_counting(seed):
 def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(5).sample(range(100), 100)
     edges = [*itertools.pairwise(path), *[(999, n) for n in range(200, 260)], (5000, 5000)]
+    stored_before = len(shared_folder(spark).names())
     labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     expected = dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(201, 260), 999], 200)
     assert sorted(labels.collect()) == sorted(expected.items())
+    assert len(shared_folder(spark).names()) == stored_before + 1
