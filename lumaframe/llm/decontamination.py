@@ -1,10 +1,12 @@
 """Find and cut the passages of training documents that come from benchmark items."""
 
+from __future__ import annotations
+
 import functools
 import itertools
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumaframe.batches import map_groups
 from lumaframe.llm.columns import row_key, text_or_empty, unpack_row
 from lumaframe.llm.suffix_automaton import SuffixAutomaton
 from lumaframe.llm.words import (
@@ -23,10 +26,13 @@ from lumaframe.llm.words import (
     split_words,
     text_column,
 )
-from lumaframe.runtime import materialize
+from lumaframe.location import Location
+from lumaframe.runtime import materialize, output_folder
 
-# Benchmark text per automaton. An automaton takes about a hundred times as much memory.
+# Benchmark text per automaton. Building one takes about a hundred times as much memory, and the
+# finished one ten times as much.
 AUTOMATON_BYTES = 2 << 20
+AUTOMATA_PER_PASS = 16
 
 _SPANS = "array<struct<start: bigint, end: bigint, longest_match: bigint, item_ids: array<string>>>"
 _FINDINGS = f"n_words bigint, n_hit bigint, spans {_SPANS}, clean_text string"
@@ -40,6 +46,7 @@ def decontaminate(
     min_length: int = 10,
     min_coverage: float = 1.0,
     automaton_bytes: int = AUTOMATON_BYTES,
+    automata_per_pass: int = AUTOMATA_PER_PASS,
 ) -> DataFrame:
     """Find what each document shares with the items (``item_id``, ``text``) of ``benchmark``.
 
@@ -52,8 +59,9 @@ def decontaminate(
     - ``item_ids``: all items that were hit, as sorted strings;
     - ``clean_text``: the text without those spans.
 
-    The documents stream past a broadcast automaton and are not shuffled. A benchmark beyond
-    ``automaton_bytes`` is dealt to several automata, which take a pass each; the result is equal.
+    Tasks build an automaton for about every ``automaton_bytes`` of the benchmark, in the shared
+    folder. The documents stream past ``automata_per_pass`` of them at once, and are not shuffled
+    if one pass is enough. Both numbers bound a task's memory and change no result.
 
     A null text has no words and stays null, and long texts are read whole. Every row is judged by
     its own text, whatever its id. Items without words hit nothing; those without an id hit but
@@ -61,27 +69,21 @@ def decontaminate(
     """
     if min_length < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_length must be positive, and min_coverage above 0 and at most 1")
-    items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
-    items = items.where("text != ''").distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, math.ceil(size / automaton_bytes))
-
-    def findings(part: int, earlier: Column) -> Column:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow()
-        matcher = _Matcher(own, min_length, min_coverage)
-        shared = docs.sparkSession.sparkContext.broadcast(matcher)
-
-        def scan(texts: pa.Array, known: pa.Array) -> dict:
-            return shared.value.scan(texts, known)
+    if min(automaton_bytes, automata_per_pass) < 1:
+        raise ValueError("automaton_bytes and automata_per_pass must be positive")
+    files = _build_automata(benchmark, min_length, min_coverage, automaton_bytes)
+    n_passes = max(1, math.ceil(len(files) / automata_per_pass))
 
-        return text_column(scan, _FINDINGS, text_or_empty("row.text"), earlier)
+    def findings(turn: int, earlier: Column) -> Column:
+        scanner = _Scanner(files[turn::n_passes])
+        return text_column(scanner.scan, _FINDINGS, text_or_empty("row.text"), earlier)
 
     rows = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
     earlier = F.lit(None).cast(_SPANS)
-    if parts > 1:
+    if n_passes > 1:
         passes = [
-            materialize(rows.select("row_key", F.explode(findings(part, earlier)["spans"])))
-            for part in range(1, parts)
+            materialize(rows.select("row_key", F.explode(findings(turn, earlier)["spans"])))
+            for turn in range(1, n_passes)
         ]
         spans = functools.reduce(DataFrame.union, passes).groupBy("row_key")
         rows = rows.join(spans.agg(F.collect_set("col").alias("earlier")), "row_key", "left")
@@ -97,6 +99,25 @@ def decontaminate(
     )
 
 
+def _build_automata(
+    benchmark: DataFrame, min_length: int, min_coverage: float, limit: int
+) -> list[Location]:
+    """Deal the items to parts of about ``limit`` bytes, and have tasks write each part's file."""
+    items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
+    items = items.where("text != ''").distinct()
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    part = F.pmod(F.xxhash64("item_id", "text"), math.ceil(size / limit))
+    folder = output_folder(benchmark.sparkSession, None, "automata")
+
+    def build(own: pa.Table) -> pa.Table:
+        file = folder / f"{own['part'][0]}.arrow"
+        _Matcher.of(own, min_length, min_coverage).write(file)
+        return pa.table({"uri": [file.uri]})
+
+    built = map_groups(items.withColumn("part", part).groupBy("part"), build, "uri string")
+    return [Location(uri) for (uri,) in sorted(built.collect())]
+
+
 @dataclass
 class _Span:
     start: int
@@ -105,40 +126,98 @@ class _Span:
     item_ids: set[str]
 
 
+@dataclass(frozen=True)
 class _Matcher:
-    """The automaton of some items, with their words as symbols."""
+    """The automaton of some items, with the places of their words in ``vocabulary`` as symbols.
+
+    ``shortest`` is the shortest window that each word is part of; its last entry is for all others.
+    """
 
-    def __init__(self, items: pa.Table, min_length: int, min_coverage: float):
+    item_ids: pa.Array
+    vocabulary: pa.Array
+    shortest: np.ndarray
+    automaton: SuffixAutomaton
+
+    @classmethod
+    def of(cls, items: pa.Table, min_length: int, min_coverage: float) -> _Matcher:
         words = split_words(items["text"].combine_chunks(), ASCII_SYMBOLS)
         coded = words.strings.dictionary_encode()
         symbols, sizes = coded.indices.to_numpy(), np.diff(words.bounds)
         windows = np.clip(np.ceil(np.round(sizes * min_coverage, 9)), 1, min_length).astype(int)
         sequences = [symbols[start:end].tolist() for start, end in itertools.pairwise(words.bounds)]
+        shortest = np.full(len(coded.dictionary) + 1, min_length, np.int32)
+        np.minimum.at(shortest, symbols, np.repeat(windows, sizes))
+        automaton = SuffixAutomaton.of(sequences, windows.tolist())
+        return cls(items["item_id"].combine_chunks(), coded.dictionary, shortest, automaton)
+
+    def write(self, file: Location) -> None:
+        """Store the arrays as one Arrow row of lists, which ``read`` uses without a copy."""
+        arrays = {name: getattr(self, name) for name in ("item_ids", "vocabulary", "shortest")}
+        arrays |= self.automaton._asdict()
+        lists = [pa.ListArray.from_arrays([0, len(array)], array) for array in arrays.values()]
+        row, content = pa.record_batch(lists, list(arrays)), pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, row.schema) as stream:
+            stream.write(row)
+        file.write_bytes(content.getvalue())
+
+    @classmethod
+    def read(cls, file: Location) -> _Matcher:
+        row = pa.ipc.open_stream(file.read_buffer()).read_next_batch()
+        item_ids, vocabulary, *numbers = (column.values for column in row.columns)
+        shortest, *automaton = (array.to_numpy() for array in numbers)
+        return cls(item_ids, vocabulary, shortest, SuffixAutomaton(*automaton))
+
+    def spans(self, words: pa.DictionaryArray, bounds: np.ndarray) -> Iterator[tuple[int, _Span]]:
+        """The merged hits, each with the number of its text; ``bounds`` cut ``words`` into texts.
+
+        A word that no item has sends the automaton back to its root, so only the runs between
+        such words are streamed, and only if they are long enough to hold a window.
+        """
+        places = pc.index_in(words.dictionary, value_set=self.vocabulary).fill_null(-1)
+        symbols = places.take(words.indices).to_numpy()
+        is_edge = np.diff(symbols >= 0, prepend=False, append=False)
+        is_edge[bounds] = True
+        edges = np.flatnonzero(is_edge)
+        starts, ends = edges[:-1], edges[1:]
+        needed = np.minimum.reduceat(self.shortest[symbols], starts)
+        promising = (symbols[starts] >= 0) & (ends - starts >= needed)
+        starts, ends = starts[promising], ends[promising]
+        rows = np.searchsorted(bounds, starts, "right") - 1
+        for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist()):
+            hits = self._hits(symbols[start:end].tolist(), start - int(bounds[row]))
+            yield from ((row, span) for span in _merged(hits))
+
+    def _hits(self, symbols: list[int], before: int) -> Iterator[_Span]:
+        for first, last, matched, items in self.automaton.hits(symbols):
+            item_ids = {self.item_ids[item].as_py() for item in items} - {None}
+            yield _Span(before + first, before + last, matched, item_ids)
 
-        self._item_ids = items["item_id"].to_pylist()
-        self._vocabulary = coded.dictionary
-        self._automaton = SuffixAutomaton(sequences, windows.tolist())
-        # The shortest window that each word is part of. The last entry is for unknown words.
-        self._shortest = np.full(len(coded.dictionary) + 1, min_length, np.int32)
-        np.minimum.at(self._shortest, symbols, np.repeat(windows, sizes))
+
+@dataclass
+class _Scanner:
+    """Splits texts once, and streams them past several automata. A task opens their ``files``."""
+
+    files: list[Location]
+
+    @functools.cached_property
+    def _matchers(self) -> list[_Matcher]:
+        return [_Matcher.read(file) for file in self.files]
 
     def scan(self, texts: pa.Array, known: pa.Array) -> dict:
         """The findings for ``texts``, including the spans that are ``known`` from other passes."""
-        words = split_words(texts, ASCII_SYMBOLS)
-        found = defaultdict(list)
-        for row, span in self._hits(words):
-            _absorb(found[row], span)
+        words, found = split_words(texts, ASCII_SYMBOLS), defaultdict(list)
+        coded = words.strings.dictionary_encode()
+        for matcher in self._matchers:
+            for row, span in matcher.spans(coded, words.bounds):
+                found[row].append(span)
         for row in pc.indices_nonzero(known.is_valid()).to_pylist():
             earlier = known[row].as_py()
-            more = [_Span(**span | {"item_ids": set(span["item_ids"])}) for span in earlier]
-            both, found[row] = found[row] + more, []
-            for span in sorted(both, key=lambda span: span.end):
-                _absorb(found[row], span)
+            found[row] += [_Span(**span | {"item_ids": set(span["item_ids"])}) for span in earlier]
 
         text_starts = bounds_of(byte_lengths(texts))
         n_hit, spans, clean = np.zeros(len(texts), np.int64), [[]] * len(texts), [None] * len(texts)
-        for row, own in found.items():
-            first = words.bounds[row]
+        for row, unordered in found.items():
+            own, first = _merged(sorted(unordered, key=lambda span: span.end)), words.bounds[row]
             cuts = [words.starts[first + span.start] - text_starts[row] for span in own]
             resumes = [words.ends[first + span.end - 1] - text_starts[row] for span in own]
             text = texts[row].as_buffer().to_pybytes()
@@ -152,33 +231,15 @@ class _Matcher:
             "clean_text": pa.array(clean, pa.binary()).view(pa.string()),
         }
 
-    def _hits(self, words: Words) -> Iterator[tuple[int, _Span]]:
-        """Every hit with the number of its text.
 
-        A word that no item has sends the automaton back to its root, so only the runs between
-        such words are streamed, and only if they are long enough to hold a window.
-        """
-        symbols = pc.index_in(words.strings, value_set=self._vocabulary).fill_null(-1).to_numpy()
-        is_edge = np.diff(symbols >= 0, prepend=False, append=False)
-        is_edge[words.bounds] = True
-        edges = np.flatnonzero(is_edge)
-        starts, ends = edges[:-1], edges[1:]
-        needed = np.minimum.reduceat(self._shortest[symbols], starts)
-        promising = (symbols[starts] >= 0) & (ends - starts >= needed)
-        starts, ends = starts[promising], ends[promising]
-        rows = np.searchsorted(words.bounds, starts, "right") - 1
-        for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist()):
-            for first, last, matched, items in self._automaton.hits(symbols[start:end].tolist()):
-                before = start - int(words.bounds[row])
-                item_ids = {self._item_ids[item] for item in items} - {None}
-                yield row, _Span(before + first, before + last, matched, item_ids)
-
-
-def _absorb(spans: list[_Span], new: _Span) -> None:
-    """Append a span that ends no earlier than the others, merged with those that it touches."""
-    while spans and spans[-1].end >= new.start:
-        old = spans.pop()
-        old.item_ids |= new.item_ids
-        longest = max(old.longest_match, new.longest_match)
-        new = _Span(min(old.start, new.start), new.end, longest, old.item_ids)
-    spans.append(new)
+def _merged(by_rising_end: Iterable[_Span]) -> list[_Span]:
+    """The spans, with those that touch made one."""
+    spans = []
+    for new in by_rising_end:
+        while spans and spans[-1].end >= new.start:
+            old = spans.pop()
+            old.item_ids |= new.item_ids
+            longest = max(old.longest_match, new.longest_match)
+            new = _Span(min(old.start, new.start), new.end, longest, old.item_ids)
+        spans.append(new)
+    return spans

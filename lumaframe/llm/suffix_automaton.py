@@ -1,88 +1,137 @@
 """A generalised suffix automaton (Blumer et al. 1987) that finds windows of known sequences."""
 
+from __future__ import annotations
+
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from lumaframe.llm.words import bounds_of
 
 ROOT = 0
 
 
-class SuffixAutomaton:
-    """Accepts every stretch of the given sequences of symbols, in linear space.
+class SuffixAutomaton(NamedTuple):
+    """Accepts every stretch of some sequences of symbols. Its flat arrays can be used from a file.
 
-    ``windows[i]`` is how many consecutive symbols of sequence ``i`` make a hit.
+    State ``s`` has the moves from ``move_bounds[s]`` on, by rising symbol, and stands for the
+    windows from ``window_bounds[s]`` on. Window ``w`` comes from the sequences that ``sources``
+    lists from ``source_bounds[w]`` on. ``nearest`` is the first state with a window along the
+    suffix links, or else the root.
     """
 
-    def __init__(self, sequences: Sequence[Sequence[int]], windows: Sequence[int]):
-        self._moves: list[dict[int, int]] = [{}]
-        self._link = [-1]
-        self._depth = [0]
-        for sequence in sequences:
-            state = ROOT
-            for symbol in sequence:
-                state = self._extend(state, symbol)
+    link: np.ndarray
+    depth: np.ndarray
+    nearest: np.ndarray
+    move_bounds: np.ndarray
+    move_symbols: np.ndarray
+    move_targets: np.ndarray
+    window_bounds: np.ndarray
+    window_lengths: np.ndarray
+    source_bounds: np.ndarray
+    sources: np.ndarray
 
-        # For the states that stand for a window: the sequences it comes from, by its length.
-        self._sources: dict[int, dict[int, set[int]]] = {}
-        for number, (sequence, window) in enumerate(zip(sequences, windows)):
-            state = ROOT
-            for end, symbol in enumerate(sequence, 1):
-                state = self._moves[state][symbol]
-                while self._depth[self._link[state]] >= window:
-                    state = self._link[state]
-                if end >= window:
-                    self._sources.setdefault(state, {}).setdefault(window, set()).add(number)
-
-        # The nearest such state along the suffix links, or the root.
-        self._nearest = [ROOT] * len(self._link)
-        for state in sorted(range(1, len(self._link)), key=self._depth.__getitem__):
-            is_window = state in self._sources
-            self._nearest[state] = state if is_window else self._nearest[self._link[state]]
-
-    def hits(self, symbols: Iterable[int]) -> Iterator[tuple[int, int, int, set[int]]]:
+    @classmethod
+    def of(cls, sequences: Sequence[Sequence[int]], windows: Sequence[int]) -> SuffixAutomaton:
+        """``windows[i]`` is how many consecutive symbols of sequence ``i`` make a hit."""
+        graph = _Graph(sequences)
+        moves = (move for own in graph.moves for move in sorted(own.items()))
+        symbols, targets = np.fromiter(moves, (np.int32, 2)).T
+        marks = (
+            (state, window, number)
+            for number, (sequence, window) in enumerate(zip(sequences, windows))
+            for state in graph.window_states(sequence, window)
+        )
+        marks = np.unique(np.fromiter(marks, (np.int32, 3)), axis=0)
+        marked, n_sources = np.unique(marks[:, :2], axis=0, return_counts=True)
+        n_windows = np.bincount(marked[:, 0], minlength=len(graph.link))
+
+        nearest = [ROOT] * len(graph.link)
+        for state in sorted(range(1, len(graph.link)), key=graph.depth.__getitem__):
+            nearest[state] = state if n_windows[state] else nearest[graph.link[state]]
+        arrays = [graph.link, graph.depth, nearest]
+        arrays += bounds_of([len(own) for own in graph.moves]), symbols, targets
+        arrays += bounds_of(n_windows), marked[:, 1], bounds_of(n_sources), marks[:, 2]
+        return cls(*(np.ascontiguousarray(array, np.int32) for array in arrays))
+
+    def hits(self, symbols: Iterable[int]) -> Iterator[tuple[int, int, int, list[int]]]:
         """Stream ``symbols`` and yield every occurrence of a window, by rising end.
 
         Each comes as its start, its end, the length of the longest match that ends there, and
         the numbers of the sequences that have this window.
         """
-        moves, link, depth, nearest = self._moves, self._link, self._depth, self._nearest
+        # Single entries come several times faster from a memory view than from NumPy.
+        flat = self._make(map(memoryview, self))
         state, matched = ROOT, 0
         for end, symbol in enumerate(symbols, 1):
-            while state != ROOT and symbol not in moves[state]:
-                state = link[state]
-                matched = depth[state]
-            state = moves[state].get(symbol, ROOT)
-            matched = 0 if state == ROOT else matched + 1
-            suffix = nearest[state]
+            while (target := flat._move(state, symbol)) == ROOT and state != ROOT:
+                state = flat.link[state]
+                matched = flat.depth[state]
+            state, matched = target, 0 if target == ROOT else matched + 1
+            suffix = flat.nearest[state]
             while suffix != ROOT:
-                for window, sources in self._sources[suffix].items():
-                    if window <= matched:
-                        yield end - window, end, matched, sources
-                suffix = nearest[link[suffix]]
+                for window in range(flat.window_bounds[suffix], flat.window_bounds[suffix + 1]):
+                    if (length := flat.window_lengths[window]) <= matched:
+                        first, last = flat.source_bounds[window : window + 2]
+                        yield end - length, end, matched, flat.sources[first:last].tolist()
+                suffix = flat.nearest[flat.link[suffix]]
+
+    def _move(self, state: int, symbol: int) -> int:
+        """Where ``symbol`` leads from ``state``; the root if nowhere."""
+        end = self.move_bounds[state + 1]
+        move = bisect_left(self.move_symbols, symbol, self.move_bounds[state], end)
+        return self.move_targets[move] if move < end and self.move_symbols[move] == symbol else ROOT
+
+
+class _Graph:
+    """The automaton while it grows, with a dictionary of moves per state."""
+
+    def __init__(self, sequences: Sequence[Sequence[int]]):
+        self.moves: list[dict[int, int]] = [{}]
+        self.link = [-1]
+        self.depth = [0]
+        for sequence in sequences:
+            state = ROOT
+            for symbol in sequence:
+                state = self._extend(state, symbol)
+
+    def window_states(self, sequence: Sequence[int], window: int) -> Iterator[int]:
+        """The states that stand for the stretches of ``window`` symbols of a known sequence."""
+        state = ROOT
+        for end, symbol in enumerate(sequence, 1):
+            state = self.moves[state][symbol]
+            while self.depth[self.link[state]] >= window:
+                state = self.link[state]
+            if end >= window:
+                yield state
 
     def _extend(self, last: int, symbol: int) -> int:
-        if symbol in self._moves[last]:
+        if symbol in self.moves[last]:
             return self._solid_target(last, symbol)
-        state = self._add({}, ROOT, self._depth[last] + 1)
-        while last >= 0 and symbol not in self._moves[last]:
-            self._moves[last][symbol] = state
-            last = self._link[last]
+        state = self._add({}, ROOT, self.depth[last] + 1)
+        while last >= 0 and symbol not in self.moves[last]:
+            self.moves[last][symbol] = state
+            last = self.link[last]
         if last >= 0:
-            self._link[state] = self._solid_target(last, symbol)
+            self.link[state] = self._solid_target(last, symbol)
         return state
 
     def _solid_target(self, state: int, symbol: int) -> int:
         """Where ``symbol`` leads, after splitting off the longer strings that also end there."""
-        target = self._moves[state][symbol]
-        if self._depth[target] == self._depth[state] + 1:
+        target = self.moves[state][symbol]
+        if self.depth[target] == self.depth[state] + 1:
             return target
-        clone = self._add(dict(self._moves[target]), self._link[target], self._depth[state] + 1)
-        self._link[target] = clone
-        while state >= 0 and self._moves[state].get(symbol) == target:
-            self._moves[state][symbol] = clone
-            state = self._link[state]
+        clone = self._add(dict(self.moves[target]), self.link[target], self.depth[state] + 1)
+        self.link[target] = clone
+        while state >= 0 and self.moves[state].get(symbol) == target:
+            self.moves[state][symbol] = clone
+            state = self.link[state]
         return clone
 
     def _add(self, moves: dict[int, int], link: int, depth: int) -> int:
-        self._moves.append(moves)
-        self._link.append(link)
-        self._depth.append(depth)
-        return len(self._link) - 1
+        self.moves.append(moves)
+        self.link.append(link)
+        self.depth.append(depth)
+        return len(self.link) - 1

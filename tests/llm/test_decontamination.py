@@ -1,3 +1,4 @@
+import hashlib
 import math
 import random
 import re
@@ -7,17 +8,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lumaframe.llm import jobs
 from lumaframe.llm.decontamination import decontaminate
 from lumaframe.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.support import (
     LONG_TEXT,
     ODD_DOCUMENTS,
+    bag,
     documents,
     lower_a_to_z,
     plan_of,
     prose,
     with_clashing_columns,
 )
+from tests.support.tables import read_rows
 
 SYMBOLS = st.lists(st.integers(0, 2), max_size=14)
 
@@ -65,14 +69,15 @@ def test_the_automaton_finds_every_window_and_the_longest_match(items, stream):
         for i, (sequence, window) in enumerate(items)
         if holds(sequence, end - window, end)
     }
-    automaton = SuffixAutomaton([item[0] for item in items], [item[1] for item in items])
+    automaton = SuffixAutomaton.of([item[0] for item in items], [item[1] for item in items])
     assert {(*hit, i) for *hit, sources in automaton.hits(stream) for i in sources} == expected
 
 
 @pytest.mark.parametrize(
-    ("length", "coverage", "automaton_bytes"), [(10, 1, 10**6), (10, 1, 300), (7, 0.5, 10**6)]
+    ("length", "coverage", "limits"),
+    [(10, 1, (10**6, 1)), (10, 1, (300, 1)), (10, 1, (100, 4)), (7, 0.5, (10**6, 1))],
 )
-def test_against_brute_force(spark, length, coverage, automaton_bytes):
+def test_against_brute_force(spark, length, coverage, limits):
     draws = random.Random(6)
     items = [(n, prose(draws, draws.randrange(6, 25), 3)) for n in range(12)]
     items += [(20, LONG_TEXT[-70:]), (21, "Äpfel, UND"), (22, None), (23, "?!"), (None, "largest")]
@@ -80,7 +85,7 @@ def test_against_brute_force(spark, length, coverage, automaton_bytes):
     rows = [(n, prose(draws, draws.randrange(200), 3 + n % 2)) for n in range(150)]
     rows += [(200, "word for"), (201, "word"), *ODD_DOCUMENTS]
     result = decontaminate(
-        documents(spark, rows), benchmark_of(spark, items), length, coverage, automaton_bytes
+        documents(spark, rows), benchmark_of(spark, items), length, coverage, *limits
     )
     assert brute_force(rows, items, length, coverage) == Counter(
         (row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), tuple(words_of(row.clean_text)))
@@ -99,7 +104,33 @@ def test_spans_are_cut_and_nothing_else_changes_or_moves(spark):
     assert [row.spans for row in rows] == [[(1, 6, 5, ["7"])], [], []]
 
 
+def test_many_automata_are_built_by_tasks_and_share_one_pass(spark, monkeypatch):
+    words = prose(random.Random(2), 400).split()
+    items = [(n, " ".join(words[n : n + 12])) for n in range(0, 380, 7)]
+    docs = documents(spark, [(1, " ".join(words[5:300])), (2, " ".join(words[::-1]))])
+    by_one = sorted(decontaminate(docs, benchmark_of(spark, items)).collect())
+
+    monkeypatch.setattr(SuffixAutomaton, "of", lambda *_: pytest.fail("built outside a task"))
+    by_many = decontaminate(docs, benchmark_of(spark, items), automaton_bytes=300)
+    assert "Exchange" not in plan_of(by_many) and plan_of(by_many).count("ArrowEvalPython") == 1
+    assert sorted(by_many.collect()) == by_one
+    assert [len(row.spans) for row in by_one] == [1, 0]
+
+
+def test_the_job_and_its_digests_on_the_given_documents(spark, small):
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(small, "documents")]
+    items = [(row["item_id"], row["text"]) for row in read_rows(small, "benchmark")]
+    expected = Counter(
+        (*counts, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), counts[2] > 0)
+        for *counts, found, _ in brute_force(rows, items, 10, 1).elements()
+    )
+    assert any(contaminated for *_, contaminated in expected)
+    assert bag(jobs.find_benchmark_overlap(spark, small)) == expected
+
+
 def test_either_table_may_be_empty(spark):
     assert decontaminate(documents(spark, []), benchmark_of(spark, [(1, "a")])).isEmpty()
     row = decontaminate(documents(spark, [(1, "a b")]), benchmark_of(spark, [])).first()
     assert (row.n_words, row.n_hit, row.item_ids) == (2, 0, [])
+    without_words = benchmark_of(spark, [(1, "?")])
+    assert decontaminate(documents(spark, [(1, "a b")]), without_words).first() == row
