@@ -1,12 +1,13 @@
+import hashlib
 import random
 from collections import Counter
 
 import pytest
 
-from lumaframe.llm import columns
+from lumaframe.llm import columns, jobs
 from lumaframe.llm.line_dedup import drop_repeated_lines
 from tests.llm.support import CLASHING_NAMES, ODD_DOCUMENTS, bag, documents, lower_a_to_z
-from tests.support.tables import sql_settings
+from tests.support.tables import read_rows, sql_settings
 
 RESULT = ["doc_id", "n_lines", "n_dropped", "kept_text"]
 
@@ -62,5 +63,15 @@ def test_a_document_of_very_many_lines(spark):
     assert bag(result, *RESULT) == expected(rows, 2, 5)
 
 
+def test_the_job_and_its_digests_on_the_given_documents(spark, small):
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(small, "documents")]
+    digests = Counter(
+        (*counts, hashlib.sha256(kept.encode()).hexdigest())
+        for *counts, kept in expected(rows, 5, 40).elements()
+    )
+    assert any(n_dropped for _, _, n_dropped, _ in digests)
+    assert bag(jobs.dedup_lines(spark, small)) == digests
+
+
 def test_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
