@@ -1,5 +1,7 @@
 """The bridge between Spark columns and NumPy: Arrow batches, cut into cache-sized chunks."""
 
+import functools
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -76,12 +78,22 @@ def to_nested(vectors: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, to_column(vectors))
 
 
+@functools.cache
+def _settle_worker() -> None:
+    """Exempt what a worker holds at its first task, mostly libraries, from garbage collection.
+
+    Spark collects after every task. Going through the libraries takes longer than a short task.
+    """
+    gc.freeze()
+
+
 def arrow_column(
     compute: Callable, returns: str, *inputs: Column | str, rows: int = CHUNK_ROWS
 ) -> Column:
     """A column whose values ``compute`` derives from chunks of ``inputs``, as Arrow arrays."""
 
     def evaluate(arguments: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _settle_worker()
         for chunk in chunks(arguments, rows):
             yield to_column(compute(*chunk.flatten()))
 
@@ -123,8 +135,14 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Batches], schema: str, barrier: bool = False
 ) -> DataFrame:
     """``mapInArrow`` for functions that use this package."""
+
+    def on_batches(batches: Batches) -> Batches:
+        _settle_worker()
+        return transform(batches)
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(transform, schema, barrier)
+    on_batches.__name__ = getattr(transform, "__name__", on_batches.__name__)
+    return rows.mapInArrow(on_batches, schema, barrier)
 
 
 def map_groups(
@@ -133,6 +151,7 @@ def map_groups(
     """``applyInArrow`` for functions that use this package. The groups must be of bounded size."""
 
     def on_group(group: pa.Table) -> pa.Table:
+        _settle_worker()
         return _with_short_offsets(transform(group))
 
     ship_package(groups.session)
@@ -149,6 +168,7 @@ def map_cogroups(
     """As ``map_groups``, for a function that also takes the ``others`` with the same key."""
 
     def on_groups(group: pa.Table, other: pa.Table) -> pa.Table:
+        _settle_worker()
         return _with_short_offsets(transform(group, other))
 
     ship_package(groups.session)
