@@ -6,8 +6,10 @@ at least one of its ``n - T + 1`` rarest. The join works in four steps:
 1. Copies collapse, and every shingle's frequency is counted over all distinct texts. A text whose
    rarest shingles are its own alone has no partner; that settles most texts.
 2. Twins collapse: texts of one size that differ only in shingles of their own, such as a template
-   with a serial number. What is left gathers in blocks of bounded size, near copies together. Two
-   blocks meet if they share one of those rare shingles, so boilerplate brings no texts together.
+   with a serial number. What is left gathers in blocks of bounded size, near copies together and
+   in order of size. Two blocks meet if they share one of those rare shingles, so boilerplate brings
+   no texts together, and only if their sizes and the shingle's places leave room for a link (Xiao
+   et al. 2008), so variants of a template that are all a little too far apart never meet.
 3. In each meeting, DivideSkip finds the texts that reach ``T``, with their exact overlap. Only a
    spanning forest and the number of links leave the task, never the pairs.
 4. The forests are merged into components.
@@ -24,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumaframe.batches import map_groups
@@ -40,13 +42,16 @@ SHARD_BYTES = 4 << 20
 BLOCK_SHINGLES = 1 << 17
 # Crowds are sought in homes of this many blocks, where each block first meets a few others.
 CROWD_BLOCKS = 4
-_FAN_OUT = 8
 # What a row costs in a shard besides its text.
 _ROW_BYTES = 64
 _PROFILES = (
     "node bigint, digest binary, first_id bigint, copies bigint, size bigint, "
     "n_shared bigint, shared_hash binary, rare array<bigint>, text string"
 )
+_SIZES_FIT = "one.smallest <= other.furthest AND other.smallest <= one.furthest"
+_MEETING = ["one.block", "one.guest", "other.block", "other.guest"]
+# As a meeting's guest, in place of one node: all the texts of the block.
+_EVERYONE = -1
 
 
 def jaccard_join(
@@ -86,7 +91,7 @@ def jaccard_join(
     def search(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
         return materialize(_search(_seats(blocks, meetings), profiles, shingle_words, share))
 
-    blocks = _blocks(_homes(twins), block_shingles)
+    blocks = _blocks(_homes(twins, share), block_shingles)
     if count_links or blocks.where(F.col("parts") >= CROWD_BLOCKS).isEmpty():
         links = search(blocks, _meetings(blocks))
     else:
@@ -231,47 +236,87 @@ def _twins(profiles: DataFrame, share: Fraction) -> DataFrame:
     )
 
 
-def _homes(twins: DataFrame) -> DataFrame:
+def _homes(twins: DataFrame, share: Fraction) -> DataFrame:
     """Give every text that may link a ``home``: the first text within two rare shingles of it.
 
     So a group of near copies fills few blocks. Any choice would give the same links.
+
+    Each of ``rare`` also gets its ``reach``. If it is the rarest shingle that the text shares with
+    a partner, they share at most those from there on, so the partner has at most that size.
     """
-    return _move_to_first_neighbour(_move_to_first_neighbour(twins.withColumn("home", twins.node)))
+    both_sizes = f"(n_shared - place) * {share.numerator + share.denominator} DIV {share.numerator}"
+    posting = f"named_struct('shingle', shingle, 'reach', {both_sizes} - size)"
+    rare = F.expr(f"transform(rare, (shingle, place) -> {posting})")
+    alone = twins.withColumns({"home": F.col("node"), "rare": rare})
+    return _move_to_first_neighbour(_move_to_first_neighbour(alone))
 
 
 def _blocks(homes: DataFrame, limit: int) -> DataFrame:
-    """Deal each home's texts to its ``parts``: each a ``block`` of about ``limit`` shingles."""
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("size") / limit).alias("parts"))
-    split = broadcast_if_small(materialize(parts.where("parts > 1")), _ROW_BYTES)
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    placed = homes.join(split, "home", "left").withColumn("part", part)
+    """Deal a home's texts by size to its ``parts``: each a ``block`` of about ``limit`` shingles.
+
+    Only the totals per size are put in order. Texts of one size spread over its stretch by hash.
+    """
+    home = Window.partitionBy("home")
+    stretches = homes.groupBy("home", "size").agg(F.sum("size").alias("length"))
+    start = F.sum("length").over(home.orderBy("size")) - F.col("length")
+    parts = F.ceil(F.sum("length").over(home) / limit)
+    split = materialize(stretches.withColumns({"start": start, "parts": parts}).where("parts > 1"))
+    part = F.expr(f"zeroifnull((start + pmod(xxhash64(node), length)) DIV {limit})")
+    placed = homes.join(broadcast_if_small(split, _ROW_BYTES), ["home", "size"], "left")
+    placed = placed.withColumn("part", part).drop("start", "length")
     return placed.withColumn("block", F.xxhash64("home", "part"))
 
 
 def _move_to_first_neighbour(homes: DataFrame) -> DataFrame:
-    """Give each text the smallest ``home`` in its inverted lists. Lists of one text are dropped."""
+    """Give each text the smallest ``home`` in its inverted lists.
+
+    It leaves the lists that can hold no partner for it, and is dropped if that is all of them.
+    """
     text = ["node", "size", "weight"]
-    postings = homes.select(*text, "home", F.explode("rare").alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.min("home").alias("first"), F.count("*").alias("n"))
-    shared = lookup_join(postings, materialize(lists.where("n > 1").drop("n")), "shingle", ["node"])
-    moved = [F.min("first").alias("home"), F.collect_list("shingle").alias("rare")]
-    return materialize(shared.groupBy(*text).agg(*moved))
+    lists = materialize(_lists(homes).where("n > 1 AND smallest <= furthest").drop("n", "guest"))
+    postings = homes.select(*text, F.inline("rare"))
+    shared = lookup_join(postings, lists, "shingle", ["node"])
+    fitting = shared.where("smallest <= reach AND size <= furthest")
+    rare = F.collect_list(F.struct("shingle", "reach"))
+    return materialize(fitting.groupBy(*text).agg(F.min("first").alias("home"), rare.alias("rare")))
+
+
+def _lists(texts: DataFrame, *within: str) -> DataFrame:
+    """Per shingle: ``n`` texts, their ``first`` home, ``smallest`` size and ``furthest`` reach.
+
+    A list of one text has it as its ``guest``, so that a stray pair doesn't move two whole blocks.
+    """
+    postings = texts.select("*", F.inline("rare"))
+    return postings.groupBy("shingle", *within).agg(
+        F.count("*").alias("n"),
+        F.when(F.count("*") == 1, F.min("node")).otherwise(_EVERYONE).alias("guest"),
+        F.min("home").alias("first"),
+        F.min("size").alias("smallest"),
+        F.max("reach").alias("furthest"),
+    )
 
 
 def _meetings(blocks: DataFrame) -> DataFrame:
-    """The blocks that share a rare shingle, with repeats. A block may meet itself."""
-    lists = blocks.select(F.explode("rare").alias("shingle"), "block").groupBy("shingle", "block")
-    lists = lists.count()
-    pairs = lists.toDF("shingle", "one", "n").join(lists.toDF("shingle", "other", "m"), "shingle")
-    return pairs.where("one < other OR one = other AND n + m > 2").select("one", "other")
+    """The blocks that may link through a rare shingle, with repeats. A block may meet itself.
+
+    The smaller text of a link reaches its own size, so only such ``hosts`` are joined to the rest.
+    """
+    lists = _lists(blocks, "block").withColumn("hosts", F.expr("smallest <= furthest"))
+    pairs = lists.where("hosts").alias("one").join(lists.alias("other"), "shingle")
+    once = "one.block < other.block OR NOT other.hosts OR one.block = other.block AND one.n > 1"
+    return pairs.where(_SIZES_FIT).where(once).select(_MEETING)
 
 
 def _seats(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
     """A row for every text in a meeting of ``one`` and ``other``. Two texts meet at most once."""
-    ordered = meetings.toDF("a", "b").selectExpr("least(a, b) AS one", "greatest(a, b) AS other")
-    guests = F.explode(F.array_distinct(F.array("one", "other"))).alias("block")
-    texts = blocks.select("block", "node", "weight")
-    return ordered.distinct().select("*", guests).join(texts, "block")
+    invited = meetings.toDF("a", "of_a", "b", "of_b").selectExpr(
+        "least(a, b) AS one",
+        "greatest(a, b) AS other",
+        "stack(2, a, of_a, b, of_b) AS (block, guest)",
+    )
+    guest = F.explode(F.array("node", F.lit(_EVERYONE))).alias("guest")
+    texts = blocks.select("block", "node", "weight", guest)
+    return invited.distinct().join(texts, ["block", "guest"]).drop("guest").distinct()
 
 
 def _spanning_links(
@@ -284,10 +329,12 @@ def _spanning_links(
     place except those within one crowd, which could connect nothing new.
     """
     large = blocks.where(F.col("parts") >= CROWD_BLOCKS)
-    parent = F.xxhash64("home", F.expr(f"part DIV {_FAN_OUT}"))
+    # A binomial tree is shallow, and most of its branches join blocks of about the same sizes.
+    parent = F.xxhash64("home", F.expr("part & (part - 1)"))
     branches = large.select("block", parent).toDF("child", "block").distinct()
     # A home of a few long texts leaves some of its parts empty.
     tree = branches.join(large.select("block").distinct(), "block", "left_semi")
+    tree = tree.select("child", F.lit(_EVERYONE), "block", F.lit(_EVERYONE))
     labels = connected_components(search(large, tree).select("node", "root"))
     labelled = blocks.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     is_crowd = ((F.sum("size") > limit) & (F.count("*") > 1)).alias("is_crowd")
@@ -302,14 +349,16 @@ def _spanning_links(
 
 
 def _meetings_with_crowds(blocks: DataFrame) -> DataFrame:
-    """The blocks of a crowd, paired with those outside it that share a rare shingle with them.
+    """The blocks of a crowd, paired with those outside it that they may link to.
 
     A block first finds the crowds, and only then their blocks, so no crowd is joined to itself.
     """
-    lists = blocks.select(F.explode("rare").alias("shingle"), "home", "block").distinct()
-    inside = lists.where("home < 0").toDF("shingle", "crowd", "other")
-    visitors = lists.join(inside.drop("other").distinct(), "shingle").where("home > crowd")
-    return visitors.join(inside, ["shingle", "crowd"]).select("block", "other")
+    lists = _lists(blocks, "home", "block")
+    inside = lists.where("home < 0").withColumnRenamed("home", "crowd")
+    visitors = lists.join(inside.select("shingle", "crowd").distinct(), "shingle")
+    outside = visitors.where("home > crowd").alias("one")
+    pairs = outside.join(inside.alias("other"), ["shingle", "crowd"])
+    return pairs.where(_SIZES_FIT).select(_MEETING)
 
 
 def _search(seats: DataFrame, profiles: DataFrame, width: int, share: Fraction) -> DataFrame:

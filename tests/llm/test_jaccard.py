@@ -68,7 +68,20 @@ def test_against_brute_force(spark, width, percent, limits):
         assert bag(result, *RESULT) == brute_force(rows, width, percent)
 
 
-def test_crowds_skip_their_own_meetings_and_lose_no_link(spark, monkeypatch):
+@pytest.fixture
+def seats(monkeypatch) -> list[int]:
+    """How many texts each search sends to its meetings."""
+    counts, search = [], jaccard._search
+
+    def counted_search(guests, *others):
+        counts.append(guests.count())
+        return search(guests, *others)
+
+    monkeypatch.setattr(jaccard, "_search", counted_search)
+    return counts
+
+
+def test_crowds_skip_their_own_meetings_and_lose_no_link(spark, seats):
     """Two dense groups that one text bridges, a third apart from them, and the usual corpus."""
     draws = random.Random(6)
     words, endings = prose(draws, 160).split(), [f"end{n}" for n in range(18)]
@@ -81,19 +94,28 @@ def test_crowds_skip_their_own_meetings_and_lose_no_link(spark, monkeypatch):
     expected = Counter((*row[:3], row[3] > 0) for row in brute_force(rows, 5, 80).elements())
     assert len({row[2] for row in expected if row[0] in range(20_000, 30_000)}) == 2
 
-    seats, search = [], jaccard._search
-
-    def counted_search(guests, *others):
-        seats.append(guests.count())
-        return search(guests, *others)
-
-    monkeypatch.setattr(jaccard, "_search", counted_search)
     result = jaccard_join(documents(spark, rows), block_shingles=1_000, count_links=False)
     assert bag(result, *RESULT[:3], "is_linked") == expected
     # A group fills 32 blocks. If they all met, each of its texts would have that many seats.
     assert len(seats) == 2 and sum(seats) < 8 * len(texts)
 
 
+@pytest.mark.parametrize("with_template", [False, True])
+def test_near_misses_never_meet_one_another(spark, seats, with_template):
+    """Variants that link to their template but not to each other, and of which no two are twins."""
+    draws = random.Random(7)
+    template = prose(draws, 100)
+    asides = [" ".join(f"aside{n}word{k}" for k in range(9 + n % 4)) for n in range(401)]
+    texts = [f"{before} {template} {after}" for before, after in itertools.pairwise(asides)]
+    rows = list(enumerate(texts + [template] * with_template))
+    expected = brute_force(rows, 5, 80)
+    assert sum(n_links for *_, n_links in expected) == 2 * len(texts) * with_template
+
+    assert bag(jaccard_join(documents(spark, rows), block_shingles=1_000), *RESULT) == expected
+    # The variants fill 47 blocks. If they all met, each text would have that many seats.
+    assert sum(seats) < 6 * len(texts)
+
+
 def test_the_job_on_the_given_documents(spark, tiny):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(tiny, "documents")]
     expected = brute_force(rows, 3, 90)
