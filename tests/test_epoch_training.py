@@ -47,6 +47,11 @@ def test_an_epoch_takes_far_fewer_jobs_than_steps(spark, tmp_path):
     assert jobs_of_training(spark, recipe, 800, tmp_path) < 30
 
 
+def test_an_epoch_of_the_narrowed_wide_network_takes_far_fewer_jobs_than_steps(spark, tmp_path):
+    recipe = recipes.WIDE_NET_TRIAL.adjusted(batch_size=5)
+    assert jobs_of_training(spark, recipe, 500, tmp_path) < 30
+
+
 @pytest.mark.parametrize("gang", [1, 3])
 def test_steps_taken_together_equal_single_steps_even_if_a_tower_is_lost(
     spark, tmp_path, monkeypatch, gang
