@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumaframe.batches import Batches, map_batches, map_groups
+from lumaframe.batches import Batches, keep_batches_small, map_batches, map_groups
 from lumaframe.llm.bin_packing import best_fit_decreasing, lower_bound
 from lumaframe.llm.columns import text_or_empty, unpack_row
 from lumaframe.llm.tokenizing import TextEncoder, as_bytes
-from lumaframe.llm.words import bounds_of, keep_batches_small, owners
+from lumaframe.llm.words import bounds_of, owners
 from lumaframe.runtime import materialize
 
 PARTITION_PIECES = 100_000

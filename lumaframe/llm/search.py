@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumaframe.batches import Batches, chunks, map_batches
+from lumaframe.batches import Batches, chunks, keep_batches_small, map_batches
 from lumaframe.llm.columns import broadcast_if_small, text_or_empty
 from lumaframe.llm.signatures import BLOCK_SCHEMA, SignatureBlock
 from lumaframe.llm.words import (
@@ -24,7 +24,6 @@ from lumaframe.llm.words import (
     CHUNK_BYTES,
     bounds_of,
     byte_lengths,
-    keep_batches_small,
     owners,
     ranges,
     slices_within,

@@ -11,7 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumaframe.batches import Batches, map_batches, to_batch, to_column, with_fields
+from lumaframe.batches import (
+    Batches,
+    keep_batches_small,
+    map_batches,
+    to_batch,
+    to_column,
+    with_fields,
+)
 from lumaframe.functions.arrays import constant
 from lumaframe.llm.columns import broadcast_if_small, text_or_empty
 from lumaframe.llm.learning import bounded_sample
@@ -19,7 +26,6 @@ from lumaframe.llm.passages import Passages
 from lumaframe.llm.words import (
     CHUNK_BYTES,
     byte_lengths,
-    keep_batches_small,
     slices_within,
     text_column,
 )

@@ -20,10 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumaframe.batches import Batches, map_batches
+from lumaframe.batches import Batches, keep_batches_small, map_batches
 from lumaframe.llm.columns import text_or_empty
 from lumaframe.llm.tokenizing import ID_TYPE, TextEncoder, as_bytes
-from lumaframe.llm.words import bounds_of, keep_batches_small, slices_within
+from lumaframe.llm.words import bounds_of, slices_within
 from lumaframe.location import Location
 from lumaframe.operators.ordering import total_before
 from lumaframe.runtime import materialize, shuffle_width

@@ -3,8 +3,20 @@ import weakref
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from lumaframe.batches import map_batches
+from lumaframe.operators.whitening import Whitening
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture
+def default_batches(spark):
+    """A session that has not set the bytes of a batch."""
+    spark.conf.unset(BATCH_BYTES)
+    yield spark
+    spark.conf.unset(BATCH_BYTES)
 
 
 def test_workers_collect_a_tasks_garbage_without_going_through_their_libraries(spark):
@@ -22,3 +34,21 @@ def test_workers_collect_a_tasks_garbage_without_going_through_their_libraries(s
     tasks = spark.range(32, numPartitions=32)
     seen = map_batches(tasks, leave_garbage, "freed boolean, scans_numpy boolean")
     assert seen.collect() == [(True, False)] * 32
+
+
+def test_a_worker_gets_only_a_few_megabytes_of_wide_rows_at_a_time(default_batches):
+    def measure(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    rows = default_batches.range(70, numPartitions=1).selectExpr("rpad(string(id), 300000) AS wide")
+    sizes = [row.n_bytes for row in map_batches(rows, measure, "n_bytes bigint").collect()]
+    assert sum(sizes) >= 70 * 300_000 and max(sizes) < 4 << 20
+
+
+def test_whitening_bounds_its_batches_unless_the_session_has_a_bound(default_batches):
+    model, settings = Whitening(np.zeros(2), np.eye(2)), default_batches.conf
+    model.transform("pixels")
+    assert settings.get(BATCH_BYTES) == str(3 << 20)
+    settings.set(BATCH_BYTES, 1000)
+    model.transform("pixels")
+    assert settings.get(BATCH_BYTES) == "1000"
