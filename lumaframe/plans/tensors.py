@@ -40,7 +40,7 @@ def compact_checkpoint_store(
 def restore_from_checkpoint_store(
     spark: SparkSession, source: Source, output: Output = None
 ) -> DataFrame:
-    """Every run's newest weights from the store in ``output``, reading no other step's files.
+    """Every run's newest weights from the store in ``output``, found through its index.
 
     Moving averages are preferred. If tables are given, their checkpoints are merged in first.
     """

@@ -1,13 +1,17 @@
 """A store of saved tensors by run and step, with an index of its checkpoints.
 
-Every load becomes a segment of tensors, partitioned by step, and one of index rows. Whenever
+Every load becomes a segment of tensors, ordered by step and run, and one of index rows. Whenever
 ``FAN_IN`` segments hold similar numbers of loads they are merged into one. So the segments that a
 reader opens, and the times that a tensor is rewritten, grow with the logarithm of the loads.
+
+A segment has a partition per step, unless its steps are so many and small that the folders would
+cost more than the data. Its files then hold ranges of steps, found by their Parquet statistics.
 """
 
 import json
 import math
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +24,8 @@ from lumaframe.sources.versioned import VersionedTable
 
 FAN_IN = 4
 VALUES_PER_TASK = 1 << 25
+# A segment is partitioned by step only if that gives a writing task at most this many folders.
+FOLDERS_PER_TASK = 12
 
 _CHECKPOINT_KEY = ["run_id", "step"]
 _TENSORS = (
@@ -46,7 +52,9 @@ class CheckpointStore:
 
     def __init__(self, spark: SparkSession, folder: Location):
         self._spark, self._layouts = spark, folder / "layouts"
-        self._tensors = VersionedTable(spark, folder / "tensors", _TENSORS, TENSOR_KEY, ["step"])
+        self._tensors = VersionedTable(
+            spark, folder / "tensors", _TENSORS, TENSOR_KEY, mixed_layouts=True
+        )
         self._index = VersionedTable(spark, folder / "index", _INDEX, _CHECKPOINT_KEY)
         self._own_folders: dict[int, list[Location]] = {}
 
@@ -74,7 +82,7 @@ class CheckpointStore:
     def restore(self, checkpoints: DataFrame | None = None) -> DataFrame:
         """The tensors of some rows of the index, by default of every run's latest.
 
-        Spark prunes the scan to the partitions of those steps while the query runs.
+        Spark prunes the scan to the partitions of those steps, or to the range that they span.
         """
         wanted = self.index().where("is_latest") if checkpoints is None else checkpoints
         return self._tensors.read([*self.segments()], _only(wanted))
@@ -94,7 +102,8 @@ class CheckpointStore:
             stored = earlier.select(*TENSOR_KEY, F.col("saved_at").alias("_stored_at"))
             incoming = incoming.join(stored, TENSOR_KEY, "left")
             incoming = incoming.where("_stored_at IS NULL OR saved_at > _stored_at")
-        written = self._stage(incoming.drop("_stored_at"), version, width_for(load))
+        steps = load.where("finished").select("step").distinct().count()
+        written = self._stage(incoming.drop("_stored_at"), version, width_for(load), steps)
 
         touched = self._tensors.read([*segments, version], only_touched) if segments else written
         entries = touched.groupBy(*_CHECKPOINT_KEY).agg(
@@ -123,17 +132,19 @@ class CheckpointStore:
             age = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("step")))
             entries = entries.withColumn("_age", age).where(F.col("_age") <= keep).drop("_age")
         entries = self._index.stage(entries, version)
-        tasks = math.ceil((entries.agg(F.sum("n_values")).first()[0] or 0) / VALUES_PER_TASK)
+        n_values, steps = entries.agg(F.sum("n_values"), F.count_distinct("step")).first()
+        tasks = math.ceil((n_values or 0) / VALUES_PER_TASK)
         kept = self._tensors.read(newest, _only(entries)) if keep else self._tensors.read(newest)
-        self._stage(kept, version, max(cores(self._spark), tasks))
+        self._stage(kept, version, max(cores(self._spark), tasks), steps)
         loads = sum(segments.pop(merged) for merged in newest)
         self._publish(segments | {version: loads})
 
-    def _stage(self, tensors: DataFrame, version: int, tasks: int) -> DataFrame:
+    def _stage(self, tensors: DataFrame, version: int, tasks: int, steps: int) -> DataFrame:
         """Ranges split a step that many runs share, and let a reader skip to a run within it."""
         order = ["step", "run_id", "param", "slot"]
         arranged = tensors.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        return self._tensors.stage(arranged, version)
+        partition_by = ["step"] if steps <= FOLDERS_PER_TASK * tasks else []
+        return replace(self._tensors, partition_by=partition_by).stage(arranged, version)
 
     def _publish(self, segments: dict[int, int]) -> None:
         version = max(segments)
@@ -160,8 +171,14 @@ def _only(checkpoints: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A filter for these runs and steps.
 
     The steps are few even where the checkpoints are many, so Spark can broadcast them and prune
-    partitions by them. It does that only for a side that has a filter of its own.
+    partitions by them. It does that only for a side that has a filter of its own. Their range lets
+    the scan of an unpartitioned segment skip the row groups outside it.
     """
     keys = materialize(checkpoints.select(*_CHECKPOINT_KEY).distinct())
     steps = materialize(keys.groupBy("step").count()).where("count > 0")
-    return lambda rows: rows.join(steps, "step", "semi").join(keys, _CHECKPOINT_KEY, "semi")
+    in_range = F.col("step").between(*steps.agg(F.min("step"), F.max("step")).first())
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        return rows.where(in_range).join(steps, "step", "semi").join(keys, _CHECKPOINT_KEY, "semi")
+
+    return narrow

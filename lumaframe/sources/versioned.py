@@ -1,5 +1,6 @@
 """Parquet tables that grow in numbered loads, so that a load can be replayed without harm."""
 
+import functools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -21,7 +22,8 @@ class VersionedTable:
     """Each load is the folder ``version=<n>``, which readers see only once it is published.
 
     With a ``key``, loads are upserts: reading gives every key's row from its newest load.
-    Without one they are appends.
+    Without one they are appends. With ``mixed_layouts``, each load has a scan of its own, so they
+    need not all be partitioned alike.
     """
 
     spark: SparkSession
@@ -30,6 +32,7 @@ class VersionedTable:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     wide: bool = False
+    mixed_layouts: bool = False
 
     def versions(self) -> list[int]:
         """The published versions, in order."""
@@ -76,12 +79,18 @@ class VersionedTable:
             return no_rows(self.spark, self.schema)
         if len(versions) == 1:
             return narrow(self.read_version(versions[0]))
-        paths = [str(self.folder / f"version={version}") for version in versions]
-        reader = self.spark.read.schema(f"{self.schema}, version bigint")
-        loads = narrow(reader.option("basePath", str(self.folder)).parquet(*paths))
+        loads = narrow(self._read_loads(versions))
         current = latest_per_key(loads, self.key, "version") if self.key else loads
         return current.select(self._columns)
 
+    def _read_loads(self, versions: Sequence[int]) -> DataFrame:
+        if self.mixed_layouts:
+            loads = (self.read_version(n).withColumn("version", F.lit(n)) for n in versions)
+            return functools.reduce(lambda earlier, load: earlier.union(load), loads)
+        paths = [str(self.folder / f"version={version}") for version in versions]
+        reader = self.spark.read.schema(f"{self.schema}, version bigint")
+        return reader.option("basePath", str(self.folder)).parquet(*paths)
+
     def _is_snapshot(self, version: int) -> bool:
         return bool(self.key) and version > 0 and version % SNAPSHOT_EVERY == 0
 

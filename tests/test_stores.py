@@ -60,6 +60,18 @@ def test_restoring_reads_only_the_files_of_the_wanted_steps(spark, tmp_path):
         assert [scan.metric("numFiles") for scan in scans if "vals" in scan.columns] == [len(files)]
 
 
+def test_many_small_steps_share_files_and_compact_with_a_partitioned_segment(spark, tmp_path):
+    store = CheckpointStore(spark, Location.resolve(spark, tmp_path))
+    steps = 40 * spark.sparkContext.defaultParallelism
+    store.merge(saved_tensors(spark, tmp_path / "few", [(0, 1, 9), (0, 3, 9), (1, 6, 1)]))
+    store.merge(saved_tensors(spark, tmp_path / "many", [(n // 4, n, 5) for n in range(steps)]))
+    assert len(list(tmp_path.glob("tensors/*/step=*"))) == 3
+    store.compact(keep=2)
+    assert len(store.tensors().inputFiles()) <= spark.sparkContext.defaultParallelism
+    kept = [(row["step"], row["vals"]) for row in rows_of(store.tensors(), "step")]
+    assert kept == [(n, [9 if n == 3 else 5]) for n in range(steps) if n % 4 >= 2]
+
+
 def test_compaction_survives_a_stop_and_leaves_other_sessions_folders_to_their_owner(
     spark, odd, tmp_path, monkeypatch
 ):
