@@ -72,6 +72,15 @@ def test_many_small_steps_share_files_and_compact_with_a_partitioned_segment(spa
     assert kept == [(n, [9 if n == 3 else 5]) for n in range(steps) if n % 4 >= 2]
 
 
+def test_a_load_of_many_steps_is_a_few_files_and_can_be_replayed(spark, tmp_path):
+    tasks = spark.sparkContext.defaultParallelism
+    saved_tensors(spark, tmp_path / "in", [(1, step, 0) for step in range(20 * tasks)])
+    for _ in range(2):
+        index = rows_of(tensors.merge_checkpoint_store(spark, tmp_path / "in", tmp_path), "step")
+        assert [row["is_latest"] for row in index] == [False] * (20 * tasks - 1) + [True]
+        assert len(list((tmp_path / "tensors").rglob("part-*"))) <= tasks + 1
+
+
 def test_compaction_survives_a_stop_and_leaves_other_sessions_folders_to_their_owner(
     spark, odd, tmp_path, monkeypatch
 ):
