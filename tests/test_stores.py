@@ -81,6 +81,17 @@ def test_a_load_of_many_steps_is_a_few_files_and_can_be_replayed(spark, tmp_path
         assert len(list((tmp_path / "tensors").rglob("part-*"))) <= tasks + 1
 
 
+def test_restoring_from_shared_files_skips_the_other_ranges(spark, tmp_path):
+    store = CheckpointStore(spark, Location.resolve(spark, tmp_path))
+    tasks = spark.sparkContext.defaultParallelism
+    store.merge(saved_tensors(spark, tmp_path / "in", [(1, n, n) for n in range(20 * tasks)]))
+    assert len(store.tensors().inputFiles()) <= tasks
+    restored = store.restore(store.index().where("step = 7"))
+    assert [(row.step, row.vals) for row in restored.collect()] == [(7, [7])]
+    scans = [node for node in executed_nodes(restored) if node.name.startswith("Scan")]
+    assert 0 < sum(scan.metric("numOutputRows") for scan in scans if "vals" in scan.columns) < 30
+
+
 def test_compaction_survives_a_stop_and_leaves_other_sessions_folders_to_their_owner(
     spark, odd, tmp_path, monkeypatch
 ):
