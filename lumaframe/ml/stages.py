@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from lumaframe.ml.persistence import FittedStage, Stage, setting
 from lumaframe.operators import classifiers
-from lumaframe.operators.codebook import Codebook
-from lumaframe.operators.features import sift_descriptors, surf_descriptors
+from lumaframe.operators.codebook import POOLINGS, Codebook
+from lumaframe.operators.features import sift_features, surf_descriptors
 from lumaframe.operators.images import decode_to_shape
 from lumaframe.operators.kernel_svm import fit_kernel_svm
 from lumaframe.operators.whitening import EPSILON, Whitening
@@ -29,7 +29,6 @@ from lumaframe.runtime import cached
 from lumaframe.schema import IMAGE, SIFT_LENGTH, SURF_LENGTH
 
 DESCRIPTOR_LENGTHS = {"sift": SIFT_LENGTH, "surf": SURF_LENGTH}
-POOLINGS = ("counts", "max_distances", "sum_distances")
 # How each classifier is fitted to rows with features of some length.
 CLASSIFIERS = {
     "logistic": lambda rows, length: classifiers.fit_logistic(rows),
@@ -68,7 +67,7 @@ class DescriptorExtractor(Stage, Transformer, HasInputCol, HasOutputCol):
 
     def _transform(self, images: DataFrame) -> DataFrame:
         if self["method"] == "sift":
-            described = sift_descriptors(self["inputCol"], self["minContrast"])["features"]
+            described = sift_features(self["inputCol"], self["minContrast"])
         else:
             described = surf_descriptors(self["inputCol"], self["spacing"], packed=True)
         return images.withColumn(self["outputCol"], described)
@@ -105,8 +104,8 @@ class VisualWordsModel(FittedStage, _WordSettings):
         return Codebook(**self.arrays)
 
     def _transform(self, sets: DataFrame) -> DataFrame:
-        pooled = self.codebook.bags(self["inputCol"])[self["pooling"]]
-        return sets.withColumn(self["outputCol"], F.when(F.isnotnull(self["inputCol"]), pooled))
+        pooled = self.codebook.bag(self["pooling"], self["inputCol"])
+        return sets.withColumn(self["outputCol"], pooled)
 
 
 class FeatureClassifier(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol):

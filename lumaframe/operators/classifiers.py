@@ -40,13 +40,13 @@ class Classifier(FittedStage, HasFeaturesCol, HasPredictionCol):
     def _transform(self, rows: DataFrame) -> DataFrame:
         features, name = F.col(self["featuresCol"]), self["predictionCol"]
         scored, place = self._choose(rows, features)
-        label = F.get(constant(self.arrays["labels"].tolist(), "array<int>"), place)
-        prediction = F.when(features.isNotNull(), label).alias(name)
+        labels = constant(self.arrays["labels"].tolist(), "array<int>")
+        prediction = F.get(labels, place).alias(name)
         return scored.select(*[rows[f"`{kept}`"] for kept in rows.drop(name).columns], prediction)
 
     def _choose(self, rows: DataFrame, features: Column) -> tuple[DataFrame, Column]:
-        """The rows with any columns that it takes, and the place of each one's label."""
-        return rows, F.lit(0)
+        """The rows with any columns that it takes, and the place of each one's label, or null."""
+        return rows, F.when(features.isNotNull(), 0)
 
 
 class LinearClassifier(Classifier):
@@ -77,7 +77,8 @@ class TreeClassifier(Classifier):
             rows = model.setProbabilityCol("").setPredictionCol("").transform(rows)
             votes.append(vector_to_array(F.col(f"_raw{number}")))
         margins = votes[0] if len(votes) == 1 else F.array(*[vote[1] for vote in votes])
-        return rows.withColumn("_margins", margins), predicted_class("_margins")
+        place = F.when(features.isNotNull(), predicted_class("_margins"))
+        return rows.withColumn("_margins", margins), place
 
 
 def fit_majority(examples: DataFrame) -> Classifier:

@@ -37,6 +37,12 @@ from lumaframe.sources.tables import table_path
 CODEBOOK_TABLE = "codebook"
 # Descriptors that are cached, and compared with the centres, as one block.
 BLOCK_ROWS = 2048
+# The ways to pool a row's descriptors by word, and the type of each one's vector.
+POOLINGS = {
+    "counts": "array<int>",
+    "max_distances": "array<double>",
+    "sum_distances": "array<double>",
+}
 
 
 class Descriptors(NamedTuple):
@@ -101,21 +107,21 @@ class Codebook:
         """A struct of the row's ``counts``, ``max_distances`` and ``sum_distances`` per word."""
 
         def pool_words(column: pa.Array) -> dict:
-            found = _descriptors(column, self.centres.shape[1])
-            shape = (len(column), len(self.centres))
-            counts, largest, sums = np.zeros(shape, np.int32), np.zeros(shape), np.zeros(shape)
-            if len(self.centres):
-                words = self.nearest(found.values)
-                distances = np.sqrt(self._squared_distances(found.values, words))
-                cells = found.owner * len(self.centres) + words
-                np.add.at(counts.ravel(), cells, np.int32(1))
-                np.maximum.at(largest.ravel(), cells, distances)
-                np.add.at(sums.ravel(), cells, distances)
-            return {"counts": counts, "max_distances": largest, "sum_distances": sums}
-
-        returns = "counts array<int>, max_distances array<double>, sum_distances array<double>"
+            return self._pool(column)
+
+        returns = ", ".join(f"{name} {kind}" for name, kind in POOLINGS.items())
         return arrow_column(pool_words, returns, features, rows=64)
 
+    def bag(self, pooling: str, features: Column | str = "features") -> Column:
+        """One field of ``bags``, and null where the ``features`` are null."""
+
+        def pool_words(column: pa.Array) -> pa.Array:
+            is_null = column.is_null().to_numpy(zero_copy_only=False)
+            places = pa.array(np.arange(len(column)), mask=is_null)
+            return to_column(self._pool(column)[pooling]).take(places)
+
+        return arrow_column(pool_words, POOLINGS[pooling], features, rows=64)
+
     def nearest(self, values: np.ndarray) -> np.ndarray:
         """Each descriptor's nearest word; the lowest on ties.
 
@@ -138,6 +144,19 @@ class Codebook:
         words = np.sort(np.unique(self.centres, axis=0, return_index=True)[1])
         return words, self.centres[words], (self.centres[words] ** 2).sum(axis=1)
 
+    def _pool(self, column: pa.Array) -> dict:
+        found = _descriptors(column, self.centres.shape[1])
+        shape = (len(column), len(self.centres))
+        counts, largest, sums = np.zeros(shape, np.int32), np.zeros(shape), np.zeros(shape)
+        if len(self.centres):
+            words = self.nearest(found.values)
+            distances = np.sqrt(self._squared_distances(found.values, words))
+            cells = found.owner * len(self.centres) + words
+            np.add.at(counts.ravel(), cells, np.int32(1))
+            np.maximum.at(largest.ravel(), cells, distances)
+            np.add.at(sums.ravel(), cells, distances)
+        return {"counts": counts, "max_distances": largest, "sum_distances": sums}
+
     def _squared_distances(self, values: np.ndarray, words: np.ndarray) -> np.ndarray:
         gaps = values - self.centres[words]
         return np.einsum("ij,ij->i", gaps, gaps)

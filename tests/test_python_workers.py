@@ -1,6 +1,13 @@
 """Every Python operator in a stage costs each task a worker process with its own libraries."""
 
+import numpy as np
+import pytest
+from pyspark.ml import PipelineModel
+
 from lumaframe.functions.pixels import to_channel_first, to_channel_last
+from lumaframe.ml.stages import DESCRIPTOR_LENGTHS, DescriptorExtractor, VisualWordsModel
+from lumaframe.operators.classifiers import LinearClassifier
+from lumaframe.operators.codebook import Codebook
 from tests.support.plans import executed_nodes
 
 
@@ -18,3 +25,22 @@ def test_a_column_of_another_column_shares_its_worker(spark):
     restored = planes.select("pixels", to_channel_last("planes"))
     assert all(before == after for before, after in restored.collect())
     assert workers_per_task(restored) == 1
+
+
+@pytest.mark.parametrize("method", DESCRIPTOR_LENGTHS)
+def test_describing_pooling_and_classifying_share_one_worker(spark, method):
+    random = np.random.default_rng(5)
+    codebook = Codebook(random.random((6, DESCRIPTOR_LENGTHS[method])))
+    weights = random.normal(size=(3, 6))
+    stages = [
+        DescriptorExtractor(method=method),
+        VisualWordsModel.of(codebook, "max_distances"),
+        LinearClassifier(labels=[2, 5, 8], weights=weights, intercepts=np.zeros(3)),
+    ]
+    labelled = PipelineModel(stages).transform(images(spark))
+    pooled = labelled.select("descriptors", codebook.bags("descriptors")["max_distances"]).collect()
+    expected = [None if d is None else 2 + 3 * (weights @ bag).argmax() for d, bag in pooled]
+
+    predictions = labelled.select("prediction")
+    assert [row.prediction for row in predictions.collect()] == expected and expected[3] is None
+    assert workers_per_task(predictions) == 1
